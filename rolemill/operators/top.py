@@ -1,0 +1,24 @@
+"""The best few rows of each group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_group(
+    rows: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    rank: str | None = None,
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in column `rank` if one is named.
+
+    The limit is a constant, so Spark applies it in every task before the shuffle as well. A group
+    of any size therefore reaches its last task as at most `limit` rows from each.
+    """
+    name = rank or "_rank"
+    window = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*order)
+    kept = rows.withColumn(name, F.row_number().over(window)).where(f"{name} <= {limit:d}")
+    return kept if rank else kept.drop(name)

@@ -1,0 +1,87 @@
+"""What each job feed sends, and landing folders that hold one response per file."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rolemill.session import local_frame
+from rolemill.sources.folders import Location
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The declared schema of a feed's JSON responses. A new feed needs only one of these.
+
+    `fields` gives the JSON path, within an item, of each posting field that the feed sends.
+    `items_key` is the key of the list of items, or None if the response itself is that list.
+    An object with `notice_key` is a message from the feed rather than a job.
+    """
+
+    name: str
+    fields: Mapping[str, str]
+    items_key: str | None = None
+    notice_key: str | None = None
+    default_location: str = ""
+    sends_html: bool = False
+
+
+ARRAY_FEED = Feed(
+    "arrayfeed",
+    fields={
+        "id": "$.id",
+        "source_url": "$.url",
+        "apply_url": "$.apply_url",
+        "company": "$.company",
+        "title": "$.position",
+        "location": "$.location",
+        "salary_min": "$.salary_min",
+        "salary_max": "$.salary_max",
+        "tags": "$.tags",
+        "description": "$.description",
+        "published_at": "$.date",
+    },
+    notice_key="legal",
+    default_location="Remote",
+    sends_html=True,
+)
+
+PAGED_FEED = Feed(
+    "pagedfeed",
+    fields={
+        "id": "$.id",
+        "source_url": "$.redirect_url",
+        "company": "$.company.display_name",
+        "title": "$.title",
+        "location": "$.location.display_name",
+        "salary_min": "$.salary_min",
+        "salary_max": "$.salary_max",
+        "description": "$.description",
+        "published_at": "$.created",
+    },
+    items_key="results",
+)
+
+FEEDS = (ARRAY_FEED, PAGED_FEED)
+
+
+def read_landing_folder(spark: SparkSession, path: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The files `<path>/<feed>/<payload_id>.json` as responses, each with its `file`.
+
+    A file's time of last change is its `fetched_at`. One that isn't UTF-8 has a null body, and
+    one that isn't named by a number has a null `payload_id`.
+    """
+    landing = Location(spark, path)
+    folders = [(landing / feed.name).path for feed in feeds if (landing / feed.name).exists()]
+    if folders:
+        files = spark.read.format("binaryFile").load(folders)
+    else:
+        files = local_frame(spark, [], "path string, modificationTime timestamp, content binary")
+    return files.select(
+        F.regexp_extract("path", r"/(-?\d+)(\.[^/]*)?$", 1).try_cast("long").alias("payload_id"),
+        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("source"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("path").alias("file"),
+    )
