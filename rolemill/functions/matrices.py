@@ -1,110 +1,79 @@
-"""Linear algebra on one Arrow batch of vectors, for use inside tasks."""
+"""Arrow columns of vectors as NumPy matrices, for use inside tasks.
+
+A vector is either a list of floats or *packed*: the same floats as one binary value. Spark reads,
+writes and shuffles a packed vector about ten times faster, so jobs that pass over their vectors
+more than once pack them first.
+"""
 
 import numpy as np
 import pyarrow as pa
 
-_CELLS_PER_PRODUCT = 1 << 21
-_PAIRS_PER_STEP = 256
-
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def margin(rough: np.ndarray) -> float:
-    """More than twice the error of a cosine over a few hundred values, at the array's precision."""
-    return 1000 * float(np.finfo(rough.dtype).eps)
+from rolemill.rules import VECTOR_WIDTH
 
+_PAIRS_PER_STEP = 128
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of one or more equally long lists, as rows."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, packed_as: type | None = None) -> np.ndarray:
+    """One or more equally long vectors as rows, without copying where possible.
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    Packed vectors of the usual width show their precision by their size. Others need `packed_as`.
+    """
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
+    if pa.types.is_nested(vectors.type):
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    as_bytes = vectors.cast(pa.large_binary())
+    _, offsets, data = as_bytes.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[as_bytes.offset, as_bytes.offset + len(vectors)]]
+    precision = packed_as or f"f{(end - start) // len(vectors) // VECTOR_WIDTH}"
+    return np.frombuffer(data[start:end], precision).reshape(len(vectors), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row as a list."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
 def unit_rows(matrix: np.ndarray, dtype: type = np.float32) -> np.ndarray:
+    """Each row scaled to length 1. No row may be zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
     return np.divide(matrix, lengths[:, None], out=np.empty(matrix.shape, dtype))
 
 
-def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The cosine of each row with its counterpart, in double precision.
+def cosines(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The cosine of each `left[i]` with its `right[j]`, in double precision.
 
     Unlike a matrix product, this gives equal vectors equal results wherever they stand in a batch,
     so true ties stay ties.
     """
-    left, right = left.astype(np.float64), right.astype(np.float64)
-    return (left * right).sum(1) / np.sqrt((left * left).sum(1) * (right * right).sum(1))
+    return _dots(left, right, i, j) / np.sqrt(_squares(left, i) * _squares(right, j))
 
 
-def paired_cosines(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """`cosines` of `left[i]` with `right[j]`, a few pairs at a time to stay within the cache."""
-    result = np.empty(len(i))
-    for start in range(0, len(i), _PAIRS_PER_STEP):
-        step = slice(start, start + _PAIRS_PER_STEP)
-        result[step] = cosines(left[i[step]], right[j[step]])
-    return result
-
-
-def first_copies(matrix: np.ndarray) -> np.ndarray:
-    """For each row, the number of the first row that equals it."""
-    rows = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
-    _, first, inverse = np.unique(rows, return_index=True, return_inverse=True)
-    return first[inverse]
-
+def _squares(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    distinct, repeat = np.unique(rows, return_inverse=True)
+    return _dots(matrix, matrix, distinct, distinct)[repeat]
 
-def places(groups: np.ndarray) -> np.ndarray:
-    """Each entry's place, from 0, among the equal entries of a sorted array."""
-    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
+def _dots(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    dots = np.empty(len(i))
+    for start in range(0, len(i), _PAIRS_PER_STEP):
+        step = slice(start, start + _PAIRS_PER_STEP)
+        dots[step] = np.multiply(left[i[step]], right[j[step]], dtype=np.float64).sum(axis=1)
+    return dots
 
-def shortlist(
-    left: np.ndarray,
-    right: np.ndarray,
-    wanted: np.ndarray,
-    owners: np.ndarray | None = None,
-    needs: np.ndarray | None = None,
-    offers: np.ndarray | None = None,
-) -> Pairs:
-    """Row numbers and rough cosines of all pairs that may be among each left row's `wanted` best.
 
-    Rows have length 1. Adjacent right rows with the same entry in `owners` take up one place
-    together. A pair counts only if each of the right row's `offers` reaches the left's `needs`.
-    """
-    found = []
-    rows_per_product = max(1, _CELLS_PER_PRODUCT // len(right))
-    starts = None if owners is None else np.flatnonzero(places(owners) == 0)
-    for start in range(0, len(left), rows_per_product):
-        step = slice(start, start + rows_per_product)
-        rough = left[step] @ right.T
-        if needs is not None:
-            for need, offer in zip(needs[step].T, offers.T):
-                rough[need[:, None] > offer] = -np.inf
-        contenders = rough if starts is None else np.maximum.reduceat(rough, starts, axis=1)
-        floor = np.maximum(_nth_largest(contenders, wanted[step]), -1) - margin(rough)
-        i, j = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(right))
-        found.append((i + start, j, rough[i, j]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _nth_largest(values: np.ndarray, n: np.ndarray) -> np.ndarray:
-    n = np.minimum(n, values.shape[1])
-    most = n.max()
-    if most == 1:
-        return values.max(axis=1)
-    largest = np.sort(np.partition(values, -most, axis=1)[:, -most:], axis=1)
-    return largest[np.arange(len(values)), most - n]
-
-
-def nearest_rows(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each vector, the numbers of its `count` most similar unit-length centres, best first."""
-    i, j, similarity = shortlist(unit_rows(vectors), centres, np.full(len(vectors), count))
-    undecided = np.bincount(i)[i] > count
-    similarity = similarity.astype(np.float64)
-    similarity[undecided] = paired_cosines(vectors, centres, i[undecided], j[undecided])
-    order = np.lexsort((j, -similarity, i))
-    return j[order][places(i) < count].reshape(len(vectors), -1)
+def sum_by_key(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's rows."""
+    distinct, group = np.unique(keys, return_inverse=True)
+    width = matrix.shape[1]
+    places = group[:, None] * width + np.arange(width)
+    sums = np.bincount(places.ravel(), matrix.ravel(), len(distinct) * width)
+    return distinct, sums.reshape(-1, width)

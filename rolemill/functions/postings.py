@@ -1,32 +1,57 @@
-"""The rules that judge a posting, as expressions over its columns."""
+"""The rules that judge a posting, as expressions over its columns.
+
+The rules see a description with each run of white space made one space. Rewriting every text that
+way costs more than the rules themselves, so they work on the text as it came and tidy it only in
+the rare case that spacing could change their answer.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rolemill import rules
-from rolemill.functions.text import collapse_whitespace, one_of, or_empty, text_array, whole_words
+from rolemill.functions.text import (
+    any_phrase,
+    collapse_whitespace,
+    or_empty,
+    text_array,
+    whole_words,
+)
 
-_PLACEHOLDER = (
-    f"(?i)(?={one_of(rules.PLACEHOLDER_PHRASES + rules.PLACEHOLDER_ENDINGS)})"
-    f"(?:{one_of(rules.PLACEHOLDER_PHRASES)}|{one_of(rules.PLACEHOLDER_ENDINGS)}$)"
+# Every spelling of a skill, and every word that earns relevance.
+_KEYWORDS = sorted(
+    {
+        *rules.KNOWN_SKILLS,
+        *(alias for aliases in rules.SKILL_ALIASES.values() for alias in aliases),
+        *(word for words in rules.KEYWORD_POINTS for word in words),
+    }
 )
-_KEYWORDS = {
-    *rules.KNOWN_SKILLS,
-    *(alias for aliases in rules.SKILL_ALIASES.values() for alias in aliases),
-    *(word for words in rules.KEYWORD_POINTS for word in words),
-}
 
 
 def _shorter_than(text: Column | str, length: int) -> Column:
     return F.length(F.trim(text)) < length
 
 
-def defects(description: Column) -> dict[str, Column]:
-    """Whether the posting has each defect, given its tidied description. Null fields have none."""
+def _has_short_description() -> Column:
+    def is_short(text: Column) -> Column:
+        return _shorter_than(collapse_whitespace(text), rules.MIN_DESCRIPTION_LENGTH)
+
+    # An opening that is long enough settles the matter. Otherwise the whole text is measured.
+    description = F.col("description_text")
+    opening = F.substring(description, 1, rules.MIN_DESCRIPTION_LENGTH + 20)
+    return is_short(opening) & is_short(description)
+
+
+def _has_placeholder(column: str, *, any_spacing: bool) -> Column:
+    pattern = any_phrase(rules.PLACEHOLDER_PHRASES, rules.PLACEHOLDER_ENDINGS, any_spacing)
+    return F.col(column).rlike(pattern)
+
+
+def defects() -> dict[str, Column]:
+    """Whether the posting has each of the defects in `rules.PENALTIES`. Null fields have none."""
     return {
-        "short_description": _shorter_than(description, rules.MIN_DESCRIPTION_LENGTH),
-        "placeholder_title": F.col("title").rlike(_PLACEHOLDER),
-        "placeholder_description": description.rlike(_PLACEHOLDER),
+        "short_description": _has_short_description(),
+        "placeholder_title": _has_placeholder("title", any_spacing=False),
+        "placeholder_description": _has_placeholder("description_text", any_spacing=True),
         "short_title": _shorter_than("title", rules.MIN_TITLE_LENGTH),
         "short_company": _shorter_than("company", rules.MIN_COMPANY_LENGTH),
         "missing_source_url": ~F.col("source_url").rlike("(?i)^https?://"),
@@ -34,7 +59,7 @@ def defects(description: Column) -> dict[str, Column]:
 
 
 def quality_score() -> Column:
-    """100 less the penalties of the defects, each a column of its own name; at least 0."""
+    """100 less the penalties of the `defects`, each a column of its own name; at least 0."""
     lost = " + ".join(f"if({name}, {points}, 0)" for name, points in rules.PENALTIES.items())
     return F.expr(f"greatest(100 - ({lost}), 0)")
 
@@ -45,15 +70,26 @@ def quality_flags() -> Column:
     return F.expr(f"array_remove(array({flags}), '')")
 
 
-def search_text(description: Column) -> Column:
-    """All that a posting says, in lower case, given its tidied description."""
+def search_text(description: Column | str = "description_text") -> Column:
+    """Title, company, location, description and tags as one text in lower case."""
     fields = map(or_empty, ("title", "company", "location", description))
     return F.lower(F.concat_ws(" ", *fields, "tags"))
 
 
-def keywords(description: Column) -> Column:
-    """The skill spellings and relevance words in a posting, found in one scan of its text."""
-    return whole_words(search_text(description), _KEYWORDS)
+def keyword_candidates() -> Column:
+    """The keywords in a posting, from one scan that allows any spacing between their words."""
+    return whole_words(search_text(), _KEYWORDS)
+
+
+def keywords(candidates: str) -> Column:
+    """The keywords that count, given the column that holds the `keyword_candidates`.
+
+    Odd spacing is forgiven in the description only, so a posting that shows any is searched again
+    with its description tidied. What is still oddly spaced then equals no keyword.
+    """
+    oddly_spaced = F.array_except(candidates, text_array(_KEYWORDS))
+    in_tidy_text = whole_words(search_text(collapse_whitespace("description_text")), _KEYWORDS)
+    return F.when(F.size(oddly_spaced) > 0, in_tidy_text).otherwise(F.col(candidates))
 
 
 def _mentions(found: str, words: tuple[str, ...]) -> Column:
@@ -62,12 +98,12 @@ def _mentions(found: str, words: tuple[str, ...]) -> Column:
 
 def skills(found: str) -> Column:
     """The known skills, in dictionary order, given the column that holds the `keywords`."""
-    named = (
-        F.when(_mentions(found, (skill, *aliases)), skill)
+    by_alias = (
+        F.when(_mentions(found, aliases), skill)
         for skill, aliases in rules.SKILL_ALIASES.items()
         if aliases
     )
-    return F.array_intersect(text_array(rules.KNOWN_SKILLS), F.concat(found, F.array(*named)))
+    return F.array_intersect(text_array(rules.KNOWN_SKILLS), F.concat(found, F.array(*by_alias)))
 
 
 def relevance_score(found: str) -> Column:
@@ -79,10 +115,12 @@ def relevance_score(found: str) -> Column:
 
 
 def has_data_role_title() -> Column:
-    return F.col("title").rlike(f"(?i){one_of(rules.DATA_ROLE_TITLES)}")
+    """Whether the title names a data or AI role, even inside a longer word."""
+    return F.col("title").rlike(any_phrase(rules.DATA_ROLE_TITLES))
 
 
 def identity_part(text: Column | str) -> Column:
+    """A company, title or location in the form in which two adverts are compared."""
     return F.lower(collapse_whitespace(F.trim(text)))
 
 

@@ -1,7 +1,7 @@
 """Whitespace, phrases and lists of text."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,14 +13,17 @@ WORD_CHARACTERS = r"\p{L}\p{Nd}_"
 
 
 def strip(text: Column | str) -> Column:
+    """Remove Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITESPACE))
 
 
 def or_empty(text: Column | str) -> Column:
+    """The text, or '' for null."""
     return F.coalesce(text, F.lit(""))
 
 
 def is_blank(text: Column | str) -> Column:
+    """Whether a text is null or holds nothing but white space."""
     return strip(or_empty(text)) == ""
 
 
@@ -47,6 +50,7 @@ def clean_list(texts: Column) -> Column:
 
 
 def or_empty_list(texts: Column | str) -> Column:
+    """The list, or [] for null."""
     return F.coalesce(texts, F.array())
 
 
@@ -55,25 +59,50 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.split(F.lit("\n".join(texts)), "\n")
 
 
-def one_of(phrases: Iterable[str]) -> str:
-    """A pattern that captures any of the phrases, preferring the longest.
+def any_phrase(
+    phrases: Sequence[str], endings: Sequence[str] = (), any_spacing: bool = False
+) -> str:
+    """A pattern for any of `phrases`, or for any of `endings` at the text's end, in any ASCII case.
 
-    Java tries every alternative at every position. Looking ahead at the first few characters
-    rules out most positions at once, which makes scans of long texts about three times faster.
+    With `any_spacing`, it matches where it would after `collapse_whitespace`.
     """
-    ordered = sorted(set(phrases), key=lambda phrase: (-len(phrase), phrase))
-    openings = list(zip(*ordered))[:3]
-    gate = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in openings)
-    return f"(?={gate})({'|'.join(map(re.escape, ordered))})"
+    choices = _alternatives(phrases, any_spacing)
+    if endings:
+        end = r"(?!\s)$" if any_spacing else "$"
+        choices += f"|(?:{_alternatives(endings, any_spacing)}){end}"
+    opening = _opening([*phrases, *endings])
+    # Match the opening, then step back over it and try the phrases from there.
+    return f"(?i){''.join(opening)}(?<=(?={choices}).{{{len(opening)}}})"
 
 
-def whole_words(text: Column, phrases: Iterable[str]) -> Column:
-    """Those of the phrases that stand in `text` with no letter, digit or underscore beside them."""
-    # The separator is consumed because Java's lookbehind sees only half of a letter beyond U+FFFF.
-    pattern = f"[^{WORD_CHARACTERS}](?={one_of(phrases)}(?![{WORD_CHARACTERS}]))"
+def whole_words(text: Column, phrases: Sequence[str]) -> Column:
+    """Those of the phrases that stand in `text` with no letter, digit or underscore beside them.
+
+    Any white space may separate a phrase's words, and the phrase is returned as it stands.
+    """
+    # Java's lookbehind sees half of a letter beyond U+FFFF, unless the pattern holds one itself.
+    word_character = f"[{WORD_CHARACTERS}\N{MATHEMATICAL BOLD SMALL A}]"
+    phrase = f"({_alternatives(phrases, any_spacing=True)})(?!{word_character})"
+    pattern = f"[^a-z](?={''.join(_opening(phrases))})(?={phrase})(?<!{word_character})"
     return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(pattern)))
 
 
+def _alternatives(phrases: Sequence[str], any_spacing: bool) -> str:
+    gap = r"\s+" if any_spacing else " "
+    longest_first = sorted(phrases, key=len, reverse=True)
+    return "|".join(gap.join(map(re.escape, phrase.split(" "))) for phrase in longest_first)
+
+
+def _opening(phrases: Sequence[str]) -> list[str]:
+    """Character classes for the first few letters of the phrases.
+
+    Java tries every alternative at every position. Testing these first rules out most positions at
+    once, which makes scans of long texts several times faster.
+    """
+    letters = list(zip(*(phrase.split(" ")[0] for phrase in phrases)))[:3]
+    return [f"[{re.escape(''.join(sorted(set(place))))}]" for place in letters]
+
+
 def distinct_words(text: Column | str) -> Column:
     """The words of a text in lower case, each once; none for null."""
     pieces = F.split(F.lower(or_empty(text)), f"[^{WORD_CHARACTERS}]+")

@@ -1,52 +1,90 @@
-"""Checks and aggregates on `array<float>` columns."""
+"""Checks and conversions of `array<float>` columns."""
 
 import math
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rolemill.functions.matrices import to_matrix, to_packed
 from rolemill.rules import VECTOR_WIDTH
 
+_DECIMALS = 9
+
+
+def _has_width(vector: Column) -> Column:
+    return F.array_size(vector).eqNullSafe(VECTOR_WIDTH)
+
+
+def _is_finite(vector: Column) -> Column:
+    # Spark compiles these two, whereas a lambda per value would be interpreted. NaN sorts above
+    # infinity, and a search that meets a null answers null rather than false.
+    has_gap = F.array_contains(vector, F.lit(-math.inf).cast("float"))
+    return has_gap.eqNullSafe(False) & (F.array_max(vector) < math.inf)
+
+
+def _is_zero(vector: Column) -> Column:
+    return vector == F.array_repeat(F.lit(0).cast("float"), VECTOR_WIDTH)
+
+
+def is_well_formed(vector: Column) -> Column:
+    """Whether a vector has the right number of values, all finite. Never null."""
+    return _has_width(vector) & _is_finite(vector)
+
+
+def is_sound(vector: Column) -> Column:
+    """Whether a cosine similarity can be taken: the vector is well formed and not all zero."""
+    return is_well_formed(vector) & ~_is_zero(vector)
+
 
 def vector_status(vector: Column) -> Column:
     """'ok', or the first of 'wrong_width', 'not_finite' and 'zero' that applies."""
-    # Built from array functions that Spark compiles; a lambda per value would be interpreted.
-    # Searching for NaN answers null, not false, if the array holds a null.
-    has_gap = F.coalesce(F.array_contains(vector, F.lit(math.nan).cast("float")), F.lit(True))
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     return (
-        F.when(~F.array_size(vector).eqNullSafe(VECTOR_WIDTH), "wrong_width")
-        .when(has_gap | (largest == math.inf), "not_finite")
-        .when(largest == 0, "zero")
+        F.when(~_has_width(vector), "wrong_width")
+        .when(~_is_finite(vector), "not_finite")
+        .when(_is_zero(vector), "zero")
         .otherwise("ok")
     )
 
 
-def is_sound(vector: Column) -> Column:
-    """Whether a cosine similarity can be taken: the right width, finite and not all zero."""
-    return vector_status(vector) == "ok"
+def _pack_batch(vectors: pa.Array) -> pa.Array:
+    return to_packed(to_matrix(vectors).astype(np.float32, copy=False))
 
 
-def vector_length(vector: Column | str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x.cast("double")))
+def pack(vector: Column | str) -> Column:
+    """A sound vector as one binary value, which is much cheaper to store and move."""
+    return F.arrow_udf(_pack_batch, "binary")(vector)
 
 
-def vector_sum(vector: Column | str, weight: Column | None = None) -> Column:
-    """Aggregate: the sum by position, in double precision, combined before the shuffle."""
-    return vector_to_array(Summarizer.sum(array_to_vector(vector), weight))
+def _fixed_point(values: np.ndarray) -> pa.Array:
+    """Single-precision values as text with nine decimals, halves rounded to even."""
+    # Such a value times 10^9 is exact as a double, so rounding the product rounds the value.
+    scaled = np.rint(np.abs(values, dtype=np.float64) * 10**_DECIMALS)
+    is_huge = scaled >= 2.0**63
+    digits = pa.array(np.where(is_huge, 0, scaled).astype(np.int64)).cast(pa.string())
+    padded = pc.ascii_lpad(digits, _DECIMALS + 1, "0")
+    unsigned = pc.binary_replace_slice(padded, -_DECIMALS, -_DECIMALS, ".")
+    texts = pc.binary_join_element_wise(pc.if_else(np.signbit(values), "-", ""), unsigned, "")
+    if not is_huge.any():
+        return texts
+    huge = pa.array(f"{value:.{_DECIMALS}f}" for value in values[is_huge].tolist())
+    return pc.replace_with_mask(texts, is_huge, huge)
 
 
 def _describe_batch(vectors: pa.Array) -> pa.Array:
-    template = f"[{','.join(['%.9f'] * VECTOR_WIDTH)}]"
-    rows = vectors.to_numpy(zero_copy_only=False)
-    values = (None if row is None else tuple(row.tolist()) for row in rows)
-    described = [row and (math.hypot(*row), template % row) for row in values]
-    return pa.array(described, pa.struct({"norm": pa.float64(), "literal": pa.string()}))
+    present = vectors.drop_null()
+    values = present.flatten().to_numpy(zero_copy_only=False)
+    norms = np.linalg.norm(values.reshape(-1, VECTOR_WIDTH).astype(np.float64), axis=1)
+    offsets = np.arange(len(present) + 1, dtype=np.int32) * VECTOR_WIDTH
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, _fixed_point(values)), ",")
+    literals = pc.binary_join_element_wise("[", joined, "]", "")
+    described = pa.StructArray.from_arrays([norms, literals], ["norm", "literal"])
+    is_null = vectors.is_null().to_numpy(zero_copy_only=False)
+    return described.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
 
 
 def norm_and_literal(vector: Column) -> Column:
-    """A sound vector's length and its text for a vector store, with nine decimals; null stays."""
+    """A sound vector's `norm`, and its `literal` text for a vector store. Null stays null."""
     return F.arrow_udf(_describe_batch, "norm double, literal string")(vector)

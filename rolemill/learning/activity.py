@@ -1,4 +1,4 @@
-"""Recommend jobs from what all candidates bookmark and apply to.
+"""Recommend jobs from what all candidates bookmark and apply to, their *picks*.
 
 Jobs come and go too fast for their ids to gather evidence, so the model works on title words:
 
@@ -12,13 +12,16 @@ recommendation. A word that every job has stands for plain popularity, so a new
 job are both served.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.functions.text import distinct_words
-from rolemill.operators import skew
-from rolemill.operators.commands import PAIR
-from rolemill.operators.top import top_per_group
+from rolemill.operators import windows
+from rolemill.operators.skew import lookup
+from rolemill.operators.windows import top_per_group
+from rolemill.schemas import PAIR
 from rolemill.sources.folders import materialize
 
 ANY_JOB = "*"
@@ -28,41 +31,31 @@ _STATED_PICKS = 3
 _PRIOR_PICKS = 0.5
 # Picks of a word that it takes before its loyalty is half believed.
 _LOYALTY_DOUBT = 5
+# What stands in for loyalty times interest when a job is recommended for its popularity.
 _POPULARITY_PULL = 0.1
 
 
 def recommend_from_activity(
     picks: DataFrame, jobs: DataFrame, profiles: DataFrame, limit: int = 8
 ) -> DataFrame:
-    """Each profile's `limit` best served jobs outside its `picks`, with `score` and `because`.
-
-    A word's jobs are ranked once for everyone. A profile reads each of its words' lists only as far
-    as `limit` plus its own picks there, which is sure to include all of its best jobs.
-    """
-    picked = picks.select(PAIR)
+    """Each profile's `limit` best served jobs outside its `picks`, with `score` and `because`."""
+    picks = picks.select(PAIR)
     titled = jobs.select("job_id", _words("title").alias("words"))
-    interests = materialize(_interests(picked, titled, profiles))
-    lists = _job_lists(picked, titled)
-
-    weighted = skew.lookup(
-        interests, _word_weights(interests, titled), "word", "inner", spread_by="profile_id"
-    )
-    pull = f"if(word = '{ANY_JOB}', {_POPULARITY_PULL}D, loyalty * interest)"
-    reached = weighted.selectExpr(
-        "profile_id",
-        "word",
-        f"{pull} / all_picks AS pull",
-        f"explode(sequence(1L, least(picks + {limit:d}, jobs))) AS place",
+    lists = materialize(_job_lists(picks, titled))
+    pulls = _pulls(materialize(_interests(picks, titled, profiles)), lists)
+    places = _places_to_read(pulls, lists, limit)
+    offered = lookup(places, lists, ["word", "place"], salt_by="profile_id").selectExpr(
+        *PAIR, "pull * popularity AS score", "word"
     )
-    scored = (
-        skew.lookup(reached, lists, ["word", "place"], "inner", spread_by="profile_id")
+    # A pick outbids every score of its job, which takes the job out in the same aggregation.
+    best = (
+        offered.union(picks.select(*PAIR, F.lit(math.inf), F.lit(ANY_JOB)))
         .groupBy(PAIR)
-        .agg(F.expr("max(struct(pull * popularity AS score, word)) AS best"))
-        .join(picked.selectExpr(*PAIR, "true AS is_picked"), PAIR, "left")
-        .where("is_picked IS NULL")
+        .agg(F.expr("max(struct(score, word)) AS best"))
+        .where(F.col("best.score") < math.inf)
         .selectExpr(*PAIR, "best.score", f"nullif(best.word, '{ANY_JOB}') AS because")
     )
-    ranked = top_per_group(scored, "profile_id", [F.desc("score"), "job_id"], limit, "match_rank")
+    ranked = top_per_group(best, "profile_id", [F.desc("score"), "job_id"], limit, "match_rank")
     return ranked.select(*PAIR, "match_rank", "score", "because")
 
 
@@ -70,10 +63,24 @@ def _words(text: Column | str) -> Column:
     return F.array_append(distinct_words(text), ANY_JOB)
 
 
-def _interests(picked: DataFrame, titled: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per profile and word: its `picks` with the word, its `own_picks` in all, and its `interest`."""
-    from_picks = skew.lookup(
-        picked.distinct(), titled, "job_id", "inner", spread_by="profile_id", like=picked
+def _job_lists(picks: DataFrame, titled: DataFrame) -> DataFrame:
+    """Each word's jobs with their `popularity` and their `place` by it, ranked once for everyone."""
+    pickers = picks.groupBy("job_id").agg(F.count_distinct("profile_id").alias("pickers"))
+    entries = materialize(
+        titled.join(pickers, "job_id", "left").selectExpr(
+            "job_id", "coalesce(pickers, 0) AS pickers", "explode(words) AS word"
+        )
+    )
+    by_popularity = windows.OrderedGroups(entries, ["word"], [-F.col("pickers"), F.col("job_id")])
+    return by_popularity.measure(entries, place=windows.running_count()).selectExpr(
+        "word", "place", "job_id", f"pickers + {_PRIOR_PICKS}D AS popularity"
+    )
+
+
+def _interests(picks: DataFrame, titled: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per profile and word: its `picks` with the word, its `own_picks` in all, its `interest`."""
+    from_picks = lookup(
+        picks.distinct(), titled, "job_id", salt_by="profile_id", sample_from=picks
     ).selectExpr("profile_id", "words", "1 AS picks", "1 AS votes")
     roles = profiles.select("profile_id", F.explode_outer("target_roles").alias("role"))
     from_roles = roles.select("profile_id", _words("role"), F.lit(0), F.lit(_STATED_PICKS))
@@ -88,13 +95,13 @@ def _interests(picked: DataFrame, titled: DataFrame, profiles: DataFrame) -> Dat
         .join(profiles, "profile_id", "left_semi")
         .selectExpr("profile_id", "picks AS own_picks", "votes AS own_votes")
     )
-    return skew.lookup(counted, totals, "profile_id", "inner", spread_by="word").selectExpr(
+    return lookup(counted, totals, "profile_id", "inner", salt_by="word").selectExpr(
         "profile_id", "word", "picks", "own_picks", "votes / (own_votes + 1) AS interest"
     )
 
 
-def _word_weights(interests: DataFrame, titled: DataFrame) -> DataFrame:
-    """Per word: its `loyalty`, its number of `jobs` and `all_picks` of them."""
+def _pulls(interests: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per profile and word: the `pull` that turns a job's popularity into its score."""
     everyone = interests.where(F.col("word") == ANY_JOB).agg(F.sum("picks")).scalar()
     # For each pick, the share of the profile's other picks that repeat the word. Decimals add up
     # to the same sum in any order, so a rerun ranks alike.
@@ -102,11 +109,10 @@ def _word_weights(interests: DataFrame, titled: DataFrame) -> DataFrame:
     habits = interests.groupBy("word").agg(
         F.expr("sum(picks) AS word_picks"),
         F.expr("sum(if(own_picks > 1, picks, 0)) AS chances"),
-        F.expr(f"double(coalesce(sum({repeats}), 0)) AS repeats"),
+        F.expr(f"double(coalesce(sum({repeats}) FILTER (WHERE picks > 1), 0)) AS repeats"),
     )
-    offered = titled.select(F.explode("words").alias("word")).groupBy("word").count()
-    return (
-        habits.join(offered, "word")
+    weights = materialize(
+        habits.join(lists.groupBy("word").count(), "word")
         .withColumn("by_chance", F.col("word_picks") / (everyone + 1))
         .selectExpr(
             "word",
@@ -116,15 +122,33 @@ def _word_weights(interests: DataFrame, titled: DataFrame) -> DataFrame:
             f" / (chances + {_LOYALTY_DOUBT}) / (1 - by_chance) AS loyalty",
         )
     )
+    pull = f"if(word = '{ANY_JOB}', {_POPULARITY_PULL}D, loyalty * interest) / all_picks"
+    weighted = lookup(interests, weights, "word", "inner", salt_by="profile_id")
+    return weighted.selectExpr("profile_id", "word", "picks", "jobs", f"{pull} AS pull")
 
 
-def _job_lists(picked: DataFrame, titled: DataFrame) -> DataFrame:
-    """Each word's jobs with their `popularity` and their `place` by it."""
-    pickers = picked.groupBy("job_id").agg(F.count_distinct("profile_id").alias("pickers"))
-    entries = titled.join(pickers, "job_id", "left").selectExpr(
-        "job_id", "coalesce(pickers, 0) AS pickers", "explode(words) AS word"
+def _places_to_read(pulls: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """The places in the words' lists that can hold one of a profile's best jobs.
+
+    Reading a list as far as `limit` plus the profile's picks there yields `limit` new jobs, so the
+    score at that depth is sure to be reached. A word whose first job scores less can be left out.
+    """
+    deep = pulls.where("pull > 0").withColumn("place", F.col("picks") + limit)
+    firsts = lists.where("place = 1").selectExpr("word", "popularity AS top_popularity")
+    with_top = lookup(deep, firsts, "word", salt_by="profile_id")
+    bounds = materialize(
+        lookup(with_top, lists, ["word", "place"], salt_by="profile_id", sample_from=deep).selectExpr(
+            "profile_id",
+            "word",
+            "pull",
+            "least(place, jobs) AS depth",
+            "pull * top_popularity AS at_most",
+            "pull * coalesce(popularity, 0) AS at_least",
+        )
     )
-    by_popularity = skew.OrderedGroups(entries, ["word"], [-F.col("pickers"), F.col("job_id")])
-    return by_popularity.measure(entries, place=skew.running_count()).selectExpr(
-        "word", "place", "job_id", f"pickers + {_PRIOR_PICKS}D AS popularity"
+    assured = bounds.groupBy("profile_id").agg(F.max("at_least").alias("assured"))
+    return (
+        lookup(bounds, assured, "profile_id", salt_by="word")
+        .where("at_most >= assured")
+        .selectExpr("profile_id", "word", "pull", "explode(sequence(1L, depth)) AS place")
     )

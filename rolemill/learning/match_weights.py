@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from rolemill.operators.skills import with_gap
 from rolemill.schemas import DOUBLE, LONG, TEXT, Table
 from rolemill.session import local_frame
-from rolemill.sources.warehouse import Warehouse, replace
+from rolemill.sources.changes import replace
+from rolemill.sources.warehouse import Warehouse
 
 FITTED_WEIGHTS = Table(
     "fitted_match_weights", dict(feature=TEXT, weight=DOUBLE, examples=LONG, positives=LONG)

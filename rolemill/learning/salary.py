@@ -5,7 +5,6 @@ salary never informs its estimate. Spark sums each fold's normal equations in on
 depends only on the vocabulary, and all the models are solved from them.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +15,12 @@ from pyspark.sql import functions as F
 
 from rolemill.functions.matrices import to_lists, to_matrix
 from rolemill.functions.text import distinct_words
-from rolemill.functions.vectors import vector_sum
-from rolemill.operators.top import top_per_group
+from rolemill.operators.vector_sums import Keyed, collect_sums
+from rolemill.operators.windows import top_per_group
+from rolemill.sources.changes import replace
 from rolemill.sources.folders import materialize
-from rolemill.sources.warehouse import Tables, Warehouse, replace
+from rolemill.sources.tables import Tables
+from rolemill.sources.warehouse import Warehouse
 
 SALARY_MODEL = "salary_model"
 SALARY_ESTIMATES = "salary_estimates"
@@ -41,8 +42,6 @@ _FIELDS = {
 }
 _RIDGE = 1.0
 _TYPICAL_SALARY = 100_000
-_ROWS_PER_SHARD = 100_000
-_ROWS_PER_PRODUCT = 4096
 _CONSTANT = "constant"
 
 
@@ -135,40 +134,25 @@ def _occurrences(terms: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np
     return terms.value_parent_indices().to_numpy()[term >= 0], term[term >= 0]
 
 
-def _moments(worded: DataFrame, jobs: int, vocabulary: list[str]) -> np.ndarray:
+def _moments(worded: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """Per fold, ZᵀZ for the matrix Z of term indicators with the log salary as its last column."""
     width = len(vocabulary) + 1
 
-    def of_shard(shard: pa.Table) -> pa.Table:
-        total = np.zeros((width, width))
-        for batch in shard.to_batches(_ROWS_PER_PRODUCT):
-            design = np.zeros((batch.num_rows, width))
-            design[_occurrences(batch["terms"], vocabulary)] = 1
-            design[:, -1] = np.log(batch["known_salary"].to_numpy() / _TYPICAL_SALARY)
-            total += design.T @ design
-        fold = np.full(width, shard["fold"][0].as_py())
-        return pa.table({"fold": fold, "line": np.arange(width), "sums": to_lists(total)})
-
-    shard = F.pmod(F.xxhash64("job_id"), F.lit(math.ceil((jobs + 1) / FOLDS / _ROWS_PER_SHARD)))
-    lines = (
-        worded.where("known_salary IS NOT NULL")
-        .withColumn("shard", shard)
-        .groupBy("fold", "shard")
-        .applyInArrow(of_shard, "fold long, line long, sums array<double>")
-        .groupBy("fold", "line")
-        .agg(vector_sum("sums").alias("sums"))
-        .toArrow()
-    )
-    moments = np.zeros((FOLDS, width, width))
-    if lines.num_rows:
-        moments[lines["fold"].to_numpy(), lines["line"].to_numpy()] = to_matrix(lines["sums"])
-    return moments
+    def lines_by_fold(batch: pa.RecordBatch) -> Keyed:
+        design = np.zeros((batch.num_rows, width))
+        design[_occurrences(batch["terms"], vocabulary)] = 1
+        design[:, -1] = np.log(batch["known_salary"].to_numpy() / _TYPICAL_SALARY)
+        folds = (design[batch["fold"].to_numpy() == fold] for fold in range(FOLDS))
+        return np.arange(FOLDS * width), np.concatenate([rows.T @ rows for rows in folds])
+
+    known = worded.where("known_salary IS NOT NULL").drop("job_id")
+    return collect_sums(known, lines_by_fold, (FOLDS * width, width)).reshape(FOLDS, width, width)
 
 
 def _fit(worded: DataFrame) -> SalaryModel:
     jobs = worded.count()
     vocabulary = _vocabulary(worded, jobs)
-    moments = _moments(worded, jobs, vocabulary)
+    moments = _moments(worded, vocabulary)
     loudness = np.array([_FIELDS[term.partition(":")[0]][1] for term in vocabulary[1:]])
     penalty = np.diag([1e-6, *(_RIDGE / loudness**2)])
     weights = []

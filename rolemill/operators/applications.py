@@ -14,40 +14,36 @@ from rolemill.functions.times import (
     utc_monday,
     whole_days_between,
 )
-from rolemill.operators import skew
-from rolemill.operators.commands import PAIR
+from rolemill.operators import windows
+from rolemill.operators.skew import lookup
+from rolemill.schemas import PAIR
 from rolemill.sources.folders import materialize
 
 _SNAPSHOT_NAMES = {"company_snapshot": "company", "title_snapshot": "title"}
 _IS_ACTIVE = f"stage IN {rules.ACTIVE_STAGES}"
 
 
-def _by_update(applications: DataFrame, *key: str, latest_first: bool) -> skew.OrderedGroups:
+def _by_update(applications: DataFrame, *key: str, latest_first: bool) -> windows.OrderedGroups:
     updated = F.unix_micros("updated_at")
     order = [-updated if latest_first else updated, F.col("application_id")]
-    return skew.OrderedGroups(applications, key, order)
-
-
-def _idle_days(days: int) -> int:
-    return min(max(days, 1), rules.MAX_STALE_DAYS)
+    return windows.OrderedGroups(applications, key, order)
 
 
 def listed(applications: DataFrame) -> DataFrame:
     """Every application with its `list_rank` within the profile, latest update first."""
     groups = _by_update(applications, "profile_id", latest_first=True)
-    ranked = groups.measure(applications, list_rank=skew.running_count())
+    ranked = groups.measure(applications, list_rank=windows.running_count())
     return ranked.withColumnsRenamed(_SNAPSHOT_NAMES)
 
 
 def stale(applications: DataFrame, as_of: datetime, days: int = rules.STALE_DAYS) -> DataFrame:
     """Active applications idle for more than `days`, with `days_stale` and `stale_rank`."""
     now = F.lit(as_of)
-    idle = applications.where(_IS_ACTIVE).where(
-        F.col("updated_at") < plus_days(now, -_idle_days(days))
-    )
+    cutoff = plus_days(now, -min(max(days, 1), rules.MAX_STALE_DAYS))
+    idle = applications.where(_IS_ACTIVE).where(F.col("updated_at") < cutoff)
     return (
         _by_update(idle, "profile_id", latest_first=False)
-        .measure(idle, stale_rank=skew.running_count())
+        .measure(idle, stale_rank=windows.running_count())
         .withColumn("days_stale", whole_days_between("updated_at", now))
         .withColumnsRenamed(_SNAPSHOT_NAMES)
     )
@@ -64,9 +60,9 @@ def board(applications: DataFrame, profiles: DataFrame) -> DataFrame:
         F.coalesce(first_filled("title_snapshot"), "job_id").alias("title"),
     )
     owners = profiles.select("profile_id")
-    known = skew.lookup(shown, owners, "profile_id", "left_semi", spread_by="application_id")
+    known = lookup(shown, owners, "profile_id", "left_semi", salt_by="application_id")
     cards = _by_update(shown, *column, latest_first=True).measure(
-        known, slot=skew.running_count(), stage_count=skew.group_size()
+        known, slot=windows.running_count(), stage_count=windows.group_size()
     )
     stages = text_array(rules.BOARD_STAGES)
     empty = (
@@ -90,27 +86,13 @@ def follow_ups_due(
     )
     served = jobs.selectExpr("job_id", "true AS job_served")
     return (
-        skew.lookup(due, served, "job_id", spread_by="application_id")
+        lookup(due, served, "job_id", salt_by="application_id")
         .join(noted, "application_id", "left")
         .withColumn("days_overdue", whole_days_between("follow_up_at", now))
         .fillna({"job_served": False, "note_count": 0})
     )
 
 
-def idle_spells(moves: DataFrame, as_of: datetime, days: int = rules.STALE_DAYS) -> DataFrame:
-    """Each stage move with when it would go stale, its next move, and whether it `went_stale`."""
-    order = [F.unix_micros("ts"), F.col("seq")]
-    return (
-        skew.OrderedGroups(moves, PAIR, order)
-        .measure(moves, cleared_at=skew.next_value(F.col("ts")))
-        .withColumn("stale_from", plus_days("ts", _idle_days(days)))
-        .withColumn(
-            "went_stale",
-            F.expr(_IS_ACTIVE) & (F.coalesce("cleared_at", F.lit(as_of)) > F.col("stale_from")),
-        )
-    )
-
-
 def _ever_reached(*stages: str) -> Column:
     return F.bool_or(F.col("stage").isin(*stages))
 
@@ -160,9 +142,8 @@ def transitions(history: DataFrame) -> DataFrame:
             *PAIR,
         )
     )
-    ranked = skew.OrderedGroups(waits, step, [F.expr("coalesce(wait, 0)"), F.col("seq")]).measure(
-        waits, place=skew.running_count(), size=skew.group_size()
-    )
+    by_wait = windows.OrderedGroups(waits, step, [F.expr("coalesce(wait, 0)"), F.col("seq")])
+    ranked = by_wait.measure(waits, place=windows.running_count(), size=windows.group_size())
     hours = f"wait / {MICROS_PER_HOUR}"
     return (
         ranked.groupBy(step)

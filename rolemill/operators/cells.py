@@ -5,7 +5,6 @@ centres, at most MAX_CELLS of them, are ever collected or broadcast.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemill.functions.matrices import cosines, nearest_rows, to_lists, to_matrix, unit_rows
-from rolemill.functions.vectors import vector_sum
+from rolemill.functions.matrices import cosines, to_lists, to_matrix, unit_rows
+from rolemill.functions.top_pairs import nearest_centres
+from rolemill.operators.vector_sums import Keyed, collect_sums
 from rolemill.rules import VECTOR_WIDTH
 from rolemill.sources.folders import materialize
 
@@ -44,17 +44,20 @@ class Cells:
 
     @classmethod
     def empty(cls) -> "Cells":
+        """The cells of no vectors."""
         nothing = np.empty((0, VECTOR_WIDTH), np.float32)
         return cls(nothing, nothing, np.empty(0, np.int64))
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "Cells":
+        """Read what `to_frame` gave."""
         table = stored.where(f"cell < {MAX_CELLS}").toArrow().sort_by("cell")
         if not table.num_rows:
             return cls.empty()
         return cls(to_matrix(table["anchor"]), to_matrix(table["centre"]), table["size"].to_numpy())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per cell, for storing."""
         columns = {
             "cell": np.arange(len(self), dtype=np.int32),
             "anchor": to_lists(self.anchors),
@@ -70,9 +73,9 @@ class Cells:
         def place(batch: pa.Array) -> pa.Array:
             anchors, centres = shared.value
             matrix = to_matrix(batch)
-            cell = nearest_rows(matrix, anchors)[:, 0].astype(np.int32)
-            values = [cell, cosines(matrix, centres[cell])]
-            return pa.StructArray.from_arrays(values, ["cell", "centre_similarity"])
+            cell = nearest_centres(matrix, anchors)[:, 0].astype(np.int32)
+            similarity = cosines(matrix, centres, np.arange(len(matrix)), cell)
+            return pa.StructArray.from_arrays([cell, similarity], ["cell", "centre_similarity"])
 
         placed = F.arrow_udf(place, "cell int, centre_similarity double")("embedding")
         return vectors.withColumn("_placed", placed).select(*vectors.columns, "_placed.*")
@@ -82,34 +85,43 @@ class Cells:
         shared = spark.sparkContext.broadcast(self.centres)
 
         def probe(batch: pa.Array) -> pa.Array:
-            return to_lists(nearest_rows(to_matrix(batch), shared.value, probes).astype(np.int32))
+            nearest = nearest_centres(to_matrix(batch), shared.value, probes)
+            return to_lists(nearest.astype(np.int32))
 
         return F.arrow_udf(probe, "array<int>")("embedding")
 
 
-def train_cells(vectors: DataFrame, settled_share: float = SETTLED_SHARE) -> Cells:
-    """About √n cells for the sound vectors in column `embedding`, which is read several times."""
-    identified = vectors.select("embedding", F.xxhash64("embedding").alias("identity"))
-    count, distinct = identified.agg(F.count("*"), F.approx_count_distinct("identity")).first()
+def train_cells(vectors: DataFrame, *, settle: bool = True) -> Cells:
+    """About √n cells for the sound vectors in column `embedding`, which is read several times.
+
+    Without `settle`, refinement stops after two passes, which will do for an index of one run.
+    """
+    vectors = vectors.select("embedding")
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    count, distinct = hashed.agg(F.count("*"), F.approx_count_distinct("hash", 0.1)).first()
     if not count:
         return Cells.empty()
     wanted = min(math.ceil(math.sqrt(count)), MAX_CELLS)
-    anchors = _seeds(identified, wanted, distinct)
+    anchors = _seeds(hashed, wanted, distinct)
     sample_share = wanted * _SAMPLE_PER_CELL / count
     if sample_share < 0.25:
         # Most of the movement happens on a sample, which leaves few passes over everything.
-        sample = materialize(vectors.select("embedding").sample(sample_share, seed=1))
-        anchors = _settle(sample, anchors, settled_share / 2).centres
-    return _settle(vectors.select("embedding"), anchors, settled_share)
+        sample = materialize(vectors.sample(fraction=sample_share, seed=1))
+        anchors = _settled(sample, anchors, SETTLED_SHARE / 2).centres
+    else:
+        anchors = _step(vectors, anchors)[0].centres
+    cells = _settled(vectors, anchors, SETTLED_SHARE) if settle else _step(vectors, anchors)[0]
+    filled = cells.sizes > 0
+    return Cells(cells.anchors[filled], cells.centres[filled], cells.sizes[filled])
 
 
-def _seeds(identified: DataFrame, wanted: int, distinct: int) -> np.ndarray:
+def _seeds(hashed: DataFrame, wanted: int, distinct: int) -> np.ndarray:
     """Distinct vectors drawn by their hash, so a flood of copies takes only one seed."""
     share = min((2 * wanted + 32) / max(distinct, 1), 1.0)
     drawn = (
-        identified.where(F.col("identity") <= (2 * share - 1) * 2.0**63)
-        .dropDuplicates(["identity"])
-        .orderBy("identity")
+        hashed.where(F.col("hash") <= (2 * share - 1) * 2.0**63)
+        .dropDuplicates(["hash"])
+        .orderBy("hash")
         .limit(wanted)
     )
     return _neighbours_together(unit_rows(to_matrix(drawn.toArrow()["embedding"])))
@@ -130,15 +142,15 @@ def _neighbours_together(points: np.ndarray) -> np.ndarray:
     return np.concatenate([_neighbours_together(half) for half in halves])
 
 
-def _settle(vectors: DataFrame, anchors: np.ndarray, settled_share: float) -> Cells:
+def _settled(vectors: DataFrame, anchors: np.ndarray, settled_share: float) -> Cells:
+    """Refine until one more step would move no more than `settled_share` of the vectors."""
     cells, _ = _step(vectors, anchors)
     for _ in range(_MAX_STEPS):
-        following, moved_share = _step(vectors, cells.centres, cells.anchors)
+        following, moved_share = _step(vectors, cells.centres, former=cells.anchors)
         if moved_share <= settled_share:
             break
         cells = following
-    filled = cells.sizes > 0
-    return Cells(cells.anchors[filled], cells.centres[filled], cells.sizes[filled])
+    return cells
 
 
 def _step(
@@ -147,29 +159,17 @@ def _step(
     """The cells around `anchors`, and the share of vectors that `former` anchors put elsewhere."""
     shared = vectors.sparkSession.sparkContext.broadcast((anchors, former))
 
-    def sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_cell(batch: pa.RecordBatch) -> Keyed:
         now, before = shared.value
-        for batch in batches:
-            matrix = to_matrix(batch["embedding"])
-            cell = nearest_rows(matrix, now)[:, 0]
-            former_cell = cell if before is None else nearest_rows(matrix, before)[:, 0]
-            order = np.argsort(cell, kind="stable")
-            present, starts, sizes = np.unique(cell[order], return_index=True, return_counts=True)
-            moved = np.add.reduceat((cell != former_cell)[order], starts, dtype=np.int64)
-            total = np.add.reduceat(unit_rows(matrix[order], np.float64), starts)
-            yield pa.record_batch(dict(cell=present, size=sizes, moved=moved, total=to_lists(total)))
-
-    sums = (
-        vectors.mapInArrow(sum_by_cell, "cell long, size long, moved long, total array<double>")
-        .groupBy("cell")
-        .agg(F.sum("size"), F.sum("moved"), vector_sum("total"))
-        .toArrow()
-    )
+        matrix = to_matrix(batch["embedding"])
+        cell = nearest_centres(matrix, now)[:, 0]
+        former_cell = cell if before is None else nearest_centres(matrix, before)[:, 0]
+        return cell, np.column_stack([unit_rows(matrix), np.ones(len(cell)), cell != former_cell])
+
+    sums = collect_sums(vectors, by_cell, (len(anchors), anchors.shape[1] + 2))
     shared.destroy()
-    cell, size, moved = (column.to_numpy() for column in sums.columns[:3])
-    totals = to_matrix(sums.columns[3])
+    totals, sizes, moved = sums[:, :-2], sums[:, -2].astype(np.int64), sums[:, -1]
     has_direction = totals.any(axis=1)
-    centres, sizes = anchors.copy(), np.zeros(len(anchors), np.int64)
-    centres[cell[has_direction]] = unit_rows(totals[has_direction])
-    sizes[cell] = size
-    return Cells(anchors, centres, sizes), moved.sum() / size.sum()
+    centres = anchors.copy()
+    centres[has_direction] = unit_rows(totals[has_direction])
+    return Cells(anchors, centres, sizes), moved.sum() / sizes.sum()

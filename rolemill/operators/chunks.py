@@ -9,9 +9,12 @@ from rolemill.functions.vectors import is_sound, norm_and_literal, vector_status
 from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.operators.skew import lookup
 from rolemill.rules import Chunking
+from rolemill.sizing import fits_broadcast
+from rolemill.sources.folders import materialize
 
 
 def job_texts(jobs: DataFrame) -> DataFrame:
+    """Each job's `semantic_text`."""
     return with_skills(jobs).select("job_id", semantic_text().alias("semantic_text"))
 
 
@@ -29,10 +32,12 @@ def split_text(rows: DataFrame, text: str, chunking: Chunking = Chunking()) -> D
 
 
 def job_chunks(jobs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Each job's whole `semantic_text`, as numbered chunks."""
     return split_text(job_texts(jobs), "semantic_text", chunking)
 
 
 def of_model(vectors: DataFrame, model: str) -> DataFrame:
+    """The vectors of one model. Those of different models can't be compared."""
     return vectors.where(F.col("model_name") == model)
 
 
@@ -58,14 +63,18 @@ def backlog(pending: DataFrame, limit: int) -> DataFrame:
 def searchable(vectors: DataFrame, jobs: DataFrame, model: str, *job_columns: str) -> DataFrame:
     """The sound vectors of one model whose job is served, with any columns of that job."""
     current = of_model(vectors, model)
-    return lookup(
-        current.where(is_sound(F.col("embedding"))).select("job_id", "chunk_index", "embedding"),
-        jobs.select("job_id", *job_columns),
-        "job_id",
-        "inner" if job_columns else "left_semi",
-        spread_by="chunk_index",
-        like=current,
-    )
+    sound = current.where(is_sound(F.col("embedding"))).select("job_id", "chunk_index", "embedding")
+    served = jobs.select("job_id", *job_columns)
+    if fits_broadcast(served):
+        return sound.join(F.broadcast(served), "job_id")
+    if job_columns:
+        return lookup(sound, served, "job_id", "inner", salt_by="chunk_index", sample_from=current)
+    # Served jobs are many, but a table that is pruned now and then has few orphans. Finding those
+    # moves only ids, and if they can be broadcast the vectors stay where they are.
+    embedded = current.select("job_id").distinct()
+    marked = embedded.join(served.withColumn("is_served", F.lit(True)), "job_id", "left")
+    orphans = materialize(marked.where("is_served IS NULL").select("job_id"))
+    return lookup(sound, orphans, "job_id", "left_anti", salt_by="chunk_index", sample_from=current)
 
 
 def unsearchable(vectors: DataFrame, jobs: DataFrame, model: str) -> DataFrame:
@@ -78,7 +87,7 @@ def unsearchable(vectors: DataFrame, jobs: DataFrame, model: str) -> DataFrame:
         .when(~F.col("_is_sound"), "bad_vector")
     )
     return (
-        lookup(judged, served, "job_id", spread_by="embedding_id")
+        lookup(judged, served, "job_id", salt_by="embedding_id")
         .select("embedding_id", "job_id", "chunk_index", "model_name", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

@@ -3,73 +3,106 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolemill.functions.channels import acting_profile_id
 from rolemill.functions.text import is_blank, strip
-from rolemill.operators.search import acting_profile_id
 from rolemill.operators.skew import lookup
 from rolemill.rules import STAGES
-from rolemill.schemas import TEXT, TRACKER_COMMANDS, Table
+from rolemill.schemas import LONG, PAIR, TEXT, TRACKER_COMMANDS, Table
 
-PAIR = ["profile_id", "job_id"]
-
-# A command as it was understood, with its job's company and title, and why it failed if it did.
+# A command as it was understood, and why it failed if it did. It has its job's company and title.
+# A note also has its stored application's id, or else the `seq` of the move that opened it.
 CHECKED_COMMANDS = Table(
-    "command_log", dict(TRACKER_COMMANDS.columns, company=TEXT, title=TEXT, error=TEXT), ("seq",)
+    "command_log",
+    dict(
+        TRACKER_COMMANDS.columns,
+        company=TEXT,
+        title=TEXT,
+        application_id=LONG,
+        opened_by=LONG,
+        error=TEXT,
+    ),
+    key=("seq",),
 )
 
+_WRITE_ERROR = f"""CASE
+    WHEN action IS NULL OR action NOT IN ('save', 'stage') THEN 'unknown_action'
+    WHEN action = 'stage' AND (stage IN {STAGES}) IS NOT TRUE THEN 'bad_stage'
+    WHEN job_known IS NULL THEN 'unknown_job'
+    WHEN profile_known IS NULL THEN 'unknown_profile'
+END"""
+
+_HAS_APPLICATION = """
+    stored_since < struct(ts, seq) OR (job_known AND profile_known AND first_move < struct(ts, seq))
+"""
+
 
-def _understood(commands: DataFrame) -> DataFrame:
-    """Each command once, under the profile that it acts for and with its stage cleaned."""
+def understood(commands: DataFrame) -> DataFrame:
+    """Commands under the profile that they act for, with their stage stripped and lowercased."""
     stage = F.when(F.col("action") == "stage", F.lower(strip("stage")))
-    return commands.distinct().withColumns({"profile_id": acting_profile_id(), "stage": stage})
+    return commands.withColumns({"profile_id": acting_profile_id(), "stage": stage})
 
 
 def check_writes(commands: DataFrame, jobs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Check all commands but notes. Their fate doesn't depend on other commands."""
-    writes = commands.where("NOT action <=> 'note'")
-    served = jobs.selectExpr("job_id", "company", "title", "true AS _job_known")
-    known = profiles.selectExpr("profile_id", "true AS _profile_known")
-    acting = writes.select(acting_profile_id().alias("profile_id"))
-    with_job = lookup(_understood(writes), served, "job_id", spread_by="seq", like=writes)
-    error = F.expr(
-        f"""CASE WHEN action IS NULL OR action NOT IN ('save', 'stage') THEN 'unknown_action'
-            WHEN action = 'stage' AND (stage IN {STAGES}) IS NOT TRUE THEN 'bad_stage'
-            WHEN _job_known IS NULL THEN 'unknown_job'
-            WHEN _profile_known IS NULL THEN 'unknown_profile' END"""
-    )
-    return (
-        lookup(with_job, known, "profile_id", spread_by="seq", like=acting)
-        .withColumn("error", error)
-        .selectExpr(*CHECKED_COMMANDS.columns)
-    )
+    """Add the `error` of all commands but notes, which are left out. Repeated rows stay."""
+    writes = understood(commands.where("NOT action <=> 'note'"))
+    return _with_job_and_profile(writes, jobs, profiles).withColumn("error", F.expr(_WRITE_ERROR))
 
 
 def check_commands(
     commands: DataFrame, jobs: DataFrame, profiles: DataFrame, applications: DataFrame
 ) -> DataFrame:
-    """Check every command. A note needs a stored application or an earlier accepted stage move."""
-    writes = check_writes(commands, jobs, profiles)
-    sent_notes = commands.where("action = 'note'")
-    noted = sent_notes.select(acting_profile_id().alias("profile_id"), "job_id")
-    # Nulls sort first, so a stored application is open before any command.
-    stored = applications.join(noted.distinct(), PAIR, "left_semi").selectExpr(*PAIR, "NULL", "NULL")
-    opened = (
-        accepted(writes, "stage")
-        .select(*PAIR, "ts", "seq")
-        .union(stored)
-        .groupBy(PAIR)
-        .agg(F.expr("min(struct(ts, seq)) AS _opened"))
+    """Each command once, with its `error`. `applications` are the stored ones, with `set_by`.
+
+    A note needs an application that is stored, or that an earlier accepted stage move opens.
+    """
+    sent = understood(commands)
+    known = _with_job_and_profile(sent, jobs, profiles)
+    writes = known.where("NOT action <=> 'note'").distinct()
+    notes = lookup(
+        known.where("action = 'note'").distinct(),
+        _openings(sent, applications),
+        PAIR,
+        salt_by="seq",
+        sample_from=sent.where("action = 'note'"),
+    )
+    note_error = F.when(is_blank("note"), "blank_note").when(
+        F.expr(f"({_HAS_APPLICATION}) IS NOT TRUE"), "no_application"
     )
-    error = F.when(is_blank("note"), "blank_note").when(
-        F.expr("(_opened < struct(ts, seq)) IS NOT TRUE"), "no_application"
+    checked = writes.withColumn("error", F.expr(_WRITE_ERROR)).unionByName(
+        notes.withColumns({"error": note_error, "opened_by": F.col("first_move.seq")}),
+        allowMissingColumns=True,
     )
-    notes = lookup(_understood(sent_notes), opened, PAIR, spread_by="seq", like=noted)
-    checked_notes = notes.withColumn("error", error).drop("_opened")
-    return writes.unionByName(checked_notes, allowMissingColumns=True)
+    return checked.selectExpr(*CHECKED_COMMANDS.columns)
 
 
 def accepted(checked: DataFrame, action: str) -> DataFrame:
+    """The checked commands of one action that have no error."""
     return checked.where(f"error IS NULL AND action = '{action}'")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where("error IS NOT NULL").drop("company", "title")
+    """The checked commands that failed, each with its `error`."""
+    return checked.where("error IS NOT NULL").selectExpr(*TRACKER_COMMANDS.columns, "error")
+
+
+def _with_job_and_profile(commands: DataFrame, jobs: DataFrame, profiles: DataFrame) -> DataFrame:
+    served = jobs.selectExpr("job_id", "company", "title", "true AS job_known")
+    known = profiles.selectExpr("profile_id", "true AS profile_known")
+    with_job = lookup(commands, served, "job_id", salt_by="seq")
+    return lookup(with_job, known, "profile_id", salt_by="seq", sample_from=commands)
+
+
+def _openings(commands: DataFrame, applications: DataFrame) -> DataFrame:
+    """Per profile and job: its first move to a valid stage, and since when it has been stored."""
+    moves = commands.where(f"action = 'stage' AND stage IN {STAGES}").selectExpr(
+        *PAIR, "struct(ts, seq) AS first_move"
+    )
+    # An application that no command created has nulls here, which sort before every command.
+    stored = applications.selectExpr(
+        *PAIR, "application_id", "struct(set_by.created.ts, set_by.created.seq) AS stored_since"
+    )
+    return (
+        moves.unionByName(stored, allowMissingColumns=True)
+        .groupBy(PAIR)
+        .agg(*(F.min(c).alias(c) for c in ("first_move", "application_id", "stored_since")))
+    )

@@ -9,7 +9,7 @@ from rolemill.functions.text import collapse_whitespace
 from rolemill.functions.times import parse_iso
 from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.operators.skew import lookup
-from rolemill.operators.top import top_per_group
+from rolemill.operators.windows import top_per_group
 from rolemill.schemas import GOLD, SERVED_JOBS, SILVER
 from rolemill.sources.folders import materialize
 
@@ -43,25 +43,26 @@ def _standing(*tie_breaks: str) -> Column:
     )
 
 
-def best_records(bronze: DataFrame) -> DataFrame:
+def best_records(bronze: DataFrame, *within: str) -> DataFrame:
     """The best record of each advert: by quality, then date, then id, then time of ingest.
 
     A hash of the content settles what ties remain, so the order of rows never matters. Each task
     keeps only its own best record per advert, so a flood of copies doesn't reach the shuffle.
+    With `within`, an advert has a best record for each value of those columns.
     """
-    tidy = bronze.withColumn("description_text", collapse_whitespace("description_text"))
     # The hash skips nulls, so it's told where they are.
     content = ", ".join(f"{name}, isnull({name})" for name in SERVED_JOBS.columns)
-    judged = with_quality(tidy, is_tidy=True).withColumns(
+    judged = with_quality(bronze).withColumns(
         {"dedup_key": dedup_key(), "content_hash": F.expr(f"xxhash64({content})")}
     )
-    return top_per_group(judged, "dedup_key", [_standing("content_hash")], 1)
+    return top_per_group(judged, ["dedup_key", *within], [_standing("content_hash")], 1)
 
 
 def _finish_silver(winners: DataFrame, *extra: str) -> DataFrame:
-    """Skills and relevance play no part in the contest, so only winners are searched for them."""
+    """Tidy text, skills and relevance play no part in the contest, so only winners get them."""
+    tidy = winners.withColumn("description_text", collapse_whitespace("description_text"))
     return (
-        with_skills(winners, is_tidy=True)
+        with_skills(tidy)
         .withColumn("is_high_quality", F.col("quality_score") >= rules.GOLD_QUALITY)
         .selectExpr(*SILVER.columns, *extra)
     )
@@ -72,22 +73,20 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return _finish_silver(best_records(bronze))
 
 
-def silver_updates(silver: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The silver rows that new records add or replace.
+def silver_updates(silver: DataFrame, challengers: DataFrame) -> DataFrame:
+    """The silver rows that the `best_records` of a new batch add or replace.
 
     `beaten_quality` is the quality of the replaced row, and null for a new advert. Only the key
     and the few ranking columns of `silver` are read.
     """
-    holders = silver.join(
-        bronze.select(dedup_key().alias("dedup_key")).distinct(), "dedup_key", "left_semi"
-    ).select(
+    holders = silver.select(
         "dedup_key",
         _standing("content_hash").alias("_held"),
         F.col("quality_score").alias("beaten_quality"),
     )
-    contested = best_records(bronze).join(holders, "dedup_key", "left")
     wins = F.isnull("_held") | (_standing("content_hash") < F.col("_held"))
-    return _finish_silver(contested.where(wins), "beaten_quality")
+    winners = challengers.join(holders, "dedup_key", "left").where(wins)
+    return _finish_silver(winners, "beaten_quality")
 
 
 def is_trusted(require_relevance: bool = False) -> Column:
@@ -103,11 +102,10 @@ def to_gold(silver: DataFrame, require_relevance: bool = False) -> DataFrame:
 def identities(records: DataFrame) -> DataFrame:
     """One row per advert, counting the records, ids and sources under which it appears."""
     return (
-        records.groupBy(dedup_key().alias("dedup_key"), "job_id", "source")
-        .count()
+        records.withColumn("dedup_key", dedup_key())
         .groupBy("dedup_key")
         .agg(
-            F.expr("sum(count) AS records"),
+            F.expr("count(*) AS records"),
             F.expr("count(DISTINCT job_id) AS job_ids"),
             F.expr("count(DISTINCT source) AS sources"),
             F.expr("min(job_id) AS first_job_id"),
@@ -129,7 +127,7 @@ def rejections(records: DataFrame) -> DataFrame:
         .selectExpr("dedup_key", "winner.job_id AS gold_job_id")
     )
     return (
-        lookup(entries, gold, "dedup_key", spread_by="job_id")
+        lookup(entries, gold, "dedup_key", salt_by="job_id")
         .groupBy("job_id")
         .agg(
             F.expr("bool_or(gold_job_id <=> job_id) AS in_gold"),

@@ -28,8 +28,8 @@ def posting_families(records: DataFrame, few_edges: int = FEW_EDGES) -> DataFram
         .agg(F.min("node").alias("other"), F.expr("count(*) AS adverts"))
         .where("adverts > 1")
     )
-    edges = lookup(links, edited, "job_id", "inner", spread_by="node").select("node", "other")
-    labelled = lookup(links, components(edges, few_edges), "node", spread_by="job_id")
+    edges = lookup(links, edited, "job_id", "inner", salt_by="node").select("node", "other")
+    labelled = lookup(links, components(edges, few_edges), "node", salt_by="job_id")
     members = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
     families = members.groupBy("label").agg(
         F.expr("min(job_id) AS family_id"),
@@ -37,7 +37,7 @@ def posting_families(records: DataFrame, few_edges: int = FEW_EDGES) -> DataFram
         F.expr("count(DISTINCT node) AS family_identities"),
     )
     jobs = members.select("job_id", "label").distinct()
-    return lookup(jobs, families, "label", spread_by="job_id", like=members).drop("label")
+    return lookup(jobs, families, "label", salt_by="job_id", sample_from=members).drop("label")
 
 
 def components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
@@ -60,7 +60,7 @@ def components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     labels = edges.coalesce(1).mapInArrow(_label_few, label_schema)
     for move in reversed(moves):
         later = labels.withColumnRenamed("node", "target")
-        followed = lookup(move, later, "target", spread_by="node")
+        followed = lookup(move, later, "target", salt_by="node")
         labels = materialize(followed.selectExpr("node", "coalesce(label, target) AS label"))
     return labels
 
@@ -75,11 +75,11 @@ def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _moved(edges: DataFrame, move: DataFrame) -> DataFrame:
-    half = lookup(edges, move, "node", spread_by="other").selectExpr(
+    half = lookup(edges, move, "node", salt_by="other").selectExpr(
         "other AS node", "target AS other", "node AS origin"
     )
     far_ends = edges.selectExpr("other AS node")
-    both = lookup(half, move, "node", spread_by="origin", like=far_ends)
+    both = lookup(half, move, "node", salt_by="origin", sample_from=far_ends)
     return both.selectExpr("target AS node", "other")
 
 

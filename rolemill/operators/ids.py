@@ -23,16 +23,18 @@ class IdRange:
     @classmethod
     def unused_by(cls, *ids: DataFrame) -> "IdRange":
         """The lowest range of 2^50 positive ids in which none of the one-column frames has one."""
-        stored = reduce(DataFrame.union, ids).toDF("id")
+        # Parquet's statistics answer this filter without reading the usual small ids.
+        stored = reduce(DataFrame.union, ids).toDF("id").where(f"id >= {1 << _RANGE_BITS}")
         ranges = stored.select(F.shiftright("id", _RANGE_BITS)).distinct()
         free = set(range(1, 1 << (63 - _RANGE_BITS))) - {row[0] for row in ranges.collect()}
         if not free:
             raise ValueError("the stored ids leave no free range for new rows")
         return cls(min(free) << _RANGE_BITS)
 
-    def id_for(self, number: Column) -> Column:
+    def id_for(self, number: Column | str) -> Column:
+        """The id of the row that the command with this number creates."""
         # For numbers below 2^50 this is the sum. For any other it's still one to one.
-        return number.bitwiseXOR(self.start)
+        return (F.col(number) if isinstance(number, str) else number).bitwiseXOR(self.start)
 
 
 def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], stored: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
-"""An inverted-file cosine index (Jégou et al., 2011): a search looks only into the nearest cells."""
+"""An inverted-file cosine index (Jégou et al., 2011): a search looks only into the nearest cells.
+
+How many cells that takes depends on the vectors, so it is measured rather than assumed: a sample
+of queries is answered exactly, and the index notes how deep their true neighbours lay.
+"""
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rolemill.operators.cells import SETTLED_SHARE, Cells, train_cells
-from rolemill.operators.nearest import MAX_BROADCAST_SEEKERS, Search
+from rolemill.functions.matrices import to_matrix, unit_rows
+from rolemill.operators.cells import Cells, train_cells
+from rolemill.operators.nearest import NearestSearch
 
-# A search looks at about this many times more vectors than it returns, or more.
-_OVERSCAN = 3
+_TRIAL_QUERIES = 256
 
 
 @dataclass(frozen=True)
@@ -20,29 +26,38 @@ class VectorIndex:
     vectors: DataFrame
 
     @classmethod
-    def train(cls, vectors: DataFrame, settled_share: float = SETTLED_SHARE) -> "VectorIndex":
-        """Index sound vectors. They are read several times, so they should come from files."""
-        cells = train_cells(vectors, settled_share)
+    def train(cls, vectors: DataFrame, *, settle: bool = True) -> "VectorIndex":
+        """Index sound vectors. They are read several times, so they should be packed and stored."""
+        cells = train_cells(vectors, settle=settle)
         return cls(cells, cells.assign(vectors))
 
-    def usual_probes(self, most_wanted: int) -> int:
-        """Twice the root of the number of cells: an ever smaller share as the index grows."""
-        cells, vectors = len(self.cells), max(self.cells.sizes.sum(), 1)
-        return math.ceil(max(2 * math.sqrt(cells), _OVERSCAN * most_wanted * cells / vectors, 1))
-
-    def candidates(
-        self,
-        search: Search,
-        seekers: DataFrame,
-        probes: int,
-        max_broadcast: int = MAX_BROADCAST_SEEKERS,
-    ) -> DataFrame:
-        """Each seeker's candidates in its `probes` nearest cells; exact if that's all of them."""
+    def probes_for(self, queries: DataFrame, count: int, wanted: int, recall: float) -> int:
+        """The fewest probes that find a share `recall` of the queries' `wanted` nearest vectors.
+
+        `count` is the number of queries, of which a bounded sample is tried.
+        """
+        fraction = min(_TRIAL_QUERIES / max(count, 1), 1.0)
+        sampled = queries.select("embedding").sample(fraction=fraction, seed=1)
+        trials = sampled.limit(2 * _TRIAL_QUERIES).toArrow()
+        if not trials.num_rows or not self.cells:
+            return 1
+        numbered = trials.append_column("trial", pa.array(np.arange(trials.num_rows)))
+        asking = queries.sparkSession.createDataFrame(numbered).withColumn("wanted", F.lit(wanted))
+        search = NearestSearch("trial", ["cell"])
+        found = search.candidates(asking, self.vectors.select("cell", "embedding"))
+        truth = search.best(found, wanted, "rank").toArrow()
+
+        closeness = unit_rows(to_matrix(trials["embedding"])) @ self.cells.centres.T
+        depth_of_cell = np.argsort(np.argsort(-closeness, axis=1), axis=1) + 1
+        depths = depth_of_cell[truth["trial"].to_numpy(), truth["cell"].to_numpy()]
+        return int(np.quantile(depths, recall, method="higher"))
+
+    def candidates(self, search: NearestSearch, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query's candidates in its `probes` nearest cells; exact if that is all of them."""
         if probes < 1:
             raise ValueError("a search needs at least one probe")
         targets = self.vectors.select(*search.target_ids, "cell", "embedding")
         if not self.cells:
-            return search.candidates(seekers.limit(0), targets)
-        cells = self.cells.probed(seekers.sparkSession, min(probes, len(self.cells)))
-        probing = seekers.withColumn("cells", cells)
-        return search.candidates(probing, targets, self.cells.sizes, max_broadcast)
+            return search.candidates(queries.limit(0), targets)
+        cells = self.cells.probed(queries.sparkSession, min(probes, len(self.cells)))
+        return search.candidates(queries.withColumn("cells", cells), targets, self.cells.sizes)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.functions.vectors import vector_status
+from rolemill.functions.vectors import is_well_formed
 from rolemill.rules import STAGES
 from rolemill.schemas import (
     AGENT_ACTION_LOG,
@@ -38,8 +38,8 @@ PARENTS = {
 
 
 def _bad_vector_row() -> Column:
-    malformed = vector_status(F.col("embedding")).isin("wrong_width", "not_finite")
-    return F.expr("chunk_index < 0") | (F.isnotnull("embedding") & malformed)
+    vector = F.col("embedding")
+    return F.expr("chunk_index < 0") | (vector.isNotNull() & ~is_well_formed(vector))
 
 
 _FAILED_CHECKS = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rolemill import rules
 from rolemill.functions.postings import dedup_key, has_data_role_title, identity_part
 from rolemill.functions.times import utc_date
-from rolemill.operators import skew
+from rolemill.operators import windows
 from rolemill.operators.curation import with_parsed_times
 from rolemill.operators.scoring import with_quality, with_skills
 
@@ -94,15 +94,15 @@ def posting_versions(records: DataFrame) -> DataFrame:
             "unhex(sha2(to_json(content), 256)) AS digest",
         )
     )
-    in_time = skew.OrderedGroups(timed, ["job_id"], [F.unix_micros("ingested_at")])
+    in_time = windows.OrderedGroups(timed, ["job_id"], [F.unix_micros("ingested_at")])
     edits = in_time.measure(
         fetches,
-        former=skew.last_before(F.col("digest")),
-        place=skew.running_count(),
-        total=skew.group_size(),
+        former=windows.last_before(F.col("digest")),
+        place=windows.running_count(),
+        total=windows.group_size(),
     ).where("NOT digest <=> former")
     versions = in_time.measure(
-        edits, version=skew.running_count(), next=skew.next_value(F.struct("ingested_at", "place"))
+        edits, version=windows.running_count(), next=windows.next_value(F.struct("ingested_at", "place"))
     )
     return versions.selectExpr(
         "job_id",

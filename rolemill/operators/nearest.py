@@ -1,250 +1,174 @@
-"""For each seeker vector, the target vectors of highest cosine similarity.
+"""For each query vector, the target vectors of highest cosine similarity.
 
-Pairs are never rows. Tasks multiply batches of seekers with batches of targets and emit only each
-seeker's best few, and a top-k window merges those. Seekers reach the targets in one of two ways:
+Pairs are never rows. Tasks multiply batches of queries with batches of targets and emit only each
+query's best few, and a top-k window merges those. Queries reach the targets in one of two ways:
 
-* Up to MAX_BROADCAST_SEEKERS of them are broadcast, and the targets don't move.
+* Up to MAX_BROADCAST_QUERIES of them are broadcast, and the targets don't move.
 * Otherwise both sides are shuffled into tiles of bounded size, however large any cell is.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rolemill.functions.matrices import (
-    Pairs,
-    first_copies,
-    margin,
-    paired_cosines,
-    places,
-    shortlist,
-    to_matrix,
-    unit_rows,
-)
-from rolemill.operators.top import top_per_group
+from rolemill.functions.top_pairs import top_pairs
+from rolemill.operators.windows import top_per_group
 from rolemill.schemas import DOUBLE, struct_of
 from rolemill.session import local_frame, task_slots
 from rolemill.sources.folders import materialize
 
-MAX_BROADCAST_SEEKERS = 10_000
+MAX_BROADCAST_QUERIES = 10_000
 MAX_TILE_ROWS = 16_384
-_MIN_TILE_ROWS = 256
-_SEEKERS_PER_STEP = 2048
-_MOST_CELLS_TO_PUSH_DOWN = 1024
+
+_MIN_TILE_ROWS = 1024
+_MAX_CELLS_TO_PUSH_DOWN = 1024
+_SEARCH_COLUMNS = ("embedding", "cells", "needs")
 
 
 @dataclass(frozen=True)
-class Search:
-    """What a search calls its rows.
+class NearestSearch:
+    """A search for nearest neighbours, described by the columns that identify its rows.
 
-    Seekers have `seeker_id`, `embedding` and the number of matches `wanted`. Targets have the
-    `target_ids`, whose order also settles ties, and `embedding`. All vectors must be sound.
-    With `once_per_owner`, only the best target of each value of the first id is matched.
+    Queries have `query_id`, an `embedding` and the number of matches `wanted`; their other columns
+    are passed on. Targets have the `target_ids`, whose order also settles ties, and an `embedding`.
+    All vectors must be sound. With `once_per_owner`, only the best target for each value of the
+    first id is matched, such as the best chunk of each job.
 
-    Two optional pairs of columns narrow a search. A seeker with `cells` meets only the targets
-    whose `cell` is listed. A seeker with `needs` meets only the targets whose `offers` are, place
+    Two optional pairs of columns narrow a search. A query with `cells` meets only the targets
+    whose `cell` is listed. A query with `needs` meets only the targets whose `offers` are, place
     by place, at least as high.
     """
 
-    seeker_id: str
+    query_id: str
     target_ids: Sequence[str]
     once_per_owner: bool = False
+    max_broadcast: int = MAX_BROADCAST_QUERIES
 
     def candidates(
-        self,
-        seekers: DataFrame,
-        targets: DataFrame,
-        cell_sizes: np.ndarray | None = None,
-        max_broadcast: int = MAX_BROADCAST_SEEKERS,
+        self, queries: DataFrame, targets: DataFrame, cell_sizes: np.ndarray | None = None
     ) -> DataFrame:
-        """Matches with their `similarity`, a few more per seeker than its `wanted` best."""
-        ids = [seekers.schema[self.seeker_id], *(targets.schema[name] for name in self.target_ids)]
-        schema = struct_of(
-            **{column.name: column.dataType for column in [*ids, seekers.schema["wanted"]]},
-            similarity=DOUBLE,
-        )
-        if max_broadcast:
-            few = seekers.limit(max_broadcast + 1).toArrow()
-            if few.num_rows <= max_broadcast:
+        """Matches with their `similarity`: each query's `wanted` best, and some more."""
+        kept = [field for field in queries.schema if field.name not in _SEARCH_COLUMNS]
+        fields = [*kept, *(targets.schema[name] for name in self.target_ids)]
+        schema = struct_of(**{field.name: field.dataType for field in fields}, similarity=DOUBLE)
+        if self.max_broadcast:
+            few = queries.limit(self.max_broadcast + 1).toArrow()
+            if few.num_rows <= self.max_broadcast:
                 return self._by_broadcast(few, targets, schema)
         if cell_sizes is None:
+            queries = queries.withColumn("cells", F.array(F.lit(0)))
+            targets = materialize(targets.withColumn("cell", F.lit(0)))
             cell_sizes = np.array([targets.count()])
-            seekers = seekers.selectExpr("*", "array(0) AS cells")
-            targets = targets.selectExpr("*", "0 AS cell")
-        return self._by_tiles(seekers, targets, cell_sizes, schema)
+        return self._by_tiles(materialize(queries), targets, cell_sizes, schema)
 
     def best(self, candidates: DataFrame, most_wanted: int, rank: str) -> DataFrame:
-        """Each seeker's `wanted` best candidates, never more than `most_wanted`, ranked from 1."""
-        if self.once_per_owner:
-            owner, *rest = self.target_ids
-            nearest = F.min(F.struct(F.expr("-similarity AS distance"), *rest)).alias("_nearest")
-            candidates = (
-                candidates.groupBy(self.seeker_id, "wanted", owner)
-                .agg(nearest)
-                .select("*", "_nearest.*")
-                .selectExpr(self.seeker_id, *self.target_ids, "wanted", "-distance AS similarity")
-            )
+        """Each query's `wanted` best candidates, ranked from 1. None wants over `most_wanted`."""
         order = [F.desc("similarity"), *self.target_ids]
-        ranked = top_per_group(candidates, self.seeker_id, order, most_wanted, rank)
+        if self.once_per_owner:
+            candidates = top_per_group(candidates, [self.query_id, self.target_ids[0]], order, 1)
+        ranked = top_per_group(candidates, self.query_id, order, most_wanted, rank)
         return ranked.where(f"{rank} <= wanted")
 
-    def _by_broadcast(self, seekers: pa.Table, targets: DataFrame, schema: StructType) -> DataFrame:
+    def _by_broadcast(self, queries: pa.Table, targets: DataFrame, schema: StructType) -> DataFrame:
         spark = targets.sparkSession
-        if not seekers.num_rows:
+        if not queries.num_rows:
             return local_frame(spark, [], schema)
-        if "cells" in seekers.column_names:
-            probed = pc.unique(pc.list_flatten(seekers["cells"])).to_pylist()
-            if len(probed) <= _MOST_CELLS_TO_PUSH_DOWN:
+        if "cells" in queries.column_names:
+            probed = pc.unique(pc.list_flatten(queries["cells"])).to_pylist()
+            if len(probed) <= _MAX_CELLS_TO_PUSH_DOWN:
                 targets = targets.where(f"cell IN ({', '.join(map(str, probed))})")
-        shared = spark.sparkContext.broadcast(seekers)
-        arrow_schema, once_per_owner = to_arrow_schema(schema), self.once_per_owner
+        shared, match = spark.sparkContext.broadcast(queries), self._matcher(schema)
 
         def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matches = _match(shared.value, pa.table(batch), arrow_schema, once_per_owner)
-                yield from matches.to_batches()
+                yield from match(shared.value, pa.table(batch)).to_batches()
 
         return targets.mapInArrow(match_batches, schema)
 
     def _by_tiles(
-        self, seekers: DataFrame, targets: DataFrame, cell_sizes: np.ndarray, schema: StructType
+        self, queries: DataFrame, targets: DataFrame, cell_sizes: np.ndarray, schema: StructType
     ) -> DataFrame:
-        """Lay the cells end to end and cut the line into shelves of equal length.
-
-        A large cell spans several shelves and small ones share a shelf. A seeker goes once to
-        each shelf that holds one of its cells, and a much sought shelf is repeated for each block
-        of its seekers.
-        """
-        spark = targets.sparkSession
-        shelf_rows = math.ceil(cell_sizes.sum() / task_slots(spark))
-        shelf_rows = min(max(shelf_rows, _MIN_TILE_ROWS), MAX_TILE_ROWS)
-        bounds = f"from_json('{[0, *np.cumsum(cell_sizes).tolist()]}', 'array<bigint>')"
-
-        def shelf_at(position: str) -> str:
-            return f"CAST(({position}) div {shelf_rows} AS int)"
-
-        start, end = f"{bounds}[cell]", f"{bounds}[cell + 1]"
-        span = f"sequence({shelf_at(start)}, {shelf_at(f'{end} - 1')})"
-        visits = materialize(seekers).selectExpr(
-            "*", f"explode(array_distinct(flatten(transform(cells, cell -> {span})))) AS shelf"
-        )
-        within = f"pmod(xxhash64({', '.join(self.target_ids)}), greatest({end} - {start}, 1))"
-        shelved = targets.selectExpr("*", f"{shelf_at(f'{start} + {within}')} AS shelf")
-
+        """A tile is one stripe of the targets with one block of the queries that visit it."""
+        stripes = _Stripes(cell_sizes, task_slots(targets.sparkSession))
+        visits = queries.withColumn("stripe", F.explode(stripes.covering("cells")))
+        striped = targets.withColumn("stripe", stripes.one_of("cell", F.xxhash64(*self.target_ids)))
         crowded = materialize(
-            visits.groupBy("shelf")
-            .agg(F.expr(f"CAST(ceil(count(*) / {MAX_TILE_ROWS}) AS int) AS blocks"))
+            visits.groupBy("stripe")
+            .agg(F.ceil(F.count("*") / MAX_TILE_ROWS).cast("int").alias("blocks"))
             .where("blocks > 1")
         )
-        left = visits.join(crowded, "shelf", "left").selectExpr(
-            *seekers.columns,
-            "shelf AS seeker_shelf",
-            f"pmod(hash({self.seeker_id}), coalesce(blocks, 1)) AS seeker_block",
+        blocks = F.coalesce("blocks", F.lit(1))
+        query_tiles = visits.join(crowded, "stripe", "left").select(
+            *queries.columns,
+            F.col("stripe").alias("query_stripe"),
+            F.pmod(F.hash(self.query_id), blocks).alias("query_block"),
         )
-        right = shelved.join(crowded, "shelf", "left").selectExpr(
-            *targets.columns, "shelf", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS block"
+        target_tiles = striped.join(crowded, "stripe", "left").select(
+            *targets.columns, "stripe", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
         )
-        arrow_schema, once_per_owner = to_arrow_schema(schema), self.once_per_owner
         return (
-            left.groupBy("seeker_shelf", "seeker_block")
-            .cogroup(right.groupBy("shelf", "block"))
-            .applyInArrow(lambda few, many: _match(few, many, arrow_schema, once_per_owner), schema)
+            query_tiles.groupBy("query_stripe", "query_block")
+            .cogroup(target_tiles.groupBy("stripe", "block"))
+            .applyInArrow(self._matcher(schema), schema)
         )
 
+    def _matcher(self, schema: StructType) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        """The function that a task applies to a batch of queries and a batch of targets."""
+        target_ids, once_per_owner = list(self.target_ids), self.once_per_owner
+        query_columns = schema.names[: -len(target_ids) - 1]
+        arrow_schema = to_arrow_schema(schema)
 
-def _match(
-    seekers: pa.Table, targets: pa.Table, schema: pa.Schema, once_per_owner: bool
-) -> pa.Table:
-    """Each seeker's `wanted` best among one batch of targets, with exact similarities."""
-    if not seekers.num_rows or not targets.num_rows:
-        return schema.empty_table()
-    seeker_id, *target_ids = schema.names[:-2]
-    targets = targets.sort_by([(name, "ascending") for name in target_ids])
-    owners = None
-    if once_per_owner:
-        owners = pc.rank(targets[target_ids[0]], tiebreaker="dense").to_numpy().astype(np.int64)
-    matches = []
-    for start in range(0, seekers.num_rows, _SEEKERS_PER_STEP):
-        some = seekers.slice(start, _SEEKERS_PER_STEP)
-        i, j, similarity = _best_pairs(some, targets, owners)
-        matched = targets.select(target_ids).take(j).columns
-        columns = [some[seeker_id].take(i), *matched, some["wanted"].take(i), similarity]
-        matches.append(pa.table(columns, schema=schema))
-    return pa.concat_tables(matches)
-
-
-def _best_pairs(seekers: pa.Table, targets: pa.Table, owners: np.ndarray | None) -> Pairs:
-    left, right = to_matrix(seekers["embedding"]), to_matrix(targets["embedding"])
-    wanted = seekers["wanted"].to_numpy()
-    # Single precision is enough unless many targets nearly tie, and double unless they're copies.
-    for precision in (np.float32, np.float64):
-        i, j = _shortlisted(seekers, targets, owners, precision)
-        if len(i) <= 4 * wanted.sum():
-            similarity = paired_cosines(left, right, i, j)
-            break
-    else:
-        pairs, repeat = np.unique(i * len(right) + first_copies(right)[j], return_inverse=True)
-        similarity = paired_cosines(left, right, *np.divmod(pairs, len(right)))[repeat]
-
-    order = np.lexsort((j, -similarity, i))
-    if owners is not None:
-        _, first = np.unique(i[order] * (len(right) + 1) + owners[j[order]], return_index=True)
-        order = order[np.sort(first)]
-    order = order[places(i[order]) < wanted[i[order]]]
-    return i[order], j[order], similarity[order]
-
-
-def _shortlisted(
-    seekers: pa.Table, targets: pa.Table, owners: np.ndarray | None, precision: type
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of the pairs that are worth an exact look, found cell by cell."""
-    left = unit_rows(to_matrix(seekers["embedding"]), precision)
-    right = unit_rows(to_matrix(targets["embedding"]), precision)
-    wanted = seekers["wanted"].to_numpy()
-    is_restricted = "needs" in seekers.column_names
-    if is_restricted:
-        needs, offers = to_matrix(seekers["needs"]), to_matrix(targets["offers"])
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, precision))]
-    for rows, members in _meetings(seekers, targets):
-        i, j, rough = shortlist(
-            left[rows],
-            right[members],
-            wanted[rows],
-            None if owners is None else owners[members],
-            *((needs[rows], offers[members]) if is_restricted else ()),
-        )
-        found.append((rows[i], members[j], rough))
-    i, j, rough = map(np.concatenate, zip(*found))
-    if owners is not None:
-        return i, j
-    order = np.lexsort((-rough, i))
-    last_wanted = order[places(i[order]) == wanted[i[order]] - 1]
-    floor = np.full(len(left), -np.inf)
-    floor[i[last_wanted]] = rough[last_wanted] - margin(rough)
-    return i[rough >= floor[i]], j[rough >= floor[i]]
-
-
-def _meetings(seekers: pa.Table, targets: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the seekers and the targets of each cell that has both."""
-    if "cells" not in seekers.column_names:
-        yield np.arange(seekers.num_rows), np.arange(targets.num_rows)
-        return
-    lists = seekers["cells"].combine_chunks()
-    visitors = _rows_by_value(lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy())
-    members = _rows_by_value(targets["cell"].to_numpy(), np.arange(targets.num_rows))
-    for cell in visitors.keys() & members.keys():
-        yield visitors[cell], members[cell]
-
-
-def _rows_by_value(values: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:])))
+        def match(queries: pa.Table, targets: pa.Table) -> pa.Table:
+            if not queries.num_rows or not targets.num_rows:
+                return arrow_schema.empty_table()
+            targets = targets.sort_by([(name, "ascending") for name in target_ids])
+            owners = None
+            if once_per_owner:
+                owners = pc.rank(targets[target_ids[0]], tiebreaker="dense").to_numpy().astype(int)
+            i, j, similarity = top_pairs(queries, targets, owners)
+            asking = queries.select(query_columns).take(i)
+            matched = targets.select(target_ids).take(j)
+            return pa.table([*asking.columns, *matched.columns, similarity], schema=arrow_schema)
+
+        return match
+
+
+class _Stripes:
+    """The cells laid end to end and cut into stripes of equal length.
+
+    A large cell spans several stripes and small neighbouring cells share one, so a stripe's size
+    doesn't depend on how uneven the cells are.
+    """
+
+    def __init__(self, cell_sizes: np.ndarray, slots: int) -> None:
+        self._length = min(max(math.ceil(cell_sizes.sum() / slots), _MIN_TILE_ROWS), MAX_TILE_ROWS)
+        starts = [0, *np.cumsum(cell_sizes).tolist()]
+        self._starts = F.from_json(F.lit(str(starts)), "array<bigint>")
+
+    def covering(self, cells: str) -> Column:
+        """All stripes that hold a part of any of the cells."""
+
+        def spanned_by(cell: Column) -> Column:
+            start, end = self._range(cell)
+            return F.sequence(self._stripe_at(start), self._stripe_at(end - 1))
+
+        return F.array_distinct(F.flatten(F.transform(cells, spanned_by)))
+
+    def one_of(self, cell: str, row_hash: Column) -> Column:
+        """The stripe of a row of the cell, drawn evenly over the cell's length."""
+        start, end = self._range(F.col(cell))
+        return self._stripe_at(start + F.pmod(row_hash, F.greatest(end - start, F.lit(1))))
+
+    def _range(self, cell: Column) -> tuple[Column, Column]:
+        return F.get(self._starts, cell), F.get(self._starts, cell + 1)
+
+    def _stripe_at(self, position: Column) -> Column:
+        return F.call_function("div", position, F.lit(self._length)).cast("int")

@@ -1,40 +1,43 @@
 """Jobs that resemble a job, or a candidate's bookmarks, found through an index of job vectors."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.functions.vectors import vector_length, vector_sum
-from rolemill.operators import skew
+from rolemill.functions.matrices import to_matrix, to_packed, unit_rows
+from rolemill.functions.vectors import pack
+from rolemill.operators import windows
 from rolemill.operators.index import VectorIndex
-from rolemill.operators.nearest import Search
-from rolemill.operators.top import top_per_group
+from rolemill.operators.nearest import NearestSearch
+from rolemill.operators.skew import lookup
+from rolemill.operators.vector_sums import Keyed, sum_vectors
+from rolemill.operators.windows import top_per_group
 from rolemill.sources.folders import materialize
 
-# An index that serves one run isn't worth refining as far as a stored one.
-_ROUGHLY_SETTLED = 0.3
+# The share of the true neighbours that a search aims to find. 1 compares with every job.
+DEFAULT_RECALL = 0.95
 
-_IDENTITY = ["long_hash", "short_hash"]
+# Jobs that share a vector with more than this many others are searched as one.
+_MAX_PLAIN_COPIES = 32
+
+# Bookmarks that cancel each other leave only rounding errors, which point nowhere.
+_NO_TASTE = 1e-12
 
 
 def job_vectors(searchable: DataFrame) -> DataFrame:
-    """Each job's vector, which is that of its first chunk, and 96 bits that identify it."""
-    first = top_per_group(searchable, "job_id", ["chunk_index"], 1)
-    return materialize(
-        first.selectExpr(
-            "job_id",
-            "embedding",
-            "xxhash64(embedding) AS long_hash",
-            "hash(embedding) AS short_hash",
-        )
-    )
+    """Each job's vector, which is that of its first chunk, packed and stored with its `digest`."""
+    packed = searchable.withColumn("embedding", pack("embedding"))
+    first = top_per_group(packed, "job_id", ["chunk_index"], 1)
+    return materialize(first.selectExpr("job_id", "embedding", "md5(embedding) AS digest"))
 
 
-def similar_jobs(vectors: DataFrame, limit: int = 5, probes: int | None = None) -> DataFrame:
+def similar_jobs(vectors: DataFrame, limit: int = 5, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For each of the `job_vectors`, the other jobs that are most similar to it."""
-    seekers = vectors.selectExpr("job_id AS seeker", "embedding", f"{limit + 1} AS wanted")
-    others = _nearest_jobs(seekers, vectors, limit + 1, probes).where("job_id != seeker")
+    queries = vectors.selectExpr("job_id AS query", "embedding", f"{limit + 1:d} AS wanted")
+    others = _nearest_jobs(queries, vectors, limit + 1, recall).where("job_id != query")
     return _ranked(others, limit).selectExpr(
-        "seeker AS job_id", "job_id AS similar_job_id", "match_rank", "similarity"
+        "query AS job_id", "job_id AS similar_job_id", "match_rank", "similarity"
     )
 
 
@@ -43,65 +46,84 @@ def jobs_like_bookmarks(
     bookmarks: DataFrame,
     profiles: DataFrame,
     limit: int = 8,
-    probes: int | None = None,
+    recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
     """For each profile, the jobs nearest to the mean direction of its bookmarks, those left out."""
-    saved = bookmarks.selectExpr("profile_id AS seeker", "job_id")
-    weighted = vectors.select("job_id", "embedding", (1 / vector_length("embedding")).alias("scale"))
-    tastes = (
-        skew.lookup(saved, weighted, "job_id", "inner", spread_by="seeker")
-        .groupBy("seeker")
-        .agg(
-            vector_sum("embedding", F.col("scale")).alias("embedding"),
-            F.expr(f"int(count(*) + {limit}) AS wanted"),
-        )
-        .join(profiles.selectExpr("profile_id AS seeker"), "seeker")
-        .where("greatest(array_max(embedding), -array_min(embedding)) > 1e-12")
+    saved = bookmarks.selectExpr("profile_id AS query", "job_id")
+    known = profiles.selectExpr("profile_id AS query")
+    # All of a profile's bookmarks may be among its nearest jobs, so it asks for that many more.
+    queries = materialize(
+        _tastes(lookup(saved, vectors.drop("digest"), "job_id", "inner", salt_by="query"))
+        .join(known, "query", "left_semi")
+        .selectExpr("query", "embedding", f"bookmarks + {limit:d} AS wanted")
     )
-    unseen = _nearest_jobs(tastes, vectors, limit, probes).join(
-        saved, ["seeker", "job_id"], "left_anti"
-    )
-    return _ranked(unseen, limit).selectExpr(
-        "seeker AS profile_id", "job_id", "match_rank", "similarity"
+    found = _nearest_jobs(queries, vectors, limit, recall)
+    return _ranked(found.join(saved, ["query", "job_id"], "left_anti"), limit).selectExpr(
+        "query AS profile_id", "job_id", "match_rank", "similarity"
     )
 
 
+def _tastes(bookmarked: DataFrame) -> DataFrame:
+    """Per `query`, the number of `bookmarks` and the sum of their unit vectors, unless zero."""
+
+    def unit_and_one(batch: pa.RecordBatch) -> Keyed:
+        units = unit_rows(to_matrix(batch["embedding"]), np.float64)
+        return batch["query"].to_numpy(), np.column_stack([units, np.ones(len(units))])
+
+    def split_sums(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sums = to_matrix(batch["total"], np.float64)
+        taste, count = sums[:, :-1], sums[:, -1].astype(np.int64)
+        columns = {"query": batch["key"], "embedding": to_packed(taste), "bookmarks": count}
+        return pa.record_batch(columns).filter(np.abs(taste).max(axis=1) > _NO_TASTE)
+
+    sums = sum_vectors(bookmarked.select("query", "embedding"), unit_and_one)
+    schema = "query long, embedding binary, bookmarks long"
+    return sums.mapInArrow(lambda batches: map(split_sums, batches), schema)
+
+
 def _ranked(found: DataFrame, limit: int) -> DataFrame:
-    return top_per_group(found, "seeker", [F.desc("similarity"), "job_id"], limit, "match_rank")
+    return top_per_group(found, "query", [F.desc("similarity"), "job_id"], limit, "match_rank")
 
 
 def _nearest_jobs(
-    seekers: DataFrame, vectors: DataFrame, usually_wanted: int, probes: int | None
+    queries: DataFrame, vectors: DataFrame, usually_wanted: int, recall: float
 ) -> DataFrame:
-    """At least the `wanted` nearest jobs of each seeker in the cells that it probes.
+    """At least the `wanted` nearest jobs of each query in the cells that it probes.
 
-    Jobs with equal vectors are searched as one, so a flood of copies costs no more than a single
-    job. A match then stands for as many of its copies, in order of id, as the seeker can use.
+    A flood of jobs with one vector costs no more than a single job: only the first is searched,
+    and a match with it stands for as many of its copies, in order of id, as the query can use.
     """
-    named = vectors.select("job_id", *_IDENTITY)
-    copies = materialize(
-        skew.OrderedGroups(named, _IDENTITY, [F.col("job_id")])
-        .measure(
-            named,
-            copy=skew.running_count(),
-            copies=skew.group_size(),
-            original=skew.first_value(F.col("job_id")),
-        )
-        .where("copies > 1")
-        .drop(*_IDENTITY)
+    floods = vectors.groupBy("digest").agg(
+        F.expr("count(*) AS copies"), F.expr("min(job_id) AS original")
+    )
+    floods = floods.where(F.col("copies") > _MAX_PLAIN_COPIES)
+    if floods.isEmpty():
+        return _search(queries, vectors, ["job_id"], usually_wanted, recall)
+
+    flooded = materialize(
+        lookup(vectors.drop("embedding"), materialize(floods), "digest", "inner", salt_by="job_id")
     )
-    originals = (
-        vectors.join(copies, "job_id", "left")
-        .where("copy IS NULL OR copy = 1")
+    by_id = windows.OrderedGroups(flooded, ["original"], [F.col("job_id")])
+    copies = by_id.measure(flooded.select("original", "job_id"), copy=windows.running_count())
+    originals = materialize(
+        vectors.join(flooded.drop("digest"), "job_id", "left")
+        .where("original IS NULL OR original = job_id")
         .selectExpr("job_id AS original", "coalesce(copies, 1) AS copies", "embedding")
     )
-    index = VectorIndex.train(originals, _ROUGHLY_SETTLED)
-    search = Search("seeker", ("original", "copies"))
-    probes = probes or index.usual_probes(usually_wanted)
-    found = materialize(
-        index.candidates(search, seekers, probes, max_broadcast=0).selectExpr(
-            "seeker", "original", "similarity", "explode(sequence(1, least(wanted, copies))) AS copy"
-        )
+    found = _search(queries, originals, ["original", "copies"], usually_wanted, recall)
+    numbered = materialize(
+        found.withColumn("copy", F.expr("explode(sequence(1L, least(wanted, copies)))"))
     )
-    expanded = skew.lookup(found, copies, ["original", "copy"], spread_by="seeker")
-    return expanded.selectExpr("seeker", "coalesce(job_id, original) AS job_id", "similarity")
+    expanded = lookup(numbered, copies, ["original", "copy"], salt_by="query")
+    return expanded.selectExpr("query", "coalesce(job_id, original) AS job_id", "similarity")
+
+
+def _search(
+    queries: DataFrame, targets: DataFrame, ids: list[str], usually_wanted: int, recall: float
+) -> DataFrame:
+    index = VectorIndex.train(targets, settle=False)
+    probes = len(index.cells)
+    if recall < 1:
+        probes = index.probes_for(queries, queries.count(), usually_wanted, recall)
+    # A job may be alone in its cell, so a second is always probed.
+    return index.candidates(NearestSearch("query", ids, max_broadcast=0), queries, max(probes, 2))

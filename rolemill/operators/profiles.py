@@ -7,7 +7,7 @@ from rolemill.functions import json_values as js
 from rolemill.functions.text import first_filled, or_empty_list
 from rolemill.operators.ids import IdRange
 from rolemill.operators.skew import lookup
-from rolemill.operators.top import top_per_group
+from rolemill.operators.windows import top_per_group
 from rolemill.rules import DEFAULT_DISPLAY_NAME
 
 
@@ -45,20 +45,19 @@ def with_body_fields(requests: DataFrame) -> DataFrame:
 
 
 def requests_to(requests: DataFrame, action: str) -> DataFrame:
+    """The requests whose action is exactly the given one."""
     return requests.where(F.col("action") == action)
 
 
 def resolve_saves(saves: DataFrame, profiles: DataFrame, ids: IdRange) -> DataFrame:
-    """Each save once, with the profile that it writes: the stored one it names, or a new one."""
+    """Each save with the profile that it writes: the stored one it names, or a new one."""
     stored = profiles.selectExpr("profile_id", "created_at")
     is_new = F.isnull("created_at")
-    resolved = lookup(saves.distinct(), stored, "profile_id", spread_by="request_id", like=saves)
+    resolved = lookup(saves, stored, "profile_id", salt_by="request_id")
     return resolved.withColumns(
         {
             "is_new": is_new,
-            "profile_id": F.when(is_new, ids.id_for(F.col("request_id"))).otherwise(
-                F.col("profile_id")
-            ),
+            "profile_id": F.when(is_new, ids.id_for("request_id")).otherwise(F.col("profile_id")),
             "created_at": F.coalesce("created_at", "ts"),
         }
     )
@@ -86,7 +85,7 @@ def resolve_names(ensures: DataFrame, profiles: DataFrame, ids: IdRange) -> Data
     )
     creator_id = F.col("_owner.request_id")
     return (
-        lookup(named, owners, "display_name", spread_by="request_id")
+        lookup(named, owners, "display_name", salt_by="request_id")
         .withColumns(
             {
                 "creator_id": creator_id,

@@ -1,38 +1,29 @@
-"""Add quality, relevance and skills to postings.
+"""Add quality, relevance and skills to postings, row by row with no shuffle.
 
 Frames that already carry a score, such as a published gold table, keep it. Spark drops the work
 for any score that a caller doesn't select.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rolemill import rules
 from rolemill.functions import postings as posting
-from rolemill.functions.text import collapse_whitespace
 
 
-def _with_tidy_description(postings: DataFrame, is_tidy: bool) -> DataFrame:
-    text = F.col("description_text")
-    return postings.withColumn("_description", text if is_tidy else collapse_whitespace(text))
-
-
-def with_quality(postings: DataFrame, *, is_tidy: bool = False) -> DataFrame:
-    """Add `quality_score` and `quality_flags`. `is_tidy` says that descriptions are collapsed."""
+def with_quality(postings: DataFrame) -> DataFrame:
+    """Add `quality_score` and `quality_flags`."""
     if "quality_score" in postings.columns:
         return postings
-    defects = posting.defects(F.col("_description"))
     scores = {"quality_score": posting.quality_score(), "quality_flags": posting.quality_flags()}
     return (
-        _with_tidy_description(postings, is_tidy)
-        .withColumns(defects)
+        postings.withColumns(posting.defects())
         .withColumns(scores)
         .selectExpr(*postings.columns, *scores)
     )
 
 
-def with_skills(postings: DataFrame, *, is_tidy: bool = False) -> DataFrame:
-    """Add `extracted_skills`, `relevance_score` and `is_data_ai_role`."""
+def with_skills(postings: DataFrame) -> DataFrame:
+    """Add `extracted_skills`, `relevance_score` and `is_data_ai_role`, from one scan of the text."""
     if "extracted_skills" in postings.columns:
         return postings
     scores = {
@@ -40,8 +31,8 @@ def with_skills(postings: DataFrame, *, is_tidy: bool = False) -> DataFrame:
         "relevance_score": posting.relevance_score("_keywords"),
     }
     return (
-        _with_tidy_description(postings, is_tidy)
-        .withColumn("_keywords", posting.keywords(F.col("_description")))
+        postings.withColumn("_candidates", posting.keyword_candidates())
+        .withColumn("_keywords", posting.keywords("_candidates"))
         .withColumns(scores)
         .selectExpr(
             *postings.columns,
@@ -52,4 +43,5 @@ def with_skills(postings: DataFrame, *, is_tidy: bool = False) -> DataFrame:
 
 
 def with_scores(postings: DataFrame) -> DataFrame:
+    """Add all that `with_quality` and `with_skills` add."""
     return with_skills(with_quality(postings))

@@ -7,31 +7,25 @@ from pyspark.sql import functions as F
 
 from rolemill import rules
 from rolemill.functions import matching
+from rolemill.functions.channels import BY_AGENT, acting_profile_id
 from rolemill.functions.encoders import Encoder, encode
 from rolemill.functions.text import first_filled, is_blank, or_empty, strip
 from rolemill.functions.vectors import is_sound
 from rolemill.operators import chunks
 from rolemill.operators.index import VectorIndex
-from rolemill.operators.nearest import Search
+from rolemill.operators.nearest import NearestSearch
 from rolemill.operators.scoring import with_scores
-from rolemill.operators.top import top_per_group
+from rolemill.operators.skew import lookup
+from rolemill.operators.windows import top_per_group
 from rolemill.rules import AGENT, WEB, Channel
 
-CHUNK_SEARCH = Search("request_id", ("job_id", "chunk_index"))
-JOB_SEARCH = Search("request_id", ("job_id", "chunk_index"), once_per_owner=True)
+CHUNK_SEARCH = NearestSearch("request_id", ("job_id", "chunk_index"))
+JOB_SEARCH = NearestSearch("request_id", ("job_id", "chunk_index"), once_per_owner=True)
 
 LARGEST_POOL = max(WEB.max_pool, AGENT.max_pool)
 MOST_RESULTS = max(WEB.max_results, AGENT.max_results)
 
 
-def acting_profile_id() -> Column:
-    """The profile that a request or command acts for. On the web, ids below 1 are no ids."""
-    return F.expr(
-        f"if(profile_id IS NULL OR (profile_id < 1 AND channel != '{AGENT.name}'),"
-        f" {rules.DEFAULT_PROFILE_ID}, profile_id)"
-    )
-
-
 def _sizes(channel: Channel) -> Column:
     asked = f"coalesce(_asked, {channel.default_results})"
     pool = f"{channel.chunks_per_result} * {asked}"
@@ -43,7 +37,7 @@ def _sizes(channel: Channel) -> Column:
 
 def prepare_requests(requests: DataFrame) -> DataFrame:
     """Add `variant` and `error` and, where there's no error, settle `k`, `pool_size` and profile."""
-    is_agent = F.col("channel") == AGENT.name
+    is_agent = F.expr(BY_AGENT)
     top_k = strip("top_k")
     # A double takes digits of any length, and is exact over the range that isn't clamped.
     asked = F.when(top_k.rlike(r"\A[+-]?\d+\z"), top_k.try_cast("double"))
@@ -70,10 +64,12 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
 
 
 def accepted(prepared: DataFrame, channel: Channel) -> DataFrame:
+    """The prepared requests of one channel that have no error."""
     return prepared.where(f"variant = '{channel.name}' AND error IS NULL")
 
 
 def rejected(prepared: DataFrame, channel: Channel) -> DataFrame:
+    """The prepared requests of one channel that failed, each with its `error`."""
     refused = prepared.where(f"variant = '{channel.name}' AND error IS NOT NULL")
     return refused.select("request_id", "channel", "query_text", "top_k", "error")
 
@@ -84,7 +80,8 @@ def encode_requests(requests: DataFrame, encoder: Encoder) -> DataFrame:
     return stripped.withColumn("query_embedding", encode("query_text", encoder))
 
 
-def as_seekers(requests: DataFrame, wanted: str, *more: str) -> DataFrame:
+def as_queries(requests: DataFrame, wanted: str, *more: str) -> DataFrame:
+    """Accepted requests in the form that `NearestSearch` takes."""
     return requests.selectExpr(
         "request_id", "query_embedding AS embedding", f"{wanted} AS wanted", *more
     )
@@ -92,18 +89,19 @@ def as_seekers(requests: DataFrame, wanted: str, *more: str) -> DataFrame:
 
 def exact_pools(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     """The `pool_size` nearest chunks of each accepted request, with `pool_rank` and similarity."""
-    found = CHUNK_SEARCH.candidates(as_seekers(requests, "pool_size"), vectors)
+    found = CHUNK_SEARCH.candidates(as_queries(requests, "pool_size", "k", "profile_id"), vectors)
     return CHUNK_SEARCH.best(found, LARGEST_POOL, "pool_rank").drop("wanted")
 
 
-def indexed_pools(requests: DataFrame, index: VectorIndex, probes: int | None = None) -> DataFrame:
-    """Like `exact_pools`, but from each request's nearest cells. More probes raise the recall."""
-    probes = index.usual_probes(LARGEST_POOL) if probes is None else probes
-    found = index.candidates(CHUNK_SEARCH, as_seekers(requests, "pool_size"), probes)
+def indexed_pools(requests: DataFrame, index: VectorIndex, probes: int) -> DataFrame:
+    """Like `exact_pools`, but from each request's `probes` nearest cells only."""
+    queries = as_queries(requests, "pool_size", "k", "profile_id")
+    found = index.candidates(CHUNK_SEARCH, queries, probes)
     return CHUNK_SEARCH.best(found, LARGEST_POOL, "pool_rank").drop("wanted")
 
 
 def best_chunk_per_job(pools: DataFrame) -> DataFrame:
+    """One hit per request and job: the job's first chunk in the pool."""
     return top_per_group(pools, ["request_id", "job_id"], ["pool_rank"], 1)
 
 
@@ -128,18 +126,18 @@ def score_matches(hits: DataFrame, channel: Channel) -> DataFrame:
     )
 
 
-def rank_matches(
-    pools: DataFrame, requests: DataFrame, jobs: DataFrame, own: DataFrame, channel: Channel
-) -> DataFrame:
-    """Each request's `k` best jobs out of its pool, with the job, the score and its explanation.
+def rank_matches(hits: DataFrame, jobs: DataFrame, own: DataFrame, channel: Channel) -> DataFrame:
+    """Each request's `k` best jobs out of its hits, with the job, the score and its explanation.
 
     Only jobs that reached a pool are scored, and a pool that few jobs fill gives fewer than `k`.
     """
-    askers = requests.select("request_id", "k", "profile_id").join(own, "profile_id", "left")
-    hits = best_chunk_per_job(pools).join(askers, "request_id").join(jobs, "job_id")
+    with_job = lookup(hits, jobs, "job_id", "inner", salt_by="request_id")
+    with_own = lookup(
+        with_scores(with_job), own, "profile_id", salt_by="request_id", sample_from=hits
+    )
     quality = [F.desc("quality_score")] if channel.quality_breaks_ties else []
     order = [F.desc("match_score"), *quality, "pool_rank"]
-    scored = score_matches(with_scores(hits), channel)
+    scored = score_matches(with_own, channel)
     ranked = top_per_group(scored, "request_id", order, channel.max_results, "match_rank")
     return ranked.where("match_rank <= k")
 
@@ -160,7 +158,7 @@ def nearest_eligible_jobs(
     wishes = profiles.select("profile_id", "remote_only", "min_salary")
     wishing = requests.join(wishes, "profile_id", "left").withColumn("needs", needs)
     targets = chunks.searchable(vectors, jobs.withColumn("offers", offers), model, "offers")
-    found = JOB_SEARCH.candidates(as_seekers(wishing, "k", "needs"), targets)
+    found = JOB_SEARCH.candidates(as_queries(wishing, "k", "needs"), targets)
     return JOB_SEARCH.best(found, MOST_RESULTS, "match_rank").drop("wanted")
 
 
@@ -171,8 +169,9 @@ def result_cards(matches: DataFrame, vectors: DataFrame, model: str) -> DataFram
         return F.coalesce(first_filled(*columns), F.lit(fallback))
 
     passages = chunks.of_model(vectors, model).select("job_id", "chunk_index", "chunk_text")
+    with_passage = lookup(matches, passages, ["job_id", "chunk_index"], "inner", salt_by="request_id")
     passage = or_empty(first_filled("chunk_text", "description_text"))
-    return matches.join(passages, ["job_id", "chunk_index"]).select(
+    return with_passage.select(
         "request_id",
         "match_rank",
         "job_id",

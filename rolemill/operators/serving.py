@@ -50,5 +50,5 @@ def changes(served: DataFrame, gold: DataFrame) -> DataFrame:
 
 def with_served_job(rows: DataFrame, jobs: DataFrame, row_id: str) -> DataFrame:
     """Add the served record of each row's `job_id`, and whether one was `found`."""
-    fetched = lookup(rows, jobs.selectExpr("*", "true AS found"), "job_id", spread_by=row_id)
+    fetched = lookup(rows, jobs.selectExpr("*", "true AS found"), "job_id", salt_by=row_id)
     return fetched.fillna({"found": False})

@@ -1,57 +1,55 @@
-"""Joins and ordered windows that stay parallel when one key holds a large share of the rows.
+"""Joins that stay parallel when one key holds a large share of the rows.
 
-Aggregations and top-k windows need none of this, because Spark reduces them before the shuffle.
-A join or a full ordering sends every row of a key to one task, so the keys that would overload a
-task are found from a sample and cut into pieces. The sample only decides where the work runs:
-any sample gives the same, complete result.
+Aggregations and top-k windows need no help, because Spark reduces them before the shuffle. A
+shuffled join sends all rows of a key to one task, so the keys that would overload a task are found
+first and salted. That only decides where the work runs: the result is the same, and complete.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from rolemill.schemas import LONG, struct_of
-from rolemill.session import local_frame, task_slots
-from rolemill.sources.folders import input_bytes
+from rolemill.session import task_slots
+from rolemill.sizing import estimated_bytes, fits_broadcast
 
 # A key with fewer rows than this session setting is left to one task, whatever its share.
 HOT_ROWS_SETTING = "spark.rolemill.skew.minHotRows"
 DEFAULT_HOT_ROWS = 50_000
 
-MAX_PIECES = 4096
-_SAMPLES_PER_PIECE = 20
+MAX_HOT_KEYS = 1024
+
+_PIECES_PER_TASK = 8
+_SAMPLED_ROWS_PER_HOT_KEY = 500
 _FEWEST_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
-class _Sample:
-    """At most a few rows for each of MAX_PIECES pieces; the first value is the key's hash."""
-
-    rows: list[Row]
-    hot_from: float
-
-    @classmethod
-    def draw(cls, rows: DataFrame, key: Sequence[str], *values: Column) -> "_Sample":
-        spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        if input_bytes(rows) < hot_rows * _FEWEST_BYTES_PER_ROW:
-            return cls([], 0)
-        total = rows.count()
-        if total <= hot_rows:
-            return cls([], 0)
-        size = min(4 * task_slots(spark), MAX_PIECES) * _SAMPLES_PER_PIECE
-        fraction = min(size / total, 1.0)
-        drawn = rows.select(F.xxhash64(*key), *values).sample(fraction, seed=1).collect()
-        return cls(drawn, max(hot_rows * fraction, 2 * _SAMPLES_PER_PIECE))
-
-    def hot_keys(self) -> dict[int, int]:
-        """For each hot key's hash, the number of pieces that it needs."""
-        counts = Counter(row[0] for row in self.rows)
-        return {key: n // _SAMPLES_PER_PIECE for key, n in counts.items() if n >= self.hot_from}
+class HotKey:
+    """A key's `xxhash64`, its estimated number of rows, and how many pieces it is cut into."""
+
+    hash: int
+    rows: float
+    pieces: int
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[HotKey]:
+    """The keys that hold more than one task's share of the rows, from one sketched scan."""
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if estimated_bytes(rows) < min_rows * _FEWEST_BYTES_PER_ROW:
+        return []
+    fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)
+    sample = rows.select(F.xxhash64(*key).alias("key")).sample(fraction=fraction, seed=1)
+    total, frequent = sample.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
+    fair_share = total / min(task_slots(spark), MAX_HOT_KEYS)
+    return [
+        HotKey(key_hash, count / fraction, math.ceil(_PIECES_PER_TASK * count / fair_share))
+        for key_hash, count in frequent or ()
+        if count >= max(fair_share, min_rows * fraction)
+    ]
 
 
 def lookup(
@@ -60,175 +58,22 @@ def lookup(
     key: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str,
-    like: DataFrame | None = None,
+    salt_by: str,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension that has one row per key, salting the hot keys.
+    """Join facts to a dimension that has one row per key.
 
-    Only their dimension rows are repeated. `spread_by` names a column that varies within a key.
-    `like` is a cheaper frame with about the same keys as `facts`, to be sampled in its place.
+    Spark broadcasts a small dimension. Otherwise each hot key's facts are spread by `salt_by`, a
+    column that varies within a key, and only those keys' dimension rows are repeated. If `facts`
+    is costly to compute, `sample_from` names a cheaper frame with about the same keys.
     """
     key = [key] if isinstance(key, str) else list(key)
-    hot = _Sample.draw(facts if like is None else like, key).hot_keys()
+    sampled = facts if sample_from is None else sample_from
+    hot = [] if fits_broadcast(dimension) else hot_keys(sampled, key)
     if not hot:
         return facts.join(dimension, key, how)
-    salts = F.when(F.xxhash64(*key).isin(*hot), 4 * max(hot.values())).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    is_hot = F.xxhash64(*key).isin([found.hash for found in hot])
+    salts = F.when(is_hot, max(found.pieces for found in hot)).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A window function that can be worked out piece by piece.
-
-    `within` is its value inside a piece. `summary` reduces a piece to one value, given the rows'
-    position; `carried` is what the summaries of the group's pieces hand to each piece; and
-    `combine` joins a row's value inside its piece with the carried one.
-    """
-
-    within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
-    carried: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def running_count(value: Column | None = None) -> Measure:
-    """The rows so far, this one included; with `value`, only those where it isn't null."""
-    count = F.count(F.lit(1) if value is None else value)
-    return Measure(
-        within=lambda window: count.over(_so_far(window)),
-        summary=lambda position: count,
-        carried=lambda summary, pieces: F.sum(summary).over(_earlier(pieces)),
-        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-    )
-
-
-def group_size() -> Measure:
-    count = F.count(F.lit(1))
-    return Measure(
-        within=lambda window: count.over(_whole(window)),
-        summary=lambda position: count,
-        carried=lambda summary, pieces: F.sum(summary).over(_whole(pieces)),
-        combine=lambda own, carried: F.coalesce(carried, own),
-    )
-
-
-def first_value(value: Column) -> Measure:
-    """The value in the group's first row. It must not be null."""
-    return Measure(
-        within=lambda window: F.first(value).over(_so_far(window)),
-        summary=lambda position: F.min_by(value, position),
-        carried=lambda summary, pieces: F.first(summary).over(_so_far(pieces)),
-        combine=lambda own, carried: F.coalesce(carried, own),
-    )
-
-
-def last_before(value: Column) -> Measure:
-    """The last value that isn't null among the earlier rows."""
-    return Measure(
-        within=lambda window: F.last(value, True).over(_earlier(window)),
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        carried=lambda summary, pieces: F.last(summary, True).over(_earlier(pieces)),
-        combine=F.coalesce,
-    )
-
-
-def next_value(value: Column) -> Measure:
-    """The value in the following row, or null after the last. It must not be null itself."""
-    return Measure(
-        within=lambda window: F.lead(value).over(window),
-        summary=lambda position: F.min_by(value, position),
-        carried=lambda summary, pieces: F.lead(summary).over(pieces),
-        combine=F.coalesce,
-    )
-
-
-class OrderedGroups:
-    """Windows over rows grouped by `key`, with each hot group cut into ranges of its order.
-
-    `order` lists ascending, non-null integer or text expressions that tell a group's rows apart.
-    The cuts come from a sample of `like`, and serve any frame with those columns.
-    """
-
-    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[Column]) -> None:
-        self.key = list(key)
-        self.order = list(order)
-        self._position = F.struct(*(column.alias(f"by_{n}") for n, column in enumerate(order)))
-        self._cuts = self._choose_cuts(_Sample.draw(like, key, self._position))
-
-    @property
-    def is_split(self) -> bool:
-        return bool(self._cuts)
-
-    def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """`rows` with one more column per measure."""
-        if not self.is_split:
-            window = Window.partitionBy(*self.key).orderBy(*self.order)
-            return rows.withColumns({name: m.within(window) for name, m in measures.items()})
-
-        piece = [*self.key, "_piece"]
-        pieces = self._with_piece(rows)
-        window = Window.partitionBy(*piece).orderBy(*self.order)
-        own = pieces.withColumns({name: m.within(window) for name, m in measures.items()})
-        # One row per piece of a hot group, so at most about MAX_PIECES rows are broadcast.
-        carried = F.broadcast(self._carried(pieces, measures))
-        combined = {
-            name: m.combine(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()
-        }
-        joined = own.join(carried, piece, "left").withColumns(combined)
-        return joined.select(*rows.columns, *measures)
-
-    @staticmethod
-    def _choose_cuts(sample: _Sample) -> dict[int, list[Row]]:
-        hot = sample.hot_keys()
-        positions = defaultdict(list)
-        for key, position in sample.rows:
-            if key in hot:
-                positions[key].append(position)
-        step = _SAMPLES_PER_PIECE
-        return {key: sorted(found)[step::step] for key, found in positions.items()}
-
-    def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Number the piece of each row of a hot group, by binary search among the group's cuts."""
-        position_type = rows.select(self._position).schema[0].dataType
-        cuts = local_frame(
-            rows.sparkSession,
-            [(key, [cut.asDict() for cut in found]) for key, found in self._cuts.items()],
-            struct_of(_key_hash=LONG, _cuts=ArrayType(position_type)),
-        )
-        depth = max(map(len, self._cuts.values())).bit_length()
-        passed = F.aggregate(
-            F.lit([1 << level for level in reversed(range(depth))]),
-            F.lit(0),
-            lambda found, step: F.when(
-                F.try_element_at("_cuts", found + step) <= self._position, found + step
-            ).otherwise(found),
-        )
-        return (
-            rows.join(F.broadcast(cuts), F.xxhash64(*self.key) == cuts["_key_hash"], "left")
-            .withColumn("_piece", F.when(F.isnotnull("_cuts"), passed))
-            .drop("_key_hash", "_cuts")
-        )
-
-    def _carried(self, pieces: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        summaries = (
-            pieces.where("_piece IS NOT NULL")
-            .groupBy(*self.key, "_piece")
-            .agg(*(m.summary(self._position).alias(name) for name, m in measures.items()))
-        )
-        in_order = Window.partitionBy(*self.key).orderBy("_piece")
-        carried = (m.carried(F.col(n), in_order).alias(f"_carried_{n}") for n, m in measures.items())
-        return summaries.select(*self.key, "_piece", *carried)

@@ -7,7 +7,7 @@ from rolemill.functions.matching import skill_gap
 from rolemill.functions.text import normalize_term, text_array
 from rolemill.operators.scoring import with_scores, with_skills
 from rolemill.operators.skew import lookup
-from rolemill.operators.top import top_per_group
+from rolemill.operators.windows import top_per_group
 from rolemill.rules import KNOWN_SKILLS, MATCH_WEIGHTS
 from rolemill.session import local_frame
 
@@ -21,7 +21,7 @@ def _known_among(terms: DataFrame) -> DataFrame:
 def typed_skills(profiles: DataFrame, skills: DataFrame) -> DataFrame:
     """`own_skills` of each existing profile that lists any skill, known or not, from its names."""
     terms = skills.select("profile_id", normalize_term("skill_name").alias("term"))
-    return _known_among(terms.where("term != ''")).join(profiles.select("profile_id"), "profile_id")
+    return _known_among(terms.where("term != ''")).join(profiles, "profile_id", "left_semi")
 
 
 def stored_skills(skills: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def stored_skills(skills: DataFrame) -> DataFrame:
 def with_gap(pairs: DataFrame, jobs: DataFrame, own: DataFrame) -> DataFrame:
     """The rows of `pairs` whose job is served, with its quality and the profile's skill gap."""
     asked = with_scores(jobs).select("job_id", "extracted_skills", "quality_score")
-    served = lookup(pairs, asked, "job_id", "inner", spread_by="profile_id")
-    compared = lookup(served, own, "profile_id", spread_by="job_id", like=pairs)
+    served = lookup(pairs, asked, "job_id", "inner", salt_by="profile_id")
+    compared = lookup(served, own, "profile_id", salt_by="job_id", sample_from=pairs)
     return compared.withColumns(skill_gap("extracted_skills", "own_skills"))
 
 
@@ -47,7 +47,7 @@ def biggest_gaps(pairs: DataFrame, jobs: DataFrame, own: DataFrame, limit: int =
     tracked = pairs.select("profile_id", "job_id")
     demand = ", ".join(f"count_if(array_contains(extracted_skills, '{s}'))" for s in KNOWN_SKILLS)
     gaps = (
-        lookup(tracked.distinct(), asked, "job_id", "inner", spread_by="profile_id", like=tracked)
+        lookup(tracked.distinct(), asked, "job_id", "inner", salt_by="profile_id", sample_from=tracked)
         .groupBy("profile_id")
         .agg(F.expr("count(*) AS tracked_jobs"), F.expr(f"array({demand}) AS demand"))
         .join(own, "profile_id")
@@ -119,7 +119,7 @@ def best_jobs_by_skills(jobs: DataFrame, own: DataFrame, limit: int = 8) -> Data
         .groupBy("owned")
         .agg(F.collect_list(entry).alias("entries"))
     )
-    listed = lookup(profiles, lists, "owned", "inner", spread_by="profile_id")
+    listed = lookup(profiles, lists, "owned", "inner", salt_by="profile_id")
     return listed.select("profile_id", F.inline("entries"))
 
 

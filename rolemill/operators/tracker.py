@@ -1,4 +1,4 @@
-"""Turn accepted commands into bookmarks, applications, notes, history and audit rows.
+"""Turn accepted commands into bookmarks, applications and notes.
 
 Applying commands one by one comes down to this: each field takes its value from the latest (or
 earliest) command that sets it. So a batch is a single aggregation, which Spark reduces before the
@@ -8,97 +8,87 @@ that record counts as older than every command.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.functions.json_values import json_object
-from rolemill.functions.text import or_empty, strip
-from rolemill.functions.times import iso_text
-from rolemill.operators import skew
-from rolemill.operators.commands import PAIR, accepted
+from rolemill.functions.channels import BY_AGENT
+from rolemill.functions.text import strip
+from rolemill.operators.commands import accepted
 from rolemill.operators.ids import IdRange
-from rolemill.rules import AGENT
-from rolemill.schemas import APPLICATIONS, LONG, SAVED_JOBS, TIME, Table, struct_of
+from rolemill.schemas import (
+    APPLICATIONS,
+    INTERVIEW_NOTES,
+    LONG,
+    PAIR,
+    SAVED_JOBS,
+    TEXT,
+    TIME,
+    Table,
+    struct_of,
+)
 
-_BY_AGENT = f"channel = '{AGENT.name}'"
+# The assistant has no way to send null, so its empty note stands for none.
+STORED_NOTE = f"if({BY_AGENT}, nullif(note, ''), note)"
 
 
 @dataclass(frozen=True)
-class _Rule:
-    """Stored columns and the SQL that gives them from the winning command that meets `applies`."""
+class _FieldRule:
+    """Which command decides some stored columns.
+
+    `values` maps each column to the SQL that gives it from a command. Among the commands that meet
+    `applies`, the latest wins, or else the earliest. A contender is a struct that begins with the
+    command's (ts, seq), so comparing two of them compares their order.
+    """
 
     name: str
     values: dict[str, str]
     applies: str = "true"
     latest_wins: bool = True
 
-    def _bid(self, stamp: str, values: dict[str, str]) -> str:
-        fields = "".join(f", {value} AS {column}" for column, value in values.items())
-        return f"struct({stamp} AS stamp{fields})"
-
     def best_of_batch(self) -> Column:
-        bid = self._bid("struct(ts, seq)", self.values)
+        contender = self._contender("struct(ts, seq)", self.values)
         best = "max" if self.latest_wins else "min"
-        return F.expr(f"{best}(if({self.applies}, {bid}, NULL)) AS _new_{self.name}")
+        return F.expr(f"{best}(if({self.applies}, {contender}, NULL)) AS _new_{self.name}")
 
     def as_stored(self) -> str:
-        bid = self._bid(f"set_by.{self.name}", {column: column for column in self.values})
-        return f"{bid} AS _old_{self.name}"
+        stored_values = {column: column for column in self.values}
+        return f"{self._contender(f'set_by.{self.name}', stored_values)} AS _old_{self.name}"
 
     def winner(self) -> str:
         best = "greatest" if self.latest_wins else "least"
         return f"{best}(_new_{self.name}, _old_{self.name}) AS {self.name}"
 
+    @staticmethod
+    def _contender(stamp: str, values: dict[str, str]) -> str:
+        fields = "".join(f", {value} AS {column}" for column, value in values.items())
+        return f"struct({stamp} AS stamp{fields})"
 
-_STORED_NOTE = f"if({_BY_AGENT}, nullif(note, ''), note)"
 
 _BOOKMARK_RULES = (
-    _Rule("saved", {"saved_at": "ts"}),
-    _Rule("noted", {"notes": _STORED_NOTE}, applies=f"{_BY_AGENT} OR note IS NOT NULL"),
+    _FieldRule("saved", {"saved_at": "ts"}),
+    _FieldRule("noted", {"notes": STORED_NOTE}, applies=f"{BY_AGENT} OR note IS NOT NULL"),
 )
 
-_SNAPSHOT = {"company_snapshot": "company", "title_snapshot": "title"}
+SNAPSHOT = {"company_snapshot": "company", "title_snapshot": "title"}
 _APPLICATION_RULES = (
-    _Rule("created", {"created_at": "ts", **_SNAPSHOT}, latest_wins=False),
-    _Rule("moved", {"stage": "stage", "updated_at": "ts"}),
-    _Rule("reminded", {"follow_up_at": "follow_up_at"}, applies="follow_up_at IS NOT NULL"),
-    _Rule("refreshed", _SNAPSHOT, applies=f"NOT {_BY_AGENT}"),
+    _FieldRule("created", {"created_at": "ts", **SNAPSHOT}, latest_wins=False),
+    _FieldRule("moved", {"stage": "stage", "updated_at": "ts"}),
+    _FieldRule("reminded", {"follow_up_at": "follow_up_at"}, applies="follow_up_at IS NOT NULL"),
+    _FieldRule("refreshed", SNAPSHOT, applies=f"NOT {BY_AGENT}"),
 )
 
 
-def _tracked(table: Table, rules: tuple[_Rule, ...]) -> Table:
+def _with_set_by(table: Table, rules: tuple[_FieldRule, ...]) -> Table:
     stamp = struct_of(ts=TIME, seq=LONG)
     return table.widened(set_by=struct_of(**{rule.name: stamp for rule in rules}))
 
 
-TRACKED_BOOKMARKS = _tracked(SAVED_JOBS, _BOOKMARK_RULES)
-TRACKED_APPLICATIONS = _tracked(APPLICATIONS, _APPLICATION_RULES)
-
+TRACKED_BOOKMARKS = _with_set_by(SAVED_JOBS, _BOOKMARK_RULES)
+TRACKED_APPLICATIONS = _with_set_by(APPLICATIONS, _APPLICATION_RULES)
 
-def touched_by(stored: DataFrame, commands: DataFrame) -> DataFrame:
-    """The stored rows that commands name. For a small batch, the rest isn't shuffled."""
-    return stored.join(commands.select(PAIR).distinct(), PAIR, "left_semi")
-
-
-def _fold(
-    stored: DataFrame, commands: DataFrame, id_column: str, rules: tuple[_Rule, ...], ids: IdRange
-) -> DataFrame:
-    """One row per commanded profile and job, with its id, each rule's winner and `set_by`."""
-    batch = commands.groupBy(PAIR).agg(
-        F.expr("min(struct(ts, seq)).seq AS _first_seq"), *(rule.best_of_batch() for rule in rules)
-    )
-    before = touched_by(stored, commands).selectExpr(
-        *PAIR, id_column, *(rule.as_stored() for rule in rules)
-    )
-    stamps = ", ".join(f"{rule.name}.stamp AS {rule.name}" for rule in rules)
-    return (
-        batch.join(before, PAIR, "left")
-        .withColumn(id_column, F.coalesce(id_column, ids.id_for(F.col("_first_seq"))))
-        .selectExpr(id_column, *PAIR, *(rule.winner() for rule in rules))
-        .selectExpr("*", f"struct({stamps}) AS set_by")
-    )
+# A note that a command added also keeps that command's number, profile and job.
+TRACKED_NOTES = INTERVIEW_NOTES.widened(seq=LONG, profile_id=LONG, job_id=TEXT)
 
 
 def updated_bookmarks(stored: DataFrame, checked: DataFrame, ids: IdRange) -> DataFrame:
@@ -119,7 +109,7 @@ def updated_applications(stored: DataFrame, checked: DataFrame, ids: IdRange) ->
     return folded.selectExpr(
         "application_id",
         *PAIR,
-        *(f"if(refreshed IS NULL, created.{c}, refreshed.{c}) AS {c}" for c in _SNAPSHOT),
+        *(f"if(refreshed.stamp IS NULL, created.{c}, refreshed.{c}) AS {c}" for c in SNAPSHOT),
         "moved.stage",
         "reminded.follow_up_at",
         "created.created_at",
@@ -128,96 +118,34 @@ def updated_applications(stored: DataFrame, checked: DataFrame, ids: IdRange) ->
     )
 
 
-def new_notes(checked: DataFrame, applications: DataFrame, ids: IdRange) -> DataFrame:
+def new_notes(checked: DataFrame, ids: IdRange) -> DataFrame:
     """Accepted notes with the id of their application, be it stored or opened in this batch."""
-    notes = accepted(checked, "note")
-    opened = accepted(checked, "stage").select(
-        *PAIR, ids.id_for(F.col("seq")).alias("application_id"), "ts", "seq"
+    return accepted(checked, "note").withColumns(
+        {
+            "note_id": ids.id_for("seq"),
+            "application_id": F.coalesce("application_id", ids.id_for("opened_by")),
+            "note_text": strip("note"),
+            "created_at": F.col("ts"),
+        }
     )
-    stored = touched_by(applications, notes).selectExpr(*PAIR, "application_id", "NULL", "NULL")
-    owners = (
-        opened.union(stored)
-        .groupBy(PAIR)
-        .agg(F.expr("min_by(application_id, struct(ts, seq)) AS application_id"))
-    )
-    return skew.lookup(notes, owners, PAIR, spread_by="seq").select(
-        ids.id_for(F.col("seq")).alias("note_id"),
-        "application_id",
-        strip("note").alias("note_text"),
-        F.col("ts").alias("created_at"),
-        "seq",
-        *PAIR,
-    )
-
-
-def application_history(stored: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row per accepted stage move: the application just before and just after it."""
-    moves = accepted(checked, "stage")
-    order = [F.unix_micros("ts"), F.col("seq")]
-    replayed = skew.OrderedGroups(moves, PAIR, order).measure(
-        moves,
-        move_number=skew.running_count(),
-        web_moves=skew.running_count(F.expr(f"if({_BY_AGENT}, NULL, 1)")),
-        first_ts=skew.first_value(F.col("ts")),
-        previous=skew.last_before(F.struct("stage", "ts")),
-        earlier_follow_up=skew.last_before(F.col("follow_up_at")),
-    )
-    before = touched_by(stored, moves).select(*PAIR, F.struct(*APPLICATIONS.columns).alias("stored"))
-    is_refreshed = "web_moves > 0 OR stored IS NULL"
-    return skew.lookup(replayed, before, PAIR, spread_by="seq", like=moves).selectExpr(
-        "seq",
-        *PAIR,
-        "int(move_number) AS move_number",
-        "coalesce(previous.stage, stored.stage) AS previous_stage",
-        "coalesce(previous.ts, stored.updated_at) AS previous_updated_at",
-        "stage",
-        "coalesce(follow_up_at, earlier_follow_up, stored.follow_up_at) AS follow_up_at",
-        *(f"if({is_refreshed}, {new}, stored.{old}) AS {old}" for old, new in _SNAPSHOT.items()),
-        "coalesce(stored.created_at, first_ts) AS created_at",
-        "ts AS updated_at",
-        "channel",
-    )
-
-
-def audit_rows(applications: DataFrame, checked: DataFrame, ids: IdRange) -> DataFrame:
-    """One row per accepted command of the assistant: its tool, arguments and written row."""
-    saves = _logged(
-        accepted(checked, "save"),
-        "save_job",
-        arguments={"notes": or_empty("note")},
-        result={"notes": F.expr(_STORED_NOTE), "saved_at": iso_text("ts")},
-    )
-    moves = _logged(
-        application_history(applications, checked).withColumn("ts", F.col("updated_at")),
-        "move_application",
-        arguments={"stage": F.col("stage")},
-        result={
-            "company": F.col("company_snapshot"),
-            "title": F.col("title_snapshot"),
-            "stage": F.col("stage"),
-            "follow_up_at": iso_text("follow_up_at"),
-            "updated_at": iso_text("updated_at"),
-        },
-    )
-    notes = _logged(
-        accepted(checked, "note"),
-        "add_interview_note",
-        arguments={},
-        result={"note_text": strip("note"), "created_at": iso_text("ts")},
-    )
-    logged = reduce(DataFrame.union, (saves, moves, notes))
-    return logged.withColumn("action_id", ids.id_for(F.col("seq")))
 
 
-def _logged(
-    commands: DataFrame, tool: str, arguments: dict[str, Column], result: dict[str, Column]
+def _fold(
+    stored: DataFrame,
+    commands: DataFrame,
+    id_column: str,
+    rules: tuple[_FieldRule, ...],
+    ids: IdRange,
 ) -> DataFrame:
-    profile_id, job_id = map(F.col, PAIR)
-    return commands.where(_BY_AGENT).select(
-        "seq",
-        profile_id,
-        F.lit(tool).alias("tool_name"),
-        json_object(job_id=job_id, **arguments).alias("arguments"),
-        json_object(profile_id=profile_id, job_id=job_id, **result).alias("result"),
-        F.col("ts").alias("created_at"),
+    """One row per commanded profile and job, with its id, each rule's winner and `set_by`."""
+    batch = commands.groupBy(PAIR).agg(
+        F.expr("min(struct(ts, seq)).seq AS _first_seq"), *(rule.best_of_batch() for rule in rules)
+    )
+    before = stored.selectExpr(*PAIR, id_column, *(rule.as_stored() for rule in rules))
+    stamps = ", ".join(f"{rule.name}.stamp AS {rule.name}" for rule in rules)
+    return (
+        batch.join(before, PAIR, "left")
+        .withColumn(id_column, F.coalesce(id_column, ids.id_for("_first_seq")))
+        .selectExpr(id_column, *PAIR, *(rule.winner() for rule in rules))
+        .selectExpr("*", f"struct({stamps}) AS set_by")
     )

@@ -1,31 +1,19 @@
 """Curation runs: from feed responses or normalized records to bronze, silver and gold."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rolemill import rules
-from rolemill.functions.times import utc_date
 from rolemill.operators import curation
 from rolemill.operators.feeds import to_postings, unreadable_responses
+from rolemill.plans.increments import FINISHED_PERIODS
 from rolemill.plans.ingest import UNREADABLE_RESPONSES
-from rolemill.schemas import BRONZE, GOLD, LONG, RAW_POSTINGS, SILVER, TEXT, Table
-from rolemill.session import local_frame
+from rolemill.schemas import BRONZE, GOLD, RAW_POSTINGS, SILVER
+from rolemill.sources.changes import Change, replace
 from rolemill.sources.feeds import FEEDS, Feed
-from rolemill.sources.folders import materialize
-from rolemill.sources.warehouse import Change, Warehouse, append, merge, replace
-
-CURATION_RUNS = Table(
-    "curation_runs",
-    dict(
-        period=TEXT, records=LONG, inserted=LONG, replaced=LONG, silver_rows=LONG, gold_rows=LONG
-    ),
-)
-
-UNKNOWN_PERIOD = "unknown"
-_FINISHED_PERIODS = "curated_periods"
+from rolemill.sources.warehouse import Warehouse
 
 
 class EmptyInputError(ValueError):
@@ -34,6 +22,8 @@ class EmptyInputError(ValueError):
 
 @dataclass(frozen=True)
 class CurationReport:
+    """The sizes of the layers that a run wrote. The last two counts are of silver rows."""
+
     run_id: str
     bronze_rows: int
     silver_rows: int
@@ -43,17 +33,8 @@ class CurationReport:
     gold_table: str
 
 
-@dataclass(frozen=True)
-class MergeCounts:
-    """What a batch of records did to silver, and the sizes of silver and gold afterwards."""
-
-    inserted: int
-    replaced: int
-    silver_rows: int
-    gold_rows: int
-
-
 def require_records(records: DataFrame) -> DataFrame:
+    """The records themselves, or an error if there are none."""
     if records.isEmpty():
         raise EmptyInputError("the input holds no job records")
     return records
@@ -97,81 +78,6 @@ def _replace_layers(
     )
     silver = warehouse.stage(replace(SILVER, winners))
     gold = replace(GOLD, curation.to_gold(silver.rows, require_relevance))
-    warehouse.commit(bronze, silver, gold, *also, marks={_FINISHED_PERIODS: {}})
+    # The months that were merged into the former silver aren't in this one.
+    warehouse.commit(bronze, silver, gold, *also, marks={FINISHED_PERIODS: {}})
     return CurationReport(run_id, **seen.get, **kept.get, gold_table=warehouse.parts(GOLD).base[0])
-
-
-def stage_merge(
-    warehouse: Warehouse, bronze: DataFrame, require_relevance: bool = False
-) -> tuple[Change, Change]:
-    """The upserts that bring silver and gold up to date with a batch of bronze records."""
-    updates = curation.silver_updates(warehouse.read(SILVER), bronze)
-    return _stage_updates(warehouse, updates, require_relevance)
-
-
-def _stage_updates(
-    warehouse: Warehouse, updates: DataFrame, require_relevance: bool
-) -> tuple[Change, Change]:
-    silver = warehouse.stage(merge(SILVER, updates))
-    # An advert's quality never falls, so only a loss of relevance can take it out of gold.
-    good = silver.rows.where("is_high_quality")
-    return silver, merge(GOLD, good, delete_when=~curation.is_trusted(require_relevance))
-
-
-def curate_by_month(warehouse: Warehouse, records: DataFrame, run_id: str) -> DataFrame:
-    """Merge records into silver and gold in one run per month of ingest, and return the runs.
-
-    A finished month is remembered with a checksum of its records. A restart skips it, unless
-    late records have changed it since; merging a record again does no harm.
-    """
-    warehouse.create_missing(SILVER, GOLD, CURATION_RUNS)
-    month = F.substring(utc_date("ingested_at").cast("string"), 1, len("2025-01"))
-    bronze = materialize(
-        curation.to_bronze(RAW_POSTINGS.conform(records), run_id).withColumn(
-            "period", F.coalesce(month, F.lit(UNKNOWN_PERIOD))
-        ),
-        partition_by="period",
-    )
-    checksum = F.expr("string(sum(CAST(xxhash64(job_id, ingested_at) AS decimal(20)))) AS checksum")
-    periods = bronze.groupBy("period").agg(F.expr("count(*) AS records"), checksum).collect()
-    sizes = None
-    for run in sorted(periods, key=lambda row: (row.period != UNKNOWN_PERIOD, row.period)):
-        finished = warehouse.marks.get(_FINISHED_PERIODS, {})
-        if finished.get(run.period) == run.checksum:
-            continue
-        own = bronze.where(F.col("period") == run.period).drop("period")
-        changes, sizes = _merge_and_count(warehouse, own, sizes or _present_sizes(warehouse))
-        entry = [(run.period, run.records, *astuple(sizes))]
-        warehouse.commit(
-            *changes,
-            append(CURATION_RUNS, local_frame(warehouse.spark, entry, CURATION_RUNS.schema)),
-            marks={_FINISHED_PERIODS: {**finished, run.period: run.checksum}},
-        )
-    return warehouse.read(CURATION_RUNS)
-
-
-def _present_sizes(warehouse: Warehouse) -> MergeCounts:
-    sizes = (warehouse.read(t).count() if warehouse.is_written(t) else 0 for t in (SILVER, GOLD))
-    return MergeCounts(0, 0, *sizes)
-
-
-def _merge_and_count(
-    warehouse: Warehouse, bronze: DataFrame, before: MergeCounts
-) -> tuple[tuple[Change, Change], MergeCounts]:
-    written = Observation()
-    updates = curation.silver_updates(warehouse.read(SILVER), bronze).observe(
-        written,
-        F.expr("count_if(beaten_quality IS NULL) AS inserted"),
-        F.expr("count(beaten_quality) AS replaced"),
-        F.expr(
-            f"count_if(is_high_quality AND coalesce(beaten_quality, 0) < {rules.GOLD_QUALITY})"
-        ).alias("promoted"),
-    )
-    changes = _stage_updates(warehouse, updates, require_relevance=False)
-    counts = written.get
-    return changes, MergeCounts(
-        counts["inserted"],
-        counts["replaced"],
-        before.silver_rows + counts["inserted"],
-        before.gold_rows + counts["promoted"],
-    )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rolemill.operators.dashboard import corpus_stats, profile_activity, vector_stats
 from rolemill.schemas import APPLICATIONS, JOB_EMBEDDINGS, PROFILES, SAVED_JOBS, SERVED_JOBS
-from rolemill.sources.inputs import if_readable, spread
-from rolemill.sources.warehouse import Tables
+from rolemill.sizing import spread
+from rolemill.sources.inputs import if_readable
+from rolemill.sources.tables import Tables
 
 _WITHOUT_CORPUS = (
     "struct(0L AS jobs, 0L AS high_quality_jobs, 0D AS avg_quality,"

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from rolemill.functions.encoders import Encoder, HashingEncoder, encode
 from rolemill.operators import chunks
 from rolemill.operators.ids import with_new_ids
+from rolemill.operators.skew import lookup
 from rolemill.rules import VECTOR_WIDTH, Chunking
 from rolemill.schemas import JOB_EMBEDDINGS
-from rolemill.sources.warehouse import Warehouse, delete, merge, replace
+from rolemill.sources.changes import delete, merge, replace
+from rolemill.sources.folders import materialize
+from rolemill.sources.warehouse import Warehouse
 
 PRUNED_VECTORS = "pruned_vectors"
 
@@ -29,6 +32,8 @@ class Model:
 
 @dataclass(frozen=True)
 class EmbeddingReport:
+    """What a run wrote, and with which settings."""
+
     jobs_processed: int
     chunks_embedded: int
     model_name: str
@@ -36,83 +41,62 @@ class EmbeddingReport:
     chunk_size: int
     chunk_overlap: int
 
-
-def _report(model: Model, jobs: int = 0, written: int = 0) -> EmbeddingReport:
-    size, overlap = model.chunking.size, model.chunking.overlap
-    return EmbeddingReport(jobs, written, model.name, VECTOR_WIDTH, size, overlap)
-
-
-def _stored(warehouse: Warehouse) -> DataFrame:
-    warehouse.create_missing(JOB_EMBEDDINGS)
-    return warehouse.read(JOB_EMBEDDINGS)
+    @classmethod
+    def of(cls, model: Model, jobs: int = 0, written: int = 0) -> "EmbeddingReport":
+        """The report of a run of `model`; by default, of one that had nothing to do."""
+        size, overlap = model.chunking.size, model.chunking.overlap
+        return cls(jobs, written, model.name, VECTOR_WIDTH, size, overlap)
 
 
 def embed_pending(
     warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime, limit: int | None = None
 ) -> EmbeddingReport:
     """Embed the jobs that have no vector of the model; with `limit`, only the most urgent."""
-    stored = _stored(warehouse)
-    pending = chunks.pending_jobs(jobs, stored, model.name)
-    if limit is not None:
-        pending = jobs.join(chunks.backlog(pending, limit), "job_id", "left_semi")
-    if pending.isEmpty():
-        return _report(model)
-    fresh = with_new_ids(chunks.job_chunks(pending, model.chunking), "embedding_id", _CHUNK, stored)
-    return _store(warehouse, _encoded(fresh, model, now), model)
+    warehouse.create_missing(JOB_EMBEDDINGS)
+    ids = jobs.select("job_id")
+    if limit is not None or warehouse.is_written(JOB_EMBEDDINGS):
+        stored = warehouse.read(JOB_EMBEDDINGS, matching=ids)
+        pending = chunks.pending_jobs(jobs, stored, model.name)
+        ids = _ids_of(pending if limit is None else chunks.backlog(pending, limit))
+        jobs = jobs.join(ids, "job_id", "left_semi")
+    if ids.isEmpty():
+        return EmbeddingReport.of(model)
+    return _store(warehouse, _numbered(warehouse, chunks.job_chunks(jobs, model.chunking)), model, now)
 
 
 def embed_again(
-    warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime
+    warehouse: Warehouse, jobs: DataFrame, chosen: DataFrame, model: Model, now: datetime
 ) -> EmbeddingReport:
-    """Replace the jobs' vectors of the model. Chunks keep their ids, and left-over ones go."""
-    if jobs.isEmpty():
-        return _report(model)
-    stored = _stored(warehouse)
-    former = (
-        chunks.of_model(stored, model.name)
-        .join(jobs, "job_id", "left_semi")
-        .selectExpr(*_CHUNK, "embedding_id AS former_id")
-    )
-    matched = chunks.job_chunks(jobs, model.chunking).join(former, _CHUNK, "full")
-    numbered = with_new_ids(matched, "embedding_id", _CHUNK, stored).withColumn(
-        "embedding_id", F.coalesce("former_id", "embedding_id")
+    """Replace the vectors of the jobs whose id is in `chosen`, such as the updates of a change feed.
+
+    Chunks keep their ids, and those that a shorter text no longer has are removed.
+    """
+    warehouse.create_missing(JOB_EMBEDDINGS)
+    ids = _ids_of(chosen)
+    if ids.isEmpty():
+        return EmbeddingReport.of(model)
+    stored = chunks.of_model(warehouse.read(JOB_EMBEDDINGS, matching=ids), model.name)
+    former = lookup(stored, ids, "job_id", "left_semi", salt_by="chunk_index").selectExpr(
+        *_CHUNK, "embedding_id AS former_id"
     )
-    return _store(warehouse, _encoded(numbered, model, now), model)
+    fresh = chunks.job_chunks(jobs.join(ids, "job_id", "left_semi"), model.chunking)
+    numbered = _numbered(warehouse, fresh.join(former, _CHUNK, "full"))
+    with_ids = numbered.withColumn("embedding_id", F.coalesce("former_id", "embedding_id"))
+    return _store(warehouse, with_ids, model, now)
 
 
 def embed_outdated(
     warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime
 ) -> EmbeddingReport:
     """Embed again the jobs whose record is newer than their vectors."""
-    outdated = chunks.outdated_jobs(jobs, _stored(warehouse), model.name)
-    return embed_again(warehouse, outdated, model, now)
-
-
-def _encoded(texts: DataFrame, model: Model, now: datetime) -> DataFrame:
-    return texts.withColumns(
-        {
-            "embedding": encode("chunk_text", model.encoder),
-            "model_name": F.lit(model.name),
-            "created_at": F.lit(now),
-        }
-    )
-
-
-def _store(warehouse: Warehouse, rows: DataFrame, model: Model) -> EmbeddingReport:
-    """One commit, so a job has all of its chunks or none. A row without text removes its chunk."""
-    counts = Observation()
-    counted = rows.observe(
-        counts,
-        F.expr("count_if(chunk_index = 0 AND chunk_text IS NOT NULL) AS jobs"),
-        F.expr("count(chunk_text) AS written"),
-    )
-    warehouse.commit(merge(JOB_EMBEDDINGS, counted, delete_when=F.isnull("chunk_text")))
-    return _report(model, **counts.get)
+    warehouse.create_missing(JOB_EMBEDDINGS)
+    outdated = chunks.outdated_jobs(jobs, warehouse.read(JOB_EMBEDDINGS), model.name)
+    return embed_again(warehouse, jobs, outdated, model, now)
 
 
 def prune_vectors(warehouse: Warehouse, jobs: DataFrame, model_name: str) -> DataFrame:
     """Remove the vectors that search can never return, and list them with the reason."""
-    useless = chunks.unsearchable(_stored(warehouse), jobs, model_name)
+    useless = chunks.unsearchable(warehouse.read(JOB_EMBEDDINGS), jobs, model_name)
     pruned = warehouse.stage(replace(PRUNED_VECTORS, useless))
     warehouse.commit(pruned, delete(JOB_EMBEDDINGS, pruned.rows))
     return pruned.rows
@@ -120,4 +104,34 @@ def prune_vectors(warehouse: Warehouse, jobs: DataFrame, model_name: str) -> Dat
 
 def remove_orphans(warehouse: Warehouse, jobs: DataFrame) -> None:
     """Remove the vectors, of any model, whose job is no longer served."""
-    warehouse.commit(delete(JOB_EMBEDDINGS, _stored(warehouse).join(jobs, "job_id", "left_anti")))
+    stored, served = warehouse.read(JOB_EMBEDDINGS), jobs.select("job_id")
+    orphans = lookup(stored, served, "job_id", "left_anti", salt_by="embedding_id")
+    warehouse.commit(delete(JOB_EMBEDDINGS, orphans))
+
+
+def _ids_of(jobs: DataFrame) -> DataFrame:
+    """Once written, ids have a known size. If they are few, no job's text is shuffled for them."""
+    return materialize(jobs.select("job_id"))
+
+
+def _numbered(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
+    used = warehouse.read_every_version(JOB_EMBEDDINGS)
+    return with_new_ids(texts, "embedding_id", _CHUNK, used)
+
+
+def _store(warehouse: Warehouse, texts: DataFrame, model: Model, now: datetime) -> EmbeddingReport:
+    """One commit, so a job has all of its chunks or none. A row without text removes its chunk."""
+    counts = Observation()
+    rows = texts.withColumns(
+        {
+            "embedding": encode("chunk_text", model.encoder),
+            "model_name": F.lit(model.name),
+            "created_at": F.lit(now),
+        }
+    ).observe(
+        counts,
+        F.expr("count_if(chunk_index = 0 AND chunk_text IS NOT NULL) AS jobs"),
+        F.expr("count(chunk_text) AS written"),
+    )
+    warehouse.commit(merge(JOB_EMBEDDINGS, rows, delete_when=F.isnull("chunk_text")))
+    return EmbeddingReport.of(model, **counts.get)

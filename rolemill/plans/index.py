@@ -1,37 +1,65 @@
 """Build and load the stored index of chunk vectors."""
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+from rolemill.functions.vectors import pack
 from rolemill.operators.cells import Cells
 from rolemill.operators.index import VectorIndex
+from rolemill.operators.search import LARGEST_POOL
+from rolemill.sources.changes import replace
 from rolemill.sources.folders import materialize
-from rolemill.sources.warehouse import Tables, Warehouse, replace
+from rolemill.sources.warehouse import Warehouse
 
 INDEX_CELLS = "index_cells"
 INDEX_VECTORS = "index_vectors"
 
-_ROWS_PER_FILE = 65_536
+# The stored vectors stand in for future requests, which may be harder, so this aims high.
+INDEX_RECALL = 0.99
+
+_USUAL_PROBES = "index_probes"
+_ROWS_PER_RUN = 4096
+
 
+@dataclass(frozen=True)
+class StoredIndex(VectorIndex):
+    """An index, and how many cells a search probes unless it asks for another number."""
 
-def build_index(warehouse: Warehouse, searchable: DataFrame) -> VectorIndex:
+    usual_probes: int
+
+
+def build_index(
+    warehouse: Warehouse, searchable: DataFrame, recall: float = INDEX_RECALL
+) -> StoredIndex:
     """Group the searchable chunks into cells, and store both for later searches."""
-    index = VectorIndex.train(materialize(searchable))
+    trained = VectorIndex.train(materialize(searchable.withColumn("embedding", pack("embedding"))))
+    cells = trained.cells
+    stored = warehouse.stage(replace(INDEX_VECTORS, _by_cell(trained.vectors, cells)))
+    measured = VectorIndex(cells, stored.rows).probes_for(
+        stored.rows, int(cells.sizes.sum()), LARGEST_POOL, recall
+    )
+    probes = max(measured, math.ceil(math.sqrt(len(cells))))
     warehouse.commit(
-        replace(INDEX_CELLS, index.cells.to_frame(warehouse.spark).coalesce(1)),
-        replace(INDEX_VECTORS, _by_cell(index.vectors, index.cells)),
+        stored,
+        replace(INDEX_CELLS, cells.to_frame(warehouse.spark).coalesce(1)),
+        marks={_USUAL_PROBES: probes},
     )
-    return VectorIndex(index.cells, warehouse.read(INDEX_VECTORS))
+    return StoredIndex(cells, stored.rows, probes)
 
 
-def load_index(tables: Tables) -> VectorIndex:
-    return VectorIndex(Cells.from_frame(tables.read(INDEX_CELLS)), tables.read(INDEX_VECTORS))
+def load_index(warehouse: Warehouse) -> StoredIndex:
+    """The index that `build_index` last stored."""
+    cells = Cells.from_frame(warehouse.read(INDEX_CELLS))
+    return StoredIndex(cells, warehouse.read(INDEX_VECTORS), warehouse.marks[_USUAL_PROBES])
 
 
 def _by_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Put runs of neighbouring cells in the same files, so that a probe skips most row groups."""
-    cells_per_file = max(1, _ROWS_PER_FILE * len(cells) // max(int(cells.sizes.sum()), 1))
+    cells_per_run = max(1, _ROWS_PER_RUN * len(cells) // max(int(cells.sizes.sum()), 1))
     return (
-        vectors.selectExpr("*", f"cell div {cells_per_file} AS _run")
+        vectors.selectExpr("*", f"cell div {cells_per_run} AS _run")
         .hint("rebalance", "_run")
         .drop("_run")
         .sortWithinPartitions("cell")

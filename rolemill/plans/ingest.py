@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.operators import feeds as parse
+from rolemill.sources.changes import replace
 from rolemill.sources.feeds import FEEDS, Feed, read_landing_folder
-from rolemill.sources.warehouse import Warehouse, replace
+from rolemill.sources.warehouse import Warehouse
 
 CHECKED_RESPONSES = "checked_responses"
 UNREADABLE_RESPONSES = "unreadable_responses"

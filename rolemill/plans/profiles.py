@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.operators import profiles
+from rolemill.operators.history import TRACKED_ACTIONS
 from rolemill.operators.ids import IdRange, with_new_ids
 from rolemill.operators.skew import lookup
-from rolemill.plans.track import TRACED_ACTIONS
 from rolemill.schemas import (
     APPLICATIONS,
     CONTACTS,
@@ -19,16 +19,14 @@ from rolemill.schemas import (
     PROFILES,
     SAVED_JOBS,
     SKILLS,
-    TIME,
     Table,
 )
+from rolemill.sources.changes import append, delete, merge, replace
 from rolemill.sources.folders import materialize
-from rolemill.sources.warehouse import Warehouse, append, delete, merge, replace
+from rolemill.sources.warehouse import Warehouse
 
-# Every applied save, under the id of the profile that it wrote.
-SAVE_LOG = Table(
-    "profile_save_log", dict(PROFILE_REQUESTS.columns, is_new=FLAG, created_at=TIME), ("request_id",)
-)
+# Every applied save, with the profile that it wrote and whether it inserted that.
+SAVE_LOG = Table("profile_save_log", dict(request_id=LONG, profile_id=LONG, is_new=FLAG))
 DELETED_ROWS = "deleted_rows"
 
 OWNED_TABLES = (SKILLS, SAVED_JOBS, APPLICATIONS, CONTACTS)
@@ -46,7 +44,8 @@ def _id_range(warehouse: Warehouse) -> IdRange:
 
 def _new_skills(warehouse: Warehouse, written: DataFrame) -> DataFrame:
     key = ["profile_id", "normalized_skill"]
-    return with_new_ids(profiles.skill_rows(written), "skill_id", key, warehouse.read(SKILLS))
+    used = warehouse.read_every_version(SKILLS)
+    return with_new_ids(profiles.skill_rows(written), "skill_id", key, used)
 
 
 def save_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -57,15 +56,15 @@ def save_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     warehouse.create_missing(PROFILES, SKILLS, SAVE_LOG)
     ids = _id_range(warehouse)
     saves = profiles.requests_to(PROFILE_REQUESTS.conform(requests), "save")
-    unseen = saves.join(warehouse.read(SAVE_LOG), "request_id", "left_anti")
-    resolved = profiles.resolve_saves(unseen, warehouse.read(PROFILES), ids)
-    log = warehouse.stage(append(SAVE_LOG, resolved))
-
-    written = profiles.saved_profiles(log.rows)
-    replaced = log.rows.where("NOT is_new").select("profile_id").distinct()
-    old_skills = lookup(
-        warehouse.read(SKILLS), replaced, "profile_id", "left_semi", spread_by="skill_id"
-    )
+    seen = warehouse.read(SAVE_LOG, matching=saves.select("request_id"))
+    stored = warehouse.read(PROFILES, matching=saves.select("profile_id"))
+    resolved = profiles.resolve_saves(saves.join(seen, "request_id", "left_anti"), stored, ids)
+    log = warehouse.stage(append(SAVE_LOG, resolved.selectExpr(*SAVE_LOG.columns).distinct()))
+
+    written = materialize(profiles.saved_profiles(resolved))
+    replaced = written.where("NOT is_new").select("profile_id")
+    skills = warehouse.read(SKILLS, matching=replaced)
+    old_skills = lookup(skills, replaced, "profile_id", "left_semi", salt_by="skill_id")
     skill_edits = _new_skills(warehouse, written).unionByName(
         old_skills.select("skill_id"), allowMissingColumns=True
     )
@@ -75,7 +74,7 @@ def save_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         merge(SKILLS, skill_edits, delete_when=F.isnull("profile_id")),
         marks={_ID_RANGE: ids.start},
     )
-    return log.rows.select("request_id", "profile_id", "is_new")
+    return log.rows
 
 
 def ensure_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -108,24 +107,21 @@ def delete_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     def owned(table: Table) -> DataFrame:
         rows = warehouse.read(table)
-        return lookup(rows, doomed, "profile_id", "left_semi", spread_by=table.id_column)
+        return lookup(rows, doomed, "profile_id", "left_semi", salt_by=table.id_column)
 
     removed = {PROFILES: doomed} | {t: owned(t) for t in OWNED_TABLES if warehouse.exists(t)}
     if APPLICATIONS in removed and warehouse.exists(INTERVIEW_NOTES):
         parents = removed[APPLICATIONS].select("application_id", "profile_id")
         removed[INTERVIEW_NOTES] = lookup(
-            warehouse.read(INTERVIEW_NOTES), parents, "application_id", "inner", spread_by="note_id"
+            warehouse.read(INTERVIEW_NOTES), parents, "application_id", "inner", salt_by="note_id"
         )
     listing = reduce(DataFrame.union, (_listed(table, rows) for table, rows in removed.items()))
     report = warehouse.stage(replace(DELETED_ROWS, listing))
 
     changes = [delete(table, _keys(table, report.rows)) for table in removed]
-    if warehouse.exists(TRACED_ACTIONS):
-        anonymous = owned(TRACED_ACTIONS).withColumn("profile_id", F.lit(None).cast(LONG))
-        changes.append(merge(TRACED_ACTIONS, anonymous))
-    if warehouse.exists(SAVE_LOG):
-        emptied = owned(SAVE_LOG).withColumn("body", F.lit(None).cast("string"))
-        changes.append(merge(SAVE_LOG, emptied))
+    if warehouse.exists(TRACKED_ACTIONS):
+        anonymous = owned(TRACKED_ACTIONS).withColumn("profile_id", F.lit(None).cast(LONG))
+        changes.append(merge(TRACKED_ACTIONS, anonymous))
     warehouse.commit(report, *changes)
     return report.rows.drop("job_id")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rolemill.operators import serving
 from rolemill.operators.skew import lookup
 from rolemill.schemas import SERVED_JOBS, Table
-from rolemill.sources.warehouse import Warehouse, merge, replace
+from rolemill.sources.changes import merge, replace
+from rolemill.sources.warehouse import Warehouse
 
 REFUSED_IDS = "refused_job_ids"
 SERVING_CHANGES = "serving_changes"
@@ -16,7 +17,7 @@ def publish_snapshot(warehouse: Warehouse, gold: DataFrame) -> None:
     """Replace the serving table by gold, leaving out and reporting ids with several rows."""
     # Once written, the refused ids have a known size: if few, gold is copied without a shuffle.
     refused = warehouse.stage(replace(REFUSED_IDS, serving.repeated_ids(gold)))
-    snapshot = lookup(gold, refused.rows, "job_id", "left_anti", spread_by="dedup_key")
+    snapshot = lookup(gold, refused.rows, "job_id", "left_anti", salt_by="dedup_key")
     warehouse.commit(refused, replace(SERVED_JOBS.name, snapshot))
 
 

@@ -1,18 +1,26 @@
 """Answer a table of search requests."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rolemill.operators import chunks, search, skills
-from rolemill.operators.index import VectorIndex
+from rolemill.plans.index import StoredIndex
 from rolemill.rules import AGENT, WEB, Channel
 from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SERVED_JOBS, SKILLS
-from rolemill.sources.warehouse import Tables, Warehouse, replace
+from rolemill.sources.changes import replace
+from rolemill.sources.folders import materialize
+from rolemill.sources.tables import Tables
+from rolemill.sources.warehouse import Warehouse
 
 SEARCH_MATCHES = "search_matches"
 REJECTED_REQUESTS = "rejected_requests"
 
+# Turns accepted requests into their pools of nearest chunks.
+Retrieval = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Answers:
@@ -22,35 +30,41 @@ class Answers:
     rejected: DataFrame
 
     def store(self, warehouse: Warehouse) -> None:
+        """Replace the tables of matches and of rejected requests."""
         warehouse.commit(
             replace(SEARCH_MATCHES, self.matches), replace(REJECTED_REQUESTS, self.rejected)
         )
 
 
 def searchable_chunks(tables: Tables, model_name: str) -> DataFrame:
+    """The stored vectors of one model that a search may return."""
     return chunks.searchable(tables.read(JOB_EMBEDDINGS), tables.read(SERVED_JOBS), model_name)
 
 
+def exact_retrieval(vectors: DataFrame) -> Retrieval:
+    """Compare each request with all of the vectors."""
+    return partial(search.exact_pools, vectors=vectors)
+
+
+def indexed_retrieval(index: StoredIndex, probes: int | None = None) -> Retrieval:
+    """Look into each request's nearest cells. More `probes` raise the recall, up to all of it."""
+    probes = index.usual_probes if probes is None else probes
+    return partial(search.indexed_pools, index=index, probes=probes)
+
+
 def answer_requests(
-    tables: Tables,
-    requests: DataFrame,
-    vectors: DataFrame | VectorIndex,
-    channel: Channel = WEB,
-    probes: int | None = None,
+    tables: Tables, requests: DataFrame, retrieve: Retrieval, channel: Channel = WEB
 ) -> Answers:
-    """Search for the requests of one channel: exactly among chunks, or through their index."""
+    """Validate the requests of one channel, retrieve their pools, then score and rank the jobs."""
     prepared = search.prepare_requests(requests)
-    accepted = search.accepted(prepared, channel)
-    if isinstance(vectors, VectorIndex):
-        pools = search.indexed_pools(accepted, vectors, probes)
-    else:
-        pools = search.exact_pools(accepted, vectors)
-
-    askers = requests.select(search.acting_profile_id().alias("profile_id"))
-    listed = tables.read(SKILLS).join(askers, "profile_id", "left_semi")
+    # Once written, the hits have a known size. If they are few, Spark sends them to the jobs and
+    # profiles instead of shuffling those tables.
+    hits = materialize(search.best_chunk_per_job(retrieve(search.accepted(prepared, channel))))
+    askers = hits.select("profile_id")
+    listed = tables.read(SKILLS, matching=askers)
     if channel == AGENT:
         own = skills.stored_skills(listed)
     else:
-        own = skills.typed_skills(tables.read(PROFILES), listed)
-    matches = search.rank_matches(pools, accepted, tables.read(SERVED_JOBS.name), own, channel)
+        own = skills.typed_skills(tables.read(PROFILES, matching=askers), listed)
+    matches = search.rank_matches(hits, tables.read(SERVED_JOBS.name), own, channel)
     return Answers(matches, search.rejected(prepared, channel))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rolemill.schemas import OPERATIONAL_TABLES, SERVED_JOBS
 from rolemill.session import local_frame
 from rolemill.sources.inputs import if_readable
-from rolemill.sources.warehouse import Tables, Warehouse
+from rolemill.sources.tables import Tables
+from rolemill.sources.warehouse import Warehouse
 
 
 def serving_is_readable(tables: Tables) -> bool:

@@ -8,7 +8,9 @@ from pyspark.sql.types import BinaryType, DateType
 
 from rolemill.operators.monitoring import combine_sketches, daily_sketches
 from rolemill.schemas import LONG, TEXT, Table
-from rolemill.sources.warehouse import Tables, Warehouse, merge
+from rolemill.sources.changes import merge
+from rolemill.sources.tables import Tables
+from rolemill.sources.warehouse import Warehouse
 
 DAILY_SKETCHES = Table(
     "daily_sketches",

@@ -1,58 +1,81 @@
 """Apply batches of tracker commands to the stored bookmarks, applications and notes."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from rolemill.operators import commands as checks
-from rolemill.operators import tracker
+from rolemill.operators import history, tracker
 from rolemill.operators.commands import CHECKED_COMMANDS
+from rolemill.operators.history import TRACKED_ACTIONS
 from rolemill.operators.ids import IdRange
-from rolemill.operators.tracker import TRACKED_APPLICATIONS, TRACKED_BOOKMARKS
+from rolemill.operators.tracker import TRACKED_APPLICATIONS, TRACKED_BOOKMARKS, TRACKED_NOTES
 from rolemill.schemas import (
     AGENT_ACTION_LOG,
     APPLICATIONS,
     INTERVIEW_NOTES,
-    LONG,
+    PAIR,
     PROFILES,
     SAVED_JOBS,
     SERVED_JOBS,
     TRACKER_COMMANDS,
+    Table,
 )
-from rolemill.sources.warehouse import Change, Warehouse, append, merge
+from rolemill.sources.changes import Change, append, merge
+from rolemill.sources.tables import Tables
+from rolemill.sources.warehouse import Warehouse
 
 REJECTED_COMMANDS = "rejected_commands"
 TRACKER_TABLES = (SAVED_JOBS, APPLICATIONS, INTERVIEW_NOTES, AGENT_ACTION_LOG)
 
-# Appended rows keep the number of their command. Rows from before have none.
-TRACED_NOTES = INTERVIEW_NOTES.widened(seq=LONG)
-TRACED_ACTIONS = AGENT_ACTION_LOG.widened(seq=LONG)
-
 _ID_RANGE = "tracker_ids"
 
-Effect = Callable[[Warehouse, DataFrame, IdRange], Change]
 
+@dataclass(frozen=True)
+class Batch:
+    """Checked commands, with what their effects need: the stored state and ids for new rows."""
+
+    tables: Tables
+    commands: DataFrame
+    checked: DataFrame
+    ids: IdRange
+
+    def stored(self, table: Table) -> DataFrame:
+        """At least those stored rows whose profile and job the commands name."""
+        return _rows_named_by(self.commands, self.tables, table, PAIR)
+
+
+Effect = Callable[[Batch], Change]
 
-def save_bookmarks(warehouse: Warehouse, checked: DataFrame, ids: IdRange) -> Change:
-    stored = warehouse.read(TRACKED_BOOKMARKS)
-    return merge(TRACKED_BOOKMARKS, tracker.updated_bookmarks(stored, checked, ids))
 
+def save_bookmarks(batch: Batch) -> Change:
+    """Upsert the bookmarks of accepted saves."""
+    rows = tracker.updated_bookmarks(batch.stored(TRACKED_BOOKMARKS), batch.checked, batch.ids)
+    return merge(TRACKED_BOOKMARKS, rows)
 
-def move_applications(warehouse: Warehouse, checked: DataFrame, ids: IdRange) -> Change:
-    stored = warehouse.read(TRACKED_APPLICATIONS)
-    return merge(TRACKED_APPLICATIONS, tracker.updated_applications(stored, checked, ids))
 
+def move_applications(batch: Batch) -> Change:
+    """Upsert the applications of accepted stage moves."""
+    stored = batch.stored(TRACKED_APPLICATIONS)
+    rows = tracker.updated_applications(stored, batch.checked, batch.ids)
+    return merge(TRACKED_APPLICATIONS, rows)
 
-def append_notes(warehouse: Warehouse, checked: DataFrame, ids: IdRange) -> Change:
-    return append(TRACED_NOTES, tracker.new_notes(checked, warehouse.read(APPLICATIONS), ids))
 
+def append_notes(batch: Batch) -> Change:
+    """Append accepted notes to their applications."""
+    return append(TRACKED_NOTES, tracker.new_notes(batch.checked, batch.ids))
 
-def log_agent_actions(warehouse: Warehouse, checked: DataFrame, ids: IdRange) -> Change:
-    return append(TRACED_ACTIONS, tracker.audit_rows(warehouse.read(APPLICATIONS), checked, ids))
 
+def log_agent_actions(batch: Batch) -> Change:
+    """Append the assistant's accepted commands to its audit log."""
+    rows = history.audit_rows(batch.stored(APPLICATIONS), batch.checked, batch.ids)
+    return append(TRACKED_ACTIONS, rows)
 
-def report_rejected(warehouse: Warehouse, checked: DataFrame, ids: IdRange) -> Change:
-    return append(REJECTED_COMMANDS, checks.rejected(checked))
+
+def report_rejected(batch: Batch) -> Change:
+    """Append the commands that failed, with their error."""
+    return append(REJECTED_COMMANDS, checks.rejected(batch.checked))
 
 
 ALL_EFFECTS = (save_bookmarks, move_applications, append_notes, log_agent_actions, report_rejected)
@@ -64,22 +87,56 @@ def apply_commands(
     """Apply the commands that the warehouse hasn't seen, and return them as they were checked.
 
     All tables change in one commit, together with the log of checked commands. So a batch may be
-    repeated, overlap an earlier one or arrive late without any command taking effect twice.
+    repeated, overlap an earlier one or arrive late without any command taking effect twice. A
+    warehouse that keeps only some of the tables names their `effects`, the same in every run.
     """
     warehouse.create_missing(*TRACKER_TABLES, CHECKED_COMMANDS)
-    unseen = TRACKER_COMMANDS.conform(commands)
+    unseen = commands = TRACKER_COMMANDS.conform(commands)
     if warehouse.is_written(CHECKED_COMMANDS):
-        unseen = unseen.join(warehouse.read(CHECKED_COMMANDS), "seq", "left_anti")
-    jobs, profiles, applications = map(warehouse.read, (SERVED_JOBS, PROFILES, APPLICATIONS))
-    checked = checks.check_commands(unseen, jobs, profiles, applications)
+        seen = warehouse.read(CHECKED_COMMANDS, matching=commands.select("seq"))
+        unseen = commands.join(seen, "seq", "left_anti")
+    applications = _rows_named_by(commands, warehouse, TRACKED_APPLICATIONS, PAIR)
+    checked = checks.check_commands(unseen, *_jobs_and_profiles(warehouse, commands), applications)
     log = warehouse.stage(append(CHECKED_COMMANDS, checked))
-    ids = id_range(warehouse)
-    changes = (effect(warehouse, log.rows, ids) for effect in effects)
-    warehouse.commit(log, *changes, marks={_ID_RANGE: ids.start})
+    batch = Batch(warehouse, commands, log.rows, _id_range(warehouse))
+    changes = [effect(batch) for effect in effects]
+    warehouse.commit(log, *changes, marks={_ID_RANGE: batch.ids.start})
     return log.rows
 
 
-def id_range(warehouse: Warehouse) -> IdRange:
+def apply_saves(warehouse: Warehouse, commands: DataFrame) -> None:
+    """Apply only the saves. Repeating one changes nothing, so this needs no log."""
+    _apply_without_log(warehouse, commands.where("action = 'save'"), save_bookmarks)
+
+
+def apply_moves(warehouse: Warehouse, commands: DataFrame) -> None:
+    """Apply only the stage moves. Repeating one changes nothing, so this needs no log."""
+    _apply_without_log(warehouse, commands.where("action = 'stage'"), move_applications)
+
+
+def check_writes(tables: Tables, commands: DataFrame) -> DataFrame:
+    """The saves and stage moves among the commands, checked against the stored tables."""
+    return checks.check_writes(commands, *_jobs_and_profiles(tables, commands))
+
+
+def _apply_without_log(warehouse: Warehouse, commands: DataFrame, effect: Effect) -> None:
+    warehouse.create_missing(*TRACKER_TABLES)
+    batch = Batch(warehouse, commands, check_writes(warehouse, commands), _id_range(warehouse))
+    warehouse.commit(effect(batch), marks={_ID_RANGE: batch.ids.start})
+
+
+def _rows_named_by(commands: DataFrame, tables: Tables, table: Table, key: list[str]) -> DataFrame:
+    return tables.read(table, matching=checks.understood(commands).selectExpr(*key))
+
+
+def _jobs_and_profiles(tables: Tables, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        _rows_named_by(commands, tables, SERVED_JOBS, ["job_id"]),
+        _rows_named_by(commands, tables, PROFILES, ["profile_id"]),
+    )
+
+
+def _id_range(warehouse: Warehouse) -> IdRange:
     """The ids of rows that commands create, chosen once to be clear of all stored ones."""
     if _ID_RANGE in warehouse.marks:
         return IdRange(warehouse.marks[_ID_RANGE])

@@ -31,7 +31,7 @@ def _after_saves(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, PROFILES, SKILLS)
     inserts = requests.save_profiles(warehouse, tables.read(PROFILE_REQUESTS)).where("is_new")
-    traced = lookup(warehouse.read(table), inserts, "profile_id", spread_by=table.id_column)
+    traced = lookup(warehouse.read(table), inserts, "profile_id", salt_by=table.id_column)
     return traced.withColumns(
         {"is_new": F.isnotnull("request_id"), "ref_id": F.coalesce("request_id", "profile_id")}
     )

@@ -5,7 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemill.schemas import Table
-from rolemill.sources.inputs import open_tables, spread
+from rolemill.sizing import spread
+from rolemill.sources.inputs import open_tables
 
 RUN_ID = "run-1"
 CURRENT_MODEL = "enc-v2"

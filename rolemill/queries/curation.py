@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemill.operators import curation
 from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.plans import curate
+from rolemill.plans.increments import curate_by_month
 from rolemill.queries.common import RUN_ID, flat, read_texts
 from rolemill.schemas import FEED_PAYLOADS, GOLD, RAW_POSTINGS
 from rolemill.session import local_frame
-from rolemill.sources.inputs import open_tables, scratch_warehouse, spread
+from rolemill.sizing import spread
+from rolemill.sources.inputs import open_tables, scratch_warehouse
 from rolemill.streaming.feeds import curate_arrivals
 from rolemill.streaming.runner import replay
 
@@ -98,7 +100,7 @@ def curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the records into silver and gold month by month, and report what each run changed."""
     records = read_texts(spark, data_dir, RAW_POSTINGS)
-    return curate.curate_by_month(scratch_warehouse(spark), records, RUN_ID)
+    return curate_by_month(scratch_warehouse(spark), records, RUN_ID)
 
 
 def stream_curation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Queries that compose, cut, encode and look after the vectors of served jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemill.functions.encoders import Encoder, HashingEncoder
@@ -10,16 +10,21 @@ from rolemill.plans import embed
 from rolemill.queries.common import CURRENT_MODEL, NEXT_MODEL, PERIOD_END, flat, read_texts
 from rolemill.rules import Chunking
 from rolemill.schemas import JOB_EMBEDDINGS, SEARCH_REQUESTS, SERVED_JOBS
-from rolemill.sources.inputs import open_tables, scratch_warehouse, spread, working_copy
-from rolemill.sources.warehouse import Tables
+from rolemill.sizing import spread
+from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
+from rolemill.sources.tables import Tables
 from rolemill.streaming.runner import replay
 from rolemill.streaming.vectors import embed_arrivals
 
 
-def _added_vectors(before: Tables, after: Tables) -> DataFrame:
+def _is_added(before: Tables) -> Column:
     """New ids lie above all stored ones, so the added rows are found without a join."""
     highest = before.read(JOB_EMBEDDINGS).selectExpr("greatest(max(embedding_id), 0)").first()[0]
-    added = after.read(JOB_EMBEDDINGS).where(f"embedding_id > {highest}")
+    return F.col("embedding_id") > highest
+
+
+def _added_vectors(before: Tables, after: Tables) -> DataFrame:
+    added = after.read(JOB_EMBEDDINGS).where(_is_added(before))
     return flat(added, "job_id chunk_index chunk_text model_name embedding")
 
 
@@ -88,10 +93,11 @@ def upsert_embeddings(
     redone = chunks.outdated_jobs(jobs, stored, CURRENT_MODEL).select(
         "job_id", F.lit(CURRENT_MODEL).alias("model_name"), F.lit(True).alias("is_redone")
     )
-    outcome = F.expr("if(is_redone, if(was_stored, 'replaced', 'inserted'), 'kept')")
+    outcome = (
+        F.when(_is_added(tables), "inserted").when(F.col("is_redone"), "replaced").otherwise("kept")
+    )
     merged = (
         warehouse.read(JOB_EMBEDDINGS)
-        .join(stored.selectExpr("embedding_id", "true AS was_stored"), "embedding_id", "left")
         .join(redone, ["job_id", "model_name"], "left")
         .withColumn("outcome", outcome)
     )

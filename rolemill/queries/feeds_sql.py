@@ -1,6 +1,5 @@
 """DuckDB statements for the queries on feed responses."""
 
-import html
 import html.entities
 
 from rolemill.queries.common_sql import SPACE, instant, joined, strip

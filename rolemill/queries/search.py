@@ -7,15 +7,24 @@ from rolemill import rules
 from rolemill.functions.encoders import Encoder, HashingEncoder, encode
 from rolemill.functions.text import or_empty
 from rolemill.operators import chunks, neighbours, search
-from rolemill.operators.index import VectorIndex
-from rolemill.plans.index import build_index
-from rolemill.plans.search import REJECTED_REQUESTS, answer_requests, searchable_chunks
+from rolemill.operators.neighbours import DEFAULT_RECALL
+from rolemill.plans.index import StoredIndex, build_index
+from rolemill.plans.search import (
+    REJECTED_REQUESTS,
+    Answers,
+    answer_requests,
+    exact_retrieval,
+    indexed_retrieval,
+    searchable_chunks,
+)
 from rolemill.queries.common import CURRENT_MODEL, flat
 from rolemill.rules import AGENT, WEB, Channel
 from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SAVED_JOBS, SEARCH_REQUESTS, SERVED_JOBS
+from rolemill.sizing import spread
+from rolemill.sources.changes import replace
 from rolemill.sources.folders import materialize
-from rolemill.sources.inputs import open_tables, scratch_warehouse, spread, working_copy
-from rolemill.sources.warehouse import Tables, replace
+from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
+from rolemill.sources.tables import Tables
 from rolemill.streaming.runner import replay
 from rolemill.streaming.vectors import STANDING_MATCHES, follow_standing_searches
 
@@ -29,14 +38,19 @@ def _web_requests(tables: Tables) -> DataFrame:
     return search.accepted(search.prepare_requests(tables.read(SEARCH_REQUESTS)), WEB)
 
 
+def _exact_answers(tables: Tables, channel: Channel) -> Answers:
+    retrieve = exact_retrieval(searchable_chunks(tables, CURRENT_MODEL))
+    return answer_requests(tables, tables.read(SEARCH_REQUESTS), retrieve, channel)
+
+
 def _exact_matches(tables: Tables, channel: Channel) -> DataFrame:
-    vectors = searchable_chunks(tables, CURRENT_MODEL)
-    answers = answer_requests(tables, tables.read(SEARCH_REQUESTS), vectors, channel)
+    """The matches of one channel's requests, after writing out the rejected ones."""
+    answers = _exact_answers(tables, channel)
     scratch_warehouse(tables.spark).commit(replace(REJECTED_REQUESTS, answers.rejected))
     return answers.matches
 
 
-def _index(tables: Tables) -> VectorIndex:
+def _index(tables: Tables) -> StoredIndex:
     return build_index(scratch_warehouse(tables.spark), searchable_chunks(tables, CURRENT_MODEL))
 
 
@@ -76,23 +90,24 @@ def search_jobs_from_text(
     tables = open_tables(spark, data_dir)
     requests = search.encode_requests(tables.read(SEARCH_REQUESTS), encoder)
     passages = chunks.job_chunks(spread(tables.read(SERVED_JOBS)))
-    vectors = passages.select("job_id", "chunk_index", encode("chunk_text", encoder).alias("embedding"))
-    return flat(answer_requests(tables, materialize(requests), vectors).matches, _EXPLAINED_MATCH)
+    vectors = passages.withColumn("embedding", encode("chunk_text", encoder)).drop("chunk_text")
+    answers = answer_requests(tables, requests, exact_retrieval(vectors))
+    return flat(answers.matches, _EXPLAINED_MATCH)
 
 
 def result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the web search as ready display cards."""
     tables = open_tables(spark, data_dir)
-    vectors = searchable_chunks(tables, CURRENT_MODEL)
-    matches = answer_requests(tables, tables.read(SEARCH_REQUESTS), vectors).matches
+    matches = materialize(_exact_answers(tables, WEB).matches)
     return search.result_cards(matches, tables.read(JOB_EMBEDDINGS), CURRENT_MODEL)
 
 
 def search_with_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest jobs for each web request among those that meet its wishes for place and pay."""
     tables = open_tables(spark, data_dir)
-    vectors, jobs, profiles = map(tables.read, (JOB_EMBEDDINGS, SERVED_JOBS, PROFILES))
+    vectors, jobs = tables.read(JOB_EMBEDDINGS), tables.read(SERVED_JOBS)
     requests = _web_requests(tables)
+    profiles = tables.read(PROFILES, matching=requests.select("profile_id"))
     nearest = search.nearest_eligible_jobs(requests, vectors, jobs, profiles, CURRENT_MODEL)
     return flat(nearest, "request_id match_rank job_id similarity")
 
@@ -106,14 +121,15 @@ def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def ann_search(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
     """Nearly the nearest chunks for each web request, through an index."""
     tables = open_tables(spark, data_dir)
-    pools = search.indexed_pools(_web_requests(tables), _index(tables), probes)
+    pools = indexed_retrieval(_index(tables), probes)(_web_requests(tables))
     return flat(pools, "request_id job_id chunk_index pool_rank similarity")
 
 
 def search_jobs_indexed(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
     """The web search with its pools from an index. All that follows retrieval is exact."""
     tables = open_tables(spark, data_dir)
-    answers = answer_requests(tables, tables.read(SEARCH_REQUESTS), _index(tables), probes=probes)
+    retrieve = indexed_retrieval(_index(tables), probes)
+    answers = answer_requests(tables, tables.read(SEARCH_REQUESTS), retrieve)
     return flat(
         answers.matches,
         "request_id job_id match_rank chunk_index similarity match_score quality_score"
@@ -121,18 +137,18 @@ def search_jobs_indexed(spark: SparkSession, data_dir: str, probes: int | None =
     )
 
 
-def similar_jobs(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
+def similar_jobs(spark: SparkSession, data_dir: str, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For each served job, nearly the five most similar others."""
     searchable = searchable_chunks(open_tables(spark, data_dir), CURRENT_MODEL)
-    return neighbours.similar_jobs(neighbours.job_vectors(searchable), probes=probes)
+    return neighbours.similar_jobs(neighbours.job_vectors(searchable), recall=recall)
 
 
-def recommend_jobs(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
+def recommend_jobs(spark: SparkSession, data_dir: str, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For each candidate, eight served jobs that resemble their bookmarks."""
     tables = open_tables(spark, data_dir)
     vectors = neighbours.job_vectors(searchable_chunks(tables, CURRENT_MODEL))
     bookmarks, profiles = tables.read(SAVED_JOBS), tables.read(PROFILES)
-    return neighbours.jobs_like_bookmarks(vectors, bookmarks, profiles, probes=probes)
+    return neighbours.jobs_like_bookmarks(vectors, bookmarks, profiles, recall=recall)
 
 
 def stream_standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from rolemill.plans import embed, publish, refresh, setup
 from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, flat, read_texts
 from rolemill.queries.curation import curated_gold
 from rolemill.schemas import FEED_PAYLOADS, GOLD, JOB_EMBEDDINGS, PROFILES, SERVED_JOBS
+from rolemill.sources.changes import replace
 from rolemill.sources.exports import export_json
 from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
-from rolemill.sources.warehouse import replace
 
 
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:

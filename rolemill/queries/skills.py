@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemill.operators import skills
-from rolemill.operators.commands import PAIR
 from rolemill.queries.common import flat
-from rolemill.schemas import APPLICATIONS, PROFILES, SAVED_JOBS, SERVED_JOBS, SKILLS
-from rolemill.sources.inputs import open_tables, spread
-from rolemill.sources.warehouse import Tables
+from rolemill.schemas import APPLICATIONS, PAIR, PROFILES, SAVED_JOBS, SERVED_JOBS, SKILLS
+from rolemill.sizing import spread
+from rolemill.sources.inputs import open_tables
+from rolemill.sources.tables import Tables
 
 
 def jobs_and_own_skills(tables: Tables) -> tuple[DataFrame, DataFrame]:

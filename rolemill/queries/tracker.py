@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemill.operators import applications, commands, tracker
-from rolemill.operators.commands import PAIR
+from rolemill.operators import applications, commands, history
+from rolemill.operators.history import TRACKED_ACTIONS
 from rolemill.operators.skew import lookup
+from rolemill.operators.tracker import TRACKED_NOTES
 from rolemill.plans import track
 from rolemill.queries.common import PERIOD_END, flat
 from rolemill.schemas import (
-    AGENT_ACTION_LOG,
     APPLICATIONS,
     INTERVIEW_NOTES,
+    PAIR,
     PROFILES,
     SAVED_JOBS,
     SERVED_JOBS,
@@ -19,7 +20,8 @@ from rolemill.schemas import (
     Table,
 )
 from rolemill.sources.inputs import open_tables, working_copy
-from rolemill.sources.warehouse import Tables, Warehouse
+from rolemill.sources.tables import Tables
+from rolemill.sources.warehouse import Warehouse
 from rolemill.streaming import tracker as streams
 from rolemill.streaming.runner import replay
 
@@ -34,30 +36,38 @@ def _after(tables: Tables, effect: track.Effect, *state: Table) -> Warehouse:
 
 
 def _checked_writes(tables: Tables) -> DataFrame:
-    return commands.check_writes(*map(tables.read, (TRACKER_COMMANDS, SERVED_JOBS, PROFILES)))
+    return track.check_writes(tables, tables.read(TRACKER_COMMANDS))
 
 
 def _history(tables: Tables) -> DataFrame:
-    return tracker.application_history(tables.read(APPLICATIONS), _checked_writes(tables))
+    return history.application_history(tables.read(APPLICATIONS), _checked_writes(tables))
 
 
 def validate_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each command is accepted, or why not. Rejected ones are also written out."""
     warehouse = _after(open_tables(spark, data_dir), track.report_rejected, APPLICATIONS)
     return warehouse.read(commands.CHECKED_COMMANDS).selectExpr(
-        "seq", "profile_id", "error IS NULL AS accepted", "error", "nvl2(error, NULL, stage) AS stage"
+        "seq",
+        "profile_id",
+        "error IS NULL AS accepted",
+        "error",
+        "if(error IS NULL, stage, NULL) AS stage",
     )
 
 
 def save_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookmarks after all accepted saves."""
-    warehouse = _after(open_tables(spark, data_dir), track.save_bookmarks, SAVED_JOBS)
+    tables = open_tables(spark, data_dir)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, SAVED_JOBS)
+    track.apply_saves(warehouse, tables.read(TRACKER_COMMANDS))
     return flat(warehouse.read(SAVED_JOBS), "profile_id job_id saved_job_id notes saved_at")
 
 
 def move_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications after all accepted stage moves."""
-    warehouse = _after(open_tables(spark, data_dir), track.move_applications, APPLICATIONS)
+    tables = open_tables(spark, data_dir)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, APPLICATIONS, INTERVIEW_NOTES)
+    track.apply_moves(warehouse, tables.read(TRACKER_COMMANDS))
     return flat(
         warehouse.read(APPLICATIONS),
         "profile_id job_id application_id company_snapshot title_snapshot stage follow_up_at"
@@ -68,15 +78,16 @@ def move_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored notes and the accepted new ones, each with its application's profile and job."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, APPLICATIONS, INTERVIEW_NOTES)
-    effects = [track.move_applications, track.append_notes]
-    track.apply_commands(warehouse, tables.read(TRACKER_COMMANDS), effects)
-    owners = warehouse.read(APPLICATIONS).select("application_id", *PAIR)
-    notes = warehouse.read(track.TRACED_NOTES)
-    owned = lookup(notes, owners, "application_id", spread_by="note_id")
-    return flat(
-        owned.selectExpr("*", "seq IS NOT NULL AS is_new", "coalesce(seq, note_id) AS ref_id"),
-        "is_new ref_id application_id profile_id job_id note_text created_at",
+    warehouse = _after(tables, track.append_notes, APPLICATIONS, INTERVIEW_NOTES)
+    owners = tables.read(APPLICATIONS).select("application_id", F.struct(*PAIR).alias("owner"))
+    owned = lookup(warehouse.read(TRACKED_NOTES), owners, "application_id", salt_by="note_id")
+    return owned.selectExpr(
+        "seq IS NOT NULL AS is_new",
+        "coalesce(seq, note_id) AS ref_id",
+        "application_id",
+        *(f"coalesce({name}, owner.{name}) AS {name}" for name in PAIR),
+        "note_text",
+        "created_at",
     )
 
 
@@ -84,7 +95,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every write by the assistant with its tool, arguments and result, main values drawn out."""
     warehouse = _after(open_tables(spark, data_dir), track.log_agent_actions, APPLICATIONS)
     return (
-        warehouse.read(track.TRACED_ACTIONS)
+        warehouse.read(TRACKED_ACTIONS)
         .withColumn("given", F.from_json("arguments", "job_id string, notes string, stage string"))
         .selectExpr(
             "seq",

@@ -26,12 +26,16 @@ FLAG = BooleanType()
 TIME = TimestampType()
 VECTOR = ArrayType(FloatType())
 
+# The key of a bookmark, and of an application.
+PAIR = ["profile_id", "job_id"]
+
 
 class SchemaMismatchError(ValueError):
     """A frame lacks a declared column or holds it under another type."""
 
 
 def struct_of(**fields: DataType) -> StructType:
+    """A struct type whose fields may all be null."""
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 

@@ -3,15 +3,12 @@
 import tempfile
 import uuid
 from functools import cached_property
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_MOST_FILES_TO_MEASURE = 64
-
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -52,16 +49,19 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
-        """Make this file appear with all of `text` at once, unless it already exists."""
+    def create(self, text: str) -> bool:
+        """Make this file appear with all of `text` at once. False if it already exists."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._handle, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._handle, self._handle):
-            raise FileExistsError(self.path)
+        if not self.exists() and self._files.rename(draft._handle, self._handle):
+            return True
+        if not self.exists():
+            raise OSError(f"could not create {self.path}")
+        return False
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -76,10 +76,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/rolemill-{label}-{uuid.uuid4().hex}"
 
 
-def write_scratch(rows: DataFrame, partition_by: str | None = None) -> str:
+def write_scratch(
+    rows: DataFrame, partition_by: str | None = None, max_rows_per_file: int = 0
+) -> str:
     """Write rows to a new folder in the shared space, which goes when the application ends."""
     made_here = Location(rows.sparkSession, scratch_path(rows.sparkSession, "step"))
-    rows.write.parquet(made_here.path, mode="errorifexists", partitionBy=partition_by)
+    writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(made_here.path, mode="errorifexists", partitionBy=partition_by)
     made_here._files.deleteOnExit(made_here._handle)
     return made_here.path
 
@@ -90,11 +93,3 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, partition_by))
-
-
-def input_bytes(rows: DataFrame) -> float:
-    """The size of the files behind a frame; infinite if it has none or too many to ask about."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _MOST_FILES_TO_MEASURE:
-        return float("inf")
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)

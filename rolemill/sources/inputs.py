@@ -5,22 +5,17 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from rolemill.schemas import INPUT_TABLES, Table
-from rolemill.session import task_slots
-from rolemill.sources.folders import Location, input_bytes, scratch_path
-from rolemill.sources.warehouse import MANIFESTS, MissingTableError, Parts, Tables, Warehouse
+from rolemill.sources.folders import Location, scratch_path
+from rolemill.sources.tables import MissingTableError, Parts, Tables
+from rolemill.sources.warehouse import MANIFESTS, Warehouse
 
 Result = TypeVar("Result")
 
 _UNREADABLE_CONDITIONS = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
-# Spark gives a task at least 4 MB of files, while this much compressed text already keeps one
-# busy for longer than it takes to move.
-_BYTES_WORTH_A_TASK = 64 * 1024
-_BYTES_SPLIT_BY_SPARK = 2 * 1024 * 1024
-
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The tables under `path`: a warehouse namespace, or a folder of `<table>.parquet` entries."""
@@ -51,14 +46,6 @@ def working_copy(source: Tables, *tables: Table) -> Warehouse:
     return warehouse
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores before costly work per row. Large inputs don't move."""
-    size, slots = input_bytes(rows), task_slots(rows.sparkSession)
-    if 2 * _BYTES_WORTH_A_TASK <= size < slots * _BYTES_SPLIT_BY_SPARK:
-        return rows.repartition(min(slots, int(size // _BYTES_WORTH_A_TASK)))
-    return rows
-
-
 def if_readable(read: Callable[[], Result]) -> Result | None:
     """What `read` returns, or None if its table is absent or damaged. Other failures are raised."""
     try:

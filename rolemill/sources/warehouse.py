@@ -1,169 +1,44 @@
-"""Parquet tables that change together or not at all.
+"""Write tables so that they change together or not at all.
 
 Spark writes each change to a new folder, and a small numbered manifest then names the folders
 that make up every table. Readers follow the newest manifest, so they never see half a job, and a
-job that stops before its manifest has changed nothing. An upsert writes only the changed rows,
-as a patch that an anti join applies on reading. No file is ever overwritten or deleted.
+job that stops before its manifest has changed nothing. No file is ever overwritten or deleted.
 """
 
 import dataclasses
 import json
 import re
+import threading
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from typing import Any, Literal
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from rolemill.schemas import Table
-from rolemill.session import local_frame
+from rolemill.sources.changes import Change, replace
 from rolemill.sources.folders import Location
+from rolemill.sources.tables import COMMIT, DELETED, Parts, Tables, table_name
 
 DEFAULT_NAMESPACE = "main"
 MANIFESTS = "_manifests"
 
 # Once a table has this many patches they are combined into one or, if they have reached this
-# share of the table's size, folded into it. The cost of an upsert thus follows its own size.
+# share of the table's size, folded into it.
 MAX_PATCHES = 8
 REWRITE_SHARE = 0.25
 
-_PATCH = "_patch"
-_DELETED = "_deleted"
-
-
-class MissingTableError(LookupError):
-    """A table that a job needs doesn't exist."""
+# Streams run in threads of their own, and several of them may share one warehouse.
+_MANIFEST_LOCK = threading.RLock()
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table after this one read it. Running again is safe."""
 
 
-@dataclass(frozen=True)
-class Change:
-    """Rows to write to one table. Once staged, `rows` reads the files under `path`."""
-
-    table: str
-    mode: Literal["replace", "append", "merge"]
-    rows: DataFrame
-    key: tuple[str, ...] = ()
-    path: str | None = None
-
-
-def _name(table: Table | str) -> str:
-    return table if isinstance(table, str) else table.name
-
-
-def _shaped(table: Table | str, rows: DataFrame) -> DataFrame:
-    return rows if isinstance(table, str) else table.conform(rows)
-
-
-def replace(table: Table | str, rows: DataFrame) -> Change:
-    """Replace a table's data and schema."""
-    return Change(_name(table), "replace", _shaped(table, rows))
-
-
-def append(table: Table | str, rows: DataFrame) -> Change:
-    return Change(_name(table), "append", _shaped(table, rows))
-
-
-def merge(table: Table, rows: DataFrame, delete_when: Column | None = None) -> Change:
-    """Upsert rows, one per key, on the table's key; those that meet `delete_when` remove theirs."""
-    flagged = rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when)
-    return Change(table.name, "merge", flagged.selectExpr(*table.columns, _DELETED), table.key)
-
-
-def delete(table: Table, keys: DataFrame) -> Change:
-    removals = keys.selectExpr(*table.key, f"true AS {_DELETED}")
-    return Change(table.name, "merge", removals, table.key)
-
-
-@dataclass(frozen=True)
-class Parts:
-    """What a manifest says of one table."""
-
-    schema: dict
-    base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-    def after(self, change: Change) -> "Parts":
-        known = {column["name"] for column in self.schema["fields"]} | {_PATCH, _DELETED}
-        added = [column.jsonValue() for column in change.rows.schema if column.name not in known]
-        schema = {**self.schema, "fields": self.schema["fields"] + added}
-        # Rows appended after a patch must not be hidden by it, so they count as a patch too.
-        if change.mode == "merge" or self.patches:
-            key = list(change.key or self.key)
-            return Parts(schema, self.base, [*self.patches, change.path], key)
-        return Parts(schema, [*self.base, change.path])
-
-
-_NO_PARTS = Parts(StructType().jsonValue())
-
-
-class Tables:
-    """A consistent, read-only set of tables."""
-
-    def __init__(self, spark: SparkSession, parts: Mapping[str, Parts]) -> None:
-        self.spark = spark
-        self._parts = dict(parts)
-
-    def names(self) -> list[str]:
-        return sorted(self._parts)
-
-    def exists(self, table: Table | str) -> bool:
-        return _name(table) in self._parts
-
-    def parts(self, table: Table | str) -> Parts:
-        if not self.exists(table):
-            raise MissingTableError(f"there is no table named {_name(table)}")
-        return self._parts[_name(table)]
-
-    def is_written(self, table: Table | str) -> bool:
-        """Whether the table has any files. One that has none is empty without being read."""
-        parts = self._parts.get(_name(table), _NO_PARTS)
-        return bool(parts.base or parts.patches)
-
-    def read(self, table: Table | str) -> DataFrame:
-        """A declared table by its declared schema, or any table by name with all it stores."""
-        parts = self.parts(table)
-        schema = StructType.fromJson(parts.schema) if isinstance(table, str) else table.schema
-        base = self._scan(parts.base, schema)
-        if not parts.patches:
-            return base
-        current = self._latest_patches(parts, schema).where(f"{_DELETED} IS NOT TRUE")
-        current = current.drop(_PATCH, _DELETED)
-        if not parts.base:
-            return current
-        patched_keys = self._scan(parts.patches, schema).selectExpr(*parts.key)
-        return current.unionByName(base.join(patched_keys, parts.key, "left_anti"))
-
-    def read_as_stored(self, table: Table) -> DataFrame:
-        """A table by the schema in its files, so that it can be checked against the declared one."""
-        parts = self.parts(table)
-        if parts.patches or not parts.base:
-            return self.read(table.name)
-        return self.spark.read.parquet(*parts.base)
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _latest_patches(self, parts: Parts, schema: StructType) -> DataFrame:
-        marked = StructType(list(schema)).add(_PATCH, "long").add(_DELETED, "boolean")
-        patches = self._scan(parts.patches, marked)
-        if len(parts.patches) == 1:
-            return patches
-        age = F.row_number().over(Window.partitionBy(*parts.key).orderBy(F.desc(_PATCH)))
-        return patches.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
 class Warehouse(Tables):
     """The tables of one namespace, as of opening, the last `refresh` or the last own commit.
 
@@ -180,15 +55,11 @@ class Warehouse(Tables):
 
     def refresh(self) -> None:
         """Catch up with commits by others."""
-        version, step = self.version, 1
-        while step:
-            if self._manifest(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self.version:
-            self._parts, self.marks = self._load(version)
-            self.version = version
+        with _MANIFEST_LOCK:
+            version = self._newest_version()
+            if version != self.version:
+                self._parts, self.marks = self._load(version)
+                self.version = version
 
     def at(self, version: int) -> Tables:
         """The tables as an earlier commit left them."""
@@ -203,17 +74,15 @@ class Warehouse(Tables):
 
     def copy_from(self, source: Tables, *tables: Table | str) -> None:
         """Start tables as copies that share the source's files, which are only ever read."""
-        self._publish({_name(table): source.parts(table) for table in tables})
+        self._publish({table_name(table): source.parts(table) for table in tables})
 
     def stage(self, change: Change) -> Change:
         """Write a change without showing it yet, so that later steps can build on its files."""
         if change.path:
             return change
-        path = self._new_path(change.table)
-        rows = change.rows
-        patched = self._parts.get(change.table, _NO_PARTS).patches
-        if change.mode == "merge" or (change.mode == "append" and patched):
-            rows = rows.selectExpr("*", f"{self.version + 1}L AS {_PATCH}")
+        path, rows = self._new_path(change.table), change.rows
+        if self._is_patch(change):
+            rows = rows.selectExpr("*", f"{self.version + 1}L AS {COMMIT}")
         rows.write.parquet(path)
         return dataclasses.replace(change, rows=self._scan([path], change.rows.schema), path=path)
 
@@ -222,15 +91,18 @@ class Warehouse(Tables):
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a commit takes one change per table")
         with ThreadPoolExecutor() as threads:
-            writes = [
-                threads.submit(inheritable_thread_target(self.spark)(self._written), change)
+            writes = {
+                change.table: threads.submit(
+                    inheritable_thread_target(self.spark)(self._parts_after), change
+                )
                 for change in changes
-            ]
-        self._publish(dict(write.result() for write in writes), marks)
+            }
+        self._publish({table: write.result() for table, write in writes.items()}, marks)
 
     def compact(self, table: Table | str) -> None:
         """Rewrite a table as one folder of plain Parquet."""
-        self.commit(replace(_name(table), self.read(_name(table)).hint("rebalance")))
+        name = table_name(table)
+        self.commit(replace(name, self.read(name).hint("rebalance")))
 
     def unused_paths(self) -> list[str]:
         """Folders that the current tables don't need: old versions and unfinished writes."""
@@ -238,12 +110,24 @@ class Warehouse(Tables):
         tables = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
         return sorted({(table / name).path for table in tables for name in table.names()} - used)
 
-    def _written(self, change: Change) -> tuple[str, Parts]:
-        before = self._parts.get(change.table, _NO_PARTS)
-        parts = (_NO_PARTS if change.mode == "replace" else before).after(self.stage(change))
-        if len(parts.patches) >= MAX_PATCHES:
-            parts = self._with_fewer_patches(change.table, parts)
-        return change.table, parts
+    def _is_patch(self, change: Change) -> bool:
+        # Rows appended after a patch must not be hidden by it, so they count as a patch too.
+        is_patched = bool(self._parts.get(change.table, Parts()).patches)
+        return change.mode == "merge" or (change.mode == "append" and is_patched)
+
+    def _parts_after(self, change: Change) -> Parts:
+        """Write a change, and say where its table will lie once that is committed."""
+        before = Parts() if change.mode == "replace" else self._parts.get(change.table, Parts())
+        known = {column["name"] for column in before.schema["fields"]} | {DELETED}
+        added = [column.jsonValue() for column in change.rows.schema if column.name not in known]
+        schema = {**before.schema, "fields": before.schema["fields"] + added}
+        path = self.stage(change).path
+        if not self._is_patch(change):
+            return Parts(schema, [*before.base, path])
+        parts = Parts(schema, before.base, [*before.patches, path], list(change.key or before.key))
+        if len(parts.patches) < MAX_PATCHES:
+            return parts
+        return self._with_fewer_patches(change.table, parts)
 
     def _with_fewer_patches(self, name: str, parts: Parts) -> Parts:
         def size(paths: list[str]) -> int:
@@ -263,27 +147,39 @@ class Warehouse(Tables):
     def _manifest(self, version: int) -> Location:
         return self.folder / MANIFESTS / f"{version:012d}.json"
 
+    def _newest_version(self) -> int:
+        """Doubling steps find it without listing the many manifests that a stream leaves."""
+        version, step = self.version, 1
+        while step:
+            if self._manifest(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def _load(self, version: int) -> tuple[dict[str, Parts], dict[str, Any]]:
         stored = json.loads(self._manifest(version).read_text())
         return {name: Parts(**parts) for name, parts in stored["tables"].items()}, stored["marks"]
 
     def _publish(self, changed: dict[str, Parts], marks: Mapping[str, Any] | None = None) -> None:
+        """Write the next manifest. Commits by others are kept unless they touch the same tables."""
         seen = self._parts
-        self.refresh()
-        overtaken = [name for name in changed if seen.get(name) != self._parts.get(name)]
-        if overtaken:
-            raise ConcurrentWriteError(f"another job changed {', '.join(overtaken)}")
-        parts, all_marks = {**self._parts, **changed}, {**self.marks, **(marks or {})}
-        tables = {name: dataclasses.asdict(entry) for name, entry in parts.items()}
-        manifest = json.dumps({"tables": tables, "marks": all_marks})
-        try:
-            self._manifest(self.version + 1).create(manifest)
-        except FileExistsError as error:
-            raise ConcurrentWriteError("another job committed at the same moment") from error
-        self._parts, self.marks, self.version = parts, all_marks, self.version + 1
+        with _MANIFEST_LOCK:
+            while True:
+                self.refresh()
+                overtaken = [name for name in changed if seen.get(name) != self._parts.get(name)]
+                if overtaken:
+                    raise ConcurrentWriteError(f"another job changed {', '.join(overtaken)}")
+                parts, all_marks = {**self._parts, **changed}, {**self.marks, **(marks or {})}
+                tables = {name: dataclasses.asdict(entry) for name, entry in parts.items()}
+                manifest = json.dumps({"tables": tables, "marks": all_marks})
+                if self._manifest(self.version + 1).create(manifest):
+                    break
+            self._parts, self.marks, self.version = parts, all_marks, self.version + 1
 
 
 def require_identifier(name: str) -> str:
+    """The name itself if it is safe in a path and in SQL; otherwise an error."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain identifier")
     return name

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rolemill.operators import curation, feeds
-from rolemill.plans.curate import stage_merge
+from rolemill.plans.increments import merge_records
 from rolemill.plans.ingest import UNREADABLE_RESPONSES
 from rolemill.schemas import BRONZE, GOLD, INT, LONG, SILVER, TEXT, TIME, Table
-from rolemill.sources.warehouse import Change, Warehouse, append, merge
+from rolemill.session import session_setting
+from rolemill.sources.changes import Change, append, merge
+from rolemill.sources.warehouse import Warehouse
 from rolemill.streaming.runner import start
 
+# Streamed bronze rows also say which response and which of its items they came from.
 TRACED_BRONZE = BRONZE.widened(payload_id=LONG, item_index=INT)
 FEED_HEALTH = Table(
     "feed_health",
@@ -20,6 +23,8 @@ FEED_HEALTH = Table(
     key=("source", "window_start"),
 )
 
+_HEALTH_PARTITIONS = "2"
+
 
 def ingest_responses(
     warehouse: Warehouse, responses: DataFrame, run_id: str, every: str | None = None
@@ -41,14 +46,17 @@ def watch_feed_health(
 ) -> StreamingQuery:
     """Keep hourly counts per feed. Spark's state holds one small row per feed and hour."""
     warehouse.create_missing(FEED_HEALTH)
-    return start(
-        feeds.hourly_health(responses),
-        warehouse,
-        "feed_health",
-        lambda changed_hours: [merge(FEED_HEALTH, changed_hours)],
-        every=every,
-        output_mode="update",
-    )
+    # A stream keeps the number of state partitions that it first started with, and pays for each
+    # in every batch. The parsing before the shuffle still uses all cores.
+    with session_setting(responses.sparkSession, "spark.sql.shuffle.partitions", _HEALTH_PARTITIONS):
+        return start(
+            feeds.hourly_health(responses),
+            warehouse,
+            "feed_health",
+            lambda changed_hours: [merge(FEED_HEALTH, changed_hours)],
+            every=every,
+            output_mode="update",
+        )
 
 
 def curate_arrivals(
@@ -61,7 +69,7 @@ def curate_arrivals(
     """Keep silver and gold current: a record replaces its advert's winner only by beating it."""
     warehouse.create_missing(SILVER, GOLD)
 
-    def handle(batch: DataFrame) -> tuple[Change, Change]:
-        return stage_merge(warehouse, curation.to_bronze(batch, run_id), require_relevance)
+    def handle(batch: DataFrame) -> list[Change]:
+        return merge_records(warehouse, curation.to_bronze(batch, run_id), require_relevance)
 
     return start(records, warehouse, "curate_arrivals", handle, every=every)

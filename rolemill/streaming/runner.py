@@ -9,13 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rolemill.schemas import Table
 from rolemill.session import task_slots
-from rolemill.sources.folders import input_bytes, write_scratch
-from rolemill.sources.warehouse import Change, Tables, Warehouse
+from rolemill.sizing import estimated_bytes
+from rolemill.sources.changes import Change
+from rolemill.sources.folders import write_scratch
+from rolemill.sources.tables import Tables
+from rolemill.sources.warehouse import Warehouse
 
 _BYTES_PER_REPLAYED_FILE = 256 * 1024
 
 
 def utc_now() -> datetime:
+    """The clock that streams use unless they are given another."""
     return datetime.now(timezone.utc)
 
 
@@ -32,16 +36,17 @@ def read_stream(
 def replay(tables: Tables, table: Table, batches: int = 3) -> DataFrame:
     """A whole stored table as a stream of about `batches` batches, as for a backfill.
 
-    A folder with enough files is read in place. Anything else is first dealt into enough files.
+    A folder with enough files is read in place. Anything else is first cut into enough files.
     """
     rows, parts = tables.read(table), tables.parts(table)
-    files = len(rows.inputFiles())
-    if files >= batches and len(parts.base) == 1 and not parts.patches:
-        return read_stream(tables.spark, table, parts.base[0], math.ceil(files / batches))
-    worthwhile = input_bytes(rows) / batches / _BYTES_PER_REPLAYED_FILE
-    per_batch = math.ceil(min(worthwhile, task_slots(tables.spark))) if files else 1
-    folder = write_scratch(rows.repartition(batches * per_batch))
-    return read_stream(tables.spark, table, folder, per_batch)
+    if len(parts.base) == 1 and not parts.patches and len(rows.inputFiles()) >= batches:
+        folder = parts.base[0]
+    else:
+        files_per_batch = 1 + estimated_bytes(rows) // batches // _BYTES_PER_REPLAYED_FILE
+        wanted_files = batches * min(files_per_batch, task_slots(tables.spark))
+        folder = write_scratch(rows, max_rows_per_file=math.ceil(rows.count() / wanted_files))
+    files = len(tables.spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return read_stream(tables.spark, table, folder, math.ceil(files / batches))
 
 
 def start(

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rolemill import rules
-from rolemill.operators import commands as checks
-from rolemill.operators.applications import idle_spells
-from rolemill.operators.commands import PAIR
+from rolemill.operators.commands import accepted
+from rolemill.operators.history import idle_spells
 from rolemill.operators.skew import lookup
-from rolemill.plans.track import TRACKER_TABLES, apply_commands
-from rolemill.schemas import LONG, PROFILES, SERVED_JOBS, TEXT, TIME, Table
-from rolemill.sources.warehouse import Warehouse, append, merge
+from rolemill.plans.track import TRACKER_TABLES, apply_commands, check_writes
+from rolemill.schemas import LONG, PAIR, TEXT, TIME, Table
+from rolemill.sources.changes import append, merge
+from rolemill.sources.warehouse import Warehouse
 from rolemill.streaming.runner import start, utc_now
 
 _MOVE = dict(seq=LONG, profile_id=LONG, job_id=TEXT, stage=TEXT)
@@ -56,24 +56,24 @@ def watch_for_stale_applications(
 
 
 def update_alerts(warehouse: Warehouse, commands: DataFrame, now: datetime) -> None:
-    """Judge anew the applications that the commands move, or whose week has run out since last time.
+    """Judge anew the applications that the commands move, or whose week has since run out.
 
     A late move can cut an earlier wait short, so alerts are corrected and withdrawn as well.
     """
     known = warehouse.read(STAGE_MOVES)
-    checked = checks.check_writes(commands, warehouse.read(SERVED_JOBS), warehouse.read(PROFILES))
-    unseen = checks.accepted(checked, "stage").join(known, "seq", "left_anti")
-    new = warehouse.stage(append(STAGE_MOVES, unseen))
+    seen = warehouse.read(STAGE_MOVES, matching=commands.select("seq"))
+    moves = accepted(check_writes(warehouse, commands), "stage").selectExpr(*STAGE_MOVES.columns)
+    new = warehouse.stage(append(STAGE_MOVES, moves.distinct().join(seen, "seq", "left_anti")))
 
     judged_at = datetime.fromisoformat(warehouse.marks.get(_JUDGED_AT, now.isoformat()))
     week = timedelta(days=rules.STALE_DAYS)
     affected = new.rows
     if judged_at < now:
         affected = affected.union(known.where(F.col("ts").between(judged_at - week, now - week)))
-    earlier = lookup(known, affected.select(PAIR).distinct(), PAIR, "left_semi", spread_by="seq")
-    moves = earlier.selectExpr("*", "true AS was_judged").unionByName(
+    earlier = lookup(known, affected.select(PAIR).distinct(), PAIR, "left_semi", salt_by="seq")
+    timelines = earlier.selectExpr("*", "true AS was_judged").unionByName(
         new.rows.selectExpr("*", "false AS was_judged")
     )
-    verdicts = idle_spells(moves, now).where("went_stale OR was_judged")
+    verdicts = idle_spells(timelines, now).where("went_stale OR was_judged")
     alerts = merge(STALE_ALERTS, verdicts, delete_when=~F.col("went_stale"))
     warehouse.commit(new, alerts, marks={_JUDGED_AT: now.isoformat()})

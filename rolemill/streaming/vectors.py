@@ -11,7 +11,8 @@ from rolemill.operators.search import JOB_SEARCH, MOST_RESULTS
 from rolemill.plans import embed
 from rolemill.rules import WEB
 from rolemill.schemas import DOUBLE, INT, JOB_EMBEDDINGS, LONG, SERVED_JOBS, TEXT, Table
-from rolemill.sources.warehouse import Change, Warehouse, replace
+from rolemill.sources.changes import Change, replace
+from rolemill.sources.warehouse import Warehouse
 from rolemill.streaming.runner import start, utc_now
 
 STANDING_MATCHES = Table(
@@ -50,12 +51,12 @@ def follow_standing_searches(
     A job's similarity can only rise, so the present lists are all the state that is needed.
     """
     warehouse.create_missing(STANDING_MATCHES)
-    seekers = search.as_seekers(search.accepted(search.prepare_requests(requests), WEB), "k")
+    queries = search.as_queries(search.accepted(search.prepare_requests(requests), WEB), "k")
 
     def handle(batch: DataFrame) -> list[Change]:
         arrived = chunks.searchable(batch, warehouse.read(SERVED_JOBS), model_name)
         held = warehouse.read(STANDING_MATCHES).drop("match_rank")
-        contenders = JOB_SEARCH.candidates(seekers, arrived).unionByName(held)
+        contenders = JOB_SEARCH.candidates(queries, arrived).unionByName(held)
         return [replace(STANDING_MATCHES, JOB_SEARCH.best(contenders, MOST_RESULTS, "match_rank"))]
 
     return start(vectors, warehouse, "standing_searches", handle, every=every)
