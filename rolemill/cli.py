@@ -1,0 +1,402 @@
+"""The command line: `python -m rolemill <job> ...`, or the same under spark-submit.
+
+Every job takes the warehouse that it writes to as `--target`, and prints its report as JSON.
+"""
+
+import argparse
+import dataclasses
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rolemill import schemas
+from rolemill.functions.encoders import Encoder, HashingEncoder, OnnxEncoder, SentenceEncoder
+from rolemill.operators.search import encode_requests
+from rolemill.plans import (
+    curate,
+    embed,
+    increments,
+    index,
+    profiles,
+    publish,
+    refresh,
+    search,
+    setup,
+    track,
+)
+from rolemill.queries.catalog import named_queries
+from rolemill.rules import AGENT, WEB, Chunking
+from rolemill.session import build_session
+from rolemill.sources import exports
+from rolemill.sources.feeds import read_landing_folder
+from rolemill.sources.inputs import open_tables
+from rolemill.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
+from rolemill.streaming import feeds as feed_streams
+from rolemill.streaming import tracker as tracker_streams
+from rolemill.streaming import vectors as vector_streams
+from rolemill.streaming.runner import read_stream, utc_now
+
+
+@dataclasses.dataclass(frozen=True)
+class Run:
+    """A session and the parsed options, with the inputs that several jobs derive from them."""
+
+    spark: SparkSession
+    options: argparse.Namespace
+
+    def warehouse(self) -> Warehouse:
+        """The target."""
+        return Warehouse(self.spark, self.options.target, self.options.namespace)
+
+    def input(self, table: schemas.Table) -> DataFrame:
+        """The Parquet input, checked against the table's declared columns."""
+        return table.conform(self.spark.read.parquet(self.options.input))
+
+    def responses(self) -> DataFrame:
+        """Feed responses, from a landing folder of JSON files or from a Parquet table."""
+        if self.options.landing:
+            return read_landing_folder(self.spark, self.options.input)
+        return self.input(schemas.FEED_PAYLOADS)
+
+    def arrivals(self, table: schemas.Table) -> DataFrame:
+        """The Parquet files that land in the input folder, as a stream."""
+        return read_stream(self.spark, table, self.options.input, self.options.files_per_batch)
+
+    def encoder(self) -> Encoder:
+        """The chosen model, or the hashing encoder if none was named."""
+        if self.options.onnx:
+            return OnnxEncoder(*self.options.onnx)
+        if self.options.sentence_model:
+            return SentenceEncoder(self.options.sentence_model)
+        return HashingEncoder()
+
+    def model(self) -> embed.Model:
+        """The encoder with its name and chunk settings."""
+        chunking = Chunking(self.options.chunk_size, self.options.chunk_overlap)
+        return embed.Model(self.options.model_name, self.encoder(), chunking)
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=timezone.utc)
+
+
+def _option(name: str, about: str, **settings: Any) -> dict[str, dict[str, Any]]:
+    return {name: {"help": about, **settings}}
+
+
+def _switch(name: str, about: str) -> dict[str, dict[str, Any]]:
+    return _option(name, about, action="store_true")
+
+
+_TARGET = {
+    **_option("--target", "root folder of the warehouse", required=True),
+    **_option("--namespace", "namespace in the warehouse", default=DEFAULT_NAMESPACE),
+}
+_INPUT = _option("--input", "file or folder to read", required=True)
+_RESPONSES = _INPUT | _switch("--landing", "the input holds <feed>/<payload_id>.json files")
+_RUN_ID = _option("--run-id", "stamped on every row that the run writes", required=True)
+_RELEVANCE = _switch("--require-relevance", "admit only data and AI roles to gold")
+_TABLE = _option("--table", "name of the table", default=schemas.SERVED_JOBS.name)
+_MODEL_NAME = _option("--model-name", "name under which the vectors are stored", required=True)
+_ENCODER = {
+    **_option("--onnx", "encode with an ONNX model", nargs=2, metavar=("MODEL", "TOKENIZER")),
+    **_option("--sentence-model", "encode with this sentence-transformers model"),
+}
+_MODEL = {
+    **_MODEL_NAME,
+    **_ENCODER,
+    **_option("--chunk-size", "characters per chunk", type=int, default=Chunking.size),
+    **_option("--chunk-overlap", "characters that chunks share", type=int, default=Chunking.overlap),
+}
+_STREAM = {
+    **_TARGET,
+    **_INPUT,
+    **_option("--every", "interval such as '1 minute'; without it, stop once caught up"),
+    **_option("--files-per-batch", "the most new files that one batch takes", type=int),
+}
+
+Job = Callable[[Run], Any]
+_JOBS: dict[Job, dict[str, dict[str, Any]]] = {}
+
+
+def _job(*options: dict[str, dict[str, Any]]) -> Callable[[Job], Job]:
+    """Offer a function as a subcommand of its own name, with its docstring as the help."""
+
+    def register(job: Job) -> Job:
+        _JOBS[job] = {name: settings for group in options for name, settings in group.items()}
+        return job
+
+    return register
+
+
+@_job(_TARGET, _option("--adopt", "folder of <table>.parquet exports to start absent tables from"))
+def init(run: Run) -> list[dict]:
+    """Create the operational tables that are absent."""
+    warehouse = run.warehouse()
+    if run.options.adopt:
+        exported = open_tables(run.spark, run.options.adopt)
+        warehouse.copy_from(exported, *set(exported.names()).difference(warehouse.names()))
+    return [row.asDict() for row in setup.create_operational_tables(warehouse).collect()]
+
+
+@_job(_TARGET, _RESPONSES, _RUN_ID, _RELEVANCE)
+def curate_feeds(run: Run) -> curate.CurationReport:
+    """Replace bronze, silver and gold from feed responses."""
+    run_id, required = run.options.run_id, run.options.require_relevance
+    return curate.curate_responses(
+        run.warehouse(), run.responses(), run_id, require_relevance=required
+    )
+
+
+@_job(_TARGET, _INPUT, _RUN_ID, _RELEVANCE)
+def curate_postings(run: Run) -> curate.CurationReport:
+    """Replace bronze, silver and gold from normalized records."""
+    run_id, required = run.options.run_id, run.options.require_relevance
+    records = run.input(schemas.RAW_POSTINGS)
+    return curate.curate_records(run.warehouse(), records, run_id, require_relevance=required)
+
+
+@_job(_TARGET, _INPUT, _RUN_ID)
+def curate_by_month(run: Run) -> list[dict]:
+    """Merge the months of normalized records that are new into silver and gold."""
+    records = run.input(schemas.RAW_POSTINGS)
+    runs = increments.curate_by_month(run.warehouse(), records, run.options.run_id)
+    return [row.asDict() for row in runs.collect()]
+
+
+@_job(
+    _TARGET,
+    _option("--source", "root of the warehouse that holds gold; by default the target"),
+    _switch("--changes-only", "merge what changed instead of writing a full snapshot"),
+)
+def publish_gold(run: Run) -> dict:
+    """Bring gold to the serving table, refusing ids that several gold rows hold."""
+    source = Warehouse(run.spark, run.options.source or run.options.target, run.options.namespace)
+    warehouse = run.warehouse()
+    write = publish.publish_changes if run.options.changes_only else publish.publish_snapshot
+    write(warehouse, source.read(schemas.GOLD))
+    return {"refused_ids": warehouse.read(publish.REFUSED_IDS).count()}
+
+
+@_job(_TARGET, _MODEL, _option("--limit", "embed only the most urgent jobs", type=int))
+def embed_pending(run: Run) -> embed.EmbeddingReport:
+    """Embed the served jobs that have no vectors of the model."""
+    warehouse = run.warehouse()
+    jobs = warehouse.read(schemas.SERVED_JOBS.name)
+    return embed.embed_pending(warehouse, jobs, run.model(), utc_now(), run.options.limit)
+
+
+@_job(_TARGET, _MODEL)
+def embed_outdated(run: Run) -> embed.EmbeddingReport:
+    """Embed again the served jobs whose record is newer than their vectors."""
+    warehouse = run.warehouse()
+    jobs = warehouse.read(schemas.SERVED_JOBS.name)
+    return embed.embed_outdated(warehouse, jobs, run.model(), utc_now())
+
+
+@_job(_TARGET, _MODEL_NAME)
+def prune_vectors(run: Run) -> dict:
+    """Remove unsound vectors, those of other models and those of jobs no longer served."""
+    warehouse = run.warehouse()
+    jobs = warehouse.read(schemas.SERVED_JOBS)
+    return _tally(embed.prune_vectors(warehouse, jobs, run.options.model_name), "reason")
+
+
+@_job(_TARGET, _RESPONSES, _RUN_ID, _MODEL)
+def refresh_serving(run: Run) -> dict:
+    """Curate, publish and embed. Started again under the same run id, it resumes."""
+    stages = refresh.refresh_serving(
+        run.warehouse(), run.responses(), run.options.run_id, run.model(), utc_now()
+    )
+    return {"stages_run": stages}
+
+
+@_job(_TARGET, _MODEL_NAME)
+def build_index(run: Run) -> dict:
+    """Store an index of the searchable vectors of the model."""
+    warehouse = run.warehouse()
+    built = index.build_index(warehouse, search.searchable_chunks(warehouse, run.options.model_name))
+    return {"cells": len(built.cells), "usual_probes": built.usual_probes}
+
+
+@_job(
+    _TARGET,
+    _INPUT,
+    _MODEL_NAME,
+    _option("--channel", "whose requests to answer", choices=("web", "agent"), default="web"),
+    _switch("--indexed", "search the stored index instead of all vectors"),
+    _option("--probes", "cells of the index that each request looks into", type=int),
+    _switch("--encode", "encode each query's text instead of using its stored vector"),
+    _ENCODER,
+)
+def search_jobs(run: Run) -> dict:
+    """Answer a table of search requests, and store the matches and the rejected requests."""
+    warehouse, requests = run.warehouse(), run.input(schemas.SEARCH_REQUESTS)
+    if run.options.encode:
+        requests = encode_requests(requests, run.encoder())
+    if run.options.indexed:
+        retrieve = search.indexed_retrieval(index.load_index(warehouse), run.options.probes)
+    else:
+        vectors = search.searchable_chunks(warehouse, run.options.model_name)
+        retrieve = search.exact_retrieval(vectors)
+    channel = AGENT if run.options.channel == AGENT.name else WEB
+    search.answer_requests(warehouse, requests, retrieve, channel).store(warehouse)
+    written = (search.SEARCH_MATCHES, search.REJECTED_REQUESTS)
+    return {table: warehouse.read(table).count() for table in written}
+
+
+@_job(_TARGET, _INPUT)
+def apply_commands(run: Run) -> dict:
+    """Apply bookmarks, stage moves and notes to the tracker tables."""
+    checked = track.apply_commands(run.warehouse(), run.input(schemas.TRACKER_COMMANDS))
+    return _tally(checked.fillna({"error": "accepted"}), "error")
+
+
+@_job(_TARGET, _INPUT)
+def save_profiles(run: Run) -> dict:
+    """Apply the saves among profile requests: replace known profiles and insert the others."""
+    applied = profiles.save_profiles(run.warehouse(), run.input(schemas.PROFILE_REQUESTS))
+    return _tally(applied.selectExpr("if(is_new, 'inserted', 'replaced') AS outcome"), "outcome")
+
+
+@_job(_TARGET, _INPUT)
+def ensure_profiles(run: Run) -> dict:
+    """Create a profile for each requested display name that has none."""
+    resolved = profiles.ensure_profiles(run.warehouse(), run.input(schemas.PROFILE_REQUESTS))
+    return {"created": resolved.where("creator_id = request_id").count()}
+
+
+@_job(_TARGET, _INPUT)
+def delete_profiles(run: Run) -> dict:
+    """Delete the requested profiles with everything that belongs to them."""
+    removed = profiles.delete_profiles(run.warehouse(), run.input(schemas.PROFILE_REQUESTS))
+    return _tally(removed, "table_name")
+
+
+@_job(_STREAM, _RUN_ID)
+def stream_responses(run: Run) -> None:
+    """Append the postings of landing feed responses to bronze."""
+    responses, options = run.arrivals(schemas.FEED_PAYLOADS), run.options
+    stream = feed_streams.ingest_responses(run.warehouse(), responses, options.run_id, options.every)
+    stream.awaitTermination()
+
+
+@_job(_STREAM)
+def stream_feed_health(run: Run) -> None:
+    """Keep hourly counts of landing feed responses."""
+    responses = run.arrivals(schemas.FEED_PAYLOADS)
+    feed_streams.watch_feed_health(run.warehouse(), responses, run.options.every).awaitTermination()
+
+
+@_job(_STREAM, _RUN_ID, _RELEVANCE)
+def stream_curation(run: Run) -> None:
+    """Keep silver and gold current as normalized records arrive."""
+    records, options = run.arrivals(schemas.RAW_POSTINGS), run.options
+    feed_streams.curate_arrivals(
+        run.warehouse(), records, options.run_id, options.every, options.require_relevance
+    ).awaitTermination()
+
+
+@_job(_STREAM, _MODEL)
+def stream_embeddings(run: Run) -> None:
+    """Embed served jobs as they arrive."""
+    jobs, every = run.arrivals(schemas.SERVED_JOBS), run.options.every
+    vector_streams.embed_arrivals(run.warehouse(), jobs, run.model(), every).awaitTermination()
+
+
+@_job(_STREAM, _MODEL_NAME, _option("--requests", "table of standing searches", required=True))
+def stream_searches(run: Run) -> None:
+    """Keep the nearest jobs of standing searches current as vectors arrive."""
+    vectors, options = run.arrivals(schemas.JOB_EMBEDDINGS), run.options
+    requests = schemas.SEARCH_REQUESTS.conform(run.spark.read.parquet(options.requests))
+    vector_streams.follow_standing_searches(
+        run.warehouse(), vectors, requests, options.model_name, options.every
+    ).awaitTermination()
+
+
+@_job(_STREAM)
+def stream_commands(run: Run) -> None:
+    """Apply tracker commands as they arrive."""
+    commands = run.arrivals(schemas.TRACKER_COMMANDS)
+    tracker_streams.track_commands(run.warehouse(), commands, run.options.every).awaitTermination()
+
+
+@_job(_STREAM)
+def stream_stale_alerts(run: Run) -> None:
+    """Raise and clear alerts for idle applications as tracker commands arrive."""
+    commands, every = run.arrivals(schemas.TRACKER_COMMANDS), run.options.every
+    stream = tracker_streams.watch_for_stale_applications(run.warehouse(), commands, every)
+    stream.awaitTermination()
+
+
+@_job(_TARGET, _TABLE)
+def export_json(run: Run) -> dict:
+    """Write a table as JSON lines."""
+    return {"folder": exports.export_json(run.warehouse(), run.options.table)}
+
+
+@_job(_TARGET, _TABLE, _option("--database", "catalog namespace of the view", required=True))
+def register_view(run: Run) -> dict:
+    """Show a table's present state to SQL users as a view in the session's catalog."""
+    options = run.options
+    return {"view": exports.register_in_catalog(run.warehouse(), options.table, options.database)}
+
+
+@_job(_TARGET, _TABLE)
+def compact(run: Run) -> dict:
+    """Rewrite a table as one folder, and list the folders that no table needs any more."""
+    warehouse = run.warehouse()
+    warehouse.compact(run.options.table)
+    return {"unused": warehouse.unused_paths()}
+
+
+@_job(
+    _option("name", "the query", choices=named_queries(), metavar="NAME"),
+    _option("--tables", "a warehouse's namespace folder, or <table>.parquet files", required=True),
+    _option("--output", "new folder for the result; without it, the first rows are shown"),
+    _option("--format", "format of the output", default="parquet"),
+    _option("--model-name", "the vectors' model, for queries that use one"),
+    _option("--as-of", "ISO time, for queries that look at the clock", type=_instant),
+)
+def query(run: Run) -> None:
+    """Run a named query. It never changes the tables that it reads."""
+    options, function = run.options, named_queries()[run.options.name]
+    given = {"model_name": options.model_name, "as_of": options.as_of}
+    accepted = inspect.signature(function).parameters
+    arguments = {name: value for name, value in given.items() if value and name in accepted}
+    result = function(run.spark, options.tables, **arguments)
+    if options.output:
+        result.write.format(options.format).option("header", True).save(options.output)
+    else:
+        result.show()
+
+
+def _tally(rows: DataFrame, category: str) -> dict[str, int]:
+    """The number of rows for each of a column's few values."""
+    return dict(sorted(rows.groupBy(category).count().collect()))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("rolemill", description="Curate, match and track job postings.")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    for job, options in _JOBS.items():
+        name = job.__name__.replace("_", "-")
+        subparser = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
+        for option, settings in options.items():
+            subparser.add_argument(option, **settings)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print its report."""
+    options = _parser().parse_args(arguments)
+    report = options.job(Run(build_session(master=options.master), options))
+    if report is not None:
+        print(json.dumps(report, default=dataclasses.asdict))

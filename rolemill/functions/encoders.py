@@ -1,8 +1,9 @@
 """Text encoders. Any object with a `load` method that returns a batch function will do."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import batched
 from typing import Protocol
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rolemill.functions.matrices import to_lists, unit_rows
+from rolemill.functions.matrices import sum_by_key, to_lists, unit_rows
 from rolemill.rules import VECTOR_WIDTH
 from rolemill.schemas import VECTOR
 
@@ -23,6 +24,8 @@ _PUNCTUATION = ".,;:!?'\"()[]{}"
 
 
 class Encoder(Protocol):
+    """A picklable description of a model. The model itself is loaded on the executors."""
+
     def load(self) -> EncodeBatch:
         """Called once in each task. The result maps texts to one row of numbers per text."""
 
@@ -52,6 +55,51 @@ class SentenceEncoder:
         return lambda texts: model.encode(texts, batch_size=self.batch_size)
 
 
+@dataclass(frozen=True)
+class OnnxEncoder:
+    """A sentence model exported to ONNX, whose token vectors are averaged over the whole text.
+
+    Executors need `onnxruntime`, `tokenizers` and both files, for example through `--files`.
+    A text of more than `max_tokens` passes through the model in several windows.
+    """
+
+    model_path: str
+    tokenizer_path: str
+    max_tokens: int = 256
+    batch_size: int = 32
+
+    def load(self) -> EncodeBatch:
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.tokenizer_path)
+        tokenizer.enable_truncation(self.max_tokens)
+        tokenizer.no_padding()
+        # Spark already runs one task on each core.
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(self.model_path, options)
+
+        def token_sums(windows: Sequence[list[int]]) -> np.ndarray:
+            ids = np.zeros((len(windows), max(map(len, windows))), np.int64)
+            mask = np.zeros_like(ids)
+            for row, window in enumerate(windows):
+                ids[row, : len(window)], mask[row, : len(window)] = window, 1
+            inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": 0 * ids}
+            wanted = {given.name: inputs[given.name] for given in session.get_inputs()}
+            return np.einsum("wtd,wt->wd", session.run(None, wanted)[0], mask)
+
+        def encode_texts(texts: list[str]) -> np.ndarray:
+            firsts = enumerate(map(tokenizer.encode, texts))
+            numbered = [(n, part.ids) for n, first in firsts for part in (first, *first.overflowing)]
+            # Windows of like length need the least padding.
+            numbers, windows = zip(*sorted(numbered, key=lambda entry: len(entry[1])))
+            sums = np.concatenate([token_sums(some) for some in batched(windows, self.batch_size)])
+            return sum_by_key(np.array(numbers), sums)[1]
+
+        return encode_texts
+
+
 def _hash_words(texts: list[str]) -> np.ndarray:
     pieces = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
     words = pc.utf8_trim(pieces.flatten(), _PUNCTUATION).dictionary_encode()

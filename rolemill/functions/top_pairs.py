@@ -53,7 +53,8 @@ def top_pairs(queries: pa.Table, targets: pa.Table, owners: np.ndarray | None =
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """For each vector, the numbers of its `count` most similar unit-length centres, best first."""
-    i, j, rough = _shortlist(unit_rows(vectors), centres, np.full(len(vectors), count))
+    wanted = np.full(len(vectors), count)
+    i, j, rough = _shortlist(unit_rows(vectors), centres.astype(np.float32), wanted)
     similarity = rough.astype(np.float64)
     close_call = np.bincount(i)[i] > count
     similarity[close_call] = cosines(vectors, centres, i[close_call], j[close_call])

@@ -164,12 +164,13 @@ def _step(
         matrix = to_matrix(batch["embedding"])
         cell = nearest_centres(matrix, now)[:, 0]
         former_cell = cell if before is None else nearest_centres(matrix, before)[:, 0]
-        return cell, np.column_stack([unit_rows(matrix), np.ones(len(cell)), cell != former_cell])
+        units = unit_rows(matrix, np.float64)
+        return cell, np.column_stack([units, np.ones(len(cell)), cell != former_cell])
 
     sums = collect_sums(vectors, by_cell, (len(anchors), anchors.shape[1] + 2))
     shared.destroy()
     totals, sizes, moved = sums[:, :-2], sums[:, -2].astype(np.int64), sums[:, -1]
     has_direction = totals.any(axis=1)
-    centres = anchors.copy()
-    centres[has_direction] = unit_rows(totals[has_direction])
+    centres = anchors.astype(np.float64)
+    centres[has_direction] = unit_rows(totals[has_direction], np.float64)
     return Cells(anchors, centres, sizes), moved.sum() / sizes.sum()

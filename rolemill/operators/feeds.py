@@ -25,6 +25,10 @@ _TEXT_FIELDS = (
 )
 
 
+def _is_of(feeds: Sequence[Feed]) -> Column:
+    return F.col("source").isin([feed.name for feed in feeds])
+
+
 def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | None]) -> Column:
     """The value that the row's own feed defines, or null."""
     branches = [(feed, value(feed)) for feed in feeds]
@@ -55,10 +59,12 @@ def _native_id(item: Column, feeds: Sequence[Feed]) -> Column:
 
 
 def _fate(item: Column, feeds: Sequence[Feed]) -> Column:
-    notice = _by_feed(feeds, lambda feed: feed.notice_key and js.field(item, f"$.{feed.notice_key}"))
+    def notice(feed: Feed) -> Column | None:
+        return js.field(item, f"$.{feed.notice_key}") if feed.notice_key else None
+
     return (
         F.when(~js.is_object(item), "not_object")
-        .when(notice.isNotNull(), "notice")
+        .when(_by_feed(feeds, notice).isNotNull(), "notice")
         .when(_native_id(item, feeds) != "", "kept")
         .otherwise("no_id")
     )
@@ -72,7 +78,7 @@ def _parsed(responses: DataFrame) -> DataFrame:
 def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add each response's `status`, its number of `elements` and of job `records` among them."""
     status = (
-        F.when(~F.col("source").isin(*(feed.name for feed in feeds)), "unknown_source")
+        F.when(~_is_of(feeds), "unknown_source")
         .when(F.isnull("_document"), "bad_json")
         .when(F.isnull("_entries"), "bad_shape")
         .otherwise("ok")
@@ -99,7 +105,7 @@ def unreadable_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) ->
 
 def split_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row per entry of each readable response: `item_index`, `item`, `fate` and its id."""
-    known = responses.where(F.col("source").isin(*(feed.name for feed in feeds)))
+    known = responses.where(_is_of(feeds) & F.isnotnull("body"))
     origin = [name for name in responses.columns if name != "body"]
     item = F.col("item")
     return (
@@ -113,7 +119,7 @@ def split_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFram
 def to_postings(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every job record of the responses as a posting with no null field. Repeats stay."""
     item = F.col("item")
-    is_html = F.col("source").isin([feed.name for feed in feeds if feed.sends_html])
+    is_html = _is_of([feed for feed in feeds if feed.sends_html])
     default_location = _by_feed(feeds, lambda feed: F.lit(feed.default_location))
     description = or_empty("description")
     plain_text = html_to_text(F.when(is_html, description))

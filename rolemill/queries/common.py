@@ -1,12 +1,31 @@
-"""The parameters that named queries run with, and the flat form of their results."""
+"""What named queries share: default parameters, common inputs and the flat form of results."""
 
+from dataclasses import asdict
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemill.schemas import Table
+from rolemill.operators.curation import to_bronze, to_silver
+from rolemill.operators.skills import typed_skills
+from rolemill.plans.curate import CurationReport
+from rolemill.plans.embed import EmbeddingReport
+from rolemill.schemas import (
+    APPLICATIONS,
+    LONG,
+    PAIR,
+    PROFILES,
+    RAW_POSTINGS,
+    SAVED_JOBS,
+    SERVED_JOBS,
+    SKILLS,
+    TEXT,
+    Table,
+    struct_of,
+)
+from rolemill.session import local_frame
 from rolemill.sizing import spread
 from rolemill.sources.inputs import open_tables
+from rolemill.sources.tables import Tables
 
 RUN_ID = "run-1"
 CURRENT_MODEL = "enc-v2"
@@ -32,6 +51,29 @@ def flat(rows: DataFrame, columns: str) -> DataFrame:
     return rows.selectExpr(*map(shown, columns.split()))
 
 
+def report_frame(spark: SparkSession, report: CurationReport | EmbeddingReport) -> DataFrame:
+    """A job's report of counts and names as one row."""
+    values = asdict(report)
+    kinds = {name: TEXT if isinstance(value, str) else LONG for name, value in values.items()}
+    return local_frame(spark, [values.values()], struct_of(**kinds))
+
+
 def read_texts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table whose long texts are about to be scanned, spread over the cores."""
     return spread(open_tables(spark, data_dir).read(table))
+
+
+def curated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver layer of the normalized records, not yet written."""
+    return to_silver(to_bronze(read_texts(spark, data_dir, RAW_POSTINGS), RUN_ID))
+
+
+def jobs_and_own_skills(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The served jobs, and the skills of each profile as they are compared with a job's."""
+    own = typed_skills(tables.read(PROFILES), tables.read(SKILLS))
+    return spread(tables.read(SERVED_JOBS)), own
+
+
+def picked_jobs(tables: Tables) -> DataFrame:
+    """The profile and job of every bookmark and every application."""
+    return tables.read(SAVED_JOBS).select(PAIR).union(tables.read(APPLICATIONS).select(PAIR))

@@ -1,16 +1,13 @@
 """Queries that score and deduplicate records, and the curation runs."""
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemill.operators import curation
 from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.plans import curate
 from rolemill.plans.increments import curate_by_month
-from rolemill.queries.common import RUN_ID, flat, read_texts
+from rolemill.queries.common import RUN_ID, curated_silver, flat, read_texts, report_frame
 from rolemill.schemas import FEED_PAYLOADS, GOLD, RAW_POSTINGS
-from rolemill.session import local_frame
 from rolemill.sizing import spread
 from rolemill.sources.inputs import open_tables, scratch_warehouse
 from rolemill.streaming.feeds import curate_arrivals
@@ -19,15 +16,6 @@ from rolemill.streaming.runner import replay
 _GOLD_COLUMNS = " ".join(GOLD.columns)
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.to_silver(curation.to_bronze(read_texts(spark, data_dir, RAW_POSTINGS), RUN_ID))
-
-
-def curated_gold(spark: SparkSession, data_dir: str, require_relevance: bool = False) -> DataFrame:
-    """Gold with its lists still lists."""
-    return curation.to_gold(_silver(spark, data_dir), require_relevance)
-
-
 def bronze_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, stamped with the run and with its times parsed. No records is an error."""
     records = curate.require_records(open_tables(spark, data_dir).read(RAW_POSTINGS))
@@ -61,7 +49,7 @@ def posting_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best record of each advert with its scores, low quality included."""
     return flat(
-        _silver(spark, data_dir),
+        curated_silver(spark, data_dir),
         "dedup_key job_id source company title location description_text published_at ingested_at"
         " quality_score relevance_score quality_flags extracted_skills is_high_quality"
         " is_data_ai_role",
@@ -70,7 +58,7 @@ def silver_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_postings(spark: SparkSession, data_dir: str, require_relevance: bool = False) -> DataFrame:
     """The trusted, deduplicated postings; optionally data and AI roles only."""
-    return flat(curated_gold(spark, data_dir, require_relevance), _GOLD_COLUMNS)
+    return flat(curation.to_gold(curated_silver(spark, data_dir), require_relevance), _GOLD_COLUMNS)
 
 
 def rejected_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +70,7 @@ def curate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze, silver and gold from normalized records, and report the run's counts."""
     records = spread(open_tables(spark, data_dir).read_as_stored(RAW_POSTINGS))
     report = curate.curate_records(scratch_warehouse(spark), records, RUN_ID)
-    return local_frame(
-        spark,
-        [astuple(report)],
-        "run_id string, bronze_rows long, silver_rows long, gold_rows long,"
-        " low_quality_rows long, data_ai_rows long, gold_table string",
-    )
+    return report_frame(spark, report)
 
 
 def curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,14 @@ STREAM_CURATION = GOLD_POSTINGS
 
 CURATE_FEEDS = f"WITH {FEED_LAYERS} {_GOLD_ROWS}"
 
+# Gold's folder differs from run to run, so this leaves it out.
+CURATION_COUNTS = f"""WITH {RECORDS}, {LAYERS}
+SELECT 'run-1' AS run_id, (SELECT count(*) FROM raw_postings) AS bronze_rows,
+    count(*) AS silver_rows, (SELECT count(*) FROM gold) AS gold_rows,
+    count(*) FILTER (quality_score < 65) AS low_quality_rows,
+    count(*) FILTER (relevance_score >= 55) AS data_ai_rows
+FROM silver"""
+
 REJECTED_POSTINGS = f"""WITH {RECORDS}, {LAYERS}
 SELECT r.job_id, if(count(gold.job_id) > 0, 'duplicate', 'low_quality') AS reason,
     min(gold.job_id) AS replaced_by, count(*) AS records, max(r.quality_score) AS best_quality

@@ -7,7 +7,14 @@ from rolemill.functions.encoders import Encoder, HashingEncoder
 from rolemill.functions.text import is_blank
 from rolemill.operators import chunks, search
 from rolemill.plans import embed
-from rolemill.queries.common import CURRENT_MODEL, NEXT_MODEL, PERIOD_END, flat, read_texts
+from rolemill.queries.common import (
+    CURRENT_MODEL,
+    NEXT_MODEL,
+    PERIOD_END,
+    flat,
+    read_texts,
+    report_frame,
+)
 from rolemill.rules import Chunking
 from rolemill.schemas import JOB_EMBEDDINGS, SEARCH_REQUESTS, SERVED_JOBS
 from rolemill.sizing import spread
@@ -28,6 +35,10 @@ def _added_vectors(before: Tables, after: Tables) -> DataFrame:
     return flat(added, "job_id chunk_index chunk_text model_name embedding")
 
 
+def _pending(tables: Tables, model_name: str) -> DataFrame:
+    return chunks.pending_jobs(tables.read(SERVED_JOBS), tables.read(JOB_EMBEDDINGS), model_name)
+
+
 def semantic_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled text that stands for each served job before the encoder."""
     return chunks.job_texts(read_texts(spark, data_dir, SERVED_JOBS))
@@ -38,11 +49,19 @@ def chunk_text(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking
     return chunks.job_chunks(read_texts(spark, data_dir, SERVED_JOBS), chunking)
 
 
-def embedding_backlog(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+def unembedded_postings(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """All served jobs that search can't find yet, because they have no vector of the model."""
+    pending = _pending(open_tables(spark, data_dir), model_name)
+    return flat(pending, "job_id source company title published_at ingested_at")
+
+
+def embedding_backlog(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, limit: int = 500
+) -> DataFrame:
     """The served jobs to embed next, and how many are waiting in all."""
-    tables = open_tables(spark, data_dir)
-    jobs, vectors = tables.read(SERVED_JOBS), tables.read(JOB_EMBEDDINGS)
-    pending = chunks.pending_jobs(jobs, vectors, CURRENT_MODEL)
+    pending = _pending(open_tables(spark, data_dir), model_name)
     waiting = pending.groupBy().count().scalar()
     return chunks.backlog(pending, limit).withColumn("pending_jobs", waiting)
 
@@ -62,6 +81,16 @@ def embed_pending(
     return _added_vectors(tables, warehouse)
 
 
+def embedding_run_summary(
+    spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
+) -> DataFrame:
+    """Embed the pending jobs as `embed_pending` does, and return the run's one-row report."""
+    tables = open_tables(spark, data_dir)
+    warehouse, model = working_copy(tables, JOB_EMBEDDINGS), embed.Model(CURRENT_MODEL, encoder)
+    report = embed.embed_pending(warehouse, tables.read(SERVED_JOBS), model, PERIOD_END)
+    return report_frame(spark, report)
+
+
 def embed_chunks(
     spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
 ) -> DataFrame:
@@ -116,7 +145,7 @@ def stream_embeddings(
 
 
 def check_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each stored vector is sound and, if so, its length and its text for a vector store."""
+    """Whether each stored vector is sound and, if so, its length and its text for export."""
     return chunks.describe_vectors(spread(open_tables(spark, data_dir).read(JOB_EMBEDDINGS)))
 
 
@@ -126,8 +155,8 @@ def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.coverage(tables.read(JOB_EMBEDDINGS), tables.read(SERVED_JOBS))
 
 
-def prune_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_vectors(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
     """Remove the vectors that search can never return, and list them with the reason."""
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, JOB_EMBEDDINGS)
-    return embed.prune_vectors(warehouse, tables.read(SERVED_JOBS), CURRENT_MODEL)
+    return embed.prune_vectors(warehouse, tables.read(SERVED_JOBS), model_name)

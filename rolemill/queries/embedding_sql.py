@@ -1,6 +1,6 @@
 """DuckDB statements for the queries on chunks and stored vectors."""
 
-from rolemill.queries.common_sql import JOBS, joined, strip
+from rolemill.queries.common_sql import JOBS, PERIOD_END, joined, strip
 
 CHUNKS = f"""texts AS (
     SELECT job_id, concat('Role: ', title, '. Company: ', company, '. Location: ', location,
@@ -27,11 +27,43 @@ SEMANTIC_TEXT = f"WITH {JOBS}, {CHUNKS} SELECT * FROM texts"
 
 CHUNK_TEXT = f"WITH {JOBS}, {CHUNKS} SELECT * FROM chunks"
 
+_IS_PENDING = "job_id NOT IN (SELECT job_id FROM job_embeddings WHERE model_name = 'enc-v2')"
+
+UNEMBEDDED_POSTINGS = f"""
+SELECT job_id, source, company, title, published_at, ingested_at
+FROM served_jobs WHERE {_IS_PENDING}"""
+
+# The vectors depend on the encoder, so these two leave them out.
+PENDING_CHUNKS = f"""WITH {JOBS}, {CHUNKS}
+SELECT *, 'enc-v2' AS model_name FROM chunks WHERE {_IS_PENDING}"""
+
+NEXT_MODEL_CHUNKS = f"""WITH {JOBS}, {CHUNKS}
+SELECT job_id, chunk_index, 'enc-v3' AS model_name FROM chunks"""
+
+EMBEDDING_RUN_SUMMARY = f"""
+SELECT count(DISTINCT job_id) AS jobs_processed, count(*) AS chunks_embedded,
+    'enc-v2' AS model_name, 384::BIGINT AS dimensions, 1200::BIGINT AS chunk_size,
+    150::BIGINT AS chunk_overlap
+FROM ({PENDING_CHUNKS})"""
+
+# A new chunk may get any unused id, so this leaves the ids out.
+UPSERTED_CHUNKS_WITHOUT_IDS = f"""WITH {JOBS}, {CHUNKS},
+outdated AS (
+    SELECT DISTINCT job_id, model_name FROM job_embeddings JOIN served_jobs USING (job_id)
+    WHERE model_name = 'enc-v2' AND created_at < ingested_at)
+SELECT job_id, chunk_index, model_name, chunks.chunk_text, {PERIOD_END} AS created_at,
+    if(embedding_id IS NULL, 'inserted', 'replaced') AS outcome
+FROM chunks JOIN outdated USING (job_id)
+LEFT JOIN job_embeddings USING (job_id, chunk_index, model_name)
+UNION ALL
+SELECT job_id, chunk_index, model_name, chunk_text, created_at, 'kept'
+FROM job_embeddings ANTI JOIN outdated USING (job_id, model_name)"""
+
 EMBEDDING_BACKLOG = f"""WITH {JOBS}
 SELECT (row_number() OVER (ORDER BY quality_score DESC, published_at DESC NULLS LAST, job_id))::INT
         AS backlog_rank,
     job_id, quality_score, published_at, count(*) OVER () AS pending_jobs
-FROM jobs WHERE job_id NOT IN (SELECT job_id FROM job_embeddings WHERE model_name = 'enc-v2')
+FROM jobs WHERE {_IS_PENDING}
 QUALIFY backlog_rank <= 500"""
 
 CHECK_VECTORS = f"""

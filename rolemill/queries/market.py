@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemill.learning import activity, match_weights, salary
 from rolemill.operators import families, monitoring
 from rolemill.plans.summaries import summarize_days
-from rolemill.queries.common import flat, read_texts
-from rolemill.queries.skills import jobs_and_own_skills, picked_jobs
+from rolemill.queries.common import flat, jobs_and_own_skills, picked_jobs, read_texts
 from rolemill.schemas import APPLICATIONS, PROFILES, RAW_POSTINGS, SERVED_JOBS
 from rolemill.sources.inputs import open_tables, scratch_warehouse
 

@@ -7,7 +7,6 @@ from rolemill import rules
 from rolemill.functions.encoders import Encoder, HashingEncoder, encode
 from rolemill.functions.text import or_empty
 from rolemill.operators import chunks, neighbours, search
-from rolemill.operators.neighbours import DEFAULT_RECALL
 from rolemill.plans.index import StoredIndex, build_index
 from rolemill.plans.search import (
     REJECTED_REQUESTS,
@@ -38,20 +37,20 @@ def _web_requests(tables: Tables) -> DataFrame:
     return search.accepted(search.prepare_requests(tables.read(SEARCH_REQUESTS)), WEB)
 
 
-def _exact_answers(tables: Tables, channel: Channel) -> Answers:
-    retrieve = exact_retrieval(searchable_chunks(tables, CURRENT_MODEL))
+def _exact_answers(tables: Tables, model_name: str, channel: Channel) -> Answers:
+    retrieve = exact_retrieval(searchable_chunks(tables, model_name))
     return answer_requests(tables, tables.read(SEARCH_REQUESTS), retrieve, channel)
 
 
-def _exact_matches(tables: Tables, channel: Channel) -> DataFrame:
+def _exact_matches(tables: Tables, model_name: str, channel: Channel) -> DataFrame:
     """The matches of one channel's requests, after writing out the rejected ones."""
-    answers = _exact_answers(tables, channel)
+    answers = _exact_answers(tables, model_name, channel)
     scratch_warehouse(tables.spark).commit(replace(REJECTED_REQUESTS, answers.rejected))
     return answers.matches
 
 
-def _index(tables: Tables) -> StoredIndex:
-    return build_index(scratch_warehouse(tables.spark), searchable_chunks(tables, CURRENT_MODEL))
+def _index(tables: Tables, model_name: str) -> StoredIndex:
+    return build_index(scratch_warehouse(tables.spark), searchable_chunks(tables, model_name))
 
 
 def prepare_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,22 +59,24 @@ def prepare_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(prepared, "request_id variant error k pool_size profile_id")
 
 
-def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_search(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
     """The exact nearest chunks of served jobs for each web request."""
     tables = open_tables(spark, data_dir)
-    pools = search.exact_pools(_web_requests(tables), searchable_chunks(tables, CURRENT_MODEL))
+    pools = search.exact_pools(_web_requests(tables), searchable_chunks(tables, model_name))
     return flat(pools, "request_id pool_rank job_id chunk_index similarity")
 
 
-def search_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_jobs(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
     """The best jobs for each web request by similarity, skills and quality, with the reasons."""
-    return flat(_exact_matches(open_tables(spark, data_dir), WEB), _EXPLAINED_MATCH)
+    return flat(_exact_matches(open_tables(spark, data_dir), model_name, WEB), _EXPLAINED_MATCH)
 
 
-def search_jobs_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_jobs_agent(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
     """The best jobs for each request of the assistant, in its compact form."""
     preview = F.substring(or_empty("description_text"), 1, rules.AGENT_PREVIEW_LENGTH)
-    matches = _exact_matches(open_tables(spark, data_dir), AGENT)
+    matches = _exact_matches(open_tables(spark, data_dir), model_name, AGENT)
     return flat(
         matches.withColumn("description_preview", preview),
         "request_id match_rank job_id match_score similarity quality_score matched_skills"
@@ -95,40 +96,48 @@ def search_jobs_from_text(
     return flat(answers.matches, _EXPLAINED_MATCH)
 
 
-def result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_cards(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
     """The results of the web search as ready display cards."""
     tables = open_tables(spark, data_dir)
-    matches = materialize(_exact_answers(tables, WEB).matches)
-    return search.result_cards(matches, tables.read(JOB_EMBEDDINGS), CURRENT_MODEL)
+    matches = materialize(_exact_answers(tables, model_name, WEB).matches)
+    return search.result_cards(matches, tables.read(JOB_EMBEDDINGS), model_name)
 
 
-def search_with_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_with_preferences(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
     """The nearest jobs for each web request among those that meet its wishes for place and pay."""
     tables = open_tables(spark, data_dir)
     vectors, jobs = tables.read(JOB_EMBEDDINGS), tables.read(SERVED_JOBS)
     requests = _web_requests(tables)
     profiles = tables.read(PROFILES, matching=requests.select("profile_id"))
-    nearest = search.nearest_eligible_jobs(requests, vectors, jobs, profiles, CURRENT_MODEL)
+    nearest = search.nearest_eligible_jobs(requests, vectors, jobs, profiles, model_name)
     return flat(nearest, "request_id match_rank job_id similarity")
 
 
-def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_vector_index(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
     """Store an index of the searchable chunks, and return the cell of each."""
-    index = _index(open_tables(spark, data_dir))
+    index = _index(open_tables(spark, data_dir), model_name)
     return flat(index.vectors, "job_id chunk_index cell centre_similarity")
 
 
-def ann_search(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
-    """Nearly the nearest chunks for each web request, through an index."""
+def ann_search(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, probes: int | None = None
+) -> DataFrame:
+    """Nearly the nearest chunks for each web request. More `probes` find more, up to all."""
     tables = open_tables(spark, data_dir)
-    pools = indexed_retrieval(_index(tables), probes)(_web_requests(tables))
-    return flat(pools, "request_id job_id chunk_index pool_rank similarity")
+    retrieve = indexed_retrieval(_index(tables, model_name), probes)
+    return flat(retrieve(_web_requests(tables)), "request_id job_id chunk_index pool_rank similarity")
 
 
-def search_jobs_indexed(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
+def search_jobs_indexed(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, probes: int | None = None
+) -> DataFrame:
     """The web search with its pools from an index. All that follows retrieval is exact."""
     tables = open_tables(spark, data_dir)
-    retrieve = indexed_retrieval(_index(tables), probes)
+    retrieve = indexed_retrieval(_index(tables, model_name), probes)
     answers = answer_requests(tables, tables.read(SEARCH_REQUESTS), retrieve)
     return flat(
         answers.matches,
@@ -137,24 +146,36 @@ def search_jobs_indexed(spark: SparkSession, data_dir: str, probes: int | None =
     )
 
 
-def similar_jobs(spark: SparkSession, data_dir: str, recall: float = DEFAULT_RECALL) -> DataFrame:
+def similar_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = CURRENT_MODEL,
+    recall: float = neighbours.DEFAULT_RECALL,
+) -> DataFrame:
     """For each served job, nearly the five most similar others."""
-    searchable = searchable_chunks(open_tables(spark, data_dir), CURRENT_MODEL)
-    return neighbours.similar_jobs(neighbours.job_vectors(searchable), recall=recall)
+    vectors = neighbours.job_vectors(searchable_chunks(open_tables(spark, data_dir), model_name))
+    return neighbours.similar_jobs(vectors, recall=recall)
 
 
-def recommend_jobs(spark: SparkSession, data_dir: str, recall: float = DEFAULT_RECALL) -> DataFrame:
+def recommend_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = CURRENT_MODEL,
+    recall: float = neighbours.DEFAULT_RECALL,
+) -> DataFrame:
     """For each candidate, eight served jobs that resemble their bookmarks."""
     tables = open_tables(spark, data_dir)
-    vectors = neighbours.job_vectors(searchable_chunks(tables, CURRENT_MODEL))
+    vectors = neighbours.job_vectors(searchable_chunks(tables, model_name))
     bookmarks, profiles = tables.read(SAVED_JOBS), tables.read(PROFILES)
     return neighbours.jobs_like_bookmarks(vectors, bookmarks, profiles, recall=recall)
 
 
-def stream_standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_standing_searches(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
     """Each web request's nearest jobs after all vectors have arrived as a stream."""
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, SERVED_JOBS)
     vectors, requests = replay(tables, JOB_EMBEDDINGS), tables.read(SEARCH_REQUESTS)
-    follow_standing_searches(warehouse, vectors, requests, CURRENT_MODEL).awaitTermination()
+    follow_standing_searches(warehouse, vectors, requests, model_name).awaitTermination()
     return warehouse.read(STANDING_MATCHES).drop("wanted")

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolemill.operators.curation import to_gold
 from rolemill.plans import embed, publish, refresh, setup
-from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, flat, read_texts
-from rolemill.queries.curation import curated_gold
+from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, curated_silver, flat, read_texts
 from rolemill.schemas import FEED_PAYLOADS, GOLD, JOB_EMBEDDINGS, PROFILES, SERVED_JOBS
 from rolemill.sources.changes import replace
 from rolemill.sources.exports import export_json
 from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
 
 
+def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_gold(curated_silver(spark, data_dir))
+
+
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the operational tables that a warehouse with only profiles and served jobs lacks."""
     warehouse = working_copy(open_tables(spark, data_dir), PROFILES, SERVED_JOBS)
@@ -22,7 +26,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the serving table by gold, and say of each id whether it was published or refused."""
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, SERVED_JOBS)
-    warehouse.commit(replace(GOLD, curated_gold(spark, data_dir)))
+    warehouse.commit(replace(GOLD, _gold(spark, data_dir)))
     publish.publish_snapshot(warehouse, warehouse.read(GOLD))
 
     snapshot = warehouse.read(SERVED_JOBS.name)
@@ -33,13 +37,15 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(tables.read(SERVED_JOBS).selectExpr("job_id", "true AS was_served"), "job_id", "left")
         .fillna({"was_served": False})
     )
-    return flat(outcomes, "job_id status gold_rows was_served company title quality_score dedup_key")
+    return flat(
+        outcomes, "job_id status gold_rows was_served company title quality_score dedup_key"
+    )
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates, deletes and conflicts between the served jobs and newly curated gold."""
+    """The inserts, updates, deletes and conflicts between the served jobs and fresh gold."""
     served = open_tables(spark, data_dir).read(SERVED_JOBS)
-    changes = publish.record_changes(scratch_warehouse(spark), served, curated_gold(spark, data_dir))
+    changes = publish.record_changes(scratch_warehouse(spark), served, _gold(spark, data_dir))
     titled = changes.selectExpr("*", "old_row.title AS old_title", "new_row.title AS new_title")
     return flat(titled, "job_id change_type changed_columns old_title new_title")
 
@@ -47,7 +53,7 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after merging only what changed in gold, with each row's outcome."""
     warehouse = working_copy(open_tables(spark, data_dir), SERVED_JOBS)
-    changes = publish.publish_changes(warehouse, curated_gold(spark, data_dir))
+    changes = publish.publish_changes(warehouse, _gold(spark, data_dir))
     outcome = F.expr("decode(change_type, 'insert', 'inserted', 'update', 'updated', 'kept')")
     return flat(
         warehouse.read(SERVED_JOBS).join(changes, "job_id", "left").withColumn("outcome", outcome),

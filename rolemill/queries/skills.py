@@ -3,28 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemill.operators import skills
-from rolemill.queries.common import flat
-from rolemill.schemas import APPLICATIONS, PAIR, PROFILES, SAVED_JOBS, SERVED_JOBS, SKILLS
-from rolemill.sizing import spread
+from rolemill.queries.common import flat, jobs_and_own_skills, picked_jobs
+from rolemill.schemas import APPLICATIONS, PROFILES, SERVED_JOBS, SKILLS
 from rolemill.sources.inputs import open_tables
-from rolemill.sources.tables import Tables
-
-
-def jobs_and_own_skills(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    own = skills.typed_skills(tables.read(PROFILES), tables.read(SKILLS))
-    return spread(tables.read(SERVED_JOBS)), own
-
-
-def picked_jobs(tables: Tables) -> DataFrame:
-    """The profile and job of every bookmark and every application."""
-    return tables.read(SAVED_JOBS).select(PAIR).union(tables.read(APPLICATIONS).select(PAIR))
 
 
 def skill_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each application to a served job, the job's skills that the candidate has and lacks."""
     tables = open_tables(spark, data_dir)
     gaps = skills.with_gap(tables.read(APPLICATIONS), *jobs_and_own_skills(tables))
-    return flat(gaps, "application_id profile_id job_id matched_skills missing_skills skill_overlap")
+    return flat(
+        gaps, "application_id profile_id job_id matched_skills missing_skills skill_overlap"
+    )
 
 
 def top_jobs_by_skills(spark: SparkSession, data_dir: str) -> DataFrame:

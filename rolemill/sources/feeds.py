@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemill.session import local_frame
-from rolemill.sources.folders import Location
+from rolemill.sources.folders import Location, listed_files
 
 
 @dataclass(frozen=True)
@@ -69,19 +69,25 @@ FEEDS = (ARRAY_FEED, PAGED_FEED)
 def read_landing_folder(spark: SparkSession, path: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The files `<path>/<feed>/<payload_id>.json` as responses, each with its `file`.
 
-    A file's time of last change is its `fetched_at`. One that isn't UTF-8 has a null body, and
-    one that isn't named by a number has a null `payload_id`.
+    A file's time of last change is its `fetched_at`. One that is empty or isn't UTF-8 has a null
+    body, and one that isn't named by a number has a null `payload_id`.
     """
     landing = Location(spark, path)
     folders = [(landing / feed.name).path for feed in feeds if (landing / feed.name).exists()]
-    if folders:
-        files = spark.read.format("binaryFile").load(folders)
-    else:
-        files = local_frame(spark, [], "path string, modificationTime timestamp, content binary")
-    return files.select(
-        F.regexp_extract("path", r"/(-?\d+)(\.[^/]*)?$", 1).try_cast("long").alias("payload_id"),
-        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("source"),
+    return _whole_files(spark, folders).select(
+        F.regexp_extract("file", r"/(-?\d+)(\.[^/]*)?$", 1).try_cast("long").alias("payload_id"),
+        F.regexp_extract("file", r"([^/]+)/[^/]+$", 1).alias("source"),
         F.col("modificationTime").alias("fetched_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        F.col("path").alias("file"),
+        "file",
     )
+
+
+def _whole_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return local_frame(spark, [], "file string, modificationTime timestamp, content binary")
+    source = spark.read.format("binaryFile").load(folders)
+    filled = source.selectExpr("_metadata.file_path AS file", "modificationTime", "content")
+    # Spark lists a file of no bytes but gives no row for it, and it must not go unreported.
+    empty = listed_files(source).join(filled.select("file"), "file", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True)

@@ -7,6 +7,8 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from rolemill.session import local_frame
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -93,3 +95,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, partition_by))
+
+
+def listed_files(source: DataFrame) -> DataFrame:
+    """The listing that Spark already holds for a file source, as a frame with column `file`."""
+    spark = source.sparkSession
+    # One call for the whole listing, where `inputFiles` would make two for each file.
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\r\n", source._jdf.inputFiles())
+    return local_frame(spark, zip(listing.split()), "file string")

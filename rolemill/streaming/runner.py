@@ -70,6 +70,9 @@ def start(
         warehouse.refresh()
         if number > warehouse.marks.get(mark, -1):
             warehouse.commit(*(handle(batch) or ()), marks={mark: number})
+        else:
+            # Spark saves the state of an aggregation only while its batch is being read.
+            batch.write.format("noop").mode("overwrite").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

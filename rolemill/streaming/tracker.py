@@ -60,6 +60,7 @@ def update_alerts(warehouse: Warehouse, commands: DataFrame, now: datetime) -> N
 
     A late move can cut an earlier wait short, so alerts are corrected and withdrawn as well.
     """
+    warehouse.create_missing(STAGE_MOVES)
     known = warehouse.read(STAGE_MOVES)
     seen = warehouse.read(STAGE_MOVES, matching=commands.select("seq"))
     moves = accepted(check_writes(warehouse, commands), "stage").selectExpr(*STAGE_MOVES.columns)
