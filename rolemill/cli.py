@@ -32,8 +32,8 @@ from rolemill.queries.catalog import named_queries
 from rolemill.rules import AGENT, WEB, Chunking
 from rolemill.session import build_session
 from rolemill.sources import exports
-from rolemill.sources.feeds import read_landing_folder
 from rolemill.sources.inputs import open_tables
+from rolemill.sources.landing import read_landing_folder
 from rolemill.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from rolemill.streaming import feeds as feed_streams
 from rolemill.streaming import tracker as tracker_streams
@@ -111,7 +111,7 @@ _MODEL = {
     **_MODEL_NAME,
     **_ENCODER,
     **_option("--chunk-size", "characters per chunk", type=int, default=Chunking.size),
-    **_option("--chunk-overlap", "characters that chunks share", type=int, default=Chunking.overlap),
+    **_option("--chunk-overlap", "characters chunks share", type=int, default=Chunking.overlap),
 }
 _STREAM = {
     **_TARGET,
@@ -220,7 +220,8 @@ def refresh_serving(run: Run) -> dict:
 def build_index(run: Run) -> dict:
     """Store an index of the searchable vectors of the model."""
     warehouse = run.warehouse()
-    built = index.build_index(warehouse, search.searchable_chunks(warehouse, run.options.model_name))
+    searchable = search.searchable_chunks(warehouse, run.options.model_name)
+    built = index.build_index(warehouse, searchable)
     return {"cells": len(built.cells), "usual_probes": built.usual_probes}
 
 
@@ -282,7 +283,9 @@ def delete_profiles(run: Run) -> dict:
 def stream_responses(run: Run) -> None:
     """Append the postings of landing feed responses to bronze."""
     responses, options = run.arrivals(schemas.FEED_PAYLOADS), run.options
-    stream = feed_streams.ingest_responses(run.warehouse(), responses, options.run_id, options.every)
+    stream = feed_streams.ingest_responses(
+        run.warehouse(), responses, options.run_id, options.every
+    )
     stream.awaitTermination()
 
 
@@ -382,7 +385,9 @@ def _tally(rows: DataFrame, category: str) -> dict[str, int]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("rolemill", description="Curate, match and track job postings.")
+    parser = argparse.ArgumentParser(
+        "rolemill", description="Curate, match and track job postings."
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for job, options in _JOBS.items():

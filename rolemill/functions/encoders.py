@@ -90,8 +90,8 @@ class OnnxEncoder:
             return np.einsum("wtd,wt->wd", session.run(None, wanted)[0], mask)
 
         def encode_texts(texts: list[str]) -> np.ndarray:
-            firsts = enumerate(map(tokenizer.encode, texts))
-            numbered = [(n, part.ids) for n, first in firsts for part in (first, *first.overflowing)]
+            heads = enumerate(map(tokenizer.encode, texts))
+            numbered = [(n, part.ids) for n, head in heads for part in (head, *head.overflowing)]
             # Windows of like length need the least padding.
             numbers, windows = zip(*sorted(numbered, key=lambda entry: len(entry[1])))
             sums = np.concatenate([token_sums(some) for some in batched(windows, self.batch_size)])

@@ -4,15 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rolemill import rules
+from rolemill.functions.reuse import built_once
 from rolemill.functions.text import or_empty_list
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
-def skill_gap(job_skills: Column | str, own_skills: Column | str) -> dict[str, Column]:
-    """The job's skills that a candidate has and lacks, each sorted, and the share that they have."""
+@built_once
+def skill_gap(job_skills: str, own_skills: str) -> dict[str, Column]:
+    """The job's skills that a candidate has and lacks, each sorted, and the share they have."""
     asked, own = F.sort_array(or_empty_list(job_skills)), or_empty_list(own_skills)
     matched = F.array_intersect(asked, own)
     share = F.try_divide(F.size(matched), F.size(F.array_distinct(asked)))
@@ -23,11 +21,17 @@ def skill_gap(job_skills: Column | str, own_skills: Column | str) -> dict[str, C
     }
 
 
-def weights(has_skills: Column, channel: rules.Channel) -> dict[str, Column]:
+def clamped_similarity() -> Column:
+    """Column `similarity` within 0 to 1. Null and NaN count as 0."""
+    return F.expr("least(greatest(nanvl(similarity, 0D), 0D), 1D)")
+
+
+@built_once
+def weights(own_skills: str, channel: rules.Channel) -> dict[str, Column]:
     """The three shares of the match score, which are also its explanation."""
     usual, fallback = vars(rules.MATCH_WEIGHTS), vars(channel.weights_without_skills)
     return {
-        f"{part}_weight": F.when(has_skills, usual[part]).otherwise(fallback[part])
+        f"{part}_weight": F.when(F.isnull(own_skills), fallback[part]).otherwise(usual[part])
         for part in usual
     }
 

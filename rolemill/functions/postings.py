@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rolemill import rules
+from rolemill.functions.reuse import built_once
 from rolemill.functions.text import (
     any_phrase,
     collapse_whitespace,
@@ -46,6 +47,7 @@ def _has_placeholder(column: str, *, any_spacing: bool) -> Column:
     return F.col(column).rlike(pattern)
 
 
+@built_once
 def defects() -> dict[str, Column]:
     """Whether the posting has each of the defects in `rules.PENALTIES`. Null fields have none."""
     return {
@@ -76,11 +78,13 @@ def search_text(description: Column | str = "description_text") -> Column:
     return F.lower(F.concat_ws(" ", *fields, "tags"))
 
 
+@built_once
 def keyword_candidates() -> Column:
     """The keywords in a posting, from one scan that allows any spacing between their words."""
     return whole_words(search_text(), _KEYWORDS)
 
 
+@built_once
 def keywords(candidates: str) -> Column:
     """The keywords that count, given the column that holds the `keyword_candidates`.
 
@@ -96,6 +100,7 @@ def _mentions(found: str, words: tuple[str, ...]) -> Column:
     return F.arrays_overlap(found, text_array(words))
 
 
+@built_once
 def skills(found: str) -> Column:
     """The known skills, in dictionary order, given the column that holds the `keywords`."""
     by_alias = (
@@ -106,6 +111,7 @@ def skills(found: str) -> Column:
     return F.array_intersect(text_array(rules.KNOWN_SKILLS), F.concat(found, F.array(*by_alias)))
 
 
+@built_once
 def relevance_score(found: str) -> Column:
     """How much the posting is a data or AI role, given the column that holds the `keywords`."""
     score = F.when(has_data_role_title(), rules.DATA_ROLE_TITLE_POINTS).otherwise(0)
@@ -119,16 +125,19 @@ def has_data_role_title() -> Column:
     return F.col("title").rlike(any_phrase(rules.DATA_ROLE_TITLES))
 
 
-def identity_part(text: Column | str) -> Column:
+def tidy_name(text: Column | str) -> Column:
     """A company, title or location in the form in which two adverts are compared."""
     return F.lower(collapse_whitespace(F.trim(text)))
 
 
+@built_once
 def dedup_key() -> Column:
     """The same for all records of one advert, whatever their id, source, case or spacing."""
-    return F.sha2(F.concat_ws("||", *map(identity_part, ("company", "title", "location"))), 256)
+    identity = F.concat_ws("||", *map(F.trim, ("company", "title", "location")))
+    return F.sha2(tidy_name(identity), 256)
 
 
+@built_once
 def semantic_text() -> Column:
     """The labelled text that stands for a job before the encoder."""
     return F.format_string(

@@ -1,0 +1,35 @@
+"""A set of dictionary skills as the bits of one integer, which is cheap to group and to join on."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rolemill.rules import KNOWN_SKILLS
+
+_BITS = {skill: 1 << place for place, skill in enumerate(sorted(KNOWN_SKILLS))}
+
+
+def bit_of(term: str) -> Column:
+    """The set that holds just the skill in column `term`; the empty set for an unknown term."""
+    cases = " ".join(f"WHEN '{skill}' THEN {bit}L" for skill, bit in _BITS.items())
+    return F.expr(f"CASE {term} {cases} ELSE 0L END")
+
+
+def as_bits(skills: str) -> Column:
+    """A list of skills as a set."""
+    held = (f"if(array_contains({skills}, '{skill}'), {bit}L, 0L)" for skill, bit in _BITS.items())
+    return F.expr(" | ".join(held))
+
+
+def as_names(bits: str) -> Column:
+    """A set as a sorted list of skills."""
+    held = (f"if(({bits}) & {bit}L != 0, '{skill}', '')" for skill, bit in _BITS.items())
+    return F.expr(f"array_remove(array({', '.join(held)}), '')")
+
+
+def subsets(bits: str) -> Column:
+    """Every non-empty subset of a set."""
+    members = ", ".join(f"{bits} & {bit}L" for bit in _BITS.values())
+    return F.expr(
+        f"array_remove(aggregate(array_remove(array({members}), 0L), array(0L),"
+        " (found, bit) -> concat(found, transform(found, subset -> subset | bit))), 0L)"
+    )

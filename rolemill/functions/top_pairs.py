@@ -51,6 +51,15 @@ def top_pairs(queries: pa.Table, targets: pa.Table, owners: np.ndarray | None =
     return _joined(found)
 
 
+def within_first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Whether fewer than `count` earlier rows equal each row. Later copies lose every tie."""
+    copy_of = _distinct_numbers(vectors)
+    order = np.argsort(copy_of, kind="stable")
+    is_early = np.empty(len(vectors), bool)
+    is_early[order] = _places(copy_of[order]) < count
+    return is_early
+
+
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """For each vector, the numbers of its `count` most similar unit-length centres, best first."""
     wanted = np.full(len(vectors), count)
@@ -72,7 +81,7 @@ def _exact_best(queries: pa.Table, targets: _Targets) -> Pairs:
         # and those need only one exact cosine together.
         precise = unit_rows(vectors, np.float64), unit_rows(targets.vectors, np.float64)
         i, j = _contenders(queries, targets, *precise)
-        copy_of = to_packed(targets.vectors).dictionary_encode().indices.to_numpy()
+        copy_of = _distinct_numbers(targets.vectors)
         pairs = i * len(copy_of) + copy_of[j]
         _, first, repeat = np.unique(pairs, return_index=True, return_inverse=True)
         similarity = cosines(vectors, targets.vectors, i[first], j[first])[repeat]
@@ -159,6 +168,10 @@ def _rounding_error(rough: np.ndarray) -> float:
     return 1000 * float(np.finfo(rough.dtype).eps)
 
 
+def _distinct_numbers(vectors: np.ndarray) -> np.ndarray:
+    return to_packed(vectors).dictionary_encode().indices.to_numpy()
+
+
 def _places(groups: np.ndarray) -> np.ndarray:
     """Each entry's place, from 0, among the equal entries of a sorted array."""
     return np.arange(len(groups)) - np.searchsorted(groups, groups)

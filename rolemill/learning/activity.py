@@ -64,7 +64,7 @@ def _words(text: Column | str) -> Column:
 
 
 def _job_lists(picks: DataFrame, titled: DataFrame) -> DataFrame:
-    """Each word's jobs with their `popularity` and their `place` by it, ranked once for everyone."""
+    """Each word's jobs with their `popularity` and their `place` by it, the same for everyone."""
     pickers = picks.groupBy("job_id").agg(F.count_distinct("profile_id").alias("pickers"))
     entries = materialize(
         titled.join(pickers, "job_id", "left").selectExpr(
@@ -136,8 +136,9 @@ def _places_to_read(pulls: DataFrame, lists: DataFrame, limit: int) -> DataFrame
     deep = pulls.where("pull > 0").withColumn("place", F.col("picks") + limit)
     firsts = lists.where("place = 1").selectExpr("word", "popularity AS top_popularity")
     with_top = lookup(deep, firsts, "word", salt_by="profile_id")
+    at_depth = lookup(with_top, lists, ["word", "place"], salt_by="profile_id", sample_from=deep)
     bounds = materialize(
-        lookup(with_top, lists, ["word", "place"], salt_by="profile_id", sample_from=deep).selectExpr(
+        at_depth.selectExpr(
             "profile_id",
             "word",
             "pull",

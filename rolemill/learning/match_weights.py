@@ -42,7 +42,9 @@ def fit_match_weights(
     return warehouse.read(FITTED_WEIGHTS)
 
 
-def logistic_weights(features: np.ndarray, examples: np.ndarray, positives: np.ndarray) -> np.ndarray:
+def logistic_weights(
+    features: np.ndarray, examples: np.ndarray, positives: np.ndarray
+) -> np.ndarray:
     """Minimize the logistic loss plus half the squared weights, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:

@@ -43,13 +43,19 @@ def of_model(vectors: DataFrame, model: str) -> DataFrame:
 
 def pending_jobs(jobs: DataFrame, vectors: DataFrame, model: str) -> DataFrame:
     """The jobs that have no vector of the model."""
-    return jobs.join(of_model(vectors, model).select("job_id").distinct(), "job_id", "left_anti")
+    embedded = of_model(vectors, model).select("job_id").distinct()
+    return _by_id(jobs, jobs.join(embedded, "job_id", "left_anti"))
 
 
 def outdated_jobs(jobs: DataFrame, vectors: DataFrame, model: str) -> DataFrame:
     """The jobs that were ingested after one of their vectors of the model was made."""
-    made = of_model(vectors, model).groupBy("job_id").agg(F.min("created_at").alias("_made_at"))
-    return jobs.join(made, "job_id").where("_made_at < ingested_at").drop("_made_at")
+    made = of_model(vectors, model).groupBy("job_id").agg(F.min("created_at").alias("made_at"))
+    return _by_id(jobs, jobs.join(made, "job_id").where("made_at < ingested_at"))
+
+
+def _by_id(jobs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Settle the choice on ids alone. They are usually few, and then no job's text is shuffled."""
+    return jobs.join(materialize(chosen.select("job_id")), "job_id", "left_semi")
 
 
 def backlog(pending: DataFrame, limit: int) -> DataFrame:
@@ -65,9 +71,7 @@ def searchable(vectors: DataFrame, jobs: DataFrame, model: str, *job_columns: st
     current = of_model(vectors, model)
     sound = current.where(is_sound(F.col("embedding"))).select("job_id", "chunk_index", "embedding")
     served = jobs.select("job_id", *job_columns)
-    if fits_broadcast(served):
-        return sound.join(F.broadcast(served), "job_id")
-    if job_columns:
+    if job_columns or fits_broadcast(served):
         return lookup(sound, served, "job_id", "inner", salt_by="chunk_index", sample_from=current)
     # Served jobs are many, but a table that is pruned now and then has few orphans. Finding those
     # moves only ids, and if they can be broadcast the vectors stay where they are.

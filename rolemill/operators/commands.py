@@ -7,34 +7,16 @@ from rolemill.functions.channels import acting_profile_id
 from rolemill.functions.text import is_blank, strip
 from rolemill.operators.skew import lookup
 from rolemill.rules import STAGES
-from rolemill.schemas import LONG, PAIR, TEXT, TRACKER_COMMANDS, Table
-
-# A command as it was understood, and why it failed if it did. It has its job's company and title.
-# A note also has its stored application's id, or else the `seq` of the move that opened it.
-CHECKED_COMMANDS = Table(
-    "command_log",
-    dict(
-        TRACKER_COMMANDS.columns,
-        company=TEXT,
-        title=TEXT,
-        application_id=LONG,
-        opened_by=LONG,
-        error=TEXT,
-    ),
-    key=("seq",),
-)
+from rolemill.schemas import PAIR, TRACKER_COMMANDS
 
 _WRITE_ERROR = f"""CASE
+    WHEN action = 'note' THEN NULL
     WHEN action IS NULL OR action NOT IN ('save', 'stage') THEN 'unknown_action'
     WHEN action = 'stage' AND (stage IN {STAGES}) IS NOT TRUE THEN 'bad_stage'
     WHEN job_known IS NULL THEN 'unknown_job'
     WHEN profile_known IS NULL THEN 'unknown_profile'
 END"""
 
-_HAS_APPLICATION = """
-    stored_since < struct(ts, seq) OR (job_known AND profile_known AND first_move < struct(ts, seq))
-"""
-
 
 def understood(commands: DataFrame) -> DataFrame:
     """Commands under the profile that they act for, with their stage stripped and lowercased."""
@@ -42,37 +24,48 @@ def understood(commands: DataFrame) -> DataFrame:
     return commands.withColumns({"profile_id": acting_profile_id(), "stage": stage})
 
 
-def check_writes(commands: DataFrame, jobs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the `error` of all commands but notes, which are left out. Repeated rows stay."""
-    writes = understood(commands.where("NOT action <=> 'note'"))
-    return _with_job_and_profile(writes, jobs, profiles).withColumn("error", F.expr(_WRITE_ERROR))
+def check_writes(
+    commands: DataFrame, jobs: DataFrame, profiles: DataFrame, sample_from: DataFrame
+) -> DataFrame:
+    """Add to `understood` commands their job's `company` and `title`, and their `error` if any.
 
+    Notes depend on other commands and are left to `check_notes`. `sample_from` holds about the
+    same commands and is cheap to read, as for `skew.lookup`.
+    """
+    served = jobs.selectExpr("job_id", "company", "title", "true AS job_known")
+    known = profiles.selectExpr("profile_id", "true AS profile_known")
+    with_job = lookup(commands, served, "job_id", salt_by="seq", sample_from=sample_from)
+    return (
+        lookup(with_job, known, "profile_id", salt_by="seq", sample_from=sample_from)
+        .withColumn("error", F.expr(_WRITE_ERROR))
+        .selectExpr(*TRACKER_COMMANDS.columns, "company", "title", "error")
+    )
 
-def check_commands(
-    commands: DataFrame, jobs: DataFrame, profiles: DataFrame, applications: DataFrame
-) -> DataFrame:
-    """Each command once, with its `error`. `applications` are the stored ones, with `set_by`.
 
-    A note needs an application that is stored, or that an earlier accepted stage move opens.
+def check_notes(checked: DataFrame, applications: DataFrame) -> DataFrame:
+    """Check the notes among the rows of `check_writes`, given the stored applications.
+
+    A note needs an application that is stored, or that an earlier accepted stage move opens. It
+    gets the stored `application_id`, and as `opened_by` the `seq` of the first such move.
     """
-    sent = understood(commands)
-    known = _with_job_and_profile(sent, jobs, profiles)
-    writes = known.where("NOT action <=> 'note'").distinct()
-    notes = lookup(
-        known.where("action = 'note'").distinct(),
-        _openings(sent, applications),
-        PAIR,
-        salt_by="seq",
-        sample_from=sent.where("action = 'note'"),
+    moves = accepted(checked, "stage").selectExpr(*PAIR, "struct(ts, seq) AS opening")
+    # An application that no command created has nulls here, which sort before every command.
+    stored = applications.selectExpr(
+        *PAIR, "application_id", "struct(set_by.created.ts, set_by.created.seq) AS opening"
+    )
+    openings = (
+        moves.unionByName(stored, allowMissingColumns=True)
+        .groupBy(PAIR)
+        .agg(F.expr("min(opening) AS opening"), F.expr("min(application_id) AS application_id"))
     )
-    note_error = F.when(is_blank("note"), "blank_note").when(
-        F.expr(f"({_HAS_APPLICATION}) IS NOT TRUE"), "no_application"
+    error = F.when(is_blank("note"), "blank_note").when(
+        F.expr("(opening < struct(ts, seq)) IS NOT TRUE"), "no_application"
     )
-    checked = writes.withColumn("error", F.expr(_WRITE_ERROR)).unionByName(
-        notes.withColumns({"error": note_error, "opened_by": F.col("first_move.seq")}),
-        allowMissingColumns=True,
+    return (
+        lookup(checked.where("action = 'note'"), openings, PAIR, salt_by="seq")
+        .withColumns({"error": error, "opened_by": F.col("opening.seq")})
+        .drop("opening")
     )
-    return checked.selectExpr(*CHECKED_COMMANDS.columns)
 
 
 def accepted(checked: DataFrame, action: str) -> DataFrame:
@@ -83,26 +76,3 @@ def accepted(checked: DataFrame, action: str) -> DataFrame:
 def rejected(checked: DataFrame) -> DataFrame:
     """The checked commands that failed, each with its `error`."""
     return checked.where("error IS NOT NULL").selectExpr(*TRACKER_COMMANDS.columns, "error")
-
-
-def _with_job_and_profile(commands: DataFrame, jobs: DataFrame, profiles: DataFrame) -> DataFrame:
-    served = jobs.selectExpr("job_id", "company", "title", "true AS job_known")
-    known = profiles.selectExpr("profile_id", "true AS profile_known")
-    with_job = lookup(commands, served, "job_id", salt_by="seq")
-    return lookup(with_job, known, "profile_id", salt_by="seq", sample_from=commands)
-
-
-def _openings(commands: DataFrame, applications: DataFrame) -> DataFrame:
-    """Per profile and job: its first move to a valid stage, and since when it has been stored."""
-    moves = commands.where(f"action = 'stage' AND stage IN {STAGES}").selectExpr(
-        *PAIR, "struct(ts, seq) AS first_move"
-    )
-    # An application that no command created has nulls here, which sort before every command.
-    stored = applications.selectExpr(
-        *PAIR, "application_id", "struct(set_by.created.ts, set_by.created.seq) AS stored_since"
-    )
-    return (
-        moves.unionByName(stored, allowMissingColumns=True)
-        .groupBy(PAIR)
-        .agg(*(F.min(c).alias(c) for c in ("first_move", "application_id", "stored_since")))
-    )

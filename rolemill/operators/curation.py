@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rolemill import rules
 from rolemill.functions.postings import dedup_key
+from rolemill.functions.reuse import built_once
 from rolemill.functions.text import collapse_whitespace
 from rolemill.functions.times import parse_iso
 from rolemill.operators.scoring import with_quality, with_skills
@@ -16,11 +17,16 @@ from rolemill.sources.folders import materialize
 _LONG_MAX = 2**63 - 1
 
 
+@built_once
+def _parsed_time(column: str) -> Column:
+    return parse_iso(F.col(column))
+
+
 def with_parsed_times(records: DataFrame) -> DataFrame:
     """Parse `published_at` and `ingested_at` where they are still text."""
     kinds = dict(records.dtypes)
     texts = [name for name in ("published_at", "ingested_at") if kinds[name] == "string"]
-    return records.withColumns({name: parse_iso(F.col(name)) for name in texts})
+    return records.withColumns({name: _parsed_time(name) for name in texts})
 
 
 def to_bronze(records: DataFrame, run_id: str) -> DataFrame:

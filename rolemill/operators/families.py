@@ -17,7 +17,7 @@ FEW_EDGES = 100_000
 
 
 def posting_families(records: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
-    """Each `job_id` with its family: all ids that shared adverts link to it, in any number of steps.
+    """Each `job_id` with its family: all ids linked to it by shared adverts, however remotely.
 
     Adverts are the nodes, and only edited listings make edges between them. So the commonest large
     family, one advert reposted under ever new ids, is a single node.
@@ -66,7 +66,9 @@ def components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    lower = F.least(*(F.expr(f"(xxhash64({step}, {end}) AS hash, {end} AS id)") for end in edges.columns))
+    """Each node's `target`: itself or the neighbour with the lowest hash in this step."""
+    hashed = (F.expr(f"(xxhash64({step}, {end}) AS hash, {end} AS id)") for end in edges.columns)
+    lower = F.least(*hashed)
     return materialize(
         edges.select(F.explode(F.array("node", "other")).alias("node"), lower.alias("lower"))
         .groupBy("node")
@@ -75,6 +77,7 @@ def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _moved(edges: DataFrame, move: DataFrame) -> DataFrame:
+    """The edges with both of their ends replaced by those nodes' targets."""
     half = lookup(edges, move, "node", salt_by="other").selectExpr(
         "other AS node", "target AS other", "node AS origin"
     )
@@ -92,7 +95,8 @@ def _label_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     left, right = ends.indices.to_numpy().reshape(2, -1)
     root = np.arange(len(ends.dictionary))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while (root != root[root]).any():
             root = root[root]
     yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})

@@ -4,95 +4,28 @@ Responses are frames with `source`, `fetched_at` and `body`. Their other columns
 so a posting remembers the response or file that it came from.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.functions import json_values as js
-from rolemill.functions.markup import html_to_text
-from rolemill.functions.text import or_empty, strip
-from rolemill.sources.feeds import FEEDS, Feed
-
-_TEXT_FIELDS = (
-    "source_url",
-    "apply_url",
-    "company",
-    "title",
-    "location",
-    "description",
-    "published_at",
-)
-
-
-def _is_of(feeds: Sequence[Feed]) -> Column:
-    return F.col("source").isin([feed.name for feed in feeds])
-
-
-def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | None]) -> Column:
-    """The value that the row's own feed defines, or null."""
-    branches = [(feed, value(feed)) for feed in feeds]
-    chosen = [F.when(F.col("source") == feed.name, v) for feed, v in branches if v is not None]
-    return F.coalesce(*chosen) if chosen else F.lit(None).cast("variant")
-
-
-def _field(item: Column, name: str, feeds: Sequence[Feed]) -> Column:
-    paths = {feed.fields.get(name) for feed in feeds}
-    if len(paths) == 1 and None not in paths:
-        return js.field(item, *paths)
-    return _by_feed(
-        feeds, lambda feed: js.field(item, feed.fields[name]) if name in feed.fields else None
-    )
-
-
-def _entries(feed: Feed) -> Column:
-    """The entries of a parsed response, or null if it has the wrong shape."""
-    document = F.col("_document")
-    if feed.items_key is None:
-        return document.try_cast("array<variant>")
-    listed = F.coalesce(js.field(document, f"$.{feed.items_key}"), F.parse_json(F.lit("[]")))
-    return F.when(js.is_object(document), listed.try_cast("array<variant>"))
-
-
-def _native_id(item: Column, feeds: Sequence[Feed]) -> Column:
-    return strip(js.filled_text(_field(item, "id", feeds)))
-
-
-def _fate(item: Column, feeds: Sequence[Feed]) -> Column:
-    def notice(feed: Feed) -> Column | None:
-        return js.field(item, f"$.{feed.notice_key}") if feed.notice_key else None
-
-    return (
-        F.when(~js.is_object(item), "not_object")
-        .when(_by_feed(feeds, notice).isNotNull(), "notice")
-        .when(_native_id(item, feeds) != "", "kept")
-        .otherwise("no_id")
-    )
+from rolemill.feeds import FEEDS, Feed
+from rolemill.functions import feed_items
+from rolemill.functions.json_values import allow_repeated_keys, parse_document
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    js.allow_repeated_keys(responses.sparkSession)
-    return responses.withColumn("_document", js.parse_document(F.col("body")))
+    allow_repeated_keys(responses.sparkSession)
+    return responses.withColumn("document", parse_document(F.col("body")))
 
 
 def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add each response's `status`, its number of `elements` and of job `records` among them."""
-    status = (
-        F.when(~_is_of(feeds), "unknown_source")
-        .when(F.isnull("_document"), "bad_json")
-        .when(F.isnull("_entries"), "bad_shape")
-        .otherwise("ok")
-    )
-    kept = F.filter("_entries", lambda item: _fate(item, feeds) == "kept")
     return (
         _parsed(responses)
-        .withColumn("_entries", _by_feed(feeds, _entries))
-        .select(
-            *responses.columns,
-            status.alias("status"),
-            F.coalesce(F.array_size("_entries"), F.lit(0)).alias("elements"),
-            F.coalesce(F.array_size(kept), F.lit(0)).alias("records"),
-        )
+        .withColumn("entries", feed_items.entries(tuple(feeds)))
+        .withColumns(feed_items.response_summary(tuple(feeds)))
+        .drop("document", "entries")
     )
 
 
@@ -105,45 +38,27 @@ def unreadable_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) ->
 
 def split_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row per entry of each readable response: `item_index`, `item`, `fate` and its id."""
-    known = responses.where(_is_of(feeds) & F.isnotnull("body"))
+    feeds = tuple(feeds)
     origin = [name for name in responses.columns if name != "body"]
-    item = F.col("item")
     return (
-        _parsed(known)
-        .select(*origin, F.posexplode(_by_feed(feeds, _entries)).alias("item_index", "item"))
-        .withColumn("fate", _fate(item, feeds))
-        .withColumn("source_native_id", F.when(F.col("fate") == "kept", _native_id(item, feeds)))
+        _parsed(responses.where(feed_items.is_from(feeds) & F.isnotnull("body")))
+        .select(*origin, F.posexplode(feed_items.entries(feeds)).alias("item_index", "item"))
+        .withColumn("fate", feed_items.fate(feeds))
+        .withColumn("source_native_id", feed_items.native_id(feeds))
     )
 
 
+def job_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The rows of `split_items` that are job records."""
+    return split_items(responses, feeds).where("fate = 'kept'")
+
+
 def to_postings(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every job record of the responses as a posting with no null field. Repeats stay."""
-    item = F.col("item")
-    is_html = _is_of([feed for feed in feeds if feed.sends_html])
-    default_location = _by_feed(feeds, lambda feed: F.lit(feed.default_location))
-    description = or_empty("description")
-    plain_text = html_to_text(F.when(is_html, description))
     return (
-        split_items(responses, feeds)
-        .where("fate = 'kept'")
-        .withColumns({name: js.filled_text(_field(item, name, feeds)) for name in _TEXT_FIELDS})
-        .withColumns(
-            {
-                "job_id": F.concat_ws(":", "source", "source_native_id"),
-                "source_url": F.coalesce("source_url", "apply_url", F.lit("")),
-                "apply_url": F.coalesce("apply_url", "source_url", F.lit("")),
-                "company": strip(or_empty("company")),
-                "title": strip(or_empty("title")),
-                "location": strip(F.coalesce("location", default_location)),
-                "salary_min": js.whole_number(_field(item, "salary_min", feeds)),
-                "salary_max": js.whole_number(_field(item, "salary_max", feeds)),
-                "tags": js.text_list(_field(item, "tags", feeds)),
-                "description_html": F.when(is_html, description).otherwise(strip(description)),
-                "description_text": F.when(is_html, plain_text).otherwise(strip(description)),
-                "published_at": or_empty("published_at"),
-                "ingested_at": F.col("fetched_at"),
-            }
-        )
+        job_items(responses, feeds)
+        .withColumns(feed_items.raw_texts(tuple(feeds)))
+        .withColumns(feed_items.posting_fields(tuple(feeds)))
         .drop("item", "fate", "description", "fetched_at")
     )
 

@@ -1,4 +1,4 @@
-"""Replay accepted commands in order: each application's states, its idle spells, the audit trail."""
+"""Replay accepted commands in order: applications' states and idle spells, and the audit trail."""
 
 from datetime import datetime
 from functools import reduce
@@ -14,53 +14,56 @@ from rolemill.functions.times import iso_text, plus_days
 from rolemill.operators import windows
 from rolemill.operators.commands import accepted
 from rolemill.operators.ids import IdRange
-from rolemill.operators.skew import lookup
 from rolemill.operators.tracker import SNAPSHOT, STORED_NOTE
-from rolemill.schemas import AGENT_ACTION_LOG, APPLICATIONS, LONG, PAIR
+from rolemill.schemas import AGENT_ACTION_LOG, LONG, PAIR
 
 # An action that a command added also keeps that command's number.
 TRACKED_ACTIONS = AGENT_ACTION_LOG.widened(seq=LONG)
 
 _MOVE = ["seq", "ts", "channel", *PAIR, "stage", "follow_up_at", "company", "title"]
 
+# The place of a stored application in the order of commands: before all of them.
+_BEFORE_ALL = -(2**63)
+
 
 def _in_order(moves: DataFrame) -> windows.OrderedGroups:
-    return windows.OrderedGroups(moves, PAIR, [F.unix_micros("ts"), F.col("seq")])
+    order = [F.coalesce(place, F.lit(_BEFORE_ALL)) for place in (F.unix_micros("ts"), F.col("seq"))]
+    return windows.OrderedGroups(moves, PAIR, order)
 
 
-def application_history(stored: DataFrame, checked: DataFrame) -> DataFrame:
+def application_history(stored: DataFrame, moves: DataFrame) -> DataFrame:
     """One row per accepted stage move: the application just before and just after it."""
-    moves = accepted(checked, "stage").selectExpr(*_MOVE)
-    return _replayed(stored, moves.distinct(), sample_from=moves).drop("channel")
+    return _replayed(stored, moves.selectExpr(*_MOVE).distinct(), _in_order(moves)).drop("channel")
 
 
-def _replayed(stored: DataFrame, moves: DataFrame, sample_from: DataFrame) -> DataFrame:
-    in_order = _in_order(sample_from)
+def _replayed(stored: DataFrame, moves: DataFrame, in_order: windows.OrderedGroups) -> DataFrame:
+    """The stored row joins its application's moves as their first step, so one window does all."""
+    steps = moves.selectExpr(
+        "*", "ts AS created_at", "ts AS updated_at", "struct(company, title) AS names"
+    ).unionByName(
+        stored.withColumnsRenamed(SNAPSHOT).selectExpr("*", "struct(company, title) AS names"),
+        allowMissingColumns=True,
+    )
     replayed = in_order.measure(
-        moves,
-        move_number=windows.running_count(),
-        web_moves=windows.running_count(F.expr(f"if({BY_AGENT}, NULL, 1)")),
-        first_ts=windows.first_value(F.col("ts")),
-        previous=windows.last_before(F.struct("stage", "ts")),
+        steps,
+        move_number=windows.running_count(F.col("seq")),
+        opened_at=windows.first_value(F.col("created_at")),
+        previous=windows.last_before(F.struct("stage", "updated_at")),
         earlier_follow_up=windows.last_before(F.col("follow_up_at")),
+        earlier_names=windows.last_before(F.expr(f"if({BY_AGENT}, NULL, names)")),
     )
-    before = stored.select(*PAIR, F.struct(*APPLICATIONS.columns).alias("stored"))
-    if in_order.is_split:
-        joined = lookup(replayed, before, PAIR, salt_by="seq", sample_from=sample_from)
-    else:
-        joined = replayed.join(before, PAIR, "left")
-    is_refreshed = "web_moves > 0 OR stored IS NULL"
-    return joined.selectExpr(
+    names = f"if({BY_AGENT}, coalesce(earlier_names, names), names)"
+    return replayed.where("seq IS NOT NULL").selectExpr(
         "seq",
         *PAIR,
         "int(move_number) AS move_number",
-        "coalesce(previous.stage, stored.stage) AS previous_stage",
-        "coalesce(previous.ts, stored.updated_at) AS previous_updated_at",
+        "previous.stage AS previous_stage",
+        "previous.updated_at AS previous_updated_at",
         "stage",
-        "coalesce(follow_up_at, earlier_follow_up, stored.follow_up_at) AS follow_up_at",
-        *(f"if({is_refreshed}, {new}, stored.{old}) AS {old}" for old, new in SNAPSHOT.items()),
-        "coalesce(stored.created_at, first_ts) AS created_at",
-        "ts AS updated_at",
+        "coalesce(follow_up_at, earlier_follow_up) AS follow_up_at",
+        *(f"{names}.{name} AS {snapshot}" for snapshot, name in SNAPSHOT.items()),
+        "opened_at AS created_at",
+        "updated_at",
         "channel",
     )
 
@@ -81,7 +84,7 @@ def audit_rows(applications: DataFrame, checked: DataFrame, ids: IdRange) -> Dat
 
     `checked` holds each command once, and `applications` are as they were before all of them.
     """
-    moves = accepted(checked, "stage")
+    moves = accepted(checked, "stage").selectExpr(*_MOVE)
     saved = _logged(
         accepted(checked, "save"),
         "save_job",
@@ -89,7 +92,7 @@ def audit_rows(applications: DataFrame, checked: DataFrame, ids: IdRange) -> Dat
         result={"notes": F.expr(STORED_NOTE), "saved_at": iso_text("ts")},
     )
     moved = _logged(
-        _replayed(applications, moves, sample_from=moves).withColumnRenamed("updated_at", "ts"),
+        _replayed(applications, moves, _in_order(moves)).withColumnRenamed("updated_at", "ts"),
         "move_application",
         arguments={"stage": F.col("stage")},
         result={

@@ -1,17 +1,15 @@
-"""Reports on what the feeds deliver: daily quality, reposts, edits and advertised pay."""
+"""Reports on what the feeds deliver: daily quality, reposts, activity and advertised pay."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolemill import rules
-from rolemill.functions.postings import dedup_key, has_data_role_title, identity_part
+from rolemill.functions.postings import dedup_key, has_data_role_title, tidy_name
+from rolemill.functions.text import text_array
 from rolemill.functions.times import utc_date
-from rolemill.operators import windows
 from rolemill.operators.curation import with_parsed_times
 from rolemill.operators.scoring import with_quality, with_skills
 
-_EDITABLE = ("company", "title", "location", "salary_min", "salary_max", "description_text")
-
 # 2^14 hashes per sketch count exactly up to that many, and within about 0.8% beyond.
 _SKETCH_BITS = 14
 # Keeps a quantile's rank within about 0.05% of the group's size.
@@ -21,29 +19,31 @@ _QUANTILE_SKETCH_SIZE = 8192
 def daily_quality(records: DataFrame) -> DataFrame:
     """Per source and day of ingest: volume, adverts seen for the first time, defects, relevance."""
     # Keywords alone can't reach the mark of a data role, so the texts needn't be searched.
+    flags = F.col("quality_flags")
+    placeholders = text_array(["placeholder_title", "placeholder_description"])
     tallies = {
         "records": F.count("*"),
-        "low_quality": F.expr(f"count_if(quality_score < {rules.GOLD_QUALITY})"),
-        "short_descriptions": F.expr("count_if(array_contains(quality_flags, 'short_description'))"),
-        "missing_urls": F.expr("count_if(array_contains(quality_flags, 'missing_source_url'))"),
-        "placeholders": F.expr(
-            "count_if(arrays_overlap(quality_flags,"
-            " array('placeholder_title', 'placeholder_description')))"
-        ),
+        "points": F.sum("quality_score"),
+        "low_quality": F.count_if(F.col("quality_score") < rules.GOLD_QUALITY),
+        "short_descriptions": F.count_if(F.array_contains(flags, "short_description")),
+        "missing_urls": F.count_if(F.array_contains(flags, "missing_source_url")),
+        "placeholders": F.count_if(F.arrays_overlap(flags, placeholders)),
         "data_ai_roles": F.count_if(has_data_role_title()),
     }
+    # The window meets at most one row per source and day, however often an advert was posted.
     return (
         with_quality(with_parsed_times(records))
         .groupBy("source", utc_date("ingested_at").alias("day"), dedup_key().alias("dedup_key"))
-        .agg(*(v.alias(name) for name, v in tallies.items()), F.expr("sum(quality_score) AS points"))
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
         .withColumn("first_day", F.min("day").over(Window.partitionBy("dedup_key")))
         .groupBy("source", F.expr("coalesce(string(day), 'unknown') AS ingest_day"))
         .agg(
             F.expr("count(*) AS identities"),
             F.expr("count_if(day = first_day) AS new_identities"),
-            F.expr("sum(points) / sum(records) AS avg_quality"),
-            *(F.expr(f"sum({name}) AS {name}") for name in tallies),
+            *(F.sum(name).alias(name) for name in tallies),
         )
+        .withColumn("avg_quality", F.col("points") / F.col("records"))
+        .drop("points")
     )
 
 
@@ -51,7 +51,7 @@ def company_reposts(records: DataFrame) -> DataFrame:
     """Per company, exactly how often its adverts recur under other ids and on other sources."""
     company, advert, job, source = map(F.col, ("company_key", "dedup_key", "job_id", "source"))
     keyed = records.select(
-        F.coalesce(identity_part("company"), F.lit("")).alias("company_key"),
+        F.coalesce(tidy_name("company"), F.lit("")).alias("company_key"),
         F.unhex(dedup_key()).alias("dedup_key"),
         job,
         source,
@@ -80,41 +80,6 @@ def company_reposts(records: DataFrame) -> DataFrame:
     )
 
 
-def posting_versions(records: DataFrame) -> DataFrame:
-    """Each listing's edits: one row per unbroken run of fetches with the same content."""
-    timed = with_parsed_times(records).where("ingested_at IS NOT NULL")
-    fetches = (
-        timed.groupBy("job_id", "ingested_at")
-        .agg(F.max(F.struct(*_EDITABLE)).alias("content"))
-        .selectExpr(
-            "job_id",
-            "ingested_at",
-            "content.title",
-            "content.salary_min",
-            "unhex(sha2(to_json(content), 256)) AS digest",
-        )
-    )
-    in_time = windows.OrderedGroups(timed, ["job_id"], [F.unix_micros("ingested_at")])
-    edits = in_time.measure(
-        fetches,
-        former=windows.last_before(F.col("digest")),
-        place=windows.running_count(),
-        total=windows.group_size(),
-    ).where("NOT digest <=> former")
-    versions = in_time.measure(
-        edits, version=windows.running_count(), next=windows.next_value(F.struct("ingested_at", "place"))
-    )
-    return versions.selectExpr(
-        "job_id",
-        "int(version) AS version",
-        "title",
-        "salary_min",
-        "ingested_at AS valid_from",
-        "next.ingested_at AS valid_to",
-        "coalesce(next.place, total + 1) - place AS fetches",
-    )
-
-
 def daily_sketches(records: DataFrame) -> DataFrame:
     """Per source and day: the number of records, and sketches of the distinct ids and adverts."""
     return (

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rolemill.functions.top_pairs import top_pairs
+from rolemill.functions.matrices import to_matrix
+from rolemill.functions.top_pairs import top_pairs, within_first_copies
 from rolemill.operators.windows import top_per_group
 from rolemill.schemas import DOUBLE, struct_of
 from rolemill.session import local_frame, task_slots
@@ -133,6 +134,9 @@ class NearestSearch:
             owners = None
             if once_per_owner:
                 owners = pc.rank(targets[target_ids[0]], tiebreaker="dense").to_numpy().astype(int)
+            elif "needs" not in queries.column_names:
+                most = pc.max(queries["wanted"]).as_py()
+                targets = targets.filter(within_first_copies(to_matrix(targets["embedding"]), most))
             i, j, similarity = top_pairs(queries, targets, owners)
             asking = queries.select(query_columns).take(i)
             matched = targets.select(target_ids).take(j)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.functions import json_values as js
+from rolemill.functions.reuse import built_once
 from rolemill.functions.text import first_filled, or_empty_list
 from rolemill.operators.ids import IdRange
 from rolemill.operators.skew import lookup
@@ -36,12 +37,16 @@ BODY_FIELDS = {
 }
 
 
+@built_once
+def _body_fields() -> dict[str, Column]:
+    return {name: read(js.field("body", f"$.{name}")) for name, read in BODY_FIELDS.items()}
+
+
 def with_body_fields(requests: DataFrame) -> DataFrame:
     """Replace `body` by its fields. A body that is no JSON object gives all the defaults."""
     js.allow_repeated_keys(requests.sparkSession)
-    fields = {name: read(js.field("body", f"$.{name}")) for name, read in BODY_FIELDS.items()}
     parsed = requests.withColumn("body", js.parse_document(F.col("body")))
-    return parsed.withColumns(fields).drop("body")
+    return parsed.withColumns(_body_fields()).drop("body")
 
 
 def requests_to(requests: DataFrame, action: str) -> DataFrame:

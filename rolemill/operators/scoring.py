@@ -23,7 +23,7 @@ def with_quality(postings: DataFrame) -> DataFrame:
 
 
 def with_skills(postings: DataFrame) -> DataFrame:
-    """Add `extracted_skills`, `relevance_score` and `is_data_ai_role`, from one scan of the text."""
+    """Add `extracted_skills`, `relevance_score` and `is_data_ai_role`, from one scan."""
     if "extracted_skills" in postings.columns:
         return postings
     scores = {

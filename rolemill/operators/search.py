@@ -9,6 +9,7 @@ from rolemill import rules
 from rolemill.functions import matching
 from rolemill.functions.channels import BY_AGENT, acting_profile_id
 from rolemill.functions.encoders import Encoder, encode
+from rolemill.functions.reuse import built_once
 from rolemill.functions.text import first_filled, is_blank, or_empty, strip
 from rolemill.functions.vectors import is_sound
 from rolemill.operators import chunks
@@ -26,40 +27,48 @@ LARGEST_POOL = max(WEB.max_pool, AGENT.max_pool)
 MOST_RESULTS = max(WEB.max_results, AGENT.max_results)
 
 
-def _sizes(channel: Channel) -> Column:
-    asked = f"coalesce(_asked, {channel.default_results})"
+def _sizes(channel: Channel) -> str:
+    """SQL for a request's number of results and size of pool, given what it `asked` for."""
+    asked = f"coalesce(asked, {channel.default_results})"
     pool = f"{channel.chunks_per_result} * {asked}"
-    return F.expr(
+    return (
         f"struct(int(least(greatest({asked}, 1), {channel.max_results})) AS k,"
         f" int(least(greatest({pool}, {channel.min_pool}), {channel.max_pool})) AS pool_size)"
     )
 
 
-def prepare_requests(requests: DataFrame) -> DataFrame:
-    """Add `variant` and `error` and, where there's no error, settle `k`, `pool_size` and profile."""
-    is_agent = F.expr(BY_AGENT)
-    top_k = strip("top_k")
+@built_once
+def _asked() -> Column:
     # A double takes digits of any length, and is exact over the range that isn't clamped.
-    asked = F.when(top_k.rlike(r"\A[+-]?\d+\z"), top_k.try_cast("double"))
-    error = (
-        F.when(~is_agent & is_blank("query_text"), "blank_query")
-        .when(F.expr("top_k IS NOT NULL AND _asked IS NULL"), "bad_top_k")
+    top_k = strip("top_k")
+    return F.when(top_k.rlike(r"\A[+-]?\d+\z"), top_k.try_cast("double"))
+
+
+@built_once
+def _error() -> Column:
+    return (
+        F.when(~F.expr(BY_AGENT) & is_blank("query_text"), "blank_query")
+        .when(F.expr("top_k IS NOT NULL AND asked IS NULL"), "bad_top_k")
         .when(~is_sound(F.col("query_embedding")), "bad_vector")
     )
+
+
+def prepare_requests(requests: DataFrame) -> DataFrame:
+    """Add `variant` and `error` and, where there is none, settle `k`, `pool_size` and profile."""
     is_accepted = F.isnull("error")
-    sizes = F.when(is_accepted, F.when(is_agent, _sizes(AGENT)).otherwise(_sizes(WEB)))
+    sizes = F.when(is_accepted, F.expr(f"if({BY_AGENT}, {_sizes(AGENT)}, {_sizes(WEB)})"))
     return (
-        requests.withColumn("_asked", asked)
-        .withColumn("error", error)
+        requests.withColumn("asked", _asked())
+        .withColumn("error", _error())
         .withColumns(
             {
-                "variant": F.when(is_agent, AGENT.name).otherwise(WEB.name),
+                "variant": F.when(F.expr(BY_AGENT), AGENT.name).otherwise(WEB.name),
                 "k": sizes["k"],
                 "pool_size": sizes["pool_size"],
                 "profile_id": F.when(is_accepted, acting_profile_id()),
             }
         )
-        .drop("_asked")
+        .drop("asked")
     )
 
 
@@ -110,12 +119,11 @@ def score_matches(hits: DataFrame, channel: Channel) -> DataFrame:
 
     `own_skills` is null for a candidate who lists no skills at all.
     """
-    similarity = F.nanvl(F.coalesce("similarity", F.lit(0.0)), F.lit(0.0))
     return hits.withColumns(
         {
-            "similarity": matching.clamp(similarity, 0.0, 1.0),
+            "similarity": matching.clamped_similarity(),
             **matching.skill_gap("extracted_skills", "own_skills"),
-            **matching.weights(F.isnotnull("own_skills"), channel),
+            **matching.weights("own_skills", channel),
         }
     ).withColumns(
         {
@@ -145,7 +153,7 @@ def rank_matches(hits: DataFrame, jobs: DataFrame, own: DataFrame, channel: Chan
 def nearest_eligible_jobs(
     requests: DataFrame, vectors: DataFrame, jobs: DataFrame, profiles: DataFrame, model: str
 ) -> DataFrame:
-    """Each request's `k` nearest jobs among those that meet its profile's wishes for place and pay."""
+    """Each request's `k` nearest jobs that meet its profile's wishes on place and pay."""
     pay = F.greatest("salary_min", "salary_max")
     offers = F.array(
         F.when(F.lower("location").contains("remote"), 1.0).otherwise(0.0),
@@ -169,7 +177,9 @@ def result_cards(matches: DataFrame, vectors: DataFrame, model: str) -> DataFram
         return F.coalesce(first_filled(*columns), F.lit(fallback))
 
     passages = chunks.of_model(vectors, model).select("job_id", "chunk_index", "chunk_text")
-    with_passage = lookup(matches, passages, ["job_id", "chunk_index"], "inner", salt_by="request_id")
+    with_passage = lookup(
+        matches, passages, ["job_id", "chunk_index"], "inner", salt_by="request_id"
+    )
     passage = or_empty(first_filled("chunk_text", "description_text"))
     return with_passage.select(
         "request_id",

@@ -63,13 +63,14 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key.
 
-    Spark broadcasts a small dimension. Otherwise each hot key's facts are spread by `salt_by`, a
+    A small dimension is broadcast. Otherwise each hot key's facts are spread by `salt_by`, a
     column that varies within a key, and only those keys' dimension rows are repeated. If `facts`
     is costly to compute, `sample_from` names a cheaper frame with about the same keys.
     """
     key = [key] if isinstance(key, str) else list(key)
-    sampled = facts if sample_from is None else sample_from
-    hot = [] if fits_broadcast(dimension) else hot_keys(sampled, key)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    hot = hot_keys(facts if sample_from is None else sample_from, key)
     if not hot:
         return facts.join(dimension, key, how)
     is_hot = F.xxhash64(*key).isin([found.hash for found in hot])

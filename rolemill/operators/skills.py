@@ -1,21 +1,23 @@
 """Compare the skills of candidates with those that jobs ask for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolemill.functions import skill_sets
 from rolemill.functions.matching import skill_gap
 from rolemill.functions.text import normalize_term, text_array
 from rolemill.operators.scoring import with_scores, with_skills
 from rolemill.operators.skew import lookup
 from rolemill.operators.windows import top_per_group
 from rolemill.rules import KNOWN_SKILLS, MATCH_WEIGHTS
+from rolemill.schemas import PAIR
 from rolemill.session import local_frame
 
 
 def _known_among(terms: DataFrame) -> DataFrame:
-    """Only dictionary skills can match, so a profile's list stays short however many it has."""
-    known = F.when(F.array_contains(text_array(KNOWN_SKILLS), F.col("term")), F.col("term"))
-    return terms.groupBy("profile_id").agg(F.collect_set(known).alias("own_skills"))
+    """Each profile's dictionary skills, the only ones that can match, as a list and as bits."""
+    owned = terms.groupBy("profile_id").agg(F.bit_or(skill_sets.bit_of("term")).alias("owned"))
+    return owned.withColumn("own_skills", skill_sets.as_names("owned"))
 
 
 def typed_skills(profiles: DataFrame, skills: DataFrame) -> DataFrame:
@@ -44,10 +46,10 @@ def biggest_gaps(pairs: DataFrame, jobs: DataFrame, own: DataFrame, limit: int =
     """
     # The dictionary is short, so one aggregation counts every skill, and profiles are joined after.
     asked = with_skills(jobs).select("job_id", "extracted_skills")
-    tracked = pairs.select("profile_id", "job_id")
+    tracked = pairs.select(PAIR).distinct()
     demand = ", ".join(f"count_if(array_contains(extracted_skills, '{s}'))" for s in KNOWN_SKILLS)
     gaps = (
-        lookup(tracked.distinct(), asked, "job_id", "inner", salt_by="profile_id", sample_from=tracked)
+        lookup(tracked, asked, "job_id", "inner", salt_by="profile_id", sample_from=pairs)
         .groupBy("profile_id")
         .agg(F.expr("count(*) AS tracked_jobs"), F.expr(f"array({demand}) AS demand"))
         .join(own, "profile_id")
@@ -63,25 +65,6 @@ def biggest_gaps(pairs: DataFrame, jobs: DataFrame, own: DataFrame, limit: int =
     return ranked.select("profile_id", "gap_rank", "skill", "jobs_missing", "tracked_jobs")
 
 
-def _as_bits(skills: str) -> Column:
-    bits = (f"if(array_contains({skills}, '{s}'), {1 << n}, 0)" for n, s in enumerate(KNOWN_SKILLS))
-    return F.expr(" + ".join(bits))
-
-
-def _as_names(bits: str) -> Column:
-    named = (f"if(getbit({bits}, {KNOWN_SKILLS.index(s)}) = 1, '{s}', '')" for s in sorted(KNOWN_SKILLS))
-    return F.expr(f"array_remove(array({', '.join(named)}), '')")
-
-
-def _subsets(bits: str) -> Column:
-    """Every non-empty subset of a set of skills."""
-    singles = ", ".join(f"{bits} & {1 << n}" for n in range(len(KNOWN_SKILLS)))
-    return F.expr(
-        f"array_remove(aggregate(array_remove(array({singles}), 0), array(0),"
-        " (found, bit) -> concat(found, transform(found, subset -> subset + bit))), 0)"
-    )
-
-
 def best_jobs_by_skills(jobs: DataFrame, own: DataFrame, limit: int = 8) -> DataFrame:
     """Each profile's best jobs by skill overlap and quality, without pairing profiles and jobs.
 
@@ -92,28 +75,27 @@ def best_jobs_by_skills(jobs: DataFrame, own: DataFrame, limit: int = 8) -> Data
     """
     merit = [F.desc("quality_score"), F.desc_nulls_last("published_at"), "job_id"]
     by_fit = [F.desc("fit_score"), *merit]
-    job_columns = ["job_id", "quality_score", "published_at", "asked"]
-    asking = with_scores(jobs).withColumn("asked", _as_bits("extracted_skills")).select(job_columns)
+    asked = skill_sets.as_bits("extracted_skills").alias("asked")
+    asking = with_scores(jobs).select("job_id", "quality_score", "published_at", asked)
     fit_score = F.expr(
         f"round({MATCH_WEIGHTS.skills} * bit_count(shared) / bit_count(asked)"
         f" + {MATCH_WEIGHTS.quality} * quality_score / 100, 4)"
     )
     offers = (
         top_per_group(asking, "asked", merit, limit)
-        .withColumn("shared", F.explode(_subsets("asked")))
+        .withColumn("shared", F.explode(skill_sets.subsets("asked")))
         .withColumn("fit_score", fit_score)
     )
-    profiles = own.select("profile_id", _as_bits("own_skills").alias("owned"))
+    profiles = own.select("profile_id", "owned")
     contenders = (
         profiles.select("owned")
         .distinct()
-        .withColumn("shared", F.explode(_subsets("owned")))
+        .withColumn("shared", F.explode(skill_sets.subsets("owned")))
         .join(top_per_group(offers, "shared", by_fit, limit), "shared")
         .where("shared = asked & owned")
     )
-    entry = F.struct(
-        "match_rank", "job_id", "fit_score", _as_names("asked & ~owned").alias("missing_skills")
-    )
+    missing = skill_sets.as_names("asked & ~owned").alias("missing_skills")
+    entry = F.struct("match_rank", "job_id", "fit_score", missing)
     lists = (
         top_per_group(contenders, "owned", by_fit, limit, "match_rank")
         .groupBy("owned")

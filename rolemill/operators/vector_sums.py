@@ -18,7 +18,7 @@ _MAX_COLLECTED_VALUES = 1 << 21
 
 
 def sum_vectors(rows: DataFrame, summands: Summands) -> DataFrame:
-    """Per `key`, the `total` of the vectors that `summands` makes of the rows, as packed doubles."""
+    """Per `key`, the `total` of the vectors that `summands` makes, as packed doubles."""
     return _combined(_partial_sums(rows, summands))
 
 

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rolemill.feeds import FEEDS, Feed
 from rolemill.operators import curation
-from rolemill.operators.feeds import to_postings, unreadable_responses
+from rolemill.operators.feeds import job_items, to_postings, unreadable_responses
 from rolemill.plans.increments import FINISHED_PERIODS
 from rolemill.plans.ingest import UNREADABLE_RESPONSES
 from rolemill.schemas import BRONZE, GOLD, RAW_POSTINGS, SILVER
+from rolemill.sizing import spread
 from rolemill.sources.changes import Change, replace
-from rolemill.sources.feeds import FEEDS, Feed
 from rolemill.sources.warehouse import Warehouse
 
 
@@ -45,7 +46,7 @@ def curate_records(
 ) -> CurationReport:
     """Replace the three layers from normalized records."""
     checked = require_records(RAW_POSTINGS.conform(records))
-    return _replace_layers(warehouse, checked, run_id, require_relevance)
+    return _replace_layers(warehouse, spread(checked), run_id, require_relevance)
 
 
 def curate_responses(
@@ -57,7 +58,8 @@ def curate_responses(
     require_relevance: bool = False,
 ) -> CurationReport:
     """Replace the three layers from feed responses, and set the unreadable ones aside."""
-    records = require_records(to_postings(responses, feeds))
+    require_records(job_items(responses, feeds))
+    records = to_postings(spread(responses), feeds)
     set_aside = replace(UNREADABLE_RESPONSES, unreadable_responses(responses, feeds))
     return _replace_layers(warehouse, records, run_id, require_relevance, set_aside)
 

@@ -53,36 +53,37 @@ def embed_pending(
 ) -> EmbeddingReport:
     """Embed the jobs that have no vector of the model; with `limit`, only the most urgent."""
     warehouse.create_missing(JOB_EMBEDDINGS)
-    ids = jobs.select("job_id")
-    if limit is not None or warehouse.is_written(JOB_EMBEDDINGS):
-        stored = warehouse.read(JOB_EMBEDDINGS, matching=ids)
-        pending = chunks.pending_jobs(jobs, stored, model.name)
-        ids = _ids_of(pending if limit is None else chunks.backlog(pending, limit))
-        jobs = jobs.join(ids, "job_id", "left_semi")
-    if ids.isEmpty():
+    if warehouse.is_written(JOB_EMBEDDINGS):
+        stored = warehouse.read(JOB_EMBEDDINGS, matching=jobs.select("job_id"))
+        jobs = chunks.pending_jobs(jobs, stored, model.name)
+    if limit is not None:
+        jobs = jobs.join(materialize(chunks.backlog(jobs, limit)), "job_id", "left_semi")
+    if jobs.isEmpty():
         return EmbeddingReport.of(model)
-    return _store(warehouse, _numbered(warehouse, chunks.job_chunks(jobs, model.chunking)), model, now)
+    return _store(warehouse, _encoded(_numbered_chunks(warehouse, jobs, model), model, now), model)
 
 
 def embed_again(
-    warehouse: Warehouse, jobs: DataFrame, chosen: DataFrame, model: Model, now: datetime
+    warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime
 ) -> EmbeddingReport:
-    """Replace the vectors of the jobs whose id is in `chosen`, such as the updates of a change feed.
+    """Replace the jobs' vectors of the model, for example after a change feed reported them.
 
     Chunks keep their ids, and those that a shorter text no longer has are removed.
     """
     warehouse.create_missing(JOB_EMBEDDINGS)
-    ids = _ids_of(chosen)
-    if ids.isEmpty():
+    if jobs.isEmpty():
         return EmbeddingReport.of(model)
-    stored = chunks.of_model(warehouse.read(JOB_EMBEDDINGS, matching=ids), model.name)
-    former = lookup(stored, ids, "job_id", "left_semi", salt_by="chunk_index").selectExpr(
-        *_CHUNK, "embedding_id AS former_id"
+    fresh = materialize(_numbered_chunks(warehouse, jobs, model))
+    redone = fresh.where("chunk_index = 0").select("job_id")
+    stored = chunks.of_model(warehouse.read(JOB_EMBEDDINGS, matching=redone), model.name)
+    former = lookup(stored, redone, "job_id", "left_semi", salt_by="chunk_index")
+    former_ids = former.selectExpr(*_CHUNK, "embedding_id AS former_id")
+    renumbered = fresh.join(former_ids, _CHUNK, "left").withColumn(
+        "embedding_id", F.coalesce("former_id", "embedding_id")
     )
-    fresh = chunks.job_chunks(jobs.join(ids, "job_id", "left_semi"), model.chunking)
-    numbered = _numbered(warehouse, fresh.join(former, _CHUNK, "full"))
-    with_ids = numbered.withColumn("embedding_id", F.coalesce("former_id", "embedding_id"))
-    return _store(warehouse, with_ids, model, now)
+    left_over = former.join(fresh, _CHUNK, "left_anti").select(*JOB_EMBEDDINGS.key)
+    rows = _encoded(renumbered, model, now).unionByName(left_over, allowMissingColumns=True)
+    return _store(warehouse, rows, model)
 
 
 def embed_outdated(
@@ -91,7 +92,7 @@ def embed_outdated(
     """Embed again the jobs whose record is newer than their vectors."""
     warehouse.create_missing(JOB_EMBEDDINGS)
     outdated = chunks.outdated_jobs(jobs, warehouse.read(JOB_EMBEDDINGS), model.name)
-    return embed_again(warehouse, jobs, outdated, model, now)
+    return embed_again(warehouse, outdated, model, now)
 
 
 def prune_vectors(warehouse: Warehouse, jobs: DataFrame, model_name: str) -> DataFrame:
@@ -109,29 +110,29 @@ def remove_orphans(warehouse: Warehouse, jobs: DataFrame) -> None:
     warehouse.commit(delete(JOB_EMBEDDINGS, orphans))
 
 
-def _ids_of(jobs: DataFrame) -> DataFrame:
-    """Once written, ids have a known size. If they are few, no job's text is shuffled for them."""
-    return materialize(jobs.select("job_id"))
-
-
-def _numbered(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
+def _numbered_chunks(warehouse: Warehouse, jobs: DataFrame, model: Model) -> DataFrame:
+    """The shuffle that numbers the chunks also deals them evenly among the encoding tasks."""
     used = warehouse.read_every_version(JOB_EMBEDDINGS)
-    return with_new_ids(texts, "embedding_id", _CHUNK, used)
+    return with_new_ids(chunks.job_chunks(jobs, model.chunking), "embedding_id", _CHUNK, used)
 
 
-def _store(warehouse: Warehouse, texts: DataFrame, model: Model, now: datetime) -> EmbeddingReport:
-    """One commit, so a job has all of its chunks or none. A row without text removes its chunk."""
-    counts = Observation()
-    rows = texts.withColumns(
+def _encoded(texts: DataFrame, model: Model, now: datetime) -> DataFrame:
+    return texts.withColumns(
         {
             "embedding": encode("chunk_text", model.encoder),
             "model_name": F.lit(model.name),
             "created_at": F.lit(now),
         }
-    ).observe(
+    )
+
+
+def _store(warehouse: Warehouse, rows: DataFrame, model: Model) -> EmbeddingReport:
+    """One commit, so a job has all of its chunks or none. A row without text removes its chunk."""
+    counts = Observation()
+    counted = rows.observe(
         counts,
         F.expr("count_if(chunk_index = 0 AND chunk_text IS NOT NULL) AS jobs"),
         F.expr("count(chunk_text) AS written"),
     )
-    warehouse.commit(merge(JOB_EMBEDDINGS, rows, delete_when=F.isnull("chunk_text")))
+    warehouse.commit(merge(JOB_EMBEDDINGS, counted, delete_when=F.isnull("chunk_text")))
     return EmbeddingReport.of(model, **counts.get)

@@ -61,13 +61,17 @@ def curate_by_month(warehouse: Warehouse, records: DataFrame, run_id: str) -> Da
         # One pass finds every month's best records, so that each run reads only its own.
         unfinished = bronze.where(F.col("period").isin([batch.period for batch in due]))
         winners = materialize(curation.best_records(unfinished, "period"), partition_by="period")
-        sizes = [warehouse.read(t).count() if warehouse.is_written(t) else 0 for t in (SILVER, GOLD)]
+        sizes = [_row_count(warehouse, table) for table in (SILVER, GOLD)]
         for batch in due:
             run = _run_period(warehouse, batch, winners, *sizes)
             sizes = [run.silver_rows, run.gold_rows]
     return warehouse.read(CURATION_RUNS)
 
 
+def _row_count(warehouse: Warehouse, table: Table) -> int:
+    return warehouse.read(table).count() if warehouse.is_written(table) else 0
+
+
 def _unfinished_periods(warehouse: Warehouse, bronze: DataFrame) -> list[Row]:
     """The `period`, `records` and `checksum` of each run that is due, in the order of running."""
     checksum = F.expr("string(sum(CAST(xxhash64(job_id, ingested_at) AS decimal(20)))) AS checksum")
@@ -93,9 +97,8 @@ def _run_period(
     )
     upserts = _upserts(warehouse, updates, require_relevance=False)
     inserted, replaced, promoted = (counts.get[n] for n in ("inserted", "replaced", "promoted"))
-    run = _Run(
-        batch.period, batch.records, inserted, replaced, silver_rows + inserted, gold_rows + promoted
-    )
+    sizes = silver_rows + inserted, gold_rows + promoted
+    run = _Run(batch.period, batch.records, inserted, replaced, *sizes)
     finished = {**warehouse.marks.get(FINISHED_PERIODS, {}), batch.period: batch.checksum}
     entry = local_frame(warehouse.spark, [astuple(run)], CURATION_RUNS.schema)
     warehouse.commit(*upserts, append(CURATION_RUNS, entry), marks={FINISHED_PERIODS: finished})

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolemill.feeds import FEEDS, Feed
 from rolemill.operators import feeds as parse
 from rolemill.sources.changes import replace
-from rolemill.sources.feeds import FEEDS, Feed, read_landing_folder
+from rolemill.sources.landing import read_landing_folder
 from rolemill.sources.warehouse import Warehouse
 
 CHECKED_RESPONSES = "checked_responses"

@@ -66,5 +66,6 @@ def answer_requests(
         own = skills.stored_skills(listed)
     else:
         own = skills.typed_skills(tables.read(PROFILES, matching=askers), listed)
-    matches = search.rank_matches(hits, tables.read(SERVED_JOBS.name), own, channel)
+    jobs = tables.read(SERVED_JOBS.name, matching=hits.select("job_id"))
+    matches = search.rank_matches(hits, jobs, own, channel)
     return Answers(matches, search.rejected(prepared, channel))

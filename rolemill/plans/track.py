@@ -1,13 +1,12 @@
 """Apply batches of tracker commands to the stored bookmarks, applications and notes."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from rolemill.operators import commands as checks
 from rolemill.operators import history, tracker
-from rolemill.operators.commands import CHECKED_COMMANDS
 from rolemill.operators.history import TRACKED_ACTIONS
 from rolemill.operators.ids import IdRange
 from rolemill.operators.tracker import TRACKED_APPLICATIONS, TRACKED_BOOKMARKS, TRACKED_NOTES
@@ -15,6 +14,7 @@ from rolemill.schemas import (
     AGENT_ACTION_LOG,
     APPLICATIONS,
     INTERVIEW_NOTES,
+    LONG,
     PAIR,
     PROFILES,
     SAVED_JOBS,
@@ -23,27 +23,60 @@ from rolemill.schemas import (
     Table,
 )
 from rolemill.sources.changes import Change, append, merge
+from rolemill.sources.folders import materialize
 from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 
 REJECTED_COMMANDS = "rejected_commands"
 TRACKER_TABLES = (SAVED_JOBS, APPLICATIONS, INTERVIEW_NOTES, AGENT_ACTION_LOG)
 
+# The numbers of all commands that have been applied or rejected.
+SEEN_COMMANDS = Table("seen_commands", dict(seq=LONG))
+
 _ID_RANGE = "tracker_ids"
 
 
-@dataclass(frozen=True)
 class Batch:
-    """Checked commands, with what their effects need: the stored state and ids for new rows."""
+    """What the effects of some commands share. Each part is worked out when first needed.
 
-    tables: Tables
-    commands: DataFrame
-    checked: DataFrame
-    ids: IdRange
+    `writes` are the commands after `check_writes`, which is all that saves and moves need.
+    """
 
-    def stored(self, table: Table) -> DataFrame:
-        """At least those stored rows whose profile and job the commands name."""
-        return _rows_named_by(self.commands, self.tables, table, PAIR)
+    def __init__(self, warehouse: Warehouse, commands: DataFrame, writes: DataFrame) -> None:
+        self.warehouse = warehouse
+        self.commands = commands
+        self.writes = writes
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        """The commands with their `error`, notes included."""
+        notes = materialize(checks.check_notes(self.writes, self.applications))
+        others = self.writes.where("NOT action <=> 'note'")
+        return others.unionByName(notes.where("action = 'note'"), allowMissingColumns=True)
+
+    @cached_property
+    def bookmarks(self) -> DataFrame:
+        """At least those stored bookmarks that the commands name."""
+        return _named_by(self.commands, self.warehouse, TRACKED_BOOKMARKS, PAIR)
+
+    @cached_property
+    def applications(self) -> DataFrame:
+        """Likewise for applications. Several effects read them, so patches are applied once."""
+        stored = _named_by(self.commands, self.warehouse, TRACKED_APPLICATIONS, PAIR)
+        return materialize(stored) if self.warehouse.parts(APPLICATIONS).patches else stored
+
+    @cached_property
+    def ids(self) -> IdRange:
+        """The ids of rows that commands create, chosen once to be clear of all stored ones."""
+        if _ID_RANGE in self.warehouse.marks:
+            return IdRange(self.warehouse.marks[_ID_RANGE])
+        # A note may point to an application that is gone, and must not find a new one in its place.
+        columns = [*((t, t.id_column) for t in TRACKER_TABLES), (INTERVIEW_NOTES, "application_id")]
+        return IdRange.unused_by(*(self.warehouse.read(t).select(name) for t, name in columns))
+
+    def commit(self, *changes: Change) -> None:
+        """Commit changes together with the range of ids that they use."""
+        self.warehouse.commit(*changes, marks={_ID_RANGE: self.ids.start})
 
 
 Effect = Callable[[Batch], Change]
@@ -51,14 +84,13 @@ Effect = Callable[[Batch], Change]
 
 def save_bookmarks(batch: Batch) -> Change:
     """Upsert the bookmarks of accepted saves."""
-    rows = tracker.updated_bookmarks(batch.stored(TRACKED_BOOKMARKS), batch.checked, batch.ids)
+    rows = tracker.updated_bookmarks(batch.bookmarks, batch.writes, batch.ids)
     return merge(TRACKED_BOOKMARKS, rows)
 
 
 def move_applications(batch: Batch) -> Change:
     """Upsert the applications of accepted stage moves."""
-    stored = batch.stored(TRACKED_APPLICATIONS)
-    rows = tracker.updated_applications(stored, batch.checked, batch.ids)
+    rows = tracker.updated_applications(batch.applications, batch.writes, batch.ids)
     return merge(TRACKED_APPLICATIONS, rows)
 
 
@@ -69,8 +101,7 @@ def append_notes(batch: Batch) -> Change:
 
 def log_agent_actions(batch: Batch) -> Change:
     """Append the assistant's accepted commands to its audit log."""
-    rows = history.audit_rows(batch.stored(APPLICATIONS), batch.checked, batch.ids)
-    return append(TRACKED_ACTIONS, rows)
+    return append(TRACKED_ACTIONS, history.audit_rows(batch.applications, batch.checked, batch.ids))
 
 
 def report_rejected(batch: Batch) -> Change:
@@ -86,60 +117,47 @@ def apply_commands(
 ) -> DataFrame:
     """Apply the commands that the warehouse hasn't seen, and return them as they were checked.
 
-    All tables change in one commit, together with the log of checked commands. So a batch may be
+    All tables change in one commit, together with the list of seen commands. So a batch may be
     repeated, overlap an earlier one or arrive late without any command taking effect twice. A
     warehouse that keeps only some of the tables names their `effects`, the same in every run.
     """
-    warehouse.create_missing(*TRACKER_TABLES, CHECKED_COMMANDS)
-    unseen = commands = TRACKER_COMMANDS.conform(commands)
-    if warehouse.is_written(CHECKED_COMMANDS):
-        seen = warehouse.read(CHECKED_COMMANDS, matching=commands.select("seq"))
-        unseen = commands.join(seen, "seq", "left_anti")
-    applications = _rows_named_by(commands, warehouse, TRACKED_APPLICATIONS, PAIR)
-    checked = checks.check_commands(unseen, *_jobs_and_profiles(warehouse, commands), applications)
-    log = warehouse.stage(append(CHECKED_COMMANDS, checked))
-    batch = Batch(warehouse, commands, log.rows, _id_range(warehouse))
-    changes = [effect(batch) for effect in effects]
-    warehouse.commit(log, *changes, marks={_ID_RANGE: batch.ids.start})
-    return log.rows
+    warehouse.create_missing(*TRACKER_TABLES, SEEN_COMMANDS)
+    sent = checks.understood(TRACKER_COMMANDS.conform(commands))
+    seen = _named_by(sent, warehouse, SEEN_COMMANDS, ["seq"])
+    unseen = sent.distinct().join(seen, "seq", "left_anti")
+    batch = Batch(warehouse, sent, materialize(_checked_writes(warehouse, unseen, sent)))
+    batch.commit(append(SEEN_COMMANDS, batch.writes), *(effect(batch) for effect in effects))
+    return batch.checked
 
 
 def apply_saves(warehouse: Warehouse, commands: DataFrame) -> None:
-    """Apply only the saves. Repeating one changes nothing, so this needs no log."""
-    _apply_without_log(warehouse, commands.where("action = 'save'"), save_bookmarks)
+    """Apply only the saves. Repeating one changes nothing, so they needn't be remembered."""
+    _apply_repeatable(warehouse, commands.where("action = 'save'"), save_bookmarks)
 
 
 def apply_moves(warehouse: Warehouse, commands: DataFrame) -> None:
-    """Apply only the stage moves. Repeating one changes nothing, so this needs no log."""
-    _apply_without_log(warehouse, commands.where("action = 'stage'"), move_applications)
+    """Apply only the stage moves. Repeating one changes nothing, so they needn't be remembered."""
+    _apply_repeatable(warehouse, commands.where("action = 'stage'"), move_applications)
 
 
-def check_writes(tables: Tables, commands: DataFrame) -> DataFrame:
-    """The saves and stage moves among the commands, checked against the stored tables."""
-    return checks.check_writes(commands, *_jobs_and_profiles(tables, commands))
+def accepted_moves(tables: Tables, commands: DataFrame) -> DataFrame:
+    """The stage moves that the stored tables would accept. Repeated rows stay."""
+    sent = checks.understood(commands.where("action = 'stage'"))
+    return checks.accepted(_checked_writes(tables, sent, sent), "stage")
 
 
-def _apply_without_log(warehouse: Warehouse, commands: DataFrame, effect: Effect) -> None:
+def _apply_repeatable(warehouse: Warehouse, commands: DataFrame, effect: Effect) -> None:
     warehouse.create_missing(*TRACKER_TABLES)
-    batch = Batch(warehouse, commands, check_writes(warehouse, commands), _id_range(warehouse))
-    warehouse.commit(effect(batch), marks={_ID_RANGE: batch.ids.start})
-
-
-def _rows_named_by(commands: DataFrame, tables: Tables, table: Table, key: list[str]) -> DataFrame:
-    return tables.read(table, matching=checks.understood(commands).selectExpr(*key))
+    sent = checks.understood(TRACKER_COMMANDS.conform(commands))
+    batch = Batch(warehouse, sent, _checked_writes(warehouse, sent, sent))
+    batch.commit(effect(batch))
 
 
-def _jobs_and_profiles(tables: Tables, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        _rows_named_by(commands, tables, SERVED_JOBS, ["job_id"]),
-        _rows_named_by(commands, tables, PROFILES, ["profile_id"]),
-    )
+def _checked_writes(tables: Tables, chosen: DataFrame, sent: DataFrame) -> DataFrame:
+    jobs = _named_by(sent, tables, SERVED_JOBS, ["job_id"])
+    profiles = _named_by(sent, tables, PROFILES, ["profile_id"])
+    return checks.check_writes(chosen, jobs, profiles, sample_from=sent)
 
 
-def _id_range(warehouse: Warehouse) -> IdRange:
-    """The ids of rows that commands create, chosen once to be clear of all stored ones."""
-    if _ID_RANGE in warehouse.marks:
-        return IdRange(warehouse.marks[_ID_RANGE])
-    # A note may point to an application that is gone, and must not find a new one in its place.
-    columns = [*((t, t.id_column) for t in TRACKER_TABLES), (INTERVIEW_NOTES, "application_id")]
-    return IdRange.unused_by(*(warehouse.read(table).select(name) for table, name in columns))
+def _named_by(commands: DataFrame, tables: Tables, table: Table, key: list[str]) -> DataFrame:
+    return tables.read(table, matching=commands.selectExpr(*key))

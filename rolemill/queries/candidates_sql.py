@@ -23,7 +23,8 @@ _BODIES = f"""bodies AS (
             OR ({_typed("remote_only", "BOOLEAN")} = 'true') IS TRUE AS remote_only,
         TRY_CAST({_typed("min_salary", "BIGINT", "UBIGINT")} AS INT) AS min_salary,
         {_typed("resume_text", "VARCHAR")} AS resume_text, {_list("skills")} AS skills
-    FROM (SELECT DISTINCT *, if(json_valid(body), body, '{{}}')::JSON AS doc FROM profile_requests))"""
+    FROM (SELECT DISTINCT *, if(json_valid(body), body, '{{}}')::JSON AS doc
+        FROM profile_requests))"""
 
 _SAVES = f"""{_BODIES},
 saves AS (
@@ -31,7 +32,8 @@ saves AS (
         if(is_new, request_id, profile_id) AS ref_id,
         coalesce(stored.created_at, ts) AS created_at, ts AS updated_at
     FROM bodies LEFT JOIN candidate_profiles stored USING (profile_id) WHERE action = 'save'
-    QUALIFY row_number() OVER (PARTITION BY is_new, ref_id ORDER BY ts DESC, request_id DESC) = 1)"""
+    QUALIFY row_number()
+        OVER (PARTITION BY is_new, ref_id ORDER BY ts DESC, request_id DESC) = 1)"""
 
 PROFILES_WITH_SKILLS = """
 SELECT profile_id, display_name, headline, remote_only, min_salary,
@@ -182,7 +184,8 @@ WINDOW lane AS (PARTITION BY profile_id, stage)"""
 FOLLOW_UPS_DUE = f"""
 SELECT application_id, profile_id, job_id, stage, follow_up_at,
     {whole_days("follow_up_at", PERIOD_START)} AS days_overdue,
-    job_id IN (SELECT job_id FROM served_jobs) AS job_served, coalesce(n, 0) AS note_count, last_note
+    job_id IN (SELECT job_id FROM served_jobs) AS job_served,
+    coalesce(n, 0) AS note_count, last_note
 FROM job_applications LEFT JOIN (
     SELECT application_id, count(*) AS n, last(note_text ORDER BY created_at, note_id) AS last_note
     FROM interview_notes GROUP BY ALL) USING (application_id)

@@ -8,7 +8,6 @@ from rolemill.plans import curate
 from rolemill.plans.increments import curate_by_month
 from rolemill.queries.common import RUN_ID, curated_silver, flat, read_texts, report_frame
 from rolemill.schemas import FEED_PAYLOADS, GOLD, RAW_POSTINGS
-from rolemill.sizing import spread
 from rolemill.sources.inputs import open_tables, scratch_warehouse
 from rolemill.streaming.feeds import curate_arrivals
 from rolemill.streaming.runner import replay
@@ -68,7 +67,7 @@ def rejected_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze, silver and gold from normalized records, and report the run's counts."""
-    records = spread(open_tables(spark, data_dir).read_as_stored(RAW_POSTINGS))
+    records = open_tables(spark, data_dir).read_as_stored(RAW_POSTINGS)
     report = curate.curate_records(scratch_warehouse(spark), records, RUN_ID)
     return report_frame(spark, report)
 
@@ -76,7 +75,7 @@ def curate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze, silver and gold from feed responses, and return gold."""
     warehouse = scratch_warehouse(spark)
-    curate.curate_responses(warehouse, read_texts(spark, data_dir, FEED_PAYLOADS), RUN_ID)
+    curate.curate_responses(warehouse, open_tables(spark, data_dir).read(FEED_PAYLOADS), RUN_ID)
     return flat(warehouse.read(GOLD), _GOLD_COLUMNS)
 
 

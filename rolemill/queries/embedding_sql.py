@@ -4,7 +4,8 @@ from rolemill.queries.common_sql import JOBS, PERIOD_END, joined, strip
 
 CHUNKS = f"""texts AS (
     SELECT job_id, concat('Role: ', title, '. Company: ', company, '. Location: ', location,
-        '. Skills: ', {joined("skills", ", ")}, '. Description: ', description_text) AS semantic_text
+        '. Skills: ', {joined("skills", ", ")}, '. Description: ', description_text)
+        AS semantic_text
     FROM jobs),
 windows AS (
     SELECT job_id, start, {strip("whole[start + 1:start + 1200]")} AS chunk_text
@@ -76,7 +77,8 @@ SELECT embedding_id, len(embedding)::INT AS dimensions, {vector_status("embeddin
 FROM job_embeddings"""
 
 EMBEDDING_COVERAGE = """WITH per_job AS (
-    SELECT model_name, job_id, count(*) AS n, job_id IN (SELECT job_id FROM served_jobs) AS is_served
+    SELECT model_name, job_id, count(*) AS n,
+        job_id IN (SELECT job_id FROM served_jobs) AS is_served
     FROM job_embeddings GROUP BY model_name, job_id)
 SELECT model_name, sum(n)::BIGINT AS chunks, count(*) AS embedded_jobs,
     count(*) FILTER (is_served) AS covered_jobs,

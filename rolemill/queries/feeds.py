@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolemill.feeds import ARRAY_FEED, FEEDS, PAGED_FEED, Feed
 from rolemill.operators import feeds
 from rolemill.plans import ingest
 from rolemill.queries.common import RUN_ID, flat, read_texts
 from rolemill.schemas import FEED_PAYLOADS, RAW_POSTINGS
-from rolemill.sources.feeds import ARRAY_FEED, FEEDS, PAGED_FEED, Feed
 from rolemill.sources.inputs import open_tables, scratch_warehouse
 from rolemill.streaming import feeds as streams
 from rolemill.streaming.runner import replay

@@ -95,7 +95,8 @@ meanings AS (
     FROM (SELECT DISTINCT piece, TRY_CAST('0' || lower(trim(piece, '&#;')) AS INT) AS number
         FROM pieces WHERE piece LIKE '&#%')),
 unescaped AS (
-    SELECT payload_id, item_index, string_agg(coalesce(meaning, piece), '' ORDER BY place) AS decoded
+    SELECT payload_id, item_index,
+        string_agg(coalesce(meaning, piece), '' ORDER BY place) AS decoded
     FROM pieces LEFT JOIN meanings USING (piece) GROUP BY ALL),
 postings AS (
     SELECT fields.* REPLACE (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemill.learning import activity, match_weights, salary
-from rolemill.operators import families, monitoring
+from rolemill.operators import families, monitoring, versions
 from rolemill.plans.summaries import summarize_days
 from rolemill.queries.common import flat, jobs_and_own_skills, picked_jobs, read_texts
 from rolemill.schemas import APPLICATIONS, PROFILES, RAW_POSTINGS, SERVED_JOBS
@@ -30,7 +30,7 @@ def company_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's history of edits, rebuilt from its repeated fetches."""
-    return monitoring.posting_versions(_records(spark, data_dir))
+    return versions.posting_versions(_records(spark, data_dir))
 
 
 def posting_families(spark: SparkSession, data_dir: str) -> DataFrame:

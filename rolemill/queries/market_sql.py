@@ -30,8 +30,8 @@ FROM keyed GROUP BY company_key"""
 
 POSTING_VERSIONS = f"""WITH {RECORDS},
 fetches AS (
-    SELECT *, json_array(company, title, location, salary_min, salary_max, description_text)::VARCHAR
-        AS content
+    SELECT *, json_array(company, title, location, salary_min, salary_max,
+        description_text)::VARCHAR AS content
     FROM records WHERE ingested_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY job_id, ingested_at ORDER BY company DESC NULLS LAST,
         title DESC NULLS LAST, location DESC NULLS LAST, salary_min DESC NULLS LAST,

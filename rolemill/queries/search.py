@@ -100,7 +100,8 @@ def result_cards(spark: SparkSession, data_dir: str, model_name: str = CURRENT_M
     """The results of the web search as ready display cards."""
     tables = open_tables(spark, data_dir)
     matches = materialize(_exact_answers(tables, model_name, WEB).matches)
-    return search.result_cards(matches, tables.read(JOB_EMBEDDINGS), model_name)
+    vectors = tables.read(JOB_EMBEDDINGS, matching=matches.select("job_id", "chunk_index"))
+    return search.result_cards(matches, vectors, model_name)
 
 
 def search_with_preferences(
@@ -128,8 +129,8 @@ def ann_search(
 ) -> DataFrame:
     """Nearly the nearest chunks for each web request. More `probes` find more, up to all."""
     tables = open_tables(spark, data_dir)
-    retrieve = indexed_retrieval(_index(tables, model_name), probes)
-    return flat(retrieve(_web_requests(tables)), "request_id job_id chunk_index pool_rank similarity")
+    pools = indexed_retrieval(_index(tables, model_name), probes)(_web_requests(tables))
+    return flat(pools, "request_id job_id chunk_index pool_rank similarity")
 
 
 def search_jobs_indexed(

@@ -39,7 +39,8 @@ pairs AS (
             AS pool_rank
     FROM accepted, searchable),
 best_chunks AS (
-    FROM pairs QUALIFY row_number() OVER (PARTITION BY request_id, job_id ORDER BY pool_rank) = 1)"""
+    FROM pairs
+    QUALIFY row_number() OVER (PARTITION BY request_id, job_id ORDER BY pool_rank) = 1)"""
 
 
 def _ranked(weights: str, order: str) -> str:
@@ -94,7 +95,8 @@ SELECT request_id, match_rank, job_id,
 FROM ranked JOIN searchable USING (job_id, chunk_index)"""
 
 SEARCH_WITH_PREFERENCES = f"""WITH {_pairs("web")},
-paid AS (SELECT *, greatest(coalesce(salary_min, 0), coalesce(salary_max, 0)) AS pay FROM served_jobs)
+paid AS (
+    SELECT *, greatest(coalesce(salary_min, 0), coalesce(salary_max, 0)) AS pay FROM served_jobs)
 SELECT request_id, {_BY_NEARNESS}, job_id, cosine AS similarity
 FROM best_chunks JOIN paid USING (job_id) LEFT JOIN candidate_profiles USING (profile_id)
 WHERE (remote_only IS NOT TRUE OR location ILIKE '%remote%')

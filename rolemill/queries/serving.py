@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rolemill.operators.curation import to_gold
 from rolemill.plans import embed, publish, refresh, setup
-from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, curated_silver, flat, read_texts
+from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, curated_silver, flat
 from rolemill.schemas import FEED_PAYLOADS, GOLD, JOB_EMBEDDINGS, PROFILES, SERVED_JOBS
 from rolemill.sources.changes import replace
 from rolemill.sources.exports import export_json
@@ -65,7 +65,7 @@ def merge_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate, publish and embed the feed responses, and return each served job with its chunks."""
     warehouse = scratch_warehouse(spark)
-    responses = read_texts(spark, data_dir, FEED_PAYLOADS)
+    responses = open_tables(spark, data_dir).read(FEED_PAYLOADS)
     refresh.refresh_serving(warehouse, responses, RUN_ID, embed.Model(NEXT_MODEL), PERIOD_END)
     vectors = warehouse.read(JOB_EMBEDDINGS).groupBy("job_id")
     stored = vectors.agg(

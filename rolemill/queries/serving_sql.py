@@ -11,7 +11,8 @@ _COMPARED = (
 _DIFFERING = ", ".join(f"if(o.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in _COMPARED.split())
 
 _CHANGES = f"""{RECORDS}, {LAYERS},
-keyed AS (SELECT DISTINCT ON (job_id) *, count(*) OVER (PARTITION BY job_id) AS gold_rows FROM gold),
+keyed AS (
+    SELECT DISTINCT ON (job_id) *, count(*) OVER (PARTITION BY job_id) AS gold_rows FROM gold),
 changes AS (
     SELECT job_id,
         CASE WHEN gold_rows > 1 THEN 'conflict' WHEN o.job_id IS NULL THEN 'insert'

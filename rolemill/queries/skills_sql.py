@@ -50,7 +50,8 @@ SELECT counted.*, candidates / nullif(jobs, 0) AS candidates_per_job, top_compan
 FROM counted LEFT JOIN companions USING (skill)"""
 
 UNLISTED_SKILLS = f"""
-SELECT {term("typed")} AS term, count(DISTINCT job_id) AS jobs, count(DISTINCT profile_id) AS profiles
+SELECT {term("typed")} AS term,
+    count(DISTINCT job_id) AS jobs, count(DISTINCT profile_id) AS profiles
 FROM (SELECT job_id, unnest(tags) AS typed FROM served_jobs
     UNION ALL BY NAME SELECT profile_id, skill_name AS typed FROM candidate_skills)
 WHERE term != '' AND NOT list_contains({SKILL_NAMES}, term) GROUP BY ALL"""

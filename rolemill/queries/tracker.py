@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemill.operators import applications, commands, history
+from rolemill.operators import applications, history
 from rolemill.operators.history import TRACKED_ACTIONS
 from rolemill.operators.skew import lookup
 from rolemill.operators.tracker import TRACKED_NOTES
@@ -35,18 +35,20 @@ def _after(tables: Tables, effect: track.Effect, *state: Table) -> Warehouse:
     return warehouse
 
 
-def _checked_writes(tables: Tables) -> DataFrame:
-    return track.check_writes(tables, tables.read(TRACKER_COMMANDS))
+def _moves(tables: Tables) -> DataFrame:
+    return track.accepted_moves(tables, tables.read(TRACKER_COMMANDS))
 
 
 def _history(tables: Tables) -> DataFrame:
-    return history.application_history(tables.read(APPLICATIONS), _checked_writes(tables))
+    return history.application_history(tables.read(APPLICATIONS), _moves(tables))
 
 
 def validate_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each command is accepted, or why not. Rejected ones are also written out."""
-    warehouse = _after(open_tables(spark, data_dir), track.report_rejected, APPLICATIONS)
-    return warehouse.read(commands.CHECKED_COMMANDS).selectExpr(
+    tables = open_tables(spark, data_dir)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, APPLICATIONS)
+    commands = tables.read(TRACKER_COMMANDS)
+    return track.apply_commands(warehouse, commands, [track.report_rejected]).selectExpr(
         "seq",
         "profile_id",
         "error IS NULL AS accepted",
@@ -131,8 +133,7 @@ def application_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of applications, from tracked to applied, interview and offer."""
     tables = open_tables(spark, data_dir)
-    moves = commands.accepted(_checked_writes(tables), "stage")
-    return applications.funnel(tables.read(APPLICATIONS), moves)
+    return applications.funnel(tables.read(APPLICATIONS), _moves(tables))
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ verdicts AS (
 accepted AS (FROM verdicts WHERE error IS NULL)"""
 
 _IN_TURN = "PARTITION BY profile_id, job_id ORDER BY ts NULLS FIRST, seq"
-_IS_LAST = "row_number() OVER (PARTITION BY profile_id, job_id ORDER BY ts DESC NULLS LAST, seq DESC) = 1"
+_IS_LAST = """row_number()
+    OVER (PARTITION BY profile_id, job_id ORDER BY ts DESC NULLS LAST, seq DESC) = 1"""
 
 _REPLAY = f"""{_VERDICTS},
 saves AS (
@@ -60,7 +61,8 @@ notes AS (
     SELECT false AS is_new, note_id AS ref_id, profile_id, job_id, note_text, n.created_at
     FROM interview_notes n LEFT JOIN job_applications USING (application_id)
     UNION ALL
-    SELECT true, seq, profile_id, job_id, {strip("note")}, ts FROM accepted WHERE action = 'note')"""
+    SELECT true, seq, profile_id, job_id, {strip("note")}, ts
+    FROM accepted WHERE action = 'note')"""
 
 VALIDATE_COMMANDS = f"""WITH {_VERDICTS}
 SELECT seq, profile_id, error IS NULL AS accepted, error,

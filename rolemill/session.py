@@ -11,8 +11,12 @@ from pyspark.sql.types import StructType
 # No result depends on these; they only make runs faster or their output easier to read.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split an oversized join partition even if that takes one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of a stream compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording where each column was made slows down the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -101,5 +101,6 @@ def listed_files(source: DataFrame) -> DataFrame:
     """The listing that Spark already holds for a file source, as a frame with column `file`."""
     spark = source.sparkSession
     # One call for the whole listing, where `inputFiles` would make two for each file.
-    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\r\n", source._jdf.inputFiles())
-    return local_frame(spark, zip(listing.split()), "file string")
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", source._jdf.inputFiles())
+    # Rows spell an address that has no host with a single slash.
+    return local_frame(spark, zip(listing.replace(":///", ":/").split()), "file string")

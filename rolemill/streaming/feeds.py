@@ -48,7 +48,8 @@ def watch_feed_health(
     warehouse.create_missing(FEED_HEALTH)
     # A stream keeps the number of state partitions that it first started with, and pays for each
     # in every batch. The parsing before the shuffle still uses all cores.
-    with session_setting(responses.sparkSession, "spark.sql.shuffle.partitions", _HEALTH_PARTITIONS):
+    spark = responses.sparkSession
+    with session_setting(spark, "spark.sql.shuffle.partitions", _HEALTH_PARTITIONS):
         return start(
             feeds.hourly_health(responses),
             warehouse,

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rolemill import rules
-from rolemill.operators.commands import accepted
 from rolemill.operators.history import idle_spells
 from rolemill.operators.skew import lookup
-from rolemill.plans.track import TRACKER_TABLES, apply_commands, check_writes
+from rolemill.plans.track import TRACKER_TABLES, accepted_moves, apply_commands
 from rolemill.schemas import LONG, PAIR, TEXT, TIME, Table
 from rolemill.sources.changes import append, merge
 from rolemill.sources.warehouse import Warehouse
@@ -63,7 +62,7 @@ def update_alerts(warehouse: Warehouse, commands: DataFrame, now: datetime) -> N
     warehouse.create_missing(STAGE_MOVES)
     known = warehouse.read(STAGE_MOVES)
     seen = warehouse.read(STAGE_MOVES, matching=commands.select("seq"))
-    moves = accepted(check_writes(warehouse, commands), "stage").selectExpr(*STAGE_MOVES.columns)
+    moves = accepted_moves(warehouse, commands).selectExpr(*STAGE_MOVES.columns)
     new = warehouse.stage(append(STAGE_MOVES, moves.distinct().join(seen, "seq", "left_anti")))
 
     judged_at = datetime.fromisoformat(warehouse.marks.get(_JUDGED_AT, now.isoformat()))

@@ -22,6 +22,6 @@ def stopping_at_commit(number: int, after_it: bool = False) -> Iterator[None]:
         if is_due:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(Warehouse, "commit", failing_commit)
         yield

@@ -61,14 +61,18 @@ TIMES = [
     "2025-03-01T01:00:00.000001+05:30",
     "2025-03-09T10:00:00.25Z",
 ]
-SKILLS = ["Python", " SQL ", "PySpark", "Delta\xa0 Lake", "delta lake", "dbt", "Git", "\t", "Ångström"]
+SKILLS = [
+    "Python", " SQL ", "PySpark", "Delta\xa0 Lake", "delta lake", "dbt", "Git", "\t", "Ångström"
+]
 NOTES = [None, "", "  ", "call back", ' said "yes"\nthen no ']
 
 ITEM_IDS = [None, 0, "0", "", " ", False, *range(1, 9), " 7 ", 10**20]
 ITEM_TEXTS = [None, "", " ", 0, False, 4040, "Acme", " Data Engineer\xa0", "https://jobs.example/2"]
 ITEM_SALARIES = [None, True, False, 7.9, -7.9, 1e30, "1e5", " 1_000 ", "80,000", "12d", "nan", [1]]
 ITEM_TAGS = [None, "sql", '["sql"]', {"a": 1}, [], [" SQL ", None, "", 7, "SQL"]]
-MARKUP = ["", "<p>", "<BR />", "<br\n>", "&amp;amp;", "&lt;b&gt;", "&copy 1", "&#x41;", "&odd;", "<>"]
+MARKUP = [
+    "", "<p>", "<BR />", "<br\n>", "&amp;amp;", "&lt;b&gt;", "&copy 1", "&#x41;", "&odd;", "<>"
+]
 BROKEN_BODIES = [None, "", "[{", "[1] 2", "<html>", "null", "7", "[]", "{}", '{"results": null}']
 
 

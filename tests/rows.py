@@ -119,7 +119,9 @@ def skill(skill_id: int, profile_id: int, name: str) -> dict:
 
 def profile_request(request_id: int, action: str | None, body: Any = None, **fields: Any) -> dict:
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"request_id": request_id, "ts": at(request_id), "action": action, "body": text, **fields}
+    return {
+        "request_id": request_id, "ts": at(request_id), "action": action, "body": text, **fields
+    }
 
 
 def bookmark(saved_job_id: int, profile_id: int, job_id: str, **fields: Any) -> dict:

@@ -29,7 +29,7 @@ from tests.rows import (
 
 @pytest.fixture
 def run(warehouse, tmp_path, capsys):
-    """Runs a job on the test's warehouse, optionally with a table of input, and gives its report."""
+    """Runs a job on the test's warehouse, with any table of input, and gives its report."""
 
     def run_job(line: str, table=None, rows=()):
         arguments = [*line.split(), "--target", str(tmp_path / "warehouse")]
@@ -48,7 +48,9 @@ def test_from_landed_files_to_a_match_and_a_stale_application(spark, run, wareho
     (tmp_path / "landing/arrayfeed").mkdir(parents=True)
     items = [item(1), item(2, position="Beekeeper", tags=["sql"])]
     (tmp_path / "landing/arrayfeed/1.json").write_text(json.dumps(items))
-    refreshed = run(f"refresh-serving --landing --input {tmp_path}/landing --run-id r --model-name m")
+    refreshed = run(
+        f"refresh-serving --landing --input {tmp_path}/landing --run-id r --model-name m"
+    )
     assert refreshed == {"stages_run": ["curate", "publish", "embed"]}
 
     seed = profile_request(1, "ensure", {"display_name": "Demo", "skills": ["SQL"]})
@@ -58,19 +60,24 @@ def test_from_landed_files_to_a_match_and_a_stale_application(spark, run, wareho
     assert run("build-index --model-name m")["cells"] == 2
     asked = [request(profile_id=demo, query_text="beekeeper", top_k="1", query_embedding=None)]
     run("search-jobs --model-name m --encode --indexed", SEARCH_REQUESTS, asked)
-    assert values(warehouse.read(SEARCH_MATCHES), "title matched_skills") == [("Beekeeper", ["sql"])]
+    matches = warehouse.read(SEARCH_MATCHES)
+    assert values(matches, "title matched_skills") == [("Beekeeper", ["sql"])]
 
-    sent = [command(1, "stage", "arrayfeed:2", profile_id=demo, stage="applied"), command(2, "undo")]
+    sent = [
+        command(1, "stage", "arrayfeed:2", profile_id=demo, stage="applied"), command(2, "undo")
+    ]
     assert run("apply-commands", TRACKER_COMMANDS, sent) == {"accepted": 1, "unknown_action": 1}
     report = f"--tables {warehouse.folder.path} --output {tmp_path}/stale --as-of 2025-03-20"
     cli.main(f"query stale_applications {report}".split())
-    assert values(spark.read.parquet(f"{tmp_path}/stale"), "title days_stale") == [("Beekeeper", 18)]
+    stale = spark.read.parquet(f"{tmp_path}/stale")
+    assert values(stale, "title days_stale") == [("Beekeeper", 18)]
 
 
 def test_adopted_tables_are_curated_merged_and_exported(spark, run, warehouse, tmp_path):
     exports = write_tables(tmp_path / "exports", {SERVED_JOBS: [job("gone")]})
     assert all(table["source_available"] for table in run(f"init --adopt {exports}"))
-    assert run("embed-pending --model-name m --chunk-size 200 --chunk-overlap 0")["chunks_embedded"] == 2
+    embedded = run("embed-pending --model-name m --chunk-size 200 --chunk-overlap 0")
+    assert embedded["chunks_embedded"] == 2
 
     assert run("curate-postings --run-id r", RAW_POSTINGS, [record("a")])["gold_rows"] == 1
     run("stream-curation --run-id s", RAW_POSTINGS, [record("b")])

@@ -107,7 +107,9 @@ def test_order_and_repeats_do_not_matter_even_in_a_full_tie(spark):
 
 
 def test_a_run_writes_three_layers_and_a_rerun_replaces_them(spark, warehouse):
-    listed = [record(), record(), record("b", title="Data Analyst"), record("c", description_text="")]
+    listed = [
+        record(), record(), record("b", title="Data Analyst"), record("c", description_text="")
+    ]
     records = frame(spark, RAW_POSTINGS, listed)
     report = curate.curate_records(warehouse, records, "first")
     assert report == curate.CurationReport("first", 4, 3, 2, 1, 1, report.gold_table)

@@ -57,7 +57,9 @@ def test_the_first_window_that_reaches_the_end_is_the_last(spark):
 
 
 @settings(max_examples=6, deadline=None, database=None)
-@given(st.lists(st.text("ab😀 \n\xa0", max_size=30), min_size=20), st.integers(1, 5), st.integers(0, 4))
+@given(
+    st.lists(st.text("ab😀 \n\xa0", max_size=30), min_size=20), st.integers(1, 5), st.integers(0, 4)
+)
 def test_chunks_are_the_stripped_windows_that_are_not_blank(spark, texts, step, overlap):
     def windows(text: str) -> list[str]:
         starts = range(0, max(len(text) - overlap, 1), step)
@@ -92,7 +94,9 @@ def test_queries_are_encoded_like_chunks(spark, tmp_path):
 def test_jobs_with_one_title_lie_closer_together_than_others(spark, sample_dir):
     jobs = open_tables(spark, sample_dir).read(SERVED_JOBS).where("title IS NOT NULL")
     first_chunks = embedding.embed_chunks(spark, sample_dir).where("chunk_index = 0")
-    titles, vectors = map(np.array, zip(*values(first_chunks.join(jobs, "job_id"), "title embedding")))
+    titles, vectors = map(
+        np.array, zip(*values(first_chunks.join(jobs, "job_id"), "title embedding"))
+    )
     similarity, is_alike = vectors @ vectors.T, titles[:, None] == titles
     assert similarity[np.triu(is_alike, 1)].mean() > similarity[~is_alike].mean()
 
@@ -158,7 +162,9 @@ def test_outdated_chunks_keep_their_id_and_left_over_ones_go(spark, stocked):
 
 
 def test_pruning_splits_the_table_and_a_second_run_removes_nothing(spark, stocked):
-    useless = [chunk(2, "x", [], model_name="enc-v1"), chunk(3, "x", []), chunk(4, "b", direction())]
+    useless = [
+        chunk(2, "x", [], model_name="enc-v1"), chunk(3, "x", []), chunk(4, "b", direction())
+    ]
     warehouse = stocked({JOB_EMBEDDINGS: [chunk(1, "a"), *useless]})
     jobs = frame(spark, SERVED_JOBS, [job("a"), job("b")])
     pruned = values(embed.prune_vectors(warehouse, jobs, "enc-v2"), "embedding_id reason")

@@ -2,11 +2,11 @@
 
 import json
 
+from rolemill.feeds import Feed
 from rolemill.operators import feeds
 from rolemill.plans import ingest
 from rolemill.queries.feeds import ingest_feed_files
 from rolemill.schemas import FEED_PAYLOADS
-from rolemill.sources.feeds import Feed
 from tests.odd_tables import odd_tables
 from tests.rows import dicts, frame, item, response, values
 
@@ -38,7 +38,9 @@ def test_unreadable_responses_are_set_aside_with_their_body(spark, warehouse):
 
 
 def test_each_entry_has_a_fate(spark):
-    entries = [None, '{"id": 1}', {"legal": None}, {"ID": 1}, item(0), item(" "), item("0"), item(7)]
+    entries = [
+        None, '{"id": 1}', {"legal": None}, {"ID": 1}, item(0), item(" "), item("0"), item(7)
+    ]
     items = feeds.split_items(frame(spark, FEED_PAYLOADS, [response(1, entries)]))
     assert [row[1:] for row in values(items, "item_index fate source_native_id")] == [
         *[("not_object", None)] * 2,
@@ -52,16 +54,19 @@ def test_each_entry_has_a_fate(spark):
 def test_missing_fields_fall_back_and_odd_ones_spoil_nothing(spark):
     entries = [
         {"id": 1, "apply_url": " u ", "location": "", "tags": [" SQL ", None, 7], "company": 0},
-        {"id": 2, "url": "v", "location": " ", "tags": '["sql"]', "company": 4040, "salary_min": {}},
+        {"id": 2, "url": "v", "location": " ", "tags": '["sql"]', "company": 40, "salary_min": {}},
     ]
-    assert values(postings(spark, entries), "job_id source_url apply_url location company tags") == [
+    found = postings(spark, entries)
+    assert values(found, "job_id source_url apply_url location company tags") == [
         ("arrayfeed:1", " u ", " u ", "Remote", "", ["SQL", "7"]),
-        ("arrayfeed:2", "v", "v", "", "4040", []),
+        ("arrayfeed:2", "v", "v", "", "40", []),
     ]
 
 
 def test_the_paged_feed_is_flattened_but_not_cleaned(spark):
-    entry = {"id": 1, "company": {"display_name": " Acme "}, "description": " <b>a</b> ", "tags": ["x"]}
+    entry = {
+        "id": 1, "company": {"display_name": " Acme "}, "description": " <b>a</b> ", "tags": ["x"]
+    }
     [posting] = dicts(postings(spark, {"results": [entry]}, "pagedfeed"))
     assert (posting["company"], posting["location"], posting["tags"]) == ("Acme", "", [])
     assert posting["description_text"] == posting["description_html"] == "<b>a</b>"
@@ -75,7 +80,9 @@ def test_a_new_feed_needs_only_a_declaration(spark):
     feed = Feed("board", {"id": "$.ref", "title": "$.role.name"}, items_key="openings")
     landed = [response(1, {"openings": [{"ref": 5, "role": {"name": "Picker"}}]}, "board")]
     found = feeds.to_postings(frame(spark, FEED_PAYLOADS, landed), [feed])
-    assert values(found, "job_id title company salary_min tags") == [("board:5", "Picker", "", 0, [])]
+    assert values(found, "job_id title company salary_min tags") == [
+        ("board:5", "Picker", "", 0, [])
+    ]
 
 
 def land(folder, responses) -> str:
@@ -97,8 +104,8 @@ def test_reading_files_equals_reading_the_table(spark, tmp_path):
 
 def test_unreadable_files_are_reported_by_name(warehouse, tmp_path):
     bodies = [json.dumps([item(1)], indent=2), "", "[{"]
-    folder = land(tmp_path / "landing", [response(n, body) for n, body in enumerate(bodies)])
-    (tmp_path / "landing/arrayfeed/latin.json").write_bytes('["é"]'.encode("latin-1"))
+    folder = land(tmp_path / "día 1%", [response(n, body) for n, body in enumerate(bodies)])
+    (tmp_path / "día 1%/arrayfeed/latin.json").write_bytes('["é"]'.encode("latin-1"))
     assert values(ingest.ingest_files(warehouse, folder), "job_id") == ["arrayfeed:1"]
     reported = values(warehouse.read(ingest.UNREADABLE_RESPONSES), "file")
     assert [file.rpartition("/")[2] for file in reported] == ["1.json", "2.json", "latin.json"]

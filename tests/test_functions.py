@@ -28,7 +28,8 @@ def check(spark, function, expected: dict) -> None:
 @given(st.lists(st.text("aÉ😀 \t\n\x0b\x1c\x85\xa0​　", max_size=8), min_size=30))
 def test_white_space_rules_agree_with_python(spark, texts):
     assert evaluate(spark, text.strip, texts) == [t.strip() for t in texts]
-    assert evaluate(spark, text.normalize_term, texts) == [" ".join(t.lower().split()) for t in texts]
+    terms = [" ".join(t.split()).lower() for t in texts]
+    assert evaluate(spark, text.normalize_term, texts) == terms
     collapsed = [re.sub(r"[\t-\r ]+", " ", t) for t in texts]
     assert evaluate(spark, text.collapse_whitespace, texts) == collapsed
 
@@ -108,7 +109,9 @@ def test_times_are_written_as_utc_in_any_zone(cluster_like):
 
 def test_salary_labels(spark):
     ranges = [[None, 9], [0, 9], [80_000, None], [80_000, 0], [80_000, 95_000], [-1, 0]]
-    labels = evaluate(spark, lambda pay: matching.salary_label(pay[0], pay[1]), ranges, "array<long>")
+    labels = evaluate(
+        spark, lambda pay: matching.salary_label(pay[0], pay[1]), ranges, "array<long>"
+    )
     assert labels == [None, None, "$80,000+", "$80,000+", "$80,000\N{EN DASH}$95,000", "$-1+"]
 
 
@@ -117,7 +120,9 @@ def test_vector_status(spark):
     inputs = [direction(-1), direction(1e-40), None, [], direction(), direction(-0.0), *spoiled]
     expected = ["ok"] * 2 + ["wrong_width"] * 2 + ["zero"] * 2 + ["not_finite"] * 4
     assert evaluate(spark, vectors.vector_status, inputs, "array<float>") == expected
-    assert evaluate(spark, vectors.is_sound, inputs, "array<float>") == [s == "ok" for s in expected]
+    assert evaluate(spark, vectors.is_sound, inputs, "array<float>") == [
+        s == "ok" for s in expected
+    ]
 
 
 def test_vector_literals_round_halves_to_even_at_any_size(spark):

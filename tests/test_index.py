@@ -53,9 +53,10 @@ def test_cells_have_nearly_settled_around_their_means(index):
 
 
 def test_probes_trade_speed_for_recall_up_to_the_exact_result(index, requests, large_sample_dir):
-    exact, key = run_sql(search_sql.VECTOR_SEARCH, large_sample_dir), "request_id job_id chunk_index"
-    hasty, usual = (share_found(indexed_retrieval(index, n)(requests), exact, key) for n in (1, None))
-    assert hasty < 0.9 <= usual
+    exact = run_sql(search_sql.VECTOR_SEARCH, large_sample_dir)
+    key = "request_id job_id chunk_index"
+    assert share_found(indexed_retrieval(index, 1)(requests), exact, key) < 0.9
+    assert share_found(indexed_retrieval(index)(requests), exact, key) >= 0.9
     assert index.usual_probes < len(index.cells) / 3
     assert_same_rows(indexed_retrieval(index, len(index.cells))(requests).toArrow(), exact)
 

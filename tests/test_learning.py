@@ -51,7 +51,9 @@ def test_a_job_s_own_salary_never_informs_its_estimate(spark, warehouse):
     others.append(job("blank", **dict.fromkeys(("title", "location", "tags", "description_text"))))
 
     def own_estimate(own_salary: int) -> float:
-        jobs = frame(spark, SERVED_JOBS, [job("own", title="Picker", salary_min=own_salary), *others])
+        jobs = frame(
+            spark, SERVED_JOBS, [job("own", title="Picker", salary_min=own_salary), *others]
+        )
         estimates = salary.estimate_salaries(warehouse, jobs)
         return dict(values(estimates, "job_id estimated_salary"))["own"]
 

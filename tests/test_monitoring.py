@@ -31,7 +31,8 @@ def test_families_are_exact_for_long_chains_and_floods(spark, few_edges):
     links = chain + flood + star + tangle
     records = frame(spark, RAW_POSTINGS, [record(job_id, company=ad) for job_id, ad in links])
     found = families.posting_families(records, few_edges)
-    assert values(found, "job_id family_id family_jobs family_identities") == brute_force_families(links)
+    columns = "job_id family_id family_jobs family_identities"
+    assert values(found, columns) == brute_force_families(links)
 
 
 def test_stored_sketches_estimate_any_range_of_days(spark, warehouse):

@@ -46,7 +46,13 @@ def test_shuffles_and_python_appear_only_where_needed(plan_of, name, shuffles, p
 
 @pytest.mark.parametrize(
     "name",
-    ["vector_search", "top_jobs_by_skills", "skill_demand_supply", "stage_board", "dashboard_stats"],
+    [
+        "vector_search",
+        "top_jobs_by_skills",
+        "skill_demand_supply",
+        "stage_board",
+        "dashboard_stats",
+    ],
 )
 def test_no_query_pairs_all_rows_or_calls_python_row_by_row(plan_of, name):
     assert count("(CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)", plan_of(name)) == 0
@@ -76,5 +82,7 @@ def test_wide_columns_are_not_read_without_need(plan_of, name, column):
 
 
 def test_filters_reach_the_files(plan_of):
-    assert re.search(r"PushedFilters: .*In\(stage.*LessThan\(updated_at", plan_of("stale_applications"))
+    assert re.search(
+        r"PushedFilters: .*In\(stage.*LessThan\(updated_at", plan_of("stale_applications")
+    )
     assert re.search(r"PushedFilters: .*EqualTo\(model_name,enc-v2\)", plan_of("vector_search"))

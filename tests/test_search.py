@@ -8,7 +8,17 @@ from rolemill.operators import search
 from rolemill.plans import search as plans
 from rolemill.queries import search as queries
 from rolemill.rules import AGENT, WEB
-from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SEARCH_REQUESTS, SERVED_JOBS, SKILLS
+from rolemill.schemas import (
+    DOUBLE,
+    INT,
+    JOB_EMBEDDINGS,
+    PROFILES,
+    SEARCH_REQUESTS,
+    SERVED_JOBS,
+    SKILLS,
+    TEXTS,
+    struct_of,
+)
 from rolemill.session import local_frame
 from tests.rows import (
     PLAIN_TEXT,
@@ -24,7 +34,7 @@ from tests.rows import (
     write_tables,
 )
 
-HITS = "similarity double, quality_score int, extracted_skills array<string>, own_skills array<string>"
+HITS = struct_of(similarity=DOUBLE, quality_score=INT, extracted_skills=TEXTS, own_skills=TEXTS)
 
 
 @pytest.mark.parametrize(
@@ -79,7 +89,9 @@ def test_each_job_shows_its_best_chunk_and_only_the_pool_competes(spark, stocked
     unsearchable = [chunk(7, "gone"), chunk(8, "b", model_name="enc-v1")]
     warehouse = stocked(
         {
-            SERVED_JOBS: [job("a", tags=["python"], source_url=""), job("b", title="QA", tags=["dbt"])],
+            SERVED_JOBS: [
+                job("a", tags=["python"], source_url=""), job("b", title="QA", tags=["dbt"])
+            ],
             JOB_EMBEDDINGS: [*many, chunk(6, "b", at_cosine(0.7)), *unsearchable],
             PROFILES: [profile()],
             SKILLS: [skill(1, 1, " Python ")],
@@ -87,7 +99,8 @@ def test_each_job_shows_its_best_chunk_and_only_the_pool_competes(spark, stocked
     )
     asked = [request(1, top_k="5"), request(2, top_k="1"), request(3, top_k="")]
     retrieve = plans.exact_retrieval(plans.searchable_chunks(warehouse, "enc-v2"))
-    plans.answer_requests(warehouse, frame(spark, SEARCH_REQUESTS, asked), retrieve).store(warehouse)
+    answers = plans.answer_requests(warehouse, frame(spark, SEARCH_REQUESTS, asked), retrieve)
+    answers.store(warehouse)
 
     matches = warehouse.read(plans.SEARCH_MATCHES)
     assert values(matches, "request_id match_rank job_id chunk_index similarity match_score") == [
@@ -99,9 +112,15 @@ def test_each_job_shows_its_best_chunk_and_only_the_pool_competes(spark, stocked
 
 
 def test_a_text_search_finds_words_at_the_far_end_of_a_description(spark, tmp_path):
-    trades = {"bees": "honey hives wax", "cider": "press barrels yeast", "sheep": "wool shears lambs"}
-    jobs = [job(name, description_text=PLAIN_TEXT * 50 + f"{words} " * 9) for name, words in trades.items()]
-    asked = [request(n, query_text=words, query_embedding=None) for n, words in enumerate(trades.values())]
-    folder = write_tables(tmp_path, {SERVED_JOBS: jobs, SEARCH_REQUESTS: asked, PROFILES: [], SKILLS: []})
+    trades = {
+        "bees": "honey hives wax", "cider": "press barrels yeast", "sheep": "wool shears lambs"
+    }
+    jobs, asked = [], []
+    for n, (name, words) in enumerate(trades.items()):
+        jobs.append(job(name, description_text=PLAIN_TEXT * 50 + f"{words} " * 9))
+        asked.append(request(n, query_text=words, query_embedding=None))
+    folder = write_tables(
+        tmp_path, {SERVED_JOBS: jobs, SEARCH_REQUESTS: asked, PROFILES: [], SKILLS: []}
+    )
     best = queries.search_jobs_from_text(spark, folder).where("match_rank = 1")
     assert values(best, "request_id job_id") == list(enumerate(trades))

@@ -106,7 +106,9 @@ def test_exports_and_views_follow_the_table(spark, served, gold):
     exports.export_json(served, SERVED_JOBS.name)
     exported = spark.read.json(exports.current_export(served, SERVED_JOBS.name))
     view = spark.table(exports.register_in_catalog(served, SERVED_JOBS.name, "serving"))
-    assert values(exported, "job_id") == values(view, "job_id") == ["edited", "new", "same", "twice"]
+    assert values(exported, "job_id") == values(view, "job_id") == [
+        "edited", "new", "same", "twice"
+    ]
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,9 @@ def interrupted(spark, tmp_path):
 
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_responses_reach_bronze_exactly_once(warehouse, interrupted, agrees, after_commit):
-    interrupted(FEED_PAYLOADS, lambda new: feeds.ingest_responses(warehouse, new, "run"), after_commit)
+    interrupted(
+        FEED_PAYLOADS, lambda new: feeds.ingest_responses(warehouse, new, "run"), after_commit
+    )
     agrees(warehouse.read(feeds.TRACED_BRONZE), feeds_sql.STREAM_FEED_INGEST)
     failed = f"SELECT payload_id, status FROM ({feeds_sql.READ_FEED_PAYLOADS}) WHERE status != 'ok'"
     agrees(warehouse.read(UNREADABLE_RESPONSES), failed)

@@ -85,7 +85,9 @@ def test_overlapping_batches_end_like_commands_one_by_one(stocked, is_ordered):
 
 @pytest.fixture
 def tracker(stocked):
-    stored = {APPLICATIONS: [application(1, 1, "b", follow_up_at=at(50))], INTERVIEW_NOTES: [note(1, 1)]}
+    stored = {
+        APPLICATIONS: [application(1, 1, "b", follow_up_at=at(50))], INTERVIEW_NOTES: [note(1, 1)]
+    }
     return stocked({SERVED_JOBS: [job("a"), job("b")], PROFILES: [profile()], **stored})
 
 

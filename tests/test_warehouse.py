@@ -92,7 +92,9 @@ def test_writers_of_different_tables_lose_nothing(spark, warehouse):
 
 
 def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark, warehouse):
-    warehouse.commit(replace(FRUIT, spark.range(200_000).selectExpr("id", "md5(string(id)) AS name")))
+    warehouse.commit(
+        replace(FRUIT, spark.range(200_000).selectExpr("id", "md5(string(id)) AS name"))
+    )
     warehouse.commit(merge(FRUIT, fruit(spark, {1: "pear", 2: "plum"})))
     warehouse.commit(merge(FRUIT, fruit(spark, {2: "quince"})))
     warehouse.commit(delete(FRUIT, fruit(spark, {3: None})))
