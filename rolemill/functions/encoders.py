@@ -22,6 +22,17 @@ _TEXTS_PER_CALL = 1024
 _SLOTS_PER_WORD = 4
 _PUNCTUATION = ".,;:!?'\"()[]{}"
 
+# A word counts half as much at this position as at the start, and never less than the floor.
+_HALF_PROMINENCE_AT = 8
+_LEAST_PROMINENCE = 0.05
+
+# English function words and the labels of a job's text, which say little about what it is about.
+_FILLER_WORDS = frozenset(
+    "a an and are as at be by for from have in is it of on or our that the to we with you your"
+    " role company location skills description".split()
+)
+_FILLER_WEIGHT = 0.1
+
 
 class Encoder(Protocol):
     """A picklable description of a model. The model itself is loaded on the executors."""
@@ -34,7 +45,8 @@ class Encoder(Protocol):
 class HashingEncoder:
     """Signed feature hashing of words (Weinberger et al., 2009), which needs no model files.
 
-    It is lexical: texts are similar as far as they share words, not meanings.
+    It is lexical: texts are similar as far as they share words, not meanings. Early words weigh
+    more, because a job's text opens with its role and skills and 384 values can't hold it all.
     """
 
     def load(self) -> EncodeBatch:
@@ -101,22 +113,32 @@ class OnnxEncoder:
 
 
 def _hash_words(texts: list[str]) -> np.ndarray:
+    text, word, weight, vocabulary = _weighted_words(texts)
+    size = 4 * _SLOTS_PER_WORD
+    digests = b"".join(blake2b(entry.encode(), digest_size=size).digest() for entry in vocabulary)
+    slots, signs = np.divmod(np.frombuffer(digests, "<u4").reshape(-1, _SLOTS_PER_WORD)[word], 2)
+    places = text[:, None] * VECTOR_WIDTH + slots % VECTOR_WIDTH
+    signed = weight[:, None] * np.where(signs, 1.0, -1.0)
+    vectors = np.bincount(places.ravel(), signed.ravel(), len(texts) * VECTOR_WIDTH)
+    vectors = vectors.reshape(len(texts), VECTOR_WIDTH)
+    # Signs can cancel in a very short text, which must still get a direction.
+    vectors[~vectors.any(axis=1), 0] = 1
+    return vectors
+
+
+def _weighted_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Text number, word number and weight of each text's distinct words, and the vocabulary."""
     pieces = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
     words = pc.utf8_trim(pieces.flatten(), _PUNCTUATION).dictionary_encode()
     vocabulary = words.dictionary.to_pylist()
     uses = pieces.value_parent_indices().to_numpy() * len(vocabulary) + words.indices.to_numpy()
-    distinct, counts = np.unique(uses, return_counts=True)
+    distinct, first_use, counts = np.unique(uses, return_index=True, return_counts=True)
     text, word = np.divmod(distinct, len(vocabulary))
 
-    digests = b"".join(blake2b(w.encode(), digest_size=16).digest() for w in vocabulary)
-    slots, signs = np.divmod(np.frombuffer(digests, "<u4").reshape(-1, _SLOTS_PER_WORD)[word], 2)
-    weights = (1 + np.log(counts))[:, None] * np.where(signs, 1.0, -1.0)
-    cells = text[:, None] * VECTOR_WIDTH + slots % VECTOR_WIDTH
-    vectors = np.bincount(cells.ravel(), weights.ravel(), len(texts) * VECTOR_WIDTH)
-    vectors = vectors.reshape(len(texts), VECTOR_WIDTH)
-    # Signs can cancel in a very short text, which must still get a direction.
-    vectors[~vectors.any(axis=1), 0] = 1
-    return vectors
+    position = first_use - pieces.offsets.to_numpy()[text]
+    prominence = _LEAST_PROMINENCE + 1 / (1 + position / _HALF_PROMINENCE_AT)
+    meaning = np.array([_FILLER_WEIGHT if entry in _FILLER_WORDS else 1 for entry in vocabulary])
+    return text, word, (1 + np.log(counts)) * prominence * meaning[word], vocabulary
 
 
 def _checked(vectors: np.ndarray, texts: int) -> np.ndarray:

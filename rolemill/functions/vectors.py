@@ -12,6 +12,7 @@ from rolemill.functions.matrices import to_matrix, to_packed
 from rolemill.rules import VECTOR_WIDTH
 
 _DECIMALS = 9
+_VECTORS_PER_STEP = 128
 
 
 def _has_width(vector: Column) -> Column:
@@ -74,6 +75,11 @@ def _fixed_point(values: np.ndarray) -> pa.Array:
 
 
 def _describe_batch(vectors: pa.Array) -> pa.Array:
+    starts = range(0, len(vectors), _VECTORS_PER_STEP)
+    return pa.concat_arrays([_describe(vectors.slice(n, _VECTORS_PER_STEP)) for n in starts])
+
+
+def _describe(vectors: pa.Array) -> pa.Array:
     present = vectors.drop_null()
     values = present.flatten().to_numpy(zero_copy_only=False)
     norms = np.linalg.norm(values.reshape(-1, VECTOR_WIDTH).astype(np.float64), axis=1)

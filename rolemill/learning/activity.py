@@ -22,7 +22,7 @@ from rolemill.operators import windows
 from rolemill.operators.skew import lookup
 from rolemill.operators.windows import top_per_group
 from rolemill.schemas import PAIR
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 ANY_JOB = "*"
 

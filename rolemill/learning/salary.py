@@ -18,7 +18,7 @@ from rolemill.functions.text import distinct_words
 from rolemill.operators.vector_sums import Keyed, collect_sums
 from rolemill.operators.windows import top_per_group
 from rolemill.sources.changes import replace
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 

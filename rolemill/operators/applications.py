@@ -17,7 +17,7 @@ from rolemill.functions.times import (
 from rolemill.operators import windows
 from rolemill.operators.skew import lookup
 from rolemill.schemas import PAIR
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 _SNAPSHOT_NAMES = {"company_snapshot": "company", "title_snapshot": "title"}
 _IS_ACTIVE = f"stage IN {rules.ACTIVE_STAGES}"

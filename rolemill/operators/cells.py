@@ -16,7 +16,7 @@ from rolemill.functions.matrices import cosines, to_lists, to_matrix, unit_rows
 from rolemill.functions.top_pairs import nearest_centres
 from rolemill.operators.vector_sums import Keyed, collect_sums
 from rolemill.rules import VECTOR_WIDTH
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 MAX_CELLS = 1 << 16
 

@@ -10,7 +10,7 @@ from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.operators.skew import lookup
 from rolemill.rules import Chunking
 from rolemill.sizing import fits_broadcast
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 
 def job_texts(jobs: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ def backlog(pending: DataFrame, limit: int) -> DataFrame:
     """The `limit` jobs to embed first, the best and newest leading, with their `backlog_rank`."""
     order = [F.desc("quality_score"), F.desc_nulls_last("published_at"), "job_id"]
     first = with_quality(pending).select("job_id", "quality_score", "published_at")
+    # Each task keeps its own first rows, so the window that numbers them meets only `limit`.
     rank = F.row_number().over(Window.orderBy(*order)).alias("backlog_rank")
     return first.orderBy(*order).limit(limit).select(rank, "*")
 

@@ -12,7 +12,7 @@ from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.operators.skew import lookup
 from rolemill.operators.windows import top_per_group
 from rolemill.schemas import GOLD, SERVED_JOBS, SILVER
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 _LONG_MAX = 2**63 - 1
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rolemill.functions.postings import dedup_key
 from rolemill.operators.skew import lookup
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 # Once contraction has left this few edges, one task finishes them faster than more shuffles.
 FEW_EDGES = 100_000

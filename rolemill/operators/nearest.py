@@ -24,7 +24,7 @@ from rolemill.functions.top_pairs import top_pairs, within_first_copies
 from rolemill.operators.windows import top_per_group
 from rolemill.schemas import DOUBLE, struct_of
 from rolemill.session import local_frame, task_slots
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 MAX_BROADCAST_QUERIES = 10_000
 MAX_TILE_ROWS = 16_384

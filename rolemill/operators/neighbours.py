@@ -13,7 +13,7 @@ from rolemill.operators.nearest import NearestSearch
 from rolemill.operators.skew import lookup
 from rolemill.operators.vector_sums import Keyed, sum_vectors
 from rolemill.operators.windows import top_per_group
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 # The share of the true neighbours that a search aims to find. 1 compares with every job.
 DEFAULT_RECALL = 0.95

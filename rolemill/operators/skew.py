@@ -21,6 +21,8 @@ DEFAULT_HOT_ROWS = 50_000
 
 MAX_HOT_KEYS = 1024
 
+_FEWEST_TASKS = 8
+_MAX_ROWS_PER_TASK = 5_000_000
 _PIECES_PER_TASK = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 _FEWEST_BYTES_PER_ROW = 16
@@ -44,7 +46,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[HotKey]:
     fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)
     sample = rows.select(F.xxhash64(*key).alias("key")).sample(fraction=fraction, seed=1)
     total, frequent = sample.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
-    fair_share = total / min(task_slots(spark), MAX_HOT_KEYS)
+    # A cluster that grows on demand may have few slots yet, so the rows have a say as well.
+    tasks = max(task_slots(spark), _FEWEST_TASKS, total / fraction / _MAX_ROWS_PER_TASK)
+    fair_share = total / min(tasks, MAX_HOT_KEYS)
     return [
         HotKey(key_hash, count / fraction, math.ceil(_PIECES_PER_TASK * count / fair_share))
         for key_hash, count in frequent or ()

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from rolemill.operators import windows
 from rolemill.operators.curation import with_parsed_times
 from rolemill.operators.skew import lookup
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 
 _FETCH = ["job_id", "ingested_at"]
 _SHORT_FIELDS = ("company", "title", "location", "salary_min", "salary_max")
 
 # What a fetch showed, with a digest in place of the long description.
-_CONTENT = f"struct({', '.join(_SHORT_FIELDS)}, unhex(md5(description_text)) AS digest) AS content"
+_DIGEST = "unhex(sha2(description_text, 256)) AS digest"
+_CONTENT = f"struct({', '.join(_SHORT_FIELDS)}, {_DIGEST}) AS content"
 
 
 def posting_versions(records: DataFrame) -> DataFrame:

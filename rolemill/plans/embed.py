@@ -13,7 +13,7 @@ from rolemill.operators.skew import lookup
 from rolemill.rules import VECTOR_WIDTH, Chunking
 from rolemill.schemas import JOB_EMBEDDINGS
 from rolemill.sources.changes import delete, merge, replace
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 from rolemill.sources.warehouse import Warehouse
 
 PRUNED_VECTORS = "pruned_vectors"

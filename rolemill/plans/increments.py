@@ -12,7 +12,7 @@ from rolemill.operators import curation
 from rolemill.schemas import GOLD, LONG, RAW_POSTINGS, SILVER, TEXT, Table
 from rolemill.session import local_frame
 from rolemill.sources.changes import Change, append, merge
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 from rolemill.sources.warehouse import Warehouse
 
 CURATION_RUNS = Table(

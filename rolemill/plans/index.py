@@ -10,7 +10,7 @@ from rolemill.operators.cells import Cells
 from rolemill.operators.index import VectorIndex
 from rolemill.operators.search import LARGEST_POOL
 from rolemill.sources.changes import replace
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 from rolemill.sources.warehouse import Warehouse
 
 INDEX_CELLS = "index_cells"

@@ -22,7 +22,7 @@ from rolemill.schemas import (
     Table,
 )
 from rolemill.sources.changes import append, delete, merge, replace
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 from rolemill.sources.warehouse import Warehouse
 
 # Every applied save, with the profile that it wrote and whether it inserted that.

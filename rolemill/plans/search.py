@@ -11,7 +11,7 @@ from rolemill.plans.index import StoredIndex
 from rolemill.rules import AGENT, WEB, Channel
 from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SERVED_JOBS, SKILLS
 from rolemill.sources.changes import replace
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 

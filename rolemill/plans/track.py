@@ -23,7 +23,7 @@ from rolemill.schemas import (
     Table,
 )
 from rolemill.sources.changes import Change, append, merge
-from rolemill.sources.folders import materialize
+from rolemill.sources.scratch import materialize
 from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 

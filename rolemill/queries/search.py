@@ -21,8 +21,8 @@ from rolemill.rules import AGENT, WEB, Channel
 from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SAVED_JOBS, SEARCH_REQUESTS, SERVED_JOBS
 from rolemill.sizing import spread
 from rolemill.sources.changes import replace
-from rolemill.sources.folders import materialize
 from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
+from rolemill.sources.scratch import materialize
 from rolemill.sources.tables import Tables
 from rolemill.streaming.runner import replay
 from rolemill.streaming.vectors import STANDING_MATCHES, follow_standing_searches

@@ -1,6 +1,5 @@
-"""Folders on any file system that Spark can reach, and the shared scratch space."""
+"""Files and folders on any file system that Spark can reach."""
 
-import tempfile
 import uuid
 from functools import cached_property
 
@@ -9,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolemill.session import local_frame
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -31,12 +28,15 @@ class Location:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> "Location":
+        """The same place, named with its file system and from its root."""
         return Location(self.spark, self._files.makeQualified(self._handle).toString())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._handle)
 
     def size(self) -> int:
+        """The bytes of all files here and below."""
         return self._files.getContentSummary(self._handle).getLength()
 
     def names(self) -> list[str]:
@@ -45,6 +45,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self) -> str:
+        """The whole of a small file."""
         stream = self._files.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -66,37 +67,6 @@ class Location:
         return False
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that `spark.checkpoint.dir` names."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rolemill-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/rolemill-{label}-{uuid.uuid4().hex}"
-
-
-def write_scratch(
-    rows: DataFrame, partition_by: str | None = None, max_rows_per_file: int = 0
-) -> str:
-    """Write rows to a new folder in the shared space, which goes when the application ends."""
-    made_here = Location(rows.sparkSession, scratch_path(rows.sparkSession, "step"))
-    writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
-    writer.parquet(made_here.path, mode="errorifexists", partitionBy=partition_by)
-    made_here._files.deleteOnExit(made_here._handle)
-    return made_here.path
-
-
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write an intermediate result to the shared folder and read it back.
-
-    This cuts the lineage, survives the loss of executors and tells the planner the true size.
-    """
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, partition_by))
-
-
 def listed_files(source: DataFrame) -> DataFrame:
     """The listing that Spark already holds for a file source, as a frame with column `file`."""
     spark = source.sparkSession

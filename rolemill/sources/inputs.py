@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from rolemill.schemas import INPUT_TABLES, Table
-from rolemill.sources.folders import Location, scratch_path
+from rolemill.sources.folders import Location
+from rolemill.sources.scratch import scratch_path
 from rolemill.sources.tables import MissingTableError, Parts, Tables
 from rolemill.sources.warehouse import MANIFESTS, Warehouse
 

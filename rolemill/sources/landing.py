@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rolemill.feeds import FEEDS, Feed
 from rolemill.session import local_frame, task_slots
 from rolemill.sizing import estimated_bytes
-from rolemill.sources.folders import Location, listed_files, materialize
+from rolemill.sources.folders import Location, listed_files
+from rolemill.sources.scratch import materialize
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
 

@@ -61,10 +61,6 @@ class Warehouse(Tables):
                 self._parts, self.marks = self._load(version)
                 self.version = version
 
-    def at(self, version: int) -> Tables:
-        """The tables as an earlier commit left them."""
-        return Tables(self.spark, self._load(version)[0])
-
     def create_missing(self, *tables: Table) -> list[Table]:
         """Create, empty, those of the tables that don't exist, and return them."""
         missing = [table for table in tables if not self.exists(table)]

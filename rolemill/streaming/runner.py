@@ -11,7 +11,7 @@ from rolemill.schemas import Table
 from rolemill.session import task_slots
 from rolemill.sizing import estimated_bytes
 from rolemill.sources.changes import Change
-from rolemill.sources.folders import write_scratch
+from rolemill.sources.scratch import scratch_scope, write_scratch
 from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 
@@ -69,7 +69,8 @@ def start(
     def commit_batch(batch: DataFrame, number: int) -> None:
         warehouse.refresh()
         if number > warehouse.marks.get(mark, -1):
-            warehouse.commit(*(handle(batch) or ()), marks={mark: number})
+            with scratch_scope():
+                warehouse.commit(*(handle(batch) or ()), marks={mark: number})
         else:
             # Spark saves the state of an aggregation only while its batch is being read.
             batch.write.format("noop").mode("overwrite").save()

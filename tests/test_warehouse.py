@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from rolemill.schemas import LONG, TEXT, Table
 from rolemill.session import local_frame
 from rolemill.sources.changes import append, delete, merge, replace
-from rolemill.sources.folders import CHECKPOINT_SETTING, scratch_path
+from rolemill.sources.folders import Location
+from rolemill.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    write_scratch,
+)
 from rolemill.sources.tables import MissingTableError
 from rolemill.sources.warehouse import MAX_PATCHES, ConcurrentWriteError, Warehouse
 from tests.rows import values
@@ -69,7 +76,7 @@ def test_readers_keep_the_version_that_they_opened(spark, warehouse):
     warehouse.commit(replace(FRUIT, fruit(spark, {1: "pear"})))
     reader = reopened(warehouse)
     warehouse.commit(replace(FRUIT, fruit(spark, {2: "plum"})))
-    assert content(reader) == content(warehouse.at(1)) == {1: "pear"}
+    assert content(reader) == {1: "pear"}
     reader.refresh()
     assert content(reader) == {2: "plum"}
 
@@ -110,6 +117,15 @@ def test_a_namespace_must_be_a_plain_identifier(spark, tmp_path, namespace):
         Warehouse(spark, str(tmp_path), namespace)
 
 
+def test_a_scope_removes_only_the_intermediate_results_made_inside_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = Location(spark, write_scratch(spark.range(3)))
+        assert inside.exists()
+    assert not inside.exists()
+    assert before.count() == 3
+
+
 def test_a_cluster_uses_the_shared_folder_and_never_a_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     shared = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
