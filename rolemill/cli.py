@@ -38,7 +38,7 @@ from rolemill.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from rolemill.streaming import feeds as feed_streams
 from rolemill.streaming import tracker as tracker_streams
 from rolemill.streaming import vectors as vector_streams
-from rolemill.streaming.runner import read_stream, utc_now
+from rolemill.streaming.runner import read_stream, replay, utc_now
 
 
 @dataclasses.dataclass(frozen=True)
@@ -63,7 +63,9 @@ class Run:
         return self.input(schemas.FEED_PAYLOADS)
 
     def arrivals(self, table: schemas.Table) -> DataFrame:
-        """The Parquet files that land in the input folder, as a stream."""
+        """A stream of the Parquet files that land in the input folder, or of a stored table."""
+        if self.options.backfill:
+            return replay(open_tables(self.spark, self.options.input), table, self.options.backfill)
         return read_stream(self.spark, table, self.options.input, self.options.files_per_batch)
 
     def encoder(self) -> Encoder:
@@ -118,6 +120,7 @@ _STREAM = {
     **_INPUT,
     **_option("--every", "interval such as '1 minute'; without it, stop once caught up"),
     **_option("--files-per-batch", "the most new files that one batch takes", type=int),
+    **_option("--backfill", "the input holds stored tables: replay in so many batches", type=int),
 }
 
 Job = Callable[[Run], Any]

@@ -50,6 +50,7 @@ class HashingEncoder:
     """
 
     def load(self) -> EncodeBatch:
+        """There is nothing to load."""
         return _hash_words
 
 
@@ -61,6 +62,7 @@ class SentenceEncoder:
     batch_size: int = 32
 
     def load(self) -> EncodeBatch:
+        """Load the model from the executor's cache, or from a path."""
         from sentence_transformers import SentenceTransformer
 
         model = SentenceTransformer(self.model)
@@ -81,6 +83,7 @@ class OnnxEncoder:
     batch_size: int = 32
 
     def load(self) -> EncodeBatch:
+        """Open the tokenizer and a single-threaded inference session."""
         import onnxruntime
         from tokenizers import Tokenizer
 

@@ -33,6 +33,7 @@ def field(value: Column | str, path: str) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """Whether the value is a JSON object. Never null."""
     return value.try_cast("struct<_:boolean>").isNotNull()
 
 
@@ -41,14 +42,17 @@ def _has_type(value: Column, name: str) -> Column:
 
 
 def string_only(value: Column) -> Column:
+    """A JSON string's text; null for any other value."""
     return F.when(_has_type(value, "STRING"), value.try_cast("string"))
 
 
 def int_only(value: Column) -> Column:
+    """A JSON integer that fits in 32 bits; null for any other value."""
     return F.when(_has_type(value, "BIGINT"), value.try_cast("int"))
 
 
 def boolean_only(value: Column) -> Column:
+    """JSON's true or false; null for any other value."""
     return F.when(_has_type(value, "BOOLEAN"), value.try_cast("boolean"))
 
 

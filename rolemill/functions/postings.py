@@ -1,4 +1,4 @@
-"""The rules that judge a posting, as expressions over its columns.
+"""The rules that score a posting, as expressions over its columns.
 
 The rules see a description with each run of white space made one space. Rewriting every text that
 way costs more than the rules themselves, so they work on the text as it came and tidy it only in

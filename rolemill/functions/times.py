@@ -27,6 +27,7 @@ def _utc_clock(time: Column | str) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The calendar day in UTC."""
     return _utc_clock(time).cast("date")
 
 
@@ -44,6 +45,7 @@ def iso_text(time: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed microseconds; negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -53,4 +55,5 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 
 
 def plus_days(time: Column | str, days: int) -> Column:
+    """Add periods of exactly 24 hours, also across a change of daylight saving time."""
     return F.timestamp_micros(F.unix_micros(time) + days * MICROS_PER_DAY)

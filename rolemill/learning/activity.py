@@ -111,32 +111,38 @@ def _pulls(interests: DataFrame, lists: DataFrame) -> DataFrame:
         F.expr("sum(if(own_picks > 1, picks, 0)) AS chances"),
         F.expr(f"double(coalesce(sum({repeats}) FILTER (WHERE picks > 1), 0)) AS repeats"),
     )
+    offered = lists.groupBy("word").agg(
+        F.expr("count(*) AS jobs"), F.expr("max(popularity) AS top_popularity")
+    )
     weights = materialize(
-        habits.join(lists.groupBy("word").count(), "word")
+        habits.join(offered, "word")
         .withColumn("by_chance", F.col("word_picks") / (everyone + 1))
         .selectExpr(
             "word",
-            "count AS jobs",
-            f"word_picks + {_PRIOR_PICKS}D * count AS all_picks",
+            "jobs",
+            "top_popularity",
+            f"word_picks + {_PRIOR_PICKS}D * jobs AS all_picks",
             "greatest(repeats - by_chance * chances, 0)"
             f" / (chances + {_LOYALTY_DOUBT}) / (1 - by_chance) AS loyalty",
         )
     )
     pull = f"if(word = '{ANY_JOB}', {_POPULARITY_PULL}D, loyalty * interest) / all_picks"
     weighted = lookup(interests, weights, "word", "inner", salt_by="profile_id")
-    return weighted.selectExpr("profile_id", "word", "picks", "jobs", f"{pull} AS pull")
+    return weighted.withColumn("pull", F.expr(pull)).where("pull > 0")
 
 
 def _places_to_read(pulls: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
     """The places in the words' lists that can hold one of a profile's best jobs.
 
     Reading a list as far as `limit` plus the profile's picks there yields `limit` new jobs, so the
-    score at that depth is sure to be reached. A word whose first job scores less can be left out.
+    score at that depth is sure to be reached. A word whose first job scores less is left out.
     """
-    deep = pulls.where("pull > 0").withColumn("place", F.col("picks") + limit)
-    firsts = lists.where("place = 1").selectExpr("word", "popularity AS top_popularity")
-    with_top = lookup(deep, firsts, "word", salt_by="profile_id")
-    at_depth = lookup(with_top, lists, ["word", "place"], salt_by="profile_id", sample_from=deep)
+    deep = materialize(
+        pulls.selectExpr(
+            "profile_id", "word", "pull", "jobs", "top_popularity", f"picks + {limit:d} AS place"
+        )
+    )
+    at_depth = lookup(deep, lists, ["word", "place"], salt_by="profile_id")
     bounds = materialize(
         at_depth.selectExpr(
             "profile_id",

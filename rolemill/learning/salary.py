@@ -54,10 +54,12 @@ class SalaryModel:
 
     @classmethod
     def load(cls, tables: Tables) -> "SalaryModel":
+        """The model that `estimate_salaries` last stored."""
         stored = tables.read(SALARY_MODEL).toArrow()
         return cls(stored["term"].to_pylist(), to_matrix(stored["weights"]))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per term, for storing."""
         columns = {"term": self.terms, "weights": to_lists(self.weights)}
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
@@ -66,6 +68,7 @@ class SalaryModel:
         return postings.withColumn("estimated_salary", self.estimate(_terms(), F.lit(FOLDS)))
 
     def estimate(self, terms: Column, model: Column) -> Column:
+        """The salary that the model with the given number expects for a posting's terms."""
         vocabulary, weights = self.terms, self.weights
 
         def estimate_batch(terms: pa.Array, model: pa.Array) -> pa.Array:

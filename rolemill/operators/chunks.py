@@ -53,6 +53,14 @@ def outdated_jobs(jobs: DataFrame, vectors: DataFrame, model: str) -> DataFrame:
     return _by_id(jobs, jobs.join(made, "job_id").where("made_at < ingested_at"))
 
 
+def edited_jobs(jobs: DataFrame, vectors: DataFrame, model: str, chunking: Chunking) -> DataFrame:
+    """The jobs whose stored chunks of the model are not those that their text now gives."""
+    digest = F.bit_xor(F.xxhash64("chunk_index", "chunk_text"))
+    present = job_chunks(jobs, chunking).groupBy("job_id").agg(digest.alias("present"))
+    stored = of_model(vectors, model).groupBy("job_id").agg(digest.alias("stored"))
+    return _by_id(jobs, present.join(stored, "job_id").where("present != stored"))
+
+
 def _by_id(jobs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Settle the choice on ids alone. They are usually few, and then no job's text is shuffled."""
     return jobs.join(materialize(chosen.select("job_id")), "job_id", "left_semi")
@@ -84,7 +92,7 @@ def searchable(vectors: DataFrame, jobs: DataFrame, model: str, *job_columns: st
 
 def unsearchable(vectors: DataFrame, jobs: DataFrame, model: str) -> DataFrame:
     """The stored chunks that no search can return, each with the `reason`."""
-    judged = vectors.withColumn("_is_sound", is_sound(F.col("embedding")))
+    checked = vectors.withColumn("_is_sound", is_sound(F.col("embedding")))
     served = jobs.selectExpr("job_id", "true AS _is_served")
     reason = (
         F.when(F.col("model_name") != model, "old_model")
@@ -92,7 +100,7 @@ def unsearchable(vectors: DataFrame, jobs: DataFrame, model: str) -> DataFrame:
         .when(~F.col("_is_sound"), "bad_vector")
     )
     return (
-        lookup(judged, served, "job_id", salt_by="embedding_id")
+        lookup(checked, served, "job_id", salt_by="embedding_id")
         .select("embedding_id", "job_id", "chunk_index", "model_name", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

@@ -58,10 +58,10 @@ def best_records(bronze: DataFrame, *within: str) -> DataFrame:
     """
     # The hash skips nulls, so it's told where they are.
     content = ", ".join(f"{name}, isnull({name})" for name in SERVED_JOBS.columns)
-    judged = with_quality(bronze).withColumns(
+    scored = with_quality(bronze).withColumns(
         {"dedup_key": dedup_key(), "content_hash": F.expr(f"xxhash64({content})")}
     )
-    return top_per_group(judged, ["dedup_key", *within], [_standing("content_hash")], 1)
+    return top_per_group(scored, ["dedup_key", *within], [_standing("content_hash")], 1)
 
 
 def _finish_silver(winners: DataFrame, *extra: str) -> DataFrame:

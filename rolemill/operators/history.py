@@ -31,9 +31,15 @@ def _in_order(moves: DataFrame) -> windows.OrderedGroups:
     return windows.OrderedGroups(moves, PAIR, order)
 
 
-def application_history(stored: DataFrame, moves: DataFrame) -> DataFrame:
-    """One row per accepted stage move: the application just before and just after it."""
-    return _replayed(stored, moves.selectExpr(*_MOVE).distinct(), _in_order(moves)).drop("channel")
+def application_history(
+    stored: DataFrame, moves: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """One row per accepted stage move: the application just before and just after it.
+
+    `sample_from` may name a cheaper frame with about the same commands, to find hot keys in.
+    """
+    in_order = _in_order(moves if sample_from is None else sample_from)
+    return _replayed(stored, moves.selectExpr(*_MOVE).distinct(), in_order).drop("channel")
 
 
 def _replayed(stored: DataFrame, moves: DataFrame, in_order: windows.OrderedGroups) -> DataFrame:

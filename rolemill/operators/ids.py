@@ -15,7 +15,8 @@ _LANES = 1 << 16
 class IdRange:
     """Ids for rows that numbered commands create: the range's start plus the command's number.
 
-    A command gives its row the same id in whichever batch, order or retry it is applied.
+    A command gives its row the same id in whichever batch, order or retry it is applied. Numbers
+    from 0 to 2^50 stay within the range.
     """
 
     start: int

@@ -15,7 +15,9 @@ from rolemill.functions.matrices import to_matrix, unit_rows
 from rolemill.operators.cells import Cells, train_cells
 from rolemill.operators.nearest import NearestSearch
 
-_TRIAL_QUERIES = 256
+# A trial asks enough queries for this many true neighbours, and never fewer than the minimum.
+_TRIAL_NEIGHBOURS = 1500
+_MIN_TRIAL_QUERIES = 64
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,10 @@ class VectorIndex:
 
         `count` is the number of queries, of which a bounded sample is tried.
         """
-        fraction = min(_TRIAL_QUERIES / max(count, 1), 1.0)
+        size = max(_TRIAL_NEIGHBOURS // wanted, _MIN_TRIAL_QUERIES)
+        fraction = min(size / max(count, 1), 1.0)
         sampled = queries.select("embedding").sample(fraction=fraction, seed=1)
-        trials = sampled.limit(2 * _TRIAL_QUERIES).toArrow()
+        trials = sampled.limit(2 * size).toArrow()
         if not trials.num_rows or not self.cells:
             return 1
         numbered = trials.append_column("trial", pa.array(np.arange(trials.num_rows)))

@@ -93,7 +93,4 @@ def _repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _dangling(rows: DataFrame, parents: DataFrame, parent: Table) -> DataFrame:
-    # Spark would move an anti join below the count, where a hot key is still many rows.
-    present = parents.selectExpr(parent.id_column, "true AS _present")
-    counted = _counted(rows, [parent.id_column])
-    return counted.join(present, parent.id_column, "left").where("_present IS NULL")
+    return _counted(rows, [parent.id_column]).join(parents, parent.id_column, "left_anti")

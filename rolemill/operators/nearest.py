@@ -14,16 +14,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rolemill.functions.matrices import to_matrix
 from rolemill.functions.top_pairs import top_pairs, within_first_copies
+from rolemill.operators.skew import lookup
+from rolemill.operators.stripes import Stripes
 from rolemill.operators.windows import top_per_group
 from rolemill.schemas import DOUBLE, struct_of
-from rolemill.session import local_frame, task_slots
+from rolemill.session import local_frame, shuffle_partitions, task_slots
 from rolemill.sources.scratch import materialize
 
 MAX_BROADCAST_QUERIES = 10_000
@@ -98,7 +100,9 @@ class NearestSearch:
         self, queries: DataFrame, targets: DataFrame, cell_sizes: np.ndarray, schema: StructType
     ) -> DataFrame:
         """A tile is one stripe of the targets with one block of the queries that visit it."""
-        stripes = _Stripes(cell_sizes, task_slots(targets.sparkSession))
+        spark = targets.sparkSession
+        rows_per_slot = math.ceil(cell_sizes.sum() / task_slots(spark))
+        stripes = Stripes(cell_sizes, min(max(rows_per_slot, _MIN_TILE_ROWS), MAX_TILE_ROWS))
         visits = queries.withColumn("stripe", F.explode(stripes.covering("cells")))
         striped = targets.withColumn("stripe", stripes.one_of("cell", F.xxhash64(*self.target_ids)))
         crowded = materialize(
@@ -107,7 +111,7 @@ class NearestSearch:
             .where("blocks > 1")
         )
         blocks = F.coalesce("blocks", F.lit(1))
-        query_tiles = visits.join(crowded, "stripe", "left").select(
+        query_tiles = lookup(visits, crowded, "stripe", salt_by=self.query_id).select(
             *queries.columns,
             F.col("stripe").alias("query_stripe"),
             F.pmod(F.hash(self.query_id), blocks).alias("query_block"),
@@ -115,9 +119,15 @@ class NearestSearch:
         target_tiles = striped.join(crowded, "stripe", "left").select(
             *targets.columns, "stripe", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
         )
+        # Tiles can be few and costly, so they get enough partitions to rarely share one.
+        partitions = max(shuffle_partitions(spark), 8 * min(stripes.count, task_slots(spark)))
+
+        def by_tile(rows: DataFrame, *tile: str) -> GroupedData:
+            return rows.repartition(partitions, *tile).groupBy(*tile)
+
         return (
-            query_tiles.groupBy("query_stripe", "query_block")
-            .cogroup(target_tiles.groupBy("stripe", "block"))
+            by_tile(query_tiles, "query_stripe", "query_block")
+            .cogroup(by_tile(target_tiles, "stripe", "block"))
             .applyInArrow(self._matcher(schema), schema)
         )
 
@@ -143,36 +153,3 @@ class NearestSearch:
             return pa.table([*asking.columns, *matched.columns, similarity], schema=arrow_schema)
 
         return match
-
-
-class _Stripes:
-    """The cells laid end to end and cut into stripes of equal length.
-
-    A large cell spans several stripes and small neighbouring cells share one, so a stripe's size
-    doesn't depend on how uneven the cells are.
-    """
-
-    def __init__(self, cell_sizes: np.ndarray, slots: int) -> None:
-        self._length = min(max(math.ceil(cell_sizes.sum() / slots), _MIN_TILE_ROWS), MAX_TILE_ROWS)
-        starts = [0, *np.cumsum(cell_sizes).tolist()]
-        self._starts = F.from_json(F.lit(str(starts)), "array<bigint>")
-
-    def covering(self, cells: str) -> Column:
-        """All stripes that hold a part of any of the cells."""
-
-        def spanned_by(cell: Column) -> Column:
-            start, end = self._range(cell)
-            return F.sequence(self._stripe_at(start), self._stripe_at(end - 1))
-
-        return F.array_distinct(F.flatten(F.transform(cells, spanned_by)))
-
-    def one_of(self, cell: str, row_hash: Column) -> Column:
-        """The stripe of a row of the cell, drawn evenly over the cell's length."""
-        start, end = self._range(F.col(cell))
-        return self._stripe_at(start + F.pmod(row_hash, F.greatest(end - start, F.lit(1))))
-
-    def _range(self, cell: Column) -> tuple[Column, Column]:
-        return F.get(self._starts, cell), F.get(self._starts, cell + 1)
-
-    def _stripe_at(self, position: Column) -> Column:
-        return F.call_function("div", position, F.lit(self._length)).cast("int")

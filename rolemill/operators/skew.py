@@ -77,7 +77,9 @@ def lookup(
     hot = hot_keys(facts if sample_from is None else sample_from, key)
     if not hot:
         return facts.join(dimension, key, how)
-    is_hot = F.xxhash64(*key).isin([found.hash for found in hot])
+    # Equal values of different types hash differently, and both sides must agree on what is hot.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in key))
+    is_hot = key_hash.isin([found.hash for found in hot])
     salts = F.when(is_hot, max(found.pieces for found in hot)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

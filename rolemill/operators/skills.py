@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from rolemill.functions import skill_sets
 from rolemill.functions.matching import skill_gap
-from rolemill.functions.text import normalize_term, text_array
+from rolemill.functions.text import is_blank, normalize_term, text_array
 from rolemill.operators.scoring import with_scores, with_skills
 from rolemill.operators.skew import lookup
 from rolemill.operators.windows import top_per_group
 from rolemill.rules import KNOWN_SKILLS, MATCH_WEIGHTS
 from rolemill.schemas import PAIR
-from rolemill.session import local_frame
+from rolemill.session import local_frame, task_slots
+from rolemill.sources.scratch import materialize
 
 
 def _known_among(terms: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def _known_among(terms: DataFrame) -> DataFrame:
 
 def typed_skills(profiles: DataFrame, skills: DataFrame) -> DataFrame:
     """`own_skills` of each existing profile that lists any skill, known or not, from its names."""
-    terms = skills.select("profile_id", normalize_term("skill_name").alias("term"))
-    return _known_among(terms.where("term != ''")).join(profiles, "profile_id", "left_semi")
+    terms = skills.where(~is_blank("skill_name")).withColumn("term", normalize_term("skill_name"))
+    return _known_among(terms).join(profiles, "profile_id", "left_semi")
 
 
 def stored_skills(skills: DataFrame) -> DataFrame:
@@ -39,26 +40,21 @@ def with_gap(pairs: DataFrame, jobs: DataFrame, own: DataFrame) -> DataFrame:
     return compared.withColumns(skill_gap("extracted_skills", "own_skills"))
 
 
-def biggest_gaps(pairs: DataFrame, jobs: DataFrame, own: DataFrame, limit: int = 3) -> DataFrame:
-    """The skills that each profile most often lacks over its distinct jobs in `pairs`.
-
-    `own` must have a row for each profile to report, with null skills if it has none.
-    """
-    # The dictionary is short, so one aggregation counts every skill, and profiles are joined after.
+def biggest_gaps(
+    pairs: DataFrame, jobs: DataFrame, own: DataFrame, profiles: DataFrame, limit: int = 3
+) -> DataFrame:
+    """The skills that each of the profiles most often lacks over its distinct jobs in `pairs`."""
     asked = with_skills(jobs).select("job_id", "extracted_skills")
     tracked = pairs.select(PAIR).distinct()
-    demand = ", ".join(f"count_if(array_contains(extracted_skills, '{s}'))" for s in KNOWN_SKILLS)
+    # The dictionary is short, so one aggregation counts every skill, and profiles are joined after.
+    demand = (f"'{s}', count_if(array_contains(extracted_skills, '{s}'))" for s in KNOWN_SKILLS)
     gaps = (
         lookup(tracked, asked, "job_id", "inner", salt_by="profile_id", sample_from=pairs)
         .groupBy("profile_id")
-        .agg(F.expr("count(*) AS tracked_jobs"), F.expr(f"array({demand}) AS demand"))
-        .join(own, "profile_id")
-        .select(
-            "*",
-            F.explode(F.map_from_arrays(text_array(KNOWN_SKILLS), "demand")).alias(
-                "skill", "jobs_missing"
-            ),
-        )
+        .agg(F.expr("count(*) AS tracked_jobs"), F.expr(f"map({', '.join(demand)}) AS demand"))
+        .join(profiles.select("profile_id"), "profile_id")
+        .join(own, "profile_id", "left")
+        .select("*", F.explode("demand").alias("skill", "jobs_missing"))
         .where("jobs_missing > 0 AND array_contains(own_skills, skill) IS NOT TRUE")
     )
     ranked = top_per_group(gaps, "profile_id", [F.desc("jobs_missing"), "skill"], limit, "gap_rank")
@@ -77,20 +73,14 @@ def best_jobs_by_skills(jobs: DataFrame, own: DataFrame, limit: int = 8) -> Data
     by_fit = [F.desc("fit_score"), *merit]
     asked = skill_sets.as_bits("extracted_skills").alias("asked")
     asking = with_scores(jobs).select("job_id", "quality_score", "published_at", asked)
-    fit_score = F.expr(
+    offers = _with_subsets(top_per_group(asking, "asked", merit, limit), "asked").selectExpr(
+        "*",
         f"round({MATCH_WEIGHTS.skills} * bit_count(shared) / bit_count(asked)"
-        f" + {MATCH_WEIGHTS.quality} * quality_score / 100, 4)"
-    )
-    offers = (
-        top_per_group(asking, "asked", merit, limit)
-        .withColumn("shared", F.explode(skill_sets.subsets("asked")))
-        .withColumn("fit_score", fit_score)
+        f" + {MATCH_WEIGHTS.quality} * quality_score / 100, 4) AS fit_score",
     )
     profiles = own.select("profile_id", "owned")
     contenders = (
-        profiles.select("owned")
-        .distinct()
-        .withColumn("shared", F.explode(skill_sets.subsets("owned")))
+        _with_subsets(profiles.select("owned").distinct(), "owned")
         .join(top_per_group(offers, "shared", by_fit, limit), "shared")
         .where("shared = asked & owned")
     )
@@ -101,10 +91,16 @@ def best_jobs_by_skills(jobs: DataFrame, own: DataFrame, limit: int = 8) -> Data
         .groupBy("owned")
         .agg(F.collect_list(entry).alias("entries"))
     )
-    listed = lookup(profiles, lists, "owned", "inner", salt_by="profile_id")
+    listed = lookup(profiles, materialize(lists), "owned", "inner", salt_by="profile_id")
     return listed.select("profile_id", F.inline("entries"))
 
 
+def _with_subsets(rows: DataFrame, skills: str) -> DataFrame:
+    """One row per subset, as `shared`. The few rows are spread first, since each becomes many."""
+    spread_rows = rows.repartition(task_slots(rows.sparkSession))
+    return spread_rows.withColumn("shared", F.explode(skill_sets.subsets(skills)))
+
+
 def demand_and_supply(jobs: DataFrame, own: DataFrame) -> DataFrame:
     """Per known skill: jobs, candidates, and the skill most often asked for along with it."""
     # Jobs are first reduced to their distinct sets of skills, whose number the dictionary bounds.

@@ -4,11 +4,13 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rolemill.functions.vectors import pack
 from rolemill.operators.cells import Cells
 from rolemill.operators.index import VectorIndex
 from rolemill.operators.search import LARGEST_POOL
+from rolemill.operators.stripes import Stripes
 from rolemill.sources.changes import replace
 from rolemill.sources.scratch import materialize
 from rolemill.sources.warehouse import Warehouse
@@ -20,7 +22,7 @@ INDEX_VECTORS = "index_vectors"
 INDEX_RECALL = 0.99
 
 _USUAL_PROBES = "index_probes"
-_ROWS_PER_RUN = 4096
+_ROWS_PER_STRIPE = 1024
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,7 @@ def load_index(warehouse: Warehouse) -> StoredIndex:
 
 
 def _by_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
-    """Put runs of neighbouring cells in the same files, so that a probe skips most row groups."""
-    cells_per_run = max(1, _ROWS_PER_RUN * len(cells) // max(int(cells.sizes.sum()), 1))
-    return (
-        vectors.selectExpr("*", f"cell div {cells_per_run} AS _run")
-        .hint("rebalance", "_run")
-        .drop("_run")
-        .sortWithinPartitions("cell")
-    )
+    """Neighbouring cells share files, so a probe skips most row groups. A huge cell is cut up."""
+    stripe = Stripes(cells.sizes, _ROWS_PER_STRIPE).one_of("cell", F.hash("job_id", "chunk_index"))
+    striped = vectors.withColumn("stripe", stripe).repartition("stripe")
+    return striped.drop("stripe").sortWithinPartitions("cell")

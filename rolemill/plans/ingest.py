@@ -13,7 +13,6 @@ from rolemill.sources.warehouse import Warehouse
 
 CHECKED_RESPONSES = "checked_responses"
 UNREADABLE_RESPONSES = "unreadable_responses"
-LANDED_POSTINGS = "landed_postings"
 
 
 def check_responses(
@@ -29,10 +28,7 @@ def check_responses(
 
 
 def ingest_files(warehouse: Warehouse, path: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Store and return the postings of a landing folder, and report unreadable files by name."""
+    """The postings of a landing folder, each with its `file`. Unreadable files are set aside."""
     responses = read_landing_folder(warehouse.spark, path, feeds)
-    warehouse.commit(
-        replace(LANDED_POSTINGS, parse.to_postings(responses, feeds)),
-        replace(UNREADABLE_RESPONSES, parse.unreadable_responses(responses, feeds)),
-    )
-    return warehouse.read(LANDED_POSTINGS)
+    warehouse.commit(replace(UNREADABLE_RESPONSES, parse.unreadable_responses(responses, feeds)))
+    return parse.to_postings(responses, feeds)

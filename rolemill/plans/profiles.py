@@ -103,7 +103,7 @@ def delete_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     The assistant's audit log keeps its rows, without the profile.
     """
     asked = profiles.requests_to(PROFILE_REQUESTS.conform(requests), "delete").select("profile_id")
-    doomed = asked.distinct().join(warehouse.read(PROFILES).select("profile_id"), "profile_id")
+    doomed = asked.distinct().join(warehouse.read(PROFILES), "profile_id", "left_semi")
 
     def owned(table: Table) -> DataFrame:
         rows = warehouse.read(table)

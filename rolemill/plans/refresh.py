@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from rolemill.operators.chunks import edited_jobs
 from rolemill.plans import embed
 from rolemill.plans.curate import curate_responses
 from rolemill.plans.publish import publish_snapshot
@@ -37,8 +38,10 @@ def refresh_serving(
 
 
 def _align_vectors(warehouse: Warehouse, model: embed.Model, now: datetime) -> None:
+    """Most jobs are fetched again unchanged, so only new and edited ones are encoded."""
     jobs = warehouse.read(SERVED_JOBS.name)
     if warehouse.is_written(JOB_EMBEDDINGS):
         embed.remove_orphans(warehouse, jobs)
-        embed.embed_outdated(warehouse, jobs, model, now)
+        edited = edited_jobs(jobs, warehouse.read(JOB_EMBEDDINGS), model.name, model.chunking)
+        embed.embed_again(warehouse, edited, model, now)
     embed.embed_pending(warehouse, jobs, model, now)

@@ -29,23 +29,28 @@ _DATA_TITLE = (
 
 
 def strip(text: str) -> str:
+    """A text without Unicode white space at its ends."""
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
 def term(text: str) -> str:
+    """A typed skill or tag in lower case, stripped and singly spaced."""
     return f"regexp_replace({strip(f'lower({text})')}, '{SPACE}+', ' ', 'g')"
 
 
 def collapse(text: str) -> str:
+    """A text with each run of ASCII white space made one space."""
     return rf"regexp_replace({text}, '[\t-\r ]+', ' ', 'g')"
 
 
 def joined(items: str, separator: str = ",") -> str:
+    """A list's non-null items as one text: '' for an empty list, null for a null one."""
     text = f"coalesce(list_aggregate({items}, 'string_agg', '{separator}'), '')"
     return f"CASE WHEN {items} IS NOT NULL THEN {text} END"
 
 
 def instant(text: str) -> str:
+    """The time that an ISO 8601 text names, or null."""
     clock = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
     return rf"""TRY_CAST(CASE
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN {text} || ' 00:00:00Z'
@@ -55,14 +60,17 @@ def instant(text: str) -> str:
 
 
 def utc_day(time: str) -> str:
+    """A time's calendar day in UTC."""
     return f"make_timestamp(epoch_us({time}))::DATE"
 
 
 def whole_days(start: str, end: str) -> str:
+    """Complete periods of 24 hours between two times."""
     return f"((epoch_us({end}) - epoch_us({start})) // 86400000000)::INT"
 
 
 def tidy_name(text: str) -> str:
+    """A company, title or location as it enters an advert's key."""
     return f"""lower({collapse(f"trim({text}, ' ')")})"""
 
 

@@ -24,20 +24,20 @@ def bronze_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's trustworthiness from 0 to 100, and the names of its defects."""
-    judged = with_quality(read_texts(spark, data_dir, RAW_POSTINGS))
-    return flat(judged, "job_id ingested_at quality_score quality_flags")
+    scored = with_quality(read_texts(spark, data_dir, RAW_POSTINGS))
+    return flat(scored, "job_id ingested_at quality_score quality_flags")
 
 
 def relevance_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each record is a data or AI role, from 0 to 100."""
-    judged = with_skills(read_texts(spark, data_dir, RAW_POSTINGS))
-    return flat(judged, "job_id ingested_at relevance_score is_data_ai_role")
+    scored = with_skills(read_texts(spark, data_dir, RAW_POSTINGS))
+    return flat(scored, "job_id ingested_at relevance_score is_data_ai_role")
 
 
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known skills that each record mentions."""
-    judged = with_skills(read_texts(spark, data_dir, RAW_POSTINGS))
-    return flat(judged, "job_id ingested_at extracted_skills")
+    scored = with_skills(read_texts(spark, data_dir, RAW_POSTINGS))
+    return flat(scored, "job_id ingested_at extracted_skills")
 
 
 def posting_identities(spark: SparkSession, data_dir: str) -> DataFrame:

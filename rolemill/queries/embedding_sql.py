@@ -19,6 +19,7 @@ chunks AS (
 
 
 def vector_status(vector: str) -> str:
+    """'ok', or what is wrong with a vector."""
     return f"""CASE WHEN len({vector}) IS DISTINCT FROM 384 THEN 'wrong_width'
         WHEN len(list_filter({vector}, lambda x: isfinite(x))) < 384 THEN 'not_finite'
         WHEN len(list_filter({vector}, lambda x: x != 0)) = 0 THEN 'zero' ELSE 'ok' END"""

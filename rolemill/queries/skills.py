@@ -27,8 +27,7 @@ def top_missing_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's three biggest skill gaps over the jobs that they bookmarked or track."""
     tables = open_tables(spark, data_dir)
     jobs, own = jobs_and_own_skills(tables)
-    everyone = tables.read(PROFILES).select("profile_id").join(own, "profile_id", "left")
-    return skills.biggest_gaps(picked_jobs(tables), jobs, everyone)
+    return skills.biggest_gaps(picked_jobs(tables), jobs, own, tables.read(PROFILES))
 
 
 def skill_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemill.operators import applications, history
+from rolemill.operators.commands import understood
 from rolemill.operators.history import TRACKED_ACTIONS
 from rolemill.operators.skew import lookup
 from rolemill.operators.tracker import TRACKED_NOTES
@@ -40,7 +41,8 @@ def _moves(tables: Tables) -> DataFrame:
 
 
 def _history(tables: Tables) -> DataFrame:
-    return history.application_history(tables.read(APPLICATIONS), _moves(tables))
+    sent = understood(tables.read(TRACKER_COMMANDS).where("action = 'stage'"))
+    return history.application_history(tables.read(APPLICATIONS), _moves(tables), sent)
 
 
 def validate_commands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,14 +54,17 @@ class Table:
 
     @property
     def schema(self) -> StructType:
+        """The columns as a Spark schema."""
         return struct_of(**self.columns)
 
     @property
     def export_name(self) -> str:
+        """The table's name in a folder of exports, and in reports."""
         return self.file_stem or self.name
 
     @property
     def id_column(self) -> str:
+        """The first column, which identifies a row of an operational table."""
         return next(iter(self.columns))
 
     def widened(self, **columns: DataType) -> "Table":

@@ -1,7 +1,6 @@
 """Open a folder of tables for reading, and start a private working copy of it."""
 
 from collections.abc import Callable
-from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,8 +12,6 @@ from rolemill.sources.scratch import scratch_path
 from rolemill.sources.tables import MissingTableError, Parts, Tables
 from rolemill.sources.warehouse import MANIFESTS, Warehouse
 
-Result = TypeVar("Result")
-
 _UNREADABLE_CONDITIONS = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
@@ -47,7 +44,7 @@ def working_copy(source: Tables, *tables: Table) -> Warehouse:
     return warehouse
 
 
-def if_readable(read: Callable[[], Result]) -> Result | None:
+def if_readable[Result](read: Callable[[], Result]) -> Result | None:
     """What `read` returns, or None if its table is absent or damaged. Other failures are raised."""
     try:
         return read()

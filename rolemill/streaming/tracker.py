@@ -24,7 +24,7 @@ _MOVE = dict(seq=LONG, profile_id=LONG, job_id=TEXT, stage=TEXT)
 STAGE_MOVES = Table("stage_moves", dict(_MOVE, ts=TIME), key=("seq",))
 STALE_ALERTS = Table("stale_alerts", dict(_MOVE, stale_from=TIME, cleared_at=TIME), key=("seq",))
 
-_JUDGED_AT = "alerts_judged_at"
+_CHECKED_AT = "alerts_checked_at"
 
 
 def track_commands(
@@ -55,7 +55,7 @@ def watch_for_stale_applications(
 
 
 def update_alerts(warehouse: Warehouse, commands: DataFrame, now: datetime) -> None:
-    """Judge anew the applications that the commands move, or whose week has since run out.
+    """Look again at the applications that the commands move, or whose week has since run out.
 
     A late move can cut an earlier wait short, so alerts are corrected and withdrawn as well.
     """
@@ -65,15 +65,15 @@ def update_alerts(warehouse: Warehouse, commands: DataFrame, now: datetime) -> N
     moves = accepted_moves(warehouse, commands).selectExpr(*STAGE_MOVES.columns)
     new = warehouse.stage(append(STAGE_MOVES, moves.distinct().join(seen, "seq", "left_anti")))
 
-    judged_at = datetime.fromisoformat(warehouse.marks.get(_JUDGED_AT, now.isoformat()))
+    checked_at = datetime.fromisoformat(warehouse.marks.get(_CHECKED_AT, now.isoformat()))
     week = timedelta(days=rules.STALE_DAYS)
     affected = new.rows
-    if judged_at < now:
-        affected = affected.union(known.where(F.col("ts").between(judged_at - week, now - week)))
+    if checked_at < now:
+        affected = affected.union(known.where(F.col("ts").between(checked_at - week, now - week)))
     earlier = lookup(known, affected.select(PAIR).distinct(), PAIR, "left_semi", salt_by="seq")
-    timelines = earlier.selectExpr("*", "true AS was_judged").unionByName(
-        new.rows.selectExpr("*", "false AS was_judged")
+    timelines = earlier.selectExpr("*", "true AS was_checked").unionByName(
+        new.rows.selectExpr("*", "false AS was_checked")
     )
-    verdicts = idle_spells(timelines, now).where("went_stale OR was_judged")
+    verdicts = idle_spells(timelines, now).where("went_stale OR was_checked")
     alerts = merge(STALE_ALERTS, verdicts, delete_when=~F.col("went_stale"))
-    warehouse.commit(new, alerts, marks={_JUDGED_AT: now.isoformat()})
+    warehouse.commit(new, alerts, marks={_CHECKED_AT: now.isoformat()})

@@ -30,7 +30,7 @@ def embed_arrivals(
     every: str | None = None,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Embed each arriving job that has no vectors of the model yet."""
+    """Embed each arriving job that has no vectors of the model yet. A batch holds a job once."""
     warehouse.create_missing(JOB_EMBEDDINGS)
 
     def handle(batch: DataFrame) -> None:

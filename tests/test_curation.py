@@ -26,7 +26,7 @@ def silver(spark, records):
 
 
 def test_each_defect_has_its_penalty(spark):
-    judged = ("description_text", "title", "company", "source_url")
+    scored = ("description_text", "title", "company", "source_url")
     cases = [
         ({"description_text": "x" * 180}, 100),
         ({"description_text": "😀" * 179}, 60),
@@ -40,9 +40,9 @@ def test_each_defect_has_its_penalty(spark):
         ({"title": " QA  "}, 80),
         ({"company": "X"}, 80),
         ({"source_url": "www.jobs.example"}, 90),
-        (dict.fromkeys(judged, ""), 10),
-        (dict.fromkeys(judged), 100),
-        (dict.fromkeys(judged, "job title"), 0),
+        (dict.fromkeys(scored, ""), 10),
+        (dict.fromkeys(scored), 100),
+        (dict.fromkeys(scored, "job title"), 0),
     ]
     fields, expected = zip(*cases)
     assert scores(spark, "quality_score", *fields) == list(expected)

@@ -140,12 +140,16 @@ def refresh(warehouse, run_id: str, items: list, hour: int) -> list[str]:
 
 
 def test_a_refresh_resumes_and_keeps_vectors_in_step_with_the_jobs(warehouse):
-    first = [item(1, description=PLAIN_TEXT * 6), item(2)]
+    def vectors() -> list:
+        stored = values(warehouse.read(JOB_EMBEDDINGS), "job_id created_at")
+        return [(job_id.removeprefix("arrayfeed:"), made_at) for job_id, made_at in stored]
+
+    first = [item("edited", description=PLAIN_TEXT * 6), item("gone"), item("same")]
     with stopping_at_commit(3):
         refresh(warehouse, "monday", first, hour=0)
     assert refresh(warehouse, "monday", first, hour=0) == ["publish", "embed"]
     assert refresh(warehouse, "monday", first, hour=0) == []
-    assert values(warehouse.read(JOB_EMBEDDINGS), "job_id") == ["arrayfeed:1"] * 2 + ["arrayfeed:2"]
+    assert vectors() == [(name, at(0)) for name in ("edited", "edited", "gone", "same")]
 
-    refresh(warehouse, "tuesday", [item(1), item(3)], hour=24)
-    assert values(warehouse.read(JOB_EMBEDDINGS), "job_id") == ["arrayfeed:1", "arrayfeed:3"]
+    refresh(warehouse, "tuesday", [item("edited"), item("new"), item("same")], hour=24)
+    assert vectors() == [("edited", at(24)), ("new", at(24)), ("same", at(0))]

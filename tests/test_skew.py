@@ -40,7 +40,7 @@ def test_only_keys_beyond_a_task_s_share_are_hot(spark, facts):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(cluster_like, facts, how):
-    dimension = cluster_like.range(50).selectExpr("id AS key", "-id AS value")
+    dimension = cluster_like.range(50).selectExpr("int(id) AS key", "-id AS value")
     salted = lookup(facts, dimension, "key", how, salt_by="id")
     plain = facts.join(dimension, "key", how)
     assert values(salted, " ".join(plain.columns)) == values(plain, " ".join(plain.columns))
