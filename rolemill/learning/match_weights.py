@@ -28,12 +28,12 @@ def fit_match_weights(
     """
     decided = applications.where("stage IN ('interviewing', 'offer', 'rejected')")
     points = (
-        with_gap(decided, jobs, own)
+        with_gap(decided, jobs, own, "quality_score")
         .groupBy(F.lit(1.0), "skill_overlap", F.col("quality_score") / 100)
         .agg(F.count("*"), F.expr("count_if(stage != 'rejected')"))
         .collect()
     )
-    table = np.array(points, dtype=float).reshape(-1, len(_FEATURES) + 2)
+    table = np.array(sorted(points), dtype=float).reshape(-1, len(_FEATURES) + 2)
     features, examples, positives = table[:, :-2], table[:, -2], table[:, -1]
     weights = logistic_weights(features, examples, positives).tolist()
     rows = [(*pair, int(examples.sum()), int(positives.sum())) for pair in zip(_FEATURES, weights)]

@@ -4,6 +4,7 @@ How many cells that takes depends on the vectors, so it is measured rather than
 of queries is answered exactly, and the index notes how deep their true neighbours lay.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from rolemill.functions.matrices import to_matrix, unit_rows
 from rolemill.operators.cells import Cells, train_cells
 from rolemill.operators.nearest import NearestSearch
 
+log = logging.getLogger(__name__)
+
 # A trial asks enough queries for this many true neighbours, and never fewer than the minimum.
 _TRIAL_NEIGHBOURS = 1500
 _MIN_TRIAL_QUERIES = 64
@@ -53,7 +56,9 @@ class VectorIndex:
         closeness = unit_rows(to_matrix(trials["embedding"])) @ self.cells.centres.T
         depth_of_cell = np.argsort(np.argsort(-closeness, axis=1), axis=1) + 1
         depths = depth_of_cell[truth["trial"].to_numpy(), truth["cell"].to_numpy()]
-        return int(np.quantile(depths, recall, method="higher"))
+        probes = int(np.quantile(depths, recall, method="higher"))
+        log.info("a recall of %s takes %d of %d cells", recall, probes, len(self.cells))
+        return probes
 
     def candidates(self, search: NearestSearch, queries: DataFrame, probes: int) -> DataFrame:
         """Each query's candidates in its `probes` nearest cells; exact if that is all of them."""

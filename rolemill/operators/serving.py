@@ -19,11 +19,12 @@ def changes(served: DataFrame, gold: DataFrame) -> DataFrame:
     """One row per job that differs: `change_type`, `changed_columns`, `old_row` and `new_row`.
 
     The type is 'insert', 'update', 'delete', or 'conflict' for an id with several `gold_rows`,
-    which has no new row.
+    which has no new row. Both rows have the columns of `served`.
     """
-    old = served.select("job_id", F.struct("*").alias("old_row"))
+    row = f"struct({', '.join(served.columns)})"
+    old = served.selectExpr("job_id", f"{row} AS old_row")
     new = gold.groupBy("job_id").agg(
-        F.expr("count(*) AS gold_rows"), F.first(F.struct("*")).alias("new_row")
+        F.expr("count(*) AS gold_rows"), F.expr(f"first({row}) AS new_row")
     )
     differing = ", ".join(f"if(old_row.{c} <=> new_row.{c}, '', '{c}')" for c in COMPARED_COLUMNS)
     change_type = (

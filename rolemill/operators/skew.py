@@ -5,6 +5,7 @@ shuffled join sends all rows of a key to one task, so the keys that would overlo
 first and salted. That only decides where the work runs: the result is the same, and complete.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from rolemill.session import task_slots
 from rolemill.sizing import estimated_bytes, fits_broadcast
 
+log = logging.getLogger(__name__)
+
 # A key with fewer rows than this session setting is left to one task, whatever its share.
 HOT_ROWS_SETTING = "spark.rolemill.skew.minHotRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -49,11 +52,14 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[HotKey]:
     # A cluster that grows on demand may have few slots yet, so the rows have a say as well.
     tasks = max(task_slots(spark), _FEWEST_TASKS, total / fraction / _MAX_ROWS_PER_TASK)
     fair_share = total / min(tasks, MAX_HOT_KEYS)
-    return [
+    hot = [
         HotKey(key_hash, count / fraction, math.ceil(_PIECES_PER_TASK * count / fair_share))
         for key_hash, count in frequent or ()
         if count >= max(fair_share, min_rows * fraction)
     ]
+    for found in hot:
+        log.info("one value of %s has about %d rows: %d pieces", key, found.rows, found.pieces)
+    return hot
 
 
 def lookup(
@@ -83,4 +89,5 @@ def lookup(
     salts = F.when(is_hot, max(found.pieces for found in hot)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    # If Spark chose to broadcast the facts instead, one task would meet all of a hot key's rows.
+    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")

@@ -32,10 +32,14 @@ def stored_skills(skills: DataFrame) -> DataFrame:
     return _known_among(skills.selectExpr("profile_id", "normalized_skill AS term"))
 
 
-def with_gap(pairs: DataFrame, jobs: DataFrame, own: DataFrame) -> DataFrame:
-    """The rows of `pairs` whose job is served, with its quality and the profile's skill gap."""
-    asked = with_scores(jobs).select("job_id", "extracted_skills", "quality_score")
-    served = lookup(pairs, asked, "job_id", "inner", salt_by="profile_id")
+def _asked(jobs: DataFrame, *columns: str) -> DataFrame:
+    """Each job's skills. They are far smaller than the texts, which the planner can't foresee."""
+    return materialize(with_scores(jobs).select("job_id", "extracted_skills", *columns))
+
+
+def with_gap(pairs: DataFrame, jobs: DataFrame, own: DataFrame, *job_columns: str) -> DataFrame:
+    """The rows of `pairs` whose job is served, with the skill gap and any scores of the job."""
+    served = lookup(pairs, _asked(jobs, *job_columns), "job_id", "inner", salt_by="profile_id")
     compared = lookup(served, own, "profile_id", salt_by="job_id", sample_from=pairs)
     return compared.withColumns(skill_gap("extracted_skills", "own_skills"))
 
@@ -44,12 +48,11 @@ def biggest_gaps(
     pairs: DataFrame, jobs: DataFrame, own: DataFrame, profiles: DataFrame, limit: int = 3
 ) -> DataFrame:
     """The skills that each of the profiles most often lacks over its distinct jobs in `pairs`."""
-    asked = with_skills(jobs).select("job_id", "extracted_skills")
     tracked = pairs.select(PAIR).distinct()
     # The dictionary is short, so one aggregation counts every skill, and profiles are joined after.
     demand = (f"'{s}', count_if(array_contains(extracted_skills, '{s}'))" for s in KNOWN_SKILLS)
     gaps = (
-        lookup(tracked, asked, "job_id", "inner", salt_by="profile_id", sample_from=pairs)
+        lookup(tracked, _asked(jobs), "job_id", "inner", salt_by="profile_id", sample_from=pairs)
         .groupBy("profile_id")
         .agg(F.expr("count(*) AS tracked_jobs"), F.expr(f"map({', '.join(demand)}) AS demand"))
         .join(profiles.select("profile_id"), "profile_id")

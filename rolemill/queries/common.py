@@ -59,8 +59,8 @@ def report_frame(spark: SparkSession, report: CurationReport | EmbeddingReport)
 
 
 def read_texts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table whose long texts are about to be scanned, spread over the cores."""
-    return spread(open_tables(spark, data_dir).read(table))
+    """A table with any scores that it stores, spread over the cores for a scan of its texts."""
+    return spread(open_tables(spark, data_dir).read(table.name))
 
 
 def curated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def curated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def jobs_and_own_skills(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The served jobs, and the skills of each profile as they are compared with a job's."""
     own = typed_skills(tables.read(PROFILES), tables.read(SKILLS))
-    return spread(tables.read(SERVED_JOBS)), own
+    return spread(tables.read(SERVED_JOBS.name)), own
 
 
 def picked_jobs(tables: Tables) -> DataFrame:

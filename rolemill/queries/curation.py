@@ -88,6 +88,6 @@ def incremental_curation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after all records have arrived as a stream."""
     warehouse = scratch_warehouse(spark)
-    records = replay(open_tables(spark, data_dir), RAW_POSTINGS)
+    records = replay(open_tables(spark, data_dir), RAW_POSTINGS, warehouse)
     curate_arrivals(warehouse, records, RUN_ID).awaitTermination()
     return flat(warehouse.read(GOLD), _GOLD_COLUMNS)

@@ -140,7 +140,7 @@ def stream_embeddings(
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, JOB_EMBEDDINGS)
     model = embed.Model(CURRENT_MODEL, encoder)
-    embed_arrivals(warehouse, replay(tables, SERVED_JOBS), model).awaitTermination()
+    embed_arrivals(warehouse, replay(tables, SERVED_JOBS, warehouse), model).awaitTermination()
     return _added_vectors(tables, warehouse)
 
 

@@ -73,7 +73,7 @@ def ingest_feed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after all responses have arrived as a stream."""
     warehouse = scratch_warehouse(spark)
-    responses = replay(open_tables(spark, data_dir), FEED_PAYLOADS)
+    responses = replay(open_tables(spark, data_dir), FEED_PAYLOADS, warehouse)
     streams.ingest_responses(warehouse, responses, RUN_ID).awaitTermination()
     return flat(
         warehouse.read(streams.TRACED_BRONZE),
@@ -85,6 +85,6 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per feed after all responses have arrived as a stream."""
     warehouse = scratch_warehouse(spark)
-    responses = replay(open_tables(spark, data_dir), FEED_PAYLOADS)
+    responses = replay(open_tables(spark, data_dir), FEED_PAYLOADS, warehouse)
     streams.watch_feed_health(warehouse, responses).awaitTermination()
     return warehouse.read(streams.FEED_HEALTH)

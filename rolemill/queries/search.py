@@ -90,7 +90,7 @@ def search_jobs_from_text(
     """The web search from raw text: requests and served jobs pass through one encoder."""
     tables = open_tables(spark, data_dir)
     requests = search.encode_requests(tables.read(SEARCH_REQUESTS), encoder)
-    passages = chunks.job_chunks(spread(tables.read(SERVED_JOBS)))
+    passages = chunks.job_chunks(spread(tables.read(SERVED_JOBS.name)))
     vectors = passages.withColumn("embedding", encode("chunk_text", encoder)).drop("chunk_text")
     answers = answer_requests(tables, requests, exact_retrieval(vectors))
     return flat(answers.matches, _EXPLAINED_MATCH)
@@ -177,6 +177,6 @@ def stream_standing_searches(
     """Each web request's nearest jobs after all vectors have arrived as a stream."""
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, SERVED_JOBS)
-    vectors, requests = replay(tables, JOB_EMBEDDINGS), tables.read(SEARCH_REQUESTS)
+    vectors, requests = replay(tables, JOB_EMBEDDINGS, warehouse), tables.read(SEARCH_REQUESTS)
     follow_standing_searches(warehouse, vectors, requests, model_name).awaitTermination()
     return warehouse.read(STANDING_MATCHES).drop("wanted")

@@ -148,7 +148,8 @@ def stream_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookmarks and applications after all commands have arrived as a stream, in any order."""
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, SERVED_JOBS, PROFILES, *_STATE)
-    streams.track_commands(warehouse, replay(tables, TRACKER_COMMANDS)).awaitTermination()
+    arriving = replay(tables, TRACKER_COMMANDS, warehouse)
+    streams.track_commands(warehouse, arriving).awaitTermination()
     return flat(
         applications.tracker_state(*map(warehouse.read, _STATE)),
         "profile_id job_id bookmark_notes saved_at company_snapshot title_snapshot stage"
@@ -160,7 +161,7 @@ def stream_stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for idle applications after all commands have arrived as a stream."""
     tables = open_tables(spark, data_dir)
     warehouse = working_copy(tables, SERVED_JOBS, PROFILES)
-    arriving = replay(tables, TRACKER_COMMANDS)
+    arriving = replay(tables, TRACKER_COMMANDS, warehouse)
     watch = streams.watch_for_stale_applications(warehouse, arriving, clock=lambda: PERIOD_END)
     watch.awaitTermination()
     return warehouse.read(streams.STALE_ALERTS)

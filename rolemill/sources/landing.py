@@ -1,4 +1,8 @@
-"""Landing folders, which hold one feed response per file."""
+"""Landing folders, which hold one feed response per file: `<folder>/<feed>/<payload_id>.json`.
+
+A file's time of last change is its `fetched_at`. One that isn't UTF-8 has a null body, and one that
+isn't named by a number has a null `payload_id`.
+"""
 
 from collections.abc import Sequence
 
@@ -11,18 +15,35 @@ from rolemill.sizing import estimated_bytes
 from rolemill.sources.folders import Location, listed_files
 from rolemill.sources.scratch import materialize
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_CONTENTS = ("_metadata.file_path AS file", "modificationTime", "content")
 _BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def read_landing_folder(spark: SparkSession, path: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The files `<path>/<feed>/<payload_id>.json` as responses, each with its `file`.
-
-    A file's time of last change is its `fetched_at`. One that is empty or isn't UTF-8 has a null
-    body, and one that isn't named by a number has a null `payload_id`.
-    """
+    """The folder's files as responses, each with its `file`. An empty file has a null body."""
     landing = Location(spark, path)
     folders = [(landing / feed.name).path for feed in feeds if (landing / feed.name).exists()]
-    return _whole_files(spark, folders).select(
+    return _as_responses(_whole_files(spark, folders))
+
+
+def stream_landing_folder(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    feeds: Sequence[Feed] = FEEDS,
+) -> DataFrame:
+    """The folder's files as a stream of responses. Each must appear complete, as by a rename."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    any_feed = "{" + ",".join(feed.name for feed in feeds) + "}"
+    files = reader.load((Location(spark, path) / any_feed).path).selectExpr(*_CONTENTS)
+    return _as_responses(files.coalesce(task_slots(spark)))
+
+
+def _as_responses(files: DataFrame) -> DataFrame:
+    return files.select(
         F.regexp_extract("file", r"/(-?\d+)(\.[^/]*)?$", 1).try_cast("long").alias("payload_id"),
         F.regexp_extract("file", r"([^/]+)/[^/]+$", 1).alias("source"),
         F.col("modificationTime").alias("fetched_at"),
@@ -34,12 +55,11 @@ def read_landing_folder(spark: SparkSession, path: str, feeds: Sequence[Feed] =
 def _whole_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Opening a small file costs more than reading it, so each is opened once and copied."""
     if not folders:
-        return local_frame(spark, [], "file string, modificationTime timestamp, content binary")
+        return local_frame(spark, [], _BINARY_FILE).withColumnRenamed("path", "file")
     source = spark.read.format("binaryFile").load(folders)
     # Spark would start a task, and write an output file, for every 32 files however small.
     tasks = max(task_slots(spark), estimated_bytes(source) // _BYTES_PER_TASK)
-    contents = source.selectExpr("_metadata.file_path AS file", "modificationTime", "content")
-    filled = materialize(contents.coalesce(tasks))
+    filled = materialize(source.selectExpr(*_CONTENTS).coalesce(tasks))
     # Spark lists a file of no bytes but gives no row for it, and it must not go unreported.
     empty = listed_files(source).join(filled.select("file"), "file", "left_anti")
     return filled.unionByName(empty, allowMissingColumns=True)

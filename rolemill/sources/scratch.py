@@ -46,21 +46,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/rolemill-{label}-{uuid.uuid4().hex}"
 
 
-def write_scratch(
-    rows: DataFrame, partition_by: str | None = None, max_rows_per_file: int = 0
-) -> str:
-    """Write rows to a new folder, which lasts until the application or a `scratch_scope` ends."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Cut a frame's lineage by writing it to a new folder and reading it back.
+
+    The folder lasts until the application, or an enclosing `scratch_scope`, ends.
+    """
     folder = _StepFolder(rows.sparkSession)
-    writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
-    writer.parquet(folder.path, mode="errorifexists", partitionBy=partition_by)
+    rows.write.parquet(folder.path, mode="errorifexists", partitionBy=partition_by)
     folder.remove_at_exit()
     _MADE_IN_SCOPE.get([]).append(folder)
-    return folder.path
-
-
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Cut a frame's lineage by writing it to the shared folder and reading it back."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

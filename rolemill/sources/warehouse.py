@@ -7,6 +7,7 @@ job that stops before its manifest has changed nothing. No file is ever overwrit
 
 import dataclasses
 import json
+import logging
 import re
 import threading
 import uuid
@@ -23,6 +24,8 @@ from rolemill.sources.changes import Change, replace
 from rolemill.sources.folders import Location
 from rolemill.sources.tables import COMMIT, DELETED, Parts, Tables, table_name
 
+log = logging.getLogger(__name__)
+
 DEFAULT_NAMESPACE = "main"
 MANIFESTS = "_manifests"
 
@@ -172,6 +175,8 @@ class Warehouse(Tables):
                 if self._manifest(self.version + 1).create(manifest):
                     break
             self._parts, self.marks, self.version = parts, all_marks, self.version + 1
+        if changed:
+            log.info("commit %d to %s: %s", self.version, self.folder.path, ", ".join(changed))
 
 
 def require_identifier(name: str) -> str:

@@ -1,6 +1,8 @@
 """Read folders as streams, and commit each micro-batch to a warehouse exactly once."""
 
+import logging
 import math
+import uuid
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 
@@ -11,10 +13,12 @@ from rolemill.schemas import Table
 from rolemill.session import task_slots
 from rolemill.sizing import estimated_bytes
 from rolemill.sources.changes import Change
-from rolemill.sources.scratch import scratch_scope, write_scratch
+from rolemill.sources.scratch import scratch_scope
 from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _BYTES_PER_REPLAYED_FILE = 256 * 1024
 
 
@@ -33,20 +37,31 @@ def read_stream(
     return reader.parquet(path)
 
 
-def replay(tables: Tables, table: Table, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about `batches` batches, as for a backfill.
+def replay(source: Tables, table: Table, into: Warehouse, batches: int = 3) -> DataFrame:
+    """A whole stored table as a stream of about `batches` batches, to backfill a warehouse.
 
-    A folder with enough files is read in place. Anything else is first cut into enough files.
+    A folder with enough files is read in place. Anything else is first cut into files, which the
+    warehouse keeps, so that a backfill that stopped goes on with the same ones.
     """
-    rows, parts = tables.read(table), tables.parts(table)
-    if len(parts.base) == 1 and not parts.patches and len(rows.inputFiles()) >= batches:
+    spark, rows, parts = source.spark, source.read(table), source.parts(table)
+    if len(parts.base) == 1 and not parts.patches and len(rows.inputFiles()) >= max(batches, 2):
         folder = parts.base[0]
     else:
-        files_per_batch = 1 + estimated_bytes(rows) // batches // _BYTES_PER_REPLAYED_FILE
-        wanted_files = batches * min(files_per_batch, task_slots(tables.spark))
-        folder = write_scratch(rows, max_rows_per_file=math.ceil(rows.count() / wanted_files))
-    files = len(tables.spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_stream(tables.spark, table, folder, math.ceil(files / batches))
+        mark = f"backfill:{table.name}"
+        if mark not in into.marks:
+            into.commit(marks={mark: _cut_into_files(rows, into, batches)})
+        folder = into.marks[mark]
+    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return read_stream(spark, table, folder, math.ceil(files / batches))
+
+
+def _cut_into_files(rows: DataFrame, warehouse: Warehouse, batches: int) -> str:
+    """Write rows, without a shuffle, as enough files to keep the cores busy in each batch."""
+    worthwhile = 1 + estimated_bytes(rows) // batches // _BYTES_PER_REPLAYED_FILE
+    files = batches * min(worthwhile, task_slots(warehouse.spark))
+    folder = (warehouse.folder / "_backfills" / uuid.uuid4().hex).path
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+    return folder
 
 
 def start(
@@ -72,6 +87,7 @@ def start(
             with scratch_scope():
                 warehouse.commit(*(handle(batch) or ()), marks={mark: number})
         else:
+            log.info("batch %d of stream %s was committed before", number, name)
             # Spark saves the state of an aggregation only while its batch is being read.
             batch.write.format("noop").mode("overwrite").save()
 

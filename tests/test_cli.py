@@ -1,6 +1,7 @@
 """The command line, from a landing folder to a search, a tracker and a report."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,6 +15,9 @@ from rolemill.schemas import (
     SERVED_JOBS,
     TRACKER_COMMANDS,
 )
+from rolemill.sources.inputs import open_tables
+from rolemill.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
 from tests.rows import (
     command,
     item,
@@ -87,6 +91,57 @@ def test_adopted_tables_are_curated_merged_and_exported(spark, run, warehouse, t
     assert values(spark.read.json(run("export-json")["folder"]), "job_id") == ["a", "b"]
 
 
-def test_a_job_without_its_options_is_refused():
-    with pytest.raises(SystemExit):
-        cli.main(["curate-feeds", "--target", "nowhere"])
+def test_a_stream_picks_up_the_files_that_landed_since_its_last_run(run, warehouse, tmp_path):
+    advert = {"company": "Acme", "location": "Remote"}
+    nested = {name: {"display_name": value} for name, value in advert.items()}
+    better = item(2, **nested, title="Fruit Picker", redirect_url="https://jobs.example/2")
+    bodies = {"arrayfeed": [item(1, url="", **advert)], "pagedfeed": {"results": [better]}}
+    for number, (feed, body) in enumerate(bodies.items(), 1):
+        (tmp_path / "landing" / feed).mkdir(parents=True)
+        (tmp_path / "landing" / feed / f"{number}.json").write_text(json.dumps(body))
+        run(f"stream-feed-curation --landing --input {tmp_path}/landing --run-id r")
+        assert values(warehouse.read(GOLD), "job_id") == [f"{feed}:{number}"]
+
+
+def test_refusals_end_with_a_message(run):
+    with pytest.raises(SystemExit, match="no table named gold_postings"):
+        run("publish-gold")
+    with pytest.raises(SystemExit, match="no job records"):
+        run("curate-postings --run-id r", RAW_POSTINGS, [])
+
+
+def test_each_of_the_other_jobs_writes_its_table(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", odd_tables())
+    records, requests = (
+        f"{tables}/{name}.parquet" for name in ("raw_postings", "profile_requests")
+    )
+    replayed = f"--input {tables} --backfill 1"
+    standing = f"--model-name enc-v2 --requests {tables}/search_requests.parquet"
+    written_by = {
+        f"curate-feeds --run-id r --input {tables}/feed_payloads.parquet": "gold_postings",
+        f"curate-by-month --run-id r --input {records}": "curation_runs",
+        "embed-outdated --model-name enc-v2": "job_embeddings",
+        f"save-profiles --input {requests}": "skills",
+        f"delete-profiles --input {requests}": "applications",
+        f"summarize-days --input {records}": "daily_sketches",
+        "fit-match-weights": "fitted_match_weights",
+        "estimate-salaries": "salary_model",
+        f"stream-responses --run-id r {replayed}": "bronze_postings",
+        f"stream-feed-health {replayed}": "feed_health",
+        f"stream-embeddings --model-name m {replayed}": "job_embeddings",
+        f"stream-searches {standing} {replayed}": "standing_matches",
+        f"stream-commands {replayed}": "agent_action_log",
+        f"stream-stale-alerts {replayed}": "stale_alerts",
+        "compact --table skills": "skills",
+    }
+
+    def has_written(line: str) -> bool:
+        target = tmp_path / line.split()[0]
+        exported = open_tables(spark, tables)
+        Warehouse(spark, str(target)).copy_from(exported, *exported.names())
+        cli.main([*line.split(), "--target", str(target)])
+        parts = Warehouse(spark, str(target)).parts(written_by[line])
+        return any(str(target) in folder for folder in parts.base + parts.patches)
+
+    with ThreadPoolExecutor(6) as threads:
+        assert all(threads.map(has_written, written_by))

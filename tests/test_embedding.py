@@ -1,5 +1,7 @@
 """Chunks, encoders and the runs that keep the vector table."""
 
+import itertools
+import os
 import sys
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -8,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import strategies as st
 from hypothesis import given, settings
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from rolemill.functions.encoders import HashingEncoder, OnnxEncoder, SentenceEncoder, encode
@@ -16,7 +19,7 @@ from rolemill.plans import embed
 from rolemill.queries import embedding
 from rolemill.rules import Chunking
 from rolemill.schemas import JOB_EMBEDDINGS, SEARCH_REQUESTS, SERVED_JOBS
-from rolemill.session import local_frame
+from rolemill.session import local_frame, session_setting
 from rolemill.sources.inputs import open_tables
 from tests.failures import stopping_at_commit
 from tests.rows import (
@@ -131,6 +134,26 @@ def test_unsound_vectors_fail_the_run_and_store_nothing(spark, warehouse, vector
     assert warehouse.read(JOB_EMBEDDINGS).isEmpty()
 
 
+def test_a_task_that_dies_midway_leaves_no_row_and_no_count_twice(spark, warehouse):
+    @dataclass
+    class Fragile:
+        def load(self):
+            calls = itertools.count()
+
+            def encode_texts(texts):
+                if next(calls) == 2 and TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+                return np.ones((len(texts), 384))
+
+            return encode_texts
+
+    jobs = frame(spark, SERVED_JOBS, [job(str(n)) for n in range(200)])
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
+        report = embed.embed_pending(warehouse, jobs, embed.Model("fragile", Fragile()), at(0))
+    ids = values(warehouse.read(JOB_EMBEDDINGS), "embedding_id")
+    assert report.chunks_embedded == len(ids) == len(set(ids)) == 200
+
+
 def test_pending_jobs_are_embedded_once_and_the_best_first(spark, stocked):
     warehouse = stocked({JOB_EMBEDDINGS: [chunk(1, "done"), chunk(2, "old", model_name="enc-v1")]})
     listed = [job("done"), job("old", title="QA"), job("long", description_text=PLAIN_TEXT * 6)]

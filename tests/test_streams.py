@@ -128,7 +128,14 @@ def test_time_raises_an_alert_and_a_late_move_withdraws_it(spark, stocked):
     assert alerts_after([command(2, "stage", stage="rejected")], at(171)) == []
 
 
-def test_a_stored_table_is_replayed_in_several_batches(warehouse):
-    stream = feeds.watch_feed_health(warehouse, replay(warehouse, FEED_PAYLOADS, batches=4))
-    stream.awaitTermination()
-    assert [progress.numInputRows for progress in stream.recentProgress] == [10] * 4
+def test_a_backfill_runs_in_batches_and_resumes(warehouse, agrees):
+    def backfill():
+        responses = replay(warehouse, FEED_PAYLOADS, into=warehouse, batches=4)
+        stream = feeds.watch_feed_health(warehouse, responses)
+        stream.awaitTermination()
+        return stream
+
+    with stopping_at_commit(3):
+        backfill()
+    assert [progress.numInputRows for progress in backfill().recentProgress] == [10] * 3
+    agrees(warehouse.read(feeds.FEED_HEALTH), feeds_sql.STREAM_FEED_HEALTH)

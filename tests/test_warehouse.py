@@ -11,13 +11,7 @@ from rolemill.schemas import LONG, TEXT, Table
 from rolemill.session import local_frame
 from rolemill.sources.changes import append, delete, merge, replace
 from rolemill.sources.folders import Location
-from rolemill.sources.scratch import (
-    CHECKPOINT_SETTING,
-    materialize,
-    scratch_path,
-    scratch_scope,
-    write_scratch,
-)
+from rolemill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from rolemill.sources.tables import MissingTableError
 from rolemill.sources.warehouse import MAX_PATCHES, ConcurrentWriteError, Warehouse
 from tests.rows import values
@@ -120,7 +114,7 @@ def test_a_namespace_must_be_a_plain_identifier(spark, tmp_path, namespace):
 def test_a_scope_removes_only_the_intermediate_results_made_inside_it(spark):
     before = materialize(spark.range(3))
     with scratch_scope():
-        inside = Location(spark, write_scratch(spark.range(3)))
+        inside = Location(spark, materialize(spark.range(3)).inputFiles()[0])
         assert inside.exists()
     assert not inside.exists()
     assert before.count() == 3
