@@ -72,14 +72,14 @@ def fate(feeds: Feeds) -> Column:
 
 @built_once
 def native_id(feeds: Feeds) -> Column:
-    """The id that the feed gave the `item`, if its `fate` is to be kept."""
-    return F.when(F.col("fate") == "kept", _native_id(F.col("item"), feeds))
+    """The id that the feed gave the `item`."""
+    return _native_id(F.col("item"), feeds)
 
 
 @built_once
 def raw_texts(feeds: Feeds) -> dict[str, Column]:
     """The text fields of the `item` as they were sent, null where missing."""
-    return {name: js.filled_text(_field(F.col("item"), name, feeds)) for name in _TEXT_FIELDS}
+    return {name: _field(F.col("item"), name, feeds, js.filled_text) for name in _TEXT_FIELDS}
 
 
 @built_once
@@ -113,17 +113,20 @@ def _by_feed(feeds: Feeds, value: Callable[[Feed], Column | None]) -> Column:
     return F.coalesce(*chosen) if chosen else F.lit(None).cast("variant")
 
 
-def _field(item: Column, name: str, feeds: Feeds) -> Column:
+def _field(
+    item: Column, name: str, feeds: Feeds, read: Callable[[Column, str], Column] = js.field
+) -> Column:
+    """What `read` finds at the path where the row's feed puts a field; null if it sends none."""
     paths = {feed.fields.get(name) for feed in feeds}
     if len(paths) == 1 and None not in paths:
-        return js.field(item, *paths)
+        return read(item, *paths)
     return _by_feed(
-        feeds, lambda feed: js.field(item, feed.fields[name]) if name in feed.fields else None
+        feeds, lambda feed: read(item, feed.fields[name]) if name in feed.fields else None
     )
 
 
 def _native_id(item: Column, feeds: Feeds) -> Column:
-    return strip(js.filled_text(_field(item, "id", feeds)))
+    return strip(_field(item, "id", feeds, js.filled_text))
 
 
 def _fate(item: Column, feeds: Feeds) -> Column:

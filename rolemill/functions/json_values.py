@@ -56,10 +56,10 @@ def boolean_only(value: Column) -> Column:
     return F.when(_has_type(value, "BOOLEAN"), value.try_cast("boolean"))
 
 
-def filled_text(value: Column) -> Column:
-    """Any value as text, or null for what feeds send in place of nothing: null, false, 0, ''."""
-    text = value.try_cast("string")
-    stands_for_nothing = text.isin(*_FALSE_AND_ZEROS) & ~_has_type(value, "STRING")
+def filled_text(value: Column, path: str) -> Column:
+    """What is at a path as text, or null for what feeds send for nothing: null, false, 0, ''."""
+    text = F.try_variant_get(value, path, "string")
+    stands_for_nothing = text.isin(*_FALSE_AND_ZEROS) & ~_has_type(field(value, path), "STRING")
     return F.when((text != "") & ~stands_for_nothing, text)
 
 

@@ -140,11 +140,11 @@ def dedup_key() -> Column:
 @built_once
 def semantic_text() -> Column:
     """The labelled text that stands for a job before the encoder."""
-    return F.format_string(
-        "Role: %s. Company: %s. Location: %s. Skills: %s. Description: %s",
-        or_empty("title"),
-        or_empty("company"),
-        or_empty("location"),
-        or_empty(F.array_join("extracted_skills", ", ")),
-        or_empty("description_text"),
-    )
+    parts = {
+        "Role: ": "title",
+        ". Company: ": "company",
+        ". Location: ": "location",
+        ". Skills: ": F.array_join("extracted_skills", ", "),
+        ". Description: ": "description_text",
+    }
+    return F.concat(*(F.concat(F.lit(label), or_empty(value)) for label, value in parts.items()))

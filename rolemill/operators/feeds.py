@@ -36,21 +36,30 @@ def unreadable_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) ->
     return check_responses(responses, feeds).select(*responses.columns, failure.alias("status"))
 
 
-def split_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One row per entry of each readable response: `item_index`, `item`, `fate` and its id."""
-    feeds = tuple(feeds)
+def _entries(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     origin = [name for name in responses.columns if name != "body"]
+    numbered = F.posexplode(feed_items.entries(tuple(feeds))).alias("item_index", "item")
+    known = responses.where(feed_items.is_from(feeds) & F.isnotnull("body"))
+    return _parsed(known).select(*origin, numbered)
+
+
+def split_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """One row per entry of each readable response: `item_index`, `item`, `fate` and any id."""
+    id_if_kept = F.when(F.col("fate") == "kept", feed_items.native_id(tuple(feeds)))
     return (
-        _parsed(responses.where(feed_items.is_from(feeds) & F.isnotnull("body")))
-        .select(*origin, F.posexplode(feed_items.entries(feeds)).alias("item_index", "item"))
-        .withColumn("fate", feed_items.fate(feeds))
-        .withColumn("source_native_id", feed_items.native_id(feeds))
+        _entries(responses, feeds)
+        .withColumn("fate", feed_items.fate(tuple(feeds)))
+        .withColumn("source_native_id", id_if_kept)
     )
 
 
 def job_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The rows of `split_items` that are job records."""
-    return split_items(responses, feeds).where("fate = 'kept'")
+    """The entries that are job records: `item_index`, `item` and `source_native_id`."""
+    return (
+        _entries(responses, feeds)
+        .where(feed_items.fate(tuple(feeds)) == "kept")
+        .withColumn("source_native_id", feed_items.native_id(tuple(feeds)))
+    )
 
 
 def to_postings(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -59,7 +68,7 @@ def to_postings(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFram
         job_items(responses, feeds)
         .withColumns(feed_items.raw_texts(tuple(feeds)))
         .withColumns(feed_items.posting_fields(tuple(feeds)))
-        .drop("item", "fate", "description", "fetched_at")
+        .drop("item", "description", "fetched_at")
     )
 
 

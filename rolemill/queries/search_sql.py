@@ -32,12 +32,15 @@ searchable AS MATERIALIZED (
 accepted AS MATERIALIZED (
     SELECT *, query_embedding::DOUBLE[] AS query FROM requests
     WHERE variant = '{variant}' AND error IS NULL),
-pairs AS (
+cosines AS MATERIALIZED (
     SELECT request_id, k, pool_size, profile_id, job_id, chunk_index,
-        list_cosine_similarity(query, vector) AS cosine,
+        list_cosine_similarity(query, vector) AS cosine
+    FROM accepted, searchable),
+pairs AS (
+    SELECT *,
         (row_number() OVER (PARTITION BY request_id ORDER BY cosine DESC, job_id, chunk_index))::INT
             AS pool_rank
-    FROM accepted, searchable),
+    FROM cosines),
 best_chunks AS (
     FROM pairs
     QUALIFY row_number() OVER (PARTITION BY request_id, job_id ORDER BY pool_rank) = 1)"""
