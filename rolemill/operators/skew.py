@@ -43,7 +43,7 @@ class HotKey:
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[HotKey]:
     """The keys that hold more than one task's share of the rows, from one sketched scan."""
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    min_rows = max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), 1)
     if estimated_bytes(rows) < min_rows * _FEWEST_BYTES_PER_ROW:
         return []
     fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)

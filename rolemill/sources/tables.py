@@ -16,8 +16,8 @@ from rolemill.schemas import Table
 from rolemill.session import local_frame
 from rolemill.sizing import prefilter
 
-# A patch's rows carry the number of their commit, and whether they remove their key.
-COMMIT = "_commit"
+# A patch's rows carry its number, and whether they remove their key.
+PATCH_NUMBER = "_patch_number"
 DELETED = "_deleted"
 
 
@@ -27,12 +27,16 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Parts:
-    """Where a table lies: its `base` folders, and its `patches` with the `key` they apply on."""
+    """Where a table lies: its `base` folders, and its `patches` with the `key` they apply on.
+
+    `last_patch` is the number of the newest patch. It goes with the table into any copy.
+    """
 
     schema: dict = field(default_factory=StructType().jsonValue)
     base: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    last_patch: int = 0
 
 
 def table_name(table: Table | str) -> str:
@@ -57,7 +61,7 @@ class Tables:
 
     def is_written(self, table: Table | str) -> bool:
         """Whether the table has any files. One that has none is empty without being read."""
-        parts = self._parts.get(table_name(table), Parts())
+        parts = self._parts_if_any(table_name(table))
         return bool(parts.base or parts.patches)
 
     def parts(self, table: Table | str) -> Parts:
@@ -78,7 +82,7 @@ class Tables:
         if not parts.patches:
             return base
         latest = self._latest_patches(parts, schema, matching)
-        current = latest.where(f"{DELETED} IS NOT TRUE").drop(COMMIT, DELETED)
+        current = latest.where(f"{DELETED} IS NOT TRUE").drop(PATCH_NUMBER, DELETED)
         if not parts.base:
             return current
         patched_keys = self._scan(parts.patches, schema, _if_within(parts.key, matching))
@@ -96,6 +100,9 @@ class Tables:
             return self.read(table.name)
         return self.spark.read.parquet(*parts.base)
 
+    def _parts_if_any(self, name: str) -> Parts:
+        return self._parts.get(name, Parts())
+
     def _scan(
         self, paths: list[str], schema: StructType, matching: DataFrame | None = None
     ) -> DataFrame:
@@ -108,11 +115,11 @@ class Tables:
         self, parts: Parts, schema: StructType, matching: DataFrame | None = None
     ) -> DataFrame:
         """The last word of the patches on each key, be it a row or its removal."""
-        marked = StructType(list(schema)).add(COMMIT, "long").add(DELETED, "boolean")
+        marked = StructType(list(schema)).add(PATCH_NUMBER, "long").add(DELETED, "boolean")
         patches = self._scan(parts.patches, marked, _if_within(parts.key, matching))
         if len(parts.patches) == 1:
             return patches
-        age = F.row_number().over(Window.partitionBy(*parts.key).orderBy(F.desc(COMMIT)))
+        age = F.row_number().over(Window.partitionBy(*parts.key).orderBy(F.desc(PATCH_NUMBER)))
         return patches.withColumn("_age", age).where("_age = 1").drop("_age")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from rolemill.schemas import Table
 from rolemill.sources.changes import Change, replace
 from rolemill.sources.folders import Location
-from rolemill.sources.tables import COMMIT, DELETED, Parts, Tables, table_name
+from rolemill.sources.tables import DELETED, PATCH_NUMBER, Parts, Tables, table_name
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,8 @@ class Warehouse(Tables):
             return change
         path, rows = self._new_path(change.table), change.rows
         if self._is_patch(change):
-            rows = rows.selectExpr("*", f"{self.version + 1}L AS {COMMIT}")
+            number = self._parts_if_any(change.table).last_patch + 1
+            rows = rows.selectExpr("*", f"{number}L AS {PATCH_NUMBER}")
         rows.write.parquet(path)
         return dataclasses.replace(change, rows=self._scan([path], change.rows.schema), path=path)
 
@@ -111,19 +112,20 @@ class Warehouse(Tables):
 
     def _is_patch(self, change: Change) -> bool:
         # Rows appended after a patch must not be hidden by it, so they count as a patch too.
-        is_patched = bool(self._parts.get(change.table, Parts()).patches)
+        is_patched = bool(self._parts_if_any(change.table).patches)
         return change.mode == "merge" or (change.mode == "append" and is_patched)
 
     def _parts_after(self, change: Change) -> Parts:
         """Write a change, and say where its table will lie once that is committed."""
-        before = Parts() if change.mode == "replace" else self._parts.get(change.table, Parts())
+        before = Parts() if change.mode == "replace" else self._parts_if_any(change.table)
         known = {column["name"] for column in before.schema["fields"]} | {DELETED}
         added = [column.jsonValue() for column in change.rows.schema if column.name not in known]
         schema = {**before.schema, "fields": before.schema["fields"] + added}
         path = self.stage(change).path
         if not self._is_patch(change):
             return Parts(schema, [*before.base, path])
-        parts = Parts(schema, before.base, [*before.patches, path], list(change.key or before.key))
+        key = list(change.key or before.key)
+        parts = Parts(schema, before.base, [*before.patches, path], key, before.last_patch + 1)
         if len(parts.patches) < MAX_PATCHES:
             return parts
         return self._with_fewer_patches(change.table, parts)

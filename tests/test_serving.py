@@ -83,6 +83,12 @@ def test_merging_changes_leaves_only_conflicts(served, gold):
     assert dict(values(served.read(SERVED_JOBS), "job_id ingested_at")) == merged
 
 
+def test_changes_to_a_snapshot_bring_their_scores(served, gold):
+    publish.publish_snapshot(served, gold.where("job_id = 'same'"))
+    publish.publish_changes(served, gold)
+    assert values(served.read(SERVED_JOBS.name), "quality_score") == [100] * 3
+
+
 def test_setting_up_twice_creates_nothing(stocked):
     warehouse = stocked({PROFILES: [profile()]})
     first = setup.create_operational_tables(warehouse)

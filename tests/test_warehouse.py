@@ -11,6 +11,7 @@ from rolemill.schemas import LONG, TEXT, Table
 from rolemill.session import local_frame
 from rolemill.sources.changes import append, delete, merge, replace
 from rolemill.sources.folders import Location
+from rolemill.sources.inputs import working_copy
 from rolemill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from rolemill.sources.tables import MissingTableError
 from rolemill.sources.warehouse import MAX_PATCHES, ConcurrentWriteError, Warehouse
@@ -56,6 +57,14 @@ def test_any_series_of_changes_acts_like_a_dictionary(spark, warehouse, stored_r
     assert warehouse.unused_paths() and folder not in warehouse.unused_paths()
 
 
+def test_a_working_copy_changes_on_top_of_its_source_s_patches(spark, warehouse):
+    for name in ("pear", "plum", "quince"):
+        warehouse.commit(merge(FRUIT, fruit(spark, {1: name})))
+    copy = working_copy(warehouse, FRUIT)
+    copy.commit(merge(FRUIT, fruit(spark, {1: "medlar"})))
+    assert (content(copy), content(reopened(warehouse))) == ({1: "medlar"}, {1: "quince"})
+
+
 def test_a_failed_commit_changes_no_table(spark, warehouse):
     warehouse.commit(replace(FRUIT, fruit(spark, {1: "pear"})))
     failing = spark.range(1).select(F.raise_error("made to fail").cast("int").alias("id"))
