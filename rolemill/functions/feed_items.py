@@ -110,7 +110,7 @@ def _by_feed(feeds: Feeds, value: Callable[[Feed], Column | None]) -> Column:
     """The value that the row's own feed defines, or null."""
     branches = [(feed, value(feed)) for feed in feeds]
     chosen = [F.when(F.col("source") == feed.name, v) for feed, v in branches if v is not None]
-    return F.coalesce(*chosen) if chosen else F.lit(None).cast("variant")
+    return F.coalesce(*chosen) if chosen else F.lit(None)
 
 
 def _field(
@@ -118,7 +118,9 @@ def _field(
 ) -> Column:
     """What `read` finds at the path where the row's feed puts a field; null if it sends none."""
     paths = {feed.fields.get(name) for feed in feeds}
-    if len(paths) == 1 and None not in paths:
+    if paths == {None}:
+        return read(F.lit(None).cast("variant"), "$")
+    if len(paths) == 1:
         return read(item, *paths)
     return _by_feed(
         feeds, lambda feed: read(item, feed.fields[name]) if name in feed.fields else None

@@ -134,18 +134,17 @@ def score_matches(hits: DataFrame, channel: Channel) -> DataFrame:
     )
 
 
-def rank_matches(hits: DataFrame, jobs: DataFrame, own: DataFrame, channel: Channel) -> DataFrame:
-    """Each request's `k` best jobs out of its hits, with the job, the score and its explanation.
+def score_hits(hits: DataFrame, jobs: DataFrame, own: DataFrame, channel: Channel) -> DataFrame:
+    """Each hit with its job, its score and the explanation. No other job's text is scanned."""
+    with_job = with_scores(lookup(hits, jobs, "job_id", "inner", salt_by="request_id"))
+    with_own = lookup(with_job, own, "profile_id", salt_by="request_id", sample_from=hits)
+    return score_matches(with_own, channel)
 
-    Only jobs that reached a pool are scored, and a pool that few jobs fill gives fewer than `k`.
-    """
-    with_job = lookup(hits, jobs, "job_id", "inner", salt_by="request_id")
-    with_own = lookup(
-        with_scores(with_job), own, "profile_id", salt_by="request_id", sample_from=hits
-    )
+
+def rank_matches(scored: DataFrame, channel: Channel) -> DataFrame:
+    """Each request's `k` best hits, with `match_rank`. A pool that few jobs fill gives fewer."""
     quality = [F.desc("quality_score")] if channel.quality_breaks_ties else []
     order = [F.desc("match_score"), *quality, "pool_rank"]
-    scored = score_matches(with_own, channel)
     ranked = top_per_group(scored, "request_id", order, channel.max_results, "match_rank")
     return ranked.where("match_rank <= k")
 

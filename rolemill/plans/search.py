@@ -24,8 +24,9 @@ Retrieval = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Answers:
-    """The ranked matches of the accepted requests, and the other requests with their error."""
+    """All `scored` jobs of the pools, the `matches` among them, and the `rejected` requests."""
 
+    scored: DataFrame
     matches: DataFrame
     rejected: DataFrame
 
@@ -67,5 +68,5 @@ def answer_requests(
     else:
         own = skills.typed_skills(tables.read(PROFILES, matching=askers), listed)
     jobs = tables.read(SERVED_JOBS.name, matching=hits.select("job_id"))
-    matches = search.rank_matches(hits, jobs, own, channel)
-    return Answers(matches, search.rejected(prepared, channel))
+    scored = search.score_hits(hits, jobs, own, channel)
+    return Answers(scored, search.rank_matches(scored, channel), search.rejected(prepared, channel))

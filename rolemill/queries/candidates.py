@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemill import rules
+from rolemill.operators import dashboard as figures
 from rolemill.operators import applications, integrity, profiles
 from rolemill.operators.serving import with_served_job
 from rolemill.operators.skew import lookup
@@ -141,6 +142,12 @@ def follow_ups_due(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_
     )
 
 
+def profile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many jobs each profile has bookmarked, and how many applications it tracks."""
+    tables = open_tables(spark, data_dir)
+    return figures.profile_activity(*map(tables.read, (PROFILES, SAVED_JOBS, APPLICATIONS)))
+
+
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per profile: its own activity, the health of the served jobs and the stock of vectors."""
     return dashboard(open_tables(spark, data_dir))

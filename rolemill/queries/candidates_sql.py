@@ -1,7 +1,8 @@
 """DuckDB statements for the queries on profiles, bookmarks and applications."""
 
-from rolemill.queries.common_sql import JOBS, PERIOD_START, joined, strip, whole_days
+from rolemill.queries.common_sql import PERIOD_START, joined, strip, whole_days
 from rolemill.queries.embedding_sql import vector_status
+from rolemill.queries.serving_sql import CORPUS_STATS
 
 _ACTIVE = "stage IN ('saved', 'applied', 'interviewing')"
 
@@ -191,14 +192,13 @@ FROM job_applications LEFT JOIN (
     FROM interview_notes GROUP BY ALL) USING (application_id)
 WHERE {_ACTIVE} AND follow_up_at <= {PERIOD_START}"""
 
-DASHBOARD_STATS = f"""WITH {JOBS}
+PROFILE_ACTIVITY = """
 SELECT profile_id,
     (SELECT count(*) FROM saved_jobs s WHERE s.profile_id = p.profile_id) AS saved,
-    (SELECT count(*) FROM job_applications a WHERE a.profile_id = p.profile_id) AS applications,
-    (SELECT count(*) FROM jobs) AS jobs,
-    (SELECT count(*) FROM jobs WHERE quality_score >= 80) AS high_quality_jobs,
-    (SELECT ((20 * sum(quality_score) + count(*)) // (2 * count(*))) / 10 FROM jobs) AS avg_quality,
-    (SELECT max(ingested_at) FROM jobs) AS last_ingested_at,
-    (SELECT count(*) FROM job_embeddings) AS embedding_chunks,
-    (SELECT count(DISTINCT job_id) FROM job_embeddings) AS embedded_jobs, true AS source_available
+    (SELECT count(*) FROM job_applications a WHERE a.profile_id = p.profile_id) AS applications
 FROM candidate_profiles p"""
+
+DASHBOARD_STATS = f"""
+SELECT *, (SELECT count(*) FROM job_embeddings) AS embedding_chunks,
+    (SELECT count(DISTINCT job_id) FROM job_embeddings) AS embedded_jobs, true AS source_available
+FROM ({PROFILE_ACTIVITY}), ({CORPUS_STATS})"""

@@ -31,6 +31,7 @@ _EXPLAINED_MATCH = (
     "request_id match_rank job_id chunk_index company title match_score similarity skill_overlap"
     " quality_score matched_skills missing_skills semantic_weight skills_weight quality_weight"
 )
+_SCORED_HIT = "request_id job_id pool_rank match_score similarity skill_overlap quality_score"
 
 
 def _web_requests(tables: Tables) -> DataFrame:
@@ -66,6 +67,25 @@ def vector_search(spark: SparkSession, data_dir: str, model_name: str = CURRENT_
     return flat(pools, "request_id pool_rank job_id chunk_index similarity")
 
 
+def best_chunk_per_job(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """The jobs in each web request's pool, each with its nearest chunk."""
+    return search.best_chunk_per_job(vector_search(spark, data_dir, model_name))
+
+
+def match_score(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
+    """The score of every job in each web request's pool, which shows why one missed the cut."""
+    return flat(_exact_answers(open_tables(spark, data_dir), model_name, WEB).scored, _SCORED_HIT)
+
+
+def match_score_agent(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """The score of every job in the pool of each request of the assistant."""
+    return flat(_exact_answers(open_tables(spark, data_dir), model_name, AGENT).scored, _SCORED_HIT)
+
+
 def search_jobs(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
     """The best jobs for each web request by similarity, skills and quality, with the reasons."""
     return flat(_exact_matches(open_tables(spark, data_dir), model_name, WEB), _EXPLAINED_MATCH)

@@ -52,18 +52,28 @@ hits AS (
     SELECT *, {GAP_COLUMNS}, {weights} AS weights, least(greatest(cosine, 0), 1) AS closeness
     FROM best_chunks JOIN jobs USING (job_id) LEFT JOIN own USING (profile_id)
     WHERE pool_rank <= pool_size),
-ranked AS (
+scored AS (
     SELECT *, round(weights[1] * closeness + weights[2] * skill_overlap
             + weights[3] * quality_score / 100, 1) AS match_score,
         round(closeness, 4) AS similarity,
         (row_number() OVER (PARTITION BY request_id ORDER BY {order}, pool_rank))::INT AS match_rank
-    FROM hits QUALIFY match_rank <= k)"""
+    FROM hits),
+ranked AS (FROM scored WHERE match_rank <= k)"""
 
 
 _WEB_WEIGHTS = "if(own_skills IS NULL, [85, 0, 15], [65, 25, 10])"
 _WEB_MATCHES = f"""{_pairs("web")}, {OWN_SKILLS},
 {_ranked(_WEB_WEIGHTS, "match_score DESC, quality_score DESC")}"""
 
+_AGENT_MATCHES = f"""{_pairs("agent")},
+own AS (SELECT profile_id, list(normalized_skill) AS own_skills FROM candidate_skills GROUP BY ALL),
+{_ranked("[65, 25, 10]", "match_score DESC")}"""
+
+_SCORED_HITS = """
+SELECT request_id, job_id, pool_rank, match_score, similarity,
+    round(skill_overlap, 4) AS skill_overlap, quality_score
+FROM scored"""
+
 _BY_NEARNESS = "(row_number() OVER (PARTITION BY request_id ORDER BY pool_rank))::INT AS match_rank"
 
 PREPARE_QUERIES = f"WITH {_REQUESTS} SELECT * EXCLUDE (query_embedding) FROM requests"
@@ -72,15 +82,21 @@ VECTOR_SEARCH = f"""WITH {_pairs("web")}
 SELECT request_id, pool_rank, job_id, chunk_index, cosine AS similarity
 FROM pairs WHERE pool_rank <= pool_size"""
 
+BEST_CHUNK_PER_JOB = f"""WITH {_pairs("web")}
+SELECT request_id, pool_rank, job_id, chunk_index, cosine AS similarity
+FROM best_chunks WHERE pool_rank <= pool_size"""
+
+MATCH_SCORE = f"WITH {_WEB_MATCHES} {_SCORED_HITS}"
+
+MATCH_SCORE_AGENT = f"WITH {_AGENT_MATCHES} {_SCORED_HITS}"
+
 SEARCH_JOBS = f"""WITH {_WEB_MATCHES}
 SELECT request_id, match_rank, job_id, chunk_index, company, title, match_score, similarity,
     round(skill_overlap, 4) AS skill_overlap, quality_score, matched_skills, missing_skills,
     weights[1] AS semantic_weight, weights[2] AS skills_weight, weights[3] AS quality_weight
 FROM ranked"""
 
-SEARCH_JOBS_AGENT = f"""WITH {_pairs("agent")},
-own AS (SELECT profile_id, list(normalized_skill) AS own_skills FROM candidate_skills GROUP BY ALL),
-{_ranked("[65, 25, 10]", "match_score DESC")}
+SEARCH_JOBS_AGENT = f"""WITH {_AGENT_MATCHES}
 SELECT request_id, match_rank, job_id, match_score, similarity, quality_score, matched_skills,
     missing_skills, coalesce(description_text[1:700], '') AS description_preview
 FROM ranked"""

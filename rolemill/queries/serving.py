@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolemill.operators import dashboard
 from rolemill.operators.curation import to_gold
 from rolemill.plans import embed, publish, refresh, setup
-from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, curated_silver, flat
+from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, curated_silver, flat, read_texts
 from rolemill.schemas import FEED_PAYLOADS, GOLD, JOB_EMBEDDINGS, PROFILES, SERVED_JOBS
 from rolemill.sources.changes import replace
 from rolemill.sources.exports import export_json
@@ -77,6 +78,11 @@ def refresh_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the size, quality and freshness of the serving table."""
+    return dashboard.corpus_stats(read_texts(spark, data_dir, SERVED_JOBS))
+
+
 def export_jobs_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the served jobs as JSON lines, and return what the files hold."""
     folder = export_json(working_copy(open_tables(spark, data_dir), SERVED_JOBS), SERVED_JOBS.name)

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries on the serving table."""
 
-from rolemill.queries.common_sql import LAYERS, RECORDS
+from rolemill.queries.common_sql import JOBS, LAYERS, RECORDS
 from rolemill.queries.curation_sql import FEED_LAYERS
 from rolemill.queries.embedding_sql import CHUNKS
 
@@ -55,3 +55,9 @@ SELECT job_id, company, title, quality_score,
     coalesce(array_to_string(skills, ','), '') AS extracted_skills, count(*) AS chunks,
     sum(length(chunk_text))::BIGINT AS chunk_characters
 FROM jobs JOIN chunks USING (job_id) GROUP BY ALL"""
+
+CORPUS_STATS = f"""WITH {JOBS}
+SELECT count(*) AS jobs, count(*) FILTER (quality_score >= 80) AS high_quality_jobs,
+    ((20 * sum(quality_score) + count(*)) // (2 * count(*))) / 10 AS avg_quality,
+    max(ingested_at) AS last_ingested_at
+FROM jobs"""

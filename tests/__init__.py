@@ -1 +1,5 @@
 """Tests of the library. They need TEST_DATA_DIR, the folder that holds the sample tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.sql")

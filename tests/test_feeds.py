@@ -4,9 +4,10 @@ import json
 
 from rolemill.feeds import Feed
 from rolemill.operators import feeds
+from rolemill.operators.curation import to_bronze
 from rolemill.plans import ingest
 from rolemill.queries.feeds import ingest_feed_files
-from rolemill.schemas import FEED_PAYLOADS
+from rolemill.schemas import BRONZE, FEED_PAYLOADS
 from tests.odd_tables import odd_tables
 from tests.rows import dicts, frame, item, response, values
 
@@ -80,6 +81,7 @@ def test_a_new_feed_needs_only_a_declaration(spark):
     feed = Feed("board", {"id": "$.ref", "title": "$.role.name"}, items_key="openings")
     landed = [response(1, {"openings": [{"ref": 5, "role": {"name": "Picker"}}]}, "board")]
     found = feeds.to_postings(frame(spark, FEED_PAYLOADS, landed), [feed])
+    assert BRONZE.conform(to_bronze(found, "run")).count() == 1
     assert values(found, "job_id title company salary_min tags") == [
         ("board:5", "Picker", "", 0, [])
     ]
