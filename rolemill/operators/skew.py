@@ -22,12 +22,20 @@ log = logging.getLogger(__name__)
 HOT_ROWS_SETTING = "spark.rolemill.skew.minHotRows"
 DEFAULT_HOT_ROWS = 50_000
 
+# Bounds what is collected here, and the number of pieces of all hot keys together.
 MAX_HOT_KEYS = 1024
 
+# One task's share of the rows is at most an eighth, and at most this many.
 _FEWEST_TASKS = 8
 _MAX_ROWS_PER_TASK = 5_000_000
+
+# Pieces land in tasks by hash, so they must be small for the tasks to come out even.
 _PIECES_PER_TASK = 8
+
+# Enough to count the smallest hot key to within about 5%.
 _SAMPLED_ROWS_PER_HOT_KEY = 500
+
+# A frame that is smaller than a hot key's rows at this size isn't searched at all.
 _FEWEST_BYTES_PER_ROW = 16
 
 

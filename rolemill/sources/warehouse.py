@@ -106,9 +106,11 @@ class Warehouse(Tables):
 
     def unused_paths(self) -> list[str]:
         """Folders that the current tables don't need: old versions and unfinished writes."""
-        used = {path for parts in self._parts.values() for path in parts.base + parts.patches}
+        # Folders are compared by their unique names, since the root may have several addresses.
+        paths = (path for parts in self._parts.values() for path in parts.base + parts.patches)
+        used = {path.rpartition("/")[2] for path in paths}
         tables = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
-        return sorted({(table / name).path for table in tables for name in table.names()} - used)
+        return [(t / name).path for t in tables for name in t.names() if name not in used]
 
     def _is_patch(self, change: Change) -> bool:
         # Rows appended after a patch must not be hidden by it, so they count as a patch too.

@@ -65,6 +65,12 @@ def test_a_working_copy_changes_on_top_of_its_source_s_patches(spark, warehouse)
     assert (content(copy), content(reopened(warehouse))) == ({1: "medlar"}, {1: "quince"})
 
 
+def test_current_folders_are_not_called_unused_under_another_address(spark, warehouse, tmp_path):
+    warehouse.commit(replace(FRUIT, fruit(spark, {1: "pear"})))
+    (tmp_path / "alias").symlink_to(tmp_path / "warehouse")
+    assert Warehouse(spark, str(tmp_path / "alias")).unused_paths() == []
+
+
 def test_a_failed_commit_changes_no_table(spark, warehouse):
     warehouse.commit(replace(FRUIT, fruit(spark, {1: "pear"})))
     failing = spark.range(1).select(F.raise_error("made to fail").cast("int").alias("id"))
