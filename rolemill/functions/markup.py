@@ -13,7 +13,8 @@ from rolemill.schemas import TEXT
 # Applied in order, after entities are decoded: line breaks, other tags, spacing, blank lines.
 _REWRITES = (
     (rf"(?i)<br{SPACE}*+/?>", "\n"),
-    (r"<[^>]++>", " "),
+    # Text after a '<' that is never closed is put back whole, not searched again from each '<'.
+    (r"<(?:[^>]++>|(?=[^>]*+\z)(?<=(<))([^>]*+))", "$1$2 "),
     (r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " "),
     (rf"\n{SPACE}*\n", "\n"),
 )

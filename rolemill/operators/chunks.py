@@ -1,6 +1,6 @@
 """Cut jobs into chunks for the encoder, and compare stored chunks with the served jobs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolemill.functions.postings import semantic_text
@@ -12,6 +12,8 @@ from rolemill.rules import Chunking
 from rolemill.sizing import fits_broadcast
 from rolemill.sources.scratch import materialize
 
+_WINDOWS_PER_SECTION = 64
+
 
 def job_texts(jobs: DataFrame) -> DataFrame:
     """Each job's `semantic_text`."""
@@ -24,11 +26,18 @@ def split_text(rows: DataFrame, text: str, chunking: Chunking = Chunking()) -> D
     The first window that reaches the end is the last. Windows are stripped and blank ones dropped.
     """
     others = [name for name in rows.columns if name != text]
-    last_start = F.greatest(F.length(text) - chunking.overlap, F.lit(1))
-    starts = F.sequence(F.lit(1), last_start, F.lit(chunking.size - chunking.overlap))
-    windows = F.transform(starts, lambda start: strip(F.substring(text, start, chunking.size)))
-    chunks = F.posexplode(F.array_remove(windows, "")).alias("chunk_index", "chunk_text")
-    return rows.withColumn(text, strip(text)).select(*others, chunks)
+    step, overlap = chunking.size - chunking.overlap, chunking.overlap
+    # Spark finds a window by counting from the text's start, so a long text is cut coarsely first.
+    sections = _windows(F.col(text), _WINDOWS_PER_SECTION * step, overlap)
+    windows = F.flatten(F.transform(sections, lambda section: _windows(section, step, overlap)))
+    chunks = F.posexplode(F.array_remove(F.transform(windows, strip), ""))
+    stripped = rows.withColumn(text, strip(text))
+    return stripped.select(*others, chunks.alias("chunk_index", "chunk_text"))
+
+
+def _windows(text: Column, step: int, overlap: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - overlap, F.lit(1)), F.lit(step))
+    return F.transform(starts, lambda start: F.substring(text, start, step + overlap))
 
 
 def job_chunks(jobs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

@@ -54,9 +54,16 @@ def encoded(spark, texts: list, encoder=HashingEncoder()) -> np.ndarray:
 
 
 def test_the_first_window_that_reaches_the_end_is_the_last(spark):
-    texts = ["😀" * length for length in (0, 1200, 1201, 2250, 2251, 105_150)]
+    texts = ["😀" * length for length in (0, 1200, 1201, 2250, 2251, 105_150, 67_350, 67_351)]
     lengths = [list(map(len, pieces)) for pieces in chunks_of(spark, texts, Chunking())]
-    assert lengths == [[], [1200], [1200, 151], [1200] * 2, [1200, 1200, 151], [1200] * 100]
+    assert lengths[:5] == [[], [1200], [1200, 151], [1200] * 2, [1200, 1200, 151]]
+    assert lengths[5:] == [[1200] * 100, [1200] * 64, [1200] * 64 + [151]]
+
+
+def test_a_text_of_millions_of_characters_is_chunked_to_its_end(spark):
+    text = "é".join(map(str, range(500_000)))
+    [[first, *others]] = chunks_of(spark, [text], Chunking())
+    assert first + "".join(piece[150:] for piece in others) == text
 
 
 @settings(max_examples=6, deadline=None, database=None)

@@ -1,5 +1,6 @@
 """Row-level expressions on text, times, JSON and vectors."""
 
+import itertools
 import math
 import re
 from datetime import datetime, timezone
@@ -66,6 +67,17 @@ def test_html_becomes_plain_text(spark):
     )
 
 
+def test_every_short_mix_of_brackets_loses_just_its_tags(spark):
+    mixes = ["".join(letters) for letters in itertools.product("<>a ", repeat=6)]
+    expected = [" ".join(re.sub("<[^>]+>", " ", mix).split()) for mix in mixes]
+    assert evaluate(spark, markup.html_to_text, mixes) == expected
+
+
+def test_a_flood_of_unclosed_tags_is_kept_as_text(spark):
+    flood = "<" * 2_000_000
+    assert evaluate(spark, markup.html_to_text, [f"<p>{flood}"]) == [flood]
+
+
 def test_salaries_never_fail(spark):
     readable = {"1.9": 1, '"-1.9"': -1, '"1e5"': 100_000, '" 1_000 "': 1000, '".5e1"': 5, "true": 1}
     unreadable = ('"80,000"', '"90k"', '"12d"', '"1__0"', '"NaN"', '"inf"', '"true"', '"٣"', "[1]")
