@@ -1,22 +1,15 @@
 """Trace one opening through reposts and edits: connected components of ids and adverts."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.functions.postings import dedup_key
+from rolemill.operators.components import components
 from rolemill.operators.skew import lookup
 from rolemill.sources.scratch import materialize
 
-# Once contraction has left this few edges, one task finishes them faster than more shuffles.
-FEW_EDGES = 100_000
-
 
-def posting_families(records: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
+def posting_families(records: DataFrame) -> DataFrame:
     """Each `job_id` with its family: all ids linked to it by shared adverts, however remotely.
 
     Adverts are the nodes, and only edited listings make edges between them. So the commonest large
@@ -29,7 +22,7 @@ def posting_families(records: DataFrame, few_edges: int = FEW_EDGES) -> DataFram
         .where("adverts > 1")
     )
     edges = lookup(links, edited, "job_id", "inner", salt_by="node").select("node", "other")
-    labelled = lookup(links, components(edges, few_edges), "node", salt_by="job_id")
+    labelled = lookup(links, components(edges), "node", salt_by="job_id")
     members = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
     families = members.groupBy("label").agg(
         F.expr("min(job_id) AS family_id"),
@@ -38,65 +31,3 @@ def posting_families(records: DataFrame, few_edges: int = FEW_EDGES) -> DataFram
     )
     jobs = members.select("job_id", "label").distinct()
     return lookup(jobs, families, "label", salt_by="job_id", sample_from=members).drop("label")
-
-
-def components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
-    """For edges between `node` and `other`, a `label` per node that its whole component shares.
-
-    Randomised contraction (Bögeholz et al., 2020): each node moves to the lowest hash among itself
-    and its neighbours, which removes a fixed share of the nodes on average whatever the graph's
-    shape. A chain of any length thus takes a logarithmic number of steps.
-    """
-    moves = []
-    for step in count():
-        ends = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        edges = materialize(ends.where("node != other").distinct())
-        if edges.count() <= few_edges:
-            break
-        moves.append(_lowest_neighbours(edges, step))
-        edges = _moved(edges, moves[-1])
-
-    label_schema = edges.withColumnRenamed("other", "label").schema
-    labels = edges.coalesce(1).mapInArrow(_label_few, label_schema)
-    for move in reversed(moves):
-        later = labels.withColumnRenamed("node", "target")
-        followed = lookup(move, later, "target", salt_by="node")
-        labels = materialize(followed.selectExpr("node", "coalesce(label, target) AS label"))
-    return labels
-
-
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's `target`: itself or the neighbour with the lowest hash in this step."""
-    hashed = (F.expr(f"(xxhash64({step}, {end}) AS hash, {end} AS id)") for end in edges.columns)
-    lower = F.least(*hashed)
-    return materialize(
-        edges.select(F.explode(F.array("node", "other")).alias("node"), lower.alias("lower"))
-        .groupBy("node")
-        .agg(F.expr("min(lower).id AS target"))
-    )
-
-
-def _moved(edges: DataFrame, move: DataFrame) -> DataFrame:
-    """The edges with both of their ends replaced by those nodes' targets."""
-    half = lookup(edges, move, "node", salt_by="other").selectExpr(
-        "other AS node", "target AS other", "node AS origin"
-    )
-    far_ends = edges.selectExpr("other AS node")
-    both = lookup(half, move, "node", salt_by="origin", sample_from=far_ends)
-    return both.selectExpr("target AS node", "other")
-
-
-def _label_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root onto its lowest neighbour and shorten the paths, until no edge joins two."""
-    if not (batches := list(batches)):
-        return
-    edges = pa.concat_batches(batches)
-    ends = pa.concat_arrays(edges.columns).dictionary_encode()
-    left, right = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[left] != root[right]).any():
-        lower, higher = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, higher, lower)
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})

@@ -21,8 +21,7 @@ def brute_force_families(links: list[tuple[str, str]]) -> list[tuple]:
     return sorted((one, min(jobs), len(jobs), len(ads)) for jobs, ads in groups for one in jobs)
 
 
-@pytest.mark.parametrize("few_edges", [families.FEW_EDGES, 20])
-def test_families_are_exact_for_long_chains_and_floods(spark, few_edges):
+def test_families_are_exact_for_long_chains_and_floods(spark):
     draw = random.Random(0)
     chain = [(f"chain {n}", f"link {n + step}") for n in range(200) for step in (0, 1)]
     flood = [(f"flood {n}", "one advert") for n in range(200)]
@@ -30,7 +29,7 @@ def test_families_are_exact_for_long_chains_and_floods(spark, few_edges):
     tangle = [(f"job {draw.randrange(150)}", f"ad {draw.randrange(150)}") for _ in range(160)]
     links = chain + flood + star + tangle
     records = frame(spark, RAW_POSTINGS, [record(job_id, company=ad) for job_id, ad in links])
-    found = families.posting_families(records, few_edges)
+    found = families.posting_families(records)
     columns = "job_id family_id family_jobs family_identities"
     assert values(found, columns) == brute_force_families(links)
 
