@@ -9,12 +9,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolemill.session import session_setting
 from rolemill.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class _StepFolder(Location):
@@ -35,15 +38,21 @@ _MADE_IN_SCOPE: ContextVar[list[_StepFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. Only a local session may do without the setting."""
+    """An unused path in the shared folder.
+
+    Only a session that runs in a single process may do without the setting. It gets a new
+    temporary folder, and none of its own settings change.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rolemill-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/rolemill-{label}-{uuid.uuid4().hex}"
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"{(root or _single_process_folder()).rstrip('/')}/rolemill-{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="rolemill-")
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -58,6 +67,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """As `materialize`, and Spark frees the step's shuffle files at once instead of some time later.
+
+    A job of several large steps then needs disk for its largest step, not for their sum.
+    """
+    with session_setting(rows.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        return materialize(rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediate results of a block when it ends, as a stream must for each batch."""
