@@ -29,13 +29,13 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _BLOCKS = _PARAGRAPHS | _LISTS | _CONTAINERS | _FURNITURE
 
 # Words in a class, id or role that mark an element as something other than the article.
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """
-    ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog disqus foot footer
-    gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget
+    alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup recommended related replies reply share sharing
+    sidebar signup social sponsor subscribe toolbar topbar widget
     """.split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -44,11 +44,14 @@ _DESCRIBING_WORDS = frozenset("has no with without tag category".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and no character has one.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _COMMAS = ",،、，"
 
-# The share of a paragraph's points that its parent, grandparent and further ancestors get.
+# The share of a paragraph's points that its container and those around that get.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
+_PROSE_AMONG_LINKS = 80
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
 
@@ -79,19 +82,20 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 def article_text(html: str) -> str:
     """What `main_text` gives for one page."""
     page = _Page()
-    page.feed(html)
+    page.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
-    for element in page.elements[1:]:
-        element.dropped = element.parent.dropped or (element.furniture and not element.holds_main)
-    blocks = [block for block in page.blocks if not block.element.dropped]
+    # Some sites wrap each whole page in a form.
+    blocks = _without_furniture(page) or _without_furniture(page, sparing="form")
     _score(page.elements, blocks)
 
     chosen = _with_siblings(max(page.elements, key=lambda element: element.score))
     for element in page.elements:
-        is_link_list = element.tag not in _PARAGRAPHS and element.link_density > 0.5
-        within = element.parent is not None and element.parent.kept
-        element.kept = element in chosen or (within and not is_link_list)
-    return "\n".join(block.text for block in blocks if block.element.kept)
+        if element in chosen:
+            element.kept = True
+        elif element.parent and element.parent.kept:
+            is_link_list = element.tag not in _PARAGRAPHS and element.link_density > 0.5
+            element.kept, element.among_links = True, is_link_list or element.parent.among_links
+    return "\n".join(block.text for block in blocks if block.is_kept)
 
 
 @dataclass(eq=False, slots=True)
@@ -99,16 +103,23 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     children: list["_Element"] = field(default_factory=list)
+    container: "_Element" = field(init=False)
     article: "_Element | None" = None
     furniture: bool = False
     named_article: bool = False
     holds_main: bool = False
     dropped: bool = False
     kept: bool = False
+    among_links: bool = False
     characters: int = 0
     linked: int = 0
     points: float = 0.0
 
+    def __post_init__(self) -> None:
+        # Paragraphs, lists and tables are parts of a text, and only what holds them competes.
+        is_part = self.tag in _PARAGRAPHS or self.tag in _LISTS
+        self.container = self.parent.container if is_part else self
+
     @property
     def link_density(self) -> float:
         return min(self.linked / max(self.characters, 1), 1)
@@ -125,6 +136,11 @@ class _Block:
     text: str
     linked: int
 
+    @property
+    def is_kept(self) -> bool:
+        is_prose = len(self.text) - self.linked >= _PROSE_AMONG_LINKS
+        return self.element.kept and (is_prose or not self.element.among_links)
+
 
 class _Page(HTMLParser):
     """The block elements of a page and their runs of text, both in page order."""
@@ -157,7 +173,8 @@ class _Page(HTMLParser):
         if tag in _BLOCKS and not unseen:
             element = self._add_element(tag, element, words, _is_hidden(attributes))
         else:
-            unseen = unseen or _is_hidden(attributes)
+            is_advert = not words.isdisjoint(_ADVERT_WORDS)
+            unseen = unseen or is_advert or _is_hidden(attributes)
         self._open.append((tag, element, unseen, in_link or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
 
@@ -237,6 +254,15 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     )
 
 
+def _without_furniture(page: _Page, sparing: str | None = None) -> list[_Block]:
+    """The blocks outside all furniture. An element of the spared tag may hold a named article."""
+    for element in page.elements[1:]:
+        spared = element.tag == sparing and any(child.named_article for child in element.children)
+        is_furniture = element.furniture and not (element.holds_main or spared)
+        element.dropped = element.parent.dropped or is_furniture
+    return [block for block in page.blocks if not block.element.dropped]
+
+
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     """Pass the blocks' points to their ancestors, and sum text and links up the tree."""
     for block in blocks:
@@ -244,13 +270,14 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         element.characters += length
         element.linked += block.linked
         commas = sum(map(block.text.count, _COMMAS))
-        points = min(length / _FULL_PARAGRAPH, 1) * (1 + commas + min(length / 100, 3))
-        ancestor = element.parent if element.tag in _PARAGRAPHS else element
+        fullness = min(max(length - block.linked, 1) / _FULL_PARAGRAPH, 1)
+        points = fullness * (1 + commas + min(length / 100, 3))
+        ancestor = element.container
         for share in _ANCESTOR_SHARES:
-            if ancestor is None:
-                break
             ancestor.points += share * points
-            ancestor = ancestor.parent
+            if ancestor.parent is None:
+                break
+            ancestor = ancestor.parent.container
     for element in reversed(elements[1:]):
         element.parent.characters += element.characters
         element.parent.linked += element.linked
@@ -261,11 +288,11 @@ def _with_siblings(best: _Element) -> set[_Element]:
     if not best.score:
         return set()
     enough = _SIBLING_SHARE * best.points
-    best = best.article or best
-    while best.parent and (best.tag in _LISTS or best.parent.characters == best.characters):
-        best = best.parent
-    if best.parent is None or best.tag in ("article", "main"):
-        return {best}
+    wholes = [best, best.article or best]
+    while wholes[-1].parent and wholes[-1].parent.characters == wholes[-1].characters:
+        wholes.append(wholes[-1].parent)
+    if wholes[-1].parent is None or any(whole.tag in ("article", "main") for whole in wholes):
+        return set(wholes)
 
     def continues(sibling: _Element) -> bool:
         if sibling.link_density >= 0.25:
@@ -274,4 +301,4 @@ def _with_siblings(best: _Element) -> set[_Element]:
             return sibling.tag != "p" or sibling.characters >= _FULL_PARAGRAPH
         return sibling.points >= max(enough, 10 if best.named_article else 3)
 
-    return {best, *filter(continues, best.parent.children)}
+    return {*wholes, *filter(continues, wholes[-1].parent.children)}
