@@ -5,7 +5,7 @@ each tree is added to that feature's lookup table. The same is then done for the
 that best explain what is left. The log-odds of a row are a sum of one entry from each table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -62,24 +62,23 @@ def fit_additive(
             for features, cuts in (zip(*group) for group in combinations(enumerate(edges), width))
         ]
 
-    def boost(terms: Sequence[Term], log_odds: np.ndarray) -> None:
+    def boost(terms: Sequence[Term], grow: Callable[..., np.ndarray], log_odds: np.ndarray) -> None:
         cells = [term.cells(rows) for term in terms]
         for _ in range(cycles):
             for term, own in zip(terms, cells):
-                sums = _cell_sums(term, own, labels, probability(log_odds))
-                step = learning_rate * _tree(*sums, _TREE_DEPTH)
+                step = learning_rate * grow(*_cell_sums(term, own, labels, probability(log_odds)))
                 term.table[...] += step
                 log_odds += step.take(own)
 
     log_odds, singles = np.full(len(labels), intercept), blank_terms(1, _BINS)
-    boost(singles, log_odds)
+    boost(singles, _tree, log_odds)
     expected = probability(log_odds)
 
     def strength(term: Term) -> float:
-        return _quadrant_gains(*_cell_sums(term, term.cells(rows), labels, expected)).max()
+        return sum(_half_gains(*_cell_sums(term, term.cells(rows), labels, expected))).max()
 
     interactions = sorted(blank_terms(2, _PAIR_BINS), key=strength, reverse=True)[:pairs]
-    boost(interactions, log_odds)
+    boost(interactions, _pair_tree, log_odds)
     return AdditiveModel(intercept, singles + interactions)
 
 
@@ -104,33 +103,42 @@ def _cell_sums(
     return slope, curvature
 
 
-def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step in each cell, from a tree that greedily cuts the table `depth` times."""
-    best = None
-    for axis in range(slope.ndim if depth else 0):
-        others = tuple(set(range(slope.ndim)) - {axis})
-        left_slope, left_curvature = slope.sum(others).cumsum(), curvature.sum(others).cumsum()
-        gains = _gain(left_slope, left_curvature) + _gain(
-            left_slope[-1] - left_slope, left_curvature[-1] - left_curvature
-        )
-        if gains.max() > (best[0] if best else gains[-1]) and gains.argmax() < len(gains) - 1:
-            best = gains.max(), axis, [gains.argmax() + 1]
-    if best is None:
-        return np.full(slope.shape, slope.sum() / (curvature.sum() + _LEAF_PENALTY))
-    _, axis, cut = best
-    halves = zip(np.split(slope, cut, axis), np.split(curvature, cut, axis))
-    return np.concatenate([_tree(*half, depth - 1) for half in halves], axis)
+def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int = _TREE_DEPTH) -> np.ndarray:
+    """The Newton step in each bin of one feature, from a tree with the best cut at each level."""
+    left_slope, left_curvature = slope.cumsum(), curvature.cumsum()
+    right = left_slope[-1] - left_slope, left_curvature[-1] - left_curvature
+    cut = (_gain(left_slope, left_curvature) + _gain(*right)).argmax() + 1
+    if not depth or cut == len(slope):
+        return np.full(len(slope), left_slope[-1] / (left_curvature[-1] + _LEAF_PENALTY))
+    halves = zip(np.split(slope, [cut]), np.split(curvature, [cut]))
+    return np.concatenate([_tree(*half, depth - 1) for half in halves])
 
 
-def _quadrant_gains(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """For each way to cut a pair's table once on both features, the gain of the four parts."""
+def _pair_tree(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The same for a pair: the best tree that cuts one feature, and then the other on each side."""
+
+    def best_cutting_rows_first(slope: np.ndarray, curvature: np.ndarray) -> tuple:
+        upper, lower = _half_gains(slope, curvature)
+        gains, steps = upper.max(axis=1) + lower.max(axis=1), np.empty(slope.shape)
+        for side in (slice(gains.argmax() + 1), slice(gains.argmax() + 1, None)):
+            steps[side] = _tree(slope[side].sum(axis=0), curvature[side].sum(axis=0), depth=1)
+        return gains.max(), steps
+
+    gain, steps = best_cutting_rows_first(slope, curvature)
+    other_gain, other_steps = best_cutting_rows_first(slope.T, curvature.T)
+    return steps if gain >= other_gain else other_steps.T
+
+
+def _half_gains(slope: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each cut of a pair's table into quadrants, the gains of the upper and the lower two."""
 
     def quadrants(values: np.ndarray) -> list[np.ndarray]:
         corner = values.cumsum(0).cumsum(1)
         above, beside = corner[:, -1:], corner[-1:, :]
         return [corner, above - corner, beside - corner, corner[-1, -1] - above - beside + corner]
 
-    return sum(map(_gain, quadrants(slope), quadrants(curvature)))
+    gains = list(map(_gain, quadrants(slope), quadrants(curvature)))
+    return gains[0] + gains[1], gains[2] + gains[3]
 
 
 def _gain(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:

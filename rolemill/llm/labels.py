@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.llm.corpus import whole_text
-from rolemill.session import task_slots
+from rolemill.sizing import spread
 from rolemill.sources.scratch import materialize, materialize_and_free
 
 MAX_TRAINING_ROWS = 50_000
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """`text` and `label` of the documents with at most `max_rows` ids, picked by a hash of the id.
+    """`text` and `label` of at most `max_rows` labelled documents, picked by a hash of their id.
 
     `labels` has `doc_id` and a `label` of 0 or 1; other rows are ignored. Only the picked ids are
     broadcast, so the corpus is scanned but not shuffled. Copies of a text count once, and
@@ -24,8 +24,12 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> Da
     picked = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     sample = texts.join(F.broadcast(picked), "doc_id")
-    distinct = sample.groupBy("text").agg(majority)
-    return materialize_and_free(distinct.repartition(task_slots(documents.sparkSession), "text"))
+    distinct = materialize_and_free(sample.groupBy("text").agg(majority))
+    if distinct.count() > max_rows:
+        # Some id names several texts. Those with the lowest hashes stay.
+        lowest = distinct.selectExpr("xxhash64(text) AS turn").orderBy("turn").limit(max_rows)
+        distinct = distinct.where(F.xxhash64("text") <= lowest.groupBy().max().first()[0])
+    return spread(distinct)
 
 
 def prior_log_odds(positives: int, negatives: int) -> float:

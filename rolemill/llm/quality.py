@@ -35,7 +35,7 @@ def fit_quality(
         F.arrow_udf(as_lists, "array<double>")("text").alias("features"),
         "label",
     )
-    sample = examples.orderBy("turn").limit(max_rows).toArrow()
+    sample = examples.toArrow().sort_by("turn")
     rows = np.asarray(sample["features"].combine_chunks().flatten()).reshape(-1, len(FEATURES))
     return fit_additive(rows, sample["label"].to_numpy(), cycles, pairs, learning_rate)
 
