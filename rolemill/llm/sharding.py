@@ -55,10 +55,7 @@ def assign_shards(
             F.monotonically_increasing_id().alias("salt"),
         )
     )
-    # A record that is repeated on a large share of the rows is spread over all lanes.
-    repeated = F.xxhash64("turn").isin([found.hash for found in hot_keys(placed, ["turn"])])
-    spreader = F.when(repeated, F.xxhash64("salt")).otherwise(F.col("turn"))
-    laned = placed.withColumn("lane", F.pmod(spreader, F.lit(_LANES)))
+    laned = placed.withColumn("lane", _lane(placed))
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     starts = laned.groupBy("shard", "lane").count().select("shard", "lane", earlier.alias("start"))
     within = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("turn")) - 1
@@ -75,3 +72,11 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder with one `shard=N` folder per shard, whose files hold runs of slots."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.parquet(path, mode="errorifexists", partitionBy="shard")
+
+
+def _lane(placed: DataFrame) -> Column:
+    """A lane by `turn`. A record that fills a large share of the rows gets many lanes of its own."""
+    repeated = F.lit(sorted(found.hash for found in hot_keys(placed, ["turn"])))
+    number = F.array_position(repeated.cast("array<long>"), F.xxhash64("turn"))
+    spreader = F.when(number > 0, F.xxhash64("salt")).otherwise(F.col("turn"))
+    return number * _LANES + F.pmod(spreader, F.lit(_LANES))
