@@ -16,15 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolemill.llm.batches import run_starts
-from rolemill.session import shuffle_partitions, task_slots
-from rolemill.sources.scratch import materialize
+from rolemill.operators.tiles import search_in_tiles
 
-_IMPACT_LEVELS = 32
+_IMPACT_LEVELS = 64
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 15
 
-# A query stops once at most this many candidates per wanted result may still belong.
-_POSSIBLE_PER_RESULT = 4
+# A query stops once all but its k best and this share of a tile are proven not to belong.
+_RESCORED_SHARE = 0.05
 # The proof is tried each time that what is left to add has shrunk to this share.
 _PROOF_INTERVAL = 0.6
 # Widens the bounds far beyond the rounding errors of their own arithmetic.
@@ -56,29 +55,13 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    queries, candidates = _numbered(_usable(queries).distinct()), _numbered(_usable(candidates))
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    tiles = max(math.ceil(candidates.count() / tile_rows), math.ceil(task_slots(spark) / blocks))
-    # A fixed number, since Spark would merge these small partitions although they are costly.
-    tasks = max(shuffle_partitions(spark), 4 * task_slots(spark))
-
-    def cells(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        placed = rows.select(
-            "vec_id",
-            "vector",
-            F.pmod(F.hash("row"), F.lit(parts)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-        )
-        return placed.repartition(tasks, "tile", "block").groupBy("tile", "block")
-
-    found = (
-        cells(queries, "block", blocks, "tile", tiles)
-        .cogroup(cells(candidates, "tile", tiles, "block", blocks))
-        .applyInArrow(
-            lambda block, tile: _search_tile(block, tile, k),
-            "query_id long, vec_id long, score long",
-        )
+    found = search_in_tiles(
+        _usable(queries).distinct(),
+        _usable(candidates),
+        lambda block, tile: _search_tile(block, tile, k),
+        "query_id long, vec_id long, score long",
+        block_rows,
+        tile_rows,
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -124,7 +107,7 @@ class ImpactIndex:
             slack = np.outer(left + _ROUNDING * lengths, np.linalg.norm(weights, axis=0))
             threshold = np.partition(totals - slack, -k, axis=0)[-k]
             possible[:, active] &= totals + slack >= threshold
-            unproven = possible[:, active].sum(axis=0) > _POSSIBLE_PER_RESULT * k
+            unproven = possible[:, active].sum(axis=0) > k + _RESCORED_SHARE * len(barred)
             if not unproven.any():
                 break
             active = active[unproven]
@@ -137,16 +120,9 @@ def _usable(rows: DataFrame) -> DataFrame:
     return vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """The rows with a stored number, which spreads them evenly whatever their ids."""
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-
-
 def _search_tile(block: pa.Table, tile: pa.Table, k: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(block) and len(tile):
-        found += _best_in_tile(block, tile, k)
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+    found = np.hstack(list(_best_in_tile(block, tile, k)))
+    return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
 
 def _best_in_tile(block: pa.Table, tile: pa.Table, k: int) -> Iterator[np.ndarray]:
