@@ -1,24 +1,31 @@
 """Compare the skills of candidates with those that jobs ask for."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.functions import skill_sets
 from rolemill.functions.matching import skill_gap
 from rolemill.functions.text import is_blank, normalize_term, text_array
 from rolemill.operators.scoring import with_scores, with_skills
 from rolemill.operators.skew import lookup
+from rolemill.operators.tiles import search_in_tiles
 from rolemill.operators.windows import top_per_group
 from rolemill.rules import KNOWN_SKILLS, MATCH_WEIGHTS
 from rolemill.schemas import PAIR
-from rolemill.session import local_frame, task_slots
+from rolemill.session import local_frame
 from rolemill.sources.scratch import materialize
 
+# Fit scores are compared as whole numbers of this many parts, which is how they are rounded.
+_FIT_PARTS = 10_000
+_SETS_AT_ONCE = 256
+
 
 def _known_among(terms: DataFrame) -> DataFrame:
-    """Each profile's dictionary skills, the only ones that can match, as a list and as bits."""
-    owned = terms.groupBy("profile_id").agg(F.bit_or(skill_sets.bit_of("term")).alias("owned"))
-    return owned.withColumn("own_skills", skill_sets.as_names("owned"))
+    """Each profile's dictionary skills, the only ones that can match, as a sorted list."""
+    known = F.when(F.col("term").isin(*KNOWN_SKILLS), F.col("term"))
+    return terms.groupBy("profile_id").agg(F.sort_array(F.collect_set(known)).alias("own_skills"))
 
 
 def typed_skills(profiles: DataFrame, skills: DataFrame) -> DataFrame:
@@ -67,41 +74,62 @@ def biggest_gaps(
 def best_jobs_by_skills(jobs: DataFrame, own: DataFrame, limit: int = 8) -> DataFrame:
     """Each profile's best jobs by skill overlap and quality, without pairing profiles and jobs.
 
-    For every subset of skills, the jobs that ask for all of it are ranked as if a candidate had
-    just that subset. A profile's best job is then among the best of the subset that it shares with
-    the job: whatever beats it there scores at least as much for the profile. So an equi-join on
-    subsets is exact, and its size depends on the dictionary, not on how many rows there are.
+    Only the best few jobs of each distinct set of skills can win, and profiles with the same skills
+    get the same list. So only distinct sets meet, tile by tile, as products of 0/1 matrices. The
+    cost doesn't depend on how many skills a job asks for.
     """
     merit = [F.desc("quality_score"), F.desc_nulls_last("published_at"), "job_id"]
-    by_fit = [F.desc("fit_score"), *merit]
-    asked = skill_sets.as_bits("extracted_skills").alias("asked")
-    asking = with_scores(jobs).select("job_id", "quality_score", "published_at", asked)
-    offers = _with_subsets(top_per_group(asking, "asked", merit, limit), "asked").selectExpr(
-        "*",
-        f"round({MATCH_WEIGHTS.skills} * bit_count(shared) / bit_count(asked)"
-        f" + {MATCH_WEIGHTS.quality} * quality_score / 100, 4) AS fit_score",
+    asking = with_scores(jobs).selectExpr(
+        "job_id",
+        "quality_score",
+        "unix_micros(published_at) AS published_at",
+        "sort_array(extracted_skills) AS asked",
     )
-    profiles = own.select("profile_id", "owned")
-    contenders = (
-        _with_subsets(profiles.select("owned").distinct(), "owned")
-        .join(top_per_group(offers, "shared", by_fit, limit), "shared")
-        .where("shared = asked & owned")
+    found = search_in_tiles(
+        own.select("own_skills").distinct(),
+        top_per_group(asking, "asked", merit, limit),
+        lambda skill_sets, contenders: _best_fits(skill_sets, contenders, limit),
+        f"own_skills array<string>, {asking.schema.toNullable().toDDL()}, fit_score double",
     )
-    missing = skill_sets.as_names("asked & ~owned").alias("missing_skills")
+    missing = F.array_except("asked", "own_skills").alias("missing_skills")
     entry = F.struct("match_rank", "job_id", "fit_score", missing)
     lists = (
-        top_per_group(contenders, "owned", by_fit, limit, "match_rank")
-        .groupBy("owned")
+        top_per_group(found, "own_skills", [F.desc("fit_score"), *merit], limit, "match_rank")
+        .groupBy("own_skills")
         .agg(F.collect_list(entry).alias("entries"))
     )
-    listed = lookup(profiles, materialize(lists), "owned", "inner", salt_by="profile_id")
+    listed = lookup(own, materialize(lists), "own_skills", "inner", salt_by="profile_id")
     return listed.select("profile_id", F.inline("entries"))
 
 
-def _with_subsets(rows: DataFrame, skills: str) -> DataFrame:
-    """One row per subset, as `shared`. The few rows are spread first, since each becomes many."""
-    spread_rows = rows.repartition(task_slots(rows.sparkSession))
-    return spread_rows.withColumn("shared", F.explode(skill_sets.subsets(skills)))
+def _best_fits(skill_sets: pa.Table, jobs: pa.Table, limit: int) -> pa.Table:
+    """For each set of `own_skills`, its best jobs among those that share a skill with it."""
+    merit = {"quality_score": "descending", "published_at": "descending", "job_id": "ascending"}
+    jobs = jobs.sort_by(list(merit.items()))
+    names = pc.unique(pc.list_flatten(jobs["asked"]))
+    owned, asked = _indicators(skill_sets["own_skills"], names), _indicators(jobs["asked"], names)
+    wanted = np.maximum(asked.sum(axis=1, dtype=np.float64), 1)
+    base = MATCH_WEIGHTS.quality * _FIT_PARTS // 100 * jobs["quality_score"].to_numpy()
+    kept, found = min(limit, len(jobs)), []
+    for start in range(0, len(owned), _SETS_AT_ONCE):
+        shared = (owned[start : start + _SETS_AT_ONCE] @ asked.T).astype(np.float64)
+        fit = np.floor(MATCH_WEIGHTS.skills * _FIT_PARTS * shared / wanted + 0.5) + base
+        standing = np.where(shared > 0, np.arange(len(jobs)) - fit * len(jobs), np.inf)
+        best = np.argpartition(standing, kept - 1, axis=1)[:, :kept]
+        sets, places = np.nonzero(np.take_along_axis(shared, best, axis=1))
+        found.append((sets + start, best[sets, places], fit[sets, best[sets, places]]))
+    sets, chosen, fit = map(np.concatenate, zip(*found))
+    matched = jobs.take(chosen).add_column(0, "own_skills", skill_sets["own_skills"].take(sets))
+    return matched.append_column("fit_score", pa.array(fit / _FIT_PARTS))
+
+
+def _indicators(lists: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
+    """A row per list, with a 1 for each of the names that it holds."""
+    whole = lists.combine_chunks()
+    places = pc.index_in(whole.flatten(), names).fill_null(-1).to_numpy()
+    matrix = np.zeros((len(whole), len(names) + 1), np.float32)
+    matrix[whole.value_parent_indices().to_numpy(), places] = 1
+    return matrix[:, :-1]
 
 
 def demand_and_supply(jobs: DataFrame, own: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def search_in_tiles(
         return copied.repartition(tasks, "_tile", "_block").groupBy("_tile", "_block")
 
     def meet(block: pa.Table, tile: pa.Table) -> pa.Table:
-        return search(block, tile) if len(block) and len(tile) else nothing
+        if not (len(block) and len(tile)):
+            return nothing
+        return search(*(rows.drop_columns(["_tile", "_block"]) for rows in (block, tile)))
 
     return (
         dealt(queries, "_block", blocks, "_tile", tiles)
