@@ -1,22 +1,23 @@
 """Estimate pay from the words of a posting, by ridge regression on the logarithm of the salary.
 
-Jobs are dealt into folds by id, and each is estimated by a model of the other folds, so its own
-salary never informs its estimate. Spark sums each fold's normal equations in one pass. Their size
-depends only on the vocabulary, and all the models are solved from them.
+Every word of every field is a hashed feature, and MLlib fits the models. Jobs are dealt into folds
+by id, and each is estimated by a model of the other folds, so its own salary never informs its
+estimate.
 """
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.functions.matrices import to_lists, to_matrix
 from rolemill.functions.text import distinct_words
-from rolemill.operators.vector_sums import Keyed, collect_sums
-from rolemill.operators.windows import top_per_group
+from rolemill.session import local_frame
 from rolemill.sources.changes import replace
 from rolemill.sources.scratch import materialize
 from rolemill.sources.tables import Tables
@@ -32,134 +33,116 @@ HIGHEST_SALARY = 1_000_000
 
 FOLDS = 5
 
-# Per field, how many of its words the model knows and how loud each is. A quiet word needs more
-# evidence to move an estimate, which keeps long descriptions from being learned by heart.
-_FIELDS = {
-    "title": (384, 1.0),
-    "location": (256, 1.0),
-    "tags": (64, 0.3),
-    "description_text": (96, 0.1),
-}
-_RIDGE = 1.0
-_TYPICAL_SALARY = 100_000
-_CONSTANT = "constant"
+# How many times each word of a field counts. A quiet word needs more evidence to move an estimate,
+# which keeps long descriptions from being learned by heart.
+_LOUDNESS = {"title": 10, "location": 10, "tags": 3, "description_text": 1}
+_RIDGE = 40.0
+
+# The hashed features number this many for each distinct term, so that few terms share one.
+_FEATURES_PER_TERM = 8
 
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """A weight per term and model. Model f hasn't seen fold f; the last has seen all jobs."""
+    """A fitted regression, or None where no salary was there to learn from."""
 
-    terms: list[str]
-    weights: np.ndarray
+    regression: LinearRegressionModel | None
 
     @classmethod
     def load(cls, tables: Tables) -> "SalaryModel":
-        """The model that `estimate_salaries` last stored."""
-        stored = tables.read(SALARY_MODEL).toArrow()
-        return cls(stored["term"].to_pylist(), to_matrix(stored["weights"]))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per term, for storing."""
-        columns = {"term": self.terms, "weights": to_lists(self.weights)}
-        return spark.createDataFrame(pa.table(columns)).coalesce(1)
+        """The model of all jobs that `estimate_salaries` last stored."""
+        folder = tables.read(SALARY_MODEL).first()["folder"]
+        return cls(folder and LinearRegressionModel.load(folder))
 
     def score(self, postings: DataFrame) -> DataFrame:
         """Add `estimated_salary` to postings that the model wasn't trained on."""
-        return postings.withColumn("estimated_salary", self.estimate(_terms(), F.lit(FOLDS)))
-
-    def estimate(self, terms: Column, model: Column) -> Column:
-        """The salary that the model with the given number expects for a posting's terms."""
-        vocabulary, weights = self.terms, self.weights
-
-        def estimate_batch(terms: pa.Array, model: pa.Array) -> pa.Array:
-            row, term = _occurrences(terms, vocabulary)
-            logs = np.bincount(row, weights[term, model.to_numpy()[row]], len(terms))
-            return pa.array(np.clip(_TYPICAL_SALARY * np.exp(logs), LOWEST_SALARY, HIGHEST_SALARY))
-
-        return F.arrow_udf(estimate_batch, "double")(terms, model)
-
-
-def estimate_salaries(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
-    """Store a model, each job's held-out estimate and their error; return the estimates."""
+        width = self.regression.numFeatures if self.regression else 1
+        estimated = self.estimate(_hashed(postings.withColumn("_terms", _terms()), width))
+        return estimated.drop("_features")
+
+    def estimate(self, hashed: DataFrame) -> DataFrame:
+        """Add `estimated_salary` to rows that have their hashed features."""
+        if not self.regression:
+            return hashed.withColumn("estimated_salary", F.lit(None).cast("double"))
+        salary = F.least(F.greatest(F.exp("_log"), F.lit(LOWEST_SALARY)), F.lit(HIGHEST_SALARY))
+        return self.regression.transform(hashed).withColumn("estimated_salary", salary).drop("_log")
+
+
+def estimate_salaries(
+    warehouse: Warehouse, jobs: DataFrame, max_features: int = 1 << 22, passes: int = 50
+) -> DataFrame:
+    """Store a model, each job's held-out estimate and their error; return the estimates.
+
+    No word is left out. Where there are more than `max_features` allow, words share features. Each
+    model is fitted in at most so many `passes` over the jobs that state their pay.
+    """
     salary = F.col("salary_min")
     worded = materialize(
         jobs.select(
             "job_id",
             F.when(salary.between(LOWEST_SALARY, HIGHEST_SALARY), salary).alias("known_salary"),
             F.pmod(F.hash("job_id"), F.lit(FOLDS)).alias("fold"),
-            _terms().alias("terms"),
+            _terms().alias("_terms"),
         )
     )
-    model = _fit(worded)
-    estimate = model.estimate(F.col("terms"), F.col("fold")).alias("estimated_salary")
-    estimates = warehouse.stage(
-        replace(SALARY_ESTIMATES, worded.select("job_id", "known_salary", estimate))
-    )
+    terms = worded.select(F.explode("_terms")).agg(F.approx_count_distinct("col")).first()[0]
+    hashed = _hashed(worded, min(1 << (_FEATURES_PER_TERM * terms).bit_length(), max_features))
+
+    def fit_without(fold: int) -> SalaryModel:
+        return _fit(hashed.where(f"known_salary IS NOT NULL AND fold != {fold}"), passes)
+
+    with ThreadPoolExecutor() as threads:
+        fit = inheritable_thread_target(warehouse.spark)(fit_without)
+        *of_folds, of_all = threads.map(fit, range(FOLDS + 1))
+    held_out = (model.estimate(hashed.where(f"fold = {n}")) for n, model in enumerate(of_folds))
+    found = reduce(DataFrame.union, held_out).select("job_id", "known_salary", "estimated_salary")
+    estimates = warehouse.stage(replace(SALARY_ESTIMATES, found))
     error = estimates.rows.selectExpr(
         "count(known_salary) AS held_out_jobs",
         "avg(abs(estimated_salary - known_salary)) AS mean_absolute_error",
         "avg(abs(estimated_salary / known_salary - 1)) AS mean_relative_error",
     )
-    warehouse.commit(
-        estimates,
-        replace(SALARY_MODEL, model.to_frame(warehouse.spark)),
-        replace(SALARY_ERROR, error),
-    )
+    stored = local_frame(warehouse.spark, [[_save(warehouse, of_all)]], "folder string")
+    warehouse.commit(estimates, replace(SALARY_MODEL, stored), replace(SALARY_ERROR, error))
     return estimates.rows
 
 
 def _terms() -> Column:
-    def of_field(name: str) -> Column:
-        words = distinct_words(F.concat_ws(" ", name))
-        return F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), word))
+    """The words of each field, and the title as a whole, each as often as its field is loud."""
 
-    return F.concat(F.array(F.lit(_CONSTANT)), *map(of_field, _FIELDS))
+    def of_field(name: str, loudness: int) -> Column:
+        words = distinct_words(F.concat_ws(" ", name))
+        if name == "title":
+            words = F.array_union(words, F.array(F.array_join(words, " ")))
+        named = F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), word))
+        return F.flatten(F.array_repeat(named, loudness))
+
+    return F.concat(*(of_field(*field) for field in _LOUDNESS.items()))
+
+
+def _hashed(worded: DataFrame, width: int) -> DataFrame:
+    hasher = HashingTF(numFeatures=width, inputCol="_terms", outputCol="_features")
+    return hasher.transform(worded).drop("_terms")
+
+
+def _fit(examples: DataFrame, passes: int) -> SalaryModel:
+    count = examples.count()
+    if not count:
+        return SalaryModel(None)
+    solver = LinearRegression(
+        featuresCol="_features",
+        predictionCol="_log",
+        regParam=_RIDGE / count,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=passes,
+    )
+    return SalaryModel(solver.fit(examples.withColumn("label", F.ln("known_salary"))))
 
 
-def _vocabulary(worded: DataFrame, jobs: int) -> list[str]:
-    """Each field's words that split the jobs most evenly. Salaries play no part in the choice."""
-    used = (
-        worded.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(f"count BETWEEN 2 AND {jobs - 1}")
-        .selectExpr("*", "split_part(term, ':', 1) AS field")
-    )
-    most = max(size for size, _ in _FIELDS.values())
-    evenness = F.abs(F.col("count") - jobs / 2)
-    ranked = top_per_group(used, "field", [evenness, "term"], most, "place").collect()
-    return [_CONSTANT, *sorted(row.term for row in ranked if row.place <= _FIELDS[row.field][0])]
-
-
-def _occurrences(terms: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the vocabulary number of each known term."""
-    term = pc.index_in(terms.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return terms.value_parent_indices().to_numpy()[term >= 0], term[term >= 0]
-
-
-def _moments(worded: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """Per fold, ZᵀZ for the matrix Z of term indicators with the log salary as its last column."""
-    width = len(vocabulary) + 1
-
-    def lines_by_fold(batch: pa.RecordBatch) -> Keyed:
-        design = np.zeros((batch.num_rows, width))
-        design[_occurrences(batch["terms"], vocabulary)] = 1
-        design[:, -1] = np.log(batch["known_salary"].to_numpy() / _TYPICAL_SALARY)
-        folds = (design[batch["fold"].to_numpy() == fold] for fold in range(FOLDS))
-        return np.arange(FOLDS * width), np.concatenate([rows.T @ rows for rows in folds])
-
-    known = worded.where("known_salary IS NOT NULL").drop("job_id")
-    return collect_sums(known, lines_by_fold, (FOLDS * width, width)).reshape(FOLDS, width, width)
-
-
-def _fit(worded: DataFrame) -> SalaryModel:
-    jobs = worded.count()
-    vocabulary = _vocabulary(worded, jobs)
-    moments = _moments(worded, vocabulary)
-    loudness = np.array([_FIELDS[term.partition(":")[0]][1] for term in vocabulary[1:]])
-    penalty = np.diag([1e-6, *(_RIDGE / loudness**2)])
-    weights = []
-    for held_out in range(FOLDS + 1):
-        seen = moments[np.arange(FOLDS) != held_out].sum(axis=0)
-        weights.append(np.linalg.solve(seen[:-1, :-1] + penalty, seen[:-1, -1]))
-    return SalaryModel(vocabulary, np.column_stack(weights))
+def _save(warehouse: Warehouse, model: SalaryModel) -> str | None:
+    if not model.regression:
+        return None
+    folder = (warehouse.folder / "_models" / f"salary-{uuid.uuid4().hex[:12]}").path
+    model.regression.save(folder)
+    return folder

@@ -45,6 +45,20 @@ def test_salary_estimates_beat_the_median(spark, large_sample_dir):
     assert error <= 0.75 * (known.known_salary - known.known_salary.median()).abs().mean()
 
 
+def test_pay_is_learned_for_each_of_thousands_of_titles(spark, warehouse):
+    jobs = spark.range(20_000).selectExpr(
+        "string(id) AS job_id",
+        "concat('Trade', id % 2000) AS title",
+        "30000 + pmod(xxhash64(id % 2000), 150000) AS salary_min",
+        "'Remote' AS location",
+        "array('orchard') AS tags",
+        "'The same words in every advert.' AS description_text",
+    )
+    known = salary.estimate_salaries(warehouse, jobs).toPandas()
+    error = (known.estimated_salary - known.known_salary).abs().mean()
+    assert error <= 0.1 * (known.known_salary - known.known_salary.median()).abs().mean()
+
+
 def test_a_job_s_own_salary_never_informs_its_estimate(spark, warehouse):
     pay = {"Picker": 30_000, "Foreman": 90_000}
     others = [job(f"{t} {n}", title=t, salary_min=s) for t, s in pay.items() for n in range(40)]
