@@ -11,14 +11,25 @@ from collections.abc import Sequence
 
 from rolemill.cli import jobs, streams
 from rolemill.cli.options import Run
+from rolemill.operators.cells import UnsettledCellsError
 from rolemill.plans.curate import EmptyInputError
+from rolemill.plans.index import WrongModelError
 from rolemill.schemas import SchemaMismatchError
 from rolemill.session import build_session
+from rolemill.sources.exports import NotAnExportError
 from rolemill.sources.tables import MissingTableError
 from rolemill.sources.warehouse import ConcurrentWriteError
 
 # Failures whose message says it all, without a stack trace.
-_REFUSALS = (ConcurrentWriteError, EmptyInputError, MissingTableError, SchemaMismatchError)
+_REFUSALS = (
+    ConcurrentWriteError,
+    EmptyInputError,
+    MissingTableError,
+    NotAnExportError,
+    SchemaMismatchError,
+    UnsettledCellsError,
+    WrongModelError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rolemill import schemas
 from rolemill.cli.options import (
+    DATABASE,
     ENCODER,
     INPUT,
     LANDING,
@@ -74,6 +75,13 @@ def curate_postings(run: Run) -> curate.CurationReport:
     return curate.curate_records(run.warehouse, records, run_id, require_relevance=required)
 
 
+@subcommand(TARGET, INPUT, RUN_ID, DATABASE)
+def curate_to_catalog(run: Run) -> curate.CurationReport:
+    """Replace the layers, named in the catalog as bronze_jobs, silver_jobs and gold_jobs."""
+    records, options = run.input(schemas.RAW_POSTINGS), run.options
+    return curate.curate_to_catalog(run.warehouse, records, options.database, options.run_id)
+
+
 @subcommand(TARGET, INPUT, RUN_ID)
 def curate_by_month(run: Run) -> list[dict]:
     """Merge the months of normalized records that are new into silver and gold."""
@@ -132,12 +140,17 @@ def refresh_serving(run: Run) -> dict:
 @subcommand(TARGET, MODEL_NAME)
 def build_index(run: Run) -> dict:
     """Store an index of the searchable vectors of the model."""
-    warehouse = run.warehouse
-    searchable = search.searchable_chunks(warehouse, run.options.model_name)
-    built = index.build_index(warehouse, searchable)
+    built = index.build_index(run.warehouse, run.options.model_name)
     return {"cells": len(built.cells), "usual_probes": built.usual_probes}
 
 
+@subcommand(TARGET, MODEL_NAME)
+def update_index(run: Run) -> dict:
+    """Let the stored index take in new vectors and drop those that are no longer searchable."""
+    current = index.current_index(run.warehouse, run.options.model_name)
+    return {"chunks": int(current.cells.sizes.sum()), "usual_probes": current.usual_probes}
+
+
 @subcommand(
     TARGET,
     INPUT,
@@ -154,7 +167,8 @@ def search_jobs(run: Run) -> dict:
     if run.options.encode:
         requests = encode_requests(requests, run.encoder())
     if run.options.indexed:
-        retrieve = search.indexed_retrieval(index.load_index(warehouse), run.options.probes)
+        current = index.current_index(warehouse, run.options.model_name)
+        retrieve = search.indexed_retrieval(current, run.options.probes)
     else:
         vectors = search.searchable_chunks(warehouse, run.options.model_name)
         retrieve = search.exact_retrieval(vectors)
@@ -192,10 +206,11 @@ def delete_profiles(run: Run) -> dict:
     return _tally(removed, "table_name")
 
 
-@subcommand(TARGET, INPUT)
+@subcommand(TARGET, INPUT, RUN_ID)
 def summarize_days(run: Run) -> dict:
-    """Store small summaries of whole days of normalized records, for later estimates."""
-    stored = summaries.summarize_days(run.warehouse, run.input(schemas.RAW_POSTINGS))
+    """Add normalized records to small daily summaries for later estimates, once per run id."""
+    records = run.input(schemas.RAW_POSTINGS)
+    stored = summaries.summarize_days(run.warehouse, records, run.options.run_id)
     return {"stored_summaries": stored.count()}
 
 
@@ -217,17 +232,19 @@ def estimate_salaries(run: Run) -> dict:
     return warehouse.read(salary.SALARY_ERROR).first().asDict()
 
 
-@subcommand(TARGET, TABLE)
+@subcommand(TARGET, TABLE, option("--output", "folder of the export", required=True))
 def export_json(run: Run) -> dict:
-    """Write a table as JSON lines."""
-    return {"folder": exports.export_json(run.warehouse, run.options.table)}
+    """Write a table as JSON lines, in place of the folder's earlier export."""
+    exports.export_json(run.warehouse.read(run.options.table), run.options.output)
+    return {"folder": run.options.output}
 
 
-@subcommand(TARGET, TABLE, option("--database", "catalog namespace of the view", required=True))
+@subcommand(TARGET, TABLE, DATABASE)
 def register_view(run: Run) -> dict:
-    """Show a table's present state to SQL users as a view in the session's catalog."""
-    options = run.options
-    return {"view": exports.register_in_catalog(run.warehouse, options.table, options.database)}
+    """Show a table to SQL users as a view in the session's catalog, which follows every run."""
+    database, table = run.options.database, run.options.table
+    run.warehouse.register_views(database, **{table: table})
+    return {"view": f"{database}.{table}"}
 
 
 @subcommand(TARGET, TABLE)
@@ -244,12 +261,13 @@ def compact(run: Run) -> dict:
     option("--output", "new folder for the result; without it, the first rows are shown"),
     option("--format", "format of the output", default="parquet"),
     option("--model-name", "the vectors' model, for queries that use one"),
-    option("--as-of", "ISO time, for queries that look at the clock", type=instant),
+    option("--as-of", "ISO time, for queries that look at the clock; by default now", type=instant),
+    option("--target", "where a query that writes keeps its tables and its rejected rows"),
 )
 def query(run: Run) -> None:
     """Run a named query. It never changes the tables that it reads."""
     options, function = run.options, named_queries()[run.options.name]
-    given = {"model_name": options.model_name, "as_of": options.as_of}
+    given = {**vars(options), "as_of": options.as_of or utc_now()}
     accepted = inspect.signature(function).parameters
     arguments = {name: value for name, value in given.items() if value and name in accepted}
     result = function(run.spark, options.tables, **arguments)

@@ -97,6 +97,7 @@ LANDING = switch("--landing", "the input holds <feed>/<payload_id>.json files")
 RUN_ID = option("--run-id", "stamped on every row that the run writes", required=True)
 RELEVANCE = switch("--require-relevance", "admit only data and AI roles to gold")
 TABLE = option("--table", "name of the table", default=schemas.SERVED_JOBS.name)
+DATABASE = option("--database", "namespace in the session's catalog", required=True)
 MODEL_NAME = option("--model-name", "name under which the vectors are stored", required=True)
 ENCODER = {
     **option("--onnx", "encode with an ONNX model", nargs=2, metavar=("MODEL", "TOKENIZER")),

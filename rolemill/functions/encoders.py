@@ -9,10 +9,12 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rolemill.functions.matrices import sum_by_key, to_lists, unit_rows
+from rolemill.functions.workers import per_worker
 from rolemill.rules import VECTOR_WIDTH
 from rolemill.schemas import VECTOR
 
@@ -38,7 +40,7 @@ class Encoder(Protocol):
     """A picklable description of a model. The model itself is loaded on the executors."""
 
     def load(self) -> EncodeBatch:
-        """Called once in each task. The result maps texts to one row of numbers per text."""
+        """Called once in each worker. The result maps texts to one row of numbers per text."""
 
 
 @dataclass(frozen=True)
@@ -158,9 +160,10 @@ def _checked(vectors: np.ndarray, texts: int) -> np.ndarray:
 
 def encode(text: Column | str, encoder: Encoder) -> Column:
     """The unit vector of a text; null counts as ''. An unsound vector fails the job."""
+    version = blake2b(cloudpickle.dumps(encoder)).digest()
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_texts = encoder.load()
+        encode_texts = per_worker("encoder", version, encoder.load)
         for batch in batches:
             vectors = np.empty((len(batch), VECTOR_WIDTH), np.float32)
             for start in range(0, len(batch), _TEXTS_PER_CALL):

@@ -1,8 +1,9 @@
 """Untrusted JSON, held as VARIANT so that one odd value never spoils its neighbours."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolemill.functions.oversized_json import has_long_number, parse_oversized
 from rolemill.functions.text import clean_list, strip
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
@@ -14,8 +15,24 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def with_document(rows: DataFrame, exact_integers: bool = False) -> DataFrame:
+    """Add each `body` as a variant `document`, which is null unless it is one complete JSON value.
+
+    Spark parses nearly all bodies. Only those that it refuses, perhaps for a very long string or
+    deep nesting, are passed to Python. With `exact_integers`, so are those with integers that Spark
+    would round, and such an integer is read as the text of its digits.
+    """
+    allow_repeated_keys(rows.sparkSession)
+    body = F.col("body")
+    native = parse_document(F.when(~has_long_number(body), body) if exact_integers else body)
+    # Exploding a list of one keeps Spark from repeating the parse in each use of its result.
+    tried = rows.withColumn("document", F.explode(F.array(native)))
+    retried = parse_oversized(F.when(F.isnull("document"), F.make_valid_utf8(body)), exact_integers)
+    return tried.withColumn("document", F.coalesce("document", retried))
+
+
 def parse_document(body: Column) -> Column:
-    """`body` as a variant, or null unless it is exactly one complete JSON value."""
+    """`body` as a variant, or null unless Spark's parser finds exactly one complete JSON value."""
     # Spark's parser ignores whatever follows the first value. In a list that ends with the
     # body's own hash, trailing text either breaks the syntax or moves the hash from its place.
     seal = F.xxhash64(body)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rolemill.functions.matrices import cosines, to_matrix, to_packed, unit_rows
 
@@ -24,6 +25,7 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 class _Targets:
     """A batch of targets, prepared once for all the queries."""
 
+    ids: pa.Array
     vectors: np.ndarray
     units: np.ndarray
     rows_by_cell: dict[int, np.ndarray] | None
@@ -35,7 +37,8 @@ def top_pairs(queries: pa.Table, targets: pa.Table, owners: np.ndarray | None =
     """Row numbers and cosines of each query's `wanted` best targets; earlier targets win ties.
 
     The tables have the columns that `NearestSearch` describes. `owners` is a sorted number per
-    target, and only the best target of each owner counts.
+    target, and only the best target of each owner counts. A query with a `barred` list is never
+    matched with the targets whose first column is in it.
     """
     vectors = to_matrix(targets["embedding"])
     rows_by_cell = offers = None
@@ -43,7 +46,8 @@ def top_pairs(queries: pa.Table, targets: pa.Table, owners: np.ndarray | None =
         rows_by_cell = _group(targets["cell"].to_numpy(), np.arange(targets.num_rows))
     if "needs" in queries.column_names:
         offers = to_matrix(targets["offers"])
-    prepared = _Targets(vectors, unit_rows(vectors), rows_by_cell, owners, offers)
+    ids = targets.column(0).combine_chunks()
+    prepared = _Targets(ids, vectors, unit_rows(vectors), rows_by_cell, owners, offers)
     found = []
     for start in range(0, queries.num_rows, _QUERIES_PER_STEP):
         i, j, similarity = _exact_best(queries.slice(start, _QUERIES_PER_STEP), prepared)
@@ -100,12 +104,14 @@ def _contenders(
     """The pairs that are worth an exact look, found cell by cell."""
     wanted = queries["wanted"].to_numpy()
     needs = None if targets.offers is None else to_matrix(queries["needs"])
+    barred = _barred_pairs(queries, targets) if "barred" in queries.column_names else None
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, query_units.dtype))]
     for rows, members in _meetings(queries, targets):
         owners = None if targets.owners is None else targets.owners[members]
         conditions = None if needs is None else (needs[rows], targets.offers[members])
         units = query_units[rows], target_units[members]
-        i, j, rough = _shortlist(*units, wanted[rows], owners, conditions)
+        left_out = None if barred is None else barred[np.ix_(rows, members)]
+        i, j, rough = _shortlist(*units, wanted[rows], owners, conditions, left_out)
         found.append((rows[i], members[j], rough))
     i, j, rough = _joined(found)
     if targets.owners is not None or targets.rows_by_cell is None:
@@ -118,6 +124,15 @@ def _contenders(
     return i[rough >= floor[i]], j[rough >= floor[i]]
 
 
+def _barred_pairs(queries: pa.Table, targets: _Targets) -> np.ndarray:
+    """A matrix by query and target that is true where the two must not be matched."""
+    lists, ids = queries["barred"].combine_chunks(), targets.ids.dictionary_encode()
+    pairs = np.zeros((queries.num_rows, len(ids.dictionary) + 1), bool)
+    places = pc.index_in(lists.flatten(), ids.dictionary).fill_null(-1)
+    pairs[lists.value_parent_indices().to_numpy(), places.to_numpy()] = True
+    return pairs.take(ids.indices, axis=1)
+
+
 def _meetings(queries: pa.Table, targets: _Targets) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the queries and of the targets in each cell that has both."""
     if targets.rows_by_cell is None:
@@ -135,6 +150,7 @@ def _shortlist(
     wanted: np.ndarray,
     owners: np.ndarray | None = None,
     conditions: tuple[np.ndarray, np.ndarray] | None = None,
+    left_out: np.ndarray | None = None,
 ) -> Pairs:
     """The pairs of unit vectors whose rough cosine may be among their query's `wanted` best."""
     found = []
@@ -147,6 +163,8 @@ def _shortlist(
             needs, offers = conditions
             for need, offer in zip(needs[step].T, offers.T):
                 rough[need[:, None] > offer] = -np.inf
+        if left_out is not None:
+            rough[left_out[step]] = -np.inf
         rivals = rough if owners is None else np.maximum.reduceat(rough, owner_starts, axis=1)
         floor = np.maximum(_nth_largest(rivals, wanted[step]), -1) - _rounding_error(rough)
         i, j = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(targets))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rolemill.functions.text import distinct_words
 from rolemill.operators import windows
-from rolemill.operators.skew import lookup
+from rolemill.operators.skew import count_up, lookup
 from rolemill.operators.windows import top_per_group
 from rolemill.schemas import PAIR
 from rolemill.sources.scratch import materialize
@@ -154,8 +154,5 @@ def _places_to_read(pulls: DataFrame, lists: DataFrame, limit: int) -> DataFrame
         )
     )
     assured = bounds.groupBy("profile_id").agg(F.max("at_least").alias("assured"))
-    return (
-        lookup(bounds, assured, "profile_id", salt_by="word")
-        .where("at_most >= assured")
-        .selectExpr("profile_id", "word", "pull", "explode(sequence(1L, depth)) AS place")
-    )
+    promising = lookup(bounds, assured, "profile_id", salt_by="word").where("at_most >= assured")
+    return count_up(promising.select("profile_id", "word", "pull", "depth"), "depth", "place")

@@ -1,7 +1,7 @@
 """Group vectors into cells of like direction: spherical k-means for an inverted-file index.
 
 Every step is a Spark pass that assigns vectors inside tasks and sums them per cell. Only the
-centres, at most MAX_CELLS of them, are ever collected or broadcast.
+centres, whose number `Training` bounds, are ever collected or broadcast.
 """
 
 import math
@@ -16,23 +16,37 @@ from rolemill.functions.matrices import cosines, to_lists, to_matrix, unit_rows
 from rolemill.functions.top_pairs import nearest_centres
 from rolemill.operators.vector_sums import Keyed, collect_sums
 from rolemill.rules import VECTOR_WIDTH
-from rolemill.sources.scratch import materialize
 
-MAX_CELLS = 1 << 16
 
-# Cells have settled once no more than this share of the vectors is nearer to another's centre.
-SETTLED_SHARE = 0.08
+class UnsettledCellsError(RuntimeError):
+    """The cells were still moving when the allowed steps ran out."""
 
-_MAX_STEPS = 50
-_SAMPLE_PER_CELL = 256
+
+@dataclass(frozen=True)
+class Training:
+    """How cells are trained. Every step is a pass over all vectors, whatever their number.
+
+    n vectors get `cells_per_root` times √n cells, but at most `max_cells`, which bounds the memory
+    that the centres take. Cells have settled once no more than `settled_share` of the vectors are
+    nearer to another cell's centre. If that takes more than `max_steps`, training fails.
+    """
+
+    cells_per_root: float = 1.0
+    max_cells: int = 1 << 16
+    settled_share: float = 0.08
+    max_steps: int = 50
+
+    def cells_for(self, vectors: int) -> int:
+        """The number of cells to start with."""
+        return min(math.ceil(self.cells_per_root * math.sqrt(vectors)), self.max_cells)
 
 
 @dataclass(frozen=True)
 class Cells:
     """A vector lies in the cell of its nearest `anchor`; a cell's `centre` is its members' mean.
 
-    Both have length 1, and no cell is empty. They are kept apart because the last means aren't
-    yet the points that the vectors were assigned by.
+    Both have length 1. They are kept apart because the last means aren't yet the points that the
+    vectors were assigned by. A cell is empty only if its vectors have left since training.
     """
 
     anchors: np.ndarray
@@ -51,7 +65,7 @@ class Cells:
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "Cells":
         """Read what `to_frame` gave."""
-        table = stored.where(f"cell < {MAX_CELLS}").toArrow().sort_by("cell")
+        table = stored.toArrow().sort_by("cell")
         if not table.num_rows:
             return cls.empty()
         return cls(to_matrix(table["anchor"]), to_matrix(table["centre"]), table["size"].to_numpy())
@@ -81,36 +95,26 @@ class Cells:
         return vectors.withColumn("_placed", placed).select(*vectors.columns, "_placed.*")
 
     def probed(self, spark: SparkSession, probes: int) -> Column:
-        """The `probes` cells whose centres are nearest to the row's `embedding`, nearest first."""
-        shared = spark.sparkContext.broadcast(self.centres)
+        """The `probes` filled cells with the centres nearest to the row's `embedding`, in order."""
+        filled = np.flatnonzero(self.sizes).astype(np.int32)
+        shared = spark.sparkContext.broadcast(self.centres[filled])
 
         def probe(batch: pa.Array) -> pa.Array:
-            nearest = nearest_centres(to_matrix(batch), shared.value, probes)
-            return to_lists(nearest.astype(np.int32))
+            nearest = nearest_centres(to_matrix(batch), shared.value, min(probes, len(filled)))
+            return to_lists(filled[nearest])
 
         return F.arrow_udf(probe, "array<int>")("embedding")
 
 
-def train_cells(vectors: DataFrame, *, settle: bool = True) -> Cells:
-    """About √n cells for the sound vectors in column `embedding`, which is read several times.
-
-    Without `settle`, refinement stops after two passes, which will do for an index of one run.
-    """
+def train_cells(vectors: DataFrame, training: Training = Training()) -> Cells:
+    """Settled cells for the sound vectors in column `embedding`, which is read several times."""
     vectors = vectors.select("embedding")
     hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
     count, distinct = hashed.agg(F.count("*"), F.approx_count_distinct("hash", 0.1)).first()
     if not count:
         return Cells.empty()
-    wanted = min(math.ceil(math.sqrt(count)), MAX_CELLS)
-    anchors = _seeds(hashed, wanted, distinct)
-    sample_share = wanted * _SAMPLE_PER_CELL / count
-    if sample_share < 0.25:
-        # Most of the movement happens on a sample, which leaves few passes over everything.
-        sample = materialize(vectors.sample(fraction=sample_share, seed=1))
-        anchors = _settled(sample, anchors, SETTLED_SHARE / 2).centres
-    else:
-        anchors = _step(vectors, anchors)[0].centres
-    cells = _settled(vectors, anchors, SETTLED_SHARE) if settle else _step(vectors, anchors)[0]
+    seeds = _seeds(hashed, training.cells_for(count), distinct)
+    cells = _settled(vectors, _step(vectors, seeds)[0].centres, training)
     filled = cells.sizes > 0
     return Cells(cells.anchors[filled], cells.centres[filled], cells.sizes[filled])
 
@@ -142,15 +146,15 @@ def _neighbours_together(points: np.ndarray) -> np.ndarray:
     return np.concatenate([_neighbours_together(half) for half in halves])
 
 
-def _settled(vectors: DataFrame, anchors: np.ndarray, settled_share: float) -> Cells:
-    """Refine until one more step would move no more than `settled_share` of the vectors."""
+def _settled(vectors: DataFrame, anchors: np.ndarray, training: Training) -> Cells:
+    """Refine until one more step would move no more than the settled share of the vectors."""
     cells, _ = _step(vectors, anchors)
-    for _ in range(_MAX_STEPS):
+    for _ in range(training.max_steps):
         following, moved_share = _step(vectors, cells.centres, former=cells.anchors)
-        if moved_share <= settled_share:
-            break
+        if moved_share <= training.settled_share:
+            return cells
         cells = following
-    return cells
+    raise UnsettledCellsError(f"the cells haven't settled after {training.max_steps} steps")
 
 
 def _step(

@@ -1,5 +1,7 @@
 """Cut jobs into chunks for the encoder, and compare stored chunks with the served jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from rolemill.functions.vectors import is_sound, norm_and_literal, vector_status
 from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.operators.skew import lookup
 from rolemill.rules import Chunking
-from rolemill.sizing import fits_broadcast
+from rolemill.sizing import estimated_bytes, fits_broadcast
 from rolemill.sources.scratch import materialize
 
+# Shuffling all vectors costs far more than a broadcast of this many bytes of stored ids.
+MAX_BROADCAST_ORPHAN_BYTES = 32 << 20
+
 _WINDOWS_PER_SECTION = 64
 
 
@@ -20,6 +25,12 @@ def job_texts(jobs: DataFrame) -> DataFrame:
     return with_skills(jobs).select("job_id", semantic_text().alias("semantic_text"))
 
 
+def digested_texts(jobs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The `job_texts`, each with a `text_digest` that changes whenever its chunks would."""
+    digest = F.xxhash64("semantic_text", F.lit(chunking.size), F.lit(chunking.overlap))
+    return job_texts(jobs).withColumn("text_digest", digest)
+
+
 def split_text(rows: DataFrame, text: str, chunking: Chunking = Chunking()) -> DataFrame:
     """Replace column `text` by its overlapping windows, as `chunk_index` and `chunk_text`.
 
@@ -63,11 +74,10 @@ def outdated_jobs(jobs: DataFrame, vectors: DataFrame, model: str) -> DataFrame:
 
 
 def edited_jobs(jobs: DataFrame, vectors: DataFrame, model: str, chunking: Chunking) -> DataFrame:
-    """The jobs whose stored chunks of the model are not those that their text now gives."""
-    digest = F.bit_xor(F.xxhash64("chunk_index", "chunk_text"))
-    present = job_chunks(jobs, chunking).groupBy("job_id").agg(digest.alias("present"))
-    stored = of_model(vectors, model).groupBy("job_id").agg(digest.alias("stored"))
-    return _by_id(jobs, present.join(stored, "job_id").where("present != stored"))
+    """The jobs whose vectors of the model were not cut from their present text, by its digest."""
+    present = digested_texts(jobs, chunking).select("job_id", "text_digest")
+    stored = of_model(vectors, model).selectExpr("job_id", "text_digest AS stored").distinct()
+    return _by_id(jobs, present.join(stored, "job_id").where("NOT text_digest <=> stored"))
 
 
 def _by_id(jobs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -84,10 +94,12 @@ def backlog(pending: DataFrame, limit: int) -> DataFrame:
     return first.orderBy(*order).limit(limit).select(rank, "*")
 
 
-def searchable(vectors: DataFrame, jobs: DataFrame, model: str, *job_columns: str) -> DataFrame:
-    """The sound vectors of one model whose job is served, with any columns of that job."""
-    current = of_model(vectors, model)
-    sound = current.where(is_sound(F.col("embedding"))).select("job_id", "chunk_index", "embedding")
+def searchable(
+    vectors: DataFrame, jobs: DataFrame, model: str, *job_columns: str, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The sound vectors of one model whose job is served, with any more columns of either."""
+    current = of_model(vectors, model).select("job_id", "chunk_index", *carried, "embedding")
+    sound = current.where(is_sound(F.col("embedding")))
     served = jobs.select("job_id", *job_columns)
     if job_columns or fits_broadcast(served):
         return lookup(sound, served, "job_id", "inner", salt_by="chunk_index", sample_from=current)
@@ -96,6 +108,8 @@ def searchable(vectors: DataFrame, jobs: DataFrame, model: str, *job_columns: st
     embedded = current.select("job_id").distinct()
     marked = embedded.join(served.withColumn("is_served", F.lit(True)), "job_id", "left")
     orphans = materialize(marked.where("is_served IS NULL").select("job_id"))
+    if estimated_bytes(orphans) <= MAX_BROADCAST_ORPHAN_BYTES:
+        return sound.join(F.broadcast(orphans), "job_id", "left_anti")
     return lookup(sound, orphans, "job_id", "left_anti", salt_by="chunk_index", sample_from=current)
 
 

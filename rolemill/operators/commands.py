@@ -46,9 +46,9 @@ def check_notes(checked: DataFrame, applications: DataFrame) -> DataFrame:
     """Check the notes among the rows of `check_writes`, given the stored applications.
 
     A note needs an application that is stored, or that an earlier accepted stage move opens. It
-    gets the stored `application_id`, and as `opened_by` the `seq` of the first such move.
+    gets the stored `application_id`, or else as `opened_as` the id that the moves give it.
     """
-    moves = accepted(checked, "stage").selectExpr(*PAIR, "struct(ts, seq) AS opening")
+    moves = accepted(checked, "stage").selectExpr(*PAIR, "new_id", "struct(ts, seq) AS opening")
     # An application that no command created has nulls here, which sort before every command.
     stored = applications.selectExpr(
         *PAIR, "application_id", "struct(set_by.created.ts, set_by.created.seq) AS opening"
@@ -56,14 +56,18 @@ def check_notes(checked: DataFrame, applications: DataFrame) -> DataFrame:
     openings = (
         moves.unionByName(stored, allowMissingColumns=True)
         .groupBy(PAIR)
-        .agg(F.expr("min(opening) AS opening"), F.expr("min(application_id) AS application_id"))
+        .agg(
+            F.expr("min(opening) AS opening"),
+            F.expr("min(application_id) AS application_id"),
+            F.expr("min(new_id) AS opened_as"),
+        )
     )
     error = F.when(is_blank("note"), "blank_note").when(
         F.expr("(opening < struct(ts, seq)) IS NOT TRUE"), "no_application"
     )
     return (
         lookup(checked.where("action = 'note'"), openings, PAIR, salt_by="seq")
-        .withColumns({"error": error, "opened_by": F.col("opening.seq")})
+        .withColumn("error", error)
         .drop("opening")
     )
 

@@ -79,18 +79,19 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return _finish_silver(best_records(bronze))
 
 
-def silver_updates(silver: DataFrame, challengers: DataFrame) -> DataFrame:
+def silver_updates(silver: DataFrame, challengers: DataFrame, *tie_breaks: str) -> DataFrame:
     """The silver rows that the `best_records` of a new batch add or replace.
 
     `beaten_quality` is the quality of the replaced row, and null for a new advert. Only the key
-    and the few ranking columns of `silver` are read.
+    and the few ranking columns of `silver` are read. In a full tie the stored row stays, unless it
+    is higher in the further `tie_breaks` columns.
     """
     holders = silver.select(
         "dedup_key",
-        _standing("content_hash").alias("_held"),
+        _standing(*tie_breaks).alias("_held"),
         F.col("quality_score").alias("beaten_quality"),
     )
-    wins = F.isnull("_held") | (_standing("content_hash") < F.col("_held"))
+    wins = F.isnull("_held") | (_standing(*tie_breaks) < F.col("_held"))
     winners = challengers.join(holders, "dedup_key", "left").where(wins)
     return _finish_silver(winners, "beaten_quality")
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from rolemill.feeds import FEEDS, Feed
 from rolemill.functions import feed_items
-from rolemill.functions.json_values import allow_repeated_keys, parse_document
+from rolemill.functions.json_values import with_document
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    allow_repeated_keys(responses.sparkSession)
-    return responses.withColumn("document", parse_document(F.col("body")))
+    return with_document(responses, exact_integers=True)
 
 
 def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -29,13 +28,6 @@ def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     )
 
 
-def unreadable_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The responses that aren't ok, whole and with their `status`."""
-    # A plain filter would be pushed below the parse, and repeat it for each test of the status.
-    failure = F.explode(F.array_remove(F.array("status"), "ok"))
-    return check_responses(responses, feeds).select(*responses.columns, failure.alias("status"))
-
-
 def _entries(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     origin = [name for name in responses.columns if name != "body"]
     numbered = F.posexplode(feed_items.entries(tuple(feeds))).alias("item_index", "item")
@@ -64,12 +56,29 @@ def job_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def to_postings(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every job record of the responses as a posting with no null field. Repeats stay."""
-    return (
-        job_items(responses, feeds)
-        .withColumns(feed_items.raw_texts(tuple(feeds)))
-        .withColumns(feed_items.posting_fields(tuple(feeds)))
-        .drop("item", "description", "fetched_at")
+    return _as_postings(job_items(responses, feeds), feeds).drop("fetched_at")
+
+
+def postings_and_failures(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """From one parse: each posting with `status` 'ok', and each other response with its `body`."""
+    judged = (
+        _parsed(responses)
+        .withColumn("entries", feed_items.entries(tuple(feeds)))
+        .withColumn("status", feed_items.response_summary(tuple(feeds))["status"])
+        .withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+    )
+    numbered = F.posexplode_outer("entries").alias("item_index", "item")
+    items = (
+        judged.select(*responses.columns, "status", numbered)
+        .where((F.col("status") != "ok") | (feed_items.fate(tuple(feeds)) == "kept"))
+        .withColumn("source_native_id", feed_items.native_id(tuple(feeds)))
     )
+    return _as_postings(items, feeds)
+
+
+def _as_postings(items: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    texts = items.withColumns(feed_items.raw_texts(tuple(feeds)))
+    return texts.withColumns(feed_items.posting_fields(tuple(feeds))).drop("item", "description")
 
 
 def hourly_health(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

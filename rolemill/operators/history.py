@@ -13,7 +13,6 @@ from rolemill.functions.text import or_empty, strip
 from rolemill.functions.times import iso_text, plus_days
 from rolemill.operators import windows
 from rolemill.operators.commands import accepted
-from rolemill.operators.ids import IdRange
 from rolemill.operators.tracker import SNAPSHOT, STORED_NOTE
 from rolemill.schemas import AGENT_ACTION_LOG, LONG, PAIR
 
@@ -39,10 +38,12 @@ def application_history(
     `sample_from` may name a cheaper frame with about the same commands, to find hot keys in.
     """
     in_order = _in_order(moves if sample_from is None else sample_from)
-    return _replayed(stored, moves.selectExpr(*_MOVE).distinct(), in_order).drop("channel")
+    return _replayed(stored, moves.selectExpr(*_MOVE).distinct(), in_order)
 
 
-def _replayed(stored: DataFrame, moves: DataFrame, in_order: windows.OrderedGroups) -> DataFrame:
+def _replayed(
+    stored: DataFrame, moves: DataFrame, in_order: windows.OrderedGroups, *carried: str
+) -> DataFrame:
     """The stored row joins its application's moves as their first step, so one window does all."""
     steps = moves.selectExpr(
         "*", "ts AS created_at", "ts AS updated_at", "struct(company, title) AS names"
@@ -70,7 +71,7 @@ def _replayed(stored: DataFrame, moves: DataFrame, in_order: windows.OrderedGrou
         *(f"{names}.{name} AS {snapshot}" for snapshot, name in SNAPSHOT.items()),
         "opened_at AS created_at",
         "updated_at",
-        "channel",
+        *carried,
     )
 
 
@@ -85,20 +86,21 @@ def idle_spells(moves: DataFrame, as_of: datetime, days: int = rules.STALE_DAYS)
     )
 
 
-def audit_rows(applications: DataFrame, checked: DataFrame, ids: IdRange) -> DataFrame:
+def audit_rows(applications: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per accepted command of the assistant: its tool, arguments and written row.
 
     `checked` holds each command once, and `applications` are as they were before all of them.
     """
-    moves = accepted(checked, "stage").selectExpr(*_MOVE)
+    moves = accepted(checked, "stage").selectExpr(*_MOVE, "new_id")
     saved = _logged(
         accepted(checked, "save"),
         "save_job",
         arguments={"notes": or_empty("note")},
         result={"notes": F.expr(STORED_NOTE), "saved_at": iso_text("ts")},
     )
+    states = _replayed(applications, moves, _in_order(moves), "channel", "new_id")
     moved = _logged(
-        _replayed(applications, moves, _in_order(moves)).withColumnRenamed("updated_at", "ts"),
+        states.withColumnRenamed("updated_at", "ts"),
         "move_application",
         arguments={"stage": F.col("stage")},
         result={
@@ -113,7 +115,7 @@ def audit_rows(applications: DataFrame, checked: DataFrame, ids: IdRange) -> Dat
         arguments={},
         result={"note_text": strip("note"), "created_at": iso_text("ts")},
     )
-    return reduce(DataFrame.union, (saved, moved, noted)).withColumn("action_id", ids.id_for("seq"))
+    return reduce(DataFrame.union, (saved, moved, noted))
 
 
 def _logged(
@@ -121,6 +123,7 @@ def _logged(
 ) -> DataFrame:
     profile_id, job_id = map(F.col, PAIR)
     return commands.where(BY_AGENT).select(
+        F.col("new_id").alias("action_id"),
         "seq",
         profile_id,
         F.lit(tool).alias("tool_name"),

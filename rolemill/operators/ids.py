@@ -1,55 +1,55 @@
-"""Ids for new rows that are unique, repeatable and need no global sort or counter."""
+"""Ids for new rows that no stored row has, and that need no shuffle, sort or shared counter."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-_RANGE_BITS = 50
-_LANES = 1 << 16
+from rolemill.sources.scratch import materialize
+
+# A new id counts a task's rows in steps that leave room for the numbers of all other tasks.
+_ROW_BITS = 33
+_TASK_BITS = 22
+_SPAN_BITS = _ROW_BITS + _TASK_BITS
 
 
 @dataclass(frozen=True)
 class IdRange:
-    """Ids for rows that numbered commands create: the range's start plus the command's number.
-
-    A command gives its row the same id in whichever batch, order or retry it is applied. Numbers
-    from 0 to 2^50 stay within the range.
-    """
+    """The 2^55 ids from `start` on, of which one run uses only the first few."""
 
     start: int
 
     @classmethod
-    def unused_by(cls, *ids: DataFrame) -> "IdRange":
-        """The lowest range of 2^50 positive ids in which none of the one-column frames has one."""
-        # Parquet's statistics answer this filter without reading the usual small ids.
-        stored = reduce(DataFrame.union, ids).toDF("id").where(f"id >= {1 << _RANGE_BITS}")
-        ranges = stored.select(F.shiftright("id", _RANGE_BITS)).distinct()
-        free = set(range(1, 1 << (63 - _RANGE_BITS))) - {row[0] for row in ranges.collect()}
-        if not free:
-            raise ValueError("the stored ids leave no free range for new rows")
-        return cls(min(free) << _RANGE_BITS)
-
-    def id_for(self, number: Column | str) -> Column:
-        """The id of the row that the command with this number creates."""
-        # For numbers below 2^50 this is the sum. For any other it's still one to one.
-        return (F.col(number) if isinstance(number, str) else number).bitwiseXOR(self.start)
-
-
-def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Add column `name` with distinct ids above all of that column in `stored`.
-
-    Rows are dealt into lanes by their unique `key`, and each lane counts through its own
-    remainder class, so ids have gaps but no task needs to know about another.
-    """
-    highest = stored.agg(F.greatest(F.max(name), F.lit(0))).scalar()
-    lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("long") - 1
-    return (
-        rows.withColumn("_lane", lane)
-        .withColumn("_offset", turn * _LANES + F.col("_lane") + 1)
-        .withColumn(name, highest + F.col("_offset"))
-        .drop("_lane", "_offset")
-    )
+    def unused_by(cls, *ids: DataFrame, above: int = 0) -> "IdRange":
+        """The first range `above` an id in which none of the one-column frames has one.
+
+        That is the range right after the highest stored id, unless some ids lie very far out.
+        """
+        taken = []
+        if ids:
+            # Parquet's statistics answer this filter without reading the ids that lie below.
+            stored = reduce(DataFrame.union, ids).toDF("id").where(f"id > {above:d}L")
+            spans = stored.groupBy(F.shiftright("id", _SPAN_BITS)).agg(F.min("id"), F.max("id"))
+            taken = sorted(row[1:] for row in spans.collect())
+        for lowest, highest in [*taken, (1 << 63, None)]:
+            if lowest - above > 1 << _SPAN_BITS:
+                return cls(above + 1)
+            above = highest
+        raise ValueError("the stored ids leave no free range for new rows")
+
+    def next_id(self) -> Column:
+        """A distinct id for each row. Ids have gaps, and hold only once the rows are written."""
+        row = f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1}L"
+        return F.expr(f"{self.start:d}L + shiftleft({row}, {_TASK_BITS}) + spark_partition_id()")
+
+    def number(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows, stored with a `new_id` each, and the highest id that is now spoken for."""
+        highest = Observation()
+        numbered = rows.withColumn("new_id", self.next_id())
+        stored = materialize(numbered.observe(highest, F.max("new_id").alias("id")))
+        return stored, highest.get["id"] or self.start - 1
+
+    def holds(self, column: str) -> Column:
+        """Whether an id lies in the range."""
+        return F.col(column).between(self.start, self.start + (1 << _SPAN_BITS) - 1)

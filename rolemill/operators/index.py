@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.functions.matrices import to_matrix, unit_rows
-from rolemill.operators.cells import Cells, train_cells
+from rolemill.operators.cells import Cells, Training, train_cells
 from rolemill.operators.nearest import NearestSearch
+from rolemill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A trial asks enough queries for this many true neighbours, and never fewer than the minimum.
-_TRIAL_NEIGHBOURS = 1500
-_MIN_TRIAL_QUERIES = 64
-
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -31,21 +28,23 @@ class VectorIndex:
     vectors: DataFrame
 
     @classmethod
-    def train(cls, vectors: DataFrame, *, settle: bool = True) -> "VectorIndex":
+    def train(cls, vectors: DataFrame, training: Training = Training()) -> "VectorIndex":
         """Index sound vectors. They are read several times, so they should be packed and stored."""
-        cells = train_cells(vectors, settle=settle)
+        cells = train_cells(vectors, training)
         return cls(cells, cells.assign(vectors))
 
-    def probes_for(self, queries: DataFrame, count: int, wanted: int, recall: float) -> int:
+    def probes_for(
+        self, queries: DataFrame, count: int, wanted: int, recall: float, trial_queries: int = 256
+    ) -> int:
         """The fewest probes that find a share `recall` of the queries' `wanted` nearest vectors.
 
-        `count` is the number of queries, of which a bounded sample is tried.
+        Of the `count` queries, about `trial_queries` are answered exactly. The default measures a
+        recall of 0.95 to within about 0.03, however many queries and vectors there are.
         """
-        size = max(_TRIAL_NEIGHBOURS // wanted, _MIN_TRIAL_QUERIES)
-        fraction = min(size / max(count, 1), 1.0)
+        fraction = min(trial_queries / max(count, 1), 1.0)
         sampled = queries.select("embedding").sample(fraction=fraction, seed=1)
-        trials = sampled.limit(2 * size).toArrow()
-        if not trials.num_rows or not self.cells:
+        trials = sampled.limit(2 * trial_queries).toArrow()
+        if not trials.num_rows or not self.cells.sizes.any():
             return 1
         numbered = trials.append_column("trial", pa.array(np.arange(trials.num_rows)))
         asking = queries.sparkSession.createDataFrame(numbered).withColumn("wanted", F.lit(wanted))
@@ -60,12 +59,30 @@ class VectorIndex:
         log.info("a recall of %s takes %d of %d cells", recall, probes, len(self.cells))
         return probes
 
-    def candidates(self, search: NearestSearch, queries: DataFrame, probes: int) -> DataFrame:
-        """Each query's candidates in its `probes` nearest cells; exact if that is all of them."""
+    def in_cells(self, cells: list[int]) -> DataFrame:
+        """The vectors of one or more cells."""
+        return self.vectors.where(f"cell IN ({', '.join(map(str, cells))})")
+
+    def candidates(
+        self,
+        search: NearestSearch,
+        queries: DataFrame,
+        probes: int,
+        barred: DataFrame | None = None,
+    ) -> DataFrame:
+        """Each query's candidates in its `probes` nearest cells; exact if that is all of them.
+
+        Vectors in cells that no query probes are dropped by the scan, however many cells there are.
+        """
         if probes < 1:
             raise ValueError("a search needs at least one probe")
-        targets = self.vectors.select(*search.target_ids, "cell", "embedding")
-        if not self.cells:
-            return search.candidates(queries.limit(0), targets)
-        cells = self.cells.probed(queries.sparkSession, min(probes, len(self.cells)))
-        return search.candidates(queries.withColumn("cells", cells), targets, self.cells.sizes)
+        columns, probed = [*search.target_ids, "cell", "embedding"], []
+        if self.cells.sizes.any():
+            cells = self.cells.probed(queries.sparkSession, probes)
+            queries = materialize(queries.withColumn("cells", cells))
+            probed = queries.select(F.explode("cells")).distinct().toArrow()["col"].to_pylist()
+        if not probed:
+            return search.candidates(queries.limit(0), self.vectors.select(columns).limit(0))
+        sizes = np.zeros_like(self.cells.sizes)
+        sizes[probed] = self.cells.sizes[probed]
+        return search.candidates(queries, self.in_cells(probed).select(columns), sizes, barred)

@@ -32,7 +32,6 @@ MAX_BROADCAST_QUERIES = 10_000
 MAX_TILE_ROWS = 16_384
 
 _MIN_TILE_ROWS = 1024
-_MAX_CELLS_TO_PUSH_DOWN = 1024
 _SEARCH_COLUMNS = ("embedding", "cells", "needs")
 
 
@@ -56,13 +55,20 @@ class NearestSearch:
     max_broadcast: int = MAX_BROADCAST_QUERIES
 
     def candidates(
-        self, queries: DataFrame, targets: DataFrame, cell_sizes: np.ndarray | None = None
+        self,
+        queries: DataFrame,
+        targets: DataFrame,
+        cell_sizes: np.ndarray | None = None,
+        barred: DataFrame | None = None,
     ) -> DataFrame:
-        """Matches with their `similarity`: each query's `wanted` best, and some more."""
+        """Matches with their `similarity`: each query's `wanted` best, and some more.
+
+        `barred` lists pairs of a `query_id` and a first target id that must not be matched.
+        """
         kept = [field for field in queries.schema if field.name not in _SEARCH_COLUMNS]
         fields = [*kept, *(targets.schema[name] for name in self.target_ids)]
         schema = struct_of(**{field.name: field.dataType for field in fields}, similarity=DOUBLE)
-        if self.max_broadcast:
+        if self.max_broadcast and barred is None:
             few = queries.limit(self.max_broadcast + 1).toArrow()
             if few.num_rows <= self.max_broadcast:
                 return self._by_broadcast(few, targets, schema)
@@ -70,7 +76,7 @@ class NearestSearch:
             queries = queries.withColumn("cells", F.array(F.lit(0)))
             targets = materialize(targets.withColumn("cell", F.lit(0)))
             cell_sizes = np.array([targets.count()])
-        return self._by_tiles(materialize(queries), targets, cell_sizes, schema)
+        return self._by_tiles(materialize(queries), targets, cell_sizes, barred, schema)
 
     def best(self, candidates: DataFrame, most_wanted: int, rank: str) -> DataFrame:
         """Each query's `wanted` best candidates, ranked from 1. None wants over `most_wanted`."""
@@ -84,10 +90,6 @@ class NearestSearch:
         spark = targets.sparkSession
         if not queries.num_rows:
             return local_frame(spark, [], schema)
-        if "cells" in queries.column_names:
-            probed = pc.unique(pc.list_flatten(queries["cells"])).to_pylist()
-            if len(probed) <= _MAX_CELLS_TO_PUSH_DOWN:
-                targets = targets.where(f"cell IN ({', '.join(map(str, probed))})")
         shared, match = spark.sparkContext.broadcast(queries), self._matcher(schema)
 
         def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,12 @@ class NearestSearch:
         return targets.mapInArrow(match_batches, schema)
 
     def _by_tiles(
-        self, queries: DataFrame, targets: DataFrame, cell_sizes: np.ndarray, schema: StructType
+        self,
+        queries: DataFrame,
+        targets: DataFrame,
+        cell_sizes: np.ndarray,
+        barred: DataFrame | None,
+        schema: StructType,
     ) -> DataFrame:
         """A tile is one stripe of the targets with one block of the queries that visit it."""
         spark = targets.sparkSession
@@ -110,9 +117,12 @@ class NearestSearch:
             .agg(F.ceil(F.count("*") / MAX_TILE_ROWS).cast("int").alias("blocks"))
             .where("blocks > 1")
         )
+        if barred is not None:
+            lists = self._barred_by_stripe(barred, striped)
+            visits = visits.join(lists, [self.query_id, "stripe"], "left")
         blocks = F.coalesce("blocks", F.lit(1))
         query_tiles = lookup(visits, crowded, "stripe", salt_by=self.query_id).select(
-            *queries.columns,
+            *visits.drop("stripe").columns,
             F.col("stripe").alias("query_stripe"),
             F.pmod(F.hash(self.query_id), blocks).alias("query_block"),
         )
@@ -131,6 +141,13 @@ class NearestSearch:
             .applyInArrow(self._matcher(schema), schema)
         )
 
+    def _barred_by_stripe(self, barred: DataFrame, striped: DataFrame) -> DataFrame:
+        """Per query and stripe, its `barred` targets there. No list is longer than a stripe."""
+        owner = self.target_ids[0]
+        places = materialize(striped.select(owner, "stripe"))
+        placed = lookup(barred, places, owner, "inner", salt_by=self.query_id)
+        return placed.groupBy(self.query_id, "stripe").agg(F.collect_set(owner).alias("barred"))
+
     def _matcher(self, schema: StructType) -> Callable[[pa.Table, pa.Table], pa.Table]:
         """The function that a task applies to a batch of queries and a batch of targets."""
         target_ids, once_per_owner = list(self.target_ids), self.once_per_owner
@@ -144,7 +161,7 @@ class NearestSearch:
             owners = None
             if once_per_owner:
                 owners = pc.rank(targets[target_ids[0]], tiebreaker="dense").to_numpy().astype(int)
-            elif "needs" not in queries.column_names:
+            elif {"needs", "barred"}.isdisjoint(queries.column_names):
                 most = pc.max(queries["wanted"]).as_py()
                 targets = targets.filter(within_first_copies(to_matrix(targets["embedding"]), most))
             i, j, similarity = top_pairs(queries, targets, owners)

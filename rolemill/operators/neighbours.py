@@ -10,7 +10,7 @@ from rolemill.functions.vectors import pack
 from rolemill.operators import windows
 from rolemill.operators.index import VectorIndex
 from rolemill.operators.nearest import NearestSearch
-from rolemill.operators.skew import lookup
+from rolemill.operators.skew import count_up, lookup
 from rolemill.operators.vector_sums import Keyed, sum_vectors
 from rolemill.operators.windows import top_per_group
 from rolemill.sources.scratch import materialize
@@ -34,7 +34,7 @@ def job_vectors(searchable: DataFrame) -> DataFrame:
 
 def similar_jobs(vectors: DataFrame, limit: int = 5, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For each of the `job_vectors`, the other jobs that are most similar to it."""
-    queries = vectors.selectExpr("job_id AS query", "embedding", f"{limit + 1:d} AS wanted")
+    queries = vectors.selectExpr("job_id AS query", "embedding")
     others = _nearest_jobs(queries, vectors, limit + 1, recall).where("job_id != query")
     return _ranked(others, limit).selectExpr(
         "query AS job_id", "job_id AS similar_job_id", "match_rank", "similarity"
@@ -51,34 +51,26 @@ def jobs_like_bookmarks(
     """For each profile, the jobs nearest to the mean direction of its bookmarks, those left out."""
     saved = bookmarks.selectExpr("profile_id AS query", "job_id")
     known = profiles.selectExpr("profile_id AS query")
-    # All of a profile's bookmarks may be among its nearest jobs, so it asks for that many more.
-    queries = materialize(
-        _tastes(lookup(saved, vectors.drop("digest"), "job_id", "inner", salt_by="query"))
-        .join(known, "query", "left_semi")
-        .selectExpr("query", "embedding", f"bookmarks + {limit:d} AS wanted")
-    )
-    found = _nearest_jobs(queries, vectors, limit, recall)
-    return _ranked(found.join(saved, ["query", "job_id"], "left_anti"), limit).selectExpr(
+    bookmarked = lookup(saved, vectors.drop("digest"), "job_id", "inner", salt_by="query")
+    queries = materialize(_tastes(bookmarked).join(known, "query", "left_semi"))
+    return _ranked(_nearest_jobs(queries, vectors, limit, recall, barred=saved), limit).selectExpr(
         "query AS profile_id", "job_id", "match_rank", "similarity"
     )
 
 
 def _tastes(bookmarked: DataFrame) -> DataFrame:
-    """Per `query`, the number of `bookmarks` and the sum of their unit vectors, unless zero."""
+    """Per `query`, the sum of its bookmarks' unit vectors, unless that is zero."""
 
-    def unit_and_one(batch: pa.RecordBatch) -> Keyed:
-        units = unit_rows(to_matrix(batch["embedding"]), np.float64)
-        return batch["query"].to_numpy(), np.column_stack([units, np.ones(len(units))])
+    def units(batch: pa.RecordBatch) -> Keyed:
+        return batch["query"].to_numpy(), unit_rows(to_matrix(batch["embedding"]), np.float64)
 
-    def split_sums(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sums = to_matrix(batch["total"], np.float64)
-        taste, count = sums[:, :-1], sums[:, -1].astype(np.int64)
-        columns = {"query": batch["key"], "embedding": to_packed(taste), "bookmarks": count}
+    def directed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        taste = to_matrix(batch["total"], np.float64)
+        columns = {"query": batch["key"], "embedding": to_packed(taste)}
         return pa.record_batch(columns).filter(np.abs(taste).max(axis=1) > _NO_TASTE)
 
-    sums = sum_vectors(bookmarked.select("query", "embedding"), unit_and_one)
-    schema = "query long, embedding binary, bookmarks long"
-    return sums.mapInArrow(lambda batches: map(split_sums, batches), schema)
+    sums = sum_vectors(bookmarked.select("query", "embedding"), units)
+    return sums.mapInArrow(lambda batches: map(directed, batches), "query long, embedding binary")
 
 
 def _ranked(found: DataFrame, limit: int) -> DataFrame:
@@ -86,9 +78,13 @@ def _ranked(found: DataFrame, limit: int) -> DataFrame:
 
 
 def _nearest_jobs(
-    queries: DataFrame, vectors: DataFrame, usually_wanted: int, recall: float
+    queries: DataFrame,
+    vectors: DataFrame,
+    wanted: int,
+    recall: float,
+    barred: DataFrame | None = None,
 ) -> DataFrame:
-    """At least the `wanted` nearest jobs of each query in the cells that it probes.
+    """At least the `wanted` nearest jobs of each query in its probed cells, none of them `barred`.
 
     A flood of jobs with one vector costs no more than a single job: only the first is searched,
     and a match with it stands for as many of its copies, in order of id, as the query can use.
@@ -98,32 +94,48 @@ def _nearest_jobs(
     )
     floods = floods.where(F.col("copies") > _MAX_PLAIN_COPIES)
     if floods.isEmpty():
-        return _search(queries, vectors, ["job_id"], usually_wanted, recall)
+        return _search(queries, vectors, ["job_id"], wanted, recall, barred)
 
     flooded = materialize(
         lookup(vectors.drop("embedding"), materialize(floods), "digest", "inner", salt_by="job_id")
-    )
+    ).drop("digest")
     by_id = windows.OrderedGroups(flooded, ["original"], [F.col("job_id")])
     copies = by_id.measure(flooded.select("original", "job_id"), copy=windows.running_count())
     originals = materialize(
-        vectors.join(flooded.drop("digest"), "job_id", "left")
+        vectors.join(flooded, "job_id", "left")
         .where("original IS NULL OR original = job_id")
         .selectExpr("job_id AS original", "coalesce(copies, 1) AS copies", "embedding")
     )
-    found = _search(queries, originals, ["original", "copies"], usually_wanted, recall)
-    numbered = materialize(
-        found.withColumn("copy", F.expr("explode(sequence(1L, least(wanted, copies)))"))
+    pairs = queries.selectExpr("query", "'' AS job_id").limit(0) if barred is None else barred
+    taken = materialize(
+        lookup(pairs, flooded, "job_id", salt_by="query")
+        .groupBy("query", F.expr("coalesce(original, job_id) AS original"))
+        .agg(F.expr("count(DISTINCT job_id) AS taken"), F.expr("coalesce(max(copies), 1) AS total"))
+    )
+    used_up = taken.where("taken = total").select("query", "original")
+    found = _search(queries, originals, ["original", "copies"], wanted, recall, used_up)
+    reaching = found.join(taken, ["query", "original"], "left").selectExpr(
+        "query", "original", "similarity", f"least({wanted:d} + nvl(taken, 0), copies) AS depth"
     )
+    numbered = materialize(count_up(reaching, "depth", "copy"))
     expanded = lookup(numbered, copies, ["original", "copy"], salt_by="query")
-    return expanded.selectExpr("query", "coalesce(job_id, original) AS job_id", "similarity")
+    jobs = expanded.selectExpr("query", "coalesce(job_id, original) AS job_id", "similarity")
+    return jobs.join(pairs, ["query", "job_id"], "left_anti")
 
 
 def _search(
-    queries: DataFrame, targets: DataFrame, ids: list[str], usually_wanted: int, recall: float
+    queries: DataFrame,
+    targets: DataFrame,
+    ids: list[str],
+    wanted: int,
+    recall: float,
+    barred: DataFrame | None,
 ) -> DataFrame:
-    index = VectorIndex.train(targets, settle=False)
+    index = VectorIndex.train(targets)
     probes = len(index.cells)
     if recall < 1:
-        probes = index.probes_for(queries, queries.count(), usually_wanted, recall)
+        probes = index.probes_for(queries, queries.count(), wanted, recall)
+    search = NearestSearch("query", ids, max_broadcast=0)
     # A job may be alone in its cell, so a second is always probed.
-    return index.candidates(NearestSearch("query", ids, max_broadcast=0), queries, max(probes, 2))
+    asking = queries.withColumn("wanted", F.lit(wanted))
+    return index.candidates(search, asking, max(probes, 2), barred)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rolemill.functions import json_values as js
 from rolemill.functions.reuse import built_once
 from rolemill.functions.text import first_filled, or_empty_list
-from rolemill.operators.ids import IdRange
 from rolemill.operators.skew import lookup
 from rolemill.operators.windows import top_per_group
 from rolemill.rules import DEFAULT_DISPLAY_NAME
@@ -39,14 +38,12 @@ BODY_FIELDS = {
 
 @built_once
 def _body_fields() -> dict[str, Column]:
-    return {name: read(js.field("body", f"$.{name}")) for name, read in BODY_FIELDS.items()}
+    return {name: read(js.field("document", f"$.{name}")) for name, read in BODY_FIELDS.items()}
 
 
 def with_body_fields(requests: DataFrame) -> DataFrame:
     """Replace `body` by its fields. A body that is no JSON object gives all the defaults."""
-    js.allow_repeated_keys(requests.sparkSession)
-    parsed = requests.withColumn("body", js.parse_document(F.col("body")))
-    return parsed.withColumns(_body_fields()).drop("body")
+    return js.with_document(requests).withColumns(_body_fields()).drop("body", "document")
 
 
 def requests_to(requests: DataFrame, action: str) -> DataFrame:
@@ -54,17 +51,11 @@ def requests_to(requests: DataFrame, action: str) -> DataFrame:
     return requests.where(F.col("action") == action)
 
 
-def resolve_saves(saves: DataFrame, profiles: DataFrame, ids: IdRange) -> DataFrame:
-    """Each save with the profile that it writes: the stored one it names, or a new one."""
+def resolve_saves(saves: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each save with its profile's `created_at`, and whether that profile `is_new`."""
     stored = profiles.selectExpr("profile_id", "created_at")
-    is_new = F.isnull("created_at")
-    resolved = lookup(saves, stored, "profile_id", salt_by="request_id")
-    return resolved.withColumns(
-        {
-            "is_new": is_new,
-            "profile_id": F.when(is_new, ids.id_for("request_id")).otherwise(F.col("profile_id")),
-            "created_at": F.coalesce("created_at", "ts"),
-        }
+    return lookup(saves, stored, "profile_id", salt_by="request_id").withColumns(
+        {"is_new": F.isnull("created_at"), "created_at": F.coalesce("created_at", "ts")}
     )
 
 
@@ -74,30 +65,20 @@ def saved_profiles(resolved: DataFrame) -> DataFrame:
     return with_body_fields(last).withColumnRenamed("ts", "updated_at")
 
 
-def resolve_names(ensures: DataFrame, profiles: DataFrame, ids: IdRange) -> DataFrame:
-    """Each get-or-create request once, with its body's fields and the profile that it gets.
+def resolve_names(named: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Get-or-create requests, each with its body's fields and a `new_id`, with their profile.
 
-    That is the name's lowest stored id, or else the profile of the name's first request, which is
+    That is the name's lowest stored id, or else the `new_id` of the name's first request, which is
     the `creator_id` of all of them.
     """
-    named = with_body_fields(ensures.drop("profile_id").distinct())
     # Nulls sort first, so a stored profile comes before every request.
-    claims = named.selectExpr("display_name", "ts", "request_id", "NULL AS stored_id").union(
+    claims = named.selectExpr("display_name", "ts", "request_id", "new_id AS id").union(
         profiles.selectExpr("display_name", "NULL", "NULL", "profile_id")
     )
-    owners = claims.groupBy("display_name").agg(
-        F.expr("min(struct(ts, request_id, stored_id)) AS _owner")
-    )
-    creator_id = F.col("_owner.request_id")
-    return (
-        lookup(named, owners, "display_name", salt_by="request_id")
-        .withColumns(
-            {
-                "creator_id": creator_id,
-                "profile_id": F.coalesce("_owner.stored_id", ids.id_for(creator_id)),
-            }
-        )
-        .drop("_owner")
+    owners = claims.groupBy("display_name").agg(F.expr("min(struct(ts, request_id, id)) AS owner"))
+    found = owners.selectExpr("display_name", "owner.request_id AS creator_id", "owner.id")
+    return lookup(named, found, "display_name", salt_by="request_id").withColumnRenamed(
+        "id", "profile_id"
     )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.session import task_slots
+from rolemill.session import shuffle_partitions, task_slots
 from rolemill.sizing import estimated_bytes, fits_broadcast
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 # A frame that is smaller than a hot key's rows at this size isn't searched at all.
 _FEWEST_BYTES_PER_ROW = 16
 
+_COUNT_BLOCK = 4096
+
 
 @dataclass(frozen=True)
 class HotKey:
@@ -99,3 +101,14 @@ def lookup(
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # If Spark chose to broadcast the facts instead, one task would meet all of a hot key's rows.
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def count_up(rows: DataFrame, up_to: str, name: str) -> DataFrame:
+    """Repeat each row with `name` running from 1 to its positive column `up_to`.
+
+    A long count is cut into blocks that are dealt to all tasks, so no list or task grows with it.
+    """
+    firsts = F.expr(f"explode(sequence(1L, {up_to}, {_COUNT_BLOCK}L))")
+    blocks = rows.withColumn(name, firsts).repartition(shuffle_partitions(rows.sparkSession))
+    last = f"least({name} + {_COUNT_BLOCK - 1}, {up_to})"
+    return blocks.withColumn(name, F.expr(f"explode(sequence({name}, {last}))"))

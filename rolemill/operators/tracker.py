@@ -5,6 +5,9 @@ earliest) command that sets it. So a batch is a single aggregation, which Spark
 shuffle however many commands share a row. Stored rows remember in `set_by` which command set each
 field, so a late or repeated command falls into its right place in any later batch. A row without
 that record counts as older than every command.
+
+Every command brings an unused `new_id`. A new bookmark or application takes the lowest of those of
+its commands, and a note that of its own.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,6 @@ from pyspark.sql import functions as F
 from rolemill.functions.channels import BY_AGENT
 from rolemill.functions.text import strip
 from rolemill.operators.commands import accepted
-from rolemill.operators.ids import IdRange
 from rolemill.schemas import (
     APPLICATIONS,
     INTERVIEW_NOTES,
@@ -91,21 +93,21 @@ TRACKED_APPLICATIONS = _with_set_by(APPLICATIONS, _APPLICATION_RULES)
 TRACKED_NOTES = INTERVIEW_NOTES.widened(seq=LONG, profile_id=LONG, job_id=TEXT)
 
 
-def updated_bookmarks(stored: DataFrame, checked: DataFrame, ids: IdRange) -> DataFrame:
+def updated_bookmarks(stored: DataFrame, checked: DataFrame) -> DataFrame:
     """The bookmarks that accepted saves add or change.
 
     A web save without a note keeps the old one. An assistant's save always replaces it.
     """
-    folded = _fold(stored, accepted(checked, "save"), "saved_job_id", _BOOKMARK_RULES, ids)
+    folded = _fold(stored, accepted(checked, "save"), "saved_job_id", _BOOKMARK_RULES)
     return folded.selectExpr("saved_job_id", *PAIR, "noted.notes", "saved.saved_at", "set_by")
 
 
-def updated_applications(stored: DataFrame, checked: DataFrame, ids: IdRange) -> DataFrame:
+def updated_applications(stored: DataFrame, checked: DataFrame) -> DataFrame:
     """The applications that accepted stage moves add or change.
 
     A move without a follow-up keeps the old one. Only web moves refresh company and title.
     """
-    folded = _fold(stored, accepted(checked, "stage"), "application_id", _APPLICATION_RULES, ids)
+    folded = _fold(stored, accepted(checked, "stage"), "application_id", _APPLICATION_RULES)
     return folded.selectExpr(
         "application_id",
         *PAIR,
@@ -118,12 +120,12 @@ def updated_applications(stored: DataFrame, checked: DataFrame, ids: IdRange) ->
     )
 
 
-def new_notes(checked: DataFrame, ids: IdRange) -> DataFrame:
+def new_notes(checked: DataFrame) -> DataFrame:
     """Accepted notes with the id of their application, be it stored or opened in this batch."""
     return accepted(checked, "note").withColumns(
         {
-            "note_id": ids.id_for("seq"),
-            "application_id": F.coalesce("application_id", ids.id_for("opened_by")),
+            "note_id": F.col("new_id"),
+            "application_id": F.coalesce("application_id", "opened_as"),
             "note_text": strip("note"),
             "created_at": F.col("ts"),
         }
@@ -131,21 +133,17 @@ def new_notes(checked: DataFrame, ids: IdRange) -> DataFrame:
 
 
 def _fold(
-    stored: DataFrame,
-    commands: DataFrame,
-    id_column: str,
-    rules: tuple[_FieldRule, ...],
-    ids: IdRange,
+    stored: DataFrame, commands: DataFrame, id_column: str, rules: tuple[_FieldRule, ...]
 ) -> DataFrame:
     """One row per commanded profile and job, with its id, each rule's winner and `set_by`."""
     batch = commands.groupBy(PAIR).agg(
-        F.expr("min(struct(ts, seq)).seq AS _first_seq"), *(rule.best_of_batch() for rule in rules)
+        F.expr("min(new_id) AS new_id"), *(rule.best_of_batch() for rule in rules)
     )
     before = stored.selectExpr(*PAIR, id_column, *(rule.as_stored() for rule in rules))
     stamps = ", ".join(f"{rule.name}.stamp AS {rule.name}" for rule in rules)
     return (
         batch.join(before, PAIR, "left")
-        .withColumn(id_column, F.coalesce(id_column, ids.id_for("_first_seq")))
+        .withColumn(id_column, F.coalesce(id_column, "new_id"))
         .selectExpr(id_column, *PAIR, *(rule.winner() for rule in rules))
         .selectExpr("*", f"struct({stamps}) AS set_by")
     )

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from rolemill.feeds import FEEDS, Feed
 from rolemill.operators import curation
-from rolemill.operators.feeds import job_items, to_postings, unreadable_responses
+from rolemill.operators.feeds import job_items, postings_and_failures
 from rolemill.plans.increments import FINISHED_PERIODS
-from rolemill.plans.ingest import UNREADABLE_RESPONSES
+from rolemill.plans.ingest import stage_postings
 from rolemill.schemas import BRONZE, GOLD, RAW_POSTINGS, SILVER
 from rolemill.sizing import spread
+from rolemill.sources.catalog import require_identifier
 from rolemill.sources.changes import Change, replace
 from rolemill.sources.warehouse import Warehouse
 
+LAYER_VIEWS = {"bronze_jobs": BRONZE, "silver_jobs": SILVER, "gold_jobs": GOLD}
+
 
 class EmptyInputError(ValueError):
     """A run has no records. Going on would replace good tables by empty ones."""
@@ -45,8 +48,24 @@ def curate_records(
     warehouse: Warehouse, records: DataFrame, run_id: str, *, require_relevance: bool = False
 ) -> CurationReport:
     """Replace the three layers from normalized records."""
-    checked = require_records(RAW_POSTINGS.conform(records))
-    return _replace_layers(warehouse, spread(checked), run_id, require_relevance)
+    checked, seen = require_records(RAW_POSTINGS.conform(records)), Observation()
+    stamped = curation.to_bronze(spread(checked), run_id).observe(seen, F.expr("count(*) AS rows"))
+    bronze = warehouse.stage(replace(BRONZE, stamped))
+    return _replace_layers(warehouse, run_id, require_relevance, seen.get["rows"], bronze)
+
+
+def curate_to_catalog(
+    warehouse: Warehouse, records: DataFrame, database: str, run_id: str
+) -> CurationReport:
+    """Replace the layers, and keep them in the session's catalog under the names of `LAYER_VIEWS`.
+
+    The database is created if it is absent. Views that SQL users build on those names follow this
+    run and every later one.
+    """
+    require_identifier(database)
+    report = curate_records(warehouse, records, run_id)
+    warehouse.register_views(database, **LAYER_VIEWS)
+    return report
 
 
 def curate_responses(
@@ -59,18 +78,22 @@ def curate_responses(
 ) -> CurationReport:
     """Replace the three layers from feed responses, and set the unreadable ones aside."""
     require_records(job_items(responses, feeds))
-    records = to_postings(spread(responses), feeds)
-    set_aside = replace(UNREADABLE_RESPONSES, unreadable_responses(responses, feeds))
-    return _replace_layers(warehouse, records, run_id, require_relevance, set_aside)
+    stamped = curation.to_bronze(postings_and_failures(spread(responses), feeds), run_id)
+    counted = stamped.observe(seen := Observation(), F.expr("count_if(status = 'ok') AS rows"))
+    staged = stage_postings(warehouse, responses, counted, BRONZE)
+    return _replace_layers(warehouse, run_id, require_relevance, seen.get["rows"], *staged)
 
 
 def _replace_layers(
-    warehouse: Warehouse, records: DataFrame, run_id: str, require_relevance: bool, *also: Change
+    warehouse: Warehouse,
+    run_id: str,
+    require_relevance: bool,
+    bronze_rows: int,
+    bronze: Change,
+    *also: Change,
 ) -> CurationReport:
     """Each layer is built from the files of the one before, and counted while it's written."""
-    seen, kept = Observation(), Observation()
-    stamped = curation.to_bronze(records, run_id).observe(seen, F.expr("count(*) AS bronze_rows"))
-    bronze = warehouse.stage(replace(BRONZE, stamped))
+    kept = Observation()
     winners = curation.to_silver(bronze.rows).observe(
         kept,
         F.expr("count(*) AS silver_rows"),
@@ -82,4 +105,4 @@ def _replace_layers(
     gold = replace(GOLD, curation.to_gold(silver.rows, require_relevance))
     # The months that were merged into the former silver aren't in this one.
     warehouse.commit(bronze, silver, gold, *also, marks={FINISHED_PERIODS: {}})
-    return CurationReport(run_id, **seen.get, **kept.get, gold_table=warehouse.parts(GOLD).base[0])
+    return CurationReport(run_id, bronze_rows, **kept.get, gold_table=warehouse.parts(GOLD).base[0])

@@ -1,23 +1,30 @@
 """Embedding runs, and upkeep of the vector table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rolemill.functions.encoders import Encoder, HashingEncoder, encode
 from rolemill.operators import chunks
-from rolemill.operators.ids import with_new_ids
+from rolemill.operators.ids import IdRange
 from rolemill.operators.skew import lookup
 from rolemill.rules import VECTOR_WIDTH, Chunking
-from rolemill.schemas import JOB_EMBEDDINGS
-from rolemill.sources.changes import delete, merge, replace
+from rolemill.schemas import JOB_EMBEDDINGS, LONG, Table
+from rolemill.sizing import spread
+from rolemill.sources.changes import Change, append, delete, merge, replace
 from rolemill.sources.scratch import materialize
+from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 
 PRUNED_VECTORS = "pruned_vectors"
 
+# A vector that is made here also keeps a digest of its job's whole text, to notice later edits.
+DIGESTED_VECTORS = JOB_EMBEDDINGS.widened(text_digest=LONG)
+
 _CHUNK = ["job_id", "chunk_index"]
 
 
@@ -60,7 +67,9 @@ def embed_pending(
         jobs = jobs.join(materialize(chunks.backlog(jobs, limit)), "job_id", "left_semi")
     if jobs.isEmpty():
         return EmbeddingReport.of(model)
-    return _store(warehouse, _encoded(_numbered_chunks(warehouse, jobs, model), model, now), model)
+    # None of these chunks is stored yet, so the upsert is a plain append.
+    rows = _encoded(_numbered_chunks(warehouse, jobs, model), model, now)
+    return _store(warehouse, rows, model, append)
 
 
 def embed_again(
@@ -83,7 +92,7 @@ def embed_again(
     )
     left_over = former.join(fresh, _CHUNK, "left_anti").select(*JOB_EMBEDDINGS.key)
     rows = _encoded(renumbered, model, now).unionByName(left_over, allowMissingColumns=True)
-    return _store(warehouse, rows, model)
+    return _store(warehouse, rows, model, partial(merge, delete_when=F.isnull("chunk_text")))
 
 
 def embed_outdated(
@@ -103,17 +112,31 @@ def prune_vectors(warehouse: Warehouse, jobs: DataFrame, model_name: str) -> Dat
     return pruned.rows
 
 
-def remove_orphans(warehouse: Warehouse, jobs: DataFrame) -> None:
-    """Remove the vectors, of any model, whose job is no longer served."""
-    stored, served = warehouse.read(JOB_EMBEDDINGS), jobs.select("job_id")
-    orphans = lookup(stored, served, "job_id", "left_anti", salt_by="embedding_id")
-    warehouse.commit(delete(JOB_EMBEDDINGS, orphans))
+def align_vectors(warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime) -> None:
+    """Encode the jobs that are new or edited, and remove the vectors of jobs that are gone."""
+    if warehouse.is_written(JOB_EMBEDDINGS):
+        stored, served = warehouse.read(DIGESTED_VECTORS), jobs.select("job_id")
+        orphans = lookup(stored, served, "job_id", "left_anti", salt_by="embedding_id")
+        removal = warehouse.stage(delete(JOB_EMBEDDINGS, orphans))
+        if not removal.rows.isEmpty():
+            warehouse.commit(removal)
+        edited = chunks.edited_jobs(jobs, stored, model.name, model.chunking)
+        embed_again(warehouse, edited, model, now)
+    embed_pending(warehouse, jobs, model, now)
+
+
+def unused_ids(tables: Tables) -> IdRange:
+    """The ids that new vectors get."""
+    if not tables.is_written(JOB_EMBEDDINGS):
+        return IdRange.unused_by()
+    return IdRange.unused_by(tables.read(JOB_EMBEDDINGS).select("embedding_id"))
 
 
 def _numbered_chunks(warehouse: Warehouse, jobs: DataFrame, model: Model) -> DataFrame:
-    """The shuffle that numbers the chunks also deals them evenly among the encoding tasks."""
-    used = warehouse.read_every_version(JOB_EMBEDDINGS)
-    return with_new_ids(chunks.job_chunks(jobs, model.chunking), "embedding_id", _CHUNK, used)
+    """Chunks are cut, numbered and encoded where their job is read, without a shuffle."""
+    texts = chunks.digested_texts(spread(jobs), model.chunking)
+    pieces = chunks.split_text(texts, "semantic_text", model.chunking)
+    return pieces.withColumn("embedding_id", unused_ids(warehouse).next_id())
 
 
 def _encoded(texts: DataFrame, model: Model, now: datetime) -> DataFrame:
@@ -126,7 +149,9 @@ def _encoded(texts: DataFrame, model: Model, now: datetime) -> DataFrame:
     )
 
 
-def _store(warehouse: Warehouse, rows: DataFrame, model: Model) -> EmbeddingReport:
+def _store(
+    warehouse: Warehouse, rows: DataFrame, model: Model, write: Callable[[Table, DataFrame], Change]
+) -> EmbeddingReport:
     """One commit, so a job has all of its chunks or none. A row without text removes its chunk."""
     counts = Observation()
     counted = rows.observe(
@@ -134,5 +159,5 @@ def _store(warehouse: Warehouse, rows: DataFrame, model: Model) -> EmbeddingRepo
         F.expr("count_if(chunk_index = 0 AND chunk_text IS NOT NULL) AS jobs"),
         F.expr("count(chunk_text) AS written"),
     )
-    warehouse.commit(merge(JOB_EMBEDDINGS, counted, delete_when=F.isnull("chunk_text")))
+    warehouse.commit(write(DIGESTED_VECTORS, counted))
     return EmbeddingReport.of(model, **counts.get)

@@ -11,13 +11,14 @@ from rolemill.functions.times import utc_date
 from rolemill.operators import curation
 from rolemill.schemas import GOLD, LONG, RAW_POSTINGS, SILVER, TEXT, Table
 from rolemill.session import local_frame
-from rolemill.sources.changes import Change, append, merge
+from rolemill.sources.changes import Change, merge
 from rolemill.sources.scratch import materialize
 from rolemill.sources.warehouse import Warehouse
 
 CURATION_RUNS = Table(
     "curation_runs",
     dict(period=TEXT, records=LONG, inserted=LONG, replaced=LONG, silver_rows=LONG, gold_rows=LONG),
+    key=("period",),
 )
 
 UNKNOWN_PERIOD = "unknown"
@@ -41,7 +42,8 @@ def merge_records(
 ) -> list[Change]:
     """The upserts that bring silver and gold up to date with a batch of bronze records."""
     silver = warehouse.read(SILVER, matching=bronze.select(dedup_key().alias("dedup_key")))
-    updates = curation.silver_updates(silver, curation.best_records(bronze))
+    # Settling ties by content makes the result independent of how records fall into batches.
+    updates = curation.silver_updates(silver, curation.best_records(bronze), "content_hash")
     return _upserts(warehouse, updates, require_relevance)
 
 
@@ -49,7 +51,8 @@ def curate_by_month(warehouse: Warehouse, records: DataFrame, run_id: str) -> Da
     """Merge records into silver and gold in one run per month of ingest, and return all runs.
 
     A finished month is remembered with a checksum of its records. A restart skips it, unless
-    late records have changed it since; merging a record again does no harm.
+    late records have changed it since. It is then merged again, which does no harm, and its one
+    row counts what both runs did.
     """
     warehouse.create_missing(SILVER, GOLD, CURATION_RUNS)
     month = F.substring(utc_date("ingested_at").cast("string"), 1, len("2025-01"))
@@ -98,10 +101,14 @@ def _run_period(
     upserts = _upserts(warehouse, updates, require_relevance=False)
     inserted, replaced, promoted = (counts.get[n] for n in ("inserted", "replaced", "promoted"))
     sizes = silver_rows + inserted, gold_rows + promoted
+    finished = warehouse.marks.get(FINISHED_PERIODS, {})
+    if batch.period in finished:
+        earlier = warehouse.read(CURATION_RUNS).where(F.col("period") == batch.period).first()
+        inserted, replaced = inserted + earlier.inserted, replaced + earlier.replaced
     run = _Run(batch.period, batch.records, inserted, replaced, *sizes)
-    finished = {**warehouse.marks.get(FINISHED_PERIODS, {}), batch.period: batch.checksum}
-    entry = local_frame(warehouse.spark, [astuple(run)], CURATION_RUNS.schema)
-    warehouse.commit(*upserts, append(CURATION_RUNS, entry), marks={FINISHED_PERIODS: finished})
+    entry = merge(CURATION_RUNS, local_frame(warehouse.spark, [astuple(run)], CURATION_RUNS.schema))
+    marks = {FINISHED_PERIODS: {**finished, batch.period: batch.checksum}}
+    warehouse.commit(*upserts, entry, marks=marks)
     return run
 
 

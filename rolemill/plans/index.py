@@ -1,18 +1,23 @@
-"""Build and load the stored index of chunk vectors."""
+"""Build the stored index of chunk vectors, and keep it in step with the tables."""
 
-import math
-from dataclasses import dataclass
+import dataclasses
+import hashlib
+from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.functions.vectors import pack
-from rolemill.operators.cells import Cells
+from rolemill.operators import chunks
+from rolemill.operators.cells import Cells, Training
 from rolemill.operators.index import VectorIndex
 from rolemill.operators.search import LARGEST_POOL
 from rolemill.operators.stripes import Stripes
-from rolemill.sources.changes import replace
+from rolemill.schemas import JOB_EMBEDDINGS, SERVED_JOBS
+from rolemill.sources.changes import Change, append, replace
 from rolemill.sources.scratch import materialize
+from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 
 INDEX_CELLS = "index_cells"
@@ -21,44 +26,155 @@ INDEX_VECTORS = "index_vectors"
 # The stored vectors stand in for future requests, which may be harder, so this aims high.
 INDEX_RECALL = 0.99
 
-_USUAL_PROBES = "index_probes"
-_ROWS_PER_STRIPE = 1024
+# Neighbouring cells share a folder of about this many vectors. A search opens only those it needs.
+ROWS_PER_FOLDER = 1 << 16
+
+_SETTINGS = "index"
+_CELL_RANGE = "cell_range"
+
+# A replaced vector keeps its id but not its time, so these tell whether an entry is current.
+_VERSION = ("embedding_id", "created_at")
+_ENTRY = ["job_id", "chunk_index", "version"]
+
+
+class WrongModelError(ValueError):
+    """The index holds the vectors of another model, which can't be compared with the requests."""
+
+
+@dataclass(frozen=True)
+class IndexSettings:
+    """What an index was built for, how it is laid out, and the state of the tables it reflects."""
+
+    model_name: str
+    recall: float
+    cells_per_folder: int
+    usual_probes: int = 1
+    reflects: str = ""
 
 
 @dataclass(frozen=True)
 class StoredIndex(VectorIndex):
-    """An index, and how many cells a search probes unless it asks for another number."""
+    """An index whose vectors are partitioned by ranges of cells."""
 
-    usual_probes: int
+    settings: IndexSettings
+
+    @property
+    def usual_probes(self) -> int:
+        """How many cells a search probes unless it asks for another number."""
+        return self.settings.usual_probes
+
+    def in_cells(self, cells: list[int]) -> DataFrame:
+        """The vectors of some cells, from only the folders that hold them."""
+        ranges = sorted({cell // self.settings.cells_per_folder for cell in cells})
+        return super().in_cells(cells).where(f"{_CELL_RANGE} IN ({', '.join(map(str, ranges))})")
 
 
 def build_index(
-    warehouse: Warehouse, searchable: DataFrame, recall: float = INDEX_RECALL
+    warehouse: Warehouse,
+    model_name: str,
+    recall: float = INDEX_RECALL,
+    training: Training = Training(),
+    rows_per_folder: int = ROWS_PER_FOLDER,
 ) -> StoredIndex:
-    """Group the searchable chunks into cells, and store both for later searches."""
-    trained = VectorIndex.train(materialize(searchable.withColumn("embedding", pack("embedding"))))
+    """Group the searchable chunks of a model into cells, and store both for later searches."""
+    trained = VectorIndex.train(materialize(_entries(warehouse, model_name)), training)
     cells = trained.cells
-    stored = warehouse.stage(replace(INDEX_VECTORS, _by_cell(trained.vectors, cells)))
-    measured = VectorIndex(cells, stored.rows).probes_for(
-        stored.rows, int(cells.sizes.sum()), LARGEST_POOL, recall
-    )
-    probes = max(measured, math.ceil(math.sqrt(len(cells))))
-    warehouse.commit(
-        stored,
-        replace(INDEX_CELLS, cells.to_frame(warehouse.spark).coalesce(1)),
-        marks={_USUAL_PROBES: probes},
-    )
-    return StoredIndex(cells, stored.rows, probes)
+    per_folder = max(rows_per_folder * len(cells) // max(int(cells.sizes.sum()), 1), 1)
+    rows = _by_cell_range(trained.vectors, cells.sizes, per_folder)
+    stored = warehouse.stage(replace(INDEX_VECTORS, rows, _CELL_RANGE))
+    settings = IndexSettings(model_name, recall, per_folder)
+    return _commit(warehouse, StoredIndex(cells, stored.rows, settings), stored)
+
+
+def indexed_model(warehouse: Warehouse) -> str | None:
+    """The model of the stored index, if there is one."""
+    return warehouse.marks.get(_SETTINGS, {}).get("model_name")
+
 
+def current_index(warehouse: Warehouse, model_name: str) -> StoredIndex:
+    """The stored index, which first takes in what has changed in the vectors and the served jobs.
 
-def load_index(warehouse: Warehouse) -> StoredIndex:
-    """The index that `build_index` last stored."""
+    New and replaced vectors join their nearest cells, and the entries of vectors and jobs that are
+    gone leave. That is one commit, so a stop leaves the index as it was. The cells are trained anew
+    only if the chunks have become so many that they need over four times as many cells.
+    """
     cells = Cells.from_frame(warehouse.read(INDEX_CELLS))
-    return StoredIndex(cells, warehouse.read(INDEX_VECTORS), warehouse.marks[_USUAL_PROBES])
+    settings = IndexSettings(**warehouse.marks[_SETTINGS])
+    if settings.model_name != model_name:
+        raise WrongModelError(f"the index is of model {settings.model_name}, not {model_name}")
+    index = StoredIndex(cells, warehouse.read(INDEX_VECTORS), settings)
+    return index if settings.reflects == _state(warehouse) else _updated(warehouse, index)
+
+
+def _updated(warehouse: Warehouse, index: StoredIndex) -> StoredIndex:
+    settings, vectors = index.settings, warehouse.read(JOB_EMBEDDINGS)
+    # The comparison reads and moves ids alone.
+    served = chunks.of_model(vectors, settings.model_name).join(
+        warehouse.read(SERVED_JOBS), "job_id", "left_semi"
+    )
+    wanted = _versioned(served).selectExpr(*_ENTRY, "true AS is_wanted")
+    held = index.vectors.selectExpr(*_ENTRY, "cell")
+    compared = wanted.join(held, _ENTRY, "full")
+    differences = materialize(compared.where("is_wanted IS NULL OR cell IS NULL"))
+    gone, absent = differences.where("is_wanted IS NULL"), differences.where("cell IS NULL")
+    arrivals = _entries(warehouse, settings.model_name, only=absent)
+
+    count = int(index.cells.sizes.sum()) + absent.count()
+    if 4 * len(index.cells) < Training().cells_for(count):
+        return build_index(warehouse, settings.model_name, settings.recall)
+    placed = materialize(index.cells.assign(arrivals))
+    added, removed = (_cell_sizes(rows, len(index.cells)) for rows in (placed, gone))
+    new = _by_cell_range(placed, added, settings.cells_per_folder)
+    if removed.any():
+        staying = index.vectors.join(gone.select(_ENTRY), _ENTRY, "left_anti")
+        change = warehouse.stage(replace(INDEX_VECTORS, new.unionByName(staying), _CELL_RANGE))
+        rows = change.rows
+    else:
+        change = warehouse.stage(append(INDEX_VECTORS, new, _CELL_RANGE))
+        rows = index.vectors.unionByName(change.rows)
+    cells = dataclasses.replace(index.cells, sizes=index.cells.sizes + added - removed)
+    changes = [change] if removed.any() or added.any() else []
+    return _commit(warehouse, StoredIndex(cells, rows, settings), *changes)
+
+
+def _commit(warehouse: Warehouse, index: StoredIndex, *changes: Change) -> StoredIndex:
+    """Measure the probes that the recall now takes, and commit them with the index."""
+    count, recall = int(index.cells.sizes.sum()), index.settings.recall
+    probes = index.probes_for(index.vectors, count, LARGEST_POOL, recall)
+    settings = dataclasses.replace(index.settings, usual_probes=probes, reflects=_state(warehouse))
+    centres = replace(INDEX_CELLS, index.cells.to_frame(warehouse.spark).coalesce(1))
+    warehouse.commit(*changes, centres, marks={_SETTINGS: asdict(settings)})
+    return dataclasses.replace(index, settings=settings)
+
+
+def _state(tables: Tables) -> str:
+    """A digest that changes with every commit to the vectors or to the served jobs."""
+    folders = repr([tables.parts(table) for table in (JOB_EMBEDDINGS, SERVED_JOBS)])
+    return hashlib.sha256(folders.encode()).hexdigest()
+
+
+def _versioned(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("version", F.xxhash64(*_VERSION))
+
+
+def _entries(tables: Tables, model_name: str, only: DataFrame | None = None) -> DataFrame:
+    """The searchable chunks as entries of the index: all, or `only` some."""
+    vectors = _versioned(tables.read(JOB_EMBEDDINGS))
+    if only is not None:
+        vectors = vectors.join(only, _ENTRY, "left_semi")
+    found = chunks.searchable(vectors, tables.read(SERVED_JOBS), model_name, carried=["version"])
+    return found.withColumn("embedding", pack("embedding"))
+
+
+def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
+    counted, sizes = rows.groupBy("cell").count().toArrow(), np.zeros(cells, np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
 
 
-def _by_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
-    """Neighbouring cells share files, so a probe skips most row groups. A huge cell is cut up."""
-    stripe = Stripes(cells.sizes, _ROWS_PER_STRIPE).one_of("cell", F.hash("job_id", "chunk_index"))
-    striped = vectors.withColumn("stripe", stripe).repartition("stripe")
-    return striped.drop("stripe").sortWithinPartitions("cell")
+def _by_cell_range(vectors: DataFrame, sizes: np.ndarray, cells_per_folder: int) -> DataFrame:
+    """Each task writes a run of neighbouring cells, in order. Only a huge cell is cut up."""
+    stripe = Stripes(sizes, ROWS_PER_FOLDER).one_of("cell", F.hash("job_id", "chunk_index"))
+    together = vectors.withColumn("stripe", stripe).repartition("stripe").drop("stripe")
+    ranged = together.withColumn(_CELL_RANGE, F.expr(f"int(cell div {cells_per_folder:d})"))
+    return ranged.sortWithinPartitions(_CELL_RANGE, "cell")

@@ -1,18 +1,23 @@
 """Take in landed feed responses, and keep the unreadable ones for a person to look at."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.feeds import FEEDS, Feed
 from rolemill.operators import feeds as parse
-from rolemill.sources.changes import replace
+from rolemill.schemas import INT, LONG, RAW_POSTINGS, TEXT, TIME, Table
+from rolemill.sources.changes import Change, replace
 from rolemill.sources.landing import read_landing_folder
 from rolemill.sources.warehouse import Warehouse
 
 CHECKED_RESPONSES = "checked_responses"
 UNREADABLE_RESPONSES = "unreadable_responses"
+LANDED_POSTINGS = Table(
+    "landed_postings",
+    dict(RAW_POSTINGS.columns, ingested_at=TIME, payload_id=LONG, item_index=INT, file=TEXT),
+)
 
 
 def check_responses(
@@ -27,8 +32,25 @@ def check_responses(
     return checked.rows.drop("body")
 
 
+def stage_postings(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    outcomes: DataFrame,
+    table: Table,
+    write: Callable[[Table | str, DataFrame], Change] = replace,
+) -> list[Change]:
+    """Stage the `postings_and_failures` of responses: postings for `table`, then the unreadable."""
+    destination = F.when(F.col("status") == "ok", table.name).otherwise(UNREADABLE_RESPONSES)
+    return warehouse.stage_together(
+        outcomes.withColumn("table", destination),
+        write(table, outcomes),
+        write(UNREADABLE_RESPONSES, outcomes.selectExpr(*responses.columns, "status")),
+    )
+
+
 def ingest_files(warehouse: Warehouse, path: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The postings of a landing folder, each with its `file`. Unreadable files are set aside."""
+    """Store and return the postings of a landing folder. Unreadable files are set aside."""
     responses = read_landing_folder(warehouse.spark, path, feeds)
-    warehouse.commit(replace(UNREADABLE_RESPONSES, parse.unreadable_responses(responses, feeds)))
-    return parse.to_postings(responses, feeds)
+    outcomes = parse.postings_and_failures(responses, feeds)
+    warehouse.commit(*stage_postings(warehouse, responses, outcomes, LANDED_POSTINGS))
+    return warehouse.read(LANDED_POSTINGS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolemill.operators import profiles
 from rolemill.operators.history import TRACKED_ACTIONS
-from rolemill.operators.ids import IdRange, with_new_ids
+from rolemill.operators.ids import IdRange
 from rolemill.operators.skew import lookup
 from rolemill.schemas import (
     APPLICATIONS,
@@ -31,21 +31,19 @@ DELETED_ROWS = "deleted_rows"
 
 OWNED_TABLES = (SKILLS, SAVED_JOBS, APPLICATIONS, CONTACTS)
 
-_ID_RANGE = "profile_ids"
+_LAST_ID = "last_profile_id"
 
 
-def _id_range(warehouse: Warehouse) -> IdRange:
-    """Ids for new profiles. Rows of a profile that is gone must not find a new owner."""
-    if _ID_RANGE in warehouse.marks:
-        return IdRange(warehouse.marks[_ID_RANGE])
-    tables = filter(warehouse.exists, (PROFILES, *OWNED_TABLES))
-    return IdRange.unused_by(*(warehouse.read(table).select("profile_id") for table in tables))
+def _profile_ids(warehouse: Warehouse) -> IdRange:
+    """Ids for new profiles. Neither the id nor the rows of a deleted one may find a new owner."""
+    tables = filter(warehouse.is_written, (PROFILES, *OWNED_TABLES))
+    stored = (warehouse.read(table).select("profile_id") for table in tables)
+    return IdRange.unused_by(*stored, above=warehouse.marks.get(_LAST_ID, 0))
 
 
 def _new_skills(warehouse: Warehouse, written: DataFrame) -> DataFrame:
-    key = ["profile_id", "normalized_skill"]
-    used = warehouse.read_every_version(SKILLS)
-    return with_new_ids(profiles.skill_rows(written), "skill_id", key, used)
+    ids = IdRange.unused_by(warehouse.read(SKILLS).select("skill_id"))
+    return profiles.skill_rows(written).withColumn("skill_id", ids.next_id())
 
 
 def save_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -54,12 +52,12 @@ def save_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     Requests that were applied before are skipped. Returns the others, each with its `profile_id`.
     """
     warehouse.create_missing(PROFILES, SKILLS, SAVE_LOG)
-    ids = _id_range(warehouse)
     saves = profiles.requests_to(PROFILE_REQUESTS.conform(requests), "save")
     seen = warehouse.read(SAVE_LOG, matching=saves.select("request_id"))
     stored = warehouse.read(PROFILES, matching=saves.select("profile_id"))
-    resolved = profiles.resolve_saves(saves.join(seen, "request_id", "left_anti"), stored, ids)
-    log = warehouse.stage(append(SAVE_LOG, resolved.selectExpr(*SAVE_LOG.columns).distinct()))
+    unseen = saves.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
+    numbered, last_id = _profile_ids(warehouse).number(profiles.resolve_saves(unseen, stored))
+    resolved = numbered.withColumn("profile_id", F.expr("if(is_new, new_id, profile_id)"))
 
     written = materialize(profiles.saved_profiles(resolved))
     replaced = written.where("NOT is_new").select("profile_id")
@@ -69,12 +67,12 @@ def save_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         old_skills.select("skill_id"), allowMissingColumns=True
     )
     warehouse.commit(
-        log,
+        append(SAVE_LOG, resolved),
         merge(PROFILES, written),
         merge(SKILLS, skill_edits, delete_when=F.isnull("profile_id")),
-        marks={_ID_RANGE: ids.start},
+        marks={_LAST_ID: last_id},
     )
-    return log.rows
+    return SAVE_LOG.conform(resolved)
 
 
 def ensure_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -83,16 +81,17 @@ def ensure_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     Returns each request's `profile_id` and, if this run created it, the `creator_id` request.
     """
     warehouse.create_missing(PROFILES, SKILLS)
-    ids = _id_range(warehouse)
     ensures = profiles.requests_to(PROFILE_REQUESTS.conform(requests), "ensure")
-    resolved = materialize(profiles.resolve_names(ensures, warehouse.read(PROFILES), ids))
+    distinct = ensures.drop("profile_id").dropDuplicates(["request_id"])
+    named, last_id = _profile_ids(warehouse).number(profiles.with_body_fields(distinct))
+    resolved = materialize(profiles.resolve_names(named, warehouse.read(PROFILES)))
     created = resolved.where("request_id = creator_id").selectExpr(
         "*", "ts AS created_at", "ts AS updated_at"
     )
     warehouse.commit(
         append(PROFILES, created),
         append(SKILLS, _new_skills(warehouse, created)),
-        marks={_ID_RANGE: ids.start},
+        marks={_LAST_ID: last_id},
     )
     return resolved.select("request_id", "display_name", "profile_id", "creator_id")
 
@@ -100,7 +99,8 @@ def ensure_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 def delete_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Delete profiles with all that they own, in one commit, and list the removed rows.
 
-    The assistant's audit log keeps its rows, without the profile.
+    The tables are written anew, so their live files hold nothing of those profiles. The
+    assistant's audit log keeps its rows, without the profile.
     """
     asked = profiles.requests_to(PROFILE_REQUESTS.conform(requests), "delete").select("profile_id")
     doomed = asked.distinct().join(warehouse.read(PROFILES), "profile_id", "left_semi")
@@ -122,7 +122,7 @@ def delete_profiles(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     if warehouse.exists(TRACKED_ACTIONS):
         anonymous = owned(TRACKED_ACTIONS).withColumn("profile_id", F.lit(None).cast(LONG))
         changes.append(merge(TRACKED_ACTIONS, anonymous))
-    warehouse.commit(report, *changes)
+    warehouse.commit(report, *changes, marks={_LAST_ID: _profile_ids(warehouse).start - 1})
     return report.rows.drop("job_id")
 
 

@@ -1,14 +1,14 @@
-"""The scheduled refresh: curate the feeds, publish gold and bring the vectors in step."""
+"""The scheduled refresh: curate the feeds, publish gold, and bring vectors and index in step."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rolemill.operators.chunks import edited_jobs
-from rolemill.plans import embed
+from rolemill.plans import embed, index
 from rolemill.plans.curate import curate_responses
 from rolemill.plans.publish import publish_snapshot
-from rolemill.schemas import GOLD, JOB_EMBEDDINGS, OPERATIONAL_TABLES, SERVED_JOBS
+from rolemill.schemas import GOLD, OPERATIONAL_TABLES, SERVED_JOBS
 from rolemill.sources.warehouse import Warehouse
 
 _PROGRESS = "refresh"
@@ -23,11 +23,14 @@ def refresh_serving(
     stopped anywhere is completed by starting it again under the same id.
     """
     warehouse.create_missing(*OPERATIONAL_TABLES)
+    served_jobs = partial(warehouse.read, SERVED_JOBS.name)
     stages = {
         "curate": lambda: curate_responses(warehouse, responses, run_id),
         "publish": lambda: publish_snapshot(warehouse, warehouse.read(GOLD)),
-        "embed": lambda: _align_vectors(warehouse, model, now),
+        "embed": lambda: embed.align_vectors(warehouse, served_jobs(), model, now),
     }
+    if index.indexed_model(warehouse) == model.name:
+        stages["index"] = lambda: index.current_index(warehouse, model.name)
     finished = warehouse.marks.get(_PROGRESS, {}).get(run_id, [])
     remaining = [name for name in stages if name not in finished]
     for name in remaining:
@@ -35,13 +38,3 @@ def refresh_serving(
         finished = [*finished, name]
         warehouse.commit(marks={_PROGRESS: {run_id: finished}})
     return remaining
-
-
-def _align_vectors(warehouse: Warehouse, model: embed.Model, now: datetime) -> None:
-    """Most jobs are fetched again unchanged, so only new and edited ones are encoded."""
-    jobs = warehouse.read(SERVED_JOBS.name)
-    if warehouse.is_written(JOB_EMBEDDINGS):
-        embed.remove_orphans(warehouse, jobs)
-        edited = edited_jobs(jobs, warehouse.read(JOB_EMBEDDINGS), model.name, model.chunking)
-        embed.embed_again(warehouse, edited, model, now)
-    embed.embed_pending(warehouse, jobs, model, now)

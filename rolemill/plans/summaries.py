@@ -8,7 +8,7 @@ from pyspark.sql.types import BinaryType, DateType
 
 from rolemill.operators.monitoring import combine_sketches, daily_sketches
 from rolemill.schemas import LONG, TEXT, Table
-from rolemill.sources.changes import merge
+from rolemill.sources.changes import append
 from rolemill.sources.tables import Tables
 from rolemill.sources.warehouse import Warehouse
 
@@ -20,14 +20,21 @@ DAILY_SKETCHES = Table(
         records=LONG,
         job_sketch=BinaryType(),
         identity_sketch=BinaryType(),
+        run_id=TEXT,
     ),
-    key=("source", "ingest_day"),
 )
 
 
-def summarize_days(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Store summaries of the days that `records` hold in full, and return all stored ones."""
-    warehouse.commit(merge(DAILY_SKETCHES, daily_sketches(records)))
+def summarize_days(warehouse: Warehouse, records: DataFrame, run_id: str) -> DataFrame:
+    """Add a batch of records to the summaries of their days, and return all stored summaries.
+
+    Each batch keeps its own rows, which are combined when they are read, so a late batch adds to
+    its days. A `run_id` that was summarized before adds nothing.
+    """
+    warehouse.create_missing(DAILY_SKETCHES)
+    if warehouse.read(DAILY_SKETCHES).where(F.col("run_id") == run_id).isEmpty():
+        sketches = daily_sketches(records).withColumn("run_id", F.lit(run_id))
+        warehouse.commit(append(DAILY_SKETCHES, sketches))
     return warehouse.read(DAILY_SKETCHES)
 
 

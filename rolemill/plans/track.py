@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rolemill.operators import commands as checks
 from rolemill.operators import history, tracker
@@ -33,19 +34,20 @@ TRACKER_TABLES = (SAVED_JOBS, APPLICATIONS, INTERVIEW_NOTES, AGENT_ACTION_LOG)
 # The numbers of all commands that have been applied or rejected.
 SEEN_COMMANDS = Table("seen_commands", dict(seq=LONG))
 
-_ID_RANGE = "tracker_ids"
+_LAST_ID = "last_tracker_id"
 
 
 class Batch:
     """What the effects of some commands share. Each part is worked out when first needed.
 
-    `writes` are the commands after `check_writes`, which is all that saves and moves need.
+    `writes` are the commands after `check_writes`, which is all that saves and moves need. They are
+    stored with an unused `new_id` each, so that all effects agree on the ids of new rows.
     """
 
     def __init__(self, warehouse: Warehouse, commands: DataFrame, writes: DataFrame) -> None:
         self.warehouse = warehouse
         self.commands = commands
-        self.writes = writes
+        self.writes, self.last_id = _unused_ids(warehouse).number(writes)
 
     @cached_property
     def checked(self) -> DataFrame:
@@ -61,22 +63,12 @@ class Batch:
 
     @cached_property
     def applications(self) -> DataFrame:
-        """Likewise for applications. Several effects read them, so patches are applied once."""
-        stored = _named_by(self.commands, self.warehouse, TRACKED_APPLICATIONS, PAIR)
-        return materialize(stored) if self.warehouse.parts(APPLICATIONS).patches else stored
-
-    @cached_property
-    def ids(self) -> IdRange:
-        """The ids of rows that commands create, chosen once to be clear of all stored ones."""
-        if _ID_RANGE in self.warehouse.marks:
-            return IdRange(self.warehouse.marks[_ID_RANGE])
-        # A note may point to an application that is gone, and must not find a new one in its place.
-        columns = [*((t, t.id_column) for t in TRACKER_TABLES), (INTERVIEW_NOTES, "application_id")]
-        return IdRange.unused_by(*(self.warehouse.read(t).select(name) for t, name in columns))
+        """Likewise for applications."""
+        return _named_by(self.commands, self.warehouse, TRACKED_APPLICATIONS, PAIR)
 
     def commit(self, *changes: Change) -> None:
-        """Commit changes together with the range of ids that they use."""
-        self.warehouse.commit(*changes, marks={_ID_RANGE: self.ids.start})
+        """Commit changes together with the highest id that they may have used."""
+        self.warehouse.commit(*changes, marks={_LAST_ID: self.last_id})
 
 
 Effect = Callable[[Batch], Change]
@@ -84,24 +76,23 @@ Effect = Callable[[Batch], Change]
 
 def save_bookmarks(batch: Batch) -> Change:
     """Upsert the bookmarks of accepted saves."""
-    rows = tracker.updated_bookmarks(batch.bookmarks, batch.writes, batch.ids)
-    return merge(TRACKED_BOOKMARKS, rows)
+    return merge(TRACKED_BOOKMARKS, tracker.updated_bookmarks(batch.bookmarks, batch.writes))
 
 
 def move_applications(batch: Batch) -> Change:
     """Upsert the applications of accepted stage moves."""
-    rows = tracker.updated_applications(batch.applications, batch.writes, batch.ids)
+    rows = tracker.updated_applications(batch.applications, batch.writes)
     return merge(TRACKED_APPLICATIONS, rows)
 
 
 def append_notes(batch: Batch) -> Change:
     """Append accepted notes to their applications."""
-    return append(TRACKED_NOTES, tracker.new_notes(batch.checked, batch.ids))
+    return append(TRACKED_NOTES, tracker.new_notes(batch.checked))
 
 
 def log_agent_actions(batch: Batch) -> Change:
     """Append the assistant's accepted commands to its audit log."""
-    return append(TRACKED_ACTIONS, history.audit_rows(batch.applications, batch.checked, batch.ids))
+    return append(TRACKED_ACTIONS, history.audit_rows(batch.applications, batch.checked))
 
 
 def report_rejected(batch: Batch) -> Change:
@@ -123,13 +114,25 @@ def apply_commands(
     """
     warehouse.create_missing(*TRACKER_TABLES, SEEN_COMMANDS)
     sent = checks.understood(TRACKER_COMMANDS.conform(commands))
-    seen = _named_by(sent, warehouse, SEEN_COMMANDS, ["seq"])
-    unseen = sent.distinct().join(seen, "seq", "left_anti")
-    batch = Batch(warehouse, sent, materialize(_checked_writes(warehouse, unseen, sent)))
+    batch = Batch(warehouse, sent, _checked_writes(warehouse, unseen(warehouse, sent), sent))
     batch.commit(append(SEEN_COMMANDS, batch.writes), *(effect(batch) for effect in effects))
     return batch.checked
 
 
+def unseen(tables: Tables, commands: DataFrame, log: Table = SEEN_COMMANDS) -> DataFrame:
+    """Each command once, unless its `seq` is in the log.
+
+    Only the log's files that overlap the batch's range of numbers are read, so a batch doesn't
+    cost more as the log grows.
+    """
+    distinct = commands.dropDuplicates(["seq"])
+    if not tables.is_written(log):
+        return distinct
+    lowest, highest = commands.selectExpr("min(seq)", "max(seq)").first()
+    nearby = tables.read(log).where(F.col("seq").between(lowest, highest))
+    return distinct.join(nearby, "seq", "left_anti")
+
+
 def apply_saves(warehouse: Warehouse, commands: DataFrame) -> None:
     """Apply only the saves. Repeating one changes nothing, so they needn't be remembered."""
     _apply_repeatable(warehouse, commands.where("action = 'save'"), save_bookmarks)
@@ -153,6 +156,13 @@ def _apply_repeatable(warehouse: Warehouse, commands: DataFrame, effect: Effect)
     batch.commit(effect(batch))
 
 
+def _unused_ids(warehouse: Warehouse) -> IdRange:
+    # A note may point to an application that is gone, and must not find a new one in its place.
+    columns = [*((t, t.id_column) for t in TRACKER_TABLES), (INTERVIEW_NOTES, "application_id")]
+    stored = (warehouse.read(t).select(name) for t, name in columns if warehouse.is_written(t))
+    return IdRange.unused_by(*stored, above=warehouse.marks.get(_LAST_ID, 0))
+
+
 def _checked_writes(tables: Tables, chosen: DataFrame, sent: DataFrame) -> DataFrame:
     jobs = _named_by(sent, tables, SERVED_JOBS, ["job_id"])
     profiles = _named_by(sent, tables, PROFILES, ["profile_id"])

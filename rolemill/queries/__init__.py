@@ -1,6 +1,7 @@
 """Named queries: each takes a session and a folder of tables, and returns one flat table.
 
-Those that change tables work on a private copy in the shared scratch folder and return what they
-wrote. Lists are joined into text, so that results can go straight into a CSV file or a sheet.
+Those that write take a `target`, the root of a warehouse where their tables and their reports of
+rejected rows can be read afterwards. Without one they write to the shared scratch folder, as a dry
+run. Lists are joined into text, so that results can go straight into a CSV file or a sheet.
 Beside each module, `<module>_sql` states the same results in DuckDB's SQL, for the tests.
 """

@@ -27,11 +27,12 @@ from rolemill.schemas import (
 from rolemill.sources.inputs import open_tables, working_copy
 
 
-def _after_saves(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def _after_saves(spark: SparkSession, data_dir: str, table: Table, target: str | None) -> DataFrame:
     """A table after all saves. `ref_id` is the stored profile's id or the inserting request's."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, PROFILES, SKILLS)
-    inserts = requests.save_profiles(warehouse, tables.read(PROFILE_REQUESTS)).where("is_new")
+    warehouse = working_copy(tables, PROFILES, SKILLS, target=target)
+    requests.save_profiles(warehouse, tables.read(PROFILE_REQUESTS))
+    inserts = warehouse.read(requests.SAVE_LOG).where("is_new")
     traced = lookup(warehouse.read(table), inserts, "profile_id", salt_by=table.id_column)
     return traced.withColumns(
         {"is_new": F.isnotnull("request_id"), "ref_id": F.coalesce("request_id", "profile_id")}
@@ -53,21 +54,22 @@ def profiles_with_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The profiles after all saves: known ones replaced, the others inserted under new ids."""
-    saved = _after_saves(spark, data_dir, PROFILES)
+    saved = _after_saves(spark, data_dir, PROFILES, target)
     return flat(saved, f"is_new ref_id {' '.join(PROFILES.columns)}")
 
 
-def replace_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_skills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The skills after all saves: each saved profile has the cleaned list of its last one."""
-    return flat(_after_saves(spark, data_dir, SKILLS), "is_new ref_id normalized_skill skill_name")
+    saved = _after_saves(spark, data_dir, SKILLS, target)
+    return flat(saved, "is_new ref_id normalized_skill skill_name")
 
 
-def ensure_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensure_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Get or create a profile for each requested display name, and say which happened."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, PROFILES, SKILLS)
+    warehouse = working_copy(tables, PROFILES, SKILLS, target=target)
     return requests.ensure_profiles(warehouse, tables.read(PROFILE_REQUESTS)).selectExpr(
         "request_id",
         "display_name",
@@ -77,10 +79,10 @@ def ensure_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_delete(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delete the requested profiles with all that they own, and list the removed rows."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, *OPERATIONAL_TABLES)
+    warehouse = working_copy(tables, *OPERATIONAL_TABLES, target=target)
     return requests.delete_profiles(warehouse, tables.read(PROFILE_REQUESTS))
 
 

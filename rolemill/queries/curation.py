@@ -1,14 +1,27 @@
 """Queries that score and deduplicate records, and the curation runs."""
 
+import uuid
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rolemill.functions.times import parse_iso
 from rolemill.operators import curation
 from rolemill.operators.scoring import with_quality, with_skills
 from rolemill.plans import curate
 from rolemill.plans.increments import curate_by_month
-from rolemill.queries.common import RUN_ID, curated_silver, flat, read_texts, report_frame
+from rolemill.queries.common import (
+    PERIOD_START,
+    RUN_ID,
+    curated_silver,
+    flat,
+    read_texts,
+    report_frame,
+)
 from rolemill.schemas import FEED_PAYLOADS, GOLD, RAW_POSTINGS
-from rolemill.sources.inputs import open_tables, scratch_warehouse
+from rolemill.sources.inputs import open_tables, open_target
 from rolemill.streaming.feeds import curate_arrivals
 from rolemill.streaming.runner import replay
 
@@ -65,29 +78,73 @@ def rejected_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.rejections(read_texts(spark, data_dir, RAW_POSTINGS))
 
 
-def curate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_postings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write bronze, silver and gold from normalized records, and report the run's counts."""
     records = open_tables(spark, data_dir).read_as_stored(RAW_POSTINGS)
-    report = curate.curate_records(scratch_warehouse(spark), records, RUN_ID)
+    report = curate.curate_records(open_target(spark, target), records, RUN_ID)
     return report_frame(spark, report)
 
 
-def curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_layers(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    first_run_at: datetime = PERIOD_START,
+    target: str | None = None,
+) -> DataFrame:
+    """What SQL users read under the layers' stable names after each of two curation runs.
+
+    The first run takes the records from before `first_run_at`, if there are any, and the second all
+    of them. A reader's own view of gold, defined after the first run, follows the second.
+    """
+    database = database or f"layers_{uuid.uuid4().hex}"
+    warehouse, records = open_target(spark, target), open_tables(spark, data_dir).read(RAW_POSTINGS)
+    early = records.where(parse_iso(F.col("ingested_at")) < first_run_at)
+
+    curate.curate_to_catalog(warehouse, records if early.isEmpty() else early, database, "run-1")
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {database}.data_ai_jobs"
+        f" AS SELECT * FROM {database}.gold_jobs WHERE is_data_ai_role"
+    )
+    first = _read_by_name(spark, database, "run-1")
+    curate.curate_to_catalog(warehouse, records, database, "run-2")
+    return first.union(_read_by_name(spark, database, "run-2"))
+
+
+def _read_by_name(spark: SparkSession, database: str, run_id: str) -> DataFrame:
+    """Counts of what the names stand for now. A later run doesn't change this frame."""
+    layers = (
+        spark.table(f"{database}.{name}").selectExpr(
+            f"'{run_id}' AS run_id",
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            "count(DISTINCT job_id) AS job_ids",
+            f"count_if({name}.run_id = '{run_id}') AS current_rows",
+            "max(ingested_at) AS last_ingested_at",
+        )
+        for name in (*curate.LAYER_VIEWS, "data_ai_jobs")
+    )
+    return reduce(DataFrame.union, layers)
+
+
+def curate_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write bronze, silver and gold from feed responses, and return gold."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_target(spark, target)
     curate.curate_responses(warehouse, open_tables(spark, data_dir).read(FEED_PAYLOADS), RUN_ID)
     return flat(warehouse.read(GOLD), _GOLD_COLUMNS)
 
 
-def incremental_curation(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_curation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge the records into silver and gold month by month, and report what each run changed."""
     records = read_texts(spark, data_dir, RAW_POSTINGS)
-    return curate_by_month(scratch_warehouse(spark), records, RUN_ID)
+    return curate_by_month(open_target(spark, target), records, RUN_ID)
 
 
-def stream_curation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The gold table after all records have arrived as a stream."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_target(spark, target)
     records = replay(open_tables(spark, data_dir), RAW_POSTINGS, warehouse)
     curate_arrivals(warehouse, records, RUN_ID).awaitTermination()
     return flat(warehouse.read(GOLD), _GOLD_COLUMNS)

@@ -1,5 +1,7 @@
 """Queries that compose, cut, encode and look after the vectors of served jobs."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,15 @@ from rolemill.queries.common import (
 from rolemill.rules import Chunking
 from rolemill.schemas import JOB_EMBEDDINGS, SEARCH_REQUESTS, SERVED_JOBS
 from rolemill.sizing import spread
-from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
+from rolemill.sources.inputs import open_tables, open_target, working_copy
 from rolemill.sources.tables import Tables
 from rolemill.streaming.runner import replay
 from rolemill.streaming.vectors import embed_arrivals
 
 
 def _is_added(before: Tables) -> Column:
-    """New ids lie above all stored ones, so the added rows are found without a join."""
-    highest = before.read(JOB_EMBEDDINGS).selectExpr("greatest(max(embedding_id), 0)").first()[0]
-    return F.col("embedding_id") > highest
+    """New ids lie in a range that no stored one does, so added rows are found without a join."""
+    return embed.unused_ids(before).holds("embedding_id")
 
 
 def _added_vectors(before: Tables, after: Tables) -> DataFrame:
@@ -72,32 +73,43 @@ def embed_pending(
     encoder: Encoder = HashingEncoder(),
     chunking: Chunking = Chunking(),
     limit: int | None = None,
+    as_of: datetime = PERIOD_END,
+    target: str | None = None,
 ) -> DataFrame:
     """Embed the served jobs that have no vectors of the current model; return the added rows."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, JOB_EMBEDDINGS)
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, target=target)
     model = embed.Model(CURRENT_MODEL, encoder, chunking)
-    embed.embed_pending(warehouse, tables.read(SERVED_JOBS), model, PERIOD_END, limit)
+    embed.embed_pending(warehouse, tables.read(SERVED_JOBS), model, as_of, limit)
     return _added_vectors(tables, warehouse)
 
 
 def embedding_run_summary(
-    spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder = HashingEncoder(),
+    as_of: datetime = PERIOD_END,
+    target: str | None = None,
 ) -> DataFrame:
     """Embed the pending jobs as `embed_pending` does, and return the run's one-row report."""
     tables = open_tables(spark, data_dir)
-    warehouse, model = working_copy(tables, JOB_EMBEDDINGS), embed.Model(CURRENT_MODEL, encoder)
-    report = embed.embed_pending(warehouse, tables.read(SERVED_JOBS), model, PERIOD_END)
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, target=target)
+    model = embed.Model(CURRENT_MODEL, encoder)
+    report = embed.embed_pending(warehouse, tables.read(SERVED_JOBS), model, as_of)
     return report_frame(spark, report)
 
 
 def embed_chunks(
-    spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder = HashingEncoder(),
+    as_of: datetime = PERIOD_END,
+    target: str | None = None,
 ) -> DataFrame:
     """Encode and store all served jobs under the next model, as when the encoder is changed."""
-    warehouse = scratch_warehouse(spark)
-    jobs = read_texts(spark, data_dir, SERVED_JOBS)
-    embed.embed_pending(warehouse, jobs, embed.Model(NEXT_MODEL, encoder), PERIOD_END)
+    warehouse = open_target(spark, target)
+    jobs = open_tables(spark, data_dir).read(SERVED_JOBS.name)
+    embed.embed_pending(warehouse, jobs, embed.Model(NEXT_MODEL, encoder), as_of)
     return flat(warehouse.read(JOB_EMBEDDINGS), "job_id chunk_index model_name embedding")
 
 
@@ -111,13 +123,17 @@ def embed_queries(
 
 
 def upsert_embeddings(
-    spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder = HashingEncoder(),
+    as_of: datetime = PERIOD_END,
+    target: str | None = None,
 ) -> DataFrame:
     """The vector table after embedding outdated jobs again, with each row's outcome."""
     tables = open_tables(spark, data_dir)
     jobs, stored = tables.read(SERVED_JOBS), tables.read(JOB_EMBEDDINGS)
-    warehouse = working_copy(tables, JOB_EMBEDDINGS)
-    embed.embed_outdated(warehouse, jobs, embed.Model(CURRENT_MODEL, encoder), PERIOD_END)
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, target=target)
+    embed.embed_outdated(warehouse, jobs, embed.Model(CURRENT_MODEL, encoder), as_of)
 
     redone = chunks.outdated_jobs(jobs, stored, CURRENT_MODEL).select(
         "job_id", F.lit(CURRENT_MODEL).alias("model_name"), F.lit(True).alias("is_redone")
@@ -134,11 +150,14 @@ def upsert_embeddings(
 
 
 def stream_embeddings(
-    spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder = HashingEncoder(),
+    target: str | None = None,
 ) -> DataFrame:
     """The vectors that were added while all served jobs arrived as a stream."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, JOB_EMBEDDINGS)
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, target=target)
     model = embed.Model(CURRENT_MODEL, encoder)
     embed_arrivals(warehouse, replay(tables, SERVED_JOBS, warehouse), model).awaitTermination()
     return _added_vectors(tables, warehouse)
@@ -155,8 +174,10 @@ def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.coverage(tables.read(JOB_EMBEDDINGS), tables.read(SERVED_JOBS))
 
 
-def prune_vectors(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
+def prune_vectors(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, target: str | None = None
+) -> DataFrame:
     """Remove the vectors that search can never return, and list them with the reason."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, JOB_EMBEDDINGS)
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, target=target)
     return embed.prune_vectors(warehouse, tables.read(SERVED_JOBS), model_name)

@@ -8,7 +8,7 @@ from rolemill.operators import feeds
 from rolemill.plans import ingest
 from rolemill.queries.common import RUN_ID, flat, read_texts
 from rolemill.schemas import FEED_PAYLOADS, RAW_POSTINGS
-from rolemill.sources.inputs import open_tables, scratch_warehouse
+from rolemill.sources.inputs import open_tables, open_target
 from rolemill.streaming import feeds as streams
 from rolemill.streaming.runner import replay
 
@@ -21,10 +21,10 @@ def _items(spark: SparkSession, data_dir: str, columns: str, *wanted: Feed) -> D
     return flat(counted, f"payload_id item_index {columns}")
 
 
-def read_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed_payloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each response's status and what it holds. Unreadable ones are set aside with their body."""
     responses = read_texts(spark, data_dir, FEED_PAYLOADS)
-    checked = ingest.check_responses(scratch_warehouse(spark), responses)
+    checked = ingest.check_responses(open_target(spark, target), responses)
     return flat(checked, "payload_id source status elements records")
 
 
@@ -64,15 +64,17 @@ def clean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _items(spark, data_dir, "tags tag_count", ARRAY_FEED)
 
 
-def ingest_feed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_feed_files(
+    spark: SparkSession, landing_dir: str, target: str | None = None
+) -> DataFrame:
     """The postings in a landing folder of response files. Unreadable files are reported by name."""
-    postings = ingest.ingest_files(scratch_warehouse(spark), landing_dir)
+    postings = ingest.ingest_files(open_target(spark, target), landing_dir)
     return flat(postings, "payload_id item_index job_id company title location")
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The bronze table after all responses have arrived as a stream."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_target(spark, target)
     responses = replay(open_tables(spark, data_dir), FEED_PAYLOADS, warehouse)
     streams.ingest_responses(warehouse, responses, RUN_ID).awaitTermination()
     return flat(
@@ -82,9 +84,9 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Hourly counts per feed after all responses have arrived as a stream."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_target(spark, target)
     responses = replay(open_tables(spark, data_dir), FEED_PAYLOADS, warehouse)
     streams.watch_feed_health(warehouse, responses).awaitTermination()
     return warehouse.read(streams.FEED_HEALTH)

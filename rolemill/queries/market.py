@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemill.learning import activity, match_weights, salary
 from rolemill.operators import families, monitoring, versions
 from rolemill.plans.summaries import summarize_days
-from rolemill.queries.common import flat, jobs_and_own_skills, picked_jobs, read_texts
+from rolemill.queries.common import RUN_ID, flat, jobs_and_own_skills, picked_jobs, read_texts
 from rolemill.schemas import APPLICATIONS, PROFILES, RAW_POSTINGS, SERVED_JOBS
-from rolemill.sources.inputs import open_tables, scratch_warehouse
+from rolemill.sources.inputs import open_tables, open_target
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,11 @@ def posting_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.posting_families(_records(spark, data_dir))
 
 
-def approx_active_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_postings(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Estimated distinct listings and adverts over trailing weeks, from stored daily sketches."""
-    sketches = summarize_days(scratch_warehouse(spark), _records(spark, data_dir))
+    sketches = summarize_days(open_target(spark, target), _records(spark, data_dir), RUN_ID)
     return monitoring.trailing_activity(sketches)
 
 
@@ -49,18 +51,20 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.salary_quantiles(read_texts(spark, data_dir, SERVED_JOBS))
 
 
-def fit_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_match_weights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How much skill overlap and quality matter to outcomes, as a check on the set weights."""
     tables = open_tables(spark, data_dir)
     return match_weights.fit_match_weights(
-        scratch_warehouse(spark), tables.read(APPLICATIONS), *jobs_and_own_skills(tables)
+        open_target(spark, target), tables.read(APPLICATIONS), *jobs_and_own_skills(tables)
     )
 
 
-def estimate_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_salary(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """An estimate of each served job's pay, learned from the other jobs that state theirs."""
     jobs = read_texts(spark, data_dir, SERVED_JOBS)
-    return salary.estimate_salaries(scratch_warehouse(spark), jobs)
+    return salary.estimate_salaries(open_target(spark, target), jobs)
 
 
 def recommend_from_activity(spark: SparkSession, data_dir: str) -> DataFrame:

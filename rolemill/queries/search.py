@@ -1,13 +1,18 @@
 """Queries that search the served jobs by their vectors."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemill import rules
-from rolemill.functions.encoders import Encoder, HashingEncoder, encode
+from rolemill.functions.encoders import Encoder, HashingEncoder
 from rolemill.functions.text import or_empty
 from rolemill.operators import chunks, neighbours, search
-from rolemill.plans.index import StoredIndex, build_index
+from rolemill.operators.curation import to_gold
+from rolemill.plans import embed, publish
+from rolemill.plans.index import StoredIndex, build_index, current_index, indexed_model
 from rolemill.plans.search import (
     REJECTED_REQUESTS,
     Answers,
@@ -16,15 +21,15 @@ from rolemill.plans.search import (
     indexed_retrieval,
     searchable_chunks,
 )
-from rolemill.queries.common import CURRENT_MODEL, flat
+from rolemill.queries.common import CURRENT_MODEL, FIRST_INDEX_BUILD, curated_silver, flat
 from rolemill.rules import AGENT, WEB, Channel
 from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SAVED_JOBS, SEARCH_REQUESTS, SERVED_JOBS
-from rolemill.sizing import spread
-from rolemill.sources.changes import replace
-from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
+from rolemill.sources.changes import append, replace
+from rolemill.sources.inputs import open_tables, open_target, working_copy
 from rolemill.sources.scratch import materialize
 from rolemill.sources.tables import Tables
-from rolemill.streaming.runner import replay
+from rolemill.sources.warehouse import Warehouse
+from rolemill.streaming.runner import replay, utc_now
 from rolemill.streaming.vectors import STANDING_MATCHES, follow_standing_searches
 
 _EXPLAINED_MATCH = (
@@ -43,15 +48,17 @@ def _exact_answers(tables: Tables, model_name: str, channel: Channel) -> Answers
     return answer_requests(tables, tables.read(SEARCH_REQUESTS), retrieve, channel)
 
 
-def _exact_matches(tables: Tables, model_name: str, channel: Channel) -> DataFrame:
-    """The matches of one channel's requests, after writing out the rejected ones."""
-    answers = _exact_answers(tables, model_name, channel)
-    scratch_warehouse(tables.spark).commit(replace(REJECTED_REQUESTS, answers.rejected))
+def _reported(answers: Answers, warehouse: Warehouse) -> DataFrame:
+    """The matches, after the rejected requests have been written to the warehouse."""
+    warehouse.commit(replace(REJECTED_REQUESTS, answers.rejected))
     return answers.matches
 
 
-def _index(tables: Tables, model_name: str) -> StoredIndex:
-    return build_index(scratch_warehouse(tables.spark), searchable_chunks(tables, model_name))
+def _indexed(tables: Tables, model_name: str, target: str | None) -> tuple[Warehouse, StoredIndex]:
+    """The target and its index, which is built only if the target has none yet."""
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, SERVED_JOBS, target=target)
+    provide = current_index if indexed_model(warehouse) else build_index
+    return warehouse, provide(warehouse, model_name)
 
 
 def prepare_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +93,21 @@ def match_score_agent(
     return flat(_exact_answers(open_tables(spark, data_dir), model_name, AGENT).scored, _SCORED_HIT)
 
 
-def search_jobs(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
+def search_jobs(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, target: str | None = None
+) -> DataFrame:
     """The best jobs for each web request by similarity, skills and quality, with the reasons."""
-    return flat(_exact_matches(open_tables(spark, data_dir), model_name, WEB), _EXPLAINED_MATCH)
+    answers = _exact_answers(open_tables(spark, data_dir), model_name, WEB)
+    return flat(_reported(answers, open_target(spark, target)), _EXPLAINED_MATCH)
 
 
 def search_jobs_agent(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, target: str | None = None
 ) -> DataFrame:
     """The best jobs for each request of the assistant, in its compact form."""
     preview = F.substring(or_empty("description_text"), 1, rules.AGENT_PREVIEW_LENGTH)
-    matches = _exact_matches(open_tables(spark, data_dir), model_name, AGENT)
+    answers = _exact_answers(open_tables(spark, data_dir), model_name, AGENT)
+    matches = _reported(answers, open_target(spark, target))
     return flat(
         matches.withColumn("description_preview", preview),
         "request_id match_rank job_id match_score similarity quality_score matched_skills"
@@ -105,15 +116,22 @@ def search_jobs_agent(
 
 
 def search_jobs_from_text(
-    spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder = HashingEncoder(),
+    target: str | None = None,
 ) -> DataFrame:
-    """The web search from raw text: requests and served jobs pass through one encoder."""
-    tables = open_tables(spark, data_dir)
+    """The web search from raw text: requests and served jobs pass through one encoder.
+
+    The jobs' vectors are kept in the target, so a later search encodes only new and edited jobs.
+    """
+    tables, warehouse = open_tables(spark, data_dir), open_target(spark, target)
+    jobs, model = tables.read(SERVED_JOBS.name), embed.Model(repr(encoder), encoder)
+    embed.align_vectors(warehouse, jobs, model, utc_now())
+    vectors = chunks.of_model(warehouse.read(JOB_EMBEDDINGS), model.name)
     requests = search.encode_requests(tables.read(SEARCH_REQUESTS), encoder)
-    passages = chunks.job_chunks(spread(tables.read(SERVED_JOBS.name)))
-    vectors = passages.withColumn("embedding", encode("chunk_text", encoder)).drop("chunk_text")
-    answers = answer_requests(tables, requests, exact_retrieval(vectors))
-    return flat(answers.matches, _EXPLAINED_MATCH)
+    retrieve = exact_retrieval(vectors.select("job_id", "chunk_index", "embedding"))
+    return flat(_reported(answer_requests(tables, requests, retrieve), warehouse), _EXPLAINED_MATCH)
 
 
 def result_cards(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
@@ -137,31 +155,69 @@ def search_with_preferences(
 
 
 def build_vector_index(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, target: str | None = None
 ) -> DataFrame:
     """Store an index of the searchable chunks, and return the cell of each."""
-    index = _index(open_tables(spark, data_dir), model_name)
+    tables = open_tables(spark, data_dir)
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, SERVED_JOBS, target=target)
+    index = build_index(warehouse, model_name)
     return flat(index.vectors, "job_id chunk_index cell centre_similarity")
 
 
+def maintain_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = CURRENT_MODEL,
+    built_at: datetime = FIRST_INDEX_BUILD,
+    target: str | None = None,
+) -> DataFrame:
+    """The pools from one index once it is built, after new vectors, and after a new snapshot."""
+    tables = open_tables(spark, data_dir)
+    warehouse, vectors = open_target(spark, target), tables.read(JOB_EMBEDDINGS)
+    is_early = (F.col("created_at") < built_at).eqNullSafe(True)
+    warehouse.copy_from(tables, SERVED_JOBS)
+    warehouse.commit(replace(JOB_EMBEDDINGS, vectors.where(is_early)))
+    states = {"built": build_index(warehouse, model_name)}
+    warehouse.commit(append(JOB_EMBEDDINGS, vectors.where(~is_early)))
+    states["embedded"] = current_index(warehouse, model_name)
+    publish.publish_snapshot(warehouse, materialize(to_gold(curated_silver(spark, data_dir))))
+    states["republished"] = current_index(warehouse, model_name)
+    pools = (
+        indexed_retrieval(index)(_web_requests(tables)).withColumn("state", F.lit(state))
+        for state, index in states.items()
+    )
+    columns = "state request_id job_id chunk_index pool_rank similarity"
+    return flat(reduce(DataFrame.union, pools), columns)
+
+
 def ann_search(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, probes: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = CURRENT_MODEL,
+    probes: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Nearly the nearest chunks for each web request. More `probes` find more, up to all."""
     tables = open_tables(spark, data_dir)
-    pools = indexed_retrieval(_index(tables, model_name), probes)(_web_requests(tables))
+    _, index = _indexed(tables, model_name, target)
+    pools = indexed_retrieval(index, probes)(_web_requests(tables))
     return flat(pools, "request_id job_id chunk_index pool_rank similarity")
 
 
 def search_jobs_indexed(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, probes: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = CURRENT_MODEL,
+    probes: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """The web search with its pools from an index. All that follows retrieval is exact."""
     tables = open_tables(spark, data_dir)
-    retrieve = indexed_retrieval(_index(tables, model_name), probes)
+    warehouse, index = _indexed(tables, model_name, target)
+    retrieve = indexed_retrieval(index, probes)
     answers = answer_requests(tables, tables.read(SEARCH_REQUESTS), retrieve)
     return flat(
-        answers.matches,
+        _reported(answers, warehouse),
         "request_id job_id match_rank chunk_index similarity match_score quality_score"
         " matched_skills missing_skills",
     )
@@ -192,11 +248,11 @@ def recommend_jobs(
 
 
 def stream_standing_searches(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL, target: str | None = None
 ) -> DataFrame:
     """Each web request's nearest jobs after all vectors have arrived as a stream."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS)
+    warehouse = working_copy(tables, SERVED_JOBS, target=target)
     vectors, requests = replay(tables, JOB_EMBEDDINGS, warehouse), tables.read(SEARCH_REQUESTS)
     follow_standing_searches(warehouse, vectors, requests, model_name).awaitTermination()
     return warehouse.read(STANDING_MATCHES).drop("wanted")

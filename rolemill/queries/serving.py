@@ -1,32 +1,43 @@
 """Queries that set up, publish and export the serving table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemill.operators import dashboard
+from rolemill.operators import dashboard, notices
 from rolemill.operators.curation import to_gold
 from rolemill.plans import embed, publish, refresh, setup
 from rolemill.queries.common import NEXT_MODEL, PERIOD_END, RUN_ID, curated_silver, flat, read_texts
-from rolemill.schemas import FEED_PAYLOADS, GOLD, JOB_EMBEDDINGS, PROFILES, SERVED_JOBS
+from rolemill.schemas import (
+    APPLICATIONS,
+    FEED_PAYLOADS,
+    GOLD,
+    JOB_EMBEDDINGS,
+    PROFILES,
+    SAVED_JOBS,
+    SERVED_JOBS,
+)
 from rolemill.sources.changes import replace
 from rolemill.sources.exports import export_json
-from rolemill.sources.inputs import open_tables, scratch_warehouse, working_copy
+from rolemill.sources.inputs import open_tables, open_target, working_copy
+from rolemill.sources.scratch import materialize, scratch_path
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_gold(curated_silver(spark, data_dir))
 
 
-def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def init_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Create the operational tables that a warehouse with only profiles and served jobs lacks."""
-    warehouse = working_copy(open_tables(spark, data_dir), PROFILES, SERVED_JOBS)
+    warehouse = working_copy(open_tables(spark, data_dir), PROFILES, SERVED_JOBS, target=target)
     return setup.create_operational_tables(warehouse)
 
 
-def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the serving table by gold, and say of each id whether it was published or refused."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS)
+    warehouse = working_copy(tables, SERVED_JOBS, target=target)
     warehouse.commit(replace(GOLD, _gold(spark, data_dir)))
     publish.publish_snapshot(warehouse, warehouse.read(GOLD))
 
@@ -43,17 +54,27 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The inserts, updates, deletes and conflicts between the served jobs and fresh gold."""
     served = open_tables(spark, data_dir).read(SERVED_JOBS)
-    changes = publish.record_changes(scratch_warehouse(spark), served, _gold(spark, data_dir))
+    changes = publish.record_changes(open_target(spark, target), served, _gold(spark, data_dir))
     titled = changes.selectExpr("*", "old_row.title AS old_title", "new_row.title AS new_title")
     return flat(titled, "job_id change_type changed_columns old_title new_title")
 
 
-def merge_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_job_notices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """For each candidate, the followed jobs that fresh gold edits, lists, withholds or drops."""
+    tables, gold = open_tables(spark, data_dir), materialize(_gold(spark, data_dir))
+    changes = publish.record_changes(open_target(spark, target), tables.read(SERVED_JOBS), gold)
+    told = notices.notices_to_followers(
+        notices.job_notices(changes, gold), tables.read(SAVED_JOBS), tables.read(APPLICATIONS)
+    )
+    return flat(told, " ".join(told.columns))
+
+
+def merge_serving_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The serving table after merging only what changed in gold, with each row's outcome."""
-    warehouse = working_copy(open_tables(spark, data_dir), SERVED_JOBS)
+    warehouse = working_copy(open_tables(spark, data_dir), SERVED_JOBS, target=target)
     changes = publish.publish_changes(warehouse, _gold(spark, data_dir))
     outcome = F.expr("decode(change_type, 'insert', 'inserted', 'update', 'updated', 'kept')")
     return flat(
@@ -63,11 +84,13 @@ def merge_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_serving(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, target: str | None = None
+) -> DataFrame:
     """Curate, publish and embed the feed responses, and return each served job with its chunks."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_target(spark, target)
     responses = open_tables(spark, data_dir).read(FEED_PAYLOADS)
-    refresh.refresh_serving(warehouse, responses, RUN_ID, embed.Model(NEXT_MODEL), PERIOD_END)
+    refresh.refresh_serving(warehouse, responses, RUN_ID, embed.Model(NEXT_MODEL), as_of)
     vectors = warehouse.read(JOB_EMBEDDINGS).groupBy("job_id")
     stored = vectors.agg(
         F.expr("count(*) AS chunks"), F.expr("sum(length(chunk_text)) AS chunk_characters")
@@ -83,9 +106,10 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.corpus_stats(read_texts(spark, data_dir, SERVED_JOBS))
 
 
-def export_jobs_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_jobs_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the served jobs as JSON lines, and return what the files hold."""
-    folder = export_json(working_copy(open_tables(spark, data_dir), SERVED_JOBS), SERVED_JOBS.name)
+    folder = target or scratch_path(spark, "export")
+    export_json(open_tables(spark, data_dir).read(SERVED_JOBS), folder)
     fields = F.json_tuple("document", "job_id", "published_at", "ingested_at")
     lines = spark.read.text(folder).toDF("document")
     read_back = lines.select("document", fields.alias("job_id", "published_text", "ingested_text"))

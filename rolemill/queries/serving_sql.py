@@ -42,6 +42,21 @@ FROM keyed"""
 
 CHANGE_FEED = f"WITH {_CHANGES} SELECT * FROM changes"
 
+TRACKED_JOB_NOTICES = f"""WITH {_CHANGES}, {JOBS},
+followed AS (
+    SELECT profile_id, job_id, bool_or(saved) AS bookmarked,
+        bool_or(NOT saved) AS active_application
+    FROM (SELECT profile_id, job_id, true AS saved FROM saved_jobs
+        UNION ALL SELECT profile_id, job_id, false FROM job_applications
+        WHERE stage IN ('saved', 'applied', 'interviewing'))
+    GROUP BY ALL)
+SELECT f.*, changed_columns, old_title, if(change_type = 'delete', k.job_id, NULL) AS new_job_id,
+    CASE change_type WHEN 'update' THEN 'edited' WHEN 'insert' THEN 'listed'
+        WHEN 'conflict' THEN 'withheld'
+        ELSE if(k.job_id IS NULL, 'closed', 'reposted') END AS notice
+FROM followed f JOIN changes c ON c.job_id = f.job_id LEFT JOIN jobs j ON j.job_id = f.job_id
+LEFT JOIN keyed k ON k.dedup_key = j.dedup_key AND k.gold_rows = 1"""
+
 MERGE_SERVING_TABLE = f"""WITH {_CHANGES}
 SELECT job_id, 'kept' AS outcome, {_SERVED} FROM served_jobs
 WHERE job_id NOT IN (SELECT job_id FROM changes WHERE change_type != 'conflict')

@@ -1,5 +1,7 @@
 """Queries that check and apply tracker commands, and reports on the moves that they make."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ from rolemill.streaming.runner import replay
 _STATE = (SAVED_JOBS, APPLICATIONS, INTERVIEW_NOTES)
 
 
-def _after(tables: Tables, effect: track.Effect, *state: Table) -> Warehouse:
+def _after(tables: Tables, effect: track.Effect, *state: Table, target: str | None) -> Warehouse:
     """A copy of some stored tables after one effect of all the commands."""
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, *state)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, *state, target=target)
     track.apply_commands(warehouse, tables.read(TRACKER_COMMANDS), [effect])
     return warehouse
 
@@ -45,10 +47,10 @@ def _history(tables: Tables) -> DataFrame:
     return history.application_history(tables.read(APPLICATIONS), _moves(tables), sent)
 
 
-def validate_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_commands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whether each command is accepted, or why not. Rejected ones are also written out."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, APPLICATIONS)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, APPLICATIONS, target=target)
     commands = tables.read(TRACKER_COMMANDS)
     return track.apply_commands(warehouse, commands, [track.report_rejected]).selectExpr(
         "seq",
@@ -59,18 +61,20 @@ def validate_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def save_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The bookmarks after all accepted saves."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, SAVED_JOBS)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, SAVED_JOBS, target=target)
     track.apply_saves(warehouse, tables.read(TRACKER_COMMANDS))
     return flat(warehouse.read(SAVED_JOBS), "profile_id job_id saved_job_id notes saved_at")
 
 
-def move_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def move_applications(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The applications after all accepted stage moves."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, APPLICATIONS, INTERVIEW_NOTES)
+    warehouse = working_copy(
+        tables, SERVED_JOBS, PROFILES, APPLICATIONS, INTERVIEW_NOTES, target=target
+    )
     track.apply_moves(warehouse, tables.read(TRACKER_COMMANDS))
     return flat(
         warehouse.read(APPLICATIONS),
@@ -79,10 +83,10 @@ def move_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def append_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_notes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The stored notes and the accepted new ones, each with its application's profile and job."""
     tables = open_tables(spark, data_dir)
-    warehouse = _after(tables, track.append_notes, APPLICATIONS, INTERVIEW_NOTES)
+    warehouse = _after(tables, track.append_notes, APPLICATIONS, INTERVIEW_NOTES, target=target)
     owners = tables.read(APPLICATIONS).select("application_id", F.struct(*PAIR).alias("owner"))
     owned = lookup(warehouse.read(TRACKED_NOTES), owners, "application_id", salt_by="note_id")
     return owned.selectExpr(
@@ -95,9 +99,10 @@ def append_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every write by the assistant with its tool, arguments and result, main values drawn out."""
-    warehouse = _after(open_tables(spark, data_dir), track.log_agent_actions, APPLICATIONS)
+    tables = open_tables(spark, data_dir)
+    warehouse = _after(tables, track.log_agent_actions, APPLICATIONS, target=target)
     return (
         warehouse.read(TRACKED_ACTIONS)
         .withColumn("given", F.from_json("arguments", "job_id string, notes string, stage string"))
@@ -116,10 +121,12 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_tracker_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_tracker_commands(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Apply all commands to the tracker tables, and return the state of each profile and job."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, *_STATE)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, *_STATE, target=target)
     track.apply_commands(warehouse, tables.read(TRACKER_COMMANDS))
     return flat(
         applications.tracker_state(*map(warehouse.read, _STATE)),
@@ -144,10 +151,10 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(steps, "from_stage to_stage moves applications share mean_hours median_hours")
 
 
-def stream_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tracker(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bookmarks and applications after all commands have arrived as a stream, in any order."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, *_STATE)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, *_STATE, target=target)
     arriving = replay(tables, TRACKER_COMMANDS, warehouse)
     streams.track_commands(warehouse, arriving).awaitTermination()
     return flat(
@@ -157,11 +164,13 @@ def stream_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stale_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, target: str | None = None
+) -> DataFrame:
     """The alerts for idle applications after all commands have arrived as a stream."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_copy(tables, SERVED_JOBS, PROFILES)
+    warehouse = working_copy(tables, SERVED_JOBS, PROFILES, target=target)
     arriving = replay(tables, TRACKER_COMMANDS, warehouse)
-    watch = streams.watch_for_stale_applications(warehouse, arriving, clock=lambda: PERIOD_END)
+    watch = streams.watch_for_stale_applications(warehouse, arriving, clock=lambda: as_of)
     watch.awaitTermination()
     return warehouse.read(streams.STALE_ALERTS)

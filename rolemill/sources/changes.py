@@ -1,4 +1,4 @@
-"""The four ways in which a job can change a table. A warehouse commits any number at once."""
+"""The ways in which a job can change a table. A warehouse commits any number of them at once."""
 
 from dataclasses import dataclass
 from typing import Literal
@@ -7,40 +7,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.schemas import Table
-from rolemill.sources.tables import DELETED, table_name
+from rolemill.sources.tables import table_name
+
+# Marks the rows of a merge that remove their key. It is never stored in a table.
+REMOVES = "_removes"
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to write to one table. Once staged, `rows` reads the files under `path`."""
+    """Rows to write to one table. Once staged, `rows` reads files, at any `path` of the table."""
 
     table: str
     mode: Literal["replace", "append", "merge"]
     rows: DataFrame
     key: tuple[str, ...] = ()
+    partition_by: str | None = None
+    is_staged: bool = False
     path: str | None = None
 
 
-def replace(table: Table | str, rows: DataFrame) -> Change:
-    """Replace a table's data and schema."""
-    return Change(table_name(table), "replace", _declared_columns(table, rows))
+def replace(table: Table | str, rows: DataFrame, partition_by: str | None = None) -> Change:
+    """Replace a table's data and schema. A column to partition by must be the last."""
+    return Change(table_name(table), "replace", _declared(table, rows), partition_by=partition_by)
 
 
-def append(table: Table | str, rows: DataFrame) -> Change:
-    """Add rows to a table."""
-    return Change(table_name(table), "append", _declared_columns(table, rows))
+def append(table: Table | str, rows: DataFrame, partition_by: str | None = None) -> Change:
+    """Add rows to a table, without reading or writing those that it has."""
+    return Change(table_name(table), "append", _declared(table, rows), partition_by=partition_by)
 
 
 def merge(table: Table, rows: DataFrame, delete_when: Column | None = None) -> Change:
     """Upsert rows, one per key, on the table's key; those that meet `delete_when` remove theirs."""
-    flagged = rows.withColumn(DELETED, F.lit(False) if delete_when is None else delete_when)
-    return Change(table.name, "merge", flagged.selectExpr(*table.columns, DELETED), table.key)
+    flagged = rows.withColumn(REMOVES, F.lit(False) if delete_when is None else delete_when)
+    return Change(table.name, "merge", flagged.selectExpr(*table.columns, REMOVES), table.key)
 
 
 def delete(table: Table, keys: DataFrame) -> Change:
-    """Remove the rows whose key is in `keys`."""
-    return Change(table.name, "merge", keys.selectExpr(*table.key, f"true AS {DELETED}"), table.key)
+    """Write the table anew without the rows whose key is in `keys`."""
+    return Change(table.name, "merge", keys.selectExpr(*table.key, f"true AS {REMOVES}"), table.key)
 
 
-def _declared_columns(table: Table | str, rows: DataFrame) -> DataFrame:
+def _declared(table: Table | str, rows: DataFrame) -> DataFrame:
     return rows if isinstance(table, str) else table.conform(rows)

@@ -1,4 +1,4 @@
-"""Hand tables to other systems, as JSON lines or through the session's catalog."""
+"""Hand tables to other systems as JSON lines."""
 
 import uuid
 
@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from rolemill.functions.json_values import json_object
 from rolemill.functions.times import iso_text
-from rolemill.sources.warehouse import Warehouse, require_identifier
+from rolemill.sources.folders import Location
 
 # JSON allows these code points unescaped, but some readers take them for line breaks.
 _LINE_SEPARATORS = (0x85, 0x2028, 0x2029)
 
+_EXPORT_MARK = "_EXPORT"
+
+
+class NotAnExportError(ValueError):
+    """A folder that an export would replace holds something else."""
+
 
 def to_json_lines(rows: DataFrame) -> DataFrame:
     """Each row as one `document`, with every key present and timestamps as ISO text in UTC."""
@@ -24,26 +30,22 @@ def to_json_lines(rows: DataFrame) -> DataFrame:
     return rows.select(document.alias("document"))
 
 
-def export_json(warehouse: Warehouse, table: str) -> str:
-    """Write a table as a folder of JSON lines, which replaces its last export once complete."""
-    folder = warehouse.folder / "_exports" / require_identifier(table) / uuid.uuid4().hex
-    to_json_lines(warehouse.read(table)).write.text(folder.path)
-    warehouse.commit(marks={f"export:{table}": folder.path})
-    return folder.path
-
-
-def current_export(warehouse: Warehouse, table: str) -> str | None:
-    """The folder of a table's latest complete export."""
-    return warehouse.marks.get(f"export:{table}")
-
-
-def register_in_catalog(warehouse: Warehouse, table: str, namespace: str) -> str:
-    """Show a table's present state to SQL users as a catalog view, and return the view's name."""
-    view = f"{require_identifier(namespace)}.{require_identifier(table)}"
-    parts = warehouse.parts(table)
-    if parts.patches or len(parts.base) != 1:
-        warehouse.compact(table)
-    folder = warehouse.parts(table).base[0].replace("`", "``")
-    warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
-    return view
+def export_json(rows: DataFrame, path: str) -> None:
+    """Write rows as JSON lines to a folder, in place of an earlier export there.
+
+    The new files take the folder's name only once they are complete. The earlier export is set
+    aside as `<path>.replaced-<id>` rather than deleted, and a folder that holds anything but an
+    export is refused.
+    """
+    folder = Location(rows.sparkSession, path)
+    if folder.names() and not (folder / _EXPORT_MARK).exists():
+        raise NotAnExportError(f"{path} holds files that are not an earlier export")
+    draft, aside = (
+        Location(folder.spark, f"{folder.path}.{state}-{uuid.uuid4().hex[:12]}")
+        for state in ("draft", "replaced")
+    )
+    to_json_lines(rows).write.text(draft.path)
+    (draft / _EXPORT_MARK).create(b"")
+    if folder.exists():
+        folder.move_to(aside)
+    draft.move_to(folder)

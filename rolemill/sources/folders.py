@@ -6,7 +6,7 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemill.session import local_frame
+from rolemill.session import task_slots
 
 
 class Location:
@@ -52,12 +52,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> bool:
-        """Make this file appear with all of `text` at once. False if it already exists."""
+    def create(self, content: bytes) -> bool:
+        """Make this file appear with all of its content at once. False if it already exists."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists() and self._files.rename(draft._handle, self._handle):
@@ -66,11 +66,23 @@ class Location:
             raise OSError(f"could not create {self.path}")
         return False
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is still free."""
+        self._files.mkdirs(target._handle.getParent())
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
 
 def listed_files(source: DataFrame) -> DataFrame:
-    """The listing that Spark already holds for a file source, as a frame with column `file`."""
-    spark = source.sparkSession
-    # One call for the whole listing, where `inputFiles` would make two for each file.
-    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", source._jdf.inputFiles())
+    """The files of a file source, as a partitioned frame with column `file`.
+
+    Spark has listed them to plan its scan. They go from there straight to the tasks, and pass
+    through neither Python nor the query plan.
+    """
+    spark, java = source.sparkSession, source.sparkSession._jvm
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    strings = java.org.apache.spark.sql.Encoders.STRING()
+    names = spark._jsc.sc().parallelize(listing, task_slots(spark), strings.clsTag())
+    dataset = spark._jsparkSession.createDataset(names, strings)
     # Rows spell an address that has no host with a single slash.
-    return local_frame(spark, zip(listing.replace(":///", ":/").split()), "file string")
+    return DataFrame(dataset.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS file")

@@ -10,7 +10,7 @@ from rolemill.schemas import INPUT_TABLES, Table
 from rolemill.sources.folders import Location
 from rolemill.sources.scratch import scratch_path
 from rolemill.sources.tables import MissingTableError, Parts, Tables
-from rolemill.sources.warehouse import MANIFESTS, Warehouse
+from rolemill.sources.warehouse import POINTERS, Warehouse
 
 _UNREADABLE_CONDITIONS = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
@@ -19,7 +19,7 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
     """The tables under `path`: a warehouse namespace, or a folder of `<table>.parquet` entries."""
     folder = Location(spark, path).absolute()
     entries = folder.names()
-    if MANIFESTS in entries:
+    if POINTERS in entries:
         return Warehouse(spark, *folder.path.rsplit("/", 1))
     files = {table: f"{table.export_name}.parquet" for table in INPUT_TABLES}
     return Tables(
@@ -32,15 +32,17 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
     )
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse in the shared scratch folder."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+def open_target(spark: SparkSession, target: str | None = None) -> Warehouse:
+    """The warehouse under `target`, or without one a new warehouse in the shared scratch folder."""
+    return Warehouse(spark, target or scratch_path(spark, "warehouse"))
 
 
-def working_copy(source: Tables, *tables: Table) -> Warehouse:
-    """A scratch warehouse that starts with copies of those of the tables that exist."""
-    warehouse = scratch_warehouse(source.spark)
-    warehouse.copy_from(source, *filter(source.exists, tables))
+def working_copy(source: Tables, *tables: Table, target: str | None = None) -> Warehouse:
+    """The target, which starts with copies of those of the source's tables that it lacks."""
+    warehouse = open_target(source.spark, target)
+    lacking = [table for table in tables if source.exists(table) and not warehouse.exists(table)]
+    if lacking:
+        warehouse.copy_from(source, *lacking)
     return warehouse
 
 

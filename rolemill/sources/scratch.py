@@ -68,7 +68,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def materialize_and_free(rows: DataFrame) -> DataFrame:
-    """As `materialize`, and Spark frees the step's shuffle files at once instead of some time later.
+    """As `materialize`, and Spark frees the step's shuffle files at once rather than later.
 
     A job of several large steps then needs disk for its largest step, not for their sum.
     """

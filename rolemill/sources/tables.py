@@ -1,24 +1,17 @@
-"""Read tables that consist of folders of Parquet files.
+"""Read tables that lie in folders of plain Parquet files. Every read is a scan and nothing more."""
 
-Parquet has no MERGE, and rewriting a large table for every small batch would cost far more than
-the batch. So an upsert writes only the changed rows, as a *patch*, and reading applies the patches
-with an anti join.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rolemill.schemas import Table
 from rolemill.session import local_frame
 from rolemill.sizing import prefilter
 
-# A patch's rows carry its number, and whether they remove their key.
-PATCH_NUMBER = "_patch_number"
-DELETED = "_deleted"
+BATCH = "append_batch"
 
 
 class MissingTableError(LookupError):
@@ -27,16 +20,34 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Parts:
-    """Where a table lies: its `base` folders, and its `patches` with the `key` they apply on.
+    """Where a table lies.
 
-    `last_patch` is the number of the newest patch. It goes with the table into any copy.
+    `base` holds the rows that the table was last written with: one folder, or one per hash bucket
+    of its key if there are several `buckets`. Rows appended since then lie in one folder with a
+    partition per batch. The first `batches` of those count, except any that a stopped job
+    `abandoned`. A table that `is_blank` was created empty and hasn't been written since.
     """
 
     schema: dict = field(default_factory=StructType().jsonValue)
     base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    last_patch: int = 0
+    buckets: int = 1
+    appended: str | None = None
+    batches: int = 0
+    abandoned: list[int] = field(default_factory=list)
+    is_blank: bool = False
+
+    def scans(self) -> Iterator[tuple[list[str], str]]:
+        """The folders to read together, and the condition on their partitions, as SQL."""
+        if self.base:
+            yield self.base, "true"
+        if self.appended:
+            skipped = "".join(f" AND {BATCH} != {number}" for number in self.abandoned)
+            yield [self.appended], f"{BATCH} < {self.batches}{skipped}"
+
+    def folders(self) -> list[str]:
+        """Every folder of the table's rows, with each appended batch on its own."""
+        numbers = (number for number in range(self.batches) if number not in self.abandoned)
+        return [*self.base, *(f"{self.appended}/{BATCH}={number}" for number in numbers)]
 
 
 def table_name(table: Table | str) -> str:
@@ -60,9 +71,8 @@ class Tables:
         return table_name(table) in self._parts
 
     def is_written(self, table: Table | str) -> bool:
-        """Whether the table has any files. One that has none is empty without being read."""
-        parts = self._parts_if_any(table_name(table))
-        return bool(parts.base or parts.patches)
+        """Whether the table may have rows. One that was only created is known to be empty."""
+        return self.exists(table) and not self.parts(table).is_blank
 
     def parts(self, table: Table | str) -> Parts:
         """The folders of a table."""
@@ -78,51 +88,19 @@ class Tables:
         """
         parts = self.parts(table)
         schema = StructType.fromJson(parts.schema) if isinstance(table, str) else table.schema
-        base = self._scan(parts.base, schema, matching)
-        if not parts.patches:
-            return base
-        latest = self._latest_patches(parts, schema, matching)
-        current = latest.where(f"{DELETED} IS NOT TRUE").drop(PATCH_NUMBER, DELETED)
-        if not parts.base:
-            return current
-        patched_keys = self._scan(parts.patches, schema, _if_within(parts.key, matching))
-        return current.unionByName(base.join(patched_keys, parts.key, "left_anti"))
-
-    def read_every_version(self, table: Table) -> DataFrame:
-        """All rows in a table's files, replaced and deleted ones too. This needs no shuffle."""
-        parts = self.parts(table)
-        return self._scan(parts.base + parts.patches, table.schema)
+        if parts.is_blank:
+            return self._scan([], schema)
+        scans = (self._scan(paths, schema, condition) for paths, condition in parts.scans())
+        rows = reduce(DataFrame.union, scans)
+        return rows if matching is None else prefilter(rows, matching)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """A table by the schema in its files, to be checked against the declared one."""
         parts = self.parts(table)
-        if parts.patches or not parts.base:
-            return self.read(table.name)
-        return self.spark.read.parquet(*parts.base)
+        return self.read(table.name) if parts.appended else self.spark.read.parquet(*parts.base)
 
-    def _parts_if_any(self, name: str) -> Parts:
-        return self._parts.get(name, Parts())
-
-    def _scan(
-        self, paths: list[str], schema: StructType, matching: DataFrame | None = None
-    ) -> DataFrame:
+    def _scan(self, paths: list[str], schema: StructType, condition: str = "true") -> DataFrame:
         if not paths:
             return local_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if matching is None else prefilter(rows, matching)
-
-    def _latest_patches(
-        self, parts: Parts, schema: StructType, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The last word of the patches on each key, be it a row or its removal."""
-        marked = StructType(list(schema)).add(PATCH_NUMBER, "long").add(DELETED, "boolean")
-        patches = self._scan(parts.patches, marked, _if_within(parts.key, matching))
-        if len(parts.patches) == 1:
-            return patches
-        age = F.row_number().over(Window.partitionBy(*parts.key).orderBy(F.desc(PATCH_NUMBER)))
-        return patches.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
-def _if_within(key: list[str], matching: DataFrame | None) -> DataFrame | None:
-    """A patch may have changed or emptied any other column, so only the key can rule it out."""
-    return matching if matching is not None and set(matching.columns) <= set(key) else None
+        return rows if condition == "true" else rows.where(condition).selectExpr(*schema.names)

@@ -1,41 +1,52 @@
 """Write tables so that they change together or not at all.
 
-Spark writes each change to a new folder, and a small numbered manifest then names the folders
-that make up every table. Readers follow the newest manifest, so they never see half a job, and a
-job that stops before its manifest has changed nothing. No file is ever overwritten or deleted.
+Spark writes each table's new rows to a new folder, and one small pointer file, written last, then
+says where all tables lie. Readers follow the newest pointer, so they never see half a job, and a
+job that stops before its pointer has changed nothing. No file is ever overwritten or deleted.
 """
 
 import dataclasses
 import json
 import logging
-import re
 import threading
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rolemill.schemas import Table
-from rolemill.sources.changes import Change, replace
+from rolemill.session import session_setting
+from rolemill.sizing import estimated_bytes
+from rolemill.sources.catalog import define_view, require_identifier
+from rolemill.sources.changes import REMOVES, Change, replace
 from rolemill.sources.folders import Location
-from rolemill.sources.tables import DELETED, PATCH_NUMBER, Parts, Tables, table_name
+from rolemill.sources.scratch import materialize
+from rolemill.sources.tables import BATCH, Parts, Tables, table_name
 
 log = logging.getLogger(__name__)
 
 DEFAULT_NAMESPACE = "main"
-MANIFESTS = "_manifests"
+POINTERS = "_pointers"
 
-# Once a table has this many patches they are combined into one or, if they have reached this
-# share of the table's size, folded into it.
-MAX_PATCHES = 8
-REWRITE_SHARE = 0.25
+# A merged table is kept in hash buckets of at most about this size, so that a small merge
+# rewrites only the buckets that it touches.
+BUCKET_BYTES_SETTING = "spark.rolemill.warehouse.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 1 << 14
+
+_BUCKET = "key_bucket"
+_VIEWS = "views"
 
 # Streams run in threads of their own, and several of them may share one warehouse.
-_MANIFEST_LOCK = threading.RLock()
+_POINTER_LOCK = threading.RLock()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -58,33 +69,53 @@ class Warehouse(Tables):
 
     def refresh(self) -> None:
         """Catch up with commits by others."""
-        with _MANIFEST_LOCK:
+        with _POINTER_LOCK:
             version = self._newest_version()
             if version != self.version:
-                self._parts, self.marks = self._load(version)
-                self.version = version
+                stored = json.loads(self._pointer(version).read_text())
+                self._parts = {name: Parts(**parts) for name, parts in stored["tables"].items()}
+                self.marks, self.version = stored["marks"], version
 
     def create_missing(self, *tables: Table) -> list[Table]:
-        """Create, empty, those of the tables that don't exist, and return them."""
+        """Create those of the tables that don't exist, as empty Parquet files, and return them."""
         missing = [table for table in tables if not self.exists(table)]
         if missing:
-            self._publish({table.name: Parts(table.schema.jsonValue()) for table in missing})
+            self._publish({table.name: self._blank(table.name, table.schema) for table in missing})
         return missing
 
     def copy_from(self, source: Tables, *tables: Table | str) -> None:
         """Start tables as copies that share the source's files, which are only ever read."""
-        self._publish({table_name(table): source.parts(table) for table in tables})
+        shared = {table_name(table): source.parts(table) for table in tables}
+        self._publish({name: Parts(own.schema, own.folders()) for name, own in shared.items()})
 
     def stage(self, change: Change) -> Change:
         """Write a change without showing it yet, so that later steps can build on its files."""
-        if change.path:
+        if change.is_staged:
             return change
-        path, rows = self._new_path(change.table), change.rows
-        if self._is_patch(change):
-            number = self._parts_if_any(change.table).last_patch + 1
-            rows = rows.selectExpr("*", f"{number}L AS {PATCH_NUMBER}")
-        rows.write.parquet(path)
-        return dataclasses.replace(change, rows=self._scan([path], change.rows.schema), path=path)
+        if change.mode == "merge":
+            return dataclasses.replace(change, rows=materialize(change.rows), is_staged=True)
+        path = self._path_for(change)
+        change.rows.write.parquet(path, partitionBy=change.partition_by)
+        return self._staged_at(change, path)
+
+    def stage_together(self, rows: DataFrame, *changes: Change) -> list[Change]:
+        """Stage replacements or appends from one pass over `rows`, each of which names its `table`.
+
+        The changes' own rows are not computed. They only give each table's columns.
+        """
+        both = self.folder / "_staging" / uuid.uuid4().hex
+        # With a writer open for each table, Spark needn't sort the rows by table.
+        with session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "16"):
+            rows.write.parquet(both.path, partitionBy="table")
+        staged = []
+        for change in changes:
+            written, path = both / f"table={change.table}", self._path_for(change)
+            if written.exists():
+                written.move_to(Location(self.spark, path))
+            else:
+                self._write_empty(path, change.rows.schema)
+            staged.append(self._staged_at(change, path))
+        return staged
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes side by side, then show all of them at once."""
@@ -99,92 +130,129 @@ class Warehouse(Tables):
             }
         self._publish({table: write.result() for table, write in writes.items()}, marks)
 
+    def register_views(self, database: str, **views: Table | str) -> None:
+        """Show tables to SQL users as views in the session's catalog, which follow every commit."""
+        named = {
+            f"{require_identifier(database)}.{require_identifier(view)}": table_name(table)
+            for view, table in views.items()
+        }
+        for view, table in named.items():
+            define_view(self.spark, view, self.parts(table))
+        self._publish({}, {_VIEWS: {**self.marks.get(_VIEWS, {}), **named}})
+
     def compact(self, table: Table | str) -> None:
-        """Rewrite a table as one folder of plain Parquet."""
+        """Rewrite a table as one folder of well-sized files."""
         name = table_name(table)
         self.commit(replace(name, self.read(name).hint("rebalance")))
 
     def unused_paths(self) -> list[str]:
         """Folders that the current tables don't need: old versions and unfinished writes."""
         # Folders are compared by their unique names, since the root may have several addresses.
-        paths = (path for parts in self._parts.values() for path in parts.base + parts.patches)
-        used = {path.rpartition("/")[2] for path in paths}
+        scans = (paths for parts in self._parts.values() for paths, _ in parts.scans())
+        used = {name for paths in scans for path in paths for name in path.split("/")}
         tables = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
         return [(t / name).path for t in tables for name in t.names() if name not in used]
 
-    def _is_patch(self, change: Change) -> bool:
-        # Rows appended after a patch must not be hidden by it, so they count as a patch too.
-        is_patched = bool(self._parts_if_any(change.table).patches)
-        return change.mode == "merge" or (change.mode == "append" and is_patched)
-
     def _parts_after(self, change: Change) -> Parts:
         """Write a change, and say where its table will lie once that is committed."""
-        before = Parts() if change.mode == "replace" else self._parts_if_any(change.table)
-        known = {column["name"] for column in before.schema["fields"]} | {DELETED}
+        change = self.stage(change)
+        before = Parts() if change.mode == "replace" else self._parts.get(change.table, Parts())
+        known = {column["name"] for column in before.schema["fields"]} | {REMOVES}
         added = [column.jsonValue() for column in change.rows.schema if column.name not in known]
         schema = {**before.schema, "fields": before.schema["fields"] + added}
-        path = self.stage(change).path
-        if not self._is_patch(change):
-            return Parts(schema, [*before.base, path])
-        key = list(change.key or before.key)
-        parts = Parts(schema, before.base, [*before.patches, path], key, before.last_patch + 1)
-        if len(parts.patches) < MAX_PATCHES:
-            return parts
-        return self._with_fewer_patches(change.table, parts)
-
-    def _with_fewer_patches(self, name: str, parts: Parts) -> Parts:
-        def size(paths: list[str]) -> int:
-            return sum(Location(self.spark, path).size() for path in paths)
-
+        if change.mode == "replace":
+            return Parts(schema, [change.path])
+        if change.mode == "merge":
+            return self._merged(change, before, StructType.fromJson(schema))
+        folder, _, number = change.path.rpartition(f"/{BATCH}=")
+        base = [] if before.is_blank else before.base
+        abandoned = [*before.abandoned, *range(before.batches, int(number))]
+        return Parts(schema, base, before.buckets, folder, int(number) + 1, abandoned)
+
+    def _merged(self, change: Change, before: Parts, schema: StructType) -> Parts:
+        """Write the rows that a merge leaves: those of the buckets it touches, or else all."""
+        edits, key, path = change.rows, list(change.key), self._new_path(change.table)
+        stored = self._scan([] if before.is_blank else before.folders(), schema)
+        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        needed = 1 << ((estimated_bytes(stored) + estimated_bytes(edits)) // limit).bit_length()
+        buckets = min(max(needed, before.buckets), MAX_BUCKETS)
+        bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+        new = edits.where(f"{REMOVES} IS NOT TRUE").drop(REMOVES)
+
+        def survivors_and(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(edits, key, "left_anti").unionByName(new, allowMissingColumns=True)
+
+        if buckets == 1:
+            survivors_and(stored, new).selectExpr(*schema.names).write.parquet(path)
+            return Parts(schema.jsonValue(), [path])
+        kept = []
+        if before == Parts(schema.jsonValue(), before.base, buckets):
+            touched = {f"{_BUCKET}={row[0]}" for row in edits.select(bucket).distinct().collect()}
+            kept = [folder for folder in before.base if folder.rpartition("/")[2] not in touched]
+            stored = self._scan(sorted(set(before.base) - set(kept)), schema)
+        rows = survivors_and(stored, new).select(*schema.names, bucket.alias(_BUCKET))
+        rows.hint("rebalance", _BUCKET).write.parquet(path, partitionBy=_BUCKET)
+        written = [f"{path}/{name}" for name in Location(self.spark, path).names() if "=" in name]
+        if not kept + written:
+            return self._blank(change.table, schema)
+        return Parts(schema.jsonValue(), kept + written, buckets)
+
+    def _blank(self, name: str, schema: StructType) -> Parts:
         path = self._new_path(name)
-        if size(parts.patches) < REWRITE_SHARE * size(parts.base):
-            self._latest_patches(parts, StructType.fromJson(parts.schema)).write.parquet(path)
-            return dataclasses.replace(parts, patches=[path])
-        Tables(self.spark, {name: parts}).read(name).write.parquet(path)
-        return Parts(parts.schema, [path])
+        self._write_empty(path, schema)
+        return Parts(schema.jsonValue(), [path], is_blank=True)
+
+    def _write_empty(self, path: str, schema: StructType) -> None:
+        content = pa.BufferOutputStream()
+        pq.write_table(to_arrow_schema(schema).empty_table(), content)
+        (Location(self.spark, path) / "empty.parquet").create(content.getvalue().to_pybytes())
+
+    def _staged_at(self, change: Change, path: str) -> Change:
+        rows = self._scan([path], change.rows.schema)
+        return dataclasses.replace(change, rows=rows, is_staged=True, path=path)
+
+    def _path_for(self, change: Change) -> str:
+        """A new version of the table, or the first unused batch among its appended rows."""
+        if change.mode == "replace":
+            return self._new_path(change.table)
+        before = self._parts.get(change.table, Parts())
+        folder = Location(self.spark, before.appended or self._new_path(change.table))
+        number = before.batches
+        while (folder / f"{BATCH}={number}").exists():
+            number += 1
+        return (folder / f"{BATCH}={number}").path
 
     def _new_path(self, name: str) -> str:
         folder = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         return (self.folder / require_identifier(name) / folder).path
 
-    def _manifest(self, version: int) -> Location:
-        return self.folder / MANIFESTS / f"{version:012d}.json"
+    def _pointer(self, version: int) -> Location:
+        return self.folder / POINTERS / f"{version:012d}.json"
 
     def _newest_version(self) -> int:
-        """Doubling steps find it without listing the many manifests that a stream leaves."""
+        """Doubling steps find it without listing the many pointers that a stream leaves."""
         version, step = self.version, 1
         while step:
-            if self._manifest(version + step).exists():
+            if self._pointer(version + step).exists():
                 version, step = version + step, step * 2
             else:
                 step //= 2
         return version
 
-    def _load(self, version: int) -> tuple[dict[str, Parts], dict[str, Any]]:
-        stored = json.loads(self._manifest(version).read_text())
-        return {name: Parts(**parts) for name, parts in stored["tables"].items()}, stored["marks"]
-
     def _publish(self, changed: dict[str, Parts], marks: Mapping[str, Any] | None = None) -> None:
-        """Write the next manifest. Commits by others are kept unless they touch the same tables."""
+        """Write the next pointer, and then let the views of the changed tables follow it."""
         seen = self._parts
-        with _MANIFEST_LOCK:
-            while True:
-                self.refresh()
-                overtaken = [name for name in changed if seen.get(name) != self._parts.get(name)]
-                if overtaken:
-                    raise ConcurrentWriteError(f"another job changed {', '.join(overtaken)}")
-                parts, all_marks = {**self._parts, **changed}, {**self.marks, **(marks or {})}
-                tables = {name: dataclasses.asdict(entry) for name, entry in parts.items()}
-                manifest = json.dumps({"tables": tables, "marks": all_marks})
-                if self._manifest(self.version + 1).create(manifest):
-                    break
+        with _POINTER_LOCK:
+            self.refresh()
+            parts, all_marks = {**self._parts, **changed}, {**self.marks, **(marks or {})}
+            tables = {name: dataclasses.asdict(entry) for name, entry in parts.items()}
+            pointer = json.dumps({"tables": tables, "marks": all_marks}).encode()
+            is_overtaken = any(seen.get(name) != self._parts.get(name) for name in changed)
+            if is_overtaken or not self._pointer(self.version + 1).create(pointer):
+                raise ConcurrentWriteError(f"another job wrote to {self.folder.path} meanwhile")
             self._parts, self.marks, self.version = parts, all_marks, self.version + 1
         if changed:
             log.info("commit %d to %s: %s", self.version, self.folder.path, ", ".join(changed))
-
-
-def require_identifier(name: str) -> str:
-    """The name itself if it is safe in a path and in SQL; otherwise an error."""
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} is not a plain identifier")
-    return name
+        for view, table in all_marks.get(_VIEWS, {}).items():
+            if table in changed:
+                define_view(self.spark, view, changed[table])

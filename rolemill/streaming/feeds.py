@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rolemill.operators import curation, feeds
 from rolemill.plans.increments import merge_records
-from rolemill.plans.ingest import UNREADABLE_RESPONSES
+from rolemill.plans.ingest import stage_postings
 from rolemill.schemas import BRONZE, GOLD, INT, LONG, SILVER, TEXT, TIME, Table
 from rolemill.session import session_setting
 from rolemill.sources.changes import Change, append, merge
@@ -33,10 +33,8 @@ def ingest_responses(
     warehouse.create_missing(TRACED_BRONZE)
 
     def handle(batch: DataFrame) -> list[Change]:
-        return [
-            append(TRACED_BRONZE, curation.to_bronze(feeds.to_postings(batch), run_id)),
-            append(UNREADABLE_RESPONSES, feeds.unreadable_responses(batch)),
-        ]
+        outcomes = curation.to_bronze(feeds.postings_and_failures(batch), run_id)
+        return stage_postings(warehouse, batch, outcomes, TRACED_BRONZE, append)
 
     return start(responses, warehouse, "ingest_responses", handle, every=every)
 

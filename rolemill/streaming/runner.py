@@ -43,9 +43,9 @@ def replay(source: Tables, table: Table, into: Warehouse, batches: int = 3) -> D
     A folder with enough files is read in place. Anything else is first cut into files, which the
     warehouse keeps, so that a backfill that stopped goes on with the same ones.
     """
-    spark, rows, parts = source.spark, source.read(table), source.parts(table)
-    if len(parts.base) == 1 and not parts.patches and len(rows.inputFiles()) >= max(batches, 2):
-        folder = parts.base[0]
+    spark, rows, folders = source.spark, source.read(table), source.parts(table).folders()
+    if len(folders) == 1 and len(rows.inputFiles()) >= max(batches, 2):
+        folder = folders[0]
     else:
         mark = f"backfill:{table.name}"
         if mark not in into.marks:

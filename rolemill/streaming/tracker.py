@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rolemill import rules
 from rolemill.operators.history import idle_spells
 from rolemill.operators.skew import lookup
-from rolemill.plans.track import TRACKER_TABLES, accepted_moves, apply_commands
+from rolemill.plans.track import TRACKER_TABLES, accepted_moves, apply_commands, unseen
 from rolemill.schemas import LONG, PAIR, TEXT, TIME, Table
 from rolemill.sources.changes import append, merge
 from rolemill.sources.warehouse import Warehouse
@@ -61,9 +61,8 @@ def update_alerts(warehouse: Warehouse, commands: DataFrame, now: datetime) -> N
     """
     warehouse.create_missing(STAGE_MOVES)
     known = warehouse.read(STAGE_MOVES)
-    seen = warehouse.read(STAGE_MOVES, matching=commands.select("seq"))
-    moves = accepted_moves(warehouse, commands).selectExpr(*STAGE_MOVES.columns)
-    new = warehouse.stage(append(STAGE_MOVES, moves.distinct().join(seen, "seq", "left_anti")))
+    arrived = unseen(warehouse, commands.where("action = 'stage'"), STAGE_MOVES)
+    new = warehouse.stage(append(STAGE_MOVES, accepted_moves(warehouse, arrived)))
 
     checked_at = datetime.fromisoformat(warehouse.marks.get(_CHECKED_AT, now.isoformat()))
     week = timedelta(days=rules.STALE_DAYS)

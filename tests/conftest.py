@@ -18,6 +18,7 @@ from tests.rows import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "6g",
         # Sessions and streams then share the code that Spark has compiled.
         "spark.sql.artifact.isolation.enabled": "false",
@@ -45,14 +46,20 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture
@@ -60,6 +67,16 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def large_warehouse(spark: SparkSession, sample_dir: str, tmp_path: Path) -> Warehouse:
+    """The sample tables in a session that takes each of them for too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables, made = open_tables(session, sample_dir), Warehouse(session, str(tmp_path / "large"))
+    made.copy_from(tables, *tables.names())
+    return made
+
+
 @pytest.fixture
 def stocked(
     spark: SparkSession, tmp_path_factory: pytest.TempPathFactory

@@ -15,6 +15,7 @@ from rolemill.schemas import Table
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 PLAIN_TEXT = "We keep a small orchard and need help with the harvest. " * 4
+FAR_OUT_NUMBERS = (-(2**63), -1, 1, 2**50 + 1, 2**63 - 1)
 
 
 def at(hours: float) -> datetime:

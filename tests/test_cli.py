@@ -2,11 +2,12 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 import pytest
 
 from rolemill import cli
-from rolemill.plans.search import SEARCH_MATCHES
+from rolemill.plans.search import REJECTED_REQUESTS, SEARCH_MATCHES
 from rolemill.schemas import (
     GOLD,
     PROFILE_REQUESTS,
@@ -19,6 +20,7 @@ from rolemill.sources.inputs import open_tables
 from rolemill.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.rows import (
+    at,
     command,
     item,
     job,
@@ -66,6 +68,9 @@ def test_from_landed_files_to_a_match_and_a_stale_application(spark, run, wareho
     run("search-jobs --model-name m --encode --indexed", SEARCH_REQUESTS, asked)
     matches = warehouse.read(SEARCH_MATCHES)
     assert values(matches, "title matched_skills") == [("Beekeeper", ["sql"])]
+    with pytest.raises(SystemExit, match="index is of model m"):
+        run("search-jobs --model-name other --encode --indexed", SEARCH_REQUESTS, asked)
+    assert run("update-index --model-name m")["chunks"] == 2
 
     sent = [
         command(1, "stage", "arrayfeed:2", profile_id=demo, stage="applied"), command(2, "undo")
@@ -75,6 +80,17 @@ def test_from_landed_files_to_a_match_and_a_stale_application(spark, run, wareho
     cli.main(f"query stale_applications {report}".split())
     stale = spark.read.parquet(f"{tmp_path}/stale")
     assert values(stale, "title days_stale") == [("Beekeeper", 18)]
+    today = f"--tables {warehouse.folder.path} --output {tmp_path}/today"
+    cli.main(f"query stale_applications {today}".split())
+    [days] = values(spark.read.parquet(f"{tmp_path}/today"), "days_stale")
+    assert days == pytest.approx((datetime.now(timezone.utc) - at(1)).days, abs=1)
+
+
+def test_a_named_query_leaves_its_rejected_rows_in_the_target(run, warehouse, tmp_path):
+    asked = {SEARCH_REQUESTS: [request(1), request(2, query_text=" ")]}
+    tables = write_tables(tmp_path / "tables", odd_tables() | asked)
+    run(f"query search_jobs --tables {tables} --output {tmp_path}/matches")
+    assert values(warehouse.read(REJECTED_REQUESTS), "request_id") == [2]
 
 
 def test_adopted_tables_are_curated_merged_and_exported(spark, run, warehouse, tmp_path):
@@ -88,7 +104,8 @@ def test_adopted_tables_are_curated_merged_and_exported(spark, run, warehouse, t
     assert values(warehouse.read(GOLD), "job_id run_id") == [("a", "r"), ("b", "s")]
     assert run("publish-gold --changes-only") == {"refused_ids": 0}
     assert run("prune-vectors --model-name m") == {"orphan": 2}
-    assert values(spark.read.json(run("export-json")["folder"]), "job_id") == ["a", "b"]
+    folder = run(f"export-json --output {tmp_path}/export")["folder"]
+    assert values(spark.read.json(folder), "job_id") == ["a", "b"]
 
 
 def test_a_stream_picks_up_the_files_that_landed_since_its_last_run(run, warehouse, tmp_path):
@@ -120,10 +137,11 @@ def test_each_of_the_other_jobs_writes_its_table(spark, tmp_path):
     written_by = {
         f"curate-feeds --run-id r --input {tables}/feed_payloads.parquet": "gold_postings",
         f"curate-by-month --run-id r --input {records}": "curation_runs",
+        f"curate-to-catalog --run-id r --database lines --input {records}": "silver_postings",
         "embed-outdated --model-name enc-v2": "job_embeddings",
         f"save-profiles --input {requests}": "skills",
         f"delete-profiles --input {requests}": "applications",
-        f"summarize-days --input {records}": "daily_sketches",
+        f"summarize-days --run-id r --input {records}": "daily_sketches",
         "fit-match-weights": "fitted_match_weights",
         "estimate-salaries": "salary_model",
         f"stream-responses --run-id r {replayed}": "bronze_postings",
@@ -141,7 +159,7 @@ def test_each_of_the_other_jobs_writes_its_table(spark, tmp_path):
         Warehouse(spark, str(target)).copy_from(exported, *exported.names())
         cli.main([*line.split(), "--target", str(target)])
         parts = Warehouse(spark, str(target)).parts(written_by[line])
-        return any(str(target) in folder for folder in parts.base + parts.patches)
+        return any(str(target) in folder for folder in parts.folders())
 
     with ThreadPoolExecutor(6) as threads:
         assert all(threads.map(has_written, written_by))

@@ -160,5 +160,23 @@ def test_a_late_record_reopens_its_month(spark, warehouse):
     flawed, late = record("a", company="One", source_url=""), record("b", company="One")
     increments.curate_by_month(warehouse, frame(spark, RAW_POSTINGS, [flawed]), "run")
     runs = increments.curate_by_month(warehouse, frame(spark, RAW_POSTINGS, [flawed, late]), "run")
-    assert values(runs, "records inserted replaced gold_rows") == [(1, 1, 0, 1), (2, 0, 1, 1)]
+    assert values(runs, "records inserted replaced gold_rows") == [(2, 1, 1, 1)]
     assert values(warehouse.read(GOLD), "job_id") == ["b"]
+
+
+@pytest.mark.parametrize(("stored_pay", "late_pay"), [(1, 2), (2, 1)])
+def test_a_full_tie_keeps_the_stored_record(spark, warehouse, stored_pay, late_pay):
+    stored, late = record(salary_min=stored_pay), record(salary_min=late_pay)
+    for records in ([stored], [stored, late]):
+        increments.curate_by_month(warehouse, frame(spark, RAW_POSTINGS, records), "run")
+    assert values(warehouse.read(SILVER), "salary_min") == [stored_pay]
+
+
+def test_named_layers_follow_every_run_but_an_empty_one(spark, warehouse):
+    curate.curate_to_catalog(warehouse, frame(spark, RAW_POSTINGS, [record("a")]), "lake", "first")
+    spark.sql("CREATE VIEW lake.own AS SELECT job_id, run_id FROM lake.gold_jobs")
+    with pytest.raises(curate.EmptyInputError):
+        curate.curate_to_catalog(warehouse, frame(spark, RAW_POSTINGS, []), "lake", "empty")
+    assert values(spark.table("lake.own"), "job_id run_id") == [("a", "first")]
+    curate.curate_records(warehouse, frame(spark, RAW_POSTINGS, [record("b")]), "second")
+    assert values(spark.table("lake.own"), "job_id run_id") == [("b", "second")]

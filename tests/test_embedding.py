@@ -16,12 +16,15 @@ from pyspark.errors import PythonException
 from rolemill.functions.encoders import HashingEncoder, OnnxEncoder, SentenceEncoder, encode
 from rolemill.operators.chunks import split_text
 from rolemill.plans import embed
+from rolemill.plans.search import answer_requests, exact_retrieval, searchable_chunks
 from rolemill.queries import embedding
+from rolemill.queries.search import search_jobs_from_text
 from rolemill.rules import Chunking
-from rolemill.schemas import JOB_EMBEDDINGS, SEARCH_REQUESTS, SERVED_JOBS
+from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SEARCH_REQUESTS, SERVED_JOBS, SKILLS
 from rolemill.session import local_frame, session_setting
-from rolemill.sources.inputs import open_tables
+from rolemill.sources.inputs import open_tables, open_target
 from tests.failures import stopping_at_commit
+from tests.plans import plan_of, shuffled_columns, written_frames
 from tests.rows import (
     PLAIN_TEXT,
     at,
@@ -199,5 +202,52 @@ def test_pruning_splits_the_table_and_a_second_run_removes_nothing(spark, stocke
     jobs = frame(spark, SERVED_JOBS, [job("a"), job("b")])
     pruned = values(embed.prune_vectors(warehouse, jobs, "enc-v2"), "embedding_id reason")
     assert pruned == [(2, "old_model"), (3, "orphan"), (4, "bad_vector")]
-    assert dicts(warehouse.read(JOB_EMBEDDINGS)) == [chunk(1, "a")]
+    assert dicts(spark.read.parquet(*warehouse.parts(JOB_EMBEDDINGS).folders())) == [chunk(1, "a")]
     assert embed.prune_vectors(warehouse, jobs, "enc-v2").isEmpty()
+
+
+def test_a_worker_loads_its_model_once_for_all_tasks(spark, tmp_path):
+    @dataclass
+    class Noting:
+        def load(self):
+            with open(tmp_path / "loads", "a") as loads:
+                print(os.getpid(), file=loads)
+            return lambda texts: np.ones((len(texts), 384))
+
+    texts = spark.range(0, 200, 1, 50).selectExpr("string(id) AS text")
+    texts.select(encode("text", Noting())).write.format("noop").mode("overwrite").save()
+    workers = (tmp_path / "loads").read_text().split()
+    assert len(workers) == len(set(workers))
+
+
+def test_neither_embedding_nor_a_later_search_shuffles_texts_or_vectors(large_warehouse):
+    jobs, requests = map(large_warehouse.read, (SERVED_JOBS, SEARCH_REQUESTS))
+    with written_frames() as written:
+        assert embed.embed_pending(large_warehouse, jobs, MODEL, at(900)).chunks_embedded
+    assert not {"chunk_text", "embedding"} & shuffled_columns("".join(map(plan_of, written)))
+
+    assert embed.embed_outdated(large_warehouse, jobs, MODEL, at(900)).chunks_embedded
+    with written_frames() as written:
+        retrieve = exact_retrieval(searchable_chunks(large_warehouse, MODEL.name))
+        written.append(answer_requests(large_warehouse, requests, retrieve).matches)
+    shuffled = shuffled_columns("".join(map(plan_of, written)))
+    assert "job_id" in shuffled and "embedding" not in shuffled
+
+
+def test_a_search_from_text_uses_one_sentence_model_and_keeps_its_vectors(spark, tmp_path):
+    encoder = OnnxEncoder(*write_tiny_model(tmp_path, ["unknown", "pear", "plum"]))
+    tables = {
+        SERVED_JOBS: [job(fruit, description_text=f"{fruit} " * 99) for fruit in ("pear", "plum")],
+        SEARCH_REQUESTS: [
+            request(n, query_text=text, query_embedding=None, top_k="1")
+            for n, text in enumerate(["plum", "pear pear plum"])
+        ],
+        PROFILES: [],
+        SKILLS: [],
+    }
+    folder, target, versions = write_tables(tmp_path / "tables", tables), str(tmp_path / "lake"), []
+    for _ in range(2):
+        found = search_jobs_from_text(spark, folder, encoder, target)
+        assert values(found, "request_id job_id") == [(0, "plum"), (1, "pear")]
+        versions.append(open_target(spark, target).parts(JOB_EMBEDDINGS))
+    assert versions[0] == versions[1]

@@ -1,14 +1,19 @@
 """From landed responses to postings. Every response is made up, and many are broken on purpose."""
 
 import json
+import re
+
+import pytest
 
 from rolemill.feeds import Feed
 from rolemill.operators import feeds
 from rolemill.operators.curation import to_bronze
 from rolemill.plans import ingest
+from rolemill.plans.curate import curate_responses
 from rolemill.queries.feeds import ingest_feed_files
 from rolemill.schemas import BRONZE, FEED_PAYLOADS
 from tests.odd_tables import odd_tables
+from tests.plans import plan_of, written_frames
 from tests.rows import dicts, frame, item, response, values
 
 
@@ -77,6 +82,40 @@ def test_the_last_of_a_repeated_key_wins(spark):
     assert values(postings(spark, '[{"id": 1, "id": 2}]'), "job_id") == ["arrayfeed:2"]
 
 
+@pytest.mark.parametrize(
+    "extreme",
+    ['"' + "x" * 20_000_001 + '"', "9" * 1001, "0." + "9" * 1001, "[" * 50_000 + "]" * 50_000],
+    ids=["long string", "long integer", "long fraction", "deep nesting"],
+)
+def test_an_extreme_value_costs_a_sound_response_none_of_its_items(spark, extreme):
+    body = '[{"id": 1, "company": "A[\\"", "x": %s}, {"id": 2, "salary_min": 7.5}]' % extreme
+    assert values(postings(spark, body), "job_id company salary_min") == [
+        ("arrayfeed:1", 'A["', 0),
+        ("arrayfeed:2", "", 7),
+    ]
+    broken = [response(1, text) for text in (body[:-1], body + "x", body.replace("7.5", "NaN"))]
+    checked = feeds.check_responses(frame(spark, FEED_PAYLOADS, broken))
+    assert values(checked, "status") == ["bad_json"] * 3
+
+
+def test_a_fault_deep_inside_a_response_is_still_a_fault(spark):
+    assert postings(spark, '[{"id": 1, "x": %s}]' % ("[" * 2000 + "1 2" + "]" * 2000)).isEmpty()
+
+
+def test_ids_of_forty_digits_stay_exact(spark):
+    ids = [10**39 + 1, 10**39 + 2]
+    found = postings(spark, [{"id": n} for n in ids])
+    assert values(found, "source_native_id") == list(map(str, ids))
+
+
+def test_a_curation_run_reads_and_parses_each_body_once(large_warehouse):
+    with written_frames() as written:
+        curate_responses(large_warehouse, large_warehouse.read(FEED_PAYLOADS), "run")
+    plans = "".join(map(plan_of, written))
+    assert len(re.findall(r"ReadSchema: .*\bbody:", plans)) == 1
+    assert plans.count("parseJson(concat") == 1
+
+
 def test_a_new_feed_needs_only_a_declaration(spark):
     feed = Feed("board", {"id": "$.ref", "title": "$.role.name"}, items_key="openings")
     landed = [response(1, {"openings": [{"ref": 5, "role": {"name": "Picker"}}]}, "board")]

@@ -1,20 +1,24 @@
 """The vector index and the searches through it, against exact answers."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from rolemill.functions.matrices import to_matrix, unit_rows
 from rolemill.operators import cells, neighbours, search
-from rolemill.plans.index import build_index, load_index
+from rolemill.plans.index import INDEX_VECTORS, WrongModelError, build_index, current_index
 from rolemill.plans.search import answer_requests, indexed_retrieval, searchable_chunks
 from rolemill.queries import search as queries
 from rolemill.queries import search_sql
 from rolemill.rules import WEB
-from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SAVED_JOBS, SEARCH_REQUESTS
-from rolemill.sources.inputs import open_tables, scratch_warehouse
-from tests.rows import bookmark, chunk, frame, profile, values
+from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SAVED_JOBS, SEARCH_REQUESTS, SERVED_JOBS
+from rolemill.sources.changes import append, merge, replace
+from rolemill.sources.inputs import open_tables, working_copy
+from tests.failures import stopping_at_commit
+from tests.plans import plan_of
+from tests.rows import at, bookmark, chunk, direction, frame, job, profile, request, values
 from tests.sql import assert_same_rows, run_sql
 
 
@@ -24,10 +28,10 @@ def tables(spark, large_sample_dir):
 
 
 @pytest.fixture(scope="module")
-def index(spark, tables):
-    warehouse = scratch_warehouse(spark)
-    build_index(warehouse, searchable_chunks(tables, "enc-v2"))
-    return load_index(warehouse)
+def index(tables):
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, SERVED_JOBS)
+    build_index(warehouse, "enc-v2")
+    return current_index(warehouse, "enc-v2")
 
 
 @pytest.fixture(scope="module")
@@ -67,9 +71,74 @@ def test_an_indexed_search_finds_most_of_the_exact_matches(tables, index, large_
     assert share_found(answers.matches, exact, "request_id job_id") >= 0.85
 
 
-def test_a_large_index_is_trained_on_a_sample_first(index, monkeypatch):
-    monkeypatch.setattr(cells, "_SAMPLE_PER_CELL", 8)
-    assert cells.train_cells(index.vectors).sizes.sum() == index.cells.sizes.sum()
+def test_training_reports_cells_that_have_not_settled(index):
+    with pytest.raises(cells.UnsettledCellsError):
+        cells.train_cells(index.vectors, cells.Training(settled_share=0, max_steps=1))
+
+
+def test_an_index_follows_new_vectors_and_swapped_jobs_without_training(tables, requests):
+    def third(table, number: int, wanted: bool):
+        return tables.read(table).where(f"(pmod(hash(job_id), 3) = {number}) = {wanted}")
+
+    warehouse = working_copy(tables)
+    warehouse.commit(
+        replace(JOB_EMBEDDINGS, third(JOB_EMBEDDINGS, 0, False)),
+        replace(SERVED_JOBS, third(SERVED_JOBS, 1, False)),
+    )
+    built = build_index(warehouse, "enc-v2")
+    for change in (
+        append(JOB_EMBEDDINGS, third(JOB_EMBEDDINGS, 0, True)),
+        replace(SERVED_JOBS, third(SERVED_JOBS, 2, False)),
+    ):
+        warehouse.commit(change)
+        current = current_index(warehouse, "enc-v2")
+        vectors = searchable_chunks(warehouse, "enc-v2")
+        assert current.cells.centres == pytest.approx(built.cells.centres)
+        chunks = "job_id chunk_index"
+        assert values(warehouse.read(INDEX_VECTORS), chunks) == values(vectors, chunks)
+        exact = search.exact_pools(requests, vectors).toArrow()
+        found = indexed_retrieval(current)(requests)
+        assert share_found(found, exact, f"request_id {chunks}") >= 0.9
+
+    version = warehouse.version
+    current_index(warehouse, "enc-v2")
+    assert warehouse.version == version
+    with pytest.raises(WrongModelError):
+        current_index(warehouse, "enc-v1")
+
+
+def test_an_empty_index_fills_and_a_stopped_update_leaves_it_whole(spark, stocked):
+    warehouse = stocked({JOB_EMBEDDINGS: [], SERVED_JOBS: [job("a")]})
+    asked = search.prepare_requests(frame(spark, SEARCH_REQUESTS, [request()]))
+
+    def similarities() -> list:
+        return values(indexed_retrieval(current_index(warehouse, "enc-v2"))(asked), "similarity")
+
+    build_index(warehouse, "enc-v2")
+    assert similarities() == []
+    warehouse.commit(append(JOB_EMBEDDINGS, frame(spark, JOB_EMBEDDINGS, [chunk(1, "a")])))
+    assert similarities() == [1]
+    turned = chunk(1, "a", direction(0, 1), created_at=at(1))
+    warehouse.commit(merge(JOB_EMBEDDINGS, frame(spark, JOB_EMBEDDINGS, [turned])))
+    with stopping_at_commit(1):
+        similarities()
+    assert values(warehouse.read(INDEX_VECTORS), "centre_similarity") == [1]
+    assert similarities() == [0]
+
+
+def test_a_search_of_over_a_thousand_cells_opens_only_their_folders(tables, requests):
+    warehouse = working_copy(tables, JOB_EMBEDDINGS, SERVED_JOBS)
+    training = cells.Training(cells_per_root=40)
+    built = build_index(warehouse, "enc-v2", training=training, rows_per_folder=100)
+    wanted = list(range(1100))
+    assert len(built.cells) > 1.5 * len(wanted)
+    assert set(values(built.in_cells(wanted), "cell")) == set(wanted)
+    opened = built.in_cells(wanted).selectExpr("input_file_name() AS file").distinct()
+    assert opened.count() < 0.7 * len(built.vectors.inputFiles())
+
+    plan = plan_of(indexed_retrieval(built, probes=40)(requests))
+    assert re.search(r"PartitionFilters: \[cell_range", plan)
+    assert re.search(r"cell#\d+ INSET ([\d, ]+)", plan)[1].count(",") > 1024
 
 
 def recall_of(found, key: str, similarity: dict, job_ids: list, limit: int) -> float:
@@ -145,3 +214,11 @@ def test_full_recall_is_exact_even_for_a_profile_that_saved_most_copies(cluster_
     profiles = frame(cluster_like, PROFILES, map(profile, range(1, 6)))
     found = neighbours.jobs_like_bookmarks(shapeless, bookmarks, profiles, recall=1)
     assert recall_of_recommendations(found, shapeless, bookmarks, profiles) == 1
+
+
+def test_a_profile_with_many_bookmarks_gets_no_more_candidates_than_any_other(shapeless):
+    distinct = shapeless.where("int(substring(job_id, 5)) % 3 != 0")
+    asking = distinct.where("job_id = 'job 1'").selectExpr("1L AS query", "embedding")
+    barred = distinct.where("job_id < 'job 5'").selectExpr("1L AS query", "job_id")
+    found = values(neighbours._nearest_jobs(asking, distinct, 8, 1, barred), "job_id")
+    assert len(found) == 8 and min(found) >= "job 5"

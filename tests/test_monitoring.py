@@ -34,7 +34,7 @@ def test_families_are_exact_for_long_chains_and_floods(spark):
     assert values(found, columns) == brute_force_families(links)
 
 
-def test_stored_sketches_estimate_any_range_of_days(spark, warehouse):
+def test_sketches_estimate_any_range_of_days_and_take_in_a_late_batch_once(spark, warehouse):
     # Day d sees the 50,000 listings from number 10,000 d on. Every two share an advert.
     records = spark.range(500_000).selectExpr(
         "id div 50000 AS day",
@@ -47,8 +47,10 @@ def test_stored_sketches_estimate_any_range_of_days(spark, warehouse):
         "'' AS published_at",
         "string(DATE '2025-01-01' + int(day)) AS ingested_at",
     )
-    summaries.summarize_days(warehouse, records.where("day < 6"))
-    summaries.summarize_days(warehouse, records.where("day > 3"))
+    is_late = "day > 5 OR listing % 3 = 0"
+    summaries.summarize_days(warehouse, records.where(f"NOT ({is_late})"), "on time")
+    for _ in range(2):
+        summaries.summarize_days(warehouse, records.where(is_late), "late")
     activity = summaries.activity_between(warehouse, date(2025, 1, 3), date(2025, 1, 8))
     assert values(activity, "records job_ids identities") == [
         (300_000, pytest.approx(100_000, rel=0.05), pytest.approx(50_000, rel=0.05))

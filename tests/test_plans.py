@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rolemill.queries.catalog import named_queries
+from tests.plans import count
 
 
 @pytest.fixture
@@ -20,10 +21,6 @@ def plan_of(spark, sample_dir, capsys):
     return plan
 
 
-def count(operator: str, plan: str) -> int:
-    return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
-
-
 @pytest.mark.parametrize(
     ("name", "shuffles", "python_steps"),
     [
@@ -31,9 +28,10 @@ def count(operator: str, plan: str) -> int:
         ("quality_score", 0, 0),
         ("extract_skills", 0, 0),
         ("chunk_text", 0, 0),
-        ("coerce_salary", 0, 0),
-        ("normalize_paged_feed", 0, 0),
-        ("union_sources", 0, 1),
+        # One step is for the bodies that Spark's own parser refuses, and one for HTML entities.
+        ("coerce_salary", 0, 1),
+        ("normalize_paged_feed", 0, 1),
+        ("union_sources", 0, 2),
         ("check_vectors", 0, 1),
         ("gold_postings", 1, 0),
         ("list_applications", 1, 0),

@@ -16,6 +16,7 @@ from rolemill.schemas import (
 )
 from tests.failures import stopping_at_commit
 from tests.rows import (
+    FAR_OUT_NUMBERS,
     application,
     at,
     bookmark,
@@ -79,6 +80,37 @@ def test_seeding_twice_creates_each_name_once(spark, candidates):
     assert skills_by_name(candidates) == [*before, ("Demo", "First")]
 
 
+def test_seeding_again_leaves_a_renamed_profile_as_it_is(spark, candidates):
+    body = {"display_name": "Demo", "skills": ["SQL"]}
+    seed = frame(spark, PROFILE_REQUESTS, [profile_request(1, "ensure", body)])
+    [demo] = values(profiles.ensure_profiles(candidates, seed), "profile_id")
+    renamed = {"display_name": "Real", "resume_text": "Mine", "skills": ["dbt"]}
+    save = profile_request(2, "save", renamed, profile_id=demo)
+    profiles.save_profiles(candidates, frame(spark, PROFILE_REQUESTS, [save]))
+    assert values(profiles.ensure_profiles(candidates, seed), "profile_id") != [demo]
+    kept = candidates.read(PROFILES).where(f"profile_id = {demo}")
+    assert values(kept, "display_name resume_text") == [("Real", "Mine")]
+    assert skills_by_name(candidates)[-2:] == [("Demo", "SQL"), ("Real", "dbt")]
+
+
+@pytest.mark.parametrize("highest_stored", [2, 2**50 + 1, 2**63 - 1])
+def test_new_profiles_get_unused_ids_whatever_the_numbers(spark, stocked, highest_stored):
+    warehouse = stocked({PROFILES: [profile(1), profile(highest_stored)]})
+    sent = [{**profile_request(0, "save"), "request_id": n} for n in FAR_OUT_NUMBERS]
+    profiles.save_profiles(warehouse, frame(spark, PROFILE_REQUESTS, sent))
+    names = dict(values(warehouse.read(PROFILES), "profile_id display_name"))
+    assert len(names) == 2 + len(sent)
+    assert [names[n] for n in (1, highest_stored)] == ["Candidate 1", f"Candidate {highest_stored}"]
+
+
+def test_the_id_of_a_deleted_profile_is_not_given_out_again(spark, stocked):
+    warehouse = stocked({PROFILES: [profile(1), profile(2)]})
+    sent = [profile_request(1, "delete", profile_id=2), profile_request(2, "save")]
+    profiles.delete_profiles(warehouse, frame(spark, PROFILE_REQUESTS, sent))
+    saved = profiles.save_profiles(warehouse, frame(spark, PROFILE_REQUESTS, sent))
+    assert values(saved, "profile_id")[0] > 2
+
+
 def test_a_deletion_reaches_all_that_the_profile_owns(spark, stocked):
     ids = (1, 2, 77)
     owned = {
@@ -94,9 +126,9 @@ def test_a_deletion_reaches_all_that_the_profile_owns(spark, stocked):
     requests = frame(spark, PROFILE_REQUESTS, sent)
 
     assert values(profiles.delete_profiles(warehouse, requests), "row_id") == [1] * 6
-    assert values(warehouse.read(PROFILES), "profile_id") == [2]
-    for table in owned:
-        assert values(warehouse.read(table), table.id_column) == [2, 77]
+    for table in (PROFILES, *owned):
+        in_files = spark.read.parquet(*warehouse.parts(table).folders())
+        assert values(in_files, table.id_column) == ([2] if table == PROFILES else [2, 77])
     assert values(warehouse.read(AGENT_ACTION_LOG), "profile_id") == [None, 2, 77]
     assert profiles.delete_profiles(warehouse, requests).isEmpty()
 

@@ -6,17 +6,19 @@ from datetime import datetime
 import pytest
 
 from rolemill.operators import curation
-from rolemill.plans import publish, setup
+from rolemill.plans import index, publish, setup
 from rolemill.plans.dashboard import dashboard
 from rolemill.plans.embed import Model
 from rolemill.plans.refresh import refresh_serving
-from rolemill.queries.serving import export_jobs_json
+from rolemill.queries.serving import export_jobs_json, tracked_job_notices
 from rolemill.schemas import (
+    APPLICATIONS,
     FEED_PAYLOADS,
     JOB_EMBEDDINGS,
     OPERATIONAL_TABLES,
     PROFILES,
     RAW_POSTINGS,
+    SAVED_JOBS,
     SERVED_JOBS,
 )
 from rolemill.sources import exports
@@ -25,7 +27,9 @@ from tests.failures import stopping_at_commit
 from tests.odd_tables import odd_tables
 from tests.rows import (
     PLAIN_TEXT,
+    application,
     at,
+    bookmark,
     dicts,
     frame,
     item,
@@ -89,12 +93,14 @@ def test_changes_to_a_snapshot_bring_their_scores(served, gold):
     assert values(served.read(SERVED_JOBS.name), "quality_score") == [100] * 3
 
 
-def test_setting_up_twice_creates_nothing(stocked):
+def test_setting_up_makes_readable_tables_and_only_once(spark, stocked):
     warehouse = stocked({PROFILES: [profile()]})
     first = setup.create_operational_tables(warehouse)
     assert values(first.where("NOT created"), "table_name row_count") == [("profiles", 1)]
     second = setup.create_operational_tables(warehouse)
     assert values(second, "created source_available") == [(False, False)] * 8
+    for table in OPERATIONAL_TABLES:
+        assert spark.read.parquet(*warehouse.parts(table).folders()).schema == table.schema
 
 
 def test_an_export_parses_back_to_the_same_rows(cluster_like, tmp_path):
@@ -106,14 +112,51 @@ def test_an_export_parses_back_to_the_same_rows(cluster_like, tmp_path):
     }
 
 
-def test_exports_and_views_follow_the_table(spark, served, gold):
-    exports.export_json(served, SERVED_JOBS.name)
+def test_exports_and_views_follow_the_table(spark, served, gold, tmp_path):
+    folder = str(tmp_path / "export")
+    exports.export_json(served.read(SERVED_JOBS), folder)
+    served.register_views("serving", jobs=SERVED_JOBS)
     publish.publish_changes(served, gold)
-    exports.export_json(served, SERVED_JOBS.name)
-    exported = spark.read.json(exports.current_export(served, SERVED_JOBS.name))
-    view = spark.table(exports.register_in_catalog(served, SERVED_JOBS.name, "serving"))
-    assert values(exported, "job_id") == values(view, "job_id") == [
-        "edited", "new", "same", "twice"
+    exports.export_json(served.read(SERVED_JOBS), folder)
+    for rows in (spark.read.json(folder), spark.table("serving.jobs")):
+        assert values(rows, "job_id") == ["edited", "new", "same", "twice"]
+
+
+def test_an_export_never_replaces_other_files(served, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export")
+    with pytest.raises(exports.NotAnExportError):
+        exports.export_json(served.read(SERVED_JOBS), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_followers_learn_what_became_of_their_jobs(spark, tmp_path):
+    same_date = {"published_at": job()["published_at"].isoformat()}
+    tables = {
+        SERVED_JOBS: [job(name) for name in ("same", "edited", "closed", "moved", "twice")],
+        RAW_POSTINGS: [
+            record("same", **same_date),
+            record("edited", salary_min=5, **same_date),
+            record("successor", company="Orchard moved"),
+            *(record("twice", title=title) for title in ("First title", "Second title")),
+        ],
+        SAVED_JOBS: [
+            bookmark(n, 1, name)
+            for n, name in enumerate(("same", "edited", "moved", "successor", "twice", "unknown"))
+        ],
+        APPLICATIONS: [
+            application(1, 1, "edited"),
+            application(2, 2, "closed"),
+            application(3, 2, "moved", stage="rejected"),
+        ],
+    }
+    found = tracked_job_notices(spark, write_tables(tmp_path, tables))
+    columns = "profile_id job_id notice new_job_id changed_columns bookmarked active_application"
+    assert values(found, columns) == [
+        (1, "edited", "edited", None, "salary_min", True, True),
+        (1, "moved", "reposted", "successor", "", True, False),
+        (1, "successor", "listed", None, "", True, False),
+        (1, "twice", "withheld", None, "", True, False),
+        (2, "closed", "closed", None, "", False, True),
     ]
 
 
@@ -157,5 +200,8 @@ def test_a_refresh_resumes_and_keeps_vectors_in_step_with_the_jobs(warehouse):
     assert refresh(warehouse, "monday", first, hour=0) == []
     assert vectors() == [(name, at(0)) for name in ("edited", "edited", "gone", "same")]
 
+    index.build_index(warehouse, "words")
     refresh(warehouse, "tuesday", [item("edited"), item("new"), item("same")], hour=24)
     assert vectors() == [("edited", at(24)), ("new", at(24)), ("same", at(0))]
+    indexed = values(warehouse.read(index.INDEX_VECTORS), "job_id")
+    assert indexed == values(warehouse.read(SERVED_JOBS), "job_id")

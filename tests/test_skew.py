@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rolemill.functions.matrices import to_matrix
 from rolemill.operators import windows
-from rolemill.operators.ids import IdRange, with_new_ids
-from rolemill.operators.skew import hot_keys, lookup
+from rolemill.operators.ids import IdRange
+from rolemill.operators.skew import count_up, hot_keys, lookup
 from rolemill.operators.vector_sums import collect_sums, sum_vectors
 from rolemill.session import local_frame, session_setting
 from tests.rows import values
@@ -94,15 +94,22 @@ def test_vector_sums_cross_batches_and_tasks(cluster_like, facts):
         assert collect_sums(keyed, summands, (97, 2)).tolist() == expected
 
 
-def test_new_ids_are_unique_repeatable_and_above_the_stored_ones(spark):
-    stored = local_frame(spark, [(-5,), (70,)], "new_id long")
-    once = values(with_new_ids(spark.range(100_000), "new_id", ["id"], stored), "id new_id")
-    again = with_new_ids(spark.range(100_000).repartition(3), "new_id", ["id"], stored)
-    ids = {new_id for _, new_id in once}
-    assert len(ids) == len(once) and min(ids) > 70
-    assert values(again, "id new_id") == once
-
-
-def test_an_id_range_avoids_every_stored_id(spark):
-    stored = local_frame(spark, zip([-1, 7, 2**50 + 3, 2**51, 2**63 - 1]), "id long")
-    assert IdRange.unused_by(stored).start == 3 * 2**50
+def test_a_long_count_is_shared_among_tasks(spark):
+    rows = spark.sql("SELECT * FROM VALUES ('hot', 100000L), ('usual', 3L) AS rows(name, depth)")
+    counted = count_up(rows, "depth", "place").selectExpr("*", "spark_partition_id() AS task")
+    places = counted.groupBy("name").agg(
+        F.expr("count(DISTINCT place) AS places"), F.expr("max(place) AS last")
+    )
+    assert values(places, "name places last") == [("hot", 100_000, 100_000), ("usual", 3, 3)]
+    assert max(values(counted.groupBy("task").count(), "count")) < 25_000
+
+
+@pytest.mark.parametrize(
+    ("stored", "start"),
+    [([], 1), ([-9, None], 1), ([7, 2**50], 2**50 + 1), ([7, 2**62, 2**63 - 1], 8)],
+)
+def test_new_ids_are_distinct_and_clear_of_all_stored_ones(spark, stored, start):
+    ids = IdRange.unused_by(local_frame(spark, zip(stored), "id long"))
+    numbered, last = ids.number(spark.range(0, ROWS, 1, 7))
+    new = set(values(numbered.where(ids.holds("new_id")), "new_id"))
+    assert (min(new), max(new), len(new)) == (start, last, ROWS) and new.isdisjoint(stored)

@@ -18,7 +18,19 @@ from rolemill.schemas import (
 )
 from tests.failures import stopping_at_commit
 from tests.odd_tables import odd_tables
-from tests.rows import application, at, command, dicts, frame, job, note, profile, values
+from tests.plans import count, plan_of, written_frames
+from tests.rows import (
+    FAR_OUT_NUMBERS,
+    application,
+    at,
+    command,
+    dicts,
+    frame,
+    job,
+    note,
+    profile,
+    values,
+)
 
 STATE = (SAVED_JOBS, APPLICATIONS, INTERVIEW_NOTES)
 
@@ -147,3 +159,36 @@ def test_saves_and_moves_can_be_repeated_without_a_log(spark, tracker):
         states.append([values(tracker.read(t), " ".join(t.columns)) for t in STATE])
     assert states[0] == states[1]
     assert values(tracker.read(SAVED_JOBS), "notes saved_at") == [("x", at(2))]
+
+
+@pytest.mark.parametrize(
+    ("action", "table"), [("save", SAVED_JOBS), ("stage", APPLICATIONS), ("note", INTERVIEW_NOTES)]
+)
+def test_new_rows_get_unused_ids_whatever_the_commands_numbers(stocked, action, table):
+    jobs = [job(str(number)) for number in FAR_OUT_NUMBERS]
+    stored = {
+        SAVED_JOBS: [{"saved_job_id": 1, "profile_id": 1, "job_id": "old"}],
+        APPLICATIONS: [application(1, 1, "old")],
+        INTERVIEW_NOTES: [note(1, 1)],
+    }
+    warehouse = stocked({SERVED_JOBS: jobs, PROFILES: [profile()], **stored})
+    fields = {"stage": "offer", "note": "x", "channel": "agent"}
+    sent = [
+        command(0, action, "old" if action == "note" else str(number), **fields) | {"seq": number}
+        for number in FAR_OUT_NUMBERS
+    ]
+    apply(warehouse, sent[:2])
+    apply(warehouse, sent)
+    assert len(set(values(warehouse.read(table), table.id_column))) == 1 + len(sent)
+    assert len(set(values(warehouse.read(TRACKED_ACTIONS), "action_id"))) == len(sent)
+
+
+def test_commands_are_shuffled_once_per_key_and_only_nearby_seen_ones_are_read(large_warehouse):
+    commands = large_warehouse.read(TRACKER_COMMANDS)
+    track.apply_commands(large_warehouse, commands.where("seq < 100"), [])
+    with written_frames() as written:
+        track.apply_commands(large_warehouse, commands.where("seq >= 100"), [])
+    plan = plan_of(written[0])
+    # The commands by number, job and profile, and the other side of each of those joins.
+    assert count("Exchange", plan) == 6
+    assert "LessThanOrEqual(seq" in plan

@@ -1,6 +1,7 @@
 """Commits, upserts and the scratch folder."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -8,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rolemill.schemas import LONG, TEXT, Table
-from rolemill.session import local_frame
+from rolemill.session import local_frame, session_setting
 from rolemill.sources.changes import append, delete, merge, replace
 from rolemill.sources.folders import Location
 from rolemill.sources.inputs import working_copy
 from rolemill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from rolemill.sources.tables import MissingTableError
-from rolemill.sources.warehouse import MAX_PATCHES, ConcurrentWriteError, Warehouse
+from rolemill.sources.warehouse import BUCKET_BYTES_SETTING, ConcurrentWriteError, Warehouse
+from tests.plans import plan_of
 from tests.rows import values
 
 FRUIT = Table("fruit", dict(id=LONG, name=TEXT), key=("id",))
@@ -32,12 +34,18 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, *warehouse.folder.path.rsplit("/", 1))
 
 
+@pytest.fixture
+def small_buckets(spark):
+    with session_setting(spark, BUCKET_BYTES_SETTING, "20000"):
+        yield
+
+
 @pytest.mark.parametrize("stored_rows", [3, 20_000])
-def test_any_series_of_changes_acts_like_a_dictionary(spark, warehouse, stored_rows):
+def test_any_series_of_changes_acts_like_a_dictionary(spark, warehouse, small_buckets, stored_rows):
     draw = random.Random(stored_rows)
     model = {key: f"stored {key}" for key in range(stored_rows)}
     warehouse.commit(replace(FRUIT, fruit(spark, model)))
-    for step in range(MAX_PATCHES + 4):
+    for step in range(12):
         names = {key: f"step {step}" for key in draw.sample(range(8), 3)}
         if step % 3 == 0:
             change, model = merge(FRUIT, fruit(spark, names)), model | names
@@ -49,7 +57,7 @@ def test_any_series_of_changes_acts_like_a_dictionary(spark, warehouse, stored_r
             change, model = append(FRUIT, fruit(spark, absent)), model | absent
         warehouse.commit(change)
         assert values(warehouse.read(FRUIT), "id name") == sorted(model.items())
-    assert len(warehouse.parts(FRUIT).patches) < MAX_PATCHES
+        assert not re.search("Join|Exchange|Sort", plan_of(warehouse.read(FRUIT)))
 
     warehouse.compact(FRUIT)
     [folder] = warehouse.parts(FRUIT).base
@@ -57,7 +65,33 @@ def test_any_series_of_changes_acts_like_a_dictionary(spark, warehouse, stored_r
     assert warehouse.unused_paths() and folder not in warehouse.unused_paths()
 
 
-def test_a_working_copy_changes_on_top_of_its_source_s_patches(spark, warehouse):
+def test_a_small_merge_rewrites_only_its_bucket_and_views_follow(spark, warehouse, small_buckets):
+    model = {key: f"stored {key}" for key in range(20_000)}
+    warehouse.commit(merge(FRUIT, fruit(spark, model)))
+    warehouse.commit(merge(FRUIT, fruit(spark, {0: "apple"})))
+    warehouse.register_views("orchard", fruit=FRUIT)
+    before = set(warehouse.parts(FRUIT).base)
+    warehouse.commit(merge(FRUIT, fruit(spark, {1: "pear"})))
+    assert len(before) > 4 and len(before - set(warehouse.parts(FRUIT).base)) == 1
+
+    ripe = FRUIT.widened(ripeness=LONG)
+    warehouse.commit(append(ripe, fruit(spark, {-1: "plum"}).selectExpr("*", "9L AS ripeness")))
+    view = spark.table("orchard.fruit")
+    assert dict(values(view, "id name")) == model | {-1: "plum", 0: "apple", 1: "pear"}
+    assert values(view.where("ripeness > 0"), "id") == [-1]
+
+
+def test_appends_share_one_folder_and_a_stopped_one_never_shows(spark, warehouse):
+    for key in range(4):
+        change = warehouse.stage(append(FRUIT, fruit(spark, {key: "pear"})))
+        if key % 2 == 0:
+            warehouse.commit(change)
+    assert sorted(content(reopened(warehouse))) == sorted(content(working_copy(warehouse, FRUIT)))
+    assert sorted(content(warehouse)) == [0, 2]
+    assert len((warehouse.folder / FRUIT.name).names()) == 1
+
+
+def test_a_working_copy_changes_without_changing_its_source(spark, warehouse):
     for name in ("pear", "plum", "quince"):
         warehouse.commit(merge(FRUIT, fruit(spark, {1: name})))
     copy = working_copy(warehouse, FRUIT)
@@ -135,8 +169,9 @@ def test_a_scope_removes_only_the_intermediate_results_made_inside_it(spark):
     assert before.count() == 3
 
 
-def test_a_cluster_uses_the_shared_folder_and_never_a_local_one():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_uses_the_shared_folder_and_never_a_local_one(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     shared = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert scratch_path(shared, "step").startswith("hdfs:///shared/rolemill-step-")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
