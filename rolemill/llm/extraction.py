@@ -28,6 +28,14 @@ _UNSEEN = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = _PARAGRAPHS | _LISTS | _CONTAINERS | _FURNITURE
 
+# Any block ends an open paragraph. These end more elements whose end tag may be left out.
+_ALSO_ENDS = {
+    "li": ("li",),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
+
 # Words in a class, id or role that mark an element as something other than the article.
 _ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
@@ -162,10 +170,8 @@ class _Page(HTMLParser):
             return
         if tag in _BLOCKS and not self._open[-1][2]:
             self._end_block()
-            if self._open[-1][1].tag == "p":
-                self.handle_endtag("p")
-            if self._open[-1][1].tag == tag and tag in ("li", "dt", "dd", "td", "th"):
-                self.handle_endtag(tag)
+            while self._open[-1][1].tag in ("p", *_ALSO_ENDS.get(tag, ())):
+                self.handle_endtag(self._open[-1][1].tag)
         _, element, unseen, in_link = self._open[-1]
         attributes = dict(attrs)
         words = _name_words(attributes)
