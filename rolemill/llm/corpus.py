@@ -38,11 +38,13 @@ def surviving_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     Only the keys of dropped rows are joined, so the texts aren't shuffled while those fit a
     broadcast. Of rows with the same id and text at most one survives, the same one in every run.
     """
-    fates = verdicts.groupBy("row_key").agg(F.expr("any(kept) AS one"), F.expr("every(kept) AS all"))
-    thinned = materialize(fates.where(~F.col("all")).select("row_key", "one"))
+    fates = verdicts.groupBy("row_key").agg(
+        F.expr("any(kept) AS one_stays"), F.expr("any(NOT kept) AS some_go")
+    )
+    thinned = materialize(fates.where("some_go").drop("some_go"))
     keyed = documents.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     survivors = keyed.join(thinned, "row_key", "left_anti")
-    repeated = thinned.where("one")
+    repeated = thinned.where("one_stays")
     if not repeated.isEmpty():
         # Spark cuts each key to its first row within every task, ahead of the window's shuffle.
         turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.md5(F.to_json("row"))))

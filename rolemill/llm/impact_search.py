@@ -47,8 +47,8 @@ def top_inner_products(
     """Each query's `k` best candidates: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have a `vec_id` and a `vector` of integers, and neither is broadcast. Ties go to the
-    smaller `vec_id`. Candidates with the query's own id are left out. Rows with a null id, vector or
-    component take no part, and components that a shorter vector lacks count as 0. A repeated
+    smaller `vec_id`. Candidates with the query's own id are left out. Rows with a null id, vector
+    or component take no part, and components that a shorter vector lacks count as 0. A repeated
     candidate is ranked as often as it occurs, and queries that share an id share one ranking, in
     which equal queries count once. Other columns are ignored, and an empty table gives no rows.
     Vectors so large that a score might not fit 64 bits fail the job.

@@ -75,7 +75,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _lane(placed: DataFrame) -> Column:
-    """A lane by `turn`. A record that fills a large share of the rows gets many lanes of its own."""
+    """A lane by `turn`. A record that fills a large share of the rows gets lanes of its own."""
     repeated = F.lit(sorted(found.hash for found in hot_keys(placed, ["turn"])))
     number = F.array_position(repeated.cast("array<long>"), F.xxhash64("turn"))
     spreader = F.when(number > 0, F.xxhash64("salt")).otherwise(F.col("turn"))
