@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -82,17 +81,7 @@ def embed_again(
     warehouse.create_missing(JOB_EMBEDDINGS)
     if jobs.isEmpty():
         return EmbeddingReport.of(model)
-    fresh = materialize(_numbered_chunks(warehouse, jobs, model))
-    redone = fresh.where("chunk_index = 0").select("job_id")
-    stored = chunks.of_model(warehouse.read(JOB_EMBEDDINGS, matching=redone), model.name)
-    former = lookup(stored, redone, "job_id", "left_semi", salt_by="chunk_index")
-    former_ids = former.selectExpr(*_CHUNK, "embedding_id AS former_id")
-    renumbered = fresh.join(former_ids, _CHUNK, "left").withColumn(
-        "embedding_id", F.coalesce("former_id", "embedding_id")
-    )
-    left_over = former.join(fresh, _CHUNK, "left_anti").select(*JOB_EMBEDDINGS.key)
-    rows = _encoded(renumbered, model, now).unionByName(left_over, allowMissingColumns=True)
-    return _store(warehouse, rows, model, partial(merge, delete_when=F.isnull("chunk_text")))
+    return _store(warehouse, _replacements(warehouse, jobs, model, now), model, _merge)
 
 
 def embed_outdated(
@@ -117,11 +106,13 @@ def align_vectors(warehouse: Warehouse, jobs: DataFrame, model: Model, now: date
     if warehouse.is_written(JOB_EMBEDDINGS):
         stored, served = warehouse.read(DIGESTED_VECTORS), jobs.select("job_id")
         orphans = lookup(stored, served, "job_id", "left_anti", salt_by="embedding_id")
-        removal = warehouse.stage(delete(JOB_EMBEDDINGS, orphans))
-        if not removal.rows.isEmpty():
-            warehouse.commit(removal)
         edited = chunks.edited_jobs(jobs, stored, model.name, model.chunking)
-        embed_again(warehouse, edited, model, now)
+        rows = _replacements(warehouse, edited, model, now).unionByName(
+            orphans.select(*JOB_EMBEDDINGS.key), allowMissingColumns=True
+        )
+        change = warehouse.stage(_merge(DIGESTED_VECTORS, rows))
+        if not change.rows.isEmpty():
+            warehouse.commit(change)
     embed_pending(warehouse, jobs, model, now)
 
 
@@ -139,6 +130,20 @@ def _numbered_chunks(warehouse: Warehouse, jobs: DataFrame, model: Model) -> Dat
     return pieces.withColumn("embedding_id", unused_ids(warehouse).next_id())
 
 
+def _replacements(warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime) -> DataFrame:
+    """The jobs' new vectors, and a row without text for each chunk that they no longer have."""
+    fresh = materialize(_numbered_chunks(warehouse, jobs, model))
+    redone = fresh.where("chunk_index = 0").select("job_id")
+    stored = chunks.of_model(warehouse.read(JOB_EMBEDDINGS, matching=redone), model.name)
+    former = lookup(stored, redone, "job_id", "left_semi", salt_by="chunk_index")
+    former_ids = former.selectExpr(*_CHUNK, "embedding_id AS former_id")
+    renumbered = fresh.join(former_ids, _CHUNK, "left").withColumn(
+        "embedding_id", F.coalesce("former_id", "embedding_id")
+    )
+    left_over = former.join(fresh, _CHUNK, "left_anti").select(*JOB_EMBEDDINGS.key)
+    return _encoded(renumbered, model, now).unionByName(left_over, allowMissingColumns=True)
+
+
 def _encoded(texts: DataFrame, model: Model, now: datetime) -> DataFrame:
     return texts.withColumns(
         {
@@ -149,10 +154,14 @@ def _encoded(texts: DataFrame, model: Model, now: datetime) -> DataFrame:
     )
 
 
+def _merge(table: Table, rows: DataFrame) -> Change:
+    return merge(table, rows, delete_when=F.isnull("chunk_text"))
+
+
 def _store(
     warehouse: Warehouse, rows: DataFrame, model: Model, write: Callable[[Table, DataFrame], Change]
 ) -> EmbeddingReport:
-    """One commit, so a job has all of its chunks or none. A row without text removes its chunk."""
+    """One commit, so a job has all of its chunks or none."""
     counts = Observation()
     counted = rows.observe(
         counts,

@@ -25,6 +25,15 @@ class Change:
     is_staged: bool = False
     path: str | None = None
 
+    def survivors(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that a merge neither replaces nor removes."""
+        return stored.join(self.rows, list(self.key), "left_anti").selectExpr(*stored.columns)
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The stored rows after a merge."""
+        new = self.rows.where(f"{REMOVES} IS NOT TRUE").drop(REMOVES)
+        return self.survivors(stored).unionByName(new, allowMissingColumns=True)
+
 
 def replace(table: Table | str, rows: DataFrame, partition_by: str | None = None) -> Change:
     """Replace a table's data and schema. A column to partition by must be the last."""

@@ -10,7 +10,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from rolemill.schemas import Table
 from rolemill.session import session_setting
-from rolemill.sizing import estimated_bytes
+from rolemill.sizing import estimated_bytes, fits_broadcast
 from rolemill.sources.catalog import define_view, require_identifier
 from rolemill.sources.changes import REMOVES, Change, replace
 from rolemill.sources.folders import Location
@@ -147,11 +147,20 @@ class Warehouse(Tables):
 
     def unused_paths(self) -> list[str]:
         """Folders that the current tables don't need: old versions and unfinished writes."""
-        # Folders are compared by their unique names, since the root may have several addresses.
-        scans = (paths for parts in self._parts.values() for paths, _ in parts.scans())
-        used = {name for paths in scans for path in paths for name in path.split("/")}
-        tables = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
-        return [(t / name).path for t in tables for name in t.names() if name not in used]
+        # Folders are compared by their last two names, since the root may have several addresses.
+        paths = (path for parts in self._parts.values() for path in parts.folders())
+        used = {tuple(path.split("/")[-2:]) for path in paths}
+        partly_used = {parent for parent, _ in used}
+
+        def unused_in(folder: Location) -> Iterator[str]:
+            for name in folder.names():
+                if name in partly_used:
+                    yield from unused_in(folder / name)
+                elif name[0] != "_" and (folder.path.rpartition("/")[2], name) not in used:
+                    yield (folder / name).path
+
+        tables = (self.folder / name for name in self.folder.names() if name[0] != "_")
+        return [path for table in tables for path in unused_in(table)]
 
     def _parts_after(self, change: Change) -> Parts:
         """Write a change, and say where its table will lie once that is committed."""
@@ -170,32 +179,40 @@ class Warehouse(Tables):
         return Parts(schema, base, before.buckets, folder, int(number) + 1, abandoned)
 
     def _merged(self, change: Change, before: Parts, schema: StructType) -> Parts:
-        """Write the rows that a merge leaves: those of the buckets it touches, or else all."""
-        edits, key, path = change.rows, list(change.key), self._new_path(change.table)
+        """Write the rows that a merge leaves: all of a small table, or else the touched buckets."""
         stored = self._scan([] if before.is_blank else before.folders(), schema)
         limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        needed = 1 << ((estimated_bytes(stored) + estimated_bytes(edits)) // limit).bit_length()
-        buckets = min(max(needed, before.buckets), MAX_BUCKETS)
-        bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-        new = edits.where(f"{REMOVES} IS NOT TRUE").drop(REMOVES)
-
-        def survivors_and(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(edits, key, "left_anti").unionByName(new, allowMissingColumns=True)
-
-        if buckets == 1:
-            survivors_and(stored, new).selectExpr(*schema.names).write.parquet(path)
-            return Parts(schema.jsonValue(), [path])
-        kept = []
-        if before == Parts(schema.jsonValue(), before.base, buckets):
-            touched = {f"{_BUCKET}={row[0]}" for row in edits.select(bucket).distinct().collect()}
-            kept = [folder for folder in before.base if folder.rpartition("/")[2] not in touched]
-            stored = self._scan(sorted(set(before.base) - set(kept)), schema)
-        rows = survivors_and(stored, new).select(*schema.names, bucket.alias(_BUCKET))
-        rows.hint("rebalance", _BUCKET).write.parquet(path, partitionBy=_BUCKET)
-        written = [f"{path}/{name}" for name in Location(self.spark, path).names() if "=" in name]
-        if not kept + written:
+        size = estimated_bytes(stored) + estimated_bytes(change.rows)
+        buckets = min(max(1 << (size // limit).bit_length(), before.buckets), MAX_BUCKETS)
+        if buckets > 1:
+            return self._merged_by_bucket(change, before, schema, buckets)
+        path = self._new_path(change.table)
+        change.applied_to(stored).write.parquet(path)
+        return Parts(schema.jsonValue(), [path])
+
+    def _merged_by_bucket(
+        self, change: Change, before: Parts, schema: StructType, buckets: int
+    ) -> Parts:
+        """Rows that already lie in their bucket are shuffled only if the join has to move them."""
+        bucket = F.pmod(F.xxhash64(*change.key), F.lit(buckets))
+        is_bucketed = (before.schema, before.buckets) == (schema.jsonValue(), buckets)
+        in_buckets = set(before.base if is_bucketed else [])
+        loose = self._scan(sorted(set(before.folders()) - in_buckets), schema)
+        keys = change.rows.select(*change.key)
+        numbers = keys.union(loose.select(*change.key)).select(bucket).distinct().collect()
+        touched = {f"{_BUCKET}={row[0]}" for row in numbers}
+        kept = {folder for folder in in_buckets if folder.rpartition("/")[2] not in touched}
+
+        moving = change.applied_to(loose).withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        staying = change.survivors(self._scan(sorted(in_buckets - kept), schema))
+        staying = staying.withColumn(_BUCKET, bucket)
+        rows = moving.union(staying if fits_broadcast(keys) else staying.hint("rebalance", _BUCKET))
+        folder = Location(self.spark, self._new_path(change.table))
+        rows.write.parquet(folder.path, partitionBy=_BUCKET)
+        base = sorted(kept | {(folder / name).path for name in folder.names() if name in touched})
+        if not base:
             return self._blank(change.table, schema)
-        return Parts(schema.jsonValue(), kept + written, buckets)
+        return Parts(schema.jsonValue(), base, buckets)
 
     def _blank(self, name: str, schema: StructType) -> Parts:
         path = self._new_path(name)

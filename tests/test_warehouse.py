@@ -72,7 +72,8 @@ def test_a_small_merge_rewrites_only_its_bucket_and_views_follow(spark, warehous
     warehouse.register_views("orchard", fruit=FRUIT)
     before = set(warehouse.parts(FRUIT).base)
     warehouse.commit(merge(FRUIT, fruit(spark, {1: "pear"})))
-    assert len(before) > 4 and len(before - set(warehouse.parts(FRUIT).base)) == 1
+    [rewritten] = before - set(warehouse.parts(FRUIT).base)
+    assert len(before) > 4 and before.intersection(warehouse.unused_paths()) == {rewritten}
 
     ripe = FRUIT.widened(ripeness=LONG)
     warehouse.commit(append(ripe, fruit(spark, {-1: "plum"}).selectExpr("*", "9L AS ripeness")))
