@@ -34,7 +34,6 @@ NEXT_MODEL = "enc-v3"
 # The period that the logs of writes cover. The stored tables date from its start.
 PERIOD_START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 PERIOD_END = datetime(2025, 4, 1, tzinfo=timezone.utc)
-FIRST_INDEX_BUILD = datetime(2025, 2, 1, tzinfo=timezone.utc)
 
 # Lists of free text may hold commas, so they are joined by a bar.
 _FREE_TEXT_LISTS = {"tags", "target_roles", "preferred_locations", "skills", "normalized_skills"}

@@ -80,24 +80,3 @@ SELECT if(month = '', 'unknown', month) AS period, sum(seen)::BIGINT AS records,
     (sum(count(*) FILTER (quality >= 65 AND coalesce(held_quality, 0) < 65))
         OVER (ORDER BY month))::BIGINT AS gold_rows
 FROM runs GROUP BY month"""
-
-
-def _layers_by_name(run_id: str, condition: str) -> str:
-    return f"""(WITH records AS (FROM every_record WHERE {condition}), {LAYERS},
-named AS (
-    SELECT 'bronze_jobs' AS table_name, job_id, ingested_at FROM records
-    UNION ALL SELECT 'silver_jobs', job_id, ingested_at FROM silver
-    UNION ALL SELECT 'gold_jobs', job_id, ingested_at FROM gold
-    UNION ALL SELECT 'data_ai_jobs', job_id, ingested_at FROM gold WHERE relevance_score >= 55)
-SELECT '{run_id}' AS run_id, table_name, count(job_id) AS row_count,
-    count(DISTINCT job_id) AS job_ids, row_count AS current_rows,
-    max(ingested_at) AS last_ingested_at
-FROM unnest(['bronze_jobs', 'silver_jobs', 'gold_jobs', 'data_ai_jobs']) AS names(table_name)
-LEFT JOIN named USING (table_name) GROUP BY table_name)"""
-
-
-_IS_EARLY = "ingested_at < TIMESTAMPTZ '2025-03-01 00:00:00+00'"
-
-CATALOG_LAYERS = f"""WITH every_record AS (WITH {RECORDS} FROM records)
-{_layers_by_name("run-1", f"{_IS_EARLY} OR NOT EXISTS (FROM every_record WHERE {_IS_EARLY})")}
-UNION ALL {_layers_by_name("run-2", "true")}"""

@@ -41,7 +41,6 @@ TESTED_ELSEWHERE = {
     "estimate_missing_salary",
     "export_jobs_json",
     "fit_match_weights",
-    "maintain_vector_index",
     "recommend_from_activity",
     "recommend_jobs",
     "search_jobs_from_text",
