@@ -92,8 +92,7 @@ def article_text(html: str) -> str:
     page = _Page()
     page.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
-    # Some sites wrap each whole page in a form.
-    blocks = _without_furniture(page) or _without_furniture(page, sparing="form")
+    blocks = _without_furniture(page) or _without_furniture(page, leniently=True)
     _score(page.elements, blocks)
 
     chosen = _with_siblings(max(page.elements, key=lambda element: element.score))
@@ -128,6 +127,12 @@ class _Element:
         is_part = self.tag in _PARAGRAPHS or self.tag in _LISTS
         self.container = self.parent.container if is_part else self
 
+    @property
+    def may_be_article(self) -> bool:
+        """Some sites give an article a class like "comments-open", or wrap a page in a form."""
+        is_wrapper = self.tag == "form" and any(child.named_article for child in self.children)
+        return is_wrapper or self.tag in ("article", "main")
+
     @property
     def link_density(self) -> float:
         return min(self.linked / max(self.characters, 1), 1)
@@ -260,12 +265,11 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     )
 
 
-def _without_furniture(page: _Page, sparing: str | None = None) -> list[_Block]:
-    """The blocks outside all furniture. An element of the spared tag may hold a named article."""
+def _without_furniture(page: _Page, leniently: bool = False) -> list[_Block]:
+    """The blocks outside all furniture, or outside all that can't be the article after all."""
     for element in page.elements[1:]:
-        spared = element.tag == sparing and any(child.named_article for child in element.children)
-        is_furniture = element.furniture and not (element.holds_main or spared)
-        element.dropped = element.parent.dropped or is_furniture
+        spared = element.holds_main or (leniently and element.may_be_article)
+        element.dropped = element.parent.dropped or (element.furniture and not spared)
     return [block for block in page.blocks if not block.element.dropped]
 
 

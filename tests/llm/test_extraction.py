@@ -31,8 +31,9 @@ MENU = "".join(f'<li><a href="/{n}">A link, with commas, to page {n}</a>' for n
         f"{STORY}<p hidden>{NOISE}</p><p><span style='display: none'>{NOISE}</span>",
         f"<article>{STORY}<span class='advert'>{NOISE}</span></article>",
         f"<![odd]><![CDATA[x]]></div></p>{STORY}<a href='cut off",
+        f"<nav>{NOISE}</nav><article class='comments-open'>{STORY}</article>",
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_only_the_article_is_kept(page):
     assert article_text(page) == STORY_TEXT
