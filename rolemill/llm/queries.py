@@ -54,10 +54,13 @@ def piece_report(pieces: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     documents = read_table(spark, data_dir, "documents")
-    return piece_report(pack_documents(documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS))
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
+    return piece_report(pack_documents(documents, tokenizer, SEQUENCE_TOKENS))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,18 @@ def test_unseen_toxic_documents_go_and_clean_ones_stay_however_long(spark, toxic
     assert kept.dtypes == given.dtypes and values(kept, "doc_id") == list(range(len(clean)))
 
 
+@pytest.mark.parametrize(("fit", "score"), MODELS)
+def test_a_model_does_not_depend_on_how_its_rows_are_partitioned(spark, fragmented, fit, score):
+    rows = [(n, (prose if n % 8 else insulting)(n, 20 + n % 70)) for n in range(800)]
+
+    def scores(session, partitions: int) -> list[float]:
+        given = documents(session, rows, partitions)
+        marks = labels(session, ((n, int(n % 8 == 0 or n % 41 == 0)) for n, _ in rows))
+        return [own for _, own in values(score(given, fit(given, marks)), "doc_id score")]
+
+    assert scores(spark, 1) == pytest.approx(scores(fragmented, 5), abs=1e-9)
+
+
 def test_features_are_scaled_by_their_log_count_ratio(spark):
     rows = [(n, f"{'zzzz' if n < 20 else 'yyyy'} {chr(0x4E00 + n)}") for n in range(100)]
     marks = labels(spark, ((n, int(n < 20)) for n in range(100)))
