@@ -7,15 +7,15 @@ source or group of copies can overload a task.
 import hashlib
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import batched, count
+from itertools import batched, chain, count
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolemill.functions.workers import per_worker
@@ -32,11 +32,11 @@ PIECES = pa.schema(
         "doc_tokens": pa.int64(),
         "sequence_id": pa.int64(),
         "offset": pa.int64(),
+        "doc_row": pa.int64(),
     }
 )
 
 _TEXT_BYTES_PER_CALL = 1 << 18
-_SEQUENCE_BITS = 32
 
 
 class Piece(NamedTuple):
@@ -47,6 +47,12 @@ class Piece(NamedTuple):
     start: int
 
 
+class _Document(NamedTuple):
+    row: int
+    doc_id: int | None
+    ids: np.ndarray
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str,
@@ -64,9 +70,10 @@ def pack_documents(
     one sequence. The tokenizer file is read here and sent to the executors.
 
     A null or empty text is the end id alone, and a long one fills whole sequences before its rest
-    is packed. Repeated rows and rows without an id are each packed like any other. Pieces of equal
-    length are taken in the order of their documents' ids, so the result depends only on which rows
-    share an input partition. Other columns are ignored, and an empty table gives no pieces.
+    is packed. Repeated rows and rows without an id are each packed like any other, and `doc_row`
+    tells their pieces apart. Pieces of equal length are taken in the order of their documents' ids,
+    so the result depends only on which rows share an input partition. Other columns are ignored,
+    and an empty table gives no pieces.
     """
     if capacity < 1 or pool_size < 1 or not 0 <= max_padding < 1:
         raise ValueError("capacity and pool_size must be positive, and max_padding in [0, 1)")
@@ -75,29 +82,26 @@ def pack_documents(
     shipped = documents.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], TOKEN_ID).tobytes()
 
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
         encoder = per_worker("tokenizer", version, lambda: TextEncoder(shipped.value.decode()))
         for block in text_blocks(batches, _TEXT_BYTES_PER_CALL):
-            partitions, doc_ids, texts = block.to_pydict().values()
-            yield from zip(partitions, doc_ids, (ids + end for ids in encoder.encode(texts)))
+            ended = (np.frombuffer(ids + end, TOKEN_ID) for ids in encoder.encode(block["text"].to_pylist()))
+            yield from map(_Document, block["row"].to_pylist(), block["doc_id"].to_pylist(), ended)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count()
+        sequence_ids = None
         for pool in batched(tokenized(batches), pool_size):
-            (partition, *_), doc_ids, tokens = zip(*pool)
-            lengths = [len(ids) // TOKEN_ID.itemsize for ids in tokens]
-            rows = []
-            for window, number in zip(fill_windows(lengths, capacity, max_padding), numbers):
-                sequence_id, offset = (partition << _SEQUENCE_BITS) + number, 0
-                for length, at, start in window:
-                    ids = tokens[at][start * TOKEN_ID.itemsize : (start + length) * TOKEN_ID.itemsize]
-                    rows.append((doc_ids[at], start, length, ids, lengths[at], sequence_id, offset))
-                    offset += length
+            # The numbers of a task's rows start far from those of any other task.
+            sequence_ids = sequence_ids or count(pool[0].row)
+            windows = fill_windows([len(document.ids) for document in pool], capacity, max_padding)
+            rows = chain.from_iterable(map(partial(_laid_out, pool), windows, sequence_ids))
             yield pa.record_batch(list(zip(*rows)), schema=PIECES)
 
     # The sort lets a task that is run again number its sequences as it did before.
     ordered = id_and_text(documents).sortWithinPartitions("doc_id", "text")
-    rows = ordered.select(F.spark_partition_id(), "doc_id", F.make_valid_utf8("text").alias("text"))
+    rows = ordered.selectExpr(
+        "monotonically_increasing_id() AS row", "doc_id", "make_valid_utf8(text) AS text"
+    )
     return rows.mapInArrow(pack, from_arrow_schema(PIECES))
 
 
@@ -159,6 +163,16 @@ def difference(pieces: Sequence[Piece], windows: int) -> list[tuple[int, list[Pi
     return partials[0][3] if partials else []
 
 
+def _laid_out(pool: Sequence[_Document], window: list[Piece], sequence_id: int) -> Iterator[tuple]:
+    """A window's pieces, one after the other, as rows of `PIECES`."""
+    offset = 0
+    for length, document, start in window:
+        row, doc_id, ids = pool[document]
+        own = ids[start : start + length].tobytes()
+        yield doc_id, start, length, own, len(ids), sequence_id, offset, row
+        offset += length
+
+
 def _shortest_divisible(members: Sequence[Piece]) -> Piece:
     return min(members, key=lambda piece: (piece.length == 1, piece))
 
