@@ -52,6 +52,20 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), pc.list_parent_indices(pieces).filter(real).to_numpy()
 
 
+def end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and the bounds between them, without a copy of the bytes."""
+    wide = values.cast(pa.large_binary())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between neighbouring bounds as binary values: the reverse of `end_to_end`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def _sizes(texts: pa.Array) -> np.ndarray:
     # The extra bytes bound the rows in a block of empty texts.
     return pc.binary_length(texts).to_numpy().astype(np.int64) + 16

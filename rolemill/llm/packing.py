@@ -36,7 +36,7 @@ PIECES = pa.schema(
     }
 )
 
-_TEXT_BYTES_PER_CALL = 1 << 18
+_TEXT_BYTES_PER_CALL = 1 << 22
 
 
 class Piece(NamedTuple):
@@ -85,7 +85,7 @@ def pack_documents(
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
         encoder = per_worker("tokenizer", version, lambda: TextEncoder(shipped.value.decode()))
         for block in text_blocks(batches, _TEXT_BYTES_PER_CALL):
-            ended = (np.frombuffer(ids + end, TOKEN_ID) for ids in encoder.encode(block["text"].to_pylist()))
+            ended = (np.frombuffer(ids + end, TOKEN_ID) for ids in encoder.encode(block["text"]))
             yield from map(_Document, block["row"].to_pylist(), block["doc_id"].to_pylist(), ended)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,19 +1,22 @@
 """Token ids of texts, from a `tokenizers` file."""
 
 import os
-import re
-from collections.abc import Sequence
-from itertools import batched, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from rolemill.llm.batches import cut_bytes, end_to_end
+
 TOKEN_ID = np.dtype("<u4")
 
-# A byte-level pre-tokenizer starts a new token at every space that precedes a visible character.
-_WORD_START = re.compile(r" (?=\S)")
-_REMEMBERED_WORDS = 1_000_000
+# A byte-level pre-tokenizer starts a new token at every space before a character that isn't white
+# space. These are the first bytes in UTF-8 that can only begin such a character.
+_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -30,6 +33,8 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -44,34 +49,55 @@ class TextEncoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as `TOKEN_ID` values end to end."""
-        parts = [self._split(text) for text in texts]
-        self._learn(set(chain.from_iterable(words[1:] for words in parts)).difference(self._known))
-        encoded = [
-            self._ids(first).tobytes() + b"".join(map(self._known.__getitem__, words))
-            for first, *words in parts
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, none of them null, as `TOKEN_ID` values end to end."""
+        content, bounds = end_to_end(texts)
+        word_starts = self._word_starts(texts, content, bounds)
+        # Each text is an opening, which may be empty, and then its words with their spaces.
+        parts = cut_bytes(content, np.sort(np.concatenate([bounds, word_starts]), kind="stable"))
+        openings = np.searchsorted(word_starts, bounds) + np.arange(len(bounds))
+        words = parts.take(np.delete(np.arange(len(parts)), openings[:-1])).dictionary_encode()
+        ids, ends = end_to_end(self._of_words(words.dictionary).take(words.indices))
+        spans = pairwise(ends[openings - np.arange(len(openings))])
+        return [
+            self._ids(opening).tobytes() + ids[start:end].tobytes()
+            for opening, (start, end) in zip(parts.take(openings[:-1]).to_pylist(), spans)
         ]
-        # Common words are met early, so the latest ones are the first to be forgotten.
-        for _ in range(len(self._known) - _REMEMBERED_WORDS):
-            self._known.popitem()
-        return encoded
-
-    def _split(self, text: str) -> list[str]:
-        """The text's start, then each part that follows a space."""
-        if self._by_word and not any(token in text for token in self._added):
-            return _WORD_START.split(text)
-        return [text]
-
-    def _learn(self, unknown: set[str]) -> None:
-        for words in batched(unknown, _WORDS_PER_CALL):
-            ids = self._ids(" " + " ".join(words))
-            word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-            token_ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
-            packed, bounds = ids.tobytes(), [0, *(token_ends * TOKEN_ID.itemsize).tolist()]
-            self._known.update(zip(words, (packed[start:end] for start, end in pairwise(bounds))))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+
+    def _word_starts(self, texts: pa.Array, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The spaces at which texts can be cut without changing their tokens."""
+        divisible = np.full(len(texts), self._by_word)
+        for token in self._added:
+            divisible &= ~np.asarray(pc.match_substring(texts, token))
+        followed = np.repeat(divisible, np.diff(bounds))
+        followed[bounds[bounds > 0] - 1] = False
+        spaces = np.flatnonzero(followed & (content == ord(" ")))
+        return spaces[_VISIBLE[content[spaces + 1]]]
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory where possible."""
+        matches = pc.index_in(self._known_words, words)
+        recalled = matches.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), recalled)
+        new_words = words.take(unknown)
+        calls = range(0, len(unknown), _WORDS_PER_CALL)
+        new_ids = [self._of_new_words(new_words.slice(start, _WORDS_PER_CALL)) for start in calls]
+        found = pa.concat_arrays([self._known_ids.filter(matches.is_valid()), *new_ids])
+        # Common words are met early, so those that come once the memory is full are rare.
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return found.take(np.argsort(np.concatenate([recalled, unknown])))
+
+    def _of_new_words(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text, and part the ids again by the bytes that each stands for."""
+        content, bounds = end_to_end(words)
+        ids = self._ids(content.tobytes())
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right")
+        return cut_bytes(ids, ends * TOKEN_ID.itemsize)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [encoded] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoded.ids, TOKEN_ID)
