@@ -8,6 +8,7 @@ Every stage but the last returns the columns it was given, whatever their names.
 as empty, rows may be repeated or lack an id, and an empty table passes through as an empty one.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from rolemill.llm.packing import pack_documents
 from rolemill.llm.simhash import drop_near_copies
 from rolemill.llm.tokens import tokenizer_file
 from rolemill.llm.toxicity import drop_toxic, fit_toxicity
+from rolemill.session import build_session
 from rolemill.sources.scratch import materialize_and_free
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -48,9 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per packed piece, with its token `ids`. Every copy of a document is packed."""
+    """One row per packed piece, with its token `ids`. Each copy has its own `doc_row`."""
     pieces = pack_documents(docs, tokenizer_file(queries.TOKENIZER), queries.SEQUENCE_TOKENS)
-    return queries.piece_report(pieces, "ids")
+    return queries.piece_report(pieces, "doc_row", "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_and_free(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
