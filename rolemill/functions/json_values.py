@@ -22,15 +22,20 @@ def with_document(rows: DataFrame, exact_integers: bool = False) -> DataFrame:
     deep nesting, are passed to Python. With `exact_integers`, so are those with integers that Spark
     would round, and such an integer is read as the text of its digits.
     """
-    allow_repeated_keys(rows.sparkSession)
     body = F.col("body")
-    native = parse_document(F.when(~has_long_number(body), body) if exact_integers else body)
-    # Exploding a list of one keeps Spark from repeating the parse in each use of its result.
-    tried = rows.withColumn("document", F.explode(F.array(native)))
+    tried = with_native_document(rows, has_long_number(body) if exact_integers else None)
     retried = parse_oversized(F.when(F.isnull("document"), F.make_valid_utf8(body)), exact_integers)
     return tried.withColumn("document", F.coalesce("document", retried))
 
 
+def with_native_document(rows: DataFrame, unless: Column | None = None) -> DataFrame:
+    """Add the `document` that Spark's own parser makes of each `body`, or null."""
+    allow_repeated_keys(rows.sparkSession)
+    body = F.col("body") if unless is None else F.when(~unless, F.col("body"))
+    # Exploding a list of one keeps Spark from repeating the parse in each use of its result.
+    return rows.withColumn("document", F.explode(F.array(parse_document(body))))
+
+
 def parse_document(body: Column) -> Column:
     """`body` as a variant, or null unless Spark's parser finds exactly one complete JSON value."""
     # Spark's parser ignores whatever follows the first value. In a list that ends with the

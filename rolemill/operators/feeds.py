@@ -4,14 +4,14 @@ Responses are frames with `source`, `fetched_at` and `body`. Their other columns
 so a posting remembers the response or file that it came from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.feeds import FEEDS, Feed
 from rolemill.functions import feed_items
-from rolemill.functions.json_values import with_document
+from rolemill.functions.json_values import with_document, with_native_document
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
@@ -28,11 +28,13 @@ def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     )
 
 
-def _entries(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _entries(
+    responses: DataFrame, feeds: Sequence[Feed], parse: Callable[[DataFrame], DataFrame] = _parsed
+) -> DataFrame:
     origin = [name for name in responses.columns if name != "body"]
     numbered = F.posexplode(feed_items.entries(tuple(feeds))).alias("item_index", "item")
     known = responses.where(feed_items.is_from(feeds) & F.isnotnull("body"))
-    return _parsed(known).select(*origin, numbered)
+    return parse(known).select(*origin, numbered)
 
 
 def split_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -54,6 +56,13 @@ def job_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
 
 
+def has_job_items(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> bool:
+    """Whether there is any job record. Spark's own parser usually finds one in the first body."""
+    is_kept = feed_items.fate(tuple(feeds)) == "kept"
+    attempts = (_entries(responses, feeds, parse) for parse in (with_native_document, _parsed))
+    return any(not entries.where(is_kept).isEmpty() for entries in attempts)
+
+
 def to_postings(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every job record of the responses as a posting with no null field. Repeats stay."""
     return _as_postings(job_items(responses, feeds), feeds).drop("fetched_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rolemill.feeds import FEEDS, Feed
 from rolemill.operators import curation
-from rolemill.operators.feeds import job_items, postings_and_failures
+from rolemill.operators.feeds import has_job_items, postings_and_failures
 from rolemill.plans.increments import FINISHED_PERIODS
 from rolemill.plans.ingest import stage_postings
 from rolemill.schemas import BRONZE, GOLD, RAW_POSTINGS, SILVER
@@ -77,7 +77,8 @@ def curate_responses(
     require_relevance: bool = False,
 ) -> CurationReport:
     """Replace the three layers from feed responses, and set the unreadable ones aside."""
-    require_records(job_items(responses, feeds))
+    if not has_job_items(responses, feeds):
+        raise EmptyInputError("the responses hold no job records")
     stamped = curation.to_bronze(postings_and_failures(spread(responses), feeds), run_id)
     counted = stamped.observe(seen := Observation(), F.expr("count_if(status = 'ok') AS rows"))
     staged = stage_postings(warehouse, responses, counted, BRONZE)
