@@ -4,6 +4,7 @@ This is NB-LR (Wang and Manning, 2012). A feature says whether a hashed n-gram o
 a text, so a few abusive words count as much in a long document as in a short one.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,10 @@ _BLOCK_BYTES = 1 << 16
 # The G statistic that an n-gram unrelated to the label exceeds once in ten thousand times.
 _SIGNIFICANT = 15.14
 
+# In a large sample even slight differences are significant. A feature must also be twice as common
+# in one class as in the other.
+_LEAST_RATIO = math.log(2)
+
 
 @dataclass(frozen=True)
 class NgramFeatures:
@@ -75,20 +80,19 @@ def fit_toxicity(
     labels: DataFrame,
     lengths: Sequence[int] = (4, 5, 6),
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = 100_000,
     penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks with a `label` of 1 (toxic) or 0.
 
     At most `max_rows` labelled documents are used. Spark counts the n-grams of these `lengths` in
-    each class. Those that differ significantly between the classes, `max_features` at most, become
-    features, which keeps the chance n-grams of a long clean text from adding up. MLlib then fits a
-    logistic regression with an L2 `penalty`. If no n-gram tells the classes apart, as with one
-    class or no labels, every text scores the prior.
+    each class. All that differ clearly between the classes become features, which keeps the chance
+    n-grams of a long clean text from adding up. MLlib then fits a logistic regression with an L2
+    `penalty`. If no n-gram tells the classes apart, as with one class or no labels, every text
+    scores the prior.
     """
     examples = labelled_texts(documents, labels, max_rows)
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    features = _select_features(examples, lengths, toxic, clean, max_features)
+    features = _select_features(examples, lengths, toxic, clean)
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), prior_log_odds(toxic, clean))
     # Standardising the features would undo their scaling.
@@ -134,33 +138,32 @@ def _occurring(
 
 
 def _select_features(
-    examples: DataFrame, lengths: Sequence[int], toxic: int, clean: int, max_features: int
+    examples: DataFrame, lengths: Sequence[int], toxic: int, clean: int
 ) -> NgramFeatures:
-    """The buckets whose numbers of toxic and clean texts differ most significantly."""
+    """The buckets whose numbers of toxic and clean texts differ clearly: 2^22 of them at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << _HASH_BITS, np.int32)
         for block in text_blocks(batches, _BLOCK_BYTES):
             rows, buckets = _occurring(block["text"], lengths)
             np.add.at(counts, 2 * buckets + block["label"].to_numpy()[rows], np.int32(1))
-        seen = np.flatnonzero(counts[::2] + counts[1::2])
-        yield pa.record_batch({"bucket": seen, "good": counts[::2][seen], "bad": counts[1::2][seen]})
+        good, bad = counts[::2], counts[1::2]
+        seen = np.flatnonzero(good + bad)
+        yield pa.record_batch({"bucket": seen, "good": good[seen], "bad": bad[seen]})
 
     if not (toxic and clean):
         return NgramFeatures(lengths, np.zeros(0, np.int64), np.zeros(0))
-    counts = (
-        examples.mapInArrow(count, "bucket long, good int, bad int")
-        .groupBy("bucket")
-        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .withColumn("g", _g_statistic(F.col("bad"), F.col("good"), toxic, clean))
-    )
-    best = counts.where(F.col("g") > _SIGNIFICANT).orderBy(F.desc("g"), "bucket")
-    chosen = best.limit(max_features).toArrow().sort_by("bucket")
-    buckets, bad, good = (chosen[name].to_numpy() for name in ("bucket", "bad", "good"))
+    counts = examples.mapInArrow(count, "bucket long, good int, bad int").groupBy("bucket")
+    bad, good = F.sum("bad"), F.sum("good")
     # The same rate is added on both sides, so that a rare n-gram's ratio shrinks towards 0.
     smoothing = 1 / min(toxic, clean)
-    ratios = np.log((bad / toxic + smoothing) / (good / clean + smoothing))
-    return NgramFeatures(lengths, buckets, ratios)
+    compared = counts.agg(
+        F.ln((bad / toxic + smoothing) / (good / clean + smoothing)).alias("ratio"),
+        _g_statistic(bad, good, toxic, clean).alias("g"),
+    )
+    telling = compared.where((F.col("g") > _SIGNIFICANT) & (F.abs("ratio") > _LEAST_RATIO))
+    chosen = telling.toArrow().sort_by("bucket")
+    return NgramFeatures(lengths, chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 
 def _g_statistic(bad: Column, good: Column, toxic: int, clean: int) -> Column:
