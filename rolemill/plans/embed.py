@@ -101,10 +101,16 @@ def prune_vectors(warehouse: Warehouse, jobs: DataFrame, model_name: str) -> Dat
     return pruned.rows
 
 
-def align_vectors(warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime) -> None:
-    """Encode the jobs that are new or edited, and remove the vectors of jobs that are gone."""
+def align_vectors(
+    warehouse: Warehouse, jobs: DataFrame, model: Model, now: datetime, *, of_any_model: bool = True
+) -> None:
+    """Encode the jobs that are new or edited, and remove the vectors of jobs that are gone.
+
+    Without `of_any_model`, the vectors of other models are left alone.
+    """
     if warehouse.is_written(JOB_EMBEDDINGS):
         stored, served = warehouse.read(DIGESTED_VECTORS), jobs.select("job_id")
+        stored = stored if of_any_model else chunks.of_model(stored, model.name)
         orphans = lookup(stored, served, "job_id", "left_anti", salt_by="embedding_id")
         edited = chunks.edited_jobs(jobs, stored, model.name, model.chunking)
         rows = _replacements(warehouse, edited, model, now).unionByName(

@@ -123,7 +123,7 @@ def search_jobs_from_text(
     """
     tables, warehouse = open_tables(spark, data_dir), open_target(spark, target)
     jobs, model = tables.read(SERVED_JOBS.name), embed.Model(repr(encoder), encoder)
-    embed.align_vectors(warehouse, jobs, model, utc_now())
+    embed.align_vectors(warehouse, jobs, model, utc_now(), of_any_model=False)
     vectors = chunks.of_model(warehouse.read(JOB_EMBEDDINGS), model.name)
     requests = search.encode_requests(tables.read(SEARCH_REQUESTS), encoder)
     retrieve = exact_retrieval(vectors.select("job_id", "chunk_index", "embedding"))
