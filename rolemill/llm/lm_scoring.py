@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.llm.automaton import Smoothing, build_automaton
-from rolemill.llm.ngram_blocks import Block, corpus_counts, token_blocks, unpack_numbers
+from rolemill.llm.codecs import from_varints
+from rolemill.llm.ngram_blocks import Block, corpus_counts, token_blocks
 
 _SCORES = (
     "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long,"
@@ -79,4 +80,4 @@ def score_documents(
 
 def _counts_of_length(answers: pa.Table, length: int) -> np.ndarray:
     own = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack_numbers, own["counts"].to_pylist())])
+    return from_varints(own["counts"])

@@ -3,23 +3,23 @@
 A corpus's n-grams fit no single machine. So documents are tokenized into blocks of bounded size,
 and each block sends its distinct n-grams, with their counts in its training documents, to shards
 that own ranges of n-gram hashes. A shard adds them up and answers every block. An n-gram travels
-once per block however common it is, so there are no hot keys.
+once per block however common it is, so there are no hot keys. Messages are slices of whole
+arrays, so Python does no work per message, however many shards there are.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rolemill.llm.batches import run_starts, split_words, text_blocks
+from rolemill.llm.batches import cut_bytes, end_to_end, run_starts, split_words, text_blocks
+from rolemill.llm.codecs import compress_numbers, decompress_numbers, from_varints, to_varints
 from rolemill.llm.corpus import id_and_text
 from rolemill.session import task_slots
 from rolemill.sources.scratch import materialize, materialize_and_free
@@ -35,19 +35,6 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_PER_SHARD = 2_000_000
 
 
-def pack_numbers(values: np.ndarray) -> bytes:
-    """Compress unsigned numbers. Storing them byte by byte lets their empty high bytes vanish."""
-    width = np.min_scalar_type(values.max(initial=0)).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack_numbers(packed: bytes, kind: type = np.int64) -> np.ndarray:
-    """The numbers that `pack_numbers` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(kind, copy=False)
-
-
 @dataclass(frozen=True)
 class Block:
     """Documents end to end after one `END`, as numbers of the block's own words."""
@@ -58,7 +45,7 @@ class Block:
     @classmethod
     def of_row(cls, row: dict) -> "Block":
         """The block in a row of `token_blocks`."""
-        return cls(unpack_numbers(row["tokens"]), np.frombuffer(row["word_hashes"], np.uint64))
+        return cls(decompress_numbers(row["tokens"]), np.frombuffer(row["word_hashes"], np.uint64))
 
     def lengths(self) -> np.ndarray:
         """The number of tokens in each document, with its end."""
@@ -105,7 +92,7 @@ def token_blocks(documents: DataFrame, training: Column, block_bytes: int) -> Da
                     "block": rows["row"][:1],
                     "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                     "training": pa.ListArray.from_arrays([0, len(rows)], rows["training"]),
-                    "tokens": [pack_numbers(tokens)],
+                    "tokens": [compress_numbers(tokens)],
                     "word_hashes": [hashes.tobytes()],
                     "size": [lengths.sum()],
                     "training_size": [lengths[np.asarray(rows["training"])].sum()],
@@ -120,7 +107,7 @@ def token_blocks(documents: DataFrame, training: Column, block_bytes: int) -> Da
 def corpus_counts(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
     """The training counts, over all blocks, of each block's distinct n-grams of one length.
 
-    A block's rows, in the order of `shard`, hold packed `counts` in the order of the n-grams'
+    A block's rows, in the order of `shard`, hold `counts` as varints, in the order of the n-grams'
     hashes. `distinct` adds up, over all rows, to the number of n-grams seen in training.
     """
     shards = max(math.ceil(tokens / _TOKENS_PER_SHARD), task_slots(blocks.sparkSession))
@@ -133,19 +120,18 @@ def corpus_counts(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
             hashes, counts = _counted(hashes, trains)
             owner = ((hashes >> 32) * shards >> 32).astype(np.int64)
             starts = np.flatnonzero(run_starts(owner))
-            parts = [slice(*bounds) for bounds in pairwise([*starts, len(hashes)])]
-            gaps = (np.diff(hashes[part], prepend=np.uint64(0)) for part in parts)
+            bounds = np.append(starts, len(hashes))
             yield pa.record_batch(
                 {
                     "shard": owner[starts],
-                    "block": np.full(len(parts), row["block"]),
-                    "gaps": pa.array(map(pack_numbers, gaps), pa.binary()),
-                    "counts": pa.array((pack_numbers(counts[part]) for part in parts), pa.binary()),
+                    "block": np.full(len(starts), row["block"]),
+                    "hashes": cut_bytes(hashes, bounds * hashes.itemsize),
+                    "counts": to_varints(counts, bounds),
                 }
             )
 
     asked = blocks.select("block", "training", "tokens", "word_hashes").mapInArrow(
-        ask, "shard long, block long, gaps binary, counts binary"
+        ask, "shard long, block long, hashes binary, counts binary"
     )
     answers = asked.groupBy("shard").applyInArrow(
         _answer, "shard long, block long, counts binary, distinct long"
@@ -164,16 +150,14 @@ def _counted(hashes: np.ndarray, trains: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Add up one shard's counts, and return the sums in the order in which each block asked."""
-    hashes = [unpack_numbers(gaps, np.uint64).cumsum() for gaps in asked["gaps"].to_pylist()]
-    counts = np.concatenate([unpack_numbers(packed) for packed in asked["counts"].to_pylist()])
-    ngram = pa.array(np.concatenate(hashes)).dictionary_encode().indices.to_numpy()
-    sums = np.bincount(ngram, counts).astype(np.int64)
-    answers = np.split(sums[ngram], np.cumsum(list(map(len, hashes)))[:-1])
+    hashes, bounds = end_to_end(asked["hashes"].combine_chunks())
+    ngram = pa.array(hashes.view(np.uint64)).dictionary_encode().indices.to_numpy()
+    sums = np.bincount(ngram, from_varints(asked["counts"])).astype(np.int64)
     return pa.table(
         {
             "shard": asked["shard"],
             "block": asked["block"],
-            "counts": list(map(pack_numbers, answers)),
-            "distinct": [np.count_nonzero(sums)] + [0] * (len(asked) - 1),
+            "counts": to_varints(sums[ngram], bounds // 8),
+            "distinct": np.count_nonzero(sums) * (np.arange(len(asked)) == 0),
         }
     )

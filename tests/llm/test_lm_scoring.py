@@ -5,10 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rolemill.llm.automaton import Smoothing, build_automaton
+from rolemill.llm.codecs import from_varints, to_varints
 from rolemill.llm.lm_scoring import score_documents
 from rolemill.llm.ngram_blocks import Block
 from tests.llm.corpora import documents, odd_documents, prose
@@ -56,8 +60,8 @@ def brute_force(rows: list[tuple], trains, order: int) -> list[tuple]:
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_over_many_blocks_equal_the_formula(fragmented, order):
     rows = [*odd_documents(), *((n, prose(n % 150, n % 150)) for n in range(10, 310))]
-    given, training = documents(fragmented, rows), F.expr("doc_id % 4 != 0")
-    found = score_documents(given, training, order, block_bytes=9000)
+    corpus, training = documents(fragmented, rows), F.expr("doc_id % 4 != 0")
+    found = score_documents(corpus, training, order, block_bytes=9000)
     expected = brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 4, order)
     assert values(found, COLUMNS) == expected
 
@@ -78,12 +82,20 @@ def test_from_every_state_the_chances_of_all_tokens_add_up_to_one():
         assert (10**weights).sum() == pytest.approx(1)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300))))
+def test_counts_of_any_size_survive_the_trip_in_any_order_of_messages(lists):
+    bounds = np.cumsum([0, *map(len, lists)])
+    messages = to_varints(np.array(sum(lists, []), np.int64), bounds)
+    assert from_varints(pa.chunked_array([messages[::-1]])).tolist() == sum(lists[::-1], [])
+
+
 def test_unseen_text_in_a_familiar_order_beats_the_same_words_reversed(spark):
     phrases = [prose(n, 8) for n in range(20)]
     rows = [(n, " ".join(phrases[n * step % 20] for step in (1, 3, 7))) for n in range(200)]
     new = f"{phrases[5]} {phrases[2]}"
-    given = documents(spark, [*rows, (-1, new), (-2, " ".join(reversed(new.split())))])
-    found = score_documents(given, F.expr("doc_id >= 0")).where("NOT training")
+    corpus = documents(spark, [*rows, (-1, new), (-2, " ".join(reversed(new.split())))])
+    found = score_documents(corpus, F.expr("doc_id >= 0")).where("NOT training")
     (_, base, backwards), (_, _, forwards) = values(found, "doc_id base_score score")
     assert backwards < base < forwards
 
