@@ -5,8 +5,6 @@ each range, and every text is compared in full with the one before it. No hash e
 two texts are equal, and the texts are shuffled once.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +18,7 @@ from rolemill.sources.scratch import materialize, materialize_and_free
 # Every run of ASCII white space that isn't already a single space.
 _ODD_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
-# Splitters are sampled on the driver, so they hold a text's first bytes and not the whole of it.
+# Spark collects its sample of splitters, so they hold a text's first bytes and not the whole of it.
 _SPLITTER_BYTES = 32
 
 _RUNS = (
@@ -39,7 +37,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
     Columns: `doc_id`, `keep_id` (the group's smallest id), `group_size`, `kept`, `digest` (SHA-256
     of the normalised text) and `row_key`. A large group of copies is split over many ranges by its
-    ids, and the runs at the ranges' borders are then joined by their full text.
+    ids, and its runs are then joined by their full text.
 
     Null and empty texts form one group. Exactly one row of each group is kept, even if its id is
     repeated, and a row without an id only if the group has no other. Long texts are compared to
@@ -63,7 +61,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
         rows.repartitionByRange("head", "digest", by_id, "origin")
         .sortWithinPartitions("head", "digest", "content", by_id, "row_key")
         .select("doc_id", "row_key", "digest", F.monotonically_increasing_id(), "content")
-        .mapInArrow(_compare_neighbours, _RUNS)
+        .mapInArrow(lambda batches: map(_compare_neighbours, filter(len, batches)), _RUNS)
     )
     return lookup(runs, _joined_borders(runs), "run", salt_by="row_key").selectExpr(
         "doc_id",
@@ -80,59 +78,39 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     return surviving_rows(documents, find_copies(documents))
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark the runs of equal texts in one sorted range. Texts stream past and aren't held.
+def _compare_neighbours(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark the runs of equal texts in a batch of sorted rows, so that a task holds only one batch.
 
-    A run may go on in another range only if it has this range's first or last digest. The first
+    A run may go on in another batch only if it has this batch's first or last digest. The first
     row of such a run carries its text.
     """
-    slim, opens, before, seen = [], [], pa.nulls(1, pa.binary()), 0
-    borders: dict[int, tuple[pa.Scalar, bytes]] = {}
-    for batch in filter(len, batches):
-        content, digests = batch["content"].cast(pa.binary()), batch["digest"]
-        differs = pc.not_equal(content, pa.concat_arrays([before, content[:-1]])).fill_null(True)
-        # Taking the rows copies them, which lets go of the batch's buffer and its texts.
-        slim.append(batch.drop_columns("content").take(np.arange(len(batch))))
-        opens.append(differs.to_numpy(zero_copy_only=False))
-        outer = [slim[0]["digest"][0], slim[-1]["digest"][-1]]
-        borders = {row: found for row, found in borders.items() if found[0] in outer}
-        for row in np.flatnonzero(pc.and_(differs, pc.is_in(digests, pa.array(outer)))):
-            borders[seen + row] = slim[-1]["digest"][row], content[row].as_py()
-        before, seen = content[-1:], seen + len(batch)
-    if not slim:
-        return
-
-    doc_ids, row_keys, digests, positions = pa.concat_batches(slim).columns
-    opens_run = np.concatenate(opens)
+    doc_ids, row_keys, digests, positions, content = batch.columns
+    opens_run = np.append(True, pc.not_equal(content[1:], content[:-1]))
     starts, run_of = np.flatnonzero(opens_run), opens_run.cumsum() - 1
-    first, sizes = starts[run_of], np.diff(starts, append=seen)[run_of]
-    texts = [None] * seen
-    for row, (_, text) in borders.items():
-        texts[row] = text
-    yield pa.record_batch(
+    at_border = opens_run & np.asarray(pc.is_in(digests, digests.take([0, len(batch) - 1])))
+    return pa.record_batch(
         {
             "doc_id": doc_ids,
             "row_key": row_keys,
             "digest": digests,
-            "run": positions.take(first),
+            "run": positions.take(starts[run_of]),
             "opens_run": opens_run,
-            "run_id": doc_ids.take(first),
-            "run_size": sizes,
-            "border_content": pa.array(texts, pa.binary()),
+            "run_id": doc_ids.take(starts[run_of]),
+            "run_size": np.diff(starts, append=len(batch))[run_of],
+            "border_content": content.take(pa.array(np.arange(len(batch)), mask=~at_border)),
         }
     )
 
 
 def _joined_borders(runs: DataFrame) -> DataFrame:
-    """For each run at a border, the first run, smallest id and size of all runs with its text."""
-    borders = runs.where("border_content IS NOT NULL")
+    """For each run that goes on elsewhere, the first run, smallest id and size of its group."""
+    borders = materialize(runs.where("border_content IS NOT NULL"))
     groups = borders.groupBy("border_content").agg(
         F.expr("min(run) AS first_run"),
         F.expr("min(run_id) AS keep_id"),
         F.expr("sum(run_size) AS group_size"),
-        # A text has at most one run in each range, however many copies there are.
-        F.expr("collect_list(run) AS runs"),
     )
+    joined = lookup(borders, groups, "border_content", "inner", salt_by="run")
     return materialize(
-        groups.selectExpr("explode(runs) AS run", "first_run", "keep_id", "group_size")
+        joined.where("group_size > run_size").select("run", "first_run", "keep_id", "group_size")
     )
