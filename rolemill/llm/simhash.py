@@ -14,6 +14,7 @@ from rolemill.llm.batches import run_starts
 from rolemill.llm.corpus import id_and_text, row_key, surviving_rows
 from rolemill.operators.components import components
 from rolemill.operators.skew import lookup
+from rolemill.session import shuffle_partitions
 from rolemill.sources.scratch import materialize, materialize_and_free
 
 HASH_SEED = 42
@@ -121,7 +122,9 @@ def hamming_links(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
         return pa.array(masks, pa.list_(pa.int64()))
 
     masks = F.lit(covering_masks(_ALL_BITS, radius)).cast("array<long>")
-    entries, links = nodes.select("node", F.explode(masks).alias("mask")), []
+    # Nodes are small and each becomes many entries, so their files would make too few tasks.
+    dealt = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    entries, links = dealt.select("node", F.explode(masks).alias("mask")), []
     while True:
         entries = entries.withColumn("key", F.expr("node & mask"))
         buckets = entries.groupBy("mask", "key").agg(
