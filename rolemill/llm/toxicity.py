@@ -27,8 +27,8 @@ _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_BYTES = 1 << 16
 
-# The G statistic that an n-gram unrelated to the label exceeds once in ten thousand times.
-_SIGNIFICANT = 15.14
+# The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
 
 # In a large sample even slight differences are significant. A feature must also be twice as common
 # in one class as in the other.
