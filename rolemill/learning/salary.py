@@ -35,11 +35,11 @@ FOLDS = 5
 
 # How many times each word of a field counts. A quiet word needs more evidence to move an estimate,
 # which keeps long descriptions from being learned by heart.
-_LOUDNESS = {"title": 10, "location": 10, "tags": 3, "description_text": 1}
+_LOUDNESS = {"title": 16, "location": 10, "tags": 3, "description_text": 1}
 _RIDGE = 40.0
 
 # The hashed features number this many for each distinct term, so that few terms share one.
-_FEATURES_PER_TERM = 8
+_FEATURES_PER_TERM = 32
 
 
 @dataclass(frozen=True)
