@@ -109,6 +109,7 @@ def count_up(rows: DataFrame, up_to: str, name: str) -> DataFrame:
     A long count is cut into blocks that are dealt to all tasks, so no list or task grows with it.
     """
     firsts = F.expr(f"explode(sequence(1L, {up_to}, {_COUNT_BLOCK}L))")
-    blocks = rows.withColumn(name, firsts).repartition(shuffle_partitions(rows.sparkSession))
+    tasks = max(shuffle_partitions(rows.sparkSession), task_slots(rows.sparkSession))
+    blocks = rows.withColumn(name, firsts).repartition(tasks)
     last = f"least({name} + {_COUNT_BLOCK - 1}, {up_to})"
     return blocks.withColumn(name, F.expr(f"explode(sequence({name}, {last}))"))

@@ -3,6 +3,8 @@
 No stream here has a watermark: a response or record counts however late it comes.
 """
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +27,9 @@ FEED_HEALTH = Table(
 
 _HEALTH_PARTITIONS = "2"
 
+# Two streams that start at once would otherwise restore each other's temporary setting.
+_STARTING = threading.Lock()
+
 
 def ingest_responses(
     warehouse: Warehouse, responses: DataFrame, run_id: str, every: str | None = None
@@ -47,7 +52,7 @@ def watch_feed_health(
     # A stream keeps the number of state partitions that it first started with, and pays for each
     # in every batch. The parsing before the shuffle still uses all cores.
     spark = responses.sparkSession
-    with session_setting(spark, "spark.sql.shuffle.partitions", _HEALTH_PARTITIONS):
+    with _STARTING, session_setting(spark, "spark.sql.shuffle.partitions", _HEALTH_PARTITIONS):
         return start(
             feeds.hourly_health(responses),
             warehouse,
