@@ -29,6 +29,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             pending.append(batch[start:end])
     if pending:
         yield pa.concat_batches(pending)
+    # The worker lives on, and would otherwise keep what these blocks took through later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -8,6 +8,21 @@ from rolemill.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """Get texts ready for a Python step: spread over the cores, and sent in small batches.
+
+    Spark's batches of up to 64 MB are held several times over on both sides, outside the heap. So
+    unless the session has a limit of its own, this sets a lower one there.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return spread(texts)
+
 
 def whole_text() -> Column:
     """A document's text, with null as ''."""
@@ -15,8 +30,8 @@ def whole_text() -> Column:
 
 
 def id_and_text(documents: DataFrame, *others: Column) -> DataFrame:
-    """`doc_id`, a `text` that is never null and any further columns, spread over the cores."""
-    return spread(
+    """`doc_id`, a `text` that is never null and any further columns, ready for Python."""
+    return for_python(
         documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *others)
     )
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.sizing import spread
+from rolemill.llm.corpus import for_python
 
 # Elements by the part they play in a page.
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption address".split())
@@ -84,7 +84,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Every row gives one row, repeated or not. Other columns pass through, nulls included, except
     that one called `text` is replaced. An empty table gives no rows.
     """
-    return spread(pages).withColumn("text", main_text("html")).drop("html")
+    return for_python(pages).withColumn("text", main_text("html")).drop("html")
 
 
 def article_text(html: str) -> str:

@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.llm.corpus import whole_text
-from rolemill.sizing import spread
+from rolemill.llm.corpus import for_python, whole_text
 from rolemill.sources.scratch import materialize, materialize_and_free
 
 MAX_TRAINING_ROWS = 50_000
@@ -29,7 +28,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> Da
         # Some id names several texts. Those with the lowest hashes stay.
         lowest = distinct.selectExpr("xxhash64(text) AS turn").orderBy("turn").limit(max_rows)
         distinct = distinct.where(F.xxhash64("text") <= lowest.groupBy().max().first()[0])
-    return spread(distinct)
+    return for_python(distinct)
 
 
 def prior_log_odds(positives: int, negatives: int) -> float:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.llm.additive import AdditiveModel, fit_additive
-from rolemill.llm.corpus import whole_text
+from rolemill.llm.corpus import for_python, whole_text
 from rolemill.llm.labels import MAX_TRAINING_ROWS, labelled_texts, probability
 from rolemill.llm.text_features import FEATURES, text_features
-from rolemill.sizing import spread
 
 
 def fit_quality(
@@ -50,4 +49,4 @@ def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(probability(model.log_odds(text_features(texts))))
 
-    return spread(documents).withColumn("score", F.arrow_udf(scores, "double")(whole_text()))
+    return for_python(documents).withColumn("score", F.arrow_udf(scores, "double")(whole_text()))

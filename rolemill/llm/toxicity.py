@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rolemill.llm.batches import sorted_distinct, text_blocks, text_slices
-from rolemill.llm.corpus import whole_text
+from rolemill.llm.corpus import for_python, whole_text
 from rolemill.llm.labels import MAX_TRAINING_ROWS, labelled_texts, prior_log_odds, probability
-from rolemill.sizing import spread
 from rolemill.sources.scratch import materialize
 
 _HASH_BITS = 22
@@ -109,12 +108,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is read, to its end. Equal texts and repeated rows get equal scores, a null text
     counts as empty, and an empty table gives no rows.
     """
-    return spread(documents).withColumn("score", model.score(whole_text()))
+    return for_python(documents).withColumn("score", model.score(whole_text()))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score below `threshold`, with all their columns as they were."""
-    return spread(documents).where(model.score(whole_text()) < threshold)
+    return for_python(documents).where(model.score(whole_text()) < threshold)
 
 
 def _occurring(
