@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from rolemill.llm.corpus import for_python
 
 # Elements by the part they play in a page.
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption address".split())
-_LISTS = frozenset("ul ol dl table thead tbody tfoot tr blockquote figure hgroup".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _SUBHEADINGS | frozenset("p h1 pre li dt dd caption figcaption address".split())
+_INSETS = frozenset("ul ol dl blockquote figure".split())
+_LISTS = _INSETS | frozenset("table thead tbody tfoot tr hgroup".split())
 _CONTAINERS = frozenset("div section article main td th center details summary fieldset".split())
 _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
 _UNSEEN = frozenset(
@@ -41,12 +43,24 @@ _ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """
     alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup recommended related replies reply share sharing
-    sidebar signup social sponsor subscribe toolbar topbar widget
+    cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup recommended related replies reply respond
+    share sharing sidebar signup social sponsor subscribe toolbar topbar trending widget
     """.split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Names often run one of those words together with a place or a box, as in "commentlist".
+_RUN_TOGETHER = re.compile(
+    "(?:top|bottom|left|right|side|main|sub|site|page|user|reader)?"
+    f"({'|'.join(sorted(_FURNITURE_WORDS | _ARTICLE_WORDS))})"
+    "(?:area|bar|block|box|container|links|list|panel|section|wrap|wrapper)?"
+)
+# Headings that open a thread of comments or a list of other articles, whatever its class.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |reader )?comments?|\d+ (?:replies|responses))(?: \(\d+\))?:?"
+    r"|(?:leave|add|post) a (?:comment|reply)|(?:related|more) (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 # First words of class names that describe a page's layout or topic, as in "has-sidebar".
 _DESCRIBING_WORDS = frozenset("has no with without tag category".split())
 
@@ -92,7 +106,9 @@ def article_text(html: str) -> str:
     page = _Page()
     page.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
-    blocks = _without_furniture(page) or _without_furniture(page, leniently=True)
+    blocks = _without_furniture(page)
+    if not any(block.is_substantial for block in blocks):
+        blocks = _without_furniture(page, leniently=True)
     _score(page.elements, blocks)
 
     chosen = _with_siblings(max(page.elements, key=lambda element: element.score))
@@ -113,6 +129,8 @@ class _Element:
     container: "_Element" = field(init=False)
     article: "_Element | None" = None
     furniture: bool = False
+    may_be_layout: bool = False
+    has_text: bool = False
     named_article: bool = False
     holds_main: bool = False
     dropped: bool = False
@@ -129,8 +147,8 @@ class _Element:
 
     @property
     def may_be_article(self) -> bool:
-        """Some sites give an article a class like "comments-open", or wrap a page in a form."""
-        is_wrapper = self.tag == "form" and any(child.named_article for child in self.children)
+        """An article may be classed "comments-open", or lie in a form or a "sidebar-left"."""
+        is_wrapper = self.may_be_layout and any(child.named_article for child in self.children)
         return is_wrapper or self.tag in ("article", "main")
 
     @property
@@ -149,6 +167,12 @@ class _Block:
     text: str
     linked: int
 
+    @property
+    def is_substantial(self) -> bool:
+        """Whether this is more than a stray label or link."""
+        in_article = self.element.article is not None or self.element.container.named_article
+        return in_article or len(self.text) - self.linked >= _FULL_PARAGRAPH
+
     @property
     def is_kept(self) -> bool:
         is_prose = len(self.text) - self.linked >= _PROSE_AMONG_LINKS
@@ -221,7 +245,13 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(_Block(self._open[-1][1], text, self._linked))
+            element = self._open[-1][1]
+            self.blocks.append(_Block(element, text, self._linked))
+            if element.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                section = element.parent
+                section.furniture |= not (section.has_text or section.named_article)
+            while element and not element.has_text:
+                element.has_text, element = True, element.parent
         self._parts, self._linked = [], 0
 
     def _add_element(self, tag: str, parent: _Element, words: set[str], hidden: bool) -> _Element:
@@ -234,6 +264,8 @@ class _Page(HTMLParser):
             or not words.isdisjoint(_FURNITURE_WORDS)
             or (parent.article is None if is_header else tag in _FURNITURE)
         )
+        places_sidebar = tag == "div" and words > {"sidebar"}
+        element.may_be_layout = not hidden and (tag == "form" or places_sidebar)
         if not element.furniture:
             element.named_article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
             if tag == "main" or (tag == "h1" and element.article):
@@ -253,7 +285,8 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
         for name in (attributes[attribute] or "").split():
             words = [word.lower() for word in _NAME_WORDS.findall(name)]
             if words and words[0] not in _DESCRIBING_WORDS:
-                found.update(words)
+                joined = filter(None, map(_RUN_TOGETHER.fullmatch, words))
+                found.update(words, (match[1] for match in joined))
     return found
 
 
@@ -309,6 +342,10 @@ def _with_siblings(best: _Element) -> set[_Element]:
             return False
         if sibling.tag in _PARAGRAPHS:
             return sibling.tag != "p" or sibling.characters >= _FULL_PARAGRAPH
+        if sibling.tag in _INSETS:
+            # A list of containers, each with its own paragraphs, is a thread rather than a passage.
+            is_plain = not any(item.children for item in sibling.children)
+            return is_plain and sibling.characters >= _FULL_PARAGRAPH
         return sibling.points >= max(enough, 10 if best.named_article else 3)
 
     return {*wholes, *filter(continues, wholes[-1].parent.children)}

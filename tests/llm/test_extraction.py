@@ -32,8 +32,13 @@ MENU = "".join(f'<li><a href="/{n}">A link, with commas, to page {n}</a>' for n
         f"<article>{STORY}<span class='advert'>{NOISE}</span></article>",
         f"<![odd]><![CDATA[x]]></div></p>{STORY}<a href='cut off",
         f"<nav>{NOISE}</nav><article class='comments-open'>{STORY}</article>",
+        f"<main>{STORY}<ol class='commentlist'><li>{NOISE}</ol><div id='adbox'>{NOISE}</div>",
+        f"<div id='leftsidebar'>{f'<p>{NOISE}' * 9}</div><div id='maincontent'>{STORY}</div>",
+        f"<main><div>{STORY}</div><div><h3>12 Comments</h3>{f'<p>{NOISE}' * 12}</div></main>",
+        f"<a href='#a'>Skip</a><div class='sidebar-right'><div class='post'>{STORY}</div></div>",
+        f"<div>{STORY}</div><ol>{'<li><div>Ann</div><div>Thanks a lot.</div>' * 3}</ol>",
     ],
-    ids=range(14),
+    ids=range(19),
 )
 def test_only_the_article_is_kept(page):
     assert article_text(page) == STORY_TEXT
@@ -64,6 +69,16 @@ def test_siblings_that_go_on_with_the_article_are_kept():
     assert article_text(page) == f"Title\n{STORY_TEXT}\n{THIRD}"
 
 
+def test_lists_and_quotations_beside_the_best_container_are_kept():
+    page = f"<div>{STORY * 9}</div><blockquote>{THIRD}</blockquote><ul><li>{FIRST}</ul><ul>{MENU}"
+    assert article_text(page) == "\n".join([STORY_TEXT] * 9 + [THIRD, FIRST])
+
+
+def test_an_article_may_be_a_commentary_and_have_a_heading_called_comments():
+    page = f"<div class='commentary'>{STORY}<h2>Comments</h2><p>{THIRD}</p></div>"
+    assert article_text(page) == f"{STORY_TEXT}\nComments\n{THIRD}"
+
+
 def test_all_sections_of_an_article_are_kept_however_uneven():
     page = f"<article><section>{STORY * 30}</section><section><p>The end.</section></article>"
     assert article_text(page) == "\n".join([STORY_TEXT] * 30 + ["The end."])
