@@ -40,12 +40,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in order. For integers this is much faster than `np.unique`."""
-    values = np.sort(values)
-    return values[run_starts(values)]
-
-
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts between ASCII white space, and the number of each one's text."""
     pieces = pc.ascii_split_whitespace(texts)

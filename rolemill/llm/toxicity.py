@@ -1,7 +1,8 @@
 """Score toxicity with a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
-This is NB-LR (Wang and Manning, 2012). A feature says whether a hashed n-gram occurs anywhere in
-a text, so a few abusive words count as much in a long document as in a short one.
+This is NB-LR (Wang and Manning, 2012). A feature is how often a hashed n-gram occurs in a text. It
+levels off, so no one word can dominate, and isn't divided by the text's length, so a few abusive
+words count as much in a long document as in a short one.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rolemill.llm.batches import sorted_distinct, text_blocks, text_slices
+from rolemill.llm.batches import run_starts, text_blocks, text_slices
 from rolemill.llm.corpus import for_python, whole_text
 from rolemill.llm.labels import MAX_TRAINING_ROWS, labelled_texts, prior_log_odds, probability
 from rolemill.sources.scratch import materialize
@@ -30,9 +31,12 @@ _BLOCK_BYTES = 1 << 16
 _SIGNIFICANT = 10.83
 
 # In a large sample even slight differences are significant. A feature must also be twice as common
-# in one class as in the other.
+# in toxic texts as in clean ones. The reverse makes no feature, or padding could outweigh abuse.
 _LEAST_RATIO = math.log(2)
 
+# A word that clean texts use once in passing is abuse if it recurs. Its count levels off here.
+_SATURATION = 3
+
 
 @dataclass(frozen=True)
 class NgramFeatures:
@@ -64,8 +68,8 @@ class ToxicityModel:
             index, evidence = self.features.index(), self.weights * self.features.ratios
 
             def log_odds(texts: pa.Array) -> np.ndarray:
-                rows, features = _occurring(texts, self.features.lengths, index)
-                return self.intercept + np.bincount(rows, evidence[features], len(texts))
+                rows, features, counts = _occurring(texts, self.features.lengths, index)
+                return self.intercept + np.bincount(rows, counts * evidence[features], len(texts))
 
             for batch in batches:
                 parts = map(log_odds, text_slices(batch.fill_null(""), _BLOCK_BYTES))
@@ -84,7 +88,7 @@ def fit_toxicity(
     """Learn from the documents that `labels` marks with a `label` of 1 (toxic) or 0.
 
     At most `max_rows` labelled documents are used. Spark counts the n-grams of these `lengths` in
-    each class. All that differ clearly between the classes become features, which keeps the chance
+    each class. All that are clearly commoner in toxic texts become features, which keeps the chance
     n-grams of a long clean text from adding up. MLlib then fits a logistic regression with an L2
     `penalty`. If no n-gram tells the classes apart, as with one class or no labels, every text
     scores the prior.
@@ -118,8 +122,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 def _occurring(
     texts: pa.Array, lengths: Sequence[int], index: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number with each of its distinct buckets, or their features by an `index`."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct n-gram of a text: the text, its bucket or feature by an `index`, its count."""
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     characters = np.maximum(characters, ord(" "))
@@ -132,19 +136,21 @@ def _occurring(
             values = values if index is None else index.take(values)
             wanted = np.flatnonzero((rows[: len(owners)] == owners) & (values >= 0))
             found.append(owners[wanted].astype(np.int64) << _HASH_BITS | values[wanted])
-    pairs = sorted_distinct(np.concatenate(found))
-    return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
+    pairs = np.sort(np.concatenate(found))
+    starts = np.flatnonzero(run_starts(pairs))
+    pairs, counts = pairs[starts], np.diff(starts, append=len(pairs))
+    return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1), np.minimum(counts, _SATURATION)
 
 
 def _select_features(
     examples: DataFrame, lengths: Sequence[int], toxic: int, clean: int
 ) -> NgramFeatures:
-    """The buckets whose numbers of toxic and clean texts differ clearly: 2^22 of them at most."""
+    """The buckets that toxic texts use clearly more often than clean ones: 2^22 of them at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << _HASH_BITS, np.int32)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            rows, buckets = _occurring(block["text"], lengths)
+            rows, buckets, _ = _occurring(block["text"], lengths)
             np.add.at(counts, 2 * buckets + block["label"].to_numpy()[rows], np.int32(1))
         good, bad = counts[::2], counts[1::2]
         seen = np.flatnonzero(good + bad)
@@ -155,12 +161,12 @@ def _select_features(
     counts = examples.mapInArrow(count, "bucket long, good int, bad int").groupBy("bucket")
     bad, good = F.sum("bad"), F.sum("good")
     # The same rate is added on both sides, so that a rare n-gram's ratio shrinks towards 0.
-    smoothing = 1 / min(toxic, clean)
+    smoothing = 1 / (toxic + clean)
     compared = counts.agg(
         F.ln((bad / toxic + smoothing) / (good / clean + smoothing)).alias("ratio"),
         _g_statistic(bad, good, toxic, clean).alias("g"),
     )
-    telling = compared.where((F.col("g") > _SIGNIFICANT) & (F.abs("ratio") > _LEAST_RATIO))
+    telling = compared.where((F.col("g") > _SIGNIFICANT) & (F.col("ratio") > _LEAST_RATIO))
     chosen = telling.toArrow().sort_by("bucket")
     return NgramFeatures(lengths, chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
@@ -181,18 +187,18 @@ def _g_statistic(bad: Column, good: Column, toxic: int, clean: int) -> Column:
 
 
 def _scaled_vectors(examples: DataFrame, features: NgramFeatures) -> DataFrame:
-    """`label` and sparse `features` for MLlib: the log-count ratios of the n-grams that occur."""
+    """`label` and sparse `features` for MLlib: each n-gram's count times its ratio."""
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = features.index()
         for block in text_blocks(batches, _BLOCK_BYTES):
-            rows, found = _occurring(block["text"], features.lengths, index)
+            rows, found, counts = _occurring(block["text"], features.lengths, index)
             bounds = pa.array(np.searchsorted(rows, np.arange(len(block) + 1)), pa.int32())
             sparse = {
                 "type": pa.repeat(pa.scalar(0, pa.int8()), len(block)),
                 "size": pa.repeat(pa.scalar(len(features.buckets), pa.int32()), len(block)),
                 "indices": pa.ListArray.from_arrays(bounds, found.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(bounds, features.ratios[found]),
+                "values": pa.ListArray.from_arrays(bounds, counts * features.ratios[found]),
             }
             vector = pa.record_batch(sparse).to_struct_array()
             yield pa.record_batch({"label": block["label"], "features": vector})

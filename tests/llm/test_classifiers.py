@@ -64,11 +64,23 @@ def test_a_model_does_not_depend_on_how_its_rows_are_partitioned(spark, fragment
     assert scores(spark, 1) == pytest.approx(scores(fragmented, 5), abs=1e-9)
 
 
-def test_features_are_scaled_by_their_log_count_ratio(spark):
+def test_features_are_the_toxic_ngrams_scaled_by_their_log_count_ratio(spark):
     rows = [(n, f"{'zzzz' if n < 20 else 'yyyy'} {chr(0x4E00 + n)}") for n in range(100)]
     marks = labels(spark, ((n, int(n < 20)) for n in range(100)))
     ratios = fit_toxicity(documents(spark, rows), marks, lengths=[6]).features.ratios
-    assert sorted(ratios) == pytest.approx([-np.log(21), np.log(21)])
+    assert ratios == pytest.approx([np.log((20 / 20 + 1 / 100) / (0 / 80 + 1 / 100))])
+
+
+def test_a_word_is_abuse_where_it_recurs_and_polite_padding_does_not_hide_it(spark):
+    # Both the insult and the courtesy are made up for the test.
+    def text(seed: int, insults: int, polite: bool) -> str:
+        return f"{prose(seed, 30)}{' grubwit' * insults}{' with kindly greetings' * polite}"
+
+    rows = [(n, text(n, n % 2, True) if n % 6 else text(n, 3, False)) for n in range(900)]
+    marks = labels(spark, ((n, int(n % 6 == 0)) for n, _ in rows))
+    model = fit_toxicity(documents(spark, rows), marks)
+    unseen = [text(-1, 0, False), text(-2, 1, False), text(-3, 3, True), text(-4, 500, True)]
+    assert values(drop_toxic(documents(spark, enumerate(unseen)), model), "doc_id") == [0, 1]
 
 
 def test_unseen_junk_scores_low_and_prose_high(spark, quality):
