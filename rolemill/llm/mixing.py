@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rolemill.llm.corpus import WORD, whole_text
 from rolemill.operators.skew import lookup
+from rolemill.operators.windows import OrderedGroups, running_count
 from rolemill.sizing import spread
 from rolemill.sources.scratch import materialize
 
@@ -23,10 +24,15 @@ _BANDS = 4096
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """`source` and `weight`, repeating `cycle` over the sources by code point, with null last."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit(list(map(float, cycle)))[turn % len(cycle)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    """`source` and `weight`, repeating `cycle` over the sources by code point, with null last.
+
+    Sources may be as many as the web's hosts, so a long list of them is numbered range by range.
+    """
+    sources = materialize(documents.select("source").distinct().withColumn("list", F.lit(0)))
+    order = [F.isnull("source").cast("int"), F.coalesce(F.col("source").cast("string"), F.lit(""))]
+    numbered = OrderedGroups(sources, ["list"], order).measure(sources, turn=running_count())
+    weight = F.lit(list(map(float, cycle)))[(F.col("turn") - 1) % len(cycle)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def allocate_copies(

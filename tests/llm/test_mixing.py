@@ -1,5 +1,6 @@
 """Mixes, against plain water-filling and a plain sort by Pareto rank."""
 
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rolemill.llm.mixing import allocate_copies, cycled_weights, mix_documents
 from rolemill.session import local_frame
 from tests.llm.corpora import documents, odd_documents, prose
+from tests.plans import plan_of
 from tests.rows import dicts, values
 
 
@@ -90,5 +92,13 @@ def test_a_source_without_weight_gets_nothing_and_no_source_exceeds_its_cap(spar
     assert values(allocate_copies(given, weights), "doc_id target copies") == [(1, 6, 3), (2, 0, 0)]
 
 
+def test_many_sources_get_their_weights_without_meeting_in_one_task(fragmented):
+    names = [*sorted(["", *(f"{'aZé～😀'[n % 5]}{n}" for n in range(3000))]), None]
+    weights = cycled_weights(documents(fragmented, [(1, "", name) for name in names]), (5, 2, 1))
+    assert dict(values(weights, "source weight")) == dict(zip(names, itertools.cycle((5, 2, 1))))
+    assert "SinglePartition" not in plan_of(weights)
+    assert max(values(weights.groupBy(F.spark_partition_id()).count(), "count")) < len(names) / 3
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert allocated(documents(spark, [])) == []
