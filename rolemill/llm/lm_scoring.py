@@ -16,8 +16,8 @@ from rolemill.llm.automaton import Smoothing, build_automaton
 from rolemill.llm.codecs import from_varints
 from rolemill.llm.ngram_blocks import Block, corpus_counts, token_blocks
 
-_SCORES = (
-    "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long,"
+_SCORED_PARTS = (
+    "row long, doc_id long, training boolean, n_tokens long, n_known long,"
     " base_score double, score double"
 )
 
@@ -36,14 +36,15 @@ def score_documents(
     `train_tokens`, `base_score` (by the add-one unigram model) and `score` (by the n-gram model of
     this `order`). N-grams are told apart by 64-bit hashes.
 
-    A null or empty text is the end alone, and a long one is read whole. Repeated rows are learned
-    from and scored each time, and equal texts get equal scores. A null `training` is false. With
-    nothing to learn from, every token is unknown and all scores are 0. Other columns are ignored,
-    and an empty table gives no rows.
+    A null or empty text is the end alone. A long one is read whole, by as many tasks as it fills
+    blocks, each taking up the state where the one before left it. Repeated rows are learned from
+    and scored each time, and equal texts get equal scores, up to rounding in those long ones. A
+    null `training` is false. With nothing to learn from, every token is unknown and all scores are
+    0. Other columns are ignored, and an empty table gives no rows.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    blocks = token_blocks(documents, training, block_bytes)
+    blocks = token_blocks(documents, training, order - 1, block_bytes)
     tokens, train_tokens = (n or 0 for n in blocks.groupBy().sum("size", "training_size").first())
     counts = [corpus_counts(blocks, length, tokens) for length in range(1, order + 1)]
     vocabulary = counts[0].groupBy().sum("distinct").first()[0] or 0
@@ -54,18 +55,18 @@ def score_documents(
         block = Block.of_row(row)
         own = [_counts_of_length(answers, length) for length in range(1, order + 1)]
         automaton, word_counts = build_automaton(block, own, root_total, smoothing)
-        lengths = block.lengths()
+        lengths = np.array(row["lengths"])
 
         def by_document(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, lengths.cumsum() - lengths + 1)
+            return np.add.reduceat(values[-row["size"] :], lengths.cumsum() - lengths)
 
         return pa.table(
             {
+                "row": row["rows"],
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
                 "training": row["training"],
                 "n_tokens": lengths,
                 "n_known": by_document(np.sign(word_counts)[block.tokens]),
-                "train_tokens": np.full(len(lengths), train_tokens),
                 "base_score": by_document(np.log10((word_counts + 1) / root_total)[block.tokens]),
                 "score": by_document(automaton.read(block.tokens)),
             }
@@ -75,7 +76,19 @@ def score_documents(
         DataFrame.union,
         (own.withColumn("length", F.lit(length)) for length, own in enumerate(counts, 1)),
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    with_counts = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return (
+        with_counts.applyInArrow(score, _SCORED_PARTS)
+        .groupBy("row", "doc_id", "training")
+        .agg(
+            F.expr("sum(n_tokens) AS n_tokens"),
+            F.expr("sum(n_known) AS n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            F.expr("sum(base_score) AS base_score"),
+            F.expr("sum(score) AS score"),
+        )
+        .drop("row")
+    )
 
 
 def _counts_of_length(answers: pa.Table, length: int) -> np.ndarray:

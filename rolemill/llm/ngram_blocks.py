@@ -10,6 +10,7 @@ arrays, so Python does no work per message, however many shards there are.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,17 @@ from rolemill.sources.scratch import materialize, materialize_and_free
 END = 0
 
 _BLOCKS = (
-    "block long, doc_ids array<long>, training array<boolean>,"
-    " tokens binary, word_hashes binary, size long, training_size long"
+    "block long, rows array<long>, doc_ids array<long>, training array<boolean>,"
+    " lengths array<long>, tokens binary, word_hashes binary, size long, training_size long"
 )
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_PER_SHARD = 2_000_000
+_BYTES_PER_TOKEN = 8
 
 
 @dataclass(frozen=True)
 class Block:
-    """Documents end to end after one `END`, as numbers of the block's own words."""
+    """A stretch of the corpus after an `END`, as numbers of the block's own words."""
 
     tokens: np.ndarray
     word_hashes: np.ndarray
@@ -47,9 +49,18 @@ class Block:
         """The block in a row of `token_blocks`."""
         return cls(decompress_numbers(row["tokens"]), np.frombuffer(row["word_hashes"], np.uint64))
 
-    def lengths(self) -> np.ndarray:
-        """The number of tokens in each document, with its end."""
-        return np.diff(np.flatnonzero(self.tokens == END))
+    @classmethod
+    def of_tokens(cls, tokens: np.ndarray, word_hashes: np.ndarray) -> "Block":
+        """A block with only the words that occur. Common ones get small numbers, to compress well.
+
+        It opens with an empty document, so that even the middle of a long one knows the `END`.
+        """
+        counts = np.bincount(tokens)
+        counts[END] = len(tokens) + 1
+        by_count = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        numbers = np.empty(len(counts), np.uint32)
+        numbers[by_count] = np.arange(len(by_count))
+        return cls(np.pad(numbers[tokens], (2, 0), constant_values=END), word_hashes[by_count])
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each n-gram within a document and its start ends, and its 64-bit hash."""
@@ -71,33 +82,41 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-def token_blocks(documents: DataFrame, training: Column, block_bytes: int) -> DataFrame:
-    """One stored row per block of about `block_bytes` of text, in words with A-Z lower-cased."""
+def token_blocks(
+    documents: DataFrame, training: Column, history: int, block_bytes: int
+) -> DataFrame:
+    """One stored row per block of about `block_bytes` of text, in words with A-Z lower-cased.
+
+    A long document goes on over several blocks, so each block starts with the `history` tokens
+    that came before it. Its own `size` tokens come last, in stretches of `lengths`, one for each of
+    the input's `rows` that it holds a part of.
+    """
+    longest = max(block_bytes // _BYTES_PER_TOKEN, 1)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = None
         for rows in text_blocks(batches, block_bytes):
-            words, owners = split_words(pc.ascii_lower(rows["text"]))
-            coded = words.dictionary_encode()
-            # Common words get the small numbers, which compress best.
-            by_count = np.argsort(-np.bincount(coded.indices), kind="stable")
-            numbers = np.empty(len(by_count), np.uint32)
-            numbers[by_count] = np.arange(1, len(by_count) + 1)
-            tokens = np.full(len(words) + len(rows) + 1, END, np.uint32)
-            tokens[np.arange(len(words)) + owners + 1] = numbers[coded.indices]
-            spellings = [b"", *coded.dictionary.take(by_count).cast(pa.binary()).to_numpy(False)]
-            hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
-            lengths = np.bincount(owners, None, len(rows)) + 1
-            yield pa.record_batch(
-                {
-                    "block": rows["row"][:1],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
-                    "training": pa.ListArray.from_arrays([0, len(rows)], rows["training"]),
-                    "tokens": [compress_numbers(tokens)],
-                    "word_hashes": [hashes.tobytes()],
-                    "size": [lengths.sum()],
-                    "training_size": [lengths[np.asarray(rows["training"])].sum()],
-                }
-            )
+            # The numbers of a task's rows start far from those of any other task.
+            numbers = numbers or count(rows["row"][0].as_py())
+            stream, hashes, bounds = _tokenized(rows["text"], history)
+            for start, end in pairwise(_cuts(bounds, longest)):
+                block = Block.of_tokens(stream[start : end + history], hashes)
+                overlaps = np.diff(bounds.clip(start, end))
+                own = rows.drop_columns("text").filter(overlaps > 0)
+                lengths = overlaps[overlaps > 0]
+                yield pa.record_batch(
+                    {
+                        "block": [next(numbers)],
+                        "rows": _as_list(own["row"]),
+                        "doc_ids": _as_list(own["doc_id"]),
+                        "training": _as_list(own["training"]),
+                        "lengths": _as_list(lengths),
+                        "tokens": [compress_numbers(block.tokens)],
+                        "word_hashes": [block.word_hashes.tobytes()],
+                        "size": [lengths.sum()],
+                        "training_size": [lengths[np.asarray(own["training"])].sum()],
+                    }
+                )
 
     rows = id_and_text(documents, F.coalesce(training, F.lit(False)).alias("training"))
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
@@ -116,8 +135,9 @@ def corpus_counts(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
         for row in block_rows(batches):
             block = Block.of_row(row)
             ends, hashes = block.ngrams(length)
-            trains = np.repeat(row["training"], block.lengths())[ends - 1]
-            hashes, counts = _counted(hashes, trains)
+            trains = np.zeros(len(block.tokens), bool)
+            trains[-row["size"] :] = np.repeat(row["training"], row["lengths"])
+            hashes, counts = _counted(hashes, trains[ends])
             owner = ((hashes >> 32) * shards >> 32).astype(np.int64)
             starts = np.flatnonzero(run_starts(owner))
             bounds = np.append(starts, len(hashes))
@@ -130,7 +150,7 @@ def corpus_counts(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
                 }
             )
 
-    asked = blocks.select("block", "training", "tokens", "word_hashes").mapInArrow(
+    asked = blocks.drop("rows", "doc_ids").mapInArrow(
         ask, "shard long, block long, hashes binary, counts binary"
     )
     answers = asked.groupBy("shard").applyInArrow(
@@ -139,6 +159,31 @@ def corpus_counts(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
     return materialize_and_free(answers)
 
 
+def _tokenized(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' tokens after `history` ends, each word's hash, and the bounds between texts."""
+    words, owners = split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
+    word_counts = np.bincount(owners, None, len(texts))
+    ends = np.append(np.zeros(history, np.int64), word_counts.cumsum())
+    spellings = [b"", *coded.dictionary.cast(pa.binary()).to_numpy(False)]
+    return (
+        np.insert(coded.indices.to_numpy() + 1, ends, END),
+        np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64),
+        np.append(0, (word_counts + 1).cumsum()),
+    )
+
+
+def _cuts(bounds: np.ndarray, longest: int) -> list[int]:
+    """Both ends of the tokens, and every `longest`-th token of a document that has more."""
+    long = np.flatnonzero(np.diff(bounds) > longest)
+    within = chain.from_iterable(range(bounds[at], bounds[at + 1], longest) for at in long)
+    return sorted({0, *within, int(bounds[-1])})
+
+
+def _as_list(values: pa.Array | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _counted(hashes: np.ndarray, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in order, and how often each occurs where `trains` is true."""
     ordered = np.sort(hashes)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rolemill.llm.automaton import Smoothing, build_automaton
 from rolemill.llm.codecs import from_varints, to_varints
 from rolemill.llm.lm_scoring import score_documents
-from rolemill.llm.ngram_blocks import Block
+from rolemill.llm.ngram_blocks import Block, token_blocks
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.rows import values
 
@@ -66,6 +66,19 @@ def test_scores_over_many_blocks_equal_the_formula(fragmented, order):
     assert values(found, COLUMNS) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1, 16, 40])
+def test_no_ngram_is_lost_or_counted_twice_where_a_document_is_cut(spark, block_bytes):
+    rows = [(1, "a b a b c a b a"), (2, ""), (3, "b a b c"), (4, "a b c a b x")]
+    corpus = documents(spark, rows, 1)
+    found = score_documents(corpus, F.expr("doc_id < 4"), 4, block_bytes=block_bytes)
+    assert values(found, COLUMNS) == brute_force(rows, lambda doc_id: doc_id < 4, 4)
+
+
+def test_no_block_grows_with_a_long_document(spark):
+    blocks = token_blocks(documents(spark, [(1, prose(1, 30_000))]), F.lit(True), 2, 8000)
+    assert values(blocks, "size") == [1, *[1000] * 30]
+
+
 def test_from_every_state_the_chances_of_all_tokens_add_up_to_one():
     draw = np.random.default_rng(0)
     # Word 6 occurs only in the last document, which isn't learned from, so it is the unknown word.
