@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolemill.operators.skew import lookup
 from rolemill.sizing import spread
 from rolemill.sources.scratch import materialize
 
@@ -52,17 +53,24 @@ def surviving_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Only the keys of dropped rows are joined, so the texts aren't shuffled while those fit a
     broadcast. Of rows with the same id and text at most one survives, the same one in every run.
+    If such rows are very many, they are split over the tasks by the partition that they came from.
     """
     fates = verdicts.groupBy("row_key").agg(
         F.expr("any(kept) AS one_stays"), F.expr("any(NOT kept) AS some_go")
     )
     thinned = materialize(fates.where("some_go").drop("some_go"))
-    keyed = documents.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    survivors = keyed.join(thinned, "row_key", "left_anti")
+    keyed = documents.select(
+        row_key().alias("row_key"), F.struct("*").alias("row"), F.spark_partition_id().alias("part")
+    )
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return lookup(keyed, keys, "row_key", how, salt_by="part", sample_from=verdicts)
+
+    survivors = joined(thinned, "left_anti")
     repeated = thinned.where("one_stays")
     if not repeated.isEmpty():
         # Spark cuts each key to its first row within every task, ahead of the window's shuffle.
         turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.md5(F.to_json("row"))))
-        copies = keyed.join(repeated, "row_key", "left_semi").withColumn("turn", turn)
+        copies = joined(repeated, "left_semi").withColumn("turn", turn)
         survivors = survivors.union(copies.where("turn = 1").drop("turn"))
     return survivors.select("row.*")

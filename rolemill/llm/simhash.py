@@ -131,7 +131,7 @@ def hamming_links(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
             F.expr("count(*) AS size"), F.expr("bit_or(node) ^ bit_and(node) AS varying")
         )
         crowded = materialize_and_free(buckets.where(F.col("size") > bucket_size))
-        roomy = entries.join(crowded, ["mask", "key"], "left_anti")
+        roomy = lookup(entries, crowded, ["mask", "key"], "left_anti", salt_by="node")
         in_order = roomy.repartition("mask", "key").sortWithinPartitions("key", "mask", "node")
         found = in_order.mapInArrow(lambda rows: _link(rows, radius), "node long, other long")
         links.append(materialize_and_free(found))
