@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rolemill.llm.automaton import Smoothing, build_automaton
 from rolemill.llm.codecs import from_varints
-from rolemill.llm.ngram_blocks import Block, corpus_counts, token_blocks
+from rolemill.llm.ngram_blocks import Block, corpus_counts, grouped, token_blocks
 
 _SCORED_PARTS = (
     "row long, doc_id long, training boolean, n_tokens long, n_known long,"
@@ -76,7 +76,7 @@ def score_documents(
         DataFrame.union,
         (own.withColumn("length", F.lit(length)) for length, own in enumerate(counts, 1)),
     )
-    with_counts = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    with_counts = grouped(blocks, "block", tokens).cogroup(grouped(answers, "block", tokens))
     return (
         with_counts.applyInArrow(score, _SCORED_PARTS)
         .groupBy("row", "doc_id", "training")

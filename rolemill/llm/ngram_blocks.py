@@ -15,7 +15,7 @@ from itertools import chain, count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +36,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_PER_SHARD = 2_000_000
 _BYTES_PER_TOKEN = 8
 
+# Beyond this many tasks in a stage, each takes several shards in turn.
+_MOST_TASKS = 1 << 17
+
 
 @dataclass(frozen=True)
 class Block:
@@ -129,7 +132,7 @@ def corpus_counts(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
     A block's rows, in the order of `shard`, hold `counts` as varints, in the order of the n-grams'
     hashes. `distinct` adds up, over all rows, to the number of n-grams seen in training.
     """
-    shards = max(math.ceil(tokens / _TOKENS_PER_SHARD), task_slots(blocks.sparkSession))
+    shards = _shard_count(blocks.sparkSession, tokens)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in block_rows(batches):
@@ -153,12 +156,22 @@ def corpus_counts(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
     asked = blocks.drop("rows", "doc_ids").mapInArrow(
         ask, "shard long, block long, hashes binary, counts binary"
     )
-    answers = asked.groupBy("shard").applyInArrow(
+    answers = grouped(asked, "shard", tokens).applyInArrow(
         _answer, "shard long, block long, counts binary, distinct long"
     )
     return materialize_and_free(answers)
 
 
+def grouped(rows: DataFrame, key: str, tokens: int) -> GroupedData:
+    """Group rows in a number of tasks that grows with the corpus, so that their input doesn't."""
+    tasks = min(_shard_count(rows.sparkSession, tokens), _MOST_TASKS)
+    return rows.repartition(tasks, key).groupBy(key)
+
+
+def _shard_count(spark: SparkSession, tokens: int) -> int:
+    return max(math.ceil(tokens / _TOKENS_PER_SHARD), task_slots(spark))
+
+
 def _tokenized(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' tokens after `history` ends, each word's hash, and the bounds between texts."""
     words, owners = split_words(pc.ascii_lower(texts))
