@@ -3,21 +3,28 @@
 Every word of every field is a hashed feature, and MLlib fits the models. Jobs are dealt into folds
 by id, and each is estimated by a model of the other folds, so its own salary never informs its
 estimate.
+
+Each pass of a fit sends one weight per feature to every task and gets one slope per feature back.
+Most hash slots stay empty and could only get a weight of 0, so just the filled ones are features.
 """
 
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemill.functions.text import distinct_words
-from rolemill.session import local_frame
+from rolemill.session import local_frame, task_slots
 from rolemill.sources.changes import replace
 from rolemill.sources.scratch import materialize
 from rolemill.sources.tables import Tables
@@ -38,30 +45,81 @@ FOLDS = 5
 _LOUDNESS = {"title": 16, "location": 10, "tags": 3, "description_text": 1}
 _RIDGE = 40.0
 
-# The hashed features number this many for each distinct term, so that few terms share one.
+# The hash slots number this many for each distinct term, so that few terms share one.
 _FEATURES_PER_TERM = 32
 
+# A solver keeps some thirty numbers per feature. Fits run side by side up to this many in all.
+_FEATURES_AT_ONCE = 1 << 20
+
+# A pass over fewer examples takes less time than merging the slopes of one more task.
+_EXAMPLES_WORTH_A_TASK = 250_000
+
+# A large fit gets this many tasks even on a cluster that has few slots yet.
+_FEWEST_TASKS = 4
+
+
+@dataclass(frozen=True)
+class Features:
+    """Of `width` hash slots, the `filled` ones in order. None stands for all of them."""
+
+    width: int
+    filled: list[int] | None
+
+    @classmethod
+    def filled_by(cls, hashed: DataFrame, width: int) -> "Features":
+        """The slots that any of the rows has a term in, which are `width` at most."""
+        slots = hashed.select(F.explode(F.unwrap_udt("_features")["indices"])).distinct()
+        return cls(width, sorted(slots.toArrow()["col"].to_pylist()))
+
+    def select(self, hashed: DataFrame) -> DataFrame:
+        """Narrow the hashed `_features` to the filled slots."""
+        if self.filled is None:
+            return hashed
+        size, numbers = len(self.filled), np.full(self.width, -1, np.int32)
+        numbers[self.filled] = np.arange(size)
+        shared = hashed.sparkSession.sparkContext.broadcast(numbers)
+
+        def narrowed(sparse: pa.Array) -> pa.Array:
+            kind, _, slots, counts = sparse.flatten()
+            features = shared.value[slots.flatten().to_numpy()]
+            kept = features >= 0
+            rows = slots.value_parent_indices().to_numpy()[kept]
+            offsets = np.searchsorted(rows, np.arange(len(sparse) + 1)).astype(np.int32)
+            fields = [
+                kind,
+                np.full(len(sparse), size, np.int32),
+                pa.ListArray.from_arrays(offsets, features[kept], slots.type),
+                pa.ListArray.from_arrays(offsets, counts.flatten().filter(kept), counts.type),
+            ]
+            return pa.StructArray.from_arrays(fields, fields=list(sparse.type))
+
+        narrow = F.arrow_udf(narrowed, VectorUDT())
+        return hashed.withColumn("_features", narrow(F.unwrap_udt("_features")))
+
 
 @dataclass(frozen=True)
 class SalaryModel:
     """A fitted regression, or None where no salary was there to learn from."""
 
     regression: LinearRegressionModel | None
+    features: Features
 
     @classmethod
     def load(cls, tables: Tables) -> "SalaryModel":
         """The model of all jobs that `estimate_salaries` last stored."""
-        folder = tables.read(SALARY_MODEL).first()["folder"]
-        return cls(folder and LinearRegressionModel.load(folder))
+        stored = tables.read(SALARY_MODEL).first().asDict()
+        regression = stored["folder"] and LinearRegressionModel.load(stored["folder"])
+        # A model that was stored without its slots has a weight for every slot.
+        width = stored.get("width") or (regression.numFeatures if regression else 1)
+        return cls(regression, Features(width, stored.get("filled")))
 
     def score(self, postings: DataFrame) -> DataFrame:
         """Add `estimated_salary` to postings that the model wasn't trained on."""
-        width = self.regression.numFeatures if self.regression else 1
-        estimated = self.estimate(_hashed(postings.withColumn("_terms", _terms()), width))
-        return estimated.drop("_features")
+        hashed = _hashed(postings.withColumn("_terms", _terms()), self.features.width)
+        return self.estimate(self.features.select(hashed)).drop("_features")
 
     def estimate(self, hashed: DataFrame) -> DataFrame:
-        """Add `estimated_salary` to rows that have their hashed features."""
+        """Add `estimated_salary` to rows that have the model's features."""
         if not self.regression:
             return hashed.withColumn("estimated_salary", F.lit(None).cast("double"))
         salary = F.least(F.greatest(F.exp("_log"), F.lit(LOWEST_SALARY)), F.lit(HIGHEST_SALARY))
@@ -86,14 +144,11 @@ def estimate_salaries(
         )
     )
     terms = worded.select(F.explode("_terms")).agg(F.approx_count_distinct("col")).first()[0]
-    hashed = _hashed(worded, min(1 << (_FEATURES_PER_TERM * terms).bit_length(), max_features))
-
-    def fit_without(fold: int) -> SalaryModel:
-        return _fit(hashed.where(f"known_salary IS NOT NULL AND fold != {fold}"), passes)
-
-    with ThreadPoolExecutor() as threads:
-        fit = inheritable_thread_target(warehouse.spark)(fit_without)
-        *of_folds, of_all = threads.map(fit, range(FOLDS + 1))
+    width = min(1 << (_FEATURES_PER_TERM * terms).bit_length(), max_features)
+    wide = _hashed(worded, width)
+    features = Features.filled_by(wide.where("known_salary IS NOT NULL"), width)
+    hashed = materialize(features.select(wide))
+    *of_folds, of_all = _fit_folds(hashed.where("known_salary IS NOT NULL"), features, passes)
     held_out = (model.estimate(hashed.where(f"fold = {n}")) for n, model in enumerate(of_folds))
     found = reduce(DataFrame.union, held_out).select("job_id", "known_salary", "estimated_salary")
     estimates = warehouse.stage(replace(SALARY_ESTIMATES, found))
@@ -102,7 +157,11 @@ def estimate_salaries(
         "avg(abs(estimated_salary - known_salary)) AS mean_absolute_error",
         "avg(abs(estimated_salary / known_salary - 1)) AS mean_relative_error",
     )
-    stored = local_frame(warehouse.spark, [[_save(warehouse, of_all)]], "folder string")
+    stored = local_frame(
+        warehouse.spark,
+        [[_save(warehouse, of_all), features.width, features.filled]],
+        "folder string, width int, filled array<int>",
+    )
     warehouse.commit(estimates, replace(SALARY_MODEL, stored), replace(SALARY_ERROR, error))
     return estimates.rows
 
@@ -125,10 +184,26 @@ def _hashed(worded: DataFrame, width: int) -> DataFrame:
     return hasher.transform(worded).drop("_terms")
 
 
-def _fit(examples: DataFrame, passes: int) -> SalaryModel:
-    count = examples.count()
+def _fit_folds(examples: DataFrame, features: Features, passes: int) -> list[SalaryModel]:
+    """A model without each fold, and then the model of all examples."""
+    spark, sizes = examples.sparkSession, dict(examples.groupBy("fold").count().collect())
+    at_once = min(max(_FEATURES_AT_ONCE // max(len(features.filled), 1), 1), FOLDS + 1)
+    # Every task returns all slopes, so their number follows the cores and not the input's files.
+    most_tasks = max(math.ceil(task_slots(spark) / at_once), _FEWEST_TASKS)
+
+    def fit_without(fold: int) -> SalaryModel:
+        count = sum(sizes.values()) - sizes.get(fold, 0)
+        tasks = min(count // _EXAMPLES_WORTH_A_TASK + 1, most_tasks)
+        others = examples.where(f"fold != {fold}").coalesce(tasks)
+        return SalaryModel(_fit(others, count, passes), features)
+
+    with ThreadPoolExecutor(at_once) as threads:
+        return list(threads.map(inheritable_thread_target(spark)(fit_without), range(FOLDS + 1)))
+
+
+def _fit(examples: DataFrame, count: int, passes: int) -> LinearRegressionModel | None:
     if not count:
-        return SalaryModel(None)
+        return None
     solver = LinearRegression(
         featuresCol="_features",
         predictionCol="_log",
@@ -137,7 +212,7 @@ def _fit(examples: DataFrame, passes: int) -> SalaryModel:
         solver="l-bfgs",
         maxIter=passes,
     )
-    return SalaryModel(solver.fit(examples.withColumn("label", F.ln("known_salary"))))
+    return solver.fit(examples.withColumn("label", F.ln("known_salary")))
 
 
 def _save(warehouse: Warehouse, model: SalaryModel) -> str | None:

@@ -79,6 +79,32 @@ def test_a_job_s_own_salary_never_informs_its_estimate(spark, warehouse):
     assert values(scored, "estimated_salary") == [pytest.approx(90_000, rel=0.05)]
 
 
+def test_the_salary_model_has_no_more_weights_than_the_paid_jobs_have_terms(spark, warehouse):
+    jobs = spark.range(600, numPartitions=6).selectExpr(
+        "string(id) AS job_id",
+        "concat('Trade', id % 30) AS title",
+        "if(id % 30 < 20, 30000 + 2000 * (id % 30), 0) AS salary_min",
+        "string(NULL) AS location",
+        "array('orchard') AS tags",
+        "if(id % 30 < 20, NULL, concat('unseen', id)) AS description_text",
+    )
+    salary.estimate_salaries(warehouse, jobs)
+    model = salary.SalaryModel.load(warehouse)
+    assert model.regression.numFeatures == 20 + 1
+
+    scored = model.score(jobs).toPandas()
+    paid, unpaid = scored[scored.salary_min > 0], scored[scored.salary_min == 0]
+    assert paid.estimated_salary.tolist() == pytest.approx(paid.salary_min.tolist(), rel=0.05)
+    assert unpaid.estimated_salary.median() == pytest.approx(paid.salary_min.median(), rel=0.05)
+
+
+def test_without_any_stated_pay_every_estimate_is_null(spark, warehouse):
+    jobs = frame(spark, SERVED_JOBS, [job("a", salary_min=0), job("b", salary_min=None)])
+    estimates = salary.estimate_salaries(warehouse, jobs)
+    for found in (estimates, salary.SalaryModel.load(warehouse).score(jobs)):
+        assert values(found, "job_id estimated_salary") == [("a", None), ("b", None)]
+
+
 @pytest.fixture(scope="module")
 def trades(cluster_like):
     """Candidates who keep to one of ten trades, each with one more pick that is held out."""
