@@ -5,14 +5,14 @@ rounding error of a place are then measured exactly, so the result is that of an
 Throughout, `i` numbers queries and `j` targets.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rolemill.functions.matrices import cosines, to_matrix, to_packed, unit_rows
+from rolemill.functions.matrices import cosines, to_matrix, unit_rows
 
 # These bound a task's memory: the size of one product, and the queries whose pairs are held.
 _VALUES_PER_PRODUCT = 1 << 21
@@ -22,46 +22,45 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
-class _Targets:
-    """A batch of targets, prepared once for all the queries."""
+class Targets:
+    """A batch of targets in the order of their `ids`, prepared once for all the queries.
 
-    ids: pa.Array
+    Its `vectors` are held only once, and nothing here keeps the table that they came in alive.
+    """
+
+    ids: pa.Table
     vectors: np.ndarray
-    units: np.ndarray
+    copy_of: np.ndarray
+    earlier_copies: np.ndarray
     rows_by_cell: dict[int, np.ndarray] | None
     owners: np.ndarray | None
     offers: np.ndarray | None
 
-
-def top_pairs(queries: pa.Table, targets: pa.Table, owners: np.ndarray | None = None) -> Pairs:
-    """Row numbers and cosines of each query's `wanted` best targets; earlier targets win ties.
-
-    The tables have the columns that `NearestSearch` describes. `owners` is a sorted number per
-    target, and only the best target of each owner counts. A query with a `barred` list is never
-    matched with the targets whose first column is in it.
+    @classmethod
+    def prepare(cls, targets: pa.Table, ids: Sequence[str], once_per_owner: bool) -> "Targets":
+        """From one or more rows with the columns that `NearestSearch` describes."""
+        order = pc.sort_indices(targets, [(name, "ascending") for name in ids])
+        vectors = _in_order(targets["embedding"], order.to_numpy())
+        targets = targets.drop_columns("embedding").take(order)
+        rows_by_cell = owners = offers = None
+        if "cell" in targets.column_names:
+            rows_by_cell = _group(targets["cell"].to_numpy(), np.arange(targets.num_rows))
+        if once_per_owner:
+            owners = pc.rank(targets[ids[0]], tiebreaker="dense").to_numpy().astype(int)
+        if "offers" in targets.column_names:
+            offers = to_matrix(targets["offers"])
+        return cls(targets.select(ids), vectors, *_copies(vectors), rows_by_cell, owners, offers)
+
+
+def top_pairs(queries: pa.Table, targets: Targets) -> Iterator[Pairs]:
+    """Row numbers and cosines of each query's `wanted` best targets, some queries at a time.
+
+    Earlier targets win ties. Where targets have `owners`, only the best of each owner counts. A
+    query with a `barred` list is never matched with the targets whose first id is in it.
     """
-    vectors = to_matrix(targets["embedding"])
-    rows_by_cell = offers = None
-    if "cells" in queries.column_names:
-        rows_by_cell = _group(targets["cell"].to_numpy(), np.arange(targets.num_rows))
-    if "needs" in queries.column_names:
-        offers = to_matrix(targets["offers"])
-    ids = targets.column(0).combine_chunks()
-    prepared = _Targets(ids, vectors, unit_rows(vectors), rows_by_cell, owners, offers)
-    found = []
     for start in range(0, queries.num_rows, _QUERIES_PER_STEP):
-        i, j, similarity = _exact_best(queries.slice(start, _QUERIES_PER_STEP), prepared)
-        found.append((i + start, j, similarity))
-    return _joined(found)
-
-
-def within_first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Whether fewer than `count` earlier rows equal each row. Later copies lose every tie."""
-    copy_of = _distinct_numbers(vectors)
-    order = np.argsort(copy_of, kind="stable")
-    is_early = np.empty(len(vectors), bool)
-    is_early[order] = _places(copy_of[order]) < count
-    return is_early
+        i, j, similarity = _exact_best(queries.slice(start, _QUERIES_PER_STEP), targets)
+        yield i + start, j, similarity
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
@@ -75,18 +74,16 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) ->
     return j[order][_places(i) < count].reshape(len(vectors), -1)
 
 
-def _exact_best(queries: pa.Table, targets: _Targets) -> Pairs:
+def _exact_best(queries: pa.Table, targets: Targets) -> Pairs:
     vectors, wanted = to_matrix(queries["embedding"]), queries["wanted"].to_numpy()
-    i, j = _contenders(queries, targets, unit_rows(vectors), targets.units)
+    i, j = _contenders(queries, targets, unit_rows(vectors))
     if len(i) <= 4 * wanted.sum():
         similarity = cosines(vectors, targets.vectors, i, j)
     else:
         # Many targets nearly tie. Double precision tells apart all but the copies among them,
         # and those need only one exact cosine together.
-        precise = unit_rows(vectors, np.float64), unit_rows(targets.vectors, np.float64)
-        i, j = _contenders(queries, targets, *precise)
-        copy_of = _distinct_numbers(targets.vectors)
-        pairs = i * len(copy_of) + copy_of[j]
+        i, j = _contenders(queries, targets, unit_rows(vectors, np.float64))
+        pairs = i * len(targets.copy_of) + targets.copy_of[j]
         _, first, repeat = np.unique(pairs, return_index=True, return_inverse=True)
         similarity = cosines(vectors, targets.vectors, i[first], j[first])[repeat]
 
@@ -99,22 +96,22 @@ def _exact_best(queries: pa.Table, targets: _Targets) -> Pairs:
 
 
 def _contenders(
-    queries: pa.Table, targets: _Targets, query_units: np.ndarray, target_units: np.ndarray
+    queries: pa.Table, targets: Targets, query_units: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that are worth an exact look, found cell by cell."""
     wanted = queries["wanted"].to_numpy()
-    needs = None if targets.offers is None else to_matrix(queries["needs"])
+    needs = to_matrix(queries["needs"]) if "needs" in queries.column_names else None
     barred = _barred_pairs(queries, targets) if "barred" in queries.column_names else None
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, query_units.dtype))]
     for rows, members in _meetings(queries, targets):
         owners = None if targets.owners is None else targets.owners[members]
         conditions = None if needs is None else (needs[rows], targets.offers[members])
-        units = query_units[rows], target_units[members]
+        units = query_units[rows], unit_rows(targets.vectors[members], query_units.dtype)
         left_out = None if barred is None else barred[np.ix_(rows, members)]
         i, j, rough = _shortlist(*units, wanted[rows], owners, conditions, left_out)
         found.append((rows[i], members[j], rough))
     i, j, rough = _joined(found)
-    if targets.owners is not None or targets.rows_by_cell is None:
+    if targets.owners is not None or "cells" not in queries.column_names:
         return i, j
     # Each cell gave its own best. Keep those that may be among the best of all cells.
     order = np.lexsort((-rough, i))
@@ -124,24 +121,31 @@ def _contenders(
     return i[rough >= floor[i]], j[rough >= floor[i]]
 
 
-def _barred_pairs(queries: pa.Table, targets: _Targets) -> np.ndarray:
+def _barred_pairs(queries: pa.Table, targets: Targets) -> np.ndarray:
     """A matrix by query and target that is true where the two must not be matched."""
-    lists, ids = queries["barred"].combine_chunks(), targets.ids.dictionary_encode()
+    lists = queries["barred"].combine_chunks()
+    ids = targets.ids.column(0).combine_chunks().dictionary_encode()
     pairs = np.zeros((queries.num_rows, len(ids.dictionary) + 1), bool)
     places = pc.index_in(lists.flatten(), ids.dictionary).fill_null(-1)
     pairs[lists.value_parent_indices().to_numpy(), places.to_numpy()] = True
     return pairs.take(ids.indices, axis=1)
 
 
-def _meetings(queries: pa.Table, targets: _Targets) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the queries and of the targets in each cell that has both."""
-    if targets.rows_by_cell is None:
-        yield np.arange(queries.num_rows), np.arange(len(targets.vectors))
+def _meetings(queries: pa.Table, targets: Targets) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the queries and of the targets that may win, in each cell that has both."""
+    may_win = np.ones(len(targets.vectors), bool)
+    if targets.owners is None and {"needs", "barred"}.isdisjoint(queries.column_names):
+        # Later copies lose every tie.
+        may_win = targets.earlier_copies < pc.max(queries["wanted"]).as_py()
+    if "cells" not in queries.column_names:
+        yield np.arange(queries.num_rows), np.flatnonzero(may_win)
         return
     cells = queries["cells"].combine_chunks()
     visitors = _group(cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy())
     for cell in visitors.keys() & targets.rows_by_cell.keys():
-        yield visitors[cell], targets.rows_by_cell[cell]
+        members = targets.rows_by_cell[cell]
+        if may_win[members].any():
+            yield visitors[cell], members[may_win[members]]
 
 
 def _shortlist(
@@ -186,8 +190,22 @@ def _rounding_error(rough: np.ndarray) -> float:
     return 1000 * float(np.finfo(rough.dtype).eps)
 
 
-def _distinct_numbers(vectors: np.ndarray) -> np.ndarray:
-    return to_packed(vectors).dictionary_encode().indices.to_numpy()
+def _in_order(vectors: pa.ChunkedArray, order: np.ndarray) -> np.ndarray:
+    """The vectors as rows in the given order, each copied straight from its chunk."""
+    parts = [to_matrix(chunk) for chunk in vectors.chunks if len(chunk)]
+    matrix = np.empty((len(order), parts[0].shape[1]), parts[0].dtype)
+    places = np.split(np.argsort(order), np.cumsum([len(part) for part in parts]))
+    for rows, part in zip(places, parts):
+        matrix[rows] = part
+    return matrix
+
+
+def _copies(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, a number that only equal rows share, and how many of those come before it."""
+    rows = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    order = np.argsort(rows, kind="stable")
+    first_equal = np.searchsorted(rows, rows, sorter=order)
+    return first_equal, np.argsort(order) - first_equal
 
 
 def _places(groups: np.ndarray) -> np.ndarray:

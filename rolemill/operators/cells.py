@@ -16,6 +16,7 @@ from rolemill.functions.matrices import cosines, to_lists, to_matrix, unit_rows
 from rolemill.functions.top_pairs import nearest_centres
 from rolemill.operators.vector_sums import Keyed, collect_sums
 from rolemill.rules import VECTOR_WIDTH
+from rolemill.session import small_batches
 
 
 class UnsettledCellsError(RuntimeError):
@@ -114,7 +115,8 @@ def train_cells(vectors: DataFrame, training: Training = Training()) -> Cells:
     if not count:
         return Cells.empty()
     seeds = _seeds(hashed, training.cells_for(count), distinct)
-    cells = _settled(vectors, _step(vectors, seeds)[0].centres, training)
+    with small_batches(vectors.sparkSession):
+        cells = _settled(vectors, _step(vectors, seeds)[0].centres, training)
     filled = cells.sizes > 0
     return Cells(cells.anchors[filled], cells.centres[filled], cells.sizes[filled])
 

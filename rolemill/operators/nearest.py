@@ -4,23 +4,25 @@ Pairs are never rows. Tasks multiply batches of queries with batches of targets
 query's best few, and a top-k window merges those. Queries reach the targets in one of two ways:
 
 * Up to MAX_BROADCAST_QUERIES of them are broadcast, and the targets don't move.
-* Otherwise both sides are shuffled into tiles of bounded size, however large any cell is.
+* Otherwise both sides are shuffled into tiles of bounded size, however large any cell is. A task
+  holds the targets of one tile, and that tile's queries pass by them batch by batch.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rolemill.functions.matrices import to_matrix
-from rolemill.functions.top_pairs import top_pairs, within_first_copies
+from rolemill.functions.top_pairs import Targets, top_pairs
 from rolemill.operators.skew import lookup
 from rolemill.operators.stripes import Stripes
 from rolemill.operators.windows import top_per_group
@@ -64,6 +66,7 @@ class NearestSearch:
         """Matches with their `similarity`: each query's `wanted` best, and some more.
 
         `barred` lists pairs of a `query_id` and a first target id that must not be matched.
+        Queries that come with `cell_sizes` are read several times, so they should be stored.
         """
         kept = [field for field in queries.schema if field.name not in _SEARCH_COLUMNS]
         fields = [*kept, *(targets.schema[name] for name in self.target_ids)]
@@ -73,10 +76,10 @@ class NearestSearch:
             if few.num_rows <= self.max_broadcast:
                 return self._by_broadcast(few, targets, schema)
         if cell_sizes is None:
-            queries = queries.withColumn("cells", F.array(F.lit(0)))
+            queries = materialize(queries.withColumn("cells", F.array(F.lit(0))))
             targets = materialize(targets.withColumn("cell", F.lit(0)))
             cell_sizes = np.array([targets.count()])
-        return self._by_tiles(materialize(queries), targets, cell_sizes, barred, schema)
+        return self._by_tiles(queries, targets, cell_sizes, barred, schema)
 
     def best(self, candidates: DataFrame, most_wanted: int, rank: str) -> DataFrame:
         """Each query's `wanted` best candidates, ranked from 1. None wants over `most_wanted`."""
@@ -90,11 +93,13 @@ class NearestSearch:
         spark = targets.sparkSession
         if not queries.num_rows:
             return local_frame(spark, [], schema)
-        shared, match = spark.sparkContext.broadcast(queries), self._matcher(schema)
+        shared = spark.sparkContext.broadcast(queries)
+        prepare, match = self._preparer(), self._matcher(schema)
 
         def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from match(shared.value, pa.table(batch)).to_batches()
+                if batch.num_rows:
+                    yield from match(shared.value, prepare(pa.table(batch)))
 
         return targets.mapInArrow(match_batches, schema)
 
@@ -122,24 +127,37 @@ class NearestSearch:
             visits = visits.join(lists, [self.query_id, "stripe"], "left")
         blocks = F.coalesce("blocks", F.lit(1))
         query_tiles = lookup(visits, crowded, "stripe", salt_by=self.query_id).select(
-            *visits.drop("stripe").columns,
-            F.col("stripe").alias("query_stripe"),
-            F.pmod(F.hash(self.query_id), blocks).alias("query_block"),
+            "stripe",
+            F.pmod(F.hash(self.query_id), blocks).alias("block"),
+            F.struct(*visits.drop("stripe").columns).alias("query"),
         )
         target_tiles = striped.join(crowded, "stripe", "left").select(
-            *targets.columns, "stripe", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+            "stripe",
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+            F.struct(*targets.columns).alias("target"),
         )
         # Tiles can be few and costly, so they get enough partitions to rarely share one.
         partitions = max(shuffle_partitions(spark), 8 * min(stripes.count, task_slots(spark)))
-
-        def by_tile(rows: DataFrame, *tile: str) -> GroupedData:
-            return rows.repartition(partitions, *tile).groupBy(*tile)
-
-        return (
-            by_tile(query_tiles, "query_stripe", "query_block")
-            .cogroup(by_tile(target_tiles, "stripe", "block"))
-            .applyInArrow(self._matcher(schema), schema)
+        in_order = (
+            target_tiles.unionByName(query_tiles, allowMissingColumns=True)
+            .repartition(partitions, "stripe", "block")
+            .sortWithinPartitions("stripe", "block", F.isnull("target"))
         )
+        prepare, match = self._preparer(), self._matcher(schema)
+
+        def match_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, runs in groupby(_runs(batches), itemgetter(0)):
+                arrived, held = [], None
+                for _, side, rows in runs:
+                    if side == "target":
+                        arrived.append(rows)
+                        continue
+                    if arrived:
+                        arrived, held = [], prepare(pa.concat_tables(arrived))
+                    if held is not None:
+                        yield from match(rows, held)
+
+        return in_order.mapInArrow(match_tiles, schema)
 
     def _barred_by_stripe(self, barred: DataFrame, striped: DataFrame) -> DataFrame:
         """Per query and stripe, its `barred` targets there. No list is longer than a stripe."""
@@ -148,25 +166,33 @@ class NearestSearch:
         placed = lookup(barred, places, owner, "inner", salt_by=self.query_id)
         return placed.groupBy(self.query_id, "stripe").agg(F.collect_set(owner).alias("barred"))
 
-    def _matcher(self, schema: StructType) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        """The function that a task applies to a batch of queries and a batch of targets."""
-        target_ids, once_per_owner = list(self.target_ids), self.once_per_owner
-        query_columns = schema.names[: -len(target_ids) - 1]
+    def _preparer(self) -> Callable[[pa.Table], Targets]:
+        """The function that a task applies once to a batch of targets."""
+        ids = list(self.target_ids)
+        return partial(Targets.prepare, ids=ids, once_per_owner=self.once_per_owner)
+
+    def _matcher(
+        self, schema: StructType
+    ) -> Callable[[pa.Table, Targets], Iterator[pa.RecordBatch]]:
+        """The function that a task applies to a batch of queries and the prepared targets."""
+        query_columns = schema.names[: -len(self.target_ids) - 1]
         arrow_schema = to_arrow_schema(schema)
 
-        def match(queries: pa.Table, targets: pa.Table) -> pa.Table:
-            if not queries.num_rows or not targets.num_rows:
-                return arrow_schema.empty_table()
-            targets = targets.sort_by([(name, "ascending") for name in target_ids])
-            owners = None
-            if once_per_owner:
-                owners = pc.rank(targets[target_ids[0]], tiebreaker="dense").to_numpy().astype(int)
-            elif {"needs", "barred"}.isdisjoint(queries.column_names):
-                most = pc.max(queries["wanted"]).as_py()
-                targets = targets.filter(within_first_copies(to_matrix(targets["embedding"]), most))
-            i, j, similarity = top_pairs(queries, targets, owners)
-            asking = queries.select(query_columns).take(i)
-            matched = targets.select(target_ids).take(j)
-            return pa.table([*asking.columns, *matched.columns, similarity], schema=arrow_schema)
+        def match(queries: pa.Table, targets: Targets) -> Iterator[pa.RecordBatch]:
+            for i, j, similarity in top_pairs(queries, targets):
+                asking, matched = queries.select(query_columns).take(i), targets.ids.take(j)
+                columns = [*asking.columns, *matched.columns, similarity]
+                yield from pa.table(columns, schema=arrow_schema).to_batches()
 
         return match
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], str, pa.Table]]:
+    """Cut sorted batches where the tile or the side changes: each run's tile, side and rows."""
+    for batch in batches:
+        keys = np.column_stack([batch["stripe"], batch["block"], batch["target"].is_null()])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+        for start, end in pairwise([*starts, batch.num_rows]):
+            *tile, is_query = keys[start].tolist()
+            side = "query" if is_query else "target"
+            yield tile, side, pa.Table.from_struct_array(batch[side][start:end])

@@ -13,6 +13,7 @@ from rolemill.operators.nearest import NearestSearch
 from rolemill.operators.skew import count_up, lookup
 from rolemill.operators.vector_sums import Keyed, sum_vectors
 from rolemill.operators.windows import top_per_group
+from rolemill.session import small_batches
 from rolemill.sources.scratch import materialize
 
 # The share of the true neighbours that a search aims to find. 1 compares with every job.
@@ -29,14 +30,17 @@ def job_vectors(searchable: DataFrame) -> DataFrame:
     """Each job's vector, which is that of its first chunk, packed and stored with its `digest`."""
     packed = searchable.withColumn("embedding", pack("embedding"))
     first = top_per_group(packed, "job_id", ["chunk_index"], 1)
-    return materialize(first.selectExpr("job_id", "embedding", "md5(embedding) AS digest"))
+    with small_batches(searchable.sparkSession):
+        return materialize(first.selectExpr("job_id", "embedding", "md5(embedding) AS digest"))
 
 
 def similar_jobs(vectors: DataFrame, limit: int = 5, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For each of the `job_vectors`, the other jobs that are most similar to it."""
     queries = vectors.selectExpr("job_id AS query", "embedding")
-    others = _nearest_jobs(queries, vectors, limit + 1, recall).where("job_id != query")
-    return _ranked(others, limit).selectExpr(
+    with small_batches(vectors.sparkSession):
+        others = _nearest_jobs(queries, vectors, limit + 1, recall).where("job_id != query")
+        ranked = materialize(_ranked(others, limit))
+    return ranked.selectExpr(
         "query AS job_id", "job_id AS similar_job_id", "match_rank", "similarity"
     )
 
@@ -131,7 +135,10 @@ def _search(
     recall: float,
     barred: DataFrame | None,
 ) -> DataFrame:
-    index = VectorIndex.train(targets)
+    trained = VectorIndex.train(targets)
+    # Unless they are stored, every task of the search assigns the cells again in a second worker.
+    placed = materialize(trained.vectors.select(*ids, "cell", "embedding"))
+    index = VectorIndex(trained.cells, placed)
     probes = len(index.cells)
     if recall < 1:
         probes = index.probes_for(queries, queries.count(), wanted, recall)

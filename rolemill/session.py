@@ -1,7 +1,7 @@
 """Spark session settings, and small frames built from local values."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 3 << 20
+
 
 def build_session(
     app_name: str = "rolemill",
@@ -45,6 +48,16 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send Python a few megabytes at a time within a block, unless the session has its own limit.
+
+    A worker holds each batch several times over, and keeps that memory through later stages.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        return nullcontext()
+    return session_setting(spark, _BATCH_BYTES_SETTING, str(_SMALL_BATCH_BYTES))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -17,7 +17,7 @@ from rolemill.schemas import JOB_EMBEDDINGS, PROFILES, SAVED_JOBS, SEARCH_REQUES
 from rolemill.sources.changes import append, merge, replace
 from rolemill.sources.inputs import open_tables, working_copy
 from tests.failures import stopping_at_commit
-from tests.plans import plan_of
+from tests.plans import count, plan_of
 from tests.rows import at, bookmark, chunk, direction, frame, job, profile, request, values
 from tests.sql import assert_same_rows, run_sql
 
@@ -222,3 +222,10 @@ def test_a_profile_with_many_bookmarks_gets_no_more_candidates_than_any_other(sh
     barred = distinct.where("job_id < 'job 5'").selectExpr("1L AS query", "job_id")
     found = values(neighbours._nearest_jobs(asking, distinct, 8, 1, barred), "job_id")
     assert len(found) == 8 and min(found) >= "job 5"
+
+
+def test_a_search_for_jobs_takes_one_python_worker_per_task(shapeless):
+    distinct = shapeless.where("int(substring(job_id, 5)) % 3 != 0")
+    asking = distinct.selectExpr("job_id AS query", "embedding")
+    plan = plan_of(neighbours._nearest_jobs(asking, distinct, 6, 1))
+    assert count(r"\w*Arrow\w*", plan) == 1

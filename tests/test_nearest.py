@@ -7,7 +7,7 @@ import pytest
 
 from rolemill.operators import nearest
 from rolemill.operators.nearest import NearestSearch
-from rolemill.session import local_frame
+from rolemill.session import local_frame, session_setting
 from tests.rows import values
 
 QUERIES = "query int, embedding array<float>, wanted int, needs array<double>"
@@ -57,6 +57,25 @@ def test_search_is_exact(spark, rows, monkeypatch, max_broadcast, narrowed):
     assert best == brute_force(*rows, once_per_owner=narrowed, with_conditions=narrowed)
 
 
+@pytest.mark.parametrize("narrowed", [False, True], ids=["all targets", "eligible owners"])
+def test_a_tile_s_queries_are_matched_batch_by_batch(spark, rows, monkeypatch, narrowed):
+    top_pairs = nearest.top_pairs
+
+    def of_one_batch(queries, *others):
+        if queries.num_rows > 7:
+            raise MemoryError("more than a batch of queries is held")
+        return top_pairs(queries, *others)
+
+    monkeypatch.setattr(nearest, "top_pairs", of_one_batch)
+    monkeypatch.setattr(nearest, "MAX_TILE_ROWS", 20)
+    queries, targets = local_frame(spark, rows[0], QUERIES), local_frame(spark, rows[1], TARGETS)
+    search = NearestSearch("query", ["owner", "part"], narrowed, max_broadcast=0)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        found = search.candidates(queries if narrowed else queries.drop("needs"), targets)
+        best = values(search.best(found, 7, "rank"), "query rank part similarity")
+    assert best == brute_force(*rows, once_per_owner=narrowed, with_conditions=narrowed)
+
+
 def test_tasks_emit_only_what_is_wanted_however_many_targets_tie(spark, rows):
     queries, targets = local_frame(spark, rows[0], QUERIES), local_frame(spark, rows[1], TARGETS)
     search = NearestSearch("query", ["owner", "part"])
