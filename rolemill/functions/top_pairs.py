@@ -5,7 +5,7 @@ rounding error of a place are then measured exactly, so the result is that of an
 Throughout, `i` numbers queries and `j` targets.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,7 +107,7 @@ def _contenders(
         owners = None if targets.owners is None else targets.owners[members]
         conditions = None if needs is None else (needs[rows], targets.offers[members])
         units = query_units[rows], unit_rows(targets.vectors[members], query_units.dtype)
-        left_out = None if barred is None else barred[np.ix_(rows, members)]
+        left_out = None if barred is None else barred(rows, members)
         i, j, rough = _shortlist(*units, wanted[rows], owners, conditions, left_out)
         found.append((rows[i], members[j], rough))
     i, j, rough = _joined(found)
@@ -121,14 +121,23 @@ def _contenders(
     return i[rough >= floor[i]], j[rough >= floor[i]]
 
 
-def _barred_pairs(queries: pa.Table, targets: Targets) -> np.ndarray:
-    """A matrix by query and target that is true where the two must not be matched."""
+def _barred_pairs(
+    queries: pa.Table, targets: Targets
+) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Makes, for some queries and targets, the matrix that is true where two must not match."""
     lists = queries["barred"].combine_chunks()
     ids = targets.ids.column(0).combine_chunks().dictionary_encode()
-    pairs = np.zeros((queries.num_rows, len(ids.dictionary) + 1), bool)
-    places = pc.index_in(lists.flatten(), ids.dictionary).fill_null(-1)
-    pairs[lists.value_parent_indices().to_numpy(), places.to_numpy()] = True
-    return pairs.take(ids.indices, axis=1)
+    i, id_of_target = lists.value_parent_indices().to_numpy(), ids.indices.to_numpy()
+    barred_id = pc.index_in(lists.flatten(), ids.dictionary).fill_null(-1).to_numpy()
+
+    def among(rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+        present, column = np.unique(id_of_target[members], return_inverse=True)
+        here = np.isin(i, rows) & np.isin(barred_id, present)
+        pairs = np.zeros((len(rows), len(present)), bool)
+        pairs[np.searchsorted(rows, i[here]), np.searchsorted(present, barred_id[here])] = True
+        return pairs.take(column, axis=1)
+
+    return among
 
 
 def _meetings(queries: pa.Table, targets: Targets) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemill.functions.matrices import to_matrix, to_packed, unit_rows
+from rolemill.functions.matrices import to_matrix, unit_rows
 from rolemill.functions.vectors import pack
 from rolemill.operators import windows
 from rolemill.operators.index import VectorIndex
@@ -56,10 +56,11 @@ def jobs_like_bookmarks(
     saved = bookmarks.selectExpr("profile_id AS query", "job_id")
     known = profiles.selectExpr("profile_id AS query")
     bookmarked = lookup(saved, vectors.drop("digest"), "job_id", "inner", salt_by="query")
-    queries = materialize(_tastes(bookmarked).join(known, "query", "left_semi"))
-    return _ranked(_nearest_jobs(queries, vectors, limit, recall, barred=saved), limit).selectExpr(
-        "query AS profile_id", "job_id", "match_rank", "similarity"
-    )
+    with small_batches(vectors.sparkSession):
+        queries = materialize(_tastes(bookmarked).join(known, "query", "left_semi"))
+        found = _nearest_jobs(queries, vectors, limit, recall, barred=saved)
+        ranked = materialize(_ranked(found, limit))
+    return ranked.selectExpr("query AS profile_id", "job_id", "match_rank", "similarity")
 
 
 def _tastes(bookmarked: DataFrame) -> DataFrame:
@@ -68,13 +69,11 @@ def _tastes(bookmarked: DataFrame) -> DataFrame:
     def units(batch: pa.RecordBatch) -> Keyed:
         return batch["query"].to_numpy(), unit_rows(to_matrix(batch["embedding"]), np.float64)
 
-    def directed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        taste = to_matrix(batch["total"], np.float64)
-        columns = {"query": batch["key"], "embedding": to_packed(taste)}
-        return pa.record_batch(columns).filter(np.abs(taste).max(axis=1) > _NO_TASTE)
+    def directed(tastes: np.ndarray) -> np.ndarray:
+        return np.abs(tastes).max(axis=1) > _NO_TASTE
 
-    sums = sum_vectors(bookmarked.select("query", "embedding"), units)
-    return sums.mapInArrow(lambda batches: map(directed, batches), "query long, embedding binary")
+    sums = sum_vectors(bookmarked.select("query", "embedding"), units, directed)
+    return sums.selectExpr("key AS query", "total AS embedding")
 
 
 def _ranked(found: DataFrame, limit: int) -> DataFrame:

@@ -12,19 +12,27 @@ from rolemill.functions.matrices import sum_by_key, to_matrix, to_packed
 Keyed = tuple[np.ndarray, np.ndarray]
 Summands = Callable[[pa.RecordBatch], Keyed]
 
+# Says for each row of a matrix of totals whether it is wanted.
+Wanted = Callable[[np.ndarray], np.ndarray]
+
 _SCHEMA = "key long, total binary"
-_MAX_HELD_KEYS = 1 << 16
 _MAX_COLLECTED_VALUES = 1 << 21
 
+# A task hands on its sums once they hold this many values, however many keys are yet to come.
+_MAX_HELD_VALUES = 1 << 18
+
+
+def sum_vectors(rows: DataFrame, summands: Summands, wanted: Wanted | None = None) -> DataFrame:
+    """Per `key`, the `total` of the vectors that `summands` makes, as packed doubles.
 
-def sum_vectors(rows: DataFrame, summands: Summands) -> DataFrame:
-    """Per `key`, the `total` of the vectors that `summands` makes, as packed doubles."""
-    return _combined(_partial_sums(rows, summands))
+    Totals that aren't `wanted` are dropped by the worker that sums them, which spares a second one.
+    """
+    return _combined(_partial_sums(rows, summands, _MAX_HELD_VALUES), wanted)
 
 
 def collect_sums(rows: DataFrame, summands: Summands, shape: tuple[int, int]) -> np.ndarray:
     """The same sums as a matrix of a fixed shape, whose row numbers are the keys."""
-    sums = _partial_sums(rows, summands)
+    sums = _partial_sums(rows, summands, np.prod(shape))
     if rows.rdd.getNumPartitions() * np.prod(shape) > _MAX_COLLECTED_VALUES:
         sums = _combined(sums)
     matrix, collected = np.zeros(shape), sums.toArrow()
@@ -34,12 +42,12 @@ def collect_sums(rows: DataFrame, summands: Summands, shape: tuple[int, int]) ->
     return matrix
 
 
-def _partial_sums(rows: DataFrame, summands: Summands) -> DataFrame:
+def _partial_sums(rows: DataFrame, summands: Summands, max_values: int) -> DataFrame:
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             held = _added(held, summands(batch))
-            if len(held[0]) > _MAX_HELD_KEYS:
+            if held[1].size > max_values:
                 yield _packed(*held)
                 held = None
         if held is not None:
@@ -48,16 +56,20 @@ def _partial_sums(rows: DataFrame, summands: Summands) -> DataFrame:
     return rows.mapInArrow(sum_task, _SCHEMA)
 
 
-def _combined(partial_sums: DataFrame) -> DataFrame:
+def _combined(partial_sums: DataFrame, wanted: Wanted | None = None) -> DataFrame:
+    def finished(keys: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        sums = _packed(keys, totals)
+        return sums if wanted is None else sums.filter(wanted(totals))
+
     def sum_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A batch's last key may go on in the next batch, so it is held back.
         held = None
         for batch in batches:
             keys, totals = _added(held, _unpacked(batch))
-            yield _packed(keys[:-1], totals[:-1])
+            yield finished(keys[:-1], totals[:-1])
             held = keys[-1:], totals[-1:]
         if held is not None:
-            yield _packed(*held)
+            yield finished(*held)
 
     in_order = partial_sums.repartition("key").sortWithinPartitions("key")
     return in_order.mapInArrow(sum_sorted, _SCHEMA)

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rolemill.functions.matrices import to_matrix
-from rolemill.operators import windows
+from rolemill.functions.matrices import sum_by_key, to_matrix
+from rolemill.operators import vector_sums, windows
 from rolemill.operators.ids import IdRange
 from rolemill.operators.skew import count_up, hot_keys, lookup
 from rolemill.operators.vector_sums import collect_sums, sum_vectors
@@ -94,6 +94,23 @@ def test_vector_sums_cross_batches_and_tasks(cluster_like, facts):
         assert collect_sums(keyed, summands, (97, 2)).tolist() == expected
 
 
+def test_a_task_holds_few_sums_however_many_keys_it_meets(spark, monkeypatch):
+    def summands(batch):
+        return batch["key"].to_numpy(), np.ones((batch.num_rows, 384))
+
+    def sum_of_few(keys, matrix):
+        if matrix.nbytes > 4 << 20:
+            raise MemoryError("too many sums are held")
+        return sum_by_key(keys, matrix)
+
+    monkeypatch.setattr(vector_sums, "sum_by_key", sum_of_few)
+    keyed = spark.range(8000, numPartitions=1).selectExpr("id % 4000 AS key")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
+        summed = sum_vectors(keyed, summands).toArrow().sort_by("key")
+    assert summed["key"].to_pylist() == list(range(4000))
+    assert (to_matrix(summed["total"], np.float64) == 2).all()
+
+
 def test_a_long_count_is_shared_among_tasks(spark):
     rows = spark.sql("SELECT * FROM VALUES ('hot', 100000L), ('usual', 3L) AS rows(name, depth)")
     counted = count_up(rows, "depth", "place").selectExpr("*", "spark_partition_id() AS task")
